@@ -1,0 +1,36 @@
+"""A rule-based stand-in for a text model, for sites that may not send data to a hosted one."""
+
+import json
+
+from tallyward.catalog import KPIS, LOWER
+from tallyward.plans.drafting import TextModel
+
+_LOWER_IS_BETTER = {kpi.name for kpi in KPIS if kpi.target_direction == LOWER}
+
+
+def _complete(instructions: str, payload_json: str) -> str:
+    payload = json.loads(payload_json)
+    improved, worsened = [], []
+    for kpi in payload["overall_kpis"]:
+        if change := kpi["variance_value"]:
+            moves = improved if (change < 0) == (kpi["kpi_name"] in _LOWER_IS_BETTER) else worsened
+            before, after = (f"{round(kpi[name], 3):,.15g}" for name in ("prior_period_value", "actual_value"))
+            moves.append(f"{kpi['kpi_name']} went from {before} to {after}.")
+    actions = [
+        f"Check the listings in {market['market_name']}, where {market['qa_issue_rate']:.0%} have a QA issue."
+        for market in payload["top_market_outliers"]
+        if market["qa_issue_rate"] > 0
+    ]
+    issues = sum(rule["issue_count"] for rule in payload["validation_counts"])
+    return json.dumps(
+        {
+            "executive_summary": payload["deterministic_commentary"].replace("\n", " "),
+            "positive_callouts": improved,
+            "risks": worsened,
+            "actions": actions,
+            "review_cautions": [f"{issues:,} validation issue(s) are still open."] if issues else [],
+        }
+    )
+
+
+TEMPLATE_MODEL = TextModel("built_in", "template", _complete)

@@ -1,0 +1,71 @@
+"""Published datasets: one folder per dataset, and in it one ``period=YYYY-MM`` folder per period."""
+
+from collections.abc import Sequence
+from functools import partial
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tallyward.functions.sql import is_in
+from tallyward.keys import PERIOD
+from tallyward.runtime import concurrently
+
+# RFC 4180 with LF line ends. Nothing is trimmed, and null and empty text are both written as nothing.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_periods(
+    rows: DataFrame, path: str, periods: Sequence[str], file_format: str = "parquet", **options: Any
+) -> None:
+    """Replace the files of exactly these ``periods`` with their ``rows``, in no order and in evenly sized files."""
+    balanced = rows.where(is_in(PERIOD, periods)).hint("rebalance", PERIOD)
+    write_in_order(balanced, rows.columns, [], path, periods, file_format, **options)
+
+
+def write_in_order(
+    rows: DataFrame,
+    columns: Sequence[str],
+    order: Sequence[Column | str],
+    path: str,
+    periods: Sequence[str],
+    file_format: str,
+    **options: Any,
+) -> None:
+    """Write ``columns`` of ``rows`` as they are spread over tasks, sorted within each file.
+
+    A period without rows gets a file with only the columns, so that none of its old rows remain.
+    """
+    written = Observation()
+    arranged = (
+        rows.observe(written, F.expr(f"collect_set({PERIOD}) AS periods"))
+        .selectExpr("*", f"{PERIOD} AS period")
+        .sortWithinPartitions("period", *order)
+        .selectExpr(*columns, "period")
+    )
+    arranged.write.save(path, file_format, "overwrite", "period", partitionOverwriteMode="dynamic", **options)
+
+    def write_empty(period: str) -> None:
+        arranged.drop("period").limit(0).write.save(f"{path}/period={period}", file_format, "overwrite", **options)
+
+    empty = sorted(set(periods) - set(written.get["periods"])) if periods else []
+    concurrently(rows.sparkSession, *(partial(write_empty, period) for period in empty))
+
+
+def write_text(rows: DataFrame, column: str, path: str, periods: Sequence[str]) -> None:
+    """Write one text file per period from a table with one row per period."""
+    write_in_order(rows.where(is_in(PERIOD, periods)).repartition(PERIOD), [column], [], path, periods, "text")
+
+
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read a CSV dataset back with every column as text, and its folder in ``period``."""
+    schema = ", ".join(f"{name} string" for name in (*columns, "period"))
+    return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
