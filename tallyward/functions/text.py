@@ -29,6 +29,11 @@ def single_spaced(text: Sql) -> Sql:
     return f"regexp_replace({text}, {literal(f'[{WHITE_SPACE}]+')}, ' ')"
 
 
+def without_character(text: Sql, position: Sql) -> Sql:
+    """``text`` without the character at ``position``, counted from 1; unchanged for 0."""
+    return f"concat(left({text}, {position} - 1), substr({text}, {position} + 1))"
+
+
 def is_blank(text: Sql) -> Sql:
     """Whether ``text`` is null or empty; never null."""
     return f"(coalesce({text}, '') = '')"

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyward.config import ROSTER
 from tallyward.functions.identifiers import has_valid_check_digit, is_ten_digits, npi_number, standard_phone
-from tallyward.functions.sql import Sql, literal, record
-from tallyward.functions.text import single_spaced, stripped
+from tallyward.functions.sql import literal, record
+from tallyward.functions.text import single_spaced, stripped, without_character
 from tallyward.keys import PERIOD
 from tallyward.operators.components import component_roots
 from tallyward.operators.joins import lookup
@@ -68,9 +68,9 @@ def repair_candidates(staged: DataFrame, providers: DataFrame) -> DataFrame:
     ).where(f"{has_valid_check_digit('number')} IS NOT TRUE")
     longest_known = providers.selectExpr("max(length(provider_npi))").scalar()
     edits = [
-        record(edit_type="'substitute'", open_at="i", pattern=_without("bad_npi", "i")),
+        record(edit_type="'substitute'", open_at="i", pattern=without_character("bad_npi", "i")),
         record(edit_type="'insert'", open_at="i + 1", pattern="bad_npi"),
-        record(edit_type="'delete'", open_at="0", pattern=_without("bad_npi", "i")),
+        record(edit_type="'delete'", open_at="0", pattern=without_character("bad_npi", "i")),
         record(edit_type="'swap'", open_at="0", pattern="overlay(bad_npi, reverse(substr(bad_npi, i + 1, 2)), i + 1)"),
     ]
     edited = (
@@ -84,7 +84,7 @@ def repair_candidates(staged: DataFrame, providers: DataFrame) -> DataFrame:
         "provider_npi AS candidate_npi",
         f"{stripped('provider_name')} AS provider_name",
         "explode(sequence(0, length(provider_npi))) AS open_at",
-    ).selectExpr("*", f"{_without('candidate_npi', 'open_at')} AS pattern")
+    ).selectExpr("*", f"{without_character('candidate_npi', 'open_at')} AS pattern")
     pairs = edited.join(known, ["pattern", "open_at"]).where("bad_npi != candidate_npi").drop("pattern", "open_at")
     names = sent.where("provider_name != ''").selectExpr("bad_npi", "provider_name", "true AS name_matches")
     return (
@@ -110,8 +110,3 @@ def _listed_sites(staged: DataFrame) -> DataFrame:
         .where(f"{is_ten_digits('provider_npi')} AND (address_line != '' OR {standard_phone('phone_number')} IS NOT NULL)")
         .selectExpr(PERIOD, "provider_npi", f"{address} AS address", f"{standard_phone('phone_number')} AS phone")
     )
-
-
-def _without(text: Sql, position: Sql) -> Sql:
-    """``text`` without the character at ``position``, counted from 1; unchanged for 0."""
-    return f"concat(left({text}, {position} - 1), substr({text}, {position} + 1))"

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _MAX_CONCURRENT_ACTIONS = 8
+_SPLIT_BYTES = 32 * 2**20
 
 
 def build_session(master: str | None = None, conf: Mapping[str, Any] | None = None) -> SparkSession:
@@ -88,6 +89,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Share out an input that has too few splits for all cores, ahead of costly work. Large inputs are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * _SPLIT_BYTES else rows
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

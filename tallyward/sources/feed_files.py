@@ -17,14 +17,12 @@ from tallyward.config import DEFAULTS, FIELDS, Settings
 from tallyward.functions.sql import Sql, is_in, literal, record, rows_of, switch
 from tallyward.keys import PERIOD, SOURCE_FILE
 from tallyward.operators.staging import LINEAGE, clean_fields
-from tallyward.runtime import estimated_bytes, map_batches
+from tallyward.runtime import map_batches, spread
 from tallyward.sources.csv_file import csv_records
 from tallyward.sources.drops import classify_files
 from tallyward.sources.workbook import workbook_records
 
 RECORDS_PER_CHUNK = 5_000
-# Inputs with less than this per core come in too few splits to keep all cores decoding.
-_SMALL_INPUT_BYTES_PER_CORE = 128 * 2**20
 _FILE_COLUMNS = ("file_id", PERIOD, *SOURCE_FILE, "landed_at", "byte_count")
 _CHUNK_SCHEMA = """file_id bigint, reporting_period string, source_file_type string, source_file_name string,
     landed_at timestamp_ntz, byte_count bigint, file_state string, problem string, row_count bigint,
@@ -40,12 +38,9 @@ def decode_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     records at all, names its ``problem`` and does not disturb the others.
     """
     formats = switch("source_file_type", {feed.name: literal(feed.file_format) for feed in settings.feeds})
-    to_decode = classify_files(files, settings).selectExpr(
+    to_decode = classify_files(spread(files, "file_id"), settings).selectExpr(
         *_FILE_COLUMNS, f"{formats} AS file_format", "IF(source_file_type IS NULL, NULL, content) AS content"
     )
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(files) < cores * _SMALL_INPUT_BYTES_PER_CORE:
-        to_decode = to_decode.repartition(cores, "file_id")
     schema = StructType.fromDDL(_CHUNK_SCHEMA)
     return map_batches(to_decode, partial(_decode_batches, to_arrow_schema(schema)), schema)
 
