@@ -10,6 +10,7 @@ from tallyward.keys import ITEM, PERIOD
 from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import number_rows
 from tallyward.operators.runs import successful_runs, with_is_current
+from tallyward.operators.validation import rule_catalog
 from tallyward.runtime import materialize
 
 _RULE_AND_FILE = ("issue_type", "severity", "source_file_name")
@@ -58,6 +59,21 @@ def pareto(issues: DataFrame) -> DataFrame:
     )
 
 
+def open_issue_counts(issues: DataFrame) -> DataFrame:
+    """Open issues by period and severity."""
+    return issues.where("status = 'open'").groupBy(PERIOD, "severity").agg(F.expr("count(*) AS open_issue_count"))
+
+
+def rule_activity(issues: DataFrame) -> DataFrame:
+    """Every rule of the catalog, silent ones too, with how often and in which months it fired."""
+    fired = issue_type_counts(issues).groupBy("issue_type").agg(
+        F.expr("sum(issue_count) AS issue_count"),
+        F.expr("count(*) AS period_count"),
+        F.expr(f"max({PERIOD}) AS last_period"),
+    )
+    return rule_catalog(issues.sparkSession).join(fired, "issue_type", "left").fillna(0)
+
+
 def open_issue_breakdown(issues: DataFrame) -> DataFrame:
     """Open issues by severity and rule under readable labels, for all sources and for each feed."""
     keys = [PERIOD, "source_filter", "severity", "issue_type"]

@@ -12,6 +12,7 @@ from tallyward.functions.text import sentence
 from tallyward.keys import CUT, PERIOD, SERIES, scope
 from tallyward.operators.series import VARIANCE_STATE, along_series, periods_between
 
+SCORECARD = (PERIOD, *SERIES, "kpi_name", "current_text", "prior_text", "change_text", "interpretation")
 _NO_PRIOR = "'No prior period'"
 _STATE_LABELS = {"favorable": "Favorable", "unfavorable": "Needs attention", "neutral": "No material change"}
 _CHANGE_TEXT = kpi_text("variance_value", kpi_attribute("display_format"), change=True)

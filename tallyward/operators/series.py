@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.catalog import COUNT_KPIS, KPIS, LOWER
+from tallyward.catalog import COUNT_KPIS, KPIS, LOWER, kpi_attribute
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.dates import month_number, next_period_end, period_start
 from tallyward.functions.sql import Sql, is_in, text_array
@@ -56,6 +56,12 @@ def with_variance(snapshots: DataFrame, within: Sequence[str] = ()) -> DataFrame
     )
 
 
+def with_definitions(snapshots: DataFrame) -> DataFrame:
+    """Add what a chart needs to know about each KPI: its name, display format and better direction."""
+    attributes = {"kpi_name": "name", "display_format": "display_format", "target_direction": "target_direction"}
+    return snapshots.selectExpr("*", *(f"{kpi_attribute(name)} AS {column}" for column, name in attributes.items()))
+
+
 def calendar_deltas(snapshots: DataFrame) -> DataFrame:
     """Compare each value with that of the calendar month before. A gap gives null; it is not bridged."""
     adjacent = f"{month_number(PERIOD)} - {month_number('prior_period')} = 1"
@@ -88,19 +94,15 @@ def rolling_forecasts(snapshots: DataFrame, periods: Sequence[str], settings: Se
 
 def forecast_outlook(snapshots: DataFrame, periods: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
     """The newest forecast of each series beside its last actual value, both dated by month start."""
-    return (
-        _forecasts(snapshots, periods, settings)
-        .where(is_in(PERIOD, periods[-1:]))
-        .selectExpr(
-            *SERIES,
-            f"{period_start('last_period')} AS last_actual_month",
-            "last_actual",
-            "trunc(forecast_period, 'month') AS forecast_month",
-            "forecast_value",
-            "lower_bound",
-            "upper_bound",
-        )
+    return _as_outlook(_forecasts(snapshots, periods, settings).where(is_in(PERIOD, periods[-1:])))
+
+
+def beside_last_actuals(forecasts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Like ``forecast_outlook``, for forecasts that were stored earlier."""
+    last_actuals = snapshots.groupBy(*SERIES).agg(
+        F.expr(f"max({PERIOD}) AS last_period"), F.expr(f"max_by(actual_value, {PERIOD}) AS last_actual")
     )
+    return _as_outlook(forecasts.join(last_actuals, list(SERIES)))
 
 
 def forecast_accuracy(snapshots: DataFrame, periods: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,6 +121,18 @@ def forecast_accuracy(snapshots: DataFrame, periods: Sequence[str], settings: Se
     )
 
 
+def _as_outlook(forecasts: DataFrame) -> DataFrame:
+    return forecasts.selectExpr(
+        *SERIES,
+        f"{period_start('last_period')} AS last_actual_month",
+        "last_actual",
+        "trunc(forecast_period, 'month') AS forecast_month",
+        "forecast_value",
+        "lower_bound",
+        "upper_bound",
+    )
+
+
 def _forecasts(snapshots: DataFrame, periods: Sequence[str], settings: Settings) -> DataFrame:
     """Forecast from each observation, and let that stand for every period until the series is next observed."""
     recent = along_series(frame=f"ROWS {settings.forecast_window - 1} PRECEDING")

@@ -316,10 +316,12 @@ def _last_audits(staged: DataFrame, settings: Settings) -> DataFrame:
         return f"max(IF(source_file_type = '{feed}' AND {key}, {row}, NULL))"
 
     onboarded = f"completed_date IS NOT NULL OR {is_one_of('workflow_status', settings.complete_statuses)}"
-    audits = [
-        last(AUDIT, nulls, published="workflow_status = 'published'", passed="lower(audit_result) = 'pass'")
-        for nulls in product((False, True), repeat=2)
-    ]
+    audit_state = {
+        "published": "workflow_status = 'published'",
+        "passed": "lower(audit_result) = 'pass'",
+        **{f"has_{name}": f"{name} IS NOT NULL" for name in ITEM},
+    }
+    audits = [last(AUDIT, nulls, **audit_state) for nulls in product((False, True), repeat=2)]
     return (
         staged.groupBy(*(F.expr(f"coalesce({name}, '') AS read_{name}") for name in ITEM), *scope(staged))
         .agg(
@@ -327,8 +329,7 @@ def _last_audits(staged: DataFrame, settings: Settings) -> DataFrame:
             F.expr(f"{last(ONBOARDING, (False, False), onboarded=onboarded)}.onboarded AS onboarded"),
             F.expr(f"array({', '.join(audits)}) AS audits"),
         )
-        .selectExpr(
-            "*", f"'{AUDIT}' AS source_file_type", *(f"read_{name} AS {name}" for name in ITEM), "inline(audits)"
-        )
+        .selectExpr("*", f"'{AUDIT}' AS source_file_type", "inline(audits)")
         .where("source_file_name IS NOT NULL")
+        .selectExpr("*", *(f"IF(has_{name}, read_{name}, NULL) AS {name}" for name in ITEM))
     )

@@ -36,6 +36,14 @@ def draft_review(spark: SparkSession, folder: str) -> DataFrame:
     return drafting.write_review_states(store, scratch_path(spark, "published"))
 
 
+def refused_review_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The review requests that changed nothing, and why, so that their senders can be told."""
+    inputs = Inputs(spark, folder)
+    store = _with_drafts(inputs).drafts
+    store.apply_reviews(inputs.table("draft_reviews"))
+    return store.refused_reviews.read()
+
+
 def mart_draft_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The view of the review state of all drafts of successful runs, marking the one shown for each run."""
     inputs = Inputs(spark, folder)

@@ -59,8 +59,7 @@ def executive_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every KPI's current value, prior value, change and meaning in words."""
-    worded = scorecards.scorecard(Inputs(spark, folder).variance)
-    return worded.select(PERIOD, *SERIES, "kpi_name", "current_text", "prior_text", "change_text", "interpretation")
+    return scorecards.scorecard(Inputs(spark, folder).variance).select(*scorecards.SCORECARD)
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.catalog import kpi_attribute
 from tallyward.keys import PERIOD, SERIES, periods_of
 from tallyward.operators import controls, runs, scorecards
-from tallyward.operators.series import VARIANCE
+from tallyward.operators.series import VARIANCE, with_definitions
 from tallyward.plans import publish
 from tallyward.plans.load import RunLoader
 from tallyward.plans.refresh import periods_by_run, replay_runs
@@ -46,14 +45,9 @@ def mart_kpi_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Every KPI series across months, from the current run of each period."""
     inputs = RunInputs(spark, folder)
-    return _current_variance(inputs, inputs.snapshots).selectExpr(
-        PERIOD,
-        *SERIES,
-        "run_id",
-        f"{kpi_attribute('name')} AS kpi_name",
-        *(f"{kpi_attribute(name)} AS {name}" for name in ("display_format", "target_direction")),
-        "actual_value",
-        *VARIANCE,
+    trend = with_definitions(_current_variance(inputs, inputs.snapshots))
+    return trend.select(
+        PERIOD, *SERIES, "run_id", "kpi_name", "display_format", "target_direction", "actual_value", *VARIANCE
     )
 
 

@@ -75,6 +75,16 @@ def exception_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return issue_reports.pareto(Inputs(spark, folder).issues)
 
 
+def open_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's open errors and warnings."""
+    return issue_reports.open_issue_counts(Inputs(spark, folder).issues)
+
+
+def rule_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The 14 rules with their descriptions and how often each fired, so that a rule gone silent is seen."""
+    return issue_reports.rule_activity(Inputs(spark, folder).issues)
+
+
 def issue_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Open issues by severity and rule, for all sources and for each feed."""
     return issue_reports.open_issue_breakdown(Inputs(spark, folder).issues)

@@ -27,6 +27,8 @@ def build_session(master: str | None = None, conf: Mapping[str, Any] | None = No
     recommended = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # A refresh has more generated classes than the default cache holds, and would compile them again and again.
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("tallyward").config(map={**recommended, **(conf or {})})

@@ -4,11 +4,14 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+SETTINGS_PREFIX = "spark.tallyward.jdbc"
+URL_SETTING = f"{SETTINGS_PREFIX}.url"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -19,6 +22,12 @@ class Database:
     text_type: str = "VARCHAR(32672)"
     max_connections: int = 8
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> Self:
+        """The database named by ``spark.tallyward.jdbc.url``, with ``.user`` and ``.password`` beside it if needed."""
+        login = {name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) for name in ("user", "password")}
+        return cls(spark.conf.get(URL_SETTING), {name: value for name, value in login.items() if value})
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a published table over several connections, split by ``run_id``."""
         with self._connect(spark) as connection:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.sql import Sql
 from tallyward.keys import PERIOD
 from tallyward.operators.drafts import REVIEW_STATE, assess_responses, review_states, with_refusals
 from tallyward.runtime import concurrently, local_table, materialize, utc_now
@@ -23,9 +24,9 @@ class DraftStore:
         self.reviews = Table(spark, f"{root}/draft_review", schemas.REVIEW_REQUEST)
         self.refused_reviews = Table(spark, f"{root}/refused_review", f"{schemas.REVIEW_REQUEST}, reason string")
 
-    def current(self, with_texts: bool = True) -> DataFrame:
+    def current(self, where: Sql = "true", with_texts: bool = True) -> DataFrame:
         """Every draft in its present review state. Leaving out the long texts saves shuffling them."""
-        return self.drafts.current(without=() if with_texts else _TEXTS)
+        return self.drafts.current(where, without=() if with_texts else _TEXTS)
 
     def outcomes(self) -> DataFrame:
         """What became of every response: drafts as they were first stored, and refusals with their cause."""

@@ -10,7 +10,7 @@ from tallyward.operators.drafts import review_overview
 from tallyward.operators.events import EVENT_STATE
 from tallyward.operators.issue_reports import summarize_across_runs
 from tallyward.operators.joins import lookup
-from tallyward.operators.series import VARIANCE
+from tallyward.operators.series import VARIANCE, with_definitions
 from tallyward.store.warehouse import Warehouse
 
 
@@ -71,6 +71,11 @@ def kpi_snapshots(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def kpi_trend(warehouse: Warehouse) -> DataFrame:
+    """Every KPI series across months, from the current run of each period."""
+    return with_definitions(warehouse.current(warehouse.snapshots))
+
+
 def draft_reviews(warehouse: Warehouse) -> DataFrame:
     """The review state of the drafts of successful runs."""
     return review_overview(warehouse.drafts.current(with_texts=False), warehouse.ledger.successful())
@@ -80,6 +85,7 @@ VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "mart_provider_ops_base": provider_ops_base,
     "mart_validation_summary": validation_summary,
     "mart_kpi_snapshots": kpi_snapshots,
+    "mart_kpi_trend": kpi_trend,
     "mart_draft_reviews": draft_reviews,
 }
 
