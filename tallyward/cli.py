@@ -19,6 +19,7 @@ from tallyward.operators.runs import FAILED, successful_runs
 from tallyward.operators.staging import stage_feeds
 from tallyward.plans import drafting, publish, refresh
 from tallyward.plans.review import PAGES, OperatingReview
+from tallyward.queries.directory import all_reports
 from tallyward.rules import RULES
 from tallyward.runtime import build_session
 from tallyward.sinks.database import Database
@@ -128,8 +129,8 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made report, such as kpis.kpi_variance, on the input tables."""
-    _emit(pkgutil.resolve_name(f"tallyward.queries.{args.name}")(spark, args.tables), args)
+    """Run a ready-made report, such as kpi_variance, on the input tables."""
+    _emit(all_reports()[args.name](spark, args.tables), args)
 
 
 def _draft(warehouse: Warehouse, runs: DataFrame, args: Namespace) -> DataFrame:
@@ -152,7 +153,7 @@ def _period(text: str) -> str:
 
 
 _OPTIONS = {
-    "name": {"help": "module and function in tallyward.queries"},
+    "name": {"choices": sorted(all_reports()), "metavar": "name", "help": "one of %(choices)s"},
     "page": {"choices": PAGES},
     "--drops": {"required": True, "help": "folder with one YYYY-MM folder of files per period"},
     "--tables": {"required": True, "help": "folder of Parquet input and reference tables"},

@@ -1,43 +1,74 @@
 """What the operational models learn from and score. No feature uses anything that was unknown in a case's month."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, ROSTER, Settings
-from tallyward.functions.dates import month_number, next_period_end
+from tallyward.functions.dates import month_number, next_period_end, period_start
 from tallyward.functions.identifiers import standard_phone
 from tallyward.functions.text import all_filled
 from tallyward.keys import ITEM, PERIOD
 from tallyward.models.linear import DurationModel, RiskModel
 from tallyward.operators.history import month_after
+from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import first_rows
 from tallyward.operators.staging import rows_of_feed
+from tallyward.runtime import materialize
 
-_ASSIGNMENT = ("specialty_name", "market_name", "team_code", "owner_name")
+# The attributes whose past speed is a feature, and how many completions it takes to trust that speed halfway.
+_PACES = {"specialty_name": "specialty_pace", "team_code": "team_pace", "owner_name": "owner_pace"}
+_PACE_PRIOR_CASES = 5
 
-SLA_BREACH = RiskModel("breached_next", "risk", (*_ASSIGNMENT, "event_status", "age_weeks", "status_at_age", "can_breach"))
-TURNAROUND = DurationModel("turnaround_days", "predicted_days", (*_ASSIGNMENT, "received_weekday"), shrinkage=4.0)
+SLA_BREACH = RiskModel(
+    "breached_next",
+    "risk",
+    ("event_status", "age_weeks", "status_at_age", "can_breach"),
+    numbers=("log_age", *_PACES.values()),
+    shrinkage=1.0,
+)
+TURNAROUND = DurationModel(
+    "turnaround_days",
+    "predicted_days",
+    ("specialty_name", "market_name", "team_code", "owner_name", "received_weekday"),
+)
 AUDIT_FAILURE = RiskModel(
     "audit_flagged",
     "risk",
     ("market_name", "has_usable_phone", "has_address", "flagged_last_time", "times_flagged", "times_passed"),
-    shrinkage=5.0,
 )
 
 
 def sla_breach_cases(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Open items within the SLA, labelled by whether they are over it a month later, in their ``label_month``."""
-    return (
+    just_completed = f"completion_flag AND completed_date >= {period_start(PERIOD)}"
+    items = materialize(
         events.where(all_filled(*ITEM))
-        .selectExpr("*", f"{month_after('backlog_over_sla_flag')} AS breached_next")
-        .where(f"backlog_age_days <= {settings.sla_days}")
         .selectExpr(
-            "*",
-            "floor(greatest(backlog_age_days, -1) / 7) AS age_weeks",
-            "concat(event_status, '/', floor(greatest(backlog_age_days, -1) / 14)) AS status_at_age",
-            f"backlog_age_days + day({next_period_end(PERIOD)}) > {settings.sla_days} AS can_breach",
-            f"{month_number(PERIOD)} + 1 AS label_month",
+            PERIOD,
+            *ITEM,
+            *_PACES,
+            "event_status",
+            "backlog_age_days",
+            f"IF({just_completed}, log2((turnaround_days + 1) / {settings.sla_days + 1}), NULL) AS slowness",
+            f"{month_after('backlog_over_sla_flag')} AS breached_next",
         )
-        .select(PERIOD, "provider_npi", "backlog_age_days", SLA_BREACH.label, "label_month", *SLA_BREACH.categories)
+        .where(f"backlog_age_days <= {settings.sla_days} OR slowness IS NOT NULL")
+    )
+    open_items = items.where("backlog_age_days IS NOT NULL")
+    for attribute, name in _PACES.items():
+        open_items = lookup(open_items, _pace(items, attribute, name), [attribute, PERIOD], spread_by=ITEM)
+    return open_items.selectExpr(
+        PERIOD,
+        *ITEM,
+        "backlog_age_days",
+        "breached_next",
+        f"{month_number(PERIOD)} + 1 AS label_month",
+        "event_status",
+        "floor(greatest(backlog_age_days, -1) / 7) AS age_weeks",
+        "concat(event_status, '/', floor(greatest(backlog_age_days, -1) / 14)) AS status_at_age",
+        f"backlog_age_days + day({next_period_end(PERIOD)}) > {settings.sla_days} AS can_breach",
+        "log2(greatest(backlog_age_days, 0) + 1) AS log_age",
+        *_PACES.values(),
     )
 
 
@@ -74,3 +105,13 @@ def audit_cases(events: DataFrame, staged: DataFrame) -> DataFrame:
         )
         .select(PERIOD, "provider_npi", AUDIT_FAILURE.label, "label_month", *AUDIT_FAILURE.categories)
     )
+
+
+def _pace(items: DataFrame, attribute: str, name: str) -> DataFrame:
+    """How much slower than the SLA the work of each specialty, team or owner was completed up to each month."""
+    so_far = f"OVER (PARTITION BY {attribute} ORDER BY {PERIOD})"
+    return (
+        items.groupBy(attribute, PERIOD)
+        .agg(F.expr("sum(slowness) AS slowness"), F.expr("count(slowness) AS cases"))
+        .selectExpr(attribute, PERIOD, f"sum(slowness) {so_far} / ({_PACE_PRIOR_CASES} + sum(cases) {so_far}) AS {name}")
+    )

@@ -22,11 +22,12 @@ from tallyward.runtime import local_table
 
 # Two almost weightless cases without features keep a fit defined when history is empty or has one outcome only.
 _PRIOR = [{"target": 0.0, "weight": 0.01}, {"target": 1.0, "weight": 0.01}]
+_EXAMPLES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
 class LinearModel(ABC):
-    """Learns ``label`` from the ``categories`` of a case, and scores cases into the column ``output``.
+    """Learns ``label`` from the ``categories`` and ``numbers`` of a case, and scores into the column ``output``.
 
     ``shrinkage`` pulls each category's effect towards zero; its pull fades as the category gains cases.
     """
@@ -34,27 +35,33 @@ class LinearModel(ABC):
     label: str
     output: str
     categories: Sequence[str]
-    shrinkage: float = 2.0
+    numbers: Sequence[str] = ()
+    shrinkage: float = 5.0
     hash_buckets: int = 2**16
 
     def fit(self, cases: DataFrame) -> PipelineModel:
-        """Train on the labelled cases. Store the result with its ``save`` and get it back with ``PipelineModel.load``."""
+        """Train on the labelled cases. The result can be stored with ``save`` and fetched with ``load``."""
+        features = [*self.categories, *self.numbers]
         labelled = cases.where(f"{self.label} IS NOT NULL").selectExpr(
-            *self.categories, f"{self._target()} AS target", "1D AS weight"
+            *features, f"{self._target()} AS target", "1D AS weight"
         )
         prior = local_table(cases.sparkSession, _PRIOR, "target double, weight double").coalesce(1)
         examples = labelled.unionByName(prior, allowMissingColumns=True)
-        columns = list(self.categories)
-        hasher = FeatureHasher(numFeatures=self.hash_buckets, inputCols=columns, categoricalCols=columns, outputCol="features")
+        count = examples.count()
+        hasher = FeatureHasher(
+            numFeatures=self.hash_buckets, inputCols=features, categoricalCols=[*self.categories], outputCol="features"
+        )
         learner = self._learner(
             labelCol="target",
             weightCol="weight",
-            regParam=self.shrinkage / examples.count(),
+            regParam=self.shrinkage / count,
             standardization=False,
             maxIter=50,
             tol=1e-4,
         )
-        return PipelineModel([hasher, learner.fit(hasher.transform(examples))])
+        # In every iteration each task returns a gradient as long as the model, so tasks should not be tiny.
+        fuller_tasks = examples.coalesce(count // _EXAMPLES_PER_TASK + 1)
+        return PipelineModel([hasher, learner.fit(hasher.transform(fuller_tasks))])
 
     def score(self, fitted: PipelineModel, cases: DataFrame) -> DataFrame:
         """``cases`` with the ``output`` column, which is never null."""

@@ -2,7 +2,7 @@
 
 Rows are not compared with providers pair by pair. Both sides are turned into signatures (a name key
 plus some attributes) and providers are reduced to one per signature, so even a very common name costs
-one lookup per signature. Which signatures led to a candidate is its evidence, and how often that
+one lookup per signature. What a candidate was found to agree on is its evidence, and how often that
 evidence was right in earlier months is its confidence.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyward.config import ROSTER
 from tallyward.functions.names import bare_key, folded, full_key
-from tallyward.functions.sql import Sql, literal
+from tallyward.functions.sql import Sql, literal, record, rows_of
 from tallyward.functions.text import stripped, without_character
 from tallyward.keys import PERIOD, SOURCE_ROW
 from tallyward.operators.joins import lookup
@@ -28,16 +28,20 @@ _SIGNATURES = (
     ("market_name", "specialty_name"),
     ("market_name", "specialty_name", "team_code"),
 )
-_EVIDENCE = ("signatures", "misspelt", "ambiguous")
-# How many rows of history it takes to outweigh the rule of thumb for a kind of evidence.
-_PRIOR_ROWS = 2
+_EVIDENCE = ("agreements", "misspelt", "ambiguous")
+# One bit of ``agreements`` for each of the two name keys and each attribute.
+_AGREEMENT_BITS = 2 + len(_ATTRIBUTES)
+# How many earlier cases it takes to outweigh the rule of thumb for a kind of evidence.
+_PRIOR_CASES = 5
+# Fewer letters than this before a remark are too few to name anyone.
+_SHORTEST_NAME = 6
 
 
 def named_rows(staged: DataFrame, providers: DataFrame) -> DataFrame:
-    """The roster rows that have a name, with their ``profile_id`` and, if it is on record with a name, ``known_npi``."""
+    """The roster rows that have a name, with a ``profile_id`` and, if it is on record, their ``known_npi``."""
     known = _named_providers(providers).selectExpr("provider_npi", "provider_npi AS known_npi")
     named = rows_of_feed(staged, ROSTER).where("provider_name != ''")
-    profile_id = f"xxhash64({', '.join(f'coalesce({name}, {literal("")})' for name in _PROFILE)})"
+    profile_id = "xxhash64(" + ", ".join(f"coalesce({name}, '')" for name in _PROFILE) + ")"
     return lookup(named, known, ["provider_npi"], spread_by=SOURCE_ROW).selectExpr(
         PERIOD, *SOURCE_ROW, *_PROFILE, "known_npi", f"{profile_id} AS profile_id"
     )
@@ -63,7 +67,7 @@ def find_candidates(rows: DataFrame, providers: DataFrame) -> DataFrame:
         lookup(_with_signatures(respelt), index, ["signature"], spread_by=["profile_id"], how="inner")
         .groupBy("profile_id", "candidate_npi")
         .agg(
-            F.expr(f"bit_or(shiftleft(1, key_form * {len(_SIGNATURES)} + signature_num)) AS signatures"),
+            F.expr("bit_or(shiftleft(1, key_form) + shiftleft(attribute_bits, 2)) AS agreements"),
             F.expr("every(misspelt) AS misspelt"),
             F.expr("every(ambiguous) AS ambiguous"),
         )
@@ -71,30 +75,30 @@ def find_candidates(rows: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def learn_track_record(candidates: DataFrame, earlier_rows: DataFrame) -> DataFrame:
-    """The model: for each kind of evidence, on how many rows with a known NPI it was ``tried`` and ``correct``."""
-    matches = earlier_rows.where("known_npi IS NOT NULL")
-    tried = matches.groupBy("profile_id").agg(F.expr("count(*) AS tried"))
-    correct = matches.groupBy("profile_id", F.expr("known_npi AS candidate_npi")).agg(F.expr("count(*) AS correct"))
+    """The model: for each kind of evidence, on how many profiles with a known NPI it was tried and correct."""
+    known = earlier_rows.where("known_npi IS NOT NULL")
+    matches = known.selectExpr("profile_id", "known_npi AS candidate_npi", "true AS is_match").distinct()
     return (
-        candidates.join(tried, "profile_id")
-        .join(correct, ["profile_id", "candidate_npi"], "left")
+        candidates.join(known.select("profile_id").distinct(), "profile_id")
+        .join(matches, ["profile_id", "candidate_npi"], "left")
         .groupBy(*_EVIDENCE)
-        .agg(F.expr("sum(tried) AS tried"), F.expr("sum(correct) AS correct"))
+        .agg(F.expr("count(*) AS tried"), F.expr("count(is_match) AS correct"))
     )
 
 
 def suggest(rows: DataFrame, candidates: DataFrame, track_record: DataFrame, min_confidence: float = 0.2) -> DataFrame:
     """Add each row's most credible candidate as ``suggested_npi`` with its ``confidence``; nulls if it has none."""
-    agreement = f"bit_count(signatures) / {2 * len(_SIGNATURES)}"
-    rule_of_thumb = f"(IF(misspelt, 0D, 0.4D) + 0.55D * {agreement}) / IF(ambiguous, 2, 1)"
-    confidence = f"(coalesce(correct, 0) + {_PRIOR_ROWS} * {rule_of_thumb}) / (coalesce(tried, 0) + {_PRIOR_ROWS})"
-    # Evidence is twelve bits, so the track record has at most 4,096 rows.
+    agreement = f"bit_count(agreements) / {_AGREEMENT_BITS}"
+    rule_of_thumb = f"(IF(misspelt, 0.05D, 0.4D) + 0.55D * {agreement}) / IF(ambiguous, 2, 1)"
+    confidence = f"(coalesce(correct, 0) + {_PRIOR_CASES} * {rule_of_thumb}) / (coalesce(tried, 0) + {_PRIOR_CASES})"
+    # Evidence is seven bits, so the track record has at most 128 rows.
     best = (
         candidates.join(F.broadcast(track_record), list(_EVIDENCE), "left")
         .selectExpr("profile_id", "candidate_npi", f"{confidence} AS confidence")
         .where(f"confidence >= {literal(min_confidence)}")
         .groupBy("profile_id")
-        .agg(F.expr("max(struct(confidence, candidate_npi)).candidate_npi AS suggested_npi"), F.expr("max(confidence) AS confidence"))
+        .agg(F.expr("max(struct(confidence, candidate_npi AS suggested_npi)) AS best"))
+        .select("profile_id", "best.*")
     )
     return lookup(rows, best, ["profile_id"], spread_by=SOURCE_ROW)
 
@@ -124,26 +128,32 @@ def _name_keys(profiles: DataFrame, identity: str) -> DataFrame:
 
 
 def _with_signatures(keys: DataFrame) -> DataFrame:
-    def signature(number: int, attributes: tuple[str, ...]) -> Sql:
-        present = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in attributes)])
-        return f"IF({present}, xxhash64({', '.join([str(number), 'key_form', 'name_key', *attributes])}), NULL)"
+    def signature(attributes: tuple[str, ...]) -> Sql:
+        bits = str(sum(1 << _ATTRIBUTES.index(name) for name in attributes))
+        present = " AND ".join(f"{name} IS NOT NULL" for name in ("name_key", *attributes))
+        hashed = f"xxhash64({', '.join([bits, 'key_form', 'name_key', *attributes])})"
+        return record(attribute_bits=bits, signature=f"IF({present}, {hashed}, NULL)")
 
-    signatures = ", ".join(signature(*entry) for entry in enumerate(_SIGNATURES))
-    return keys.selectExpr("*", f"posexplode(array({signatures})) AS (signature_num, signature)").where("signature IS NOT NULL")
+    return keys.selectExpr("*", rows_of(map(signature, _SIGNATURES))).where("signature IS NOT NULL")
 
 
 def _respellings(wanted: DataFrame, offered: DataFrame) -> DataFrame:
-    """For each ``name_key`` that no provider has: every ``known_key`` about one typing slip away.
+    """For each ``name_key`` that no provider has: every ``known_key`` that a slip or an added remark turns into it.
 
-    Two keys are that close if they are equal once at most one character is left out of each. The
-    alphabet and the key's length bound how many keys can meet in one such variant.
+    Keys are a slip apart if they are equal once at most one character is left out of each. The
+    alphabet and a key's length bound how many known keys can meet in one such variant.
     """
 
-    def variants(keys: DataFrame) -> DataFrame:
-        positions = keys.selectExpr("name_key", "explode(sequence(0, length(name_key))) AS left_out")
-        return positions.selectExpr("name_key", f"xxhash64({without_character('name_key', 'left_out')}) AS variant")
+    def variants(keys: DataFrame, *shortenings: Sql) -> DataFrame:
+        hashes = ", ".join(f"xxhash64({shortened})" for shortened in shortenings)
+        positions = keys.selectExpr("name_key", "explode(sequence(0, length(name_key))) AS position")
+        return positions.selectExpr("name_key", f"explode(array({hashes})) AS variant")
 
+    without_slip = without_character("name_key", "position")
+    without_remark = f"left(name_key, greatest(position, {_SHORTEST_NAME}))"
     known = offered.select("name_key").distinct()
     unknown = wanted.select("name_key").distinct().join(known, "name_key", "left_anti")
-    close = variants(unknown).join(variants(known).withColumnRenamed("name_key", "known_key"), "variant")
+    known_variants = variants(known, without_slip).withColumnRenamed("name_key", "known_key")
+    # Spark's size estimate ignores the explosion, and would have it broadcast.
+    close = variants(unknown, without_slip, without_remark).join(known_variants.hint("merge"), "variant")
     return materialize(close.select("name_key", "known_key").distinct())

@@ -33,8 +33,7 @@ def assess_responses(responses: DataFrame, runs: DataFrame) -> DataFrame:
     text = ", ".join(["CAST(reply.executive_summary AS STRING)", *(_bullets(*entry) for entry in SECTIONS.items())])
     outcome = f"CASE WHEN {PERIOD} IS NULL THEN 'unknown_run' WHEN {valid} THEN 'stored' ELSE 'invalid_response' END"
     return (
-        lookup(responses, runs.select("run_id", PERIOD), ["run_id"], spread_by=["draft_id"])
-        .selectExpr("*", f"{_parsed('response_json')} AS reply")
+        _with_reply(lookup(responses, runs.select("run_id", PERIOD), ["run_id"], spread_by=["draft_id"]))
         .selectExpr("*", f"{outcome} AS outcome")
         .selectExpr(
             *responses.columns,
@@ -89,18 +88,18 @@ def review_overview(drafts: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(document: Sql) -> Sql:
-    """The fields of a response as variants, which keep their JSON types; null unless it is exactly one object.
+def _with_reply(responses: DataFrame) -> DataFrame:
+    """Add a response's fields as variants, which keep their JSON types; null unless it is exactly one object.
 
     Spark stops reading after the first JSON value. Reading the text once inside an array and once
     inside an object leaves no way for anything to hide behind that value.
     """
     fields = ", ".join(f"{name}: variant" for name in ("executive_summary", *SECTIONS))
-    options = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-        'columnNameOfCorruptRecord', 'malformed')"""
-    wrapped = f"""from_json(concat('{{"reply":', {document}, '}}'), 'reply struct<{fields}>, malformed string', {options})"""
-    is_one_value = f"json_array_length(concat('[', {document}, ']')) = 1"
-    return f"IF({wrapped}.malformed IS NULL AND {is_one_value}, {wrapped}.reply, NULL)"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
+    in_object = F.expr("""concat('{"reply":', response_json, '}')""")
+    is_one_value = "json_array_length(concat('[', response_json, ']')) = 1"
+    parsed = responses.withColumn("parsed", F.from_json(in_object, f"reply struct<{fields}>, malformed string", strict))
+    return parsed.selectExpr("*", f"IF(parsed.malformed IS NULL AND {is_one_value}, parsed.reply, NULL) AS reply")
 
 
 def _is_text(value: Sql) -> Sql:

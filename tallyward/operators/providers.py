@@ -85,10 +85,12 @@ def repair_candidates(staged: DataFrame, providers: DataFrame) -> DataFrame:
         f"{stripped('provider_name')} AS provider_name",
         "explode(sequence(0, length(provider_npi))) AS open_at",
     ).selectExpr("*", f"{without_character('candidate_npi', 'open_at')} AS pattern")
-    pairs = edited.join(known, ["pattern", "open_at"]).where("bad_npi != candidate_npi").drop("pattern", "open_at")
+    # Spark's size estimate ignores the explosion, and would have it broadcast.
+    pairs = edited.join(known.hint("merge"), ["pattern", "open_at"]).where("bad_npi != candidate_npi")
     names = sent.where("provider_name != ''").selectExpr("bad_npi", "provider_name", "true AS name_matches")
     return (
-        pairs.distinct()
+        pairs.drop("pattern", "open_at")
+        .distinct()
         .join(names, ["bad_npi", "provider_name"], "left")
         .selectExpr("bad_npi", "candidate_npi", "edit_type", "row_count", "name_matches IS NOT NULL AS name_matches")
     )

@@ -105,7 +105,7 @@ def market_team_issues(staged: DataFrame, markets: DataFrame, teams: DataFrame)
 
 def provider_conflict_issues(staged: DataFrame, providers: DataFrame) -> DataFrame:
     """One warning per row that contradicts its NPI's record, listing every field where both have a value."""
-    expected = providers.selectExpr(
+    expected = providers.where("provider_npi != ''").selectExpr(
         "provider_npi", *(f"{stripped(field)} AS known_{field}" for field in _PROVIDER_FIELDS)
     )
     differs = {

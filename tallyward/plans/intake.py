@@ -21,7 +21,8 @@ def scan_files(files: DataFrame, report_path: str, settings: Settings = DEFAULTS
 
 def write_staging_table(files: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage all readable feed files, whether or not their periods are complete."""
-    return _replace_periods(stage_files(decode_files(files, settings), settings), path, schemas.STAGED)
+    staged = stage_files(decode_files(files, settings), settings)
+    return _replace_periods(staged, path, schemas.STAGED, rebalance=False)
 
 
 def write_manifest(files: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,7 +36,7 @@ def write_issue_log(issues: DataFrame, path: str) -> DataFrame:
     return _replace_periods(issues.withColumn("created_at", F.expr(literal(utc_now()))), path, schemas.ISSUE)
 
 
-def _replace_periods(rows: DataFrame, path: str, ddl: str) -> DataFrame:
-    table = Table(rows.sparkSession, path, ddl, [PERIOD])
+def _replace_periods(rows: DataFrame, path: str, ddl: str, rebalance: bool = True) -> DataFrame:
+    table = Table(rows.sparkSession, path, ddl, [PERIOD], rebalance)
     table.replace_partitions(rows)
     return table.read()

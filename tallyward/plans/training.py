@@ -5,6 +5,7 @@ Each job writes ``model`` and ``quality`` under a ``model_dir`` that must not ho
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from tallyward.functions.dates import month_number
@@ -12,20 +13,17 @@ from tallyward.functions.sql import is_in, literal
 from tallyward.keys import PERIOD
 from tallyward.models import linkage
 from tallyward.models.linear import LinearModel
-from tallyward.runtime import concurrently, local_table, materialize, scratch_table
+from tallyward.runtime import local_table, materialize, scratch_table
 
 
 def train_and_score(model: LinearModel, cases: DataFrame, scored_periods: Sequence[str], model_dir: str) -> DataFrame:
     """Score the cases of ``scored_periods`` with a model that saw only labels known before the first of them."""
     cases = materialize(cases)
     training = cases.where(f"label_month < {month_number(literal(min(scored_periods, default=None)))}")
-    fitted = model.fit(training)
-    scored = model.score(fitted, cases.where(is_in(PERIOD, scored_periods)))
-    concurrently(
-        cases.sparkSession,
-        lambda: fitted.save(f"{model_dir}/model"),
-        lambda: _report(scored, model.quality(scored, training), model_dir),
-    )
+    model.fit(training).save(f"{model_dir}/model")
+    # Scoring uses the stored copy. A freshly fitted model holds on to the session, which tasks cannot always carry.
+    scored = model.score(PipelineModel.load(f"{model_dir}/model"), cases.where(is_in(PERIOD, scored_periods)))
+    _report(scored, model.quality(scored, training), model_dir)
     return scored
 
 

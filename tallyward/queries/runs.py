@@ -100,11 +100,13 @@ def tie_out_chain(spark: SparkSession, folder: str) -> DataFrame:
     counted = {
         "source_file_count": runs.source_files(inputs.staged),
         "staged_row_count": inputs.staged,
-        "event_row_count": inputs.lean_events,
         "validation_issue_count": inputs.issues,
         "kpi_snapshot_count": inputs.saved_snapshots,
     }
-    return controls.tie_out_stages(runs.with_row_counts(inputs.runs, counted), parity)
+    totals = inputs.saved_snapshots.where("cut_type = 'overall' AND kpi_code = 'total_records_received'")
+    event_counts = totals.selectExpr("run_id", "bigint(actual_value) AS event_row_count")
+    with_events = inputs.runs.join(event_counts, "run_id", "left").fillna(0, "event_row_count")
+    return controls.tie_out_stages(runs.with_row_counts(with_events, counted), parity)
 
 
 def operating_briefing(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,8 +82,9 @@ def stage_files(chunks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Staged rows, each with the row as it was sent in ``raw_payload_json``.
 
     Headers are resolved once per chunk, not per row. Of a repeated header the leftmost column counts.
+    Chunks are shared out first, so that a very large file is cleaned and written by many tasks.
     """
-    bound = chunks.selectExpr(
+    bound = chunks.hint("rebalance", PERIOD, "source_file_type", "rows_before").selectExpr(
         "*",
         *(f"{_column_num(field, settings)} - 1 AS {field}_index" for field in FIELDS),
         """map_from_arrays(

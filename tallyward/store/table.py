@@ -14,12 +14,17 @@ from tallyward.runtime import local_table, path_exists
 
 @dataclass(frozen=True)
 class Table:
-    """Rows are cast to ``ddl`` when they are written. A table that was never written reads as empty."""
+    """Rows are cast to ``ddl`` when they are written. A table that was never written reads as empty.
+
+    A partitioned write first rebalances its rows, so that not every task writes to every partition.
+    Turn ``rebalance`` off for rows that come grouped by partition already, or are too many to shuffle.
+    """
 
     spark: SparkSession
     path: str
     ddl: str
     partition_by: Sequence[str] = ()
+    rebalance: bool = True
 
     @cached_property
     def schema(self) -> StructType:
@@ -57,8 +62,8 @@ class Table:
         )
         if not self.partition_by:
             return typed.write
-        # Rebalancing merges small partitions and splits large ones, instead of every task writing to each.
-        return typed.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        grouped = typed.hint("rebalance", *self.partition_by) if self.rebalance else typed
+        return grouped.write.partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -25,13 +25,13 @@ class Warehouse:
         def table(name: str, ddl: str) -> Table:
             return Table(spark, f"{root}/{name}", ddl)
 
-        def by_run(name: str, ddl: str) -> Table:
-            return Table(spark, f"{root}/{name}", f"run_id bigint, {ddl}", (PERIOD, "run_id"))
+        def by_run(name: str, ddl: str, rebalance: bool = True) -> Table:
+            return Table(spark, f"{root}/{name}", f"run_id bigint, {ddl}", (PERIOD, "run_id"), rebalance)
 
         self.spark = spark
         self.ledger = RunLedger(table("etl_run", schemas.RUN_LEDGER))
         self.source_files = by_run("dim_source_file", schemas.SOURCE_FILE)
-        self.staged = by_run("stg_provider_ops_record", schemas.STAGED)
+        self.staged = by_run("stg_provider_ops_record", schemas.STAGED, rebalance=False)
         self.events = by_run("fact_provider_ops_event", schemas.EVENT)
         self.issues = by_run("fact_validation_issue", schemas.ISSUE)
         self.snapshots = by_run("fact_kpi_snapshot", schemas.SNAPSHOT)

@@ -20,7 +20,9 @@ class FileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, root, settings)
-        self.staged = Table(spark, f"{root}/staged", f"{schemas.STAGED}, batch_id bigint", [PERIOD, "batch_id"])
+        self.staged = Table(
+            spark, f"{root}/staged", f"{schemas.STAGED}, batch_id bigint", [PERIOD, "batch_id"], rebalance=False
+        )
         self.manifest = Table(spark, f"{root}/manifest", f"{schemas.MANIFEST}, batch_id bigint", ["batch_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from tallyward.runtime import CHECKPOINT_DIR, build_session
 from tests.builders import session_settings
 from tests.comparison import ReferenceDatabase
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,18 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_expected(odd_tables: str) -> ReferenceDatabase:
+    return ReferenceDatabase(odd_tables)
+
+
 @pytest.fixture(scope="session")
 def small_expected(small_tables: str) -> ReferenceDatabase:
     return ReferenceDatabase(small_tables)

@@ -1,21 +1,14 @@
 """Every report that has a statement in SQL returns exactly that statement's rows."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from tallyward import queries
+from tallyward.queries.directory import all_reports
 from tallyward.queries.reference_sql import statement_names
 from tests.comparison import assert_same_rows
 
-MODULES = [importlib.import_module(f"{queries.__name__}.{entry.name}") for entry in pkgutil.iter_modules(queries.__path__)]
-REPORTS = {
-    name: report
-    for module in MODULES
-    for name, report in vars(module).items()
-    if name in statement_names() and getattr(report, "__module__", None) == module.__name__
-}
+REPORTS = {name: report for name, report in all_reports().items() if name in statement_names()}
+# The reports that all others build on.
+CORE = ["refresh_plan", "staged_records", "source_merge", "event_fact", "kpi_evidence", "rolling_forecast", "draft_log"]
 # The reports whose plan changes once tables outgrow a broadcast.
 SIZE_DEPENDENT = [
     "draft_review",
@@ -30,8 +23,13 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_equals_its_statement(spark, small_tables, small_expected, name):
-    assert_same_rows(REPORTS[name](spark, small_tables).toArrow(), small_expected.result(name))
+def test_report_equals_its_statement_on_odd_rows(spark, odd_tables, odd_expected, name):
+    assert_same_rows(REPORTS[name](spark, odd_tables).toArrow(), odd_expected.result(name))
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_report_equals_its_statement_on_the_sample_tables(spark, medium_tables, medium_expected, name):
+    assert_same_rows(REPORTS[name](spark, medium_tables).toArrow(), medium_expected.result(name))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -47,8 +47,9 @@ def test_unusable_periods_fail_without_holding_up_later_ones(spark, warehouse, t
         (1, "failed", "missing_feed", 0, 0, 0, 0, 0, 0),
         (2, "failed", "unreadable_file", 0, 0, 0, 0, 0, 0),
         (3, "failed", "no_events", 0, 0, 0, 0, 0, 0),
-        (4, "success", None, 3, 2, 1, 3, 18, 0),
+        (4, "success", None, 3, 2, 1, 5, 18, 0),
     ]
+    assert values(warehouse.issues.read(), "issue_type") == ["invalid_npi_format"] * 2 + ["missing_required_field"] * 3
     assert values(warehouse.staged.read(), "run_id") == [4, 4]
 
 
