@@ -124,7 +124,8 @@ def review_draft(spark: SparkSession, args: Namespace) -> None:
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Show one page of a period's operating review."""
-    review = OperatingReview(Warehouse(spark, args.store), args.published, args.period, args.market, args.team, args.feed)
+    warehouse = Warehouse(spark, args.store)
+    review = OperatingReview(warehouse, args.published, args.period, args.market, args.team, args.feed)
     _emit(getattr(review, args.page)(), args)
 
 
@@ -134,7 +135,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _draft(warehouse: Warehouse, runs: DataFrame, args: Namespace) -> DataFrame:
-    outcomes = drafting.draft_commentary(publish.facts_of(warehouse, runs), args.model or TEMPLATE_MODEL, warehouse.drafts)
+    facts = publish.facts_of(warehouse, runs)
+    outcomes = drafting.draft_commentary(facts, args.model or TEMPLATE_MODEL, warehouse.drafts)
     drafting.write_newest_drafts(warehouse.drafts, args.published)
     return outcomes
 
@@ -179,7 +181,10 @@ _OPTIONS = {
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str]] = {
     "show-config": (show_config, "--settings"),
     "plan": (plan, "--drops --periods --settings"),
-    "refresh": (refresh_drops, "--drops --tables --store --published --periods --allow-missing --operator --model --settings"),
+    "refresh": (
+        refresh_drops,
+        "--drops --tables --store --published --periods --allow-missing --operator --model --settings",
+    ),
     "backfill": (backfill, "--tables --store --first --last --operator --settings"),
     "replay": (replay, "--tables --store --settings"),
     "ingest": (ingest, "--drops --store --settings"),

@@ -1,7 +1,7 @@
 """Numbers as text for readers and for evidence files.
 
-``format_number`` rounds a double by its exact value, halves to even, and keeps the minus of a
-negative value that rounds to zero. ``format_string`` would round halves up.
+With ``format_number`` a double is rounded by its exact value, halves to even, and a negative value
+that comes out as zero keeps its minus. ``format_string`` would take halves up.
 """
 
 from tallyward.functions.sql import Sql, switch

@@ -91,7 +91,8 @@ def audit_cases(events: DataFrame, staged: DataFrame) -> DataFrame:
         f"{standard_phone('phone_number')} IS NOT NULL AS has_usable_phone",
         f"{all_filled('address_line')} AS has_address",
     )
-    earlier = f"OVER (PARTITION BY {', '.join(ITEM)} ORDER BY {PERIOD} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"""OVER (PARTITION BY {", ".join(ITEM)} ORDER BY {PERIOD}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     return (
         events.where(all_filled(*ITEM))
         .join(contact_details, [PERIOD, "roster_file", "roster_row"])
@@ -113,5 +114,7 @@ def _pace(items: DataFrame, attribute: str, name: str) -> DataFrame:
     return (
         items.groupBy(attribute, PERIOD)
         .agg(F.expr("sum(slowness) AS slowness"), F.expr("count(slowness) AS cases"))
-        .selectExpr(attribute, PERIOD, f"sum(slowness) {so_far} / ({_PACE_PRIOR_CASES} + sum(cases) {so_far}) AS {name}")
+        .selectExpr(
+            attribute, PERIOD, f"sum(slowness) {so_far} / ({_PACE_PRIOR_CASES} + sum(cases) {so_far}) AS {name}"
+        )
     )

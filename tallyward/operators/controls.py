@@ -77,7 +77,7 @@ def assess_trust(runs: DataFrame, exported: DataFrame) -> DataFrame:
         detail="'Required sources, persisted KPI snapshots, and the workbook are available.'",
         next_action="'Use this reporting period for the monthly operating review.'",
     )
-    verdict = f"CASE WHEN blockers != '' THEN {not_ready} WHEN validation_issue_count > 0 THEN {reviewable} ELSE {ready} END"
+    verdict = f"IF(blockers != '', {not_ready}, IF(validation_issue_count > 0, {reviewable}, {ready}))"
     return (
         runs.join(exported.selectExpr(PERIOD, "true AS exported").distinct(), PERIOD, "left")
         .selectExpr("*", f"concat_ws('; ', {blockers}) AS blockers")

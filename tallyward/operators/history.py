@@ -88,7 +88,7 @@ def join_spells(spells: DataFrame) -> DataFrame:
 
 
 def roll_backlog_forward(events: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """Explain each market's backlog in each of ``periods``: opening + new + reopened - completed - dropped = closing."""
+    """Each market's backlog in each of ``periods``: opening + new + reopened - completed - dropped = closing."""
     this_month = record(period=PERIOD, was_open="open_before", is_open="backlog_flag")
     gone_next_month = record(
         period=f"IF(open_after IS NULL, {period_of_month(f'{month_number(PERIOD)} + 1')}, NULL)",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
-from tallyward.functions.sql import literal, text_array
+from tallyward.functions.sql import literal, switch
 from tallyward.functions.text import all_filled
 from tallyward.keys import ITEM, PERIOD
 from tallyward.operators.history import month_after
@@ -21,26 +21,8 @@ def project_backlog(
     Spark counts each market's past moves between states. What is left per market is one small
     matrix, whose size depends on the number of statuses alone.
     """
-    states = f"sequence(0, {_OTHER + len(settings.open_statuses)})"
-    open_state = f"{_OTHER} + CAST(coalesce(array_position({text_array(settings.open_statuses)}, event_status), 0) AS INT)"
-    is_newest = f"{PERIOD} <=> {literal(newest_period)}"
-    moves_to = [f"count_if(NOT is_newest AND next_state = {state})" for state in range(_OTHER + 1 + len(settings.open_statuses))]
-    by_state = (
-        events.where(all_filled(*ITEM))
-        .selectExpr(PERIOD, *ITEM, f"IF(completion_flag, {_DONE}, {open_state}) AS state", f"{is_newest} AS is_newest")
-        .selectExpr("*", f"coalesce({month_after('state')}, {_DROPPED}) AS next_state")
-        .where(f"state != {_DONE}")
-        .groupBy("market_name", "state")
-        .agg(
-            F.expr("count_if(is_newest) AS backlog"),
-            F.expr("count_if(NOT is_newest) AS moves"),
-            F.expr(f"array({', '.join(moves_to)}) AS moves_to"),
-        )
-    )
-    by_market = by_state.groupBy("market_name").agg(
-        F.expr("sum(backlog) AS starting_backlog"),
-        F.expr("map_from_entries(collect_list(struct(state, struct(backlog, moves, moves_to)))) AS seen"),
-    )
+    open_states = {status: number for number, status in enumerate(settings.open_statuses, _OTHER + 1)}
+    states = f"sequence(0, {_OTHER + len(open_states)})"
     # A state that was never left keeps its items.
     chance = "coalesce(try_divide(seen[source].moves_to[target], seen[source].moves), IF(source = target, 1D, 0D))"
     inflow = f"aggregate({states}, 0D, (items, source) -> items + path[month - 1][source] * {chance})"
@@ -48,15 +30,45 @@ def project_backlog(
     path = f"""aggregate(sequence(1, {months}), array({start}),
         (path, month) -> concat(path, array(transform({states}, target -> {inflow}))))"""
     return (
-        by_market.where("starting_backlog > 0")
+        _moves_by_market(events, newest_period, open_states)
+        .where("starting_backlog > 0")
         .selectExpr("market_name", "starting_backlog", f"posexplode({path}) AS (months_ahead, expected)")
         .where("months_ahead > 0")
         .selectExpr(
             "market_name",
             "months_ahead",
             "starting_backlog",
-            f"aggregate(slice(expected, {_OTHER + 1}, size(expected)), 0D, (total, items) -> total + items) expected_open",
+            " + ".join(f"expected[{state}]" for state in (_OTHER, *open_states.values())) + " AS expected_open",
             f"expected[{_DONE}] AS expected_done",
             f"expected[{_DROPPED}] AS expected_dropped",
         )
     )
+
+
+def _moves_by_market(events: DataFrame, newest_period: str | None, open_states: dict[str, int]) -> DataFrame:
+    """Per market, ``seen`` maps each state to its present backlog and its past moves, in total and by target."""
+    open_state = switch("event_status", {status: str(number) for status, number in open_states.items()})
+    targets = (_DONE, _DROPPED, _OTHER, *open_states.values())
+    moves_to = ", ".join(f"count_if(NOT is_newest AND next_state = {target})" for target in targets)
+    return (
+        events.where(all_filled(*ITEM))
+        .selectExpr(
+            PERIOD,
+            *ITEM,
+            f"IF(completion_flag, {_DONE}, coalesce({open_state}, {_OTHER})) AS state",
+            f"{PERIOD} <=> {literal(newest_period)} AS is_newest",
+        )
+        .selectExpr("*", f"coalesce({month_after('state')}, {_DROPPED}) AS next_state")
+        .where(f"state != {_DONE}")
+        .groupBy("market_name", "state")
+        .agg(
+            F.expr("count_if(is_newest) AS backlog"),
+            F.expr("count_if(NOT is_newest) AS moves"),
+            F.expr(f"array({moves_to}) AS moves_to"),
+        )
+        .groupBy("market_name")
+        .agg(
+            F.expr("sum(backlog) AS starting_backlog"),
+            F.expr("map_from_entries(collect_list(struct(state, struct(backlog, moves, moves_to)))) AS seen"),
+        )
+    )

@@ -109,6 +109,7 @@ def _listed_sites(staged: DataFrame) -> DataFrame:
     address = f"nullif(upper({single_spaced('address_line')}), '')"
     return (
         rows_of_feed(staged, ROSTER)
-        .where(f"{is_ten_digits('provider_npi')} AND (address_line != '' OR {standard_phone('phone_number')} IS NOT NULL)")
+        .where(is_ten_digits("provider_npi"))
+        .where(f"address_line != '' OR {standard_phone('phone_number')} IS NOT NULL")
         .selectExpr(PERIOD, "provider_npi", f"{address} AS address", f"{standard_phone('phone_number')} AS phone")
     )

@@ -18,6 +18,7 @@ NO_FILTER = "All"
 
 # Either column can serve as an open item's age. Most open items have only a backlog age.
 _AGES = "stack(2, 'turnaround_days', turnaround_days, 'backlog_age_days', backlog_age_days) AS (age_basis, age)"
+_YEAR_TO_DATE = "OVER (PARTITION BY year(calendar_date) ORDER BY calendar_date)"
 # Column, label and range of each age bucket.
 _BUCKETS = (
     ("aging_under_30_days", "< 30 Days", "<= 30"),
@@ -117,5 +118,5 @@ def daily_event_counts(events: DataFrame, periods: Sequence[str]) -> DataFrame:
     return (
         calendar.join(daily, "calendar_date", "left")
         .fillna(0, "event_count")
-        .selectExpr("*", "sum(event_count) OVER (PARTITION BY year(calendar_date) ORDER BY calendar_date) AS events_ytd")
+        .selectExpr("*", f"sum(event_count) {_YEAR_TO_DATE} AS events_ytd")
     )

@@ -76,7 +76,11 @@ def compare_segments(variance: DataFrame) -> DataFrame:
     return (
         variance.where("cut_type != 'overall'")
         .selectExpr(
-            PERIOD, *SERIES, "actual_value", "variance_state", f"row_number() OVER ({peers} ORDER BY {by_value}) peer_rank"
+            PERIOD,
+            *SERIES,
+            "actual_value",
+            "variance_state",
+            f"row_number() OVER ({peers} ORDER BY {by_value}) AS peer_rank",
         )
         .selectExpr(
             "*",

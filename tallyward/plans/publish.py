@@ -70,14 +70,8 @@ def facts_of(warehouse: Warehouse, runs: DataFrame) -> PeriodFacts:
 
 def publish(facts: PeriodFacts, output_dir: str) -> None:
     """Write everything that a refresh publishes."""
-    concurrently(
-        facts.runs.sparkSession,
-        partial(evidence.write_validation_evidence, facts.issues, f"{output_dir}/evidence_validation_issue", facts.periods),
-        partial(evidence.write_kpi_evidence, facts.snapshots, f"{output_dir}/evidence_kpi_snapshot", facts.periods),
-        partial(evidence.write_forecast_evidence, facts.forecasts, f"{output_dir}/evidence_forecast", facts.periods),
-        *_export_writes(facts, output_dir),
-        *_report_pack_writes(facts, output_dir),
-    )
+    groups = (_evidence_writes, _export_writes, _report_pack_writes)
+    concurrently(facts.runs.sparkSession, *(write for group in groups for write in group(facts, output_dir)))
 
 
 def fact_exports(facts: PeriodFacts) -> dict[str, DataFrame]:
@@ -129,7 +123,17 @@ def section_path(output_dir: str, section: str) -> str:
 
 def read_exported_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """The summaries as they are in the published files; empty if there are none."""
-    return Table(spark, section_path(output_dir, "summary"), f"{PERIOD} string, kpi_name string, actual_value double").read()
+    columns = f"{PERIOD} string, kpi_name string, actual_value double"
+    return Table(spark, section_path(output_dir, "summary"), columns).read()
+
+
+def _evidence_writes(facts: PeriodFacts, output_dir: str) -> list[Callable[[], None]]:
+    datasets = {
+        "evidence_validation_issue": (evidence.write_validation_evidence, facts.issues),
+        "evidence_kpi_snapshot": (evidence.write_kpi_evidence, facts.snapshots),
+        "evidence_forecast": (evidence.write_forecast_evidence, facts.forecasts),
+    }
+    return [partial(write, rows, f"{output_dir}/{name}", facts.periods) for name, (write, rows) in datasets.items()]
 
 
 def _export_writes(facts: PeriodFacts, output_dir: str) -> list[Callable[[], None]]:

@@ -41,4 +41,5 @@ def quarantine_impact(screening: Screening, settings: Settings = DEFAULTS) -> Da
 
     everything = overall(screening.passed.union(screening.quarantined), "value_all")
     compared = everything.join(overall(screening.passed, "value_clean"), [PERIOD, "kpi_code"], "left")
-    return with_row_counts(compared, {"quarantined_rows": screening.quarantined, "passed_rows": screening.passed}, PERIOD)
+    counted = {"quarantined_rows": screening.quarantined, "passed_rows": screening.passed}
+    return with_row_counts(compared, counted, PERIOD)

@@ -47,7 +47,8 @@ def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)
     with warehouse.ledger.attempt(inputs.periods) as attempt:
         loader = RunLoader(warehouse, attempt.open_runs)
-        events, history = concurrently(spark, lambda: loader.store_events(attempt.assign(inputs.staged)), loader.history)
+        staged = attempt.assign(inputs.staged)
+        events, history = concurrently(spark, lambda: loader.store_events(staged), loader.history)
         (snapshots, forecasts), _ = concurrently(
             spark,
             lambda: loader.store_kpis(events, history),

@@ -12,7 +12,8 @@ from tallyward import queries
 
 def all_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of this package that starts with the parameters ``spark`` and ``folder``."""
-    modules = [importlib.import_module(f".{entry.name}", __package__) for entry in pkgutil.iter_modules(queries.__path__)]
+    module_names = [entry.name for entry in pkgutil.iter_modules(queries.__path__)]
+    modules = [importlib.import_module(f".{name}", __package__) for name in module_names]
     return {
         name: function
         for module in modules

@@ -18,7 +18,7 @@ def commentary_drafting(spark: SparkSession, folder: str, model: drafting.TextMo
     inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)
     replay_runs(warehouse, inputs.table("refresh_runs"), inputs.staged, inputs.reference)
     return drafting.draft_commentary(current_facts(warehouse), model, warehouse.drafts).select(
-        "draft_id", "run_id", PERIOD, "model_provider", "model_name", "outcome", "review_status", "draft_text", "error_message"
+        "draft_id", "run_id", PERIOD, "model_name", "outcome", "review_status", "draft_text", "error_message"
     )
 
 

@@ -31,7 +31,8 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)
     runs = backfill(warehouse, inputs.staged, inputs.reference)
     with_prior = warehouse.snapshots.read().where("prior_period_value IS NOT NULL")
-    return with_row_counts(runs, {"snapshots_with_prior": with_prior}).select(PERIOD, *RUN_COUNTS, "snapshots_with_prior")
+    counted = with_row_counts(runs, {"snapshots_with_prior": with_prior})
+    return counted.select(PERIOD, *RUN_COUNTS, "snapshots_with_prior")
 
 
 def run_ledger(spark: SparkSession, folder: str) -> DataFrame:

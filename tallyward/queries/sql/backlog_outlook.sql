@@ -1,5 +1,6 @@
 WITH RECURSIVE states AS (
-    SELECT provider_npi, market_name, month_start, month_start = (SELECT max(month_start) FROM versioned_events) AS newest,
+    SELECT provider_npi, market_name, month_start,
+        month_start = (SELECT max(month_start) FROM versioned_events) AS newest,
         CASE
             WHEN completion_flag THEN 'done'
             WHEN event_status IN ('pending', 'received', 'in_review', 'onboarding') THEN event_status
@@ -27,7 +28,8 @@ WITH RECURSIVE states AS (
     GROUP BY ALL
 )
 SELECT market_name, months_ahead, round(sum(items))::BIGINT AS starting_backlog,
-    sum(if(state IN ('done', 'dropped'), 0, items)) AS expected_open, sum(if(state = 'done', items, 0)) AS expected_done,
+    sum(if(state IN ('done', 'dropped'), 0, items)) AS expected_open,
+    sum(if(state = 'done', items, 0)) AS expected_done,
     sum(if(state = 'dropped', items, 0)) AS expected_dropped
 FROM projected
 WHERE months_ahead > 0

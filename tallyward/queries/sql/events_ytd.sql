@@ -1,5 +1,5 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(date_trunc('year', min(month_start)), last_day(max(month_start)), INTERVAL 1 DAY))::DATE
+    SELECT unnest(range(date_trunc('year', min(month_start)), last_day(max(month_start)) + 1, INTERVAL 1 DAY))::DATE
         AS calendar_date
     FROM versioned_events
 )

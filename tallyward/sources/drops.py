@@ -58,7 +58,7 @@ def plan_refresh(files: DataFrame, periods: Sequence[str] | None = None, setting
     if periods is not None:
         asked_for = local_table(files.sparkSession, [{PERIOD: period} for period in periods], found.schema.toNullable())
         found = found.where(is_in(PERIOD, periods)).union(asked_for)
-    names = {feed.name: f"IF(source_file_type = {literal(feed.name)}, source_file_name, NULL)" for feed in settings.feeds}
+    names = {feed.name: switch("source_file_type", {feed.name: "source_file_name"}) for feed in settings.feeds}
     ready = " AND ".join(["true", *(f"count({names[feed.name]}) > 0" for feed in settings.feeds if feed.required)])
     summaries = [
         record(

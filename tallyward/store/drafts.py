@@ -42,11 +42,8 @@ class DraftStore:
         Responses may bring the ``prompt_payload_json`` that they answer, and an ``error_message``
         where the model failed to answer.
         """
-        optional = {name: F.lit(None) for name in ("prompt_payload_json", "error_message")}
-        complete = responses.withColumns({name: null for name, null in optional.items() if name not in responses.columns})
-        assessed = materialize(assess_responses(complete, runs))
-        unreviewed = {name: F.lit(None) for name in REVIEW_STATE if name != "review_status"} | {"review_count": F.lit(0)}
-        drafts = assessed.where("outcome = 'stored'").withColumns(unreviewed)
+        assessed = self.refused_responses.padded(materialize(assess_responses(responses, runs)))
+        drafts = self.drafts.padded(assessed.where("outcome = 'stored'").selectExpr("*", "0 AS review_count"))
         refused = assessed.where("outcome != 'stored'").withColumn(
             "outcome", F.expr("IF(error_message IS NULL, outcome, 'model_failed')")
         )

@@ -63,7 +63,7 @@ class RunLedger:
 
     def adopt(self, runs: DataFrame) -> None:
         """Record runs that were logged elsewhere. What that log does not tell stays null."""
-        self.record(runs.withColumns({name: F.lit(None) for name in set(self.table.schema.names) - set(runs.columns)}))
+        self.record(self.table.padded(runs))
 
     @contextmanager
     def attempt(self, periods: Sequence[str], operator_name: str | None = None) -> Iterator[Attempt]:

@@ -16,8 +16,9 @@ from tallyward.store.warehouse import Warehouse
 
 def named_events(warehouse: Warehouse) -> DataFrame:
     """Published events with their date, market and team decoded through the dimensions."""
+    dates = warehouse.dates.read()
     dimensions = {
-        "event_date_key": warehouse.dates.read().selectExpr("date_key AS event_date_key", "calendar_date AS event_date"),
+        "event_date_key": dates.selectExpr("date_key AS event_date_key", "calendar_date AS event_date"),
         "market_id": warehouse.markets.read().select("market_id", "market_name", "state_code", "region_name"),
         "team_id": warehouse.teams.read().select("team_id", "team_code", "team_name"),
     }
@@ -91,7 +92,7 @@ VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
 
 
 def create_view(warehouse: Warehouse, name: str) -> DataFrame:
-    """Offer one of the ``VIEWS`` to SQL and return it. It shows the store as of now; create it again after a refresh."""
+    """Offer one of the ``VIEWS`` to SQL and return it. It shows the store as of now, until it is created again."""
     VIEWS[name](warehouse).createOrReplaceTempView(name)
     return warehouse.spark.table(name)
 

@@ -17,7 +17,9 @@ class SpellHistory:
     """Spells are partitioned by their last month, so adding a month reads only the month before it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, _SCHEMA, ["last_period"], key=[*ITEM, "first_period"], version="month_count")
+        self.table = KeyedTable(
+            spark, path, _SCHEMA, ["last_period"], key=[*ITEM, "first_period"], version="month_count"
+        )
 
     def load(self, events: DataFrame) -> None:
         """Start the history from the events of any number of months."""

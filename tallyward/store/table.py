@@ -43,6 +43,11 @@ class Table:
         stored = self.spark.read.schema(self.ddl).parquet(self.path)
         return stored.to(self.schema) if self.partition_by else stored
 
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with nulls for the columns that they lack. Without this, writing them is an error."""
+        present = rows.columns
+        return rows.selectExpr("*", *(f"NULL AS {name}" for name in self.schema.names if name not in present))
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 

@@ -22,7 +22,8 @@ LANDED = datetime(2025, 2, 3, 8)
 
 
 def roster(period: str = "2025-01", **cells: object) -> dict:
-    return _row(ROSTER, period, {"provider_name": "Ada Quill", "team_code": "T1", "workflow_status": "completed"} | cells)
+    usual = {"provider_name": "Ada Quill", "team_code": "T1", "workflow_status": "completed"}
+    return _row(ROSTER, period, usual | cells)
 
 
 def onboarding(period: str = "2025-01", **cells: object) -> dict:
@@ -76,7 +77,8 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def files_table(spark: SparkSession, contents: Mapping[str, bytes], period: str = "2025-01") -> DataFrame:
     files = [
-        {"file_id": number, "reporting_period": period, "source_file_name": name, "landed_at": LANDED, "content": content}
+        {"file_id": number, "reporting_period": period, "landed_at": LANDED}
+        | {"source_file_name": name, "content": content}
         for number, (name, content) in enumerate(contents.items(), 1)
     ]
     return table(spark, "feed_files", files)

@@ -79,7 +79,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
     ]
     tables["refresh_runs"] = [
         {"run_id": run_id, "reporting_period": pick(periods), "run_started_at": pick(TIMES + TIMES[2:])}
-        | {"run_finished_at": pick([None, *TIMES]), "run_status": pick(["success"] * 6 + ["failed", "running", "Success"])}
+        | {"run_finished_at": pick([None, *TIMES])}
+        | {"run_status": pick(["success"] * 6 + ["failed", "running", "Success"])}
         for run_id in range(990, 1_050, 2)
     ]
     tables["kpi_targets"] = [

@@ -42,7 +42,8 @@ def store(spark, tmp_path):
 
 
 def test_anything_but_one_well_typed_object_is_invalid(spark):
-    malformed = [None, "", "null", '"text"', f"[{SOUND}]", SOUND[:-1], SOUND.replace('"', "'"), SOUND.replace(".", "\t")]
+    malformed = [None, "", "null", '"text"', f"[{SOUND}]", SOUND[:-1]]
+    malformed += [SOUND.replace('"', "'"), SOUND.replace(".", "\t")]
     malformed += [SOUND + rest for rest in (" ok", "}", "]", SOUND, f",{SOUND}", ', "more": 1')]
     malformed += [SOUND.replace("}", rest) for rest in (",}", ', "score": NaN}', ', "deep": [1,]}')]
     mistyped = [{}, {"Executive_Summary": "a"}, *({"executive_summary": value} for value in (None, 1, True, ["a"], {}))]

@@ -39,7 +39,8 @@ def test_blank_segments_count_overall_but_get_no_cut(spark):
     ]
     assert values(snapshots.where("kpi_code = 'avg_turnaround_days'"), "actual_value") == [0.0] * 4
     choices = [{}, {"market": "All"}, {"team": "T1"}, {"market": "North", "team": "T1"}]
-    assert [values(scorecards.select_cut(distinct, **cut), "denominator_value") for cut in choices] == [[5], [1], [4], []]
+    chosen = [values(scorecards.select_cut(distinct, **cut), "denominator_value") for cut in choices]
+    assert chosen == [[5], [1], [4], []]
 
 
 def test_variance_bridges_gaps_but_the_calendar_delta_does_not(spark):
@@ -97,7 +98,8 @@ def test_the_newest_target_entry_applies_and_can_withdraw(spark):
 
 
 def test_sketches_count_empty_npis_but_not_null_ones(spark):
-    events = build_events(stage(spark, roster(provider_npi=" "), roster("2025-12", provider_npi=None), roster("2026-01")))
+    rows = [roster(provider_npi=" "), roster("2025-12", provider_npi=None), roster("2026-01")]
+    events = build_events(stage(spark, *rows))
     overall = sketches.distinct_provider_estimates(events).where("cut_type = 'overall'")
     estimates = values(overall, "reporting_period", "npis_in_period", "npis_trailing_year")
     assert estimates == [("2025-01", 1, 1), ("2025-12", 0, 1), ("2026-01", 1, 1)]

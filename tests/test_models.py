@@ -50,7 +50,8 @@ def test_audit_features_see_only_earlier_audits(spark):
     rows = [roster(), audit(audit_result="fail"), roster("2025-02"), roster("2025-03"), audit("2025-03")]
     staged = stage(spark, *rows)
     listings = cases.audit_cases(build_events(staged), staged)
-    assert values(listings, "reporting_period", "audit_flagged", "flagged_last_time", "times_flagged", "times_passed") == [
+    features = ("flagged_last_time", "times_flagged", "times_passed")
+    assert values(listings, "reporting_period", "audit_flagged", *features) == [
         ("2025-01", True, None, 0, 0),
         ("2025-02", None, True, 1, 0),
         ("2025-03", False, True, 1, 0),
@@ -59,7 +60,8 @@ def test_audit_features_see_only_earlier_audits(spark):
 
 def test_a_breach_that_shows_in_a_scored_month_is_not_learnt_from(spark, tmp_path):
     rows = []
-    for period, npi, received in [("2025-01", "a", "1/9/2025"), ("2025-02", "a", "1/9/2025"), ("2025-02", "b", "2/9/2025")]:
+    items = [("2025-01", "a", "1/9/2025"), ("2025-02", "a", "1/9/2025"), ("2025-02", "b", "2/9/2025")]
+    for period, npi, received in items:
         rows.append(roster(period, provider_npi=npi))
         rows.append(onboarding(period, provider_npi=npi, workflow_status="pending", received_date=received))
     open_cases = cases.sla_breach_cases(build_events(stage(spark, *rows)))
@@ -69,7 +71,8 @@ def test_a_breach_that_shows_in_a_scored_month_is_not_learnt_from(spark, tmp_pat
 
 
 def test_turnaround_is_estimated_without_any_history(spark, tmp_path):
-    staged = stage(spark, roster(), onboarding(received_date="2025-01-02", completed_date="2025-01-09", owner_name=None))
+    case = onboarding(received_date="2025-01-02", completed_date="2025-01-09", owner_name=None)
+    staged = stage(spark, roster(), case)
     scored = train_and_score(cases.TURNAROUND, cases.turnaround_cases(build_events(staged)), ["2025-01"], str(tmp_path))
     assert 0 <= scored.first().predicted_days < math.inf
 
@@ -90,7 +93,10 @@ def test_linkage_finds_held_out_providers(spark, medium_tables, tmp_path):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_linkage_tells_namesakes_apart_and_never_reads_the_npi(spark, tmp_path):
-    known = [{"provider_npi": f"n{number}", "provider_name": "Ada Quill", "market_name": f"M{number}"} for number in range(300)]
+    known = [
+        {"provider_npi": f"n{number}", "provider_name": "Ada Quill", "market_name": f"M{number}"}
+        for number in range(300)
+    ]
     known.append({"provider_npi": "bo", "provider_name": " Bo Réed, MD ", "market_name": "North"})
     staged = stage(
         spark,
@@ -103,4 +109,5 @@ def test_linkage_tells_namesakes_apart_and_never_reads_the_npi(spark, tmp_path):
         roster(provider_name=" "),
     )
     suggestions = link_providers(staged, table(spark, "ref_providers", known), ["2025-01"], str(tmp_path))
-    assert values(suggestions, "source_row_num", "suggested_npi") == list(enumerate(["n77", "n78", "bo", "bo", None, None], 1))
+    expected = ["n77", "n78", "bo", "bo", None, None]
+    assert values(suggestions, "source_row_num", "suggested_npi") == list(enumerate(expected, 1))

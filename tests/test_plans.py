@@ -35,7 +35,8 @@ def test_shuffle_budget(spark, small_tables, plan_of, report, shuffles):
 
 
 @pytest.mark.parametrize(
-    "report", [validation.issue_breakdown, runs.kpi_trend, kpis.headline_kpis, kpis.kpi_health_status, providers.backlog_outlook]
+    "report",
+    [validation.issue_breakdown, runs.kpi_trend, kpis.headline_kpis, kpis.kpi_health_status, providers.backlog_outlook],
 )
 def test_no_python_no_nested_loops_and_no_window_over_everything(spark, small_tables, plan_of, report):
     plan = plan_of(report(spark, small_tables))
@@ -44,7 +45,8 @@ def test_no_python_no_nested_loops_and_no_window_over_everything(spark, small_ta
 
 
 def test_kpis_read_no_descriptive_columns(spark, small_tables, plan_of):
-    assert not re.search("address_line|phone_number|specialty_name#|owner_name#", plan_of(kpis.kpi_snapshot(spark, small_tables)))
+    plan = plan_of(kpis.kpi_snapshot(spark, small_tables))
+    assert not re.search("address_line|phone_number|specialty_name#|owner_name#", plan)
 
 
 def test_a_period_filter_reaches_all_three_scans(spark, small_tables, plan_of):

@@ -20,7 +20,8 @@ def test_sites_merge_spellings_of_one_address_and_phone(spark):
         roster(address_line=" ", phone_number="555"),
         roster(provider_npi="123", address_line="2 Oak Way"),
     )
-    assert values(providers.provider_sites(staged), "address", "phone", "last_period", "row_count", "address_count") == [
+    sites = providers.provider_sites(staged)
+    assert values(sites, "address", "phone", "last_period", "row_count", "address_count") == [
         (None, "6155550101", "2025-01", 1, 1),
         ("1 ELM WAY", "6155550101", "2025-03", 2, 1),
     ]

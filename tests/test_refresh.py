@@ -14,7 +14,17 @@ from tallyward.queries import dimensions
 from tallyward.queries.files import source_file_manifest
 from tallyward.queries.refresh import monthly_refresh
 from tallyward.store.warehouse import IntegrityError, Warehouse
-from tests.builders import files_table, frame, reference_data, roster, session_settings, stage, table, values, workbook_bytes
+from tests.builders import (
+    files_table,
+    frame,
+    reference_data,
+    roster,
+    session_settings,
+    stage,
+    table,
+    values,
+    workbook_bytes,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -97,7 +107,8 @@ def test_a_restated_month_changes_only_the_priors_of_later_runs(spark, warehouse
     assert values(ledger.where("is_current"), "run_id") == [3, 4]
     assert first_files < set(warehouse.snapshots.read().inputFiles())
     totals = warehouse.snapshots.read().where("cut_type = 'overall' AND kpi_code = 'total_records_received'")
-    assert values(totals, "run_id", "actual_value", "prior_period_value") == [(1, 1, None), (2, 1, 1), (3, 2, None), (4, 1, 2)]
+    published = values(totals, "run_id", "actual_value", "prior_period_value")
+    assert published == [(1, 1, None), (2, 1, 1), (3, 2, None), (4, 1, 2)]
     assert values(runs.restatements(totals, ledger), "run_id", "old_value", "new_value") == [(3, 1, 2)]
 
 
@@ -122,7 +133,8 @@ def test_an_extract_with_another_runs_row_is_inconsistent(spark):
     schema = "extract_run_id bigint, run_id bigint"
     extracts = {"sound": [(1, 1)], "mixed": [(1, 1), (1, 2)], "unmarked": [(1, None)], "empty": []}
     checked = controls.check_extracts(
-        logged_runs(spark, ("2025-01", "success")), {name: frame(spark, schema, rows) for name, rows in extracts.items()}
+        logged_runs(spark, ("2025-01", "success")),
+        {name: frame(spark, schema, rows) for name, rows in extracts.items()},
     )
     verdicts = dict(values(checked, "extract_name", "is_consistent"))
     assert verdicts == {"sound": True, "mixed": False, "unmarked": False, "empty": True}
@@ -139,7 +151,8 @@ def test_finish_times_are_shown_without_a_zone_shift(spark):
     run = {"run_id": 1234, "reporting_period": "2025-02", "run_status": "success"}
     finished = table(spark, "refresh_runs", [run | {"run_finished_at": skipped_by_daylight_saving}])
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Chicago"}):
-        lines = controls.describe_current_runs(finished.selectExpr("*", "3 source_file_count", "14 validation_issue_count"))
+        counted = finished.selectExpr("*", "3 AS source_file_count", "14 AS validation_issue_count")
+        lines = controls.describe_current_runs(counted)
         details = [text for _, text in values(lines, "item_num", "details")]
     assert details == ["Run 1,234", "Feb 2025", "Successful", "Mar 09, 2025 · 02:30", "3 file(s)", "14 exception(s)"]
 

@@ -24,7 +24,8 @@ def test_lookup_equals_a_nested_loop(spark, how, match_nulls, broadcast_threshol
         found = [value for other, value in entries if other == key and (match_nulls or key is not None)]
         expected += [(number, key, value) for value in found or ([None] if how == "left" else [])]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
-        rows, table = frame(spark, "id int, key string", enumerate(keys)), frame(spark, "key string, value int", entries)
+        rows = frame(spark, "id int, key string", enumerate(keys))
+        table = frame(spark, "key string, value int", entries)
         joined = lookup(rows, table, ["key"], spread_by=["id"], how=how, match_nulls=match_nulls, rows_per_piece=5)
         assert sorted(joined.columns) == ["id", "key", "value"]
         assert values(joined, "id", "key", "value") == expected
@@ -41,7 +42,8 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark):
 def test_rows_are_numbered_across_ranges(spark):
     chance = random.Random(3)
     rows = [(chance.choice("aaaab"), chance.choice([None, 7, 7, chance.randrange(500)])) for _ in range(2_000)]
-    numbered = number_rows(frame(spark, "part string, score int", rows), ["part"], [F.desc_nulls_last("score")], "place")
+    unordered = frame(spark, "part string, score int", rows)
+    numbered = number_rows(unordered, ["part"], [F.desc_nulls_last("score")], "place")
     expected = []
     for part in "ab":
         scores = sorted((score for key, score in rows if key == part), key=lambda score: 1 if score is None else -score)

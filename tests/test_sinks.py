@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from itertools import batched
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -33,7 +34,8 @@ def test_only_the_named_periods_are_replaced_even_by_nothing(spark, tmp_path):
     periods = ["2025-01", "2025-02", "2025-03"]
     write_periods(frame(spark, NOTE, [(period, "old") for period in periods]), str(tmp_path), periods)
     write_periods(frame(spark, NOTE, [(period, "new") for period in periods[:2]]), str(tmp_path), periods[1:])
-    assert values(spark.read.parquet(str(tmp_path)), "reporting_period", "note") == [("2025-01", "old"), ("2025-02", "new")]
+    remaining = values(spark.read.parquet(str(tmp_path)), "reporting_period", "note")
+    assert remaining == [("2025-01", "old"), ("2025-02", "new")]
     assert spark.read.parquet(str(tmp_path / "period=2025-03")).columns == ["reporting_period", "note"]
 
 
@@ -42,7 +44,8 @@ def test_evidence_is_sorted_as_text_and_quoted_only_where_needed(spark, tmp_path
     evidence.write_validation_evidence(logged, str(tmp_path), ["2025-01"])
     records = [f'2025-01,{identifier},rule,error,"a ""b"",\nc",open' for identifier in ("", "f:10", "f:2", "f:2", "")]
     assert written_files(tmp_path, "2025-01") == [HEADER + "".join(f"{record}\n" for record in records).encode()]
-    assert values(evidence.read_evidence(spark, str(tmp_path)), "record_num", "record_text") == list(enumerate(records, 1))
+    read_back = evidence.read_evidence(spark, str(tmp_path))
+    assert values(read_back, "record_num", "record_text") == list(enumerate(records, 1))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -53,7 +56,7 @@ def test_a_long_log_is_cut_into_the_same_files_every_time(spark, tmp_path):
 
     identifiers = [f"f:{number}" for number in range(1_250)]
     records = [f"2025-01,{identifier},rule,error,m,open" for identifier in sorted(identifiers)]
-    expected = [HEADER + "".join(f"{record}\n" for record in records[at : at + 100]).encode() for at in range(0, 1_250, 100)]
+    expected = [HEADER + "".join(f"{record}\n" for record in part).encode() for part in batched(records, 100)]
     assert write(issues(spark, "2025-01", identifiers)) == expected
     assert write(issues(spark, "2025-01", reversed(identifiers)).repartition(5)) == expected
     read_back = evidence.read_evidence(spark, str(tmp_path), rows_per_file=100)
