@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
-from tallyward.functions.sql import is_in, literal, record, rows_of
+from tallyward.functions.sql import is_in, literal, record, rows_of, switch
 from tallyward.keys import PERIOD
 from tallyward.runtime import local_table
 
