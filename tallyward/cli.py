@@ -2,18 +2,17 @@
 
 import json
 import pkgutil
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from re import fullmatch
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.catalog import KPIS
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.sql import is_in
-from tallyward.keys import PERIOD
-from tallyward.models.template_drafter import TEMPLATE_MODEL
+from tallyward.keys import PERIOD, checked_period
+from tallyward.models.text import TEMPLATE_MODEL
 from tallyward.operators.drafts import VERDICTS
 from tallyward.operators.runs import FAILED, successful_runs
 from tallyward.operators.staging import stage_feeds
@@ -148,12 +147,6 @@ def _emit(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.show_rows, truncate=False)
 
 
-def _period(text: str) -> str:
-    if not fullmatch("[0-9]{4}-(0[1-9]|1[0-2])", text):
-        raise ArgumentTypeError(f"{text!r} is not a month written YYYY-MM")
-    return text
-
-
 _OPTIONS = {
     "name": {"choices": sorted(all_reports()), "metavar": "name", "help": "one of %(choices)s"},
     "page": {"choices": PAGES},
@@ -162,10 +155,10 @@ _OPTIONS = {
     "--store": {"required": True, "help": "root folder of the reporting store"},
     "--published": {"required": True, "help": "folder of published files"},
     "--settings": {"type": Settings.from_file, "default": DEFAULTS, "help": "YAML file of settings"},
-    "--period": {"type": _period, "required": True},
-    "--periods": {"type": _period, "nargs": "+", "help": "default: all"},
-    "--first": {"type": _period},
-    "--last": {"type": _period},
+    "--period": {"type": checked_period, "required": True},
+    "--periods": {"type": checked_period, "nargs": "+", "help": "default: all"},
+    "--first": {"type": checked_period},
+    "--last": {"type": checked_period},
     "--allow-missing": {"action": "store_true", "help": "refresh even if a required feed has no file"},
     "--operator": {"help": "name to record in the ledger"},
     "--model": {"type": pkgutil.resolve_name, "help": "package.module:NAME of the TextModel that drafts commentary"},

@@ -1,5 +1,7 @@
 """The column groups that identify rows throughout the library."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 PERIOD = "reporting_period"
@@ -18,6 +20,13 @@ def scope(rows: DataFrame) -> list[str]:
     return ["run_id", PERIOD] if "run_id" in rows.columns else [PERIOD]
 
 
+def checked_period(text: str) -> str:
+    """``text`` if it is a month written ``YYYY-MM``. Periods become folder names, so nothing else may pass."""
+    if not re.fullmatch("[0-9]{4}-(0[1-9]|1[0-2])", text):
+        raise ValueError(f"{text!r} is not a month written YYYY-MM.")
+    return text
+
+
 def periods_of(rows: DataFrame) -> list[str]:
     """The periods present in ``rows``, oldest first. The calendar bounds the length of this list."""
     return sorted(row[0] for row in rows.select(PERIOD).distinct().collect())

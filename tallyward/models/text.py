@@ -1,14 +1,24 @@
-"""A rule-based stand-in for a text model, for sites that may not send data to a hosted one."""
+"""Text models that draft commentary."""
 
 import json
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from tallyward.catalog import KPIS, LOWER
-from tallyward.plans.drafting import TextModel
 
 _LOWER_IS_BETTER = {kpi.name for kpi in KPIS if kpi.target_direction == LOWER}
 
 
-def _complete(instructions: str, payload_json: str) -> str:
+@dataclass(frozen=True)
+class TextModel:
+    """``complete(instructions, payload_json)`` returns the model's answer. It runs on executors, so it must pickle."""
+
+    provider: str
+    name: str
+    complete: Callable[[str, str], str]
+
+
+def _fill_template(instructions: str, payload_json: str) -> str:
     payload = json.loads(payload_json)
     improved, worsened = [], []
     for kpi in payload["overall_kpis"]:
@@ -33,4 +43,5 @@ def _complete(instructions: str, payload_json: str) -> str:
     )
 
 
-TEMPLATE_MODEL = TextModel("built_in", "template", _complete)
+# A rule-based stand-in, for sites that may not send data to a hosted model.
+TEMPLATE_MODEL = TextModel("built_in", "template", _fill_template)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.sql import Sql, is_one_of
 from tallyward.keys import PERIOD
 from tallyward.operators.joins import lookup
-from tallyward.operators.runs import successful_runs
+from tallyward.operators.runs import of_runs, successful_runs
 
 DRAFT_TYPE = "monthly_ops_commentary"
 PENDING = "pending_review"
@@ -53,8 +53,8 @@ def with_refusals(requests: DataFrame, drafts: DataFrame) -> DataFrame:
         WHEN NOT {is_one_of("review_status", VERDICTS)} THEN 'bad_status'
         WHEN known IS NULL THEN 'unknown_draft'
     END"""
-    with_drafts = lookup(requests, known, ["draft_id"], spread_by=["review_id"])
-    return with_drafts.selectExpr(*requests.columns, f"{reason} AS reason").distinct()
+    with_drafts = lookup(requests.distinct(), known, ["draft_id"], spread_by=["review_id"])
+    return with_drafts.selectExpr(*requests.columns, f"{reason} AS reason")
 
 
 def review_states(reviews: DataFrame) -> DataFrame:
@@ -67,11 +67,7 @@ def review_states(reviews: DataFrame) -> DataFrame:
 
 def review_overview(drafts: DataFrame, runs: DataFrame) -> DataFrame:
     """The drafts of successful runs with their review state. A run's newest draft is the one shown."""
-    newest = (
-        drafts.groupBy("run_id")
-        .agg(F.expr("max(draft_id) AS newest_draft_id"))
-        .join(successful_runs(runs), "run_id", "left_semi")
-    )
+    newest = of_runs(drafts.groupBy("run_id").agg(F.expr("max(draft_id) AS newest_draft_id")), successful_runs(runs))
     return lookup(drafts, newest, ["run_id"], spread_by=["draft_id"], how="inner").selectExpr(
         "draft_id",
         "run_id",

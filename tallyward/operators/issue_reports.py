@@ -23,10 +23,10 @@ def issue_type_counts(issues: DataFrame) -> DataFrame:
 
 def summarize_across_runs(issues: DataFrame, runs: DataFrame) -> DataFrame:
     """Issues by period, file and rule: over all successful runs, and in the current run alone."""
+    by_run = issues.groupBy("run_id", PERIOD, *_RULE_AND_FILE).agg(F.expr("count(*) AS found"))
+    versions = with_is_current(successful_runs(runs)).select("run_id", "is_current")
     return (
-        issues.groupBy("run_id", PERIOD, *_RULE_AND_FILE)
-        .agg(F.expr("count(*) AS found"))
-        .join(with_is_current(successful_runs(runs)).select("run_id", "is_current"), "run_id")
+        lookup(by_run, versions, ["run_id"], spread_by=_RULE_AND_FILE, how="inner")
         .groupBy(PERIOD, "source_file_name", "issue_type", "severity")
         .agg(F.expr("sum(found) AS issue_count"), F.expr("sum(IF(is_current, found, 0)) AS current_issue_count"))
     )

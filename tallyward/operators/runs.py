@@ -1,6 +1,7 @@
 """Versions of a period. Each refresh is a run, and a period's newest successful run is its current one.
 
-A table of runs has at least ``run_id``, ``reporting_period`` and ``run_status``.
+A table of runs has at least ``run_id``, ``reporting_period`` and ``run_status``. It has one row per
+refresh whatever the size of the data, so its ids may be broadcast.
 """
 
 from collections.abc import Mapping
@@ -46,6 +47,11 @@ def current_runs(runs: DataFrame) -> DataFrame:
     return with_is_current(successful_runs(runs)).where("is_current")
 
 
+def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that belong to the given runs. Stored partitions of other runs are not read."""
+    return rows.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
+
+
 def rows_seen_by(runs: DataFrame, staged: DataFrame) -> DataFrame:
     """The staged rows of each run's period that had landed when it started, under its ``run_id``."""
     starts = runs.select("run_id", PERIOD, "run_started_at")

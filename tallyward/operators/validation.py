@@ -3,8 +3,6 @@
 Every function returns one row per violation with the scope columns and ``ISSUE_COLUMNS``.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -20,7 +18,7 @@ from tallyward.functions.text import is_blank, sentence, stripped
 from tallyward.keys import ITEM, SOURCE_ROW, scope
 from tallyward.operators.joins import lookup
 from tallyward.operators.staging import rows_of_feed
-from tallyward.rules import ERROR, REQUIRED_FIELDS, RULE_BY_TYPE, RULES
+from tallyward.rules import ERROR, REQUIRED_FIELDS, RULE_BY_TYPE, RULES, ReferenceData
 from tallyward.runtime import local_table
 
 FINDING = ("issue_type", "severity", "issue_message")
@@ -29,15 +27,6 @@ DUPLICATE_KEY = (*ITEM, "workflow_status", "source_file_type")
 _PROVIDER_FIELDS = ("provider_name", "market_name", "team_code", "specialty_name")
 
 
-@dataclass(frozen=True)
-class ReferenceData:
-    """The lists that rows are checked against, keyed by ``market_name``, ``team_code`` and ``provider_npi``."""
-
-    markets: DataFrame
-    teams: DataFrame
-    providers: DataFrame
-
-
 def rule_catalog(spark: SparkSession) -> DataFrame:
     """Every rule with its severity and description."""
     return local_table(spark, map(asdict, RULES), "issue_type string, severity string, description string")

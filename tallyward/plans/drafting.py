@@ -5,14 +5,14 @@ raised, so it can never cost a period its reporting.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyward.functions.sql import literal
+from tallyward.functions.sql import literal, text_array
 from tallyward.keys import PERIOD, periods_of
+from tallyward.models.text import TextModel
 from tallyward.operators.commentary import commentary_payloads
 from tallyward.operators.issue_reports import issue_type_counts
 from tallyward.operators.ranking import first_rows
@@ -27,38 +27,32 @@ Answer with one JSON object: the string executive_summary and the string arrays
 actions and review_cautions."""
 
 
-@dataclass(frozen=True)
-class TextModel:
-    """``complete(instructions, payload_json)`` returns the model's answer. It runs on executors, so it must pickle."""
-
-    provider: str
-    name: str
-    complete: Callable[[str, str], str]
-
-
 def draft_commentary(facts: PeriodFacts, model: TextModel, store: DraftStore) -> DataFrame:
     """Ask ``model`` once per run, store its answers for review and return what became of them."""
     payloads = commentary_payloads(facts.snapshots, facts.forecasts, issue_type_counts(facts.issues))
+    last_draft_id = store.last_draft_id()
     prompts = (
-        payloads.selectExpr(PERIOD, "to_json(struct(*), map('ignoreNullFields', 'false')) AS prompt_payload_json")
+        payloads.selectExpr(
+            PERIOD,
+            f"{last_draft_id} + array_position({text_array(facts.periods)}, {PERIOD}) AS draft_id",
+            "to_json(struct(*), map('ignoreNullFields', 'false')) AS prompt_payload_json",
+        )
         .join(facts.runs.select("run_id", PERIOD), PERIOD)
-        .select("run_id", "prompt_payload_json")
+        .select("draft_id", "run_id", "prompt_payload_json")
     )
     answers = map_batches(
-        prompts.repartition(store.spark.sparkContext.defaultParallelism, "run_id"),
+        prompts.repartition(store.spark.sparkContext.defaultParallelism, "draft_id"),
         partial(_ask, model.complete),
-        "run_id bigint, prompt_payload_json string, response_json string, error_message string",
+        "draft_id bigint, run_id bigint, prompt_payload_json string, response_json string, error_message string",
     )
-    last_draft_id = store.last_draft_id()
     responses = answers.selectExpr(
         "*",
-        f"{last_draft_id} + run_id AS draft_id",
         f"{literal(model.provider)} AS model_provider",
         f"{literal(model.name)} AS model_name",
         f"{literal(utc_now())} AS created_at",
     )
     store.add_responses(responses, facts.runs)
-    return store.outcomes().where(f"draft_id = {last_draft_id} + run_id")
+    return store.outcomes().where(f"draft_id > {last_draft_id}")
 
 
 def write_review_states(store: DraftStore, output_dir: str) -> DataFrame:

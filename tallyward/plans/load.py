@@ -22,7 +22,8 @@ from tallyward.operators.runs import (
     source_files,
     variance_as_published,
 )
-from tallyward.operators.validation import ReferenceData, issue_log
+from tallyward.operators.validation import issue_log
+from tallyward.rules import ReferenceData
 from tallyward.runtime import concurrently, local_table, materialize, utc_now
 from tallyward.store.table import Table
 from tallyward.store.warehouse import Warehouse

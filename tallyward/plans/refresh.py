@@ -14,9 +14,9 @@ from tallyward.functions.sql import is_in
 from tallyward.keys import PERIOD
 from tallyward.operators.runs import RUNNING, rows_seen_by, successful_runs, with_row_counts
 from tallyward.operators.staging import event_periods
-from tallyward.operators.validation import ReferenceData
 from tallyward.plans.load import RunLoader
 from tallyward.plans.publish import current_facts, publish
+from tallyward.rules import ReferenceData
 from tallyward.runtime import scratch_table
 from tallyward.sources.drops import plan_refresh
 from tallyward.sources.feed_files import decode_files, file_manifest, stage_files

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.keys import PERIOD
-from tallyward.models.template_drafter import TEMPLATE_MODEL
+from tallyward.models.text import TEMPLATE_MODEL
 from tallyward.plans import drafting
 from tallyward.plans.publish import current_facts
 from tallyward.plans.refresh import replay_runs

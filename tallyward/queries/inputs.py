@@ -10,7 +10,8 @@ from tallyward.operators.events import build_events, without_descriptions
 from tallyward.operators.kpis import kpi_snapshots
 from tallyward.operators.series import with_variance
 from tallyward.operators.staging import event_periods, stage_feeds
-from tallyward.operators.validation import ReferenceData, issue_log
+from tallyward.operators.validation import issue_log
+from tallyward.rules import ReferenceData
 from tallyward.runtime import materialize, scratch_path
 from tallyward.sources.tables import read_feeds, read_reference_data, read_table
 from tallyward.store.warehouse import Warehouse

@@ -119,12 +119,9 @@ def _loader(inputs: RunInputs) -> RunLoader:
     return RunLoader(empty_warehouse(inputs.spark), periods_by_run(inputs.successful_runs))
 
 
-def _of_current_runs(rows: DataFrame, inputs: RunInputs) -> DataFrame:
-    return rows.join(inputs.current_runs.select("run_id"), "run_id", "left_semi")
-
-
 def _current_variance(inputs: RunInputs, snapshots: DataFrame) -> DataFrame:
-    return runs.variance_as_published(snapshots, _of_current_runs(runs.run_history(inputs.successful_runs), inputs))
+    history = runs.of_runs(runs.run_history(inputs.successful_runs), inputs.current_runs)
+    return runs.variance_as_published(snapshots, history)
 
 
 def _trust(inputs: RunInputs) -> DataFrame:
@@ -133,13 +130,13 @@ def _trust(inputs: RunInputs) -> DataFrame:
         "validation_issue_count": inputs.issues,
         "kpi_snapshot_count": inputs.saved_snapshots,
     }
-    exported = publish.summary_section(_of_current_runs(inputs.saved_snapshots, inputs))
+    exported = publish.summary_section(runs.of_runs(inputs.saved_snapshots, inputs.current_runs))
     return controls.assess_trust(runs.with_row_counts(inputs.runs, counted), exported)
 
 
 def _export_and_compare(inputs: RunInputs) -> DataFrame:
     output_dir = scratch_path(inputs.spark, "published")
-    summary = publish.summary_section(_of_current_runs(inputs.saved_snapshots, inputs))
+    summary = publish.summary_section(runs.of_runs(inputs.saved_snapshots, inputs.current_runs))
     write_periods(summary, publish.section_path(output_dir, "summary"), periods_of(summary))
     exported = publish.read_exported_summary(inputs.spark, output_dir)
     return controls.check_export_parity(inputs.runs, inputs.saved_snapshots, exported)

@@ -2,11 +2,22 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 ERROR = "error"
 WARNING = "warning"
 REQUIRED_FIELDS = ("provider_npi", "market_name", "workflow_status")
 
 
+@dataclass(frozen=True)
+class ReferenceData:
+    """The lists that rows are checked against, keyed by ``market_name``, ``team_code`` and ``provider_npi``."""
+
+    markets: DataFrame
+    teams: DataFrame
+    providers: DataFrame
+
+
 @dataclass(frozen=True)
 class Rule:
     issue_type: str

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.sql import is_in
-from tallyward.keys import PERIOD
+from tallyward.keys import PERIOD, checked_period
 from tallyward.runtime import concurrently
 
 # RFC 4180 with LF line ends. Nothing is trimmed, and null and empty text are both written as nothing.
@@ -44,7 +44,7 @@ def write_in_order(
 
     A period without rows gets a file with only the columns, so that none of its old rows remain.
     """
-    written = Observation()
+    wanted, written = set(map(checked_period, periods)), Observation()
     arranged = (
         rows.observe(written, F.expr(f"collect_set({PERIOD}) AS periods"))
         .selectExpr("*", f"{PERIOD} AS period")
@@ -56,7 +56,7 @@ def write_in_order(
     def write_empty(period: str) -> None:
         arranged.drop("period").limit(0).write.save(f"{path}/period={period}", file_format, "overwrite", **options)
 
-    empty = sorted(set(periods) - set(written.get["periods"])) if periods else []
+    empty = sorted(wanted - set(written.get["periods"])) if wanted else []
     concurrently(rows.sparkSession, *(partial(write_empty, period) for period in empty))
 
 

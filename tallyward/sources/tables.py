@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.config import STANDARD_FEEDS
-from tallyward.operators.validation import ReferenceData
+from tallyward.rules import ReferenceData
 
 _LINEAGE = "reporting_period string, source_file_name string, source_row_num bigint, landed_at timestamp_ntz"
 

@@ -128,4 +128,4 @@ def _column_index(address: str) -> int:
 
 
 def _number_text(value: str) -> str:
-    return value if value.isdigit() else format(Decimal(repr(float(value))).normalize(), "f")
+    return str(int(value)) if value.isdigit() else format(Decimal(repr(float(value))).normalize(), "f")

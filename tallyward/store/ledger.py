@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.sql import is_in, switch
-from tallyward.keys import PERIOD
+from tallyward.keys import PERIOD, checked_period
 from tallyward.operators.runs import (
     FAILED,
     RUN_COUNTS,
@@ -69,7 +69,8 @@ class RunLedger:
     def attempt(self, periods: Sequence[str], operator_name: str | None = None) -> Iterator[Attempt]:
         """Start one run per period, oldest first. If the block raises, runs still open are recorded as failed."""
         last_id = self.table.read().agg(F.max("run_id")).first()[0] if self.table.exists() else None
-        attempt = Attempt(self, dict(enumerate(sorted(set(periods)), (last_id or 0) + 1)), operator_name)
+        in_order = sorted(set(map(checked_period, periods)))
+        attempt = Attempt(self, dict(enumerate(in_order, (last_id or 0) + 1)), operator_name)
         self.record(attempt.records(RUNNING))
         try:
             yield attempt

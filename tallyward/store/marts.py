@@ -51,7 +51,8 @@ def run_extracts(warehouse: Warehouse, run_id: int | None = None) -> dict[str, D
         "source_files": warehouse.source_files.read(),
         "drafts": warehouse.drafts.current(),
     }
-    return {name: rows.join(runs, F.expr("run_id = extract_run_id")) for name, rows in datasets.items()}
+    # One id per refresh, whatever the size of the data.
+    return {name: rows.join(F.broadcast(runs), F.expr("run_id = extract_run_id")) for name, rows in datasets.items()}
 
 
 def provider_ops_base(warehouse: Warehouse) -> DataFrame:

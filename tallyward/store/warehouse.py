@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.sql import record, rows_of
 from tallyward.keys import PERIOD
 from tallyward.operators import dimensions
+from tallyward.operators.runs import of_runs
 from tallyward.store import schemas
 from tallyward.store.drafts import DraftStore
 from tallyward.store.ledger import RunLedger
@@ -44,11 +45,11 @@ class Warehouse:
 
     def published(self, facts: Table) -> DataFrame:
         """The rows of all successful runs."""
-        return facts.read().join(self.ledger.successful().select("run_id"), "run_id", "left_semi")
+        return of_runs(facts.read(), self.ledger.successful())
 
     def current(self, facts: Table) -> DataFrame:
         """The rows of each period's newest successful run."""
-        return facts.read().join(self.ledger.current().select("run_id"), "run_id", "left_semi")
+        return of_runs(facts.read(), self.ledger.current())
 
     def add_markets(self, events: DataFrame, markets: DataFrame | None) -> None:
         self.markets.append_unseen(dimensions.market_members(events, markets), "market_name")

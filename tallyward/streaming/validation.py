@@ -10,7 +10,8 @@ from tallyward.functions.sql import is_in
 from tallyward.keys import PERIOD, periods_of
 from tallyward.operators import validation
 from tallyward.operators.joins import join_on
-from tallyward.operators.validation import DUPLICATE_KEY, ReferenceData
+from tallyward.operators.validation import DUPLICATE_KEY
+from tallyward.rules import ReferenceData
 from tallyward.runtime import cached, concurrently, materialize
 from tallyward.store import schemas
 from tallyward.store.table import Table

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.config import AUDIT, ONBOARDING, ROSTER, STANDARD_FEEDS
 from tallyward.operators.staging import stage_feeds
-from tallyward.operators.validation import ReferenceData
+from tallyward.rules import ReferenceData
 from tallyward.runtime import local_table
 from tallyward.sources.tables import SCHEMAS
 

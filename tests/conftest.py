@@ -9,13 +9,19 @@ from tests.builders import session_settings
 from tests.comparison import ReferenceDatabase
 from tests.odd_tables import write_odd_tables
 
+# Tests run thousands of tiny jobs, where start-up costs outweigh throughput.
+TEST_SESSION = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": 8,
+    "spark.sql.leafNodeDefaultParallelism": 2,
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": False},
-    )
+    session = build_session("local[*]", TEST_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_DIR, None):
         session.conf.set(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("shared")))

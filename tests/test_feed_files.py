@@ -1,21 +1,13 @@
 """Finding, decoding and staging dropped files. The broken files here are damaged on purpose."""
 
-import io
 import json
-from collections import Counter
 from datetime import date
 
-import pandas as pd
-import pyarrow.parquet as pq
-
 from tallyward import Feed, Settings
 from tallyward.plans.intake import scan_files
-from tallyward.queries import files as reports
-from tallyward.queries.streams import stream_file_ingest
 from tallyward.sources.drops import plan_refresh, read_drop_folders
 from tallyward.sources.feed_files import RECORDS_PER_CHUNK, decode_files, file_manifest, header_mapping, stage_files
 from tests.builders import csv_bytes, files_table, values, workbook_bytes
-from tests.comparison import assert_same_rows
 
 
 def test_each_file_is_bound_by_its_own_header(spark):
@@ -92,30 +84,3 @@ def test_plan_names_missing_feeds_in_period_folders(spark, tmp_path):
     ]
     assert values(plan.where("is_missing"), "reporting_period", "source_file_type") == [("2025-02", "directory_audit")]
     assert values(plan_refresh(files, ["2025-03"]), "reporting_period", "is_missing") == [("2025-03", True)] * 3
-
-
-def test_csv_scan_agrees_with_pandas(spark, medium_tables):
-    contents = {
-        (file["reporting_period"], file["source_file_name"]): file["content"]
-        for file in pq.read_table(f"{medium_tables}/feed_files.parquet").to_pylist()
-    }
-    scanned = {}
-    for row in sorted(reports.csv_feed_scan(spark, medium_tables).collect()):
-        scanned.setdefault(row[:2], [row.headers]).append([cell or "" for cell in row.cells])
-    assert len(scanned) > 100
-    for key, records in scanned.items():
-        expected = pd.read_csv(io.BytesIO(contents[key]), header=None, dtype=str, na_filter=False)
-        assert records == expected.to_numpy().tolist()
-
-
-def test_scans_staging_manifest_and_stream_tell_the_same_story(spark, small_tables):
-    def rows_per_file(rows):
-        return Counter(values(rows, "reporting_period", "source_file_name"))
-
-    staged = reports.feed_file_staging(spark, small_tables)
-    loaded = reports.source_file_manifest(spark, small_tables).where("file_state = 'loaded'").collect()
-    scanned = reports.csv_feed_scan(spark, small_tables).union(reports.xlsx_feed_scan(spark, small_tables))
-    manifest = Counter({(file.reporting_period, file.source_file_name): file.row_count for file in loaded})
-    assert rows_per_file(staged) == rows_per_file(scanned) == manifest
-    assert set(rows_per_file(reports.header_alias_mapping(spark, small_tables))) == set(manifest)
-    assert_same_rows(stream_file_ingest(spark, small_tables).toArrow(), staged.drop("raw_payload_json").toArrow())

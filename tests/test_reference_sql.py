@@ -1,5 +1,7 @@
 """Every report that has a statement in SQL returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyward.queries.directory import all_reports
@@ -22,9 +24,17 @@ SIZE_DEPENDENT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_tables):
+    """The selected reports, run side by side: on so few rows each spends most of its time waiting."""
+    names = [test.callspec.params["name"] for test in request.session.items if "odd_results" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda report: report(spark, odd_tables).toArrow(), REPORTS[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_equals_its_statement_on_odd_rows(spark, odd_tables, odd_expected, name):
-    assert_same_rows(REPORTS[name](spark, odd_tables).toArrow(), odd_expected.result(name))
+def test_report_equals_its_statement_on_odd_rows(odd_results, odd_expected, name):
+    assert_same_rows(odd_results[name].result(), odd_expected.result(name))
 
 
 @pytest.mark.parametrize("name", CORE)

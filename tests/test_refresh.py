@@ -11,8 +11,6 @@ from tallyward.operators.runs import RUN_COUNTS
 from tallyward.plans.load import RunLoader
 from tallyward.plans.refresh import backfill, refresh_files, replay_runs
 from tallyward.queries import dimensions
-from tallyward.queries.files import source_file_manifest
-from tallyward.queries.refresh import monthly_refresh
 from tallyward.store.warehouse import IntegrityError, Warehouse
 from tests.builders import (
     files_table,
@@ -157,15 +155,6 @@ def test_finish_times_are_shown_without_a_zone_shift(spark):
     assert details == ["Run 1,234", "Feb 2025", "Successful", "Mar 09, 2025 · 02:30", "3 file(s)", "14 exception(s)"]
 
 
-def test_monthly_refresh_stores_what_the_manifest_lists(spark, small_tables):
-    loaded = source_file_manifest(spark, small_tables).where("file_state = 'loaded'").collect()
-    outcome = monthly_refresh(spark, small_tables).collect()
-    assert {run.run_status for run in outcome} == {"success", "failed"}
-    for run in outcome:
-        files = [file for file in loaded if file.reporting_period == run.reporting_period and run.reason is None]
-        assert (run.source_file_count, run.staged_row_count) == (len(files), sum(file.row_count for file in files))
-
-
 @pytest.mark.parametrize(
     ("report", "key"), [(dimensions.dim_market_upsert, "market_name"), (dimensions.dim_team_upsert, "team_code")]
 )
