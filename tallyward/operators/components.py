@@ -6,6 +6,7 @@ also contracts the edges that it holds, as a combiner would, which saves most pa
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.joins import lookup
-from tallyward.runtime import map_batches, scratch_table
+from tallyward.runtime import map_batches, materialize, scratch_folder, written
 
 # Bounds a task's memory. Any split of the edges gives the same components.
 _EDGES_PER_CONTRACTION = 4_000_000
@@ -24,10 +25,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     That least node is the ``root``. Roots themselves get no row.
     """
-    links = _contracted(edges.toDF("node", "root"))
-    while not _is_star_forest(links):
-        links = _contracted(_small_star(scratch_table(_large_star(links), "links")).hint("rebalance", "root"))
-    return links
+    with scratch_folder(edges.sparkSession, "components") as scratch:
+        # A written table, unlike a checkpoint, also resets the size estimate that every join multiplies.
+        paths = (f"{scratch}/{step}" for step in count())
+        links = written(_contracted(edges.toDF("node", "root")), next(paths))
+        while not _is_star_forest(links):
+            gathered = _small_star(written(_large_star(links), next(paths)))
+            links = written(_contracted(gathered.hint("rebalance", "root")), next(paths))
+        return materialize(links)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -58,8 +63,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    # A written table, unlike a checkpoint, also resets the size estimate that every join multiplies.
-    return scratch_table(map_batches(links, _contract_batches, "node bigint, root bigint"), "links")
+    return map_batches(links, _contract_batches, "node bigint, root bigint")
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.sql import literal
 from tallyward.keys import PERIOD
-from tallyward.runtime import scratch_table, utc_now
+from tallyward.runtime import scratch_path, utc_now, written
 from tallyward.sources.feed_files import decode_files, file_cells, file_manifest, stage_files, unreadable_files
 from tallyward.store import schemas
 from tallyward.store.table import Table
@@ -14,7 +14,7 @@ from tallyward.store.table import Table
 
 def scan_files(files: DataFrame, report_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The untouched cells of all readable files. The unreadable ones are listed as JSON under a new ``report_path``."""
-    chunks = scratch_table(decode_files(files, settings), "decoded")
+    chunks = written(decode_files(files, settings), scratch_path(files.sparkSession, "decoded"))
     unreadable_files(chunks).write.json(report_path)
     return file_cells(chunks)
 

@@ -66,9 +66,8 @@ class RunLoader:
         return materialize(run_history(known).where(is_in("run_id", self.runs)))
 
     def store_staged(self, staged: DataFrame) -> DataFrame:
-        if "raw_payload_json" not in staged.columns:
-            staged = staged.withColumn("raw_payload_json", F.lit(None))
-        return self._store(self.warehouse.staged, staged)
+        """Rows that did not come from files have no raw payload."""
+        return self._store(self.warehouse.staged, self.warehouse.staged.padded(staged))
 
     def store_source_files(self, files: DataFrame) -> DataFrame:
         return self._store(self.warehouse.source_files, files.withColumn("loaded_at", self._now))

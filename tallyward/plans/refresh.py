@@ -6,7 +6,7 @@ refreshing the months one by one, oldest first. Each function returns the ledger
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, ROSTER, Settings
@@ -17,7 +17,7 @@ from tallyward.operators.staging import event_periods
 from tallyward.plans.load import RunLoader
 from tallyward.plans.publish import current_facts, publish
 from tallyward.rules import ReferenceData
-from tallyward.runtime import scratch_table
+from tallyward.runtime import scratch_folder, written
 from tallyward.sources.drops import plan_refresh
 from tallyward.sources.feed_files import decode_files, file_manifest, stage_files
 from tallyward.store.ledger import Failure
@@ -41,10 +41,13 @@ def refresh_files(
     file or has no roster rows. Validation issues never fail it.
     """
     plan = plan_refresh(files, periods, settings).collect()
-    with warehouse.ledger.attempt([line[PERIOD] for line in plan], operator_name) as attempt:
+    with (
+        scratch_folder(warehouse.spark, "refresh") as scratch,
+        warehouse.ledger.attempt([line[PERIOD] for line in plan], operator_name) as attempt,
+    ):
         if not allow_missing:
-            attempt.fail(_missing_feeds(plan))
-        chunks = scratch_table(decode_files(files.where(is_in(PERIOD, attempt.periods)), settings), "decoded")
+            attempt.fail(_missing_feeds(plan, settings))
+        chunks = written(decode_files(files.where(is_in(PERIOD, attempt.periods)), settings), f"{scratch}/decoded")
         manifest = file_manifest(chunks)
         attempt.fail(_unusable_deliveries(manifest, attempt.periods))
         if refreshed := attempt.periods:
@@ -97,10 +100,11 @@ def periods_by_run(runs: DataFrame) -> dict[int, str]:
     return dict(runs.select("run_id", PERIOD).collect())
 
 
-def _missing_feeds(plan: Sequence) -> dict[str, Failure]:
+def _missing_feeds(plan: Sequence[Row], settings: Settings) -> dict[str, Failure]:
+    required = {feed.name for feed in settings.feeds if feed.required}
     missing: dict[str, list[str]] = {}
     for line in plan:
-        if line.is_missing and not line.period_ready:
+        if line.is_missing and line.source_file_type in required:
             missing.setdefault(line[PERIOD], []).append(line.source_file_type)
     return {period: Failure("missing_feed", f"No file for {', '.join(feeds)}.") for period, feeds in missing.items()}
 

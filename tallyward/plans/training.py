@@ -13,7 +13,7 @@ from tallyward.functions.sql import is_in, literal
 from tallyward.keys import PERIOD
 from tallyward.models import linkage
 from tallyward.models.linear import LinearModel
-from tallyward.runtime import local_table, materialize, scratch_table
+from tallyward.runtime import local_table, materialize, scratch_folder, written
 
 
 def train_and_score(model: LinearModel, cases: DataFrame, scored_periods: Sequence[str], model_dir: str) -> DataFrame:
@@ -29,14 +29,12 @@ def train_and_score(model: LinearModel, cases: DataFrame, scored_periods: Sequen
 
 def link_providers(staged: DataFrame, providers: DataFrame, scored_periods: Sequence[str], model_dir: str) -> DataFrame:
     """Suggest providers for the named roster rows of ``scored_periods``, having learnt from the months before them."""
-    spark = staged.sparkSession
-    rows = scratch_table(linkage.named_rows(staged, providers), "roster")
-    candidates = scratch_table(linkage.find_candidates(rows, providers), "candidates")
-    earlier = rows.where(f"{PERIOD} < {literal(min(scored_periods, default=None))}")
-    learnt = linkage.learn_track_record(candidates, earlier)
-    learnt.write.parquet(f"{model_dir}/model")
-    track_record = spark.read.schema(learnt.schema).parquet(f"{model_dir}/model")
-    suggestions = materialize(linkage.suggest(rows.where(is_in(PERIOD, scored_periods)), candidates, track_record))
+    with scratch_folder(staged.sparkSession, "linkage") as scratch:
+        rows = written(linkage.named_rows(staged, providers), f"{scratch}/rows")
+        candidates = written(linkage.find_candidates(rows, providers), f"{scratch}/candidates")
+        earlier = rows.where(f"{PERIOD} < {literal(min(scored_periods, default=None))}")
+        track_record = written(linkage.learn_track_record(candidates, earlier), f"{model_dir}/model")
+        suggestions = materialize(linkage.suggest(rows.where(is_in(PERIOD, scored_periods)), candidates, track_record))
     _report(suggestions, linkage.accuracy(suggestions), model_dir)
     return suggestions
 

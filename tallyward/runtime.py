@@ -56,6 +56,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for intermediate tables. It is made here and removed after the block, and nothing else is."""
+    folder = scratch_path(spark, label)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     context = rows.sparkSession.sparkContext
@@ -64,9 +76,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for large results whose readers need only some of the columns."""
-    path = scratch_path(rows.sparkSession, label)
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet at a new ``path``: for large results whose readers prune columns."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -82,8 +93,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that its scheme names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -129,3 +140,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def utc_now() -> datetime:
     """The present time as the store records it: UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

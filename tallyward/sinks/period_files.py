@@ -44,9 +44,9 @@ def write_in_order(
 
     A period without rows gets a file with only the columns, so that none of its old rows remain.
     """
-    wanted, written = set(map(checked_period, periods)), Observation()
+    wanted, filled = set(map(checked_period, periods)), Observation()
     arranged = (
-        rows.observe(written, F.expr(f"collect_set({PERIOD}) AS periods"))
+        rows.observe(filled, F.expr(f"collect_set({PERIOD}) AS periods"))
         .selectExpr("*", f"{PERIOD} AS period")
         .sortWithinPartitions("period", *order)
         .selectExpr(*columns, "period")
@@ -56,7 +56,7 @@ def write_in_order(
     def write_empty(period: str) -> None:
         arranged.drop("period").limit(0).write.save(f"{path}/period={period}", file_format, "overwrite", **options)
 
-    empty = sorted(wanted - set(written.get["periods"])) if wanted else []
+    empty = sorted(wanted - set(filled.get["periods"])) if wanted else []
     concurrently(rows.sparkSession, *(partial(write_empty, period) for period in empty))
 
 

@@ -1,4 +1,4 @@
-"""Feed stored tables to a streaming job in their order of arrival, for instance to seed a new job with history."""
+"""Feed stored tables to a streaming job in their order of arrival, to see what it would have made of them."""
 
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from tallyward.functions.sql import literal
-from tallyward.runtime import concurrently, scratch_path
+from tallyward.runtime import concurrently, scratch_folder
 from tallyward.streaming.job import StreamJob
 
 
@@ -17,24 +17,23 @@ def replay(
     combine: Callable[[Mapping[str, DataFrame]], DataFrame] | None = None,
     deliveries: int = 3,
 ) -> None:
-    """Deliver all rows of ``tables`` in slices of about equal size by their ``arrival`` time.
+    """Deliver all rows of ``tables`` in slices of about equal size by their ``arrival`` time or number.
 
     After each delivery the job is started, catches up from its checkpoint and stops, as it would
     under a scheduler. ``combine`` makes the job's input from the tables' streams; the default unites them.
     """
     spark = job.spark
-    landing = scratch_path(spark, "landing")
     delivery_number = _delivery_number(tables, arrival, deliveries)
 
-    def deliver(name: str, number: int) -> None:
+    def deliver(name: str, number: int, landing: str) -> DataFrame:
         tables[name].where(f"{delivery_number} = {number}").write.mode("append").parquet(f"{landing}/{name}")
+        return spark.readStream.schema(tables[name].schema).parquet(f"{landing}/{name}")
 
-    for number in range(deliveries):
-        concurrently(spark, *(partial(deliver, name, number) for name in tables))
-        streams = {
-            name: spark.readStream.schema(rows.schema).parquet(f"{landing}/{name}") for name, rows in tables.items()
-        }
-        job.start(combine(streams) if combine else reduce(DataFrame.union, streams.values())).awaitTermination()
+    with scratch_folder(spark, "landing") as folder:
+        for number in range(deliveries):
+            streams = concurrently(spark, *(partial(deliver, name, number, folder) for name in tables))
+            stream = combine(dict(zip(tables, streams))) if combine else reduce(DataFrame.union, streams)
+            job.start(stream).awaitTermination()
 
 
 def _delivery_number(tables: Mapping[str, DataFrame], arrival: str, deliveries: int) -> str:

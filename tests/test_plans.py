@@ -67,6 +67,14 @@ def test_other_months_drops_are_never_opened(spark, tmp_path):
     assert [file.content for file in files.where("reporting_period = '2025-02'").collect()] == [b"2025-02"]
 
 
+def test_a_scratch_folder_goes_away_and_its_neighbours_stay(spark):
+    neighbour = runtime.written(spark.range(3), runtime.scratch_path(spark, "kept"))
+    with runtime.scratch_folder(spark, "passing") as folder:
+        runtime.written(neighbour, f"{folder}/copy")
+    assert not runtime.path_exists(spark, folder)
+    assert neighbour.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
