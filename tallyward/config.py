@@ -144,8 +144,9 @@ class Settings:
     def __post_init__(self) -> None:
         if both := sorted(set(self.open_statuses) & set(self.complete_statuses)):
             raise ValueError(f"A status cannot be both open and complete: {', '.join(both)}.")
-        if self.forecast_window < 1:
-            raise ValueError("forecast_window must be at least 1.")
+        for name, least in (("sla_days", 0), ("forecast_window", 1)):
+            if not isinstance(value := getattr(self, name), int) or value < least:
+                raise ValueError(f"{name} must be a whole number of at least {least}, not {value!r}.")
 
     @classmethod
     def from_file(cls, path: str | Path) -> Settings:

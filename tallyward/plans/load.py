@@ -106,4 +106,4 @@ class RunLoader:
 
     def _store(self, table: Table, rows: DataFrame) -> DataFrame:
         table.replace_partitions(rows)
-        return table.read().where(is_in("run_id", self.runs))
+        return table.read(reporting_period=set(self.runs.values())).where(is_in("run_id", self.runs))

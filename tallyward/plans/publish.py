@@ -64,8 +64,8 @@ def facts_of(warehouse: Warehouse, runs: DataFrame) -> PeriodFacts:
     """The facts of the given ledger rows, of which there is at most one per period."""
     run_ids = dict(runs.select(PERIOD, "run_id").collect())
     tables = (warehouse.source_files, warehouse.events, warehouse.issues, warehouse.snapshots, warehouse.forecasts)
-    of_runs = is_in("run_id", run_ids.values())
-    return PeriodFacts(sorted(run_ids), runs, *(table.read().where(of_runs) for table in tables))
+    facts = (table.read(reporting_period=run_ids, run_id=run_ids.values()) for table in tables)
+    return PeriodFacts(sorted(run_ids), runs, *facts)
 
 
 def publish(facts: PeriodFacts, output_dir: str) -> None:

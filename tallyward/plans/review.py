@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.keys import PERIOD
+from tallyward.keys import PERIOD, periods_of
 from tallyward.operators import controls, issue_reports, queues, scorecards, series
 from tallyward.operators.commentary import for_display
 from tallyward.operators.reconciliation import reconcile_sources
@@ -63,7 +63,7 @@ class OperatingReview:
         return scorecards.filter_choices(self._facts.events, self._facts.source_files)
 
     def headlines(self) -> DataFrame:
-        cards = scorecards.headline_cards(self.trend(), current_facts(self._warehouse).periods)
+        cards = scorecards.headline_cards(self.trend(), periods_of(self._warehouse.ledger.successful()))
         return cards.where(F.col(PERIOD) == self._period)
 
     def scorecard(self) -> DataFrame:
@@ -87,7 +87,7 @@ class OperatingReview:
         return controls.tie_out_stages(self._facts.runs, parity)
 
     def reconciliation(self) -> DataFrame:
-        staged = self._warehouse.staged.read().where(F.col("run_id") == self.run_id)
+        staged = self._warehouse.staged.read(reporting_period=[self._period]).where(F.col("run_id") == self.run_id)
         return self._in_feed(reconcile_sources(staged, self._facts.events))
 
     def source_files(self) -> DataFrame:
@@ -107,7 +107,8 @@ class OperatingReview:
         return for_display(self._facts.commentary)
 
     def draft(self) -> DataFrame:
-        return self._warehouse.drafts.current(f"run_id = {self.run_id}").orderBy(F.desc("draft_id")).limit(1)
+        drafts = self._warehouse.drafts.current().where(F.col("run_id") == self.run_id)
+        return drafts.orderBy(F.desc("draft_id")).limit(1)
 
     def _in_cut(self, rows: DataFrame) -> DataFrame:
         return scorecards.select_cut(rows, self._market, self._team)

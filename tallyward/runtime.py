@@ -91,10 +91,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that its scheme names."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or any match of a glob pattern, exists on the file system that its scheme names."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """Publish runs to an SQL database over JDBC."""
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -9,6 +10,8 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from tallyward.runtime import is_local
+
 SETTINGS_PREFIX = "spark.tallyward.jdbc"
 URL_SETTING = f"{SETTINGS_PREFIX}.url"
 
@@ -28,6 +31,14 @@ class Database:
         login = {name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) for name in ("user", "password")}
         return cls(spark.conf.get(URL_SETTING), {name: value for name, value in login.items() if value})
 
+    @classmethod
+    def in_memory(cls, spark: SparkSession) -> Self:
+        """A new database inside a local session's own process, for trials. It needs no server."""
+        if not is_local(spark):
+            raise RuntimeError(f"Executors cannot share an in-memory database. Set {URL_SETTING}.")
+        spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a published table over several connections, split by ``run_id``."""
         with self._connect(spark) as connection:

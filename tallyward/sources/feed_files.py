@@ -22,7 +22,9 @@ from tallyward.sources.csv_file import csv_records
 from tallyward.sources.drops import classify_files
 from tallyward.sources.workbook import workbook_records
 
-RECORDS_PER_CHUNK = 5_000
+# Spark reads thousands of chunks at a time, so each has to be small.
+RECORDS_PER_CHUNK = 128
+_RECORDS_PER_BATCH = 10_000
 _FILE_COLUMNS = ("file_id", PERIOD, *SOURCE_FILE, "landed_at", "byte_count")
 _CHUNK_SCHEMA = """file_id bigint, reporting_period string, source_file_type string, source_file_name string,
     landed_at timestamp_ntz, byte_count bigint, file_state string, problem string, row_count bigint,
@@ -84,7 +86,8 @@ def stage_files(chunks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     Headers are resolved once per chunk, not per row. Of a repeated header the leftmost column counts.
     Chunks are shared out first, so that a very large file is cleaned and written by many tasks.
     """
-    bound = chunks.hint("rebalance", PERIOD, "source_file_type", "rows_before").selectExpr(
+    stretches = chunks.selectExpr("*", f"rows_before DIV {_RECORDS_PER_BATCH} AS stretch")
+    bound = stretches.hint("rebalance", PERIOD, "source_file_type", "stretch").selectExpr(
         "*",
         *(f"{_column_num(field, settings)} - 1 AS {field}_index" for field in FIELDS),
         """map_from_arrays(
@@ -121,7 +124,7 @@ def _decode_batches(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Ite
             for chunk in _decode(file.pop("file_format"), file.pop("content")):
                 pending.append(file | chunk)
                 pending_rows += len(chunk["records"]) + 1
-                if pending_rows >= RECORDS_PER_CHUNK:
+                if pending_rows >= _RECORDS_PER_BATCH:
                     yield _as_batch(pending, schema)
                     pending, pending_rows = [], 0
     if pending:

@@ -1,6 +1,6 @@
 """Parquet folders with a fixed schema."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyward.functions.sql import Sql
 from tallyward.runtime import local_table, path_exists
 
 
@@ -33,14 +32,15 @@ class Table:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows stored at the time of the call.
+    def read(self, **partitions: Iterable[str | int]) -> DataFrame:
+        """The rows stored now. Given values of partition columns, the files of other partitions are not even listed.
 
         Within one plan Spark takes all reads of a path as equal, so do not combine reads from before and after a write.
         """
-        if not self.exists():
+        folders = self._folders(partitions)
+        if not path_exists(self.spark, folders):
             return local_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(self.ddl).parquet(self.path)
+        stored = self.spark.read.schema(self.ddl).option("basePath", self.path).parquet(folders)
         return stored.to(self.schema) if self.partition_by else stored
 
     def padded(self, rows: DataFrame) -> DataFrame:
@@ -61,6 +61,11 @@ class Table:
             raise ValueError(f"{self.path} has no partitions to replace.")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def _folders(self, partitions: Mapping[str, Iterable[str | int]]) -> str:
+        choices = {name: "{" + ",".join(map(str, values)) + "}" for name, values in partitions.items()}
+        depth = max((self.partition_by.index(name) + 1 for name in partitions), default=0)
+        return "/".join([self.path, *(f"{name}={choices.get(name, '*')}" for name in self.partition_by[:depth])])
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = rows.selectExpr(
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
@@ -84,13 +89,12 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame) -> None:
         self.append(rows)
 
-    def current(self, where: Sql = "true", without: Sequence[str] = ()) -> DataFrame:
-        """The newest version of each row. ``where`` may only use columns that updates do not change."""
+    def current(self, without: Sequence[str] = (), **partitions: Iterable[str | int]) -> DataFrame:
+        """The newest version of each row. Leaving out columns saves shuffling them."""
         columns = [name for name in self.schema.names if name not in without]
         values = ", ".join(name for name in columns if name not in self.key)
         return (
-            self.read()
-            .where(where)
+            self.read(**partitions)
             .groupBy(*self.key)
             .agg(F.expr(f"max_by(struct({values}), {self.version}) AS newest"))
             .selectExpr(*(name if name in self.key else f"newest.{name}" for name in columns))

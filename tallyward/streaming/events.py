@@ -45,10 +45,9 @@ class EventUpsert(StreamJob):
         arrived = in_batch(best_candidates(batch), batch_id)
         winners = Table(self.spark, f"{self.root}/winners", arrived.schema.toNullable().toDDL(), [PERIOD, "batch_id"])
         winners.replace_partitions(arrived)
-        stored = winners.read()
-        touched = stored.where(f"batch_id = {batch_id}").select(*_KEY)
+        touched = winners.read(batch_id=[batch_id]).select(*_KEY)
         periods = periods_of(touched)
-        rivals = join_on(stored.where(is_in(PERIOD, periods)), touched, _KEY, "left_semi", match_nulls=True)
+        rivals = join_on(winners.read(reporting_period=periods), touched, _KEY, "left_semi", match_nulls=True)
         self._events.upsert(in_batch(with_flags(merge_winners(best_candidates(rivals)), self.settings), batch_id))
         return periods
 
@@ -70,9 +69,8 @@ class KpiMaintenance(EventUpsert):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not (periods := self.upsert_events(batch, batch_id)):
             return
-        touched = is_in(PERIOD, periods)
-        restated = kpi_snapshots(self._events.current(touched, without=["provider_name", "specialty_name"]))
-        kept = _newest_versions(self._snapshots.read().where(f"batch_id < {batch_id} AND NOT {touched}"))
+        restated = kpi_snapshots(self._events.current(["provider_name", "specialty_name"], reporting_period=periods))
+        kept = _newest_versions(self._snapshots.read().where(f"batch_id < {batch_id} AND NOT {is_in(PERIOD, periods)}"))
         affected = with_variance(restated.union(kept.select(*restated.columns))).where(F.col(PERIOD) >= periods[0])
         self._snapshots.replace_partitions(in_batch(keyed_snapshots(affected), batch_id))
 

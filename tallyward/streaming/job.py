@@ -10,7 +10,7 @@ from tallyward.config import DEFAULTS, Settings
 
 
 class StreamJob(ABC):
-    """A job whose tables and progress live under ``root``. Starting it again there resumes it.
+    """A job whose tables and progress live under a ``root`` of its own. Starting it again there resumes it.
 
     Rows may arrive months late and must still count, so no job sets a watermark. Spark may deliver
     the last batch again after a failure, so ``process`` must be safe to repeat.

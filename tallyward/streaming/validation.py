@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
-from tallyward.functions.sql import is_in
 from tallyward.keys import PERIOD, periods_of
 from tallyward.operators import validation
 from tallyward.operators.joins import join_on
@@ -44,7 +43,7 @@ class RowValidation(StreamJob):
             arrived = rows.groupBy(*_GROUP).agg(
                 F.expr("count(*) AS members"), F.expr("min(struct(source_file_name, source_row_num)) AS first_member")
             )
-            earlier = self._groups.read().where(f"batch_id < {batch_id} AND {is_in(PERIOD, periods_of(rows))}")
+            earlier = self._groups.read(reporting_period=periods_of(rows)).where(f"batch_id < {batch_id}")
             concurrently(
                 self.spark,
                 lambda: self._groups.replace_partitions(in_batch(arrived, batch_id)),

@@ -27,6 +27,7 @@ def test_a_file_overrides_only_what_it_names(tmp_path):
     ("build", "message"),
     [
         (lambda: Settings(open_statuses=("published",)), "both open and complete"),
+        (lambda: Settings(sla_days="a month"), "whole number"),
         (lambda: Settings(forecast_window=0), "at least 1"),
         (lambda: Feed("provider_roster", "*", "pdf", {}), "has format"),
         (lambda: Feed("provider_roster", "*", "csv", {"shoe_size": ()}), "unknown fields"),

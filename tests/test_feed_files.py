@@ -56,7 +56,7 @@ def test_manifest_accounts_for_every_file(spark):
 
 
 def test_long_files_keep_their_numbering_or_give_nothing(spark, tmp_path):
-    count = 2 * RECORDS_PER_CHUNK + 7
+    count = 100 * RECORDS_PER_CHUNK + 7
     long_file = csv_bytes([["NPI"], *([str(number)] for number in range(1, count + 1))])
     files = files_table(spark, {"provider_roster_a.csv": long_file, "provider_roster_b.csv": long_file + b"too,wide"})
     cells = scan_files(files, str(tmp_path / "unreadable"))

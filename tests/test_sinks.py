@@ -1,7 +1,5 @@
 """Published files and the SQL database."""
 
-import os
-import uuid
 from itertools import batched
 
 import pytest
@@ -74,9 +72,7 @@ def test_evidence_refuses_a_cut_by_both_market_and_team(spark):
 
 @pytest.fixture
 def database(spark):
-    """A database inside the test's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    return Database.in_memory(spark)
 
 
 def publish(spark, database, rows):
