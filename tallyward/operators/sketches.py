@@ -13,15 +13,19 @@ _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
 def distinct_provider_estimates(events: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Distinct NPIs per cut in each month and in the twelve months up to it, by HyperLogLog.
 
-    The default size has a standard error of about 0.8%. The year is a union of monthly sketches.
+    The default size has a standard error of about 0.8%. Each event is sketched once; cuts and years
+    are unions of those sketches.
     """
     # NPIs are hashed first because the sketch would skip empty text.
     npi = "IF(provider_npi IS NULL, NULL, xxhash64(provider_npi))"
     trailing_year = f"OVER (PARTITION BY {', '.join(CUT)} ORDER BY {month_number(PERIOD)} RANGE 11 PRECEDING)"
+    by_market_and_team = events.groupBy("market_name", "team_code", PERIOD).agg(
+        F.expr("count(*) AS events"), F.expr(f"hll_sketch_agg({npi}, {log2_registers}) AS npis")
+    )
     return (
-        by_cut(events)
+        by_cut(by_market_and_team)
         .groupBy(PERIOD, *CUT)
-        .agg(F.expr("count(*) AS event_count"), F.expr(f"hll_sketch_agg({npi}, {log2_registers}) AS npis"))
+        .agg(F.expr("sum(events) AS event_count"), F.expr("hll_union_agg(npis) AS npis"))
         .selectExpr(
             PERIOD,
             *CUT,

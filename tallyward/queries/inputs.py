@@ -73,16 +73,16 @@ class RunInputs(Inputs):
     """The same, but once per successful run in ``refresh_runs``, from the rows that had landed when it started."""
 
     @cached_property
-    def runs(self) -> DataFrame:
+    def logged_runs(self) -> DataFrame:
         return self.table("refresh_runs")
 
     @cached_property
     def successful_runs(self) -> DataFrame:
-        return runs.successful_runs(self.runs)
+        return runs.successful_runs(self.logged_runs)
 
     @cached_property
     def current_runs(self) -> DataFrame:
-        return runs.current_runs(self.runs)
+        return runs.current_runs(self.logged_runs)
 
     @cached_property
     def staged(self) -> DataFrame:

@@ -20,7 +20,7 @@ def mart_provider_ops_base(spark: SparkSession, folder: str) -> DataFrame:
     loader = _loader(inputs)
     events = loader.store_events(inputs.staged)
     loader.extend_dimensions(events, None, inputs.table("ref_teams"))
-    loader.warehouse.ledger.adopt(inputs.runs)
+    loader.warehouse.ledger.adopt(inputs.logged_runs)
     return create_view(loader.warehouse, "mart_provider_ops_base")
 
 
@@ -29,7 +29,7 @@ def mart_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     inputs = RunInputs(spark, folder)
     loader = _loader(inputs)
     loader.store_issues(inputs.issues)
-    loader.warehouse.ledger.adopt(inputs.runs)
+    loader.warehouse.ledger.adopt(inputs.logged_runs)
     return create_view(loader.warehouse, "mart_validation_summary")
 
 
@@ -38,7 +38,7 @@ def mart_kpi_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     inputs = RunInputs(spark, folder)
     loader = _loader(inputs)
     concurrently(spark, lambda: loader.store_snapshots(inputs.variance), loader.warehouse.add_kpis)
-    loader.warehouse.ledger.adopt(inputs.runs)
+    loader.warehouse.ledger.adopt(inputs.logged_runs)
     return create_view(loader.warehouse, "mart_kpi_snapshots")
 
 
@@ -54,7 +54,7 @@ def kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """The published KPI values that changed when a month was refreshed again after late files."""
     inputs = RunInputs(spark, folder)
-    return runs.restatements(inputs.saved_snapshots, inputs.runs)
+    return runs.restatements(inputs.saved_snapshots, inputs.logged_runs)
 
 
 def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def run_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Each period's current run in six readable lines."""
     inputs = CurrentRunInputs(spark, folder)
     counted = {"source_file_count": runs.source_files(inputs.staged), "validation_issue_count": inputs.issues}
-    return controls.describe_current_runs(runs.with_row_counts(inputs.runs, counted))
+    return controls.describe_current_runs(runs.with_row_counts(inputs.logged_runs, counted))
 
 
 def run_bundle(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def tie_out_chain(spark: SparkSession, folder: str) -> DataFrame:
     }
     totals = inputs.saved_snapshots.where("cut_type = 'overall' AND kpi_code = 'total_records_received'")
     event_counts = totals.selectExpr("run_id", "bigint(actual_value) AS event_row_count")
-    with_events = inputs.runs.join(event_counts, "run_id", "left").fillna(0, "event_row_count")
+    with_events = inputs.logged_runs.join(event_counts, "run_id", "left").fillna(0, "event_row_count")
     return controls.tie_out_stages(runs.with_row_counts(with_events, counted), parity)
 
 
@@ -131,7 +131,7 @@ def _trust(inputs: RunInputs) -> DataFrame:
         "kpi_snapshot_count": inputs.saved_snapshots,
     }
     exported = publish.summary_section(runs.of_runs(inputs.saved_snapshots, inputs.current_runs))
-    return controls.assess_trust(runs.with_row_counts(inputs.runs, counted), exported)
+    return controls.assess_trust(runs.with_row_counts(inputs.logged_runs, counted), exported)
 
 
 def _export_and_compare(inputs: RunInputs) -> DataFrame:
@@ -139,4 +139,4 @@ def _export_and_compare(inputs: RunInputs) -> DataFrame:
     summary = publish.summary_section(runs.of_runs(inputs.saved_snapshots, inputs.current_runs))
     write_periods(summary, publish.section_path(output_dir, "summary"), periods_of(summary))
     exported = publish.read_exported_summary(inputs.spark, output_dir)
-    return controls.check_export_parity(inputs.runs, inputs.saved_snapshots, exported)
+    return controls.check_export_parity(inputs.logged_runs, inputs.saved_snapshots, exported)

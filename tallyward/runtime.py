@@ -1,7 +1,5 @@
 """Session set-up, shared scratch space and other plumbing that jobs have in common."""
 
-from __future__ import annotations
-
 import sys
 import tempfile
 import uuid
@@ -10,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -70,9 +69,9 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if f"{urlsplit(folder).path}/" not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
