@@ -19,7 +19,8 @@ def _accent_table() -> tuple[str, str]:
 def folded(name: Sql) -> Sql:
     """``name`` in capitals and with precomposed accents removed. The keys below drop combining ones."""
     accented, plain = _accent_table()
-    return f"translate(upper({name}), {literal(accented)}, {literal(plain)})"
+    without_accents = f"translate(upper({name}), {literal(accented)}, {literal(plain)})"
+    return f"IF(octet_length({name}) = length({name}), upper({name}), {without_accents})"
 
 
 def full_key(folded_name: Sql) -> Sql:

@@ -95,7 +95,7 @@ def audit_cases(events: DataFrame, staged: DataFrame) -> DataFrame:
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     return (
         events.where(all_filled(*ITEM))
-        .join(contact_details, [PERIOD, "roster_file", "roster_row"])
+        .join(contact_details.hint("merge"), [PERIOD, "roster_file", "roster_row"])
         .selectExpr("*", "IF(audit_file IS NULL, NULL, qa_issue_flag) AS audit_flagged")
         .selectExpr(
             "*",

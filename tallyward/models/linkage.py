@@ -60,8 +60,8 @@ def find_candidates(rows: DataFrame, providers: DataFrame) -> DataFrame:
         .groupBy("signature")
         .agg(F.expr("min(provider_npi) AS candidate_npi"), F.expr("count(*) > 1 AS ambiguous"))
     )
-    respelt = lookup(wanted, _respellings(wanted, offered), ["name_key"], spread_by=["profile_id"]).withColumns(
-        {"name_key": F.expr("coalesce(known_key, name_key)"), "misspelt": F.expr("known_key IS NOT NULL")}
+    respelt = lookup(wanted, _respellings(wanted, offered), ["name_id"], spread_by=["profile_id"]).withColumns(
+        {"name_id": F.expr("coalesce(known_name_id, name_id)"), "misspelt": F.expr("known_name_id IS NOT NULL")}
     )
     return (
         lookup(_with_signatures(respelt), index, ["signature"], spread_by=["profile_id"], how="inner")
@@ -124,21 +124,22 @@ def _name_keys(profiles: DataFrame, identity: str) -> DataFrame:
             f"posexplode(array({bare_key('folded_name')}, {full_key('folded_name')})) AS (key_form, name_key)",
         )
         .where("name_key != ''")
+        .selectExpr("*", "xxhash64(name_key) AS name_id")
     )
 
 
 def _with_signatures(keys: DataFrame) -> DataFrame:
     def signature(attributes: tuple[str, ...]) -> Sql:
         bits = str(sum(1 << _ATTRIBUTES.index(name) for name in attributes))
-        present = " AND ".join(f"{name} IS NOT NULL" for name in ("name_key", *attributes))
-        hashed = f"xxhash64({', '.join([bits, 'key_form', 'name_key', *attributes])})"
+        present = " AND ".join(f"{name} IS NOT NULL" for name in ("name_id", *attributes))
+        hashed = f"xxhash64({', '.join([bits, 'key_form', 'name_id', *attributes])})"
         return record(attribute_bits=bits, signature=f"IF({present}, {hashed}, NULL)")
 
     return keys.selectExpr("*", rows_of(map(signature, _SIGNATURES))).where("signature IS NOT NULL")
 
 
 def _respellings(wanted: DataFrame, offered: DataFrame) -> DataFrame:
-    """For each ``name_key`` that no provider has: every ``known_key`` that a slip or an added remark turns into it.
+    """For each name key that no provider has: every known one that a slip or an added remark turns into it.
 
     Keys are a slip apart if they are equal once at most one character is left out of each. The
     alphabet and a key's length bound how many known keys can meet in one such variant.
@@ -146,14 +147,14 @@ def _respellings(wanted: DataFrame, offered: DataFrame) -> DataFrame:
 
     def variants(keys: DataFrame, *shortenings: Sql) -> DataFrame:
         hashes = ", ".join(f"xxhash64({shortened})" for shortened in shortenings)
-        positions = keys.selectExpr("name_key", "explode(sequence(0, length(name_key))) AS position")
-        return positions.selectExpr("name_key", f"explode(array({hashes})) AS variant")
+        positions = keys.selectExpr("*", "explode(sequence(0, length(name_key))) AS position")
+        return positions.selectExpr("name_id", f"explode(array({hashes})) AS variant")
 
     without_slip = without_character("name_key", "position")
     without_remark = f"left(name_key, greatest(position, {_SHORTEST_NAME}))"
-    known = offered.select("name_key").distinct()
-    unknown = wanted.select("name_key").distinct().join(known, "name_key", "left_anti")
-    known_variants = variants(known, without_slip).withColumnRenamed("name_key", "known_key")
+    known = offered.select("name_id", "name_key").distinct()
+    unknown = wanted.select("name_id", "name_key").distinct().join(known, "name_id", "left_anti")
+    known_variants = variants(known, without_slip).withColumnRenamed("name_id", "known_name_id")
     # Spark's size estimate ignores the explosion, and would have it broadcast.
     close = variants(unknown, without_slip, without_remark).join(known_variants.hint("merge"), "variant")
-    return materialize(close.select("name_key", "known_key").distinct())
+    return materialize(close.select("name_id", "known_name_id").distinct())

@@ -5,24 +5,29 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.config import ROSTER
+from tallyward.keys import scope
 from tallyward.operators import runs
-from tallyward.operators.events import build_events, without_descriptions
+from tallyward.operators.events import EVENT_STATE, build_events, without_descriptions
 from tallyward.operators.kpis import kpi_snapshots
 from tallyward.operators.series import with_variance
 from tallyward.operators.staging import event_periods, stage_feeds
 from tallyward.operators.validation import issue_log
 from tallyward.rules import ReferenceData
-from tallyward.runtime import materialize, scratch_path
+from tallyward.runtime import materialize, scratch_path, written
 from tallyward.sources.tables import read_feeds, read_reference_data, read_table
 from tallyward.store.warehouse import Warehouse
 
 
 class Inputs:
-    """The tables in ``folder`` with every row counted, however late it landed."""
+    """The tables in ``folder`` with every row counted, however late it landed.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Reports that need both issues and KPIs pass ``save_events``, so that the feeds are merged only once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, save_events: bool = False) -> None:
         self.spark = spark
         self.folder = folder
+        self.save_events = save_events
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -54,7 +59,10 @@ class Inputs:
     @cached_property
     def lean_events(self) -> DataFrame:
         """Events whose names, specialties, owners and findings must not be used."""
-        return build_events(without_descriptions(self.staged))
+        events = build_events(without_descriptions(self.staged))
+        if self.save_events:
+            return written(events.select(*scope(events), *EVENT_STATE), scratch_path(self.spark, "events"))
+        return events
 
     @cached_property
     def issues(self) -> DataFrame:

@@ -90,28 +90,27 @@ def export_parity(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_trust(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each run's reporting is ready to use, why, and what to do next."""
-    return _trust(RunInputs(spark, folder)).select("run_id", PERIOD, "trust_label", "tone", "detail", "next_action")
+    trust = _trust(RunInputs(spark, folder, save_events=True))
+    return trust.select("run_id", PERIOD, "trust_label", "tone", "detail", "next_action")
 
 
 def tie_out_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Each successful run traced through six control stages from source receipt to export."""
-    inputs = RunInputs(spark, folder)
+    inputs = RunInputs(spark, folder, save_events=True)
     parity = _export_and_compare(inputs)
     counted = {
         "source_file_count": runs.source_files(inputs.staged),
         "staged_row_count": inputs.staged,
+        "event_row_count": inputs.lean_events,
         "validation_issue_count": inputs.issues,
         "kpi_snapshot_count": inputs.saved_snapshots,
     }
-    totals = inputs.saved_snapshots.where("cut_type = 'overall' AND kpi_code = 'total_records_received'")
-    event_counts = totals.selectExpr("run_id", "bigint(actual_value) AS event_row_count")
-    with_events = inputs.logged_runs.join(event_counts, "run_id", "left").fillna(0, "event_row_count")
-    return controls.tie_out_stages(runs.with_row_counts(with_events, counted), parity)
+    return controls.tie_out_stages(runs.with_row_counts(inputs.logged_runs, counted), parity)
 
 
 def operating_briefing(spark: SparkSession, folder: str) -> DataFrame:
     """For each month and cut: what got worse, and what to do next."""
-    inputs = RunInputs(spark, folder)
+    inputs = RunInputs(spark, folder, save_events=True)
     return scorecards.operating_briefings(_current_variance(inputs, inputs.saved_snapshots), _trust(inputs))
 
 

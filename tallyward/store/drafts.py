@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyward.keys import PERIOD
 from tallyward.operators.drafts import REVIEW_STATE, assess_responses, review_states, with_refusals
-from tallyward.runtime import concurrently, local_table, materialize, utc_now
+from tallyward.runtime import concurrently, local_table, materialize, spread, utc_now
 from tallyward.store import schemas
 from tallyward.store.table import KeyedTable, Table
 
@@ -41,7 +41,7 @@ class DraftStore:
         Responses may bring the ``prompt_payload_json`` that they answer, and an ``error_message``
         where the model failed to answer.
         """
-        assessed = self.refused_responses.padded(materialize(assess_responses(responses, runs)))
+        assessed = self.refused_responses.padded(materialize(assess_responses(spread(responses, "draft_id"), runs)))
         drafts = self.drafts.padded(assessed.where("outcome = 'stored'").selectExpr("*", "0 AS review_count"))
         refused = assessed.where("outcome != 'stored'").withColumn(
             "outcome", F.expr("IF(error_message IS NULL, outcome, 'model_failed')")
