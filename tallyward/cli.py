@@ -1,6 +1,7 @@
 """Run the jobs from a shell or a scheduler."""
 
 import json
+import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -26,12 +27,19 @@ from tallyward.sources.drops import plan_refresh, read_drop_folders
 from tallyward.sources.tables import read_feeds, read_reference_data, read_table
 from tallyward.store import marts
 from tallyward.store.warehouse import Warehouse
+from tallyward.streaming.arrivals import ArrivalMonitor
+from tallyward.streaming.events import EventUpsert, KpiMaintenance
 from tallyward.streaming.files import FileIngest
+from tallyward.streaming.job import StreamJob
+from tallyward.streaming.reviews import ReviewStream
+from tallyward.streaming.validation import RowValidation
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a refresh recorded a failed run."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return args.command(build_session(), args) or 0
 
 
@@ -88,8 +96,23 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stage the files that were dropped since the last call."""
-    stream = read_drop_folders(spark, args.drops, streaming=True)
-    FileIngest(spark, args.store, args.settings).start(stream).awaitTermination()
+    _follow(FileIngest(spark, args.root, args.settings), read_drop_folders(spark, args.drops, streaming=True), args)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Bring issues, events, KPIs or arrival counts up to date with the rows landing in the feed tables."""
+    jobs = {
+        "issues": lambda: RowValidation(spark, args.root, read_reference_data(spark, args.tables), args.settings),
+        "events": lambda: EventUpsert(spark, args.root, args.settings),
+        "kpis": lambda: KpiMaintenance(spark, args.root, args.settings),
+        "arrivals": lambda: ArrivalMonitor(spark, args.root),
+    }
+    _follow(jobs[args.job](), stage_feeds(read_feeds(spark, args.tables, streaming=True), args.settings), args)
+
+
+def stream_reviews(spark: SparkSession, args: Namespace) -> None:
+    """Apply the review requests landing in the table of requests."""
+    _follow(ReviewStream(spark, args.store), read_table(spark, args.tables, "draft_reviews", streaming=True), args)
 
 
 def publish_files(spark: SparkSession, args: Namespace) -> None:
@@ -140,6 +163,11 @@ def _draft(warehouse: Warehouse, runs: DataFrame, args: Namespace) -> DataFrame:
     return outcomes
 
 
+def _follow(job: StreamJob, source: DataFrame, args: Namespace) -> None:
+    trigger = {"processingTime": args.every} if args.every else {}
+    job.start(source, **trigger).awaitTermination()
+
+
 def _emit(rows: DataFrame, args: Namespace) -> None:
     if args.save:
         rows.write.parquet(args.save)
@@ -150,10 +178,13 @@ def _emit(rows: DataFrame, args: Namespace) -> None:
 _OPTIONS = {
     "name": {"choices": sorted(all_reports()), "metavar": "name", "help": "one of %(choices)s"},
     "page": {"choices": PAGES},
+    "job": {"choices": ("issues", "events", "kpis", "arrivals")},
     "--drops": {"required": True, "help": "folder with one YYYY-MM folder of files per period"},
     "--tables": {"required": True, "help": "folder of Parquet input and reference tables"},
     "--store": {"required": True, "help": "root folder of the reporting store"},
     "--published": {"required": True, "help": "folder of published files"},
+    "--root": {"required": True, "help": "folder for this streaming job's tables and progress"},
+    "--every": {"help": "keep running at an interval such as '10 minutes' (default: catch up and stop)"},
     "--settings": {"type": Settings.from_file, "default": DEFAULTS, "help": "YAML file of settings"},
     "--period": {"type": checked_period, "required": True},
     "--periods": {"type": checked_period, "nargs": "+", "help": "default: all"},
@@ -180,7 +211,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str]
     ),
     "backfill": (backfill, "--tables --store --first --last --operator --settings"),
     "replay": (replay, "--tables --store --settings"),
-    "ingest": (ingest, "--drops --store --settings"),
+    "ingest": (ingest, "--drops --root --every --settings"),
+    "stream": (stream, "job --tables --root --every --settings"),
+    "stream-reviews": (stream_reviews, "--tables --store --every"),
     "publish": (publish_files, "--store --published --periods"),
     "publish-sql": (publish_sql, "--store --periods"),
     "draft": (draft, "--store --published --periods --run-id --model"),

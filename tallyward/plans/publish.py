@@ -4,6 +4,7 @@ Publishing only reads stored facts and replaces only its own periods' files, so
 at any time, for instance after a job stopped halfway through it.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -31,6 +32,8 @@ _KPI_NAME = f"{kpi_attribute('name')} AS kpi_name"
 _KPI_VALUES = ("actual_value", "numerator_value", "denominator_value")
 _TIE_OUT_METRICS = ("run_id", PERIOD, *(count for count in RUN_COUNTS if count != "source_file_count"))
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PeriodFacts:
@@ -72,6 +75,7 @@ def publish(facts: PeriodFacts, output_dir: str) -> None:
     """Write everything that a refresh publishes."""
     groups = (_evidence_writes, _export_writes, _report_pack_writes)
     concurrently(facts.runs.sparkSession, *(write for group in groups for write in group(facts, output_dir)))
+    logger.info("Published %s to %s", ", ".join(facts.periods), output_dir)
 
 
 def fact_exports(facts: PeriodFacts) -> dict[str, DataFrame]:

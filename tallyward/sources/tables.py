@@ -26,14 +26,15 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table. Its schema is declared, so no job runs to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, streaming: bool = False) -> DataFrame:
+    """One input table, or the stream of files landing in it. Its schema is declared, so no job runs to infer it."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_feeds(spark: SparkSession, folder: str, streaming: bool = False) -> dict[str, DataFrame]:
     """The uncleaned rows of each feed, by feed name."""
-    return {feed.name: read_table(spark, folder, feed.name) for feed in STANDARD_FEEDS}
+    return {feed.name: read_table(spark, folder, feed.name, streaming) for feed in STANDARD_FEEDS}
 
 
 def read_reference_data(spark: SparkSession, folder: str) -> ReferenceData:

@@ -7,6 +7,7 @@ Only one job may write to a store at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -31,6 +32,8 @@ from tallyward.store.table import Table
 
 MAX_NOTE_LENGTH = 500
 
+logger = logging.getLogger(__name__)
+
 
 class Failure(NamedTuple):
     reason: str
@@ -72,6 +75,7 @@ class RunLedger:
         in_order = sorted(set(map(checked_period, periods)))
         attempt = Attempt(self, dict(enumerate(in_order, (last_id or 0) + 1)), operator_name)
         self.record(attempt.records(RUNNING))
+        logger.info("Started runs %s", attempt.open_runs)
         try:
             yield attempt
         except BaseException as error:
@@ -112,11 +116,14 @@ class Attempt:
         if failures:
             details = {period: failure._asdict() for period, failure in failures.items()}
             self._ledger.record(self.records(FAILED, details))
+            for period, failure in failures.items():
+                logger.warning("%s failed (%s): %.*s", period, failure.reason, MAX_NOTE_LENGTH, failure.notes)
             self.open_runs = {run_id: period for run_id, period in self.open_runs.items() if period not in failures}
 
     def succeed(self, stored: Mapping[str, DataFrame]) -> None:
         """End all open runs with the row counts of what they ``stored``. This makes them visible."""
         self._ledger.record(with_row_counts(self.records(SUCCESS).drop(*stored), stored))
+        logger.info("Completed runs %s", self.open_runs)
         self.open_runs = {}
 
     def outcome(self) -> DataFrame:

@@ -5,8 +5,9 @@ import json
 from tallyward.cli import main
 from tallyward.sinks.database import URL_SETTING, Database
 from tallyward.store.warehouse import Warehouse
+from tallyward.streaming.events import EventUpsert
 from tests import demo
-from tests.builders import values, written_files
+from tests.builders import feed_tables, onboarding, roster, values, written_files
 
 
 def run(*arguments):
@@ -25,8 +26,15 @@ def test_plan_and_ingest_read_drop_folders(spark, tmp_path, capsys):
     run("plan", "--drops", tmp_path / "drops", "--periods", "2026-03")
     assert "onboarding_tracker_2026_03.xlsx" in capsys.readouterr().out
     for _ in range(2):
-        run("ingest", "--drops", tmp_path / "drops", "--store", tmp_path / "store")
-    assert spark.read.parquet(str(tmp_path / "store" / "staged")).count() == 39
+        run("ingest", "--drops", tmp_path / "drops", "--root", tmp_path / "job")
+    assert spark.read.parquet(str(tmp_path / "job" / "staged")).count() == 39
+
+
+def test_a_stream_follows_the_feed_tables(spark, tmp_path):
+    for name, rows in feed_tables(spark, [roster(), onboarding(workflow_status="pending")]).items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    run("stream", "events", "--tables", tmp_path, "--root", tmp_path / "job")
+    assert values(EventUpsert(spark, str(tmp_path / "job")).events(), "event_status") == ["pending"]
 
 
 def test_a_report_can_be_saved_whole(spark, odd_tables, odd_expected, tmp_path):
