@@ -6,29 +6,33 @@ from pyspark.sql import functions as F
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.sql import literal
 from tallyward.keys import PERIOD
-from tallyward.runtime import scratch_path, utc_now, written
-from tallyward.sources.feed_files import decode_files, file_cells, file_manifest, stage_files, unreadable_files
+from tallyward.runtime import scratch_folder, scratch_path, utc_now, written
+from tallyward.sources.feed_files import file_cells, file_manifest, stage_files, unreadable_files
+from tallyward.sources.large_csv import decode_files_of_any_size
 from tallyward.store import schemas
 from tallyward.store.table import Table
 
 
 def scan_files(files: DataFrame, report_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The untouched cells of all readable files. The unreadable ones are listed as JSON under a new ``report_path``."""
-    chunks = written(decode_files(files, settings), scratch_path(files.sparkSession, "decoded"))
+    scratch = scratch_path(files.sparkSession, "scan")
+    chunks = written(decode_files_of_any_size(files, scratch, settings), f"{scratch}/decoded")
     unreadable_files(chunks).write.json(report_path)
     return file_cells(chunks)
 
 
 def write_staging_table(files: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage all readable feed files, whether or not their periods are complete."""
-    staged = stage_files(decode_files(files, settings), settings)
-    return _replace_periods(staged, path, schemas.STAGED, rebalance=False)
+    with scratch_folder(files.sparkSession, "staging") as scratch:
+        staged = stage_files(decode_files_of_any_size(files, scratch, settings), settings)
+        return _replace_periods(staged, path, schemas.STAGED, rebalance=False)
 
 
 def write_manifest(files: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every file, with the time of this load."""
-    manifest = file_manifest(decode_files(files, settings))
-    return _replace_periods(manifest.withColumn("loaded_at", F.expr(literal(utc_now()))), path, schemas.MANIFEST)
+    with scratch_folder(files.sparkSession, "manifest") as scratch:
+        manifest = file_manifest(decode_files_of_any_size(files, scratch, settings))
+        return _replace_periods(manifest.withColumn("loaded_at", F.expr(literal(utc_now()))), path, schemas.MANIFEST)
 
 
 def write_issue_log(issues: DataFrame, path: str) -> DataFrame:

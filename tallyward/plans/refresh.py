@@ -19,7 +19,8 @@ from tallyward.plans.publish import current_facts, publish
 from tallyward.rules import ReferenceData
 from tallyward.runtime import scratch_folder, written
 from tallyward.sources.drops import plan_refresh
-from tallyward.sources.feed_files import decode_files, file_manifest, stage_files
+from tallyward.sources.feed_files import file_manifest, stage_files
+from tallyward.sources.large_csv import decode_files_of_any_size
 from tallyward.store.ledger import Failure
 from tallyward.store.warehouse import Warehouse
 
@@ -47,7 +48,8 @@ def refresh_files(
     ):
         if not allow_missing:
             attempt.fail(_missing_feeds(plan, settings))
-        chunks = written(decode_files(files.where(is_in(PERIOD, attempt.periods)), settings), f"{scratch}/decoded")
+        delivered = files.where(is_in(PERIOD, attempt.periods))
+        chunks = written(decode_files_of_any_size(delivered, scratch, settings), f"{scratch}/decoded")
         manifest = file_manifest(chunks)
         attempt.fail(_unusable_deliveries(manifest, attempt.periods))
         if refreshed := attempt.periods:

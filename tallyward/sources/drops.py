@@ -22,7 +22,7 @@ def read_drop_folders(spark: SparkSession, root: str, streaming: bool = False) -
     """The files in ``root/YYYY-MM/`` as a table of files, or as a stream of them.
 
     Content is read only by queries that use it. Spark does not list zero-byte files, and it refuses
-    files above 2 GB.
+    to read more than 2 GB as one value; ``large_csv`` reads such files from their ``uri`` instead.
     """
     reader = spark.readStream if streaming else spark.read
     listed = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(f"{root}/{_PERIOD_FOLDERS}")
@@ -33,6 +33,7 @@ def read_drop_folders(spark: SparkSession, root: str, streaming: bool = False) -
         "split_part(path, '/', -1) AS source_file_name",
         "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS landed_at",
         "length AS byte_count",
+        "_metadata.file_path AS uri",
         "content",
     )
 

@@ -1,6 +1,6 @@
 """From the bytes of many CSV and XLSX files to rows, each bound by its own file's header.
 
-``decode_files`` is the only step in Python. It turns each file into chunks of text records. The
+Only decoding runs in Python: ``decode_files`` turns each file into chunks of text records. The
 manifest, the cell scan, the header mapping and the staged rows are plain Spark over those chunks.
 """
 
