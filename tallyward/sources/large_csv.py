@@ -8,7 +8,7 @@ summaries tells how each split really begins, and a second pass deals its lines
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, starmap
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -52,9 +52,8 @@ def decode_files_of_any_size(
     strays = large.where("source_file_type IS NULL").drop("source_file_type")
     chunks = decode_files(whole.unionByName(strays, allowMissingColumns=True), settings)
     if uris := [uri for uri, feed in feed_by_uri.items() if feed]:
-        pieces = _with_headers(written(_cut(files.sparkSession, uris), f"{scratch}/pieces"))
-        as_files = lookup(pieces, large, ["uri"], spread_by=["piece"]).withColumn("file_id", F.col("piece"))
-        chunks = chunks.unionByName(_rejoined(written(decode_files(as_files, settings), f"{scratch}/parts"), large))
+        pieces = _as_files(written(_cut(files.sparkSession, uris), f"{scratch}/pieces"), large)
+        chunks = chunks.unionByName(_rejoined(written(decode_files(pieces, settings), f"{scratch}/parts"), large))
     return chunks
 
 
@@ -87,11 +86,12 @@ def _cut(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_headers(pieces: DataFrame) -> DataFrame:
-    """Make each piece a CSV file of its own."""
-    headers = pieces.where("piece = -1").selectExpr("uri", "content AS header")
-    return lookup(pieces, headers, ["uri"], spread_by=["piece"]).selectExpr(
-        "uri", "piece", "IF(piece = -1, header, concat(header, content)) AS content"
+def _as_files(pieces: DataFrame, files: DataFrame) -> DataFrame:
+    """Make each piece a CSV file of its own, with its number as ``file_id``."""
+    # One row per large file.
+    headers = F.broadcast(pieces.where("piece = -1").selectExpr("uri", "content AS header").join(files, "uri"))
+    return pieces.join(headers, "uri").withColumns(
+        {"file_id": F.col("piece"), "content": F.expr("IF(piece = -1, header, concat(header, content))")}
     )
 
 
@@ -125,7 +125,8 @@ def _rejoined(parts: DataFrame, files: DataFrame) -> DataFrame:
 
 def _lines_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[bytes]]]:
     """Runs of lines, which are the last column, with the values that they share in the other columns."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
+    rows = chain.from_iterable(starmap(zip, columns))
     for split, lines in groupby(rows, itemgetter(slice(-1))):
         yield split, map(itemgetter(-1), lines)
 
@@ -149,7 +150,7 @@ def _summarize_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _deal_lines(records_per_piece: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (uri, split, quoted, records), lines in _lines_by_split(batches):
-        if records is None:
+        if quoted is None:
             raise RuntimeError(f"{uri} was split differently when it was read again.")
         for piece, dealt in groupby(_with_pieces(lines, quoted, records, records_per_piece), itemgetter(0)):
             content = b"".join(line + b"\n" for _, line in dealt)
