@@ -16,7 +16,7 @@ from tallyward.sources.csv_file import Record
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_LAST_SHEET_ROW = 1_048_576
+_LAST_SHEET_ROW, _LAST_SHEET_COLUMN = 1_048_576, 16_384
 _DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ArithmeticError, RuntimeError, OSError)
 
 
@@ -124,6 +124,8 @@ def _column_index(address: str) -> int:
     index = 0
     for letter in address.rstrip("0123456789"):
         index = index * 26 + ord(letter) - ord("A") + 1
+    if not 0 < index <= _LAST_SHEET_COLUMN:
+        raise ValueError(f"{address!r} is no cell address")
     return index - 1
 
 

@@ -97,8 +97,9 @@ def test_workbook_keeps_gaps_but_not_trailing_empty_rows():
         workbook_bytes([["a"], ["intact"]]).replace(b"intact", b"rotten"),
         workbook_from_xml("<row><c>"),
         workbook_from_xml('<row><c t="s"><v>7</v></c></row>'),
+        workbook_from_xml('<row><c r="ZZZZZZZ1"><v>7</v></c></row>'),
     ],
-    ids=["no_archive", "cut_off", "wrong_checksum", "bad_xml", "unknown_string"],
+    ids=["no_archive", "cut_off", "wrong_checksum", "bad_xml", "unknown_string", "impossible_address"],
 )
 def test_broken_workbooks_are_refused(content):
     with pytest.raises(ValueError):
