@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
-from tallyward.functions.sql import is_in, is_one_of
+from tallyward.functions.sql import Sql, is_in, is_one_of, record, rows_of
 from tallyward.keys import PERIOD
 from tallyward.operators.joins import lookup
-from tallyward.runtime import map_batches, written
+from tallyward.runtime import map_batches, materialize, written
 from tallyward.sources.drops import classify_files
 from tallyward.sources.feed_files import decode_files
 
 LARGE_FILE_BYTES = 256 * 2**20
 RECORDS_PER_PIECE = 2_048
+# A cell is quoted only if it starts with a quote; elsewhere a quote is an ordinary character.
 _CELL = rb'(?:"(?:[^"]++|"")*+"[^,]*+|[^,"][^,]*+)?+'
 _CLOSED_LINE = re.compile(_CELL + rb"(?:," + _CELL + rb")*+")
 _EMPTY_LINE = re.compile(rb"(\xef\xbb\xbf)?\r?")
@@ -63,27 +64,41 @@ def _cut(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     lines = spark.read.text(paths, lineSep="\n").selectExpr(
         "_metadata.file_path AS uri", "_metadata.file_block_start AS split", "CAST(value AS BINARY) AS line"
     )
-    summaries = map_batches(
-        lines, _summarize_splits, "uri string, split bigint, outcomes array<struct<quoted: boolean, records: bigint>>"
-    )
-    beginning = """aggregate(earlier, named_struct('quoted', false, 'records', 0L), (state, outcomes) -> named_struct(
-        'quoted', outcomes[int(state.quoted)].quoted,
-        'records', outcomes[int(state.quoted)].records + state.records))"""
-    earlier = "OVER (PARTITION BY uri ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    beginnings = summaries.selectExpr("uri", "split", f"collect_list(outcomes) {earlier} AS earlier").selectExpr(
-        "uri", "split", f"inline(array({beginning}))"
-    )
+    beginnings = materialize(_split_beginnings(lines))
     # One row per task of the scan. Unlike a shuffle, a broadcast leaves the lines in their order.
     placed = lines.join(F.broadcast(beginnings), ["uri", "split"], "left")
     fragments = map_batches(
-        placed.select("uri", "split", "quoted", "records", "line"),
+        placed.where("never_closed IS NOT TRUE").select("uri", "split", "quoted", "records", "line"),
         partial(_deal_lines, RECORDS_PER_PIECE),
         "uri string, split bigint, piece bigint, content binary",
     )
     in_order = "sort_array(collect_list(struct(split, content))).content"
-    return fragments.groupBy("uri", "piece").agg(
+    pieces = fragments.groupBy("uri", "piece").agg(
         F.expr(f"aggregate({in_order}, X'', (piece, fragment) -> concat(piece, fragment)) AS content")
     )
+    # An open quote would make the rest of its file one piece. The quote alone gets the file refused just as well.
+    unclosed = beginnings.where("never_closed AND split = 0").select("uri", F.lit(-1), F.lit(b'"'))
+    return pieces.union(unclosed)
+
+
+def _split_beginnings(lines: DataFrame) -> DataFrame:
+    """For each split: whether it begins ``quoted``, after how many ``records``, and whether its file ends quoted."""
+
+    def state_after(splits: Sql) -> Sql:
+        return f"""aggregate({splits}, {record(quoted="false", records="0L")}, (state, outcomes) -> named_struct(
+            'quoted', outcomes[int(state.quoted)].quoted,
+            'records', outcomes[int(state.quoted)].records + state.records))"""
+
+    summaries = map_batches(
+        lines, _summarize_splits, "uri string, split bigint, outcomes array<struct<quoted: boolean, records: bigint>>"
+    )
+    from_the_start = "PARTITION BY uri ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING"
+    return summaries.selectExpr(
+        "uri",
+        "split",
+        f"collect_list(outcomes) OVER ({from_the_start} AND 1 PRECEDING) AS earlier",
+        f"collect_list(outcomes) OVER ({from_the_start} AND UNBOUNDED FOLLOWING) AS whole",
+    ).selectExpr("uri", "split", rows_of([state_after("earlier")]), f"{state_after('whole')}.quoted AS never_closed")
 
 
 def _as_files(pieces: DataFrame, files: DataFrame) -> DataFrame:

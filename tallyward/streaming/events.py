@@ -69,7 +69,8 @@ class KpiMaintenance(EventUpsert):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not (periods := self.upsert_events(batch, batch_id)):
             return
-        restated = kpi_snapshots(self._events.current(["provider_name", "specialty_name"], reporting_period=periods))
+        events = self._events.current(without=["provider_name", "specialty_name"], reporting_period=periods)
+        restated = kpi_snapshots(events)
         kept = _newest_versions(self._snapshots.read().where(f"batch_id < {batch_id} AND NOT {is_in(PERIOD, periods)}"))
         affected = with_variance(restated.union(kept.select(*restated.columns))).where(F.col(PERIOD) >= periods[0])
         self._snapshots.replace_partitions(in_batch(keyed_snapshots(affected), batch_id))
