@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.runtime import broadcast_limit, estimated_bytes
+from tallyward.runtime import broadcast_limit, estimated_bytes, shuffle_partitions
 
 ROWS_PER_PIECE = 2_000
 # Bounds the broadcast list of hot keys. Any other key holds under a thousandth of the rows and is joined unsplit.
@@ -51,7 +51,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, ma
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
-    most_pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = 4 * shuffle_partitions(rows.sparkSession)
     return (
         rows.groupBy(*keys)
         .agg(F.expr("count(*) AS _rows"))

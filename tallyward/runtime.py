@@ -1,7 +1,6 @@
 """Session set-up, shared scratch space and other plumbing that jobs have in common."""
 
 import sys
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -40,14 +39,17 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
-    if configured := spark.conf.get(CHECKPOINT_DIR, None):
-        return configured.rstrip("/")
-    if not is_local(spark):
+    """The folder for intermediate results, which all executors must be able to reach.
+
+    It is ``spark.checkpoint.dir``, else the context's checkpoint folder, else a folder in the SQL warehouse.
+    On a cluster that last resort is refused if it lies on one machine's disk.
+    """
+    if chosen := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
+        return chosen.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not is_local(spark) and urlsplit(warehouse).scheme in ("", "file"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-    folder = tempfile.mkdtemp(prefix="tallyward-")
-    spark.conf.set(CHECKPOINT_DIR, folder)
-    return folder
+    return f"{warehouse.rstrip('/')}/tallyward-scratch"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -59,7 +61,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder for intermediate tables. It is made here and removed after the block, and nothing else is."""
     folder = scratch_path(spark, label)
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     try:
         yield folder
@@ -92,7 +94,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, or any match of a glob pattern, exists on the file system that its scheme names."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
@@ -101,10 +103,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
     """Share out an input that has too few splits for all cores, ahead of costly work. Large inputs are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * _SPLIT_BYTES else rows
+    return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * split_bytes else rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -118,11 +124,16 @@ def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
+def ship_code() -> None:
+    """Send this package's code along with the functions that use it, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` with this package's code sent along, so that executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    """``mapInArrow`` with this package's code sent along."""
+    ship_code()
     return rows.mapInArrow(function, schema)
 
 
@@ -141,6 +152,7 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for ``path``, which reach every store that Spark reaches."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

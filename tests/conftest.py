@@ -24,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session("local[*]", TEST_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_DIR, None):
-        session.conf.set(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
