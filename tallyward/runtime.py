@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_CONCURRENT_ACTIONS = 8
 _SPLIT_BYTES = 32 * 2**20
 
@@ -92,6 +93,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each query frees its shuffle files when it ends, not whenever garbage is next collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, or any match of a glob pattern, exists on the file system that its scheme names."""
     file_system, location = locate(spark, pattern)
