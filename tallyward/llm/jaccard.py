@@ -29,7 +29,7 @@ from tallyward.llm.columns import packed
 from tallyward.llm.words import Words, scrambled, window_hashes, window_starts
 from tallyward.operators.components import component_roots
 from tallyward.operators.joins import lookup
-from tallyward.runtime import materialize, scratch_folder, written
+from tallyward.runtime import materialize, scratch_folder, shuffles_released, written
 
 FRAGMENTS = 8
 
@@ -79,7 +79,8 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text, one stays. Null and wordless texts are in no group and all stay.
     """
-    with _prepared(docs, width, threshold, fragments, block_bytes) as join:
+    # Dropping rows may shuffle the texts again, so the join's own shuffles must not linger.
+    with shuffles_released(docs.sparkSession), _prepared(docs, width, threshold, fragments, block_bytes) as join:
         surplus = materialize(
             join.grouped_rows()
             .groupBy(F.struct("doc_id", "text_hash").alias("key"), F.expr("place = leader AS leads"))

@@ -9,7 +9,6 @@ obeys that throughout, and it is the one that merging would find. Both kinds thu
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,7 +29,6 @@ SPACE_MARK = "▁"
 _FOREIGN = SPACE_MARK
 _UNKNOWN_PENALTY = 10.0
 _CACHED_UNITS = 2**19
-_CACHED_PAIRS = 2**17
 _LONGEST_CACHED_UNIT = 64
 # Field numbers and values of the model file's protocol buffer.
 _TRAINER, _MODEL_TYPE, _UNIGRAM, _BPE, _SPACE_AS_SUFFIX, _USER_SYMBOLS = 2, 3, 1, 2, 24, 31
@@ -130,14 +128,15 @@ class _Encoder:
         self._packed_ids = {piece: _packed([number]) for piece, (number, _) in vocabulary.pieces.items()}
         self._alphabet = set("".join(self._scores))
         self._units: dict[bytes, bytes] = {}
-        self._may_follow = lru_cache(_CACHED_PAIRS)(self._survive_merging)
         model = vocabulary.normalizing_model
         self._normalizer = SentencePieceProcessor(model_proto=model) if model else None
 
         unknown = dict.fromkeys([*self._alphabet, _FOREIGN], min(self._scores.values()) - _UNKNOWN_PENALTY)
         self._automaton = ahocorasick.Automaton()
         for piece, score in (unknown | self._scores).items():
-            self._automaton.add_word(piece, (piece, len(piece), -1.0 if vocabulary.is_merged else score))
+            # A merged model's piece costs nothing where it is allowed, and remembers which pieces it may follow.
+            entry = (0.0, {}) if vocabulary.is_merged else (score, None)
+            self._automaton.add_word(piece, (piece, len(piece), *entry))
         self._automaton.make_automaton()
 
         # No UTF-8 text has the byte 0xFF, and the bytes from 0x80 to 0xBF continue a character.
@@ -155,7 +154,7 @@ class _Encoder:
         units = binaries_of(data, cuts).dictionary_encode()
 
         if len(self._units) > _CACHED_UNITS:
-            self._units.clear()
+            self._forget()
         known = self._units.get
         distinct = [known(unit) or self._encode_unit(unit) for unit in units.dictionary.to_numpy(False).tolist()]
         packed, unit_bounds = bytes_of(pa.array(distinct, pa.large_binary()).take(units.indices))
@@ -164,6 +163,12 @@ class _Encoder:
             ids, bounds = _with_unknown_runs_joined(ids, bounds, self._vocabulary.unknown_id)
         return lists_of(ids, bounds, texts.is_null().to_numpy(False))
 
+    def _forget(self) -> None:
+        self._units.clear()
+        for *_, follows in self._automaton.values():
+            if follows:
+                follows.clear()
+
     def _normalized(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.binary()).fill_null(b"")
         if self._normalizer is not None:
@@ -185,11 +190,17 @@ class _Encoder:
             readable = "".join(character if character in self._alphabet else _FOREIGN for character in text)
         # Entry i describes the best path through character i, and the extra entry at -1 the empty path.
         best, last = [-math.inf] * len(text) + [0.0], [""] * (len(text) + 1)
-        is_free, may_follow = not self._vocabulary.is_merged, self._may_follow
-        for end, (piece, length, score) in self._automaton.iter(readable):
+        for end, (piece, length, score, follows) in self._automaton.iter(readable):
             total = best[end - length] + score
-            if total > best[end] and (is_free or may_follow(last[end - length], piece)):
-                best[end], last[end] = total, piece
+            if total <= best[end]:
+                continue
+            if follows is not None:
+                before = last[end - length]
+                if (is_allowed := follows.get(before)) is None:
+                    is_allowed = follows[before] = self._survive_merging(before, piece)
+                if not is_allowed:
+                    continue
+            best[end], last[end] = total, piece
         path, end = [], len(text)
         while end:
             start = end - len(last[end - 1])
