@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 
 PERIOD = "reporting_period"
+PERIOD_PATTERN = "[0-9]{4}-(0[1-9]|1[0-2])"
 SOURCE_FILE = ("source_file_type", "source_file_name")
 SOURCE_ROW = (*SOURCE_FILE, "source_row_num")
 ITEM = ("provider_npi", "market_name")
@@ -22,7 +23,7 @@ def scope(rows: DataFrame) -> list[str]:
 
 def checked_period(text: str) -> str:
     """``text`` if it is a month written ``YYYY-MM``. Periods become folder names, so nothing else may pass."""
-    if not re.fullmatch("[0-9]{4}-(0[1-9]|1[0-2])", text):
+    if not re.fullmatch(PERIOD_PATTERN, text):
         raise ValueError(f"{text!r} is not a month written YYYY-MM.")
     return text
 

@@ -21,19 +21,22 @@ def lookup(
     how: str = "left",
     match_nulls: bool = False,
     rows_per_piece: int = ROWS_PER_PIECE,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has few rows per key. ``how`` is ``left`` or ``inner``.
 
     A table within the session's broadcast threshold is broadcast. Otherwise both sides are shuffled:
     the commonest keys of ``rows`` are split into pieces by a hash of the ``spread_by`` columns, and
     only their table rows are copied, once per piece. The hash makes a retried task split alike.
+    Finding those keys takes a pass over ``rows``, unless groups of them are ``counted`` in a ``row_count``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}.")
     if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
         return join_on(rows, F.broadcast(table), keys, how, match_nulls)
 
-    hot = F.broadcast(_hot_keys(rows, keys, rows_per_piece))
+    counted = rows.select(*keys, F.lit(1).alias("row_count")) if counted is None else counted
+    hot = F.broadcast(_hot_keys(counted, keys, rows_per_piece))
     piece = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_pieces, 1))")
     every_piece = F.expr("explode(sequence(0L, coalesce(_pieces, 1) - 1))")
     split = join_on(rows, hot, keys, "left", match_nulls=True).withColumn("_piece", piece).drop("_pieces")
@@ -54,7 +57,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> Data
     most_pieces = 4 * shuffle_partitions(rows.sparkSession)
     return (
         rows.groupBy(*keys)
-        .agg(F.expr("count(*) AS _rows"))
+        .agg(F.expr("sum(row_count) AS _rows"))
         .where(f"_rows > {rows_per_piece}")
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from tallyward.catalog import KPIS, Kpi
 from tallyward.functions.dates import period_end
 from tallyward.functions.sql import Sql, record, rows_of
+from tallyward.functions.text import sentence
 from tallyward.keys import CUT, PERIOD, scope
 
+SNAPSHOT_NOTES = sentence(
+    "Computed for {reporting_period} cut `{cut}`.",
+    cut="IF(cut_type = 'overall', 'overall', concat(cut_type, '::', cut_name))",
+)
+
 
 def by_cut(events: DataFrame) -> DataFrame:
     """Repeat each event under the cuts that it counts in. A blank market or team is no cut."""

@@ -53,15 +53,15 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/tallyward-scratch"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that nothing else uses, in ``parent`` or else in the shared folder."""
+    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
     """A new folder for intermediate tables. It is made here and removed after the block, and nothing else is."""
-    folder = scratch_path(spark, label)
+    folder = scratch_path(spark, label, parent)
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     try:
@@ -110,6 +110,13 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. ``target`` must not exist, and its parents are made as needed."""
+    file_system, location = locate(spark, target)
+    if not (file_system.mkdirs(location.getParent()) and file_system.rename(locate(spark, source)[1], location)):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate for ``rows``. No job runs."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -166,5 +173,5 @@ def utc_now() -> datetime:
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for ``path``, which reach every store that Spark reaches."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
