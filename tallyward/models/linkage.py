@@ -6,6 +6,8 @@ one lookup per signature. What a candidate was found to agree on is its evidence
 evidence was right in earlier months is its confidence.
 """
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,25 +18,17 @@ from tallyward.functions.text import stripped, without_character
 from tallyward.keys import PERIOD, SOURCE_ROW
 from tallyward.operators.joins import lookup
 from tallyward.operators.staging import rows_of_feed
-from tallyward.runtime import concurrently, materialize, spread
+from tallyward.runtime import concurrently, materialize, scratch_folder, spread, written
 
 _ATTRIBUTES = ("market_name", "team_code", "specialty_name")
 _PROFILE = ("provider_name", *_ATTRIBUTES)
-# The attributes that a signature holds beside the name.
-_SIGNATURES = (
-    (),
-    ("market_name",),
-    ("specialty_name",),
-    ("market_name", "specialty_name"),
-    ("market_name", "specialty_name", "team_code"),
-)
+# The attributes that a signature holds beside the name: every subset, so that any one can tell namesakes apart.
+_SIGNATURES = [subset for size in range(len(_ATTRIBUTES) + 1) for subset in combinations(_ATTRIBUTES, size)]
 _EVIDENCE = ("agreements", "misspelt", "ambiguous")
 # One bit of ``agreements`` for each of the two name keys and each attribute.
 _AGREEMENT_BITS = 2 + len(_ATTRIBUTES)
 # How many earlier cases it takes to outweigh the rule of thumb for a kind of evidence.
 _PRIOR_CASES = 5
-# Fewer letters than this before a remark are too few to name anyone.
-_SHORTEST_NAME = 6
 
 
 def named_rows(staged: DataFrame, providers: DataFrame) -> DataFrame:
@@ -146,15 +140,16 @@ def _respellings(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """
 
     def variants(keys: DataFrame, *shortenings: Sql) -> DataFrame:
-        hashes = ", ".join(f"xxhash64({shortened})" for shortened in shortenings)
         positions = keys.selectExpr("*", "explode(sequence(0, length(name_key))) AS position")
-        return positions.selectExpr("name_id", f"explode(array({hashes})) AS variant")
+        shortened = positions.selectExpr("name_id", f"explode(array({', '.join(shortenings)})) AS variant")
+        return shortened.where("variant != ''").selectExpr("name_id", "xxhash64(variant) AS variant").distinct()
 
     without_slip = without_character("name_key", "position")
-    without_remark = f"left(name_key, greatest(position, {_SHORTEST_NAME}))"
     known = offered.select("name_id", "name_key").distinct()
     unknown = wanted.select("name_id", "name_key").distinct().join(known, "name_id", "left_anti")
-    known_variants = variants(known, without_slip).withColumnRenamed("name_id", "known_name_id")
-    # Spark's size estimate ignores the explosion, and would have it broadcast.
-    close = variants(unknown, without_slip, without_remark).join(known_variants.hint("merge"), "variant")
-    return materialize(close.select("name_id", "known_name_id").distinct())
+    sent_variants = variants(unknown, without_slip, "left(name_key, position)")
+    with scratch_folder(wanted.sparkSession, "variants") as scratch:
+        # Spark's size estimate ignores the explosion, but that of a written table is true.
+        known_variants = written(variants(known, without_slip).toDF("known_name_id", "variant"), f"{scratch}/known")
+        close = lookup(sent_variants, known_variants, ["variant"], spread_by=["name_id"], how="inner")
+        return materialize(close.select("name_id", "known_name_id").distinct())

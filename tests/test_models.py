@@ -98,6 +98,11 @@ def test_linkage_tells_namesakes_apart_and_never_reads_the_npi(spark, tmp_path):
         for number in range(300)
     ]
     known.append({"provider_npi": "bo", "provider_name": " Bo Réed, MD ", "market_name": "North"})
+    known.append({"provider_npi": "li", "provider_name": "Li Wu", "market_name": "North", "team_code": "T1"})
+    known += [
+        {"provider_npi": team, "provider_name": "Cy Marsh", "market_name": "North", "team_code": team}
+        for team in ("T1", "T2", "T3")
+    ]
     staged = stage(
         spark,
         roster(provider_name="DR. ADA  QUILL", market_name="M77", provider_npi="n1"),
@@ -106,8 +111,10 @@ def test_linkage_tells_namesakes_apart_and_never_reads_the_npi(spark, tmp_path):
         roster(provider_name="Bo Réed, MD and the night staff"),
         roster(provider_name="Nobody Known", provider_npi="bo"),
         roster(provider_name="???"),
+        roster(provider_name="Cy Marsh", team_code="T2"),
+        roster(provider_name="Li Wu and the night staff"),
         roster(provider_name=" "),
     )
     suggestions = link_providers(staged, table(spark, "ref_providers", known), ["2025-01"], str(tmp_path))
-    expected = ["n77", "n78", "bo", "bo", None, None]
+    expected = ["n77", "n78", "bo", "bo", None, None, "T2", "li"]
     assert values(suggestions, "source_row_num", "suggested_npi") == list(enumerate(expected, 1))
