@@ -1,7 +1,7 @@
 """Versions of a period. Each refresh is a run, and a period's newest successful run is its current one.
 
 A table of runs has at least ``run_id``, ``reporting_period`` and ``run_status``. It has one row per
-refresh whatever the size of the data, so its ids may be broadcast.
+refresh whatever the size of the data, so its ids and times may be broadcast.
 """
 
 from collections.abc import Mapping
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.dates import month_number
-from tallyward.keys import CUT, PERIOD, SERIES, SOURCE_FILE, SOURCE_ROW, scope
-from tallyward.operators.joins import lookup
+from tallyward.keys import CUT, PERIOD, SERIES, SOURCE_FILE, scope
 from tallyward.operators.ranking import first_rows
 from tallyward.operators.series import FORECAST, IS_FORECAST_KPI, TOLERANCE, with_forecast_labels, with_variance
 
@@ -54,8 +53,7 @@ def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 def rows_seen_by(runs: DataFrame, staged: DataFrame) -> DataFrame:
     """The staged rows of each run's period that had landed when it started, under its ``run_id``."""
-    starts = runs.select("run_id", PERIOD, "run_started_at")
-    with_runs = lookup(staged, starts, [PERIOD], spread_by=SOURCE_ROW, how="inner")
+    with_runs = staged.join(F.broadcast(runs.select("run_id", PERIOD, "run_started_at")), PERIOD)
     return with_runs.where("landed_at <= run_started_at").drop("run_started_at")
 
 

@@ -3,8 +3,8 @@
 Every function returns one row per violation with the scope columns and ``ISSUE_COLUMNS``.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import product
 
@@ -19,7 +19,7 @@ from tallyward.keys import ITEM, SOURCE_ROW, scope
 from tallyward.operators.joins import lookup
 from tallyward.operators.staging import rows_of_feed
 from tallyward.rules import ERROR, REQUIRED_FIELDS, RULE_BY_TYPE, RULES, ReferenceData
-from tallyward.runtime import local_table
+from tallyward.runtime import local_table, materialize
 
 FINDING = ("issue_type", "severity", "issue_message")
 ISSUE_COLUMNS = (*SOURCE_ROW, *ITEM, *FINDING)
@@ -33,15 +33,35 @@ def rule_catalog(spark: SparkSession) -> DataFrame:
 
 
 def issue_log(
-    staged: DataFrame, events: DataFrame, reference: ReferenceData, settings: Settings = DEFAULTS
+    staged: DataFrame,
+    events: DataFrame,
+    reference: ReferenceData | None,
+    settings: Settings = DEFAULTS,
+    per_run: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """The violations of all rules, each open and identified by ``file:row`` or, for an event, by its NPI."""
+    """The violations of all rules, each open and identified by ``file:row`` or, for an event, by its NPI.
+
+    Without ``reference`` data, the market, team, provider, owner and cross-feed rules are left out. Where several
+    runs saw the same rows, ``per_run`` copies rows for each, after the rules on single rows have been applied.
+
+    The rows are read twice. The first pass, which runs at once, reduces them to groups. These give the duplicates,
+    the cross-feed rules and the hot keys of all lookups. The second pass applies every other rule.
+    """
+    groups = materialize(_row_groups(per_run(staged)))
+    rows, findings = _with_npi_number(staged), _required_field_findings() + _npi_findings() + _status_findings(settings)
+    if reference is not None:
+        rows = _with_market_and_team(rows, reference.markets, reference.teams, groups)
+        rows = _with_conflicts(rows, reference.providers, "left", groups)
+        findings = [*_single_row_findings(settings), _CONFLICT]
+
+    flags = " + ".join(f"IF({finding.condition}, {1 << bit}, 0)" for bit, finding in enumerate(findings))
+    judged = per_run(rows.selectExpr("*", f"{flags} AS broken_rules"))
+    sizes = groups.groupBy(*DUPLICATE_KEY, *scope(groups)).agg(F.expr("sum(row_count) AS group_size"))
+    flagged = [replace(finding, condition=f"getbit(broken_rules, {bit}) = 1") for bit, finding in enumerate(findings)]
     parts = [
-        single_row_issues(staged, reference.markets, reference.teams, settings),
-        provider_conflict_issues(staged, reference.providers),
-        duplicate_issues(staged).drop("group_size"),
-        cross_feed_issues(staged, settings),
+        _issues(_with_group_size(judged, sizes, "left", groups), [*flagged, _DUPLICATE]),
         stale_backlog_issues(events, settings).drop("backlog_age_days"),
+        *([] if reference is None else [cross_feed_issues(groups, settings)]),
     ]
     return reduce(DataFrame.unionByName, parts).selectExpr(
         "*",
@@ -94,24 +114,7 @@ def market_team_issues(staged: DataFrame, markets: DataFrame, teams: DataFrame)
 
 def provider_conflict_issues(staged: DataFrame, providers: DataFrame) -> DataFrame:
     """One warning per row that contradicts its NPI's record, listing every field where both have a value."""
-    expected = providers.where("provider_npi != ''").selectExpr(
-        "provider_npi", *(f"{stripped(field)} AS known_{field}" for field in _PROVIDER_FIELDS)
-    )
-    differs = {
-        field: f"({field} != known_{field} AND {field} != '' AND known_{field} != '')" for field in _PROVIDER_FIELDS
-    }
-    details = [
-        f"IF({condition}, {sentence(field + ': `{sent}` != `{known}`', sent=field, known=f'known_{field}')}, NULL)"
-        for field, condition in differs.items()
-    ]
-    conflict = _Finding(
-        "provider_reference_conflict",
-        " OR ".join(differs.values()),
-        sentence(
-            "Known provider reference mismatch detected: {details}", details=f"concat_ws('; ', {', '.join(details)})"
-        ),
-    )
-    return _issues(lookup(staged, expected, ["provider_npi"], spread_by=SOURCE_ROW, how="inner"), [conflict])
+    return _issues(_with_conflicts(staged, providers, "inner"), [_CONFLICT])
 
 
 def duplicate_issues(staged: DataFrame) -> DataFrame:
@@ -125,20 +128,7 @@ def flag_duplicates(staged: DataFrame, sizes: DataFrame) -> DataFrame:
 
     Sizes are looked up, not counted in a window, which would put a whole group into one task.
     """
-    members = lookup(
-        staged,
-        sizes.where("group_size > 1"),
-        [*DUPLICATE_KEY, *scope(staged)],
-        spread_by=SOURCE_ROW,
-        how="inner",
-        match_nulls=True,
-    )
-    duplicate = _Finding(
-        "duplicate_provider_market",
-        "true",
-        sentence("Duplicate provider-market-workflow combination detected within the same source type."),
-    )
-    return _issues(members, [duplicate], keep=["group_size"])
+    return _issues(_with_group_size(staged, sizes, "inner"), [_DUPLICATE], keep=["group_size"])
 
 
 def cross_feed_issues(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -203,6 +193,44 @@ class _Finding:
         return RULE_BY_TYPE[self.issue_type].severity
 
 
+_CONFLICT = _Finding(
+    "provider_reference_conflict",
+    "conflicts != ''",
+    sentence("Known provider reference mismatch detected: {conflicts}"),
+)
+_DUPLICATE = _Finding(
+    "duplicate_provider_market",
+    "group_size > 1",
+    sentence("Duplicate provider-market-workflow combination detected within the same source type."),
+)
+
+
+def _row_groups(staged: DataFrame) -> DataFrame:
+    """Rows alike in ``DUPLICATE_KEY`` and team: their ``row_count``, and what cross-feed rules read of the last."""
+    last = "max(struct(source_file_name, source_row_num, completed_date, audit_result)) AS last_row"
+    keys = [*DUPLICATE_KEY, "team_code", *scope(staged)]
+    groups = staged.groupBy(*keys).agg(F.expr("count(*) AS row_count"), F.expr(last))
+    return groups.select(*keys, "row_count", "last_row.*")
+
+
+def _with_group_size(staged: DataFrame, sizes: DataFrame, how: str, counted: DataFrame | None = None) -> DataFrame:
+    repeated, keys = sizes.where("group_size > 1"), [*DUPLICATE_KEY, *scope(staged)]
+    return lookup(staged, repeated, keys, spread_by=SOURCE_ROW, how=how, match_nulls=True, counted=counted)
+
+
+def _with_conflicts(staged: DataFrame, providers: DataFrame, how: str, counted: DataFrame | None = None) -> DataFrame:
+    expected = providers.where("provider_npi != ''").selectExpr(
+        "provider_npi", *(f"{stripped(field)} AS known_{field}" for field in _PROVIDER_FIELDS)
+    )
+    details = [
+        f"""IF({field} != known_{field} AND {field} != '' AND known_{field} != '',
+            {sentence(field + ": `{sent}` != `{known}`", sent=field, known=f"known_{field}")}, NULL)"""
+        for field in _PROVIDER_FIELDS
+    ]
+    compared = lookup(staged, expected, ["provider_npi"], spread_by=SOURCE_ROW, how=how, counted=counted)
+    return compared.selectExpr("*", f"concat_ws('; ', {', '.join(details)}) AS conflicts")
+
+
 def _issues(rows: DataFrame, findings: Sequence[_Finding], keep: Sequence[str] = ()) -> DataFrame:
     entries = []
     for finding in findings:
@@ -243,7 +271,7 @@ def _npi_findings() -> list[_Finding]:
     ]
 
 
-def _workflow_findings(settings: Settings) -> list[_Finding]:
+def _status_findings(settings: Settings) -> list[_Finding]:
     return [
         _Finding(
             "invalid_status_value",
@@ -255,6 +283,12 @@ def _workflow_findings(settings: Settings) -> list[_Finding]:
             "completed_date < received_date",
             sentence("Completed date cannot be earlier than received date."),
         ),
+    ]
+
+
+def _workflow_findings(settings: Settings) -> list[_Finding]:
+    return [
+        *_status_findings(settings),
         _Finding(
             "missing_owner_assignment",
             f"""source_file_type = '{ONBOARDING}' AND {is_blank("owner_name")}
@@ -264,11 +298,13 @@ def _workflow_findings(settings: Settings) -> list[_Finding]:
     ]
 
 
-def _with_market_and_team(staged: DataFrame, markets: DataFrame, teams: DataFrame) -> DataFrame:
+def _with_market_and_team(
+    staged: DataFrame, markets: DataFrame, teams: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
     known_markets = markets.selectExpr("market_name", "allowed_teams", "true AS market_known")
     known_teams = teams.selectExpr("team_code", "true AS team_known")
-    with_market = lookup(staged, known_markets, ["market_name"], spread_by=SOURCE_ROW)
-    return lookup(with_market, known_teams, ["team_code"], spread_by=SOURCE_ROW)
+    with_market = lookup(staged, known_markets, ["market_name"], spread_by=SOURCE_ROW, counted=counted)
+    return lookup(with_market, known_teams, ["team_code"], spread_by=SOURCE_ROW, counted=counted)
 
 
 def _market_team_findings() -> list[_Finding]:

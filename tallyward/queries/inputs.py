@@ -1,6 +1,6 @@
 """The starting points that reports share. Everything is built on first use."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,7 +94,20 @@ class RunInputs(Inputs):
 
     @cached_property
     def staged(self) -> DataFrame:
-        return runs.rows_seen_by(self.replayed_runs, stage_feeds(read_feeds(self.spark, self.folder)))
+        return runs.rows_seen_by(self.replayed_runs, self._all_rows)
+
+    @cached_property
+    def issues(self) -> DataFrame:
+        return self.issues_of(self.replayed_runs)
+
+    def issues_of(self, chosen_runs: DataFrame) -> DataFrame:
+        """The issue log of just these runs."""
+        events = runs.of_runs(self.lean_events, chosen_runs)
+        return issue_log(self._all_rows, events, self.reference, per_run=partial(runs.rows_seen_by, chosen_runs))
+
+    @cached_property
+    def _all_rows(self) -> DataFrame:
+        return stage_feeds(read_feeds(self.spark, self.folder))
 
     @property
     def replayed_runs(self) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from tallyward import runtime
 from tallyward.queries import events, kpis, providers, runs, validation
+from tallyward.queries.inputs import Inputs, RunInputs
 from tallyward.sources.drops import read_drop_folders
 
 
@@ -44,6 +45,19 @@ def test_no_python_no_nested_loops_and_no_window_over_everything(spark, small_ta
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("inputs", [Inputs, RunInputs])
+def test_the_issue_log_scans_each_feed_three_times(spark, small_tables, plan_of, monkeypatch, inputs):
+    def explained_and_materialized(rows):
+        plans.append(plan_of(rows))
+        return runtime.materialize(rows)
+
+    plans = []
+    monkeypatch.setattr("tallyward.operators.validation.materialize", explained_and_materialized)
+    plans.append(plan_of(inputs(spark, small_tables).issues))
+    assert len(re.findall(r"FileScan parquet \[reporting_period#", "".join(plans))) == 9
+
+
 def test_kpis_read_no_descriptive_columns(spark, small_tables, plan_of):
     plan = plan_of(kpis.kpi_snapshot(spark, small_tables))
     assert not re.search("address_line|phone_number|specialty_name#|owner_name#", plan)
@@ -76,7 +90,8 @@ def test_a_scratch_folder_goes_away_and_its_neighbours_stay(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(type(spark.conf), "get", {"spark.sql.warehouse.dir": "file:/one/machine"}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_DIR):
         runtime.scratch_path(spark, "anything")
