@@ -9,7 +9,7 @@ from tallyward.keys import PERIOD
 from tallyward.plans.load import RunLoader
 from tallyward.queries.inputs import Inputs, empty_warehouse
 from tallyward.runtime import concurrently, materialize
-from tallyward.store.marts import named_events
+from tallyward.store.marts import check_series_names, named_events
 
 
 def dim_market_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
             lambda: loader.extend_dimensions(events, inputs.table("ref_markets"), inputs.table("ref_teams")),
         )
         attempt.succeed({"event_row_count": events, "kpi_snapshot_count": snapshots, "forecast_count": forecasts})
-    warehouse.check_integrity()
+    concurrently(spark, warehouse.check_integrity, lambda: check_series_names(warehouse))
     return named_events(warehouse).select(
         PERIOD,
         "roster_file",

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.sql import is_in, switch
+from tallyward.functions.sql import is_in, literal, switch
 from tallyward.keys import PERIOD, checked_period
 from tallyward.operators.runs import (
     FAILED,
@@ -120,9 +120,17 @@ class Attempt:
                 logger.warning("%s failed (%s): %.*s", period, failure.reason, MAX_NOTE_LENGTH, failure.notes)
             self.open_runs = {run_id: period for run_id, period in self.open_runs.items() if period not in failures}
 
+    def results(self, stored: Mapping[str, DataFrame]) -> DataFrame:
+        """The success records that the open runs would get, with the row counts of what they ``stored``."""
+        return with_row_counts(self.records(SUCCESS).drop(*stored), stored)
+
     def succeed(self, stored: Mapping[str, DataFrame]) -> None:
         """End all open runs with the row counts of what they ``stored``. This makes them visible."""
-        self._ledger.record(with_row_counts(self.records(SUCCESS).drop(*stored), stored))
+        self.finish(self.results(stored))
+
+    def finish(self, results: DataFrame) -> None:
+        """Like ``succeed``, for ``results`` that were needed earlier."""
+        self._ledger.record(results.withColumn("run_finished_at", F.expr(literal(utc_now()))))
         logger.info("Completed runs %s", self.open_runs)
         self.open_runs = {}
 

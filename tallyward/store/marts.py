@@ -5,13 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.catalog import kpi_attribute
 from tallyward.keys import PERIOD, SERIES
 from tallyward.operators.drafts import review_overview
 from tallyward.operators.events import EVENT_STATE
 from tallyward.operators.issue_reports import summarize_across_runs
 from tallyward.operators.joins import lookup
 from tallyward.operators.series import VARIANCE, with_definitions
-from tallyward.store.warehouse import Warehouse
+from tallyward.store.warehouse import RUN_STAMP, IntegrityError, Warehouse
 
 
 def named_events(warehouse: Warehouse) -> DataFrame:
@@ -38,8 +39,21 @@ def named_forecasts(warehouse: Warehouse) -> DataFrame:
     return _with_series_names(warehouse.published(warehouse.forecasts), warehouse)
 
 
+def check_series_names(warehouse: Warehouse) -> None:
+    """Read snapshots and forecasts back, and check that their keys lead to the KPI, market and team stored."""
+    names = [*SERIES, "kpi_name", "market_name", "team_code"]
+    decoded = named_snapshots(warehouse).select(*names).union(named_forecasts(warehouse).select(*names))
+    is_right = f"kpi_name <=> {kpi_attribute('name')} AND cut_name <=> coalesce(market_name, team_code, 'All')"
+    if wrong := decoded.where(f"NOT ({is_right})").first():
+        raise IntegrityError(f"A stored series reads back under other names: {wrong}.")
+
+
 def run_extracts(warehouse: Warehouse, run_id: int | None = None) -> dict[str, DataFrame]:
-    """The six datasets of one successful run, or of each. ``extract_run_id`` names the run a row was fetched for."""
+    """The six datasets of one successful run, or of each.
+
+    ``extract_run_id`` names the run from whose folder a row was fetched, and ``run_id`` is what the row itself says.
+    """
+    warehouse = Warehouse(warehouse.spark, warehouse.root, with_stamps=True)
     runs = warehouse.ledger.successful().selectExpr("run_id AS extract_run_id")
     if run_id is not None:
         runs = runs.where(F.col("extract_run_id") == run_id)
@@ -49,10 +63,11 @@ def run_extracts(warehouse: Warehouse, run_id: int | None = None) -> dict[str, D
         "issues": warehouse.issues.read(),
         "forecasts": named_forecasts(warehouse),
         "source_files": warehouse.source_files.read(),
-        "drafts": warehouse.drafts.current(),
+        "drafts": warehouse.drafts.current().withColumn(RUN_STAMP, F.col("run_id")),
     }
     # One id per refresh, whatever the size of the data.
-    return {name: rows.join(F.broadcast(runs), F.expr("run_id = extract_run_id")) for name, rows in datasets.items()}
+    fetched = {name: rows.join(F.broadcast(runs), F.expr("run_id = extract_run_id")) for name, rows in datasets.items()}
+    return {name: rows.withColumn("run_id", F.col(RUN_STAMP)).drop(RUN_STAMP) for name, rows in fetched.items()}
 
 
 def provider_ops_base(warehouse: Warehouse) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.dates import month_number
+from tallyward.functions.dates import month_number, period_of_month
 from tallyward.functions.sql import literal
 from tallyward.keys import ITEM, PERIOD
 from tallyward.operators.history import join_spells, single_month_spells
+from tallyward.runtime import materialize
 from tallyward.store.table import KeyedTable
 
 _SCHEMA = """provider_npi string, market_name string, first_period string, last_period string, event_status string,
@@ -26,10 +27,21 @@ class SpellHistory:
         self.table.replace_partitions(join_spells(single_month_spells(events)))
 
     def merge_month(self, events: DataFrame, period: str) -> None:
-        """Add the newest month. Unchanged items extend their spell; a spell that is not extended is thereby closed."""
-        running = self.table.read().where(f"{month_number('last_period')} = {month_number(literal(period))} - 1")
+        """Add the newest month, or correct it. Unchanged items extend their spell, and the others' spells are closed.
+
+        Spells that already reach the month are first stored as they stood a month earlier, so that nothing is lost
+        when their month is replaced.
+        """
+        month_before = f"({month_number(literal(period))} - 1)"
+        ended_then = f"{month_number('last_period')} = {month_before}"
+        reaching = self.table.read(last_period=[period]).where("month_count > 1")
+        if not reaching.isEmpty():
+            shorter = {"last_period": F.expr(period_of_month(month_before)), "month_count": F.expr("month_count - 1")}
+            stored = self.table.read().where(ended_then)
+            self.table.upsert(materialize(reaching.withColumns(shorter).join(stored, self.table.key, "left_anti")))
+        running = self.table.read().where(ended_then)
         spells = join_spells(running.union(single_month_spells(events.where(F.col(PERIOD) == period))))
-        self.table.replace_partitions(spells.where(F.col("last_period") == period))
+        self.table.replace_periods(spells, [period])
 
     def read(self, newest_period: str | None) -> DataFrame:
         """All spells; those that reach ``newest_period`` are current."""

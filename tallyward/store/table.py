@@ -4,10 +4,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyward.functions.sql import is_in
+from tallyward.keys import checked_period
 from tallyward.runtime import local_table, path_exists
 
 
@@ -17,6 +19,7 @@ class Table:
 
     A partitioned write first rebalances its rows, so that not every task writes to every partition.
     Turn ``rebalance`` off for rows that come grouped by partition already, or are too many to shuffle.
+    A partition column lives in folder names alone, so ``stamps`` can copy it into the files under another name.
     """
 
     spark: SparkSession
@@ -24,6 +27,7 @@ class Table:
     ddl: str
     partition_by: Sequence[str] = ()
     rebalance: bool = True
+    stamps: Sequence[tuple[str, str]] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -61,18 +65,29 @@ class Table:
             raise ValueError(f"{self.path} has no partitions to replace.")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def replace_periods(self, rows: DataFrame, periods: Sequence[str]) -> None:
+        """Replace exactly these ``periods`` of a table that is partitioned by month, also where they have no rows."""
+        (month,), filled = self.partition_by, Observation()
+        writer = self._writer(rows.where(is_in(month, map(checked_period, periods))), filled)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        nothing = local_table(self.spark, [], self.schema).drop(month)
+        for period in set(periods) - set(filled.get["partitions"]) if periods else ():
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{month}={period}")
+
     def _folders(self, partitions: Mapping[str, Iterable[str | int]]) -> str:
         choices = {name: "{" + ",".join(map(str, values)) + "}" for name, values in partitions.items()}
         depth = max((self.partition_by.index(name) + 1 for name in partitions), default=0)
         return "/".join([self.path, *(f"{name}={choices.get(name, '*')}" for name in self.partition_by[:depth])])
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, filled: Observation | None = None) -> DataFrameWriter:
         typed = rows.selectExpr(
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        )
+        ).withColumns({copy: F.col(name) for name, copy in self.stamps})
         if not self.partition_by:
             return typed.write
         grouped = typed.hint("rebalance", *self.partition_by) if self.rebalance else typed
+        if filled is not None:
+            grouped = grouped.observe(filled, F.collect_set(self.partition_by[0]).alias("partitions"))
         return grouped.write.partitionBy(*self.partition_by)
 
 

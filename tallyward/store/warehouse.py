@@ -14,22 +14,29 @@ from tallyward.store.drafts import DraftStore
 from tallyward.store.ledger import RunLedger
 from tallyward.store.table import Table
 
+RUN_STAMP = "written_by_run"
+
 
 class IntegrityError(RuntimeError):
     """A dimension key is not unique, or a fact refers to one that does not exist."""
 
 
 class Warehouse:
-    """Facts are partitioned by period and run. Read them through ``published`` or ``current``."""
+    """Facts are partitioned by period and run. Read them through ``published`` or ``current``.
+
+    Each fact row also holds the id of the run that wrote it. A reader ``with_stamps`` sees that as ``RUN_STAMP``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, with_stamps: bool = False) -> None:
         def table(name: str, ddl: str) -> Table:
             return Table(spark, f"{root}/{name}", ddl)
 
         def by_run(name: str, ddl: str, rebalance: bool = True) -> Table:
-            return Table(spark, f"{root}/{name}", f"run_id bigint, {ddl}", (PERIOD, "run_id"), rebalance)
+            ddl = f"run_id bigint, {ddl}" + f", {RUN_STAMP} bigint" * with_stamps
+            return Table(spark, f"{root}/{name}", ddl, (PERIOD, "run_id"), rebalance, [("run_id", RUN_STAMP)])
 
         self.spark = spark
+        self.root = root
         self.ledger = RunLedger(table("etl_run", schemas.RUN_LEDGER))
         self.source_files = by_run("dim_source_file", schemas.SOURCE_FILE)
         self.staged = by_run("stg_provider_ops_record", schemas.STAGED, rebalance=False)
