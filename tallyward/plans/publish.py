@@ -5,7 +5,8 @@ at any time, for instance after a job stopped halfway through it.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Self
@@ -20,14 +21,21 @@ from tallyward.operators.issue_reports import issue_type_counts
 from tallyward.operators.runs import RUN_COUNTS
 from tallyward.operators.series import FORECAST, VARIANCE
 from tallyward.operators.validation import FINDING
-from tallyward.runtime import concurrently, materialize
+from tallyward.runtime import concurrently, materialize, scratch_folder, scratch_path, utc_now
 from tallyward.sinks import evidence
-from tallyward.sinks.period_files import CSV_OPTIONS, write_periods, write_text
+from tallyward.sinks.period_files import CSV_OPTIONS, swapped_in, write_periods, write_text
 from tallyward.store.table import Table
 from tallyward.store.warehouse import Warehouse
 
 # CSV with quoted line breaks cannot be split, so files are kept small enough for one task each.
 ROWS_PER_EXPORT_FILE = 1_000_000
+_SECTIONS = ("summary", "kpi_detail", "variance", "forecast", "audit_tie_out", "validation_exceptions")
+DATASETS = (
+    "commentary",
+    *(f"evidence_{name}" for name in ("forecast", "kpi_snapshot", "validation_issue")),
+    *(f"fact_{name}" for name in ("forecast", "kpi_snapshot", "provider_ops_event", "validation_issue")),
+    *(f"report_pack/{name}" for name in (*_SECTIONS, "summary_commentary")),
+)
 _KPI_NAME = f"{kpi_attribute('name')} AS kpi_name"
 _KPI_VALUES = ("actual_value", "numerator_value", "denominator_value")
 _TIE_OUT_METRICS = ("run_id", PERIOD, *(count for count in RUN_COUNTS if count != "source_file_count"))
@@ -71,10 +79,26 @@ def facts_of(warehouse: Warehouse, runs: DataFrame) -> PeriodFacts:
     return PeriodFacts(sorted(run_ids), runs, *facts)
 
 
-def publish(facts: PeriodFacts, output_dir: str) -> None:
-    """Write everything that a refresh publishes."""
-    groups = (_evidence_writes, _export_writes, _report_pack_writes)
-    concurrently(facts.runs.sparkSession, *(write for group in groups for write in group(facts, output_dir)))
+def publish(facts: PeriodFacts, output_dir: str) -> list[str]:
+    """Write everything that a refresh publishes, and return the folders written."""
+    with publication(facts, output_dir) as paths:
+        return paths
+
+
+@contextmanager
+def publication(facts: PeriodFacts, output_dir: str) -> Iterator[list[str]]:
+    """Publish all ``DATASETS``, and take that back if the block fails.
+
+    Everything is written aside first and only then moved into place, so a failure leaves the earlier files whole.
+    Files that were replaced are kept under ``_superseded``.
+    """
+    spark, groups = facts.runs.sparkSession, (_evidence_writes, _export_writes, _report_pack_writes)
+    folders = [f"{dataset}/period={period}" for period in facts.periods for dataset in DATASETS]
+    archive = scratch_path(spark, f"{utc_now():%Y%m%dT%H%M%S}", f"{output_dir}/_superseded")
+    with scratch_folder(spark, "unpublished", output_dir) as staging:
+        concurrently(spark, *(write for group in groups for write in group(facts, staging)))
+        with swapped_in(spark, folders, staging, output_dir, archive):
+            yield [f"{output_dir}/{folder}" for folder in folders]
     logger.info("Published %s to %s", ", ".join(facts.periods), output_dir)
 
 

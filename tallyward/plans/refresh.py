@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, ROSTER, Settings
-from tallyward.functions.sql import is_in
+from tallyward.functions.sql import is_in, text_array
 from tallyward.keys import PERIOD
 from tallyward.operators.runs import RUNNING, rows_seen_by, successful_runs, with_row_counts
 from tallyward.operators.staging import event_periods
 from tallyward.plans.load import RunLoader
-from tallyward.plans.publish import current_facts, publish
+from tallyward.plans.publish import facts_of, publication
 from tallyward.rules import ReferenceData
-from tallyward.runtime import scratch_folder, written
+from tallyward.runtime import materialize, scratch_folder, written
 from tallyward.sources.drops import plan_refresh
 from tallyward.sources.feed_files import file_manifest, stage_files
 from tallyward.sources.large_csv import decode_files_of_any_size
@@ -39,9 +39,10 @@ def refresh_files(
     """Refresh the given periods, or all that have files, and publish those that succeed to ``output_dir``.
 
     A period fails, without holding up the others, if it lacks a required feed, has an unreadable
-    file or has no roster rows. Validation issues never fail it.
+    file or has no roster rows. Validation issues never fail it. Runs succeed only once their files are
+    published, and the result lists the folders of those in ``output_paths``.
     """
-    plan = plan_refresh(files, periods, settings).collect()
+    plan, paths = plan_refresh(files, periods, settings).collect(), []
     with (
         scratch_folder(warehouse.spark, "refresh") as scratch,
         warehouse.ledger.attempt([line[PERIOD] for line in plan], operator_name) as attempt,
@@ -52,13 +53,15 @@ def refresh_files(
         chunks = written(decode_files_of_any_size(delivered, scratch, settings), f"{scratch}/decoded")
         manifest = file_manifest(chunks)
         attempt.fail(_unusable_deliveries(manifest, attempt.periods))
-        if refreshed := attempt.periods:
+        if attempt.periods:
             loader = RunLoader(warehouse, attempt.open_runs, settings)
             loaded = attempt.assign(manifest.where("file_state = 'loaded'"))
-            attempt.succeed(loader.load(attempt.assign(stage_files(chunks, settings)), reference, loaded))
-    if refreshed:
-        publish(current_facts(warehouse, refreshed), output_dir)
-    return attempt.outcome()
+            stored = loader.load(attempt.assign(stage_files(chunks, settings)), reference, loaded)
+            results = materialize(attempt.results(stored))
+            with publication(facts_of(warehouse, results), output_dir) as paths:
+                attempt.finish(results)
+    own_paths = f"filter({text_array(paths)}, path -> endswith(path, {PERIOD})) AS output_paths"
+    return attempt.outcome().selectExpr("*", own_paths)
 
 
 def backfill(

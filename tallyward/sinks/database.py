@@ -10,19 +10,24 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from tallyward.runtime import is_local
+from tallyward.keys import PERIOD
+from tallyward.runtime import is_local, materialize
 
 SETTINGS_PREFIX = "spark.tallyward.jdbc"
 URL_SETTING = f"{SETTINGS_PREFIX}.url"
 
+# Short codes that this library makes. Some databases cannot compare unbounded text, and these are filtered on.
+_CODE_TYPES = dict.fromkeys((PERIOD, "cut_type", "kpi_code"), "VARCHAR(255)")
+_TRANSFER_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database that all executors can reach. ``text_type`` must be comparable, which rules out CLOB."""
+    """A database that all executors can reach. Without a ``text_type``, names and messages get its unbounded one."""
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    text_type: str = "VARCHAR(32672)"
+    text_type: str | None = None
     max_connections: int = 8
 
     @classmethod
@@ -56,12 +61,23 @@ class Database:
         Executors load a transfer table in parallel. One transaction in the database then replaces
         any earlier copy of those runs, so readers see a run whole or not at all, and only once.
         """
-        transfer = f"{table}_{uuid.uuid4().hex[:12]}"
+        rows = materialize(rows.distinct())
         self._append(rows.limit(0), table)
+        if not any(self._transfer(rows, table) for _ in range(_TRANSFER_ATTEMPTS)):
+            raise RuntimeError(f"Every transfer to {table} held repeated rows. Is speculative execution on?")
+
+    def _transfer(self, rows: DataFrame, table: str) -> bool:
+        """Whether the rows were published. They are not if a task was retried after its commit and loaded twice."""
+        transfer = f"{table}_{uuid.uuid4().hex[:12]}"
         self._append(rows.limit(0), transfer)
         try:
             self._append(rows, transfer)
-            self._replace_runs(rows, transfer, table)
+            with self._connect(rows.sparkSession) as connection:
+                loaded = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {transfer}")
+                is_exact = loaded.next() and loaded.getLong(1) == rows.count()
+            if is_exact:
+                self._replace_runs(rows, transfer, table)
+            return is_exact
         finally:
             with self._connect(rows.sparkSession) as connection:
                 connection.createStatement().executeUpdate(f"DROP TABLE {transfer}")
@@ -72,11 +88,11 @@ class Database:
             columns = ", ".join(_quoted(connection, name) for name in rows.columns)
             statement = connection.createStatement()
             statement.executeUpdate(f"DELETE FROM {table} WHERE {run_id} IN (SELECT DISTINCT {run_id} FROM {transfer})")
-            # A task that is retried after its commit has loaded its rows twice.
-            statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {transfer}")
+            statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {transfer}")
 
     def _append(self, rows: DataFrame, table: str) -> None:
-        texts = [f"{column.name} {self.text_type}" for column in rows.schema if column.dataType == StringType()]
+        names = [column.name for column in rows.schema if column.dataType == StringType()]
+        texts = [f"{name} {kind}" for name in names if (kind := _CODE_TYPES.get(name, self.text_type))]
         writer = rows.write.options(numPartitions=self.max_connections, batchsize=10_000)
         if texts:
             writer = writer.option("createTableColumnTypes", ", ".join(texts))

@@ -1,6 +1,11 @@
-"""Published datasets: one folder per dataset, and in it one ``period=YYYY-MM`` folder per period."""
+"""Published datasets: one folder per dataset, and in it one ``period=YYYY-MM`` folder per period.
 
-from collections.abc import Sequence
+A period's files are numbered ``part-00000000``, ``part-00000001`` and so on, so a repeat writes the same names.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import Any
 
@@ -9,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.sql import is_in
 from tallyward.keys import PERIOD, checked_period
-from tallyward.runtime import concurrently
+from tallyward.runtime import concurrently, locate, move
 
 # RFC 4180 with LF line ends. Nothing is trimmed, and null and empty text are both written as nothing.
 CSV_OPTIONS = {
@@ -21,6 +26,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SPARK_PART = re.compile(r"part-(?P<task>\d+)-[0-9a-f-]{36}[.-]c(?P<counter>\d+)(?P<extension>.*)")
 
 
 def write_periods(
@@ -58,6 +64,8 @@ def write_in_order(
 
     empty = sorted(wanted - set(filled.get["periods"])) if wanted else []
     concurrently(rows.sparkSession, *(partial(write_empty, period) for period in empty))
+    for period in wanted:
+        _number_parts(rows.sparkSession, f"{path}/period={period}")
 
 
 def write_text(rows: DataFrame, column: str, path: str, periods: Sequence[str]) -> None:
@@ -69,3 +77,30 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     """Read a CSV dataset back with every column as text, and its folder in ``period``."""
     schema = ", ".join(f"{name} string" for name in (*columns, "period"))
     return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
+
+
+@contextmanager
+def swapped_in(spark: SparkSession, folders: Sequence[str], staging: str, live: str, archive: str) -> Iterator[None]:
+    """Move ``folders`` from ``staging`` to ``live``. Those that they replace are kept under ``archive``.
+
+    If a move or the block fails, every folder goes back to where it was.
+    """
+    with ExitStack() as undo:
+        for folder in folders:
+            file_system, location = locate(spark, f"{live}/{folder}")
+            for source, target in [(live, archive)] * file_system.exists(location) + [(staging, live)]:
+                move(spark, f"{source}/{folder}", f"{target}/{folder}")
+                undo.callback(move, spark, f"{target}/{folder}", f"{source}/{folder}")
+        yield
+        undo.pop_all()
+
+
+def _number_parts(spark: SparkSession, folder: str) -> None:
+    """Rename the files just written by their place. Spark's own names are random and misorder from the thousandth."""
+    file_system, location = locate(spark, folder)
+    names = (_SPARK_PART.fullmatch(file.getPath().getName()) for file in file_system.listStatus(location))
+    parts = sorted(filter(None, names), key=lambda part: (int(part["task"]), int(part["counter"])))
+    for number, part in enumerate(parts):
+        numbered = location.suffix(f"/part-{number:08}{part['extension']}")
+        if not file_system.rename(location.suffix(f"/{part[0]}"), numbered):
+            raise OSError(f"Could not name the file {numbered}.")

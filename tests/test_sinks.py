@@ -62,6 +62,15 @@ def test_a_long_log_is_cut_into_the_same_files_every_time(spark, tmp_path):
     assert write(issues(spark, "2025-01", [])) == [HEADER]
 
 
+def test_over_a_thousand_files_of_one_period_keep_their_order(spark, tmp_path):
+    identifiers = [f"f:{number:04}" for number in range(1_010)]
+    evidence.write_validation_evidence(issues(spark, "2025-01", identifiers), str(tmp_path), ["2025-01"], 1)
+    names = sorted(path.name for path in tmp_path.glob("*/part-*"))
+    assert names == [f"part-{number:08}.csv" for number in range(1_010)]
+    read_back = evidence.read_evidence(spark, str(tmp_path), rows_per_file=1)
+    assert values(read_back, "record_num", "split(record_text, ',')[1]") == list(enumerate(identifiers, 1))
+
+
 def test_evidence_refuses_a_cut_by_both_market_and_team(spark):
     schema = "market_name string, team_code string"
     cuts = evidence.with_cut_columns(frame(spark, schema, [(None, None), ("North", None), (None, "T1")]))
@@ -80,12 +89,23 @@ def publish(spark, database, rows):
 
 
 def test_publishing_a_run_again_leaves_one_copy(spark, database):
-    first, second = (1, "Étang " * 200, 1 / 3), (2, "étang", None)
+    first, second = (1, "Étang " * 20_000, 1 / 3), (2, "étang", None)
     publish(spark, database, [first, (2, "half done", 0.0)])
     publish(spark, database, [second, second])
     assert values(database.read(spark, "mart"), "run_id", "cut_name", "amount") == [first, second]
 
 
+def test_rows_that_a_retried_task_loaded_twice_are_published_once(spark, database, monkeypatch):
+    def append_with_one_retry(self, rows, table):
+        for _ in range(copies.pop() if copies and not rows.isEmpty() else 1):
+            append(self, rows, table)
+
+    append, copies = Database._append, [2]
+    monkeypatch.setattr(Database, "_append", append_with_one_retry)
+    publish(spark, database, [(1, None, 1.0)])
+    assert values(database.read(spark, "mart"), "run_id", "cut_name") == [(1, None)] and not copies
+
+
 def test_a_failed_transfer_leaves_the_published_run_whole(spark, database):
     narrow = Database(database.url, text_type="VARCHAR(5)")
     publish(spark, narrow, [(1, "short", 1.0)])
