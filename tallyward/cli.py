@@ -17,7 +17,7 @@ from tallyward.models.text import TEMPLATE_MODEL
 from tallyward.operators.drafts import VERDICTS
 from tallyward.operators.runs import FAILED, successful_runs
 from tallyward.operators.staging import stage_feeds
-from tallyward.plans import drafting, publish, refresh
+from tallyward.plans import drafting, intake, publish, refresh
 from tallyward.plans.review import PAGES, OperatingReview
 from tallyward.queries.directory import all_reports
 from tallyward.rules import RULES
@@ -54,6 +54,13 @@ def plan(spark: SparkSession, args: Namespace) -> None:
     _emit(plan_refresh(read_drop_folders(spark, args.drops), args.periods, args.settings), args)
 
 
+def precheck(spark: SparkSession, args: Namespace) -> None:
+    """Log the issues of dropped files without refreshing. Reference data is optional."""
+    reference = read_reference_data(spark, args.reference) if args.reference else None
+    files = read_drop_folders(spark, args.drops)
+    _emit(intake.precheck_files(files, args.report, args.periods, reference, args.settings), args)
+
+
 def refresh_drops(spark: SparkSession, args: Namespace) -> int:
     """Refresh periods from dropped files and publish them."""
     warehouse = Warehouse(spark, args.store)
@@ -117,7 +124,8 @@ def stream_reviews(spark: SparkSession, args: Namespace) -> None:
 
 def publish_files(spark: SparkSession, args: Namespace) -> None:
     """Write the exports, evidence, commentary and report pack of current runs again."""
-    publish.publish(publish.current_facts(Warehouse(spark, args.store), args.periods), args.published)
+    facts = publish.current_facts(Warehouse(spark, args.store), args.periods)
+    print(*publish.publish(facts, args.published), sep="\n")
 
 
 def publish_sql(spark: SparkSession, args: Namespace) -> None:
@@ -181,6 +189,8 @@ _OPTIONS = {
     "job": {"choices": ("issues", "events", "kpis", "arrivals")},
     "--drops": {"required": True, "help": "folder with one YYYY-MM folder of files per period"},
     "--tables": {"required": True, "help": "folder of Parquet input and reference tables"},
+    "--reference": {"help": "folder of Parquet reference tables (default: apply only the rules that need none)"},
+    "--report": {"required": True, "help": "folder for the issues and the list of unreadable files"},
     "--store": {"required": True, "help": "root folder of the reporting store"},
     "--published": {"required": True, "help": "folder of published files"},
     "--root": {"required": True, "help": "folder for this streaming job's tables and progress"},
@@ -205,6 +215,7 @@ _OPTIONS = {
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str]] = {
     "show-config": (show_config, "--settings"),
     "plan": (plan, "--drops --periods --settings"),
+    "precheck": (precheck, "--drops --report --periods --reference --settings"),
     "refresh": (
         refresh_drops,
         "--drops --tables --store --published --periods --allow-missing --operator --model --settings",

@@ -1,12 +1,18 @@
 """Single steps of the refresh as jobs of their own. Each ``write_`` replaces its periods in a table and returns it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
-from tallyward.functions.sql import literal
-from tallyward.keys import PERIOD
+from tallyward.functions.sql import is_in, literal
+from tallyward.keys import PERIOD, periods_of
+from tallyward.operators.events import build_events, without_descriptions
+from tallyward.operators.validation import issue_log
+from tallyward.rules import ReferenceData
 from tallyward.runtime import scratch_folder, scratch_path, utc_now, written
+from tallyward.sinks.period_files import write_periods
 from tallyward.sources.feed_files import file_cells, file_manifest, stage_files, unreadable_files
 from tallyward.sources.large_csv import decode_files_of_any_size
 from tallyward.store import schemas
@@ -25,22 +31,44 @@ def write_staging_table(files: DataFrame, path: str, settings: Settings = DEFAUL
     """Stage all readable feed files, whether or not their periods are complete."""
     with scratch_folder(files.sparkSession, "staging") as scratch:
         staged = stage_files(decode_files_of_any_size(files, scratch, settings), settings)
-        return _replace_periods(staged, path, schemas.STAGED, rebalance=False)
+        return _replace_periods(staged, periods_of(files), path, schemas.STAGED, rebalance=False)
 
 
 def write_manifest(files: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every file, with the time of this load."""
     with scratch_folder(files.sparkSession, "manifest") as scratch:
-        manifest = file_manifest(decode_files_of_any_size(files, scratch, settings))
-        return _replace_periods(manifest.withColumn("loaded_at", F.expr(literal(utc_now()))), path, schemas.MANIFEST)
+        manifest = file_manifest(decode_files_of_any_size(files, scratch, settings, with_records=False))
+        timed = manifest.withColumn("loaded_at", F.expr(literal(utc_now())))
+        return _replace_periods(timed, periods_of(files), path, schemas.MANIFEST)
+
+
+def write_issue_log(issues: DataFrame, path: str, periods: Sequence[str]) -> DataFrame:
+    """Keep the issues of the checked ``periods`` with the time of logging. A period that is now clean is emptied."""
+    return _replace_periods(issues.withColumn("created_at", F.expr(literal(utc_now()))), periods, path, schemas.ISSUE)
+
 
+def precheck_files(
+    files: DataFrame,
+    report_dir: str,
+    periods: Sequence[str] | None = None,
+    reference: ReferenceData | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Log the issues that senders can fix before a refresh, for the given periods or all. No run is recorded.
 
-def write_issue_log(issues: DataFrame, path: str) -> DataFrame:
-    """Keep issues with the time at which they were logged."""
-    return _replace_periods(issues.withColumn("created_at", F.expr(literal(utc_now()))), path, schemas.ISSUE)
+    Their ``issues`` and ``unreadable_files`` are replaced under ``report_dir``, and all its issues are returned.
+    """
+    periods = periods_of(files) if periods is None else periods
+    with scratch_folder(files.sparkSession, "precheck") as scratch:
+        delivered = files.where(is_in(PERIOD, periods))
+        chunks = written(decode_files_of_any_size(delivered, scratch, settings), f"{scratch}/decoded")
+        write_periods(unreadable_files(chunks), f"{report_dir}/unreadable_files", periods, "json")
+        staged = written(stage_files(chunks, settings).drop("raw_payload_json"), f"{scratch}/staged")
+        issues = issue_log(staged, build_events(without_descriptions(staged), settings), reference, settings)
+        return write_issue_log(issues, f"{report_dir}/issues", periods)
 
 
-def _replace_periods(rows: DataFrame, path: str, ddl: str, rebalance: bool = True) -> DataFrame:
+def _replace_periods(rows: DataFrame, periods: Sequence[str], path: str, ddl: str, rebalance: bool = True) -> DataFrame:
     table = Table(rows.sparkSession, path, ddl, [PERIOD], rebalance)
-    table.replace_partitions(rows)
+    table.replace_periods(rows, periods)
     return table.read()

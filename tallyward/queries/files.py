@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.config import DEFAULTS
 from tallyward.functions.sql import is_in
-from tallyward.keys import PERIOD
+from tallyward.keys import PERIOD, SOURCE_FILE
+from tallyward.operators.validation import FINDING
 from tallyward.plans import intake
 from tallyward.runtime import scratch_path
 from tallyward.sources.drops import classify_files, plan_refresh
@@ -29,7 +30,7 @@ def xlsx_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_alias_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Which header of each file supplies each field, so that drifting or missing columns are seen."""
-    return header_mapping(decode_files(read_table(spark, folder, "feed_files")))
+    return header_mapping(decode_files(read_table(spark, folder, "feed_files"), with_records=False))
 
 
 def feed_file_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +44,12 @@ def source_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.drop("problem", "landed_at", "loaded_at")
 
 
+def drop_precheck(spark: SparkSession, folder: str) -> DataFrame:
+    """The issues in the dropped files that show without reference data, which senders can fix before a refresh."""
+    issues = intake.precheck_files(read_table(spark, folder, "feed_files"), scratch_path(spark, "precheck"))
+    return issues.select(PERIOD, *SOURCE_FILE, "row_identifier", *FINDING, "status")
+
+
 def _scan(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
     feeds = [feed.name for feed in DEFAULTS.feeds if feed.file_format == file_format]
     files = classify_files(read_table(spark, folder, "feed_files")).where(is_in("source_file_type", feeds))

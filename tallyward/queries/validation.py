@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.keys import ITEM, PERIOD, SOURCE_FILE, SOURCE_ROW
+from tallyward.keys import ITEM, PERIOD, SOURCE_FILE, SOURCE_ROW, periods_of
 from tallyward.operators import issue_reports, validation
 from tallyward.operators.validation import FINDING
 from tallyward.plans.intake import write_issue_log
@@ -59,7 +59,8 @@ def stale_backlog_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_issue_log(spark: SparkSession, folder: str) -> DataFrame:
     """The stored log of every violation of all 14 rules."""
-    stored = write_issue_log(Inputs(spark, folder).issues, scratch_path(spark, "issues"))
+    inputs = Inputs(spark, folder)
+    stored = write_issue_log(inputs.issues, scratch_path(spark, "issues"), periods_of(inputs.staged))
     return stored.select(PERIOD, *SOURCE_FILE, "row_identifier", *FINDING, "status")
 
 

@@ -1,39 +1,76 @@
 """Decode one CSV file inside a task.
 
 Spark's CSV source binds every file to one header by position, does not number rows and cannot refuse
-a single broken file, so each file is decoded on its own.
+a single broken file, so each file is decoded on its own. All its cells are found at once, in arrays.
+
+Records end at LF or CRLF; a CR alone is text, unless it is the file's last byte. A cell is quoted only
+if it starts with a quote; elsewhere a quote is an ordinary character.
 """
 
-import csv
-import io
-from collections.abc import Iterator
-from itertools import chain, pairwise
+import codecs
+import re
+
+import numpy as np
+import pyarrow as pa
 
 Record = list[str | None]
 
+_QUOTED = re.compile(rb'"(?<![^,\n]")(?:[^"]++|"")*+(?P<closing>")?')
+_QUOTE, _COMMA, _CR, _LF = b'",\r\n'
+
 
-def csv_records(content: bytes) -> Iterator[Record]:
-    """The header and then each record, as wide as the header, with None for empty and absent cells.
+def csv_table(content: bytes) -> tuple[list[str], pa.ListArray]:
+    """The header, and the records as lists as wide as the header, with null for empty and absent cells.
 
-    Raises ``ValueError`` for invalid UTF-8, an unclosed quote or a record longer than the header.
+    Raises ``ValueError`` for invalid UTF-8, no header, an unclosed quote or a record longer than the header.
     """
-    records = filter(None, _parsed(content))
-    header = next(records, None)
-    if header is None:
-        return
-    yield header
-    for number, cells in enumerate(records, 1):
-        if len(cells) > len(header):
-            raise ValueError(f"record {number} has {len(cells)} cells, but the header has {len(header)}")
-        yield [cell or None for cell in cells] + [None] * (len(header) - len(cells))
-
-
-def _parsed(content: bytes) -> Iterator[list[str]]:
-    csv.field_size_limit(2**31 - 1)
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    # An empty line is added at the end. It comes back as an empty record unless an open quote swallows it.
-    last = None
-    for cells, last in pairwise(chain([[]], csv.reader(chain(lines, ["\n"])))):
-        yield cells
-    if last:
+    content.decode()
+    content = content.removeprefix(codecs.BOM_UTF8) + b"\n"
+    data = np.frombuffer(content, np.uint8)
+    is_quoted, is_markup = _quoting(content)
+    if is_quoted[-1]:
         raise ValueError("a quoted cell is never closed")
+
+    ends_line, ends_cell = (data == _LF) & ~is_quoted, (data == _COMMA) & ~is_quoted
+    is_markup |= ends_line | ends_cell
+    is_markup[:-1] |= ends_line[1:] & (data[:-1] == _CR)
+    ends_cell[record_ends(data, is_quoted)] = True
+    cell_ends = np.flatnonzero(ends_cell)
+    last_cells = np.flatnonzero(ends_line[cell_ends])
+    if not len(last_cells):
+        raise ValueError("there is no header")
+    widths = np.diff(last_cells, prepend=-1)
+    if number := np.argmax(widths > widths[0]):
+        raise ValueError(f"record {number} has {widths[number]} cells, but the header has {widths[0]}")
+
+    # A short record repeats the end of its last cell, which makes the cells that it lacks empty.
+    grid = np.minimum((last_cells - widths + 1)[:, None] + np.arange(widths[0]), last_cells[:, None])
+    offsets = np.append(0, (cell_ends - np.searchsorted(np.flatnonzero(is_markup), cell_ends))[grid]).astype(np.int32)
+    buffers = np.packbits(np.diff(offsets) > 0, bitorder="little"), offsets, data[~is_markup]
+    cells = pa.Array.from_buffers(pa.string(), grid.size, list(map(pa.py_buffer, buffers)))
+    records = pa.ListArray.from_arrays(np.arange(0, grid.size + 1, widths[0], dtype=np.int32), cells)
+    return [name or "" for name in records[0].as_py()], records[1:]
+
+
+def record_ends(data: np.ndarray, is_quoted: np.ndarray) -> np.ndarray:
+    """The positions of the line feeds that end a record. Those of empty lines end none."""
+    ends = np.flatnonzero((data == _LF) & ~is_quoted)
+    return ends[np.diff(ends, prepend=-1) > 1 + (data[ends - 1] == _CR)]
+
+
+def quoted_bytes(content: bytes) -> np.ndarray:
+    """Which bytes of ``content``, which starts a record, lie in the quoted part of a cell."""
+    return _quoting(content)[0]
+
+
+def _quoting(content: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes are quoted, and which quotes are markup: all in a quoted part but the second of a doubled one."""
+    edges = np.fromiter((edge for match in _QUOTED.finditer(content) for edge in match.span()), np.int64)
+    toggles, is_markup = np.zeros(len(content) + 1, bool), np.zeros(len(content), bool)
+    if not len(edges):
+        return toggles[:-1], is_markup
+    toggles[edges] = True
+    is_quoted = np.logical_xor.accumulate(toggles[:-1])
+    quotes = np.flatnonzero((np.frombuffer(content, np.uint8) == _QUOTE) & is_quoted)
+    is_markup[edges[::2]] = is_markup[quotes[1::2]] = True
+    return is_quoted, is_markup

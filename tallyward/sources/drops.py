@@ -4,15 +4,20 @@ A table of files has ``file_id``, ``reporting_period``, ``source_file_name``, ``
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.sql import is_in, literal, record, rows_of, switch
-from tallyward.keys import PERIOD
-from tallyward.runtime import local_table
+from tallyward.keys import PERIOD, PERIOD_PATTERN
+from tallyward.runtime import local_table, locate
+
+# What a file source knows of a file without opening it. Filters on such columns prune the listing.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+LANDED_AT = "convert_timezone('UTC', CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ))"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PERIOD_FOLDERS = "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
@@ -21,33 +26,40 @@ _PERIOD_FOLDERS = "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
 def read_drop_folders(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """The files in ``root/YYYY-MM/`` as a table of files, or as a stream of them.
 
-    Content is read only by queries that use it. Spark does not list zero-byte files, and it refuses
-    to read more than 2 GB as one value; ``large_csv`` reads such files from their ``uri`` instead.
+    Content is read only by queries that use it, and only for the periods, names and sizes that they
+    ask for. Spark refuses to read more than 2 GB as one value; ``large_csv`` reads such files from their
+    ``uri`` instead. Empty files and those named with a leading dot or underscore are in the table,
+    without content, but not in the stream.
     """
-    reader = spark.readStream if streaming else spark.read
-    listed = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(f"{root}/{_PERIOD_FOLDERS}")
-    # Filters on a period taken from the file metadata prune the listing, so other months are never opened.
-    return listed.selectExpr(
-        "xxhash64(path) AS file_id",
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    # A stream over a glob pattern delivers files twice when a name beside them holds glob characters.
+    listed = reader.load(root, recursiveFileLookup=True) if streaming else reader.load(f"{root}/{_PERIOD_FOLDERS}")
+    files = listed.selectExpr(
         f"split_part(_metadata.file_path, '/', -2) AS {PERIOD}",
-        "split_part(path, '/', -1) AS source_file_name",
-        "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS landed_at",
-        "length AS byte_count",
+        f"{FILE_NAME} AS source_file_name",
+        f"{LANDED_AT} AS landed_at",
+        "_metadata.file_size AS byte_count",
         "_metadata.file_path AS uri",
         "content",
     )
+    if streaming:
+        file_system, location = locate(spark, root)
+        below_root = f"^[^/]*(//[^/]*)?+(/[^/]+){{{file_system.makeQualified(location).depth()}}}"
+        files = files.where(F.col("uri").rlike(f"{below_root}/{PERIOD_PATTERN}/[^/]+$"))
+    elif overlooked := list(_overlooked_files(spark, root)):
+        files = files.union(local_table(spark, overlooked, files.schema.toNullable().toDDL()))
+    return files.selectExpr("xxhash64(uri) AS file_id", "*")
 
 
 def classify_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``byte_count`` and ``source_file_type``, which is null for strays and zero-byte files."""
+    """Add ``byte_count`` and ``source_file_type``, which is null for strays, hidden and zero-byte files."""
     size = "byte_count" if "byte_count" in files.columns else "CAST(length(content) AS BIGINT)"
     matches = " ".join(
         f"WHEN source_file_name RLIKE {literal(_whole_name(feed.pattern))} THEN {literal(feed.name)}"
         for feed in settings.feeds
     )
-    return files.withColumns(
-        {"byte_count": F.expr(size), "source_file_type": F.expr(f"CASE WHEN {size} = 0 THEN NULL {matches} END")}
-    )
+    feed = f"CASE WHEN {size} = 0 OR left(source_file_name, 1) IN ('.', '_') THEN NULL {matches} END"
+    return files.withColumns({"byte_count": F.expr(size), "source_file_type": F.expr(feed)})
 
 
 def plan_refresh(files: DataFrame, periods: Sequence[str] | None = None, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,5 +87,21 @@ def plan_refresh(files: DataFrame, periods: Sequence[str] | None = None, setting
     return found.groupBy(PERIOD).agg(F.expr(rows_of(summaries)))
 
 
+def _overlooked_files(spark: SparkSession, root: str) -> Iterator[dict]:
+    """The files that Spark's file sources pass over. Folders are listed one at a time, and only these are kept."""
+    file_system, folders = locate(spark, f"{root}/{_PERIOD_FOLDERS}")
+    for folder in file_system.globStatus(folders):
+        for file in file_system.listStatus(folder.getPath()):
+            name = file.getPath().getName()
+            if (name.startswith((".", "_")) or not file.getLen()) and file.isFile():
+                yield {
+                    PERIOD: folder.getPath().getName(),
+                    "source_file_name": name,
+                    "landed_at": datetime.fromtimestamp(file.getModificationTime() / 1000, UTC).replace(tzinfo=None),
+                    "byte_count": file.getLen(),
+                    "uri": file.getPath().toUri().toString(),
+                }
+
+
 def _whole_name(pattern: str) -> str:
     return "(?s)^" + ".*".join(map(re.escape, pattern.split("*"))) + r"\z"

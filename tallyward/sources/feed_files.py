@@ -18,7 +18,7 @@ from tallyward.functions.sql import Sql, is_in, literal, record, rows_of, switch
 from tallyward.keys import PERIOD, SOURCE_FILE
 from tallyward.operators.staging import LINEAGE, clean_fields
 from tallyward.runtime import map_batches, spread
-from tallyward.sources.csv_file import csv_records
+from tallyward.sources.csv_file import csv_table
 from tallyward.sources.drops import classify_files
 from tallyward.sources.workbook import workbook_records
 
@@ -30,21 +30,21 @@ _CHUNK_SCHEMA = """file_id bigint, reporting_period string, source_file_type str
     landed_at timestamp_ntz, byte_count bigint, file_state string, problem string, row_count bigint,
     headers array<string>, rows_before bigint, records array<array<string>>"""
 _RECORDS = pa.list_(pa.string())
-_DECODERS = {"csv": csv_records, "xlsx": workbook_records}
 
 
-def decode_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def decode_files(files: DataFrame, settings: Settings = DEFAULTS, with_records: bool = True) -> DataFrame:
     """Decode files in parallel into chunks of records; every file gives at least one chunk.
 
     A file is ``loaded``, ``ignored`` (no feed file) or ``unreadable``. An unreadable file gives no
-    records at all, names its ``problem`` and does not disturb the others.
+    records at all, names its ``problem`` and does not disturb the others. Without ``with_records``
+    files are only checked and counted, and each gives one empty chunk.
     """
     formats = switch("source_file_type", {feed.name: literal(feed.file_format) for feed in settings.feeds})
     to_decode = classify_files(spread(files, "file_id"), settings).selectExpr(
         *_FILE_COLUMNS, f"{formats} AS file_format", "IF(source_file_type IS NULL, NULL, content) AS content"
     )
     schema = StructType.fromDDL(_CHUNK_SCHEMA)
-    return map_batches(to_decode, partial(_decode_batches, to_arrow_schema(schema)), schema)
+    return map_batches(to_decode, partial(_decode_batches, to_arrow_schema(schema), with_records), schema)
 
 
 def file_manifest(chunks: DataFrame) -> DataFrame:
@@ -116,41 +116,46 @@ def _column_num(field: str, settings: Settings) -> Sql:
     return f"CAST({switch('source_file_type', by_feed)} AS INT)"
 
 
-def _decode_batches(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    schema: pa.Schema, with_records: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Gather the chunks of small files, so that a batch on its way back to Spark is worth its overhead."""
-    pending, pending_rows = [], 0
+    described, chunked, pending_rows = [], [], 0
     for batch in batches:
         for file in batch.to_pylist():
-            for chunk in _decode(file.pop("file_format"), file.pop("content")):
-                pending.append(file | chunk)
-                pending_rows += len(chunk["records"]) + 1
+            outcome, records = _decode(file.pop("file_format"), file.pop("content"))
+            sent = len(records) if with_records else 0
+            for starts in batched(range(0, sent or 1, RECORDS_PER_CHUNK), _RECORDS_PER_BATCH // RECORDS_PER_CHUNK):
+                end = min(starts[-1] + RECORDS_PER_CHUNK, sent)
+                described += [file | outcome | {"rows_before": start} for start in starts]
+                chunked.append(pa.ListArray.from_arrays([*starts, end], records))
+                pending_rows += end - starts[0] + 1
                 if pending_rows >= _RECORDS_PER_BATCH:
-                    yield _as_batch(pending, schema)
-                    pending, pending_rows = [], 0
-    if pending:
-        yield _as_batch(pending, schema)
+                    yield _as_batch(described, chunked, schema)
+                    described, chunked, pending_rows = [], [], 0
+    if described:
+        yield _as_batch(described, chunked, schema)
 
 
-def _decode(file_format: str | None, content: bytes | None) -> list[dict]:
-    """A file's chunks. They wait in compact Arrow form until its end shows that all of it is readable."""
-    no_records = pa.array([], _RECORDS)
+def _decode(file_format: str | None, content: bytes | None) -> tuple[dict, pa.Array]:
+    """What became of a file, and its records."""
     if file_format is None:
-        return [{"file_state": "ignored", "rows_before": 0, "records": no_records}]
+        return {"file_state": "ignored"}, pa.array([], _RECORDS)
     try:
-        records = _DECODERS[file_format](content)
-        if (headers := next(records, None)) is None:
-            raise ValueError("there is no header")
-        pieces = [pa.array(piece, _RECORDS) for piece in batched(records, RECORDS_PER_CHUNK)]
+        headers, records = csv_table(content) if file_format == "csv" else _workbook_table(content)
     except ValueError as error:
-        return [{"file_state": "unreadable", "problem": str(error), "rows_before": 0, "records": no_records}]
-    loaded = {"file_state": "loaded", "headers": headers, "row_count": sum(map(len, pieces))}
-    return [
-        {**loaded, "rows_before": index * RECORDS_PER_CHUNK, "records": piece}
-        for index, piece in enumerate(pieces or [no_records])
-    ]
+        return {"file_state": "unreadable", "problem": str(error)}, pa.array([], _RECORDS)
+    return {"file_state": "loaded", "headers": headers, "row_count": len(records)}, records
+
+
+def _workbook_table(content: bytes) -> tuple[list[str], pa.Array]:
+    records = workbook_records(content)
+    if (headers := next(records, None)) is None:
+        raise ValueError("there is no header")
+    pieces = [pa.array(piece, _RECORDS) for piece in batched(records, _RECORDS_PER_BATCH)]
+    return headers, pa.concat_arrays(pieces or [pa.array([], _RECORDS)])
 
 
-def _as_batch(chunks: list[dict], schema: pa.Schema) -> pa.RecordBatch:
-    described = [pa.array([chunk.get(field.name) for chunk in chunks], field.type) for field in list(schema)[:-1]]
-    records = [pa.ListArray.from_arrays([0, len(chunk["records"])], chunk["records"]) for chunk in chunks]
-    return pa.record_batch([*described, pa.concat_arrays(records)], schema=schema)
+def _as_batch(described: list[dict], chunked: list[pa.Array], schema: pa.Schema) -> pa.RecordBatch:
+    columns = [pa.array([chunk.get(field.name) for chunk in described], field.type) for field in list(schema)[:-1]]
+    return pa.record_batch([*columns, pa.concat_arrays(chunked)], schema=schema)

@@ -1,112 +1,131 @@
 """Decode dropped CSV files of any size in parallel, by cutting them into pieces of whole records.
 
-Spark's text source splits a file at line ends, but a line end may lie inside a quoted cell. A first
-pass therefore sums up each split twice, as if it began outside and inside quotes. Chaining those
-summaries tells how each split really begins, and a second pass deals its lines out to pieces.
+Spark's text source splits a file at line ends, but a line end may lie inside a quoted cell. Lines are
+therefore kept in bundles, each summed up twice: as if it began outside and inside quotes. Chaining those
+summaries tells how each bundle really begins, and it is then cut at its record ends. Quotes and record
+ends are found by the code that decodes small files, so the size of a file cannot change its rows.
 """
 
+import codecs
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby, starmap
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
-from tallyward.functions.sql import Sql, is_in, is_one_of, record, rows_of
+from tallyward.functions.sql import Sql, is_one_of, literal
 from tallyward.keys import PERIOD
 from tallyward.operators.joins import lookup
-from tallyward.runtime import map_batches, materialize, written
-from tallyward.sources.drops import classify_files
+from tallyward.runtime import map_batches, written
+from tallyward.sources.csv_file import quoted_bytes, record_ends
+from tallyward.sources.drops import FILE_NAME, LANDED_AT, classify_files
 from tallyward.sources.feed_files import decode_files
 
-LARGE_FILE_BYTES = 256 * 2**20
+LARGE_FILE_BYTES = 32 * 2**20
 RECORDS_PER_PIECE = 2_048
-# A cell is quoted only if it starts with a quote; elsewhere a quote is an ordinary character.
-_CELL = rb'(?:"(?:[^"]++|"")*+"[^,]*+|[^,"][^,]*+)?+'
-_CLOSED_LINE = re.compile(_CELL + rb"(?:," + _CELL + rb")*+")
-_EMPTY_LINE = re.compile(rb"(\xef\xbb\xbf)?\r?")
+_BUNDLE_BYTES = 2**20
+_BUNDLE = ["uri", "split", "bundle"]
+_BUNDLE_SCHEMA = "uri string, split bigint, bundle bigint"
 
 
 def decode_files_of_any_size(
-    files: DataFrame, scratch: str, settings: Settings = DEFAULTS, large_file_bytes: int = LARGE_FILE_BYTES
+    files: DataFrame,
+    scratch: str,
+    settings: Settings = DEFAULTS,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+    with_records: bool = True,
 ) -> DataFrame:
     """Like ``decode_files``, but large CSV files that have a ``uri`` are read from there by many tasks.
 
     The result reads working tables in the ``scratch`` folder.
     """
     if "uri" not in files.columns:
-        return decode_files(files, settings)
+        return decode_files(files, settings, with_records)
+    is_cut = f"{_is_too_large(settings, large_file_bytes)} AND source_file_type IS NOT NULL"
+    whole = classify_files(without_large_contents(files, settings, large_file_bytes), settings).where(f"NOT ({is_cut})")
+    chunks = decode_files(whole, settings, with_records)
+    large = classify_files(files, settings).drop("content").where(is_cut)
+    if (lines := _lines(large, settings, large_file_bytes)) is None:
+        return chunks
+    summaries = "ends_quoted array<boolean>, record_count array<bigint>"
+    bundles = map_batches(lines, _bundle_lines, f"{_BUNDLE_SCHEMA}, content binary, {summaries}")
+    pieces = _as_files(written(_cut(written(bundles, f"{scratch}/bundles")), f"{scratch}/pieces"), large)
+    parts = written(decode_files(pieces, settings, with_records), f"{scratch}/parts")
+    return chunks.unionByName(_rejoined(parts, large))
+
+
+def without_large_contents(
+    files: DataFrame, settings: Settings = DEFAULTS, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """The same table or stream of files, but those that are read from their ``uri`` are never opened as one value."""
+    if "uri" not in files.columns:
+        return files
+    classified, is_too_large = classify_files(files, settings), _is_too_large(settings, large_file_bytes)
+    unopened = classified.where(is_too_large).withColumn("content", F.lit(None).cast("binary"))
+    return classified.where(f"NOT ({is_too_large})").union(unopened).select(*files.columns)
+
+
+def _is_too_large(settings: Settings, large_file_bytes: int) -> Sql:
     workbooks = is_one_of("source_file_type", [feed.name for feed in settings.feeds if feed.file_format != "csv"])
-    listed = classify_files(files, settings).drop("content")
-    large = listed.where(f"byte_count > {large_file_bytes} AND NOT {workbooks}")
-    # A small part of the listing that Spark already holds.
-    feed_by_uri = dict(large.select("uri", "source_file_type").collect())
-    if not feed_by_uri:
-        return decode_files(files, settings)
-
-    whole = files.where(f"NOT {is_in('uri', feed_by_uri)}")
-    strays = large.where("source_file_type IS NULL").drop("source_file_type")
-    chunks = decode_files(whole.unionByName(strays, allowMissingColumns=True), settings)
-    if uris := [uri for uri, feed in feed_by_uri.items() if feed]:
-        pieces = _as_files(written(_cut(files.sparkSession, uris), f"{scratch}/pieces"), large)
-        chunks = chunks.unionByName(_rejoined(written(decode_files(pieces, settings), f"{scratch}/parts"), large))
-    return chunks
-
-
-def _cut(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Each file's header as piece -1, and its data records as pieces numbered from 0."""
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS split", "CAST(value AS BINARY) AS line"
+    return f"byte_count > {large_file_bytes} AND NOT {workbooks}"
+
+
+def _lines(large: DataFrame, settings: Settings, large_file_bytes: int) -> DataFrame | None:
+    """The lines of the ``large`` files, if there are any. Only their folders, one per period, are collected."""
+    folder = F.expr("regexp_replace(uri, '/[^/]*$', '') AS folder")
+    earliest = dict(large.groupBy(folder).agg(F.min("landed_at")).collect())
+    if not earliest:
+        return None
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in earliest]
+    lines = large.sparkSession.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split",
+        f"{FILE_NAME} AS source_file_name",
+        "_metadata.file_size AS byte_count",
+        f"{LANDED_AT} AS landed_at",
+        "CAST(value AS BINARY) AS line",
     )
-    beginnings = materialize(_split_beginnings(lines))
-    # One row per task of the scan. Unlike a shuffle, a broadcast leaves the lines in their order.
-    placed = lines.join(F.broadcast(beginnings), ["uri", "split"], "left")
+    # These filters read file metadata alone, so they prune the listing.
+    is_new_feed_file = f"source_file_type IS NOT NULL AND landed_at >= {literal(min(earliest.values()))}"
+    chosen = classify_files(lines, settings).where(_is_too_large(settings, large_file_bytes)).where(is_new_feed_file)
+    return chosen.select("uri", "split", "line")
+
+
+def _cut(bundles: DataFrame) -> DataFrame:
+    """Each file's header as piece -1, and its data records as pieces numbered from 0."""
+    chained = f"{_BUNDLE_SCHEMA}, quoted boolean, records bigint, never_closed boolean"
+    beginnings = bundles.drop("content").groupBy("uri").applyInArrow(_chain_summaries, chained)
+    placed = bundles.join(beginnings.where("NOT never_closed"), _BUNDLE)
     fragments = map_batches(
-        placed.where("never_closed IS NOT TRUE").select("uri", "split", "quoted", "records", "line"),
-        partial(_deal_lines, RECORDS_PER_PIECE),
-        "uri string, split bigint, piece bigint, content binary",
+        placed.select(*_BUNDLE, "quoted", "records", "content"),
+        partial(_cut_bundles, RECORDS_PER_PIECE),
+        f"{_BUNDLE_SCHEMA}, piece bigint, content binary",
     )
-    in_order = "sort_array(collect_list(struct(split, content))).content"
+    in_order = "sort_array(collect_list(struct(split, bundle, content))).content"
     pieces = fragments.groupBy("uri", "piece").agg(
         F.expr(f"aggregate({in_order}, X'', (piece, fragment) -> concat(piece, fragment)) AS content")
     )
     # An open quote would make the rest of its file one piece. The quote alone gets the file refused just as well.
-    unclosed = beginnings.where("never_closed AND split = 0").select("uri", F.lit(-1), F.lit(b'"'))
-    return pieces.union(unclosed)
-
-
-def _split_beginnings(lines: DataFrame) -> DataFrame:
-    """For each split: whether it begins ``quoted``, after how many ``records``, and whether its file ends quoted."""
-
-    def state_after(splits: Sql) -> Sql:
-        return f"""aggregate({splits}, {record(quoted="false", records="0L")}, (state, outcomes) -> named_struct(
-            'quoted', outcomes[int(state.quoted)].quoted,
-            'records', outcomes[int(state.quoted)].records + state.records))"""
-
-    summaries = map_batches(
-        lines, _summarize_splits, "uri string, split bigint, outcomes array<struct<quoted: boolean, records: bigint>>"
-    )
-    from_the_start = "PARTITION BY uri ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING"
-    return summaries.selectExpr(
-        "uri",
-        "split",
-        f"collect_list(outcomes) OVER ({from_the_start} AND 1 PRECEDING) AS earlier",
-        f"collect_list(outcomes) OVER ({from_the_start} AND UNBOUNDED FOLLOWING) AS whole",
-    ).selectExpr("uri", "split", rows_of([state_after("earlier")]), f"{state_after('whole')}.quoted AS never_closed")
+    return pieces.union(beginnings.where("never_closed").select("uri", F.lit(-1), F.lit(b'"')).distinct())
 
 
 def _as_files(pieces: DataFrame, files: DataFrame) -> DataFrame:
     """Make each piece a CSV file of its own, with its number as ``file_id``."""
-    # One row per large file.
-    headers = F.broadcast(pieces.where("piece = -1").selectExpr("uri", "content AS header").join(files, "uri"))
-    return pieces.join(headers, "uri").withColumns(
-        {"file_id": F.col("piece"), "content": F.expr("IF(piece = -1, header, concat(header, content))")}
+    # The text source has dropped the file's byte-order mark. With a new one, decoding will not drop a second.
+    header = F.concat(F.lit(codecs.BOM_UTF8), "content").alias("header")
+    headers = pieces.where("piece = -1").select("uri", header).join(files, "uri", "right")
+    bodies = lookup(pieces.where("piece >= 0"), headers, ["uri"], spread_by=["piece"], how="inner")
+    heads = headers.withColumns({"piece": F.lit(-1), "content": F.lit(b"")})
+    return bodies.unionByName(heads).withColumns(
+        {"file_id": F.col("piece"), "content": F.expr("concat(coalesce(header, X''), content)")}
     )
 
 
@@ -133,46 +152,48 @@ def _rejoined(parts: DataFrame, files: DataFrame) -> DataFrame:
     }
     return (
         lookup(chunks, of_files, [*file, "piece"], spread_by=["rows_before"])
-        .where("IF(file_problem IS NULL AND file_rows > 0, size(records) > 0, piece = -1 AND rows_before = 0)")
+        .where("IF(file_problem IS NULL AND file_rows > 0, row_count > 0, piece = -1 AND rows_before = 0)")
         .selectExpr(*(f"{changes.get(name, name)} AS {name}" for name in parts.columns))
     )
 
 
-def _lines_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[bytes]]]:
-    """Runs of lines, which are the last column, with the values that they share in the other columns."""
-    columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
-    rows = chain.from_iterable(starmap(zip, columns))
-    for split, lines in groupby(rows, itemgetter(slice(-1))):
-        yield split, map(itemgetter(-1), lines)
-
-
-def _after(line: bytes, quoted: bool, records: int) -> tuple[bool, int]:
-    """Whether a quoted cell is open after ``line``, and how many records have begun."""
-    records += not quoted and not _EMPTY_LINE.fullmatch(line)
-    if b'"' in line:
-        quoted = not _CLOSED_LINE.fullmatch(b'"' + line if quoted else line)
-    return quoted, records
-
-
-def _summarize_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (uri, split), lines in _lines_by_split(batches):
-        from_outside, from_inside = (False, 0), (True, 0)
-        for line in lines:
-            from_outside, from_inside = _after(line, *from_outside), _after(line, *from_inside)
-        outcomes = [{"quoted": quoted, "records": records} for quoted, records in (from_outside, from_inside)]
-        yield pa.record_batch({"uri": [uri], "split": [split], "outcomes": [outcomes]})
-
-
-def _deal_lines(records_per_piece: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (uri, split, quoted, records), lines in _lines_by_split(batches):
-        if quoted is None:
-            raise RuntimeError(f"{uri} was split differently when it was read again.")
-        for piece, dealt in groupby(_with_pieces(lines, quoted, records, records_per_piece), itemgetter(0)):
-            content = b"".join(line + b"\n" for _, line in dealt)
-            yield pa.record_batch({"uri": [uri], "split": [split], "piece": [piece], "content": [content]})
-
-
-def _with_pieces(lines: Iterator[bytes], quoted: bool, records: int, size: int) -> Iterator[tuple[int, bytes]]:
-    for line in lines:
-        quoted, records = _after(line, quoted, records)
-        yield max((records - 2) // size, -1), line
+def _record_ends(lines: bytes, quoted: bool) -> tuple[np.ndarray, bool]:
+    """Where records end in whole ``lines`` that begin inside a ``quoted`` cell or not, and whether one is left open."""
+    opened = b'"' * quoted + lines
+    is_quoted = quoted_bytes(opened)
+    return record_ends(np.frombuffer(opened, np.uint8), is_quoted) + 1 - quoted, bool(is_quoted[-1])
+
+
+def _bundle_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = 0
+    for batch in batches:
+        stretches = np.cumsum(pc.binary_length(batch["line"]).to_numpy(), dtype=np.int64) // _BUNDLE_BYTES
+        rows = zip(stretches.tolist(), *(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        for (_, uri, split), lines in groupby(rows, itemgetter(0, 1, 2)):
+            content, number = b"\n".join([*map(itemgetter(3), lines), b""]), number + 1
+            ends, ends_quoted = zip(_record_ends(content, False), _record_ends(content, True))
+            bundle = {"uri": uri, "split": split, "bundle": number, "content": content}
+            yield pa.RecordBatch.from_pylist([bundle | {"ends_quoted": ends_quoted, "record_count": [*map(len, ends)]}])
+
+
+def _chain_summaries(bundles: pa.Table) -> pa.Table:
+    """For each bundle of a file: whether it begins ``quoted``, after how many ``records``, and how the file ends."""
+    bundles = bundles.sort_by([("split", "ascending"), ("bundle", "ascending")])
+    quoted, records = [False], [0]
+    for ends_quoted, record_count in zip(bundles["ends_quoted"].to_pylist(), bundles["record_count"].to_pylist()):
+        records.append(records[-1] + record_count[quoted[-1]])
+        quoted.append(ends_quoted[quoted[-1]])
+    states = {"quoted": quoted[:-1], "records": records[:-1], "never_closed": quoted[-1:] * len(bundles)}
+    return pa.table({name: bundles[name] for name in _BUNDLE} | states)
+
+
+def _cut_bundles(records_per_piece: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for bundle in batch.to_pylist():
+            content, before = bundle.pop("content"), bundle.pop("records")
+            ends, _ = _record_ends(content, bundle.pop("quoted"))
+            cuts = pairwise([0, *ends[-before % records_per_piece :: records_per_piece], len(content)])
+            numbered = enumerate(cuts, (before - 1) // records_per_piece)
+            yield pa.RecordBatch.from_pylist(
+                [bundle | {"piece": piece, "content": content[start:end]} for piece, (start, end) in numbered]
+            )

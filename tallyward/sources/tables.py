@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.config import STANDARD_FEEDS
 from tallyward.rules import ReferenceData
 
+# A stream that has fallen behind catches up in batches of this size, so a failure never costs more than one.
+BYTES_PER_BATCH = 2**38
+
 _LINEAGE = "reporting_period string, source_file_name string, source_row_num bigint, landed_at timestamp_ntz"
 
 SCHEMAS = {
@@ -28,7 +31,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str, streaming: bool = False) -> DataFrame:
     """One input table, or the stream of files landing in it. Its schema is declared, so no job runs to infer it."""
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH) if streaming else spark.read
     return reader.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

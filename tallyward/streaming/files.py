@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.sql import literal
 from tallyward.keys import PERIOD
-from tallyward.runtime import concurrently, materialize, utc_now
-from tallyward.sources.feed_files import decode_files, file_manifest, stage_files
+from tallyward.runtime import concurrently, materialize, scratch_folder, utc_now
+from tallyward.sources.feed_files import file_manifest, stage_files
+from tallyward.sources.large_csv import LARGE_FILE_BYTES, decode_files_of_any_size, without_large_contents
 from tallyward.store import schemas
 from tallyward.store.table import Table
 from tallyward.streaming.job import StreamJob, in_batch
@@ -15,18 +16,26 @@ from tallyward.streaming.job import StreamJob, in_batch
 class FileIngest(StreamJob):
     """Reads a stream of files, such as ``read_drop_folders(spark, root, streaming=True)``.
 
-    Each batch has partitions of its own, which a repeat replaces.
+    Each batch has partitions of its own, which a repeat replaces. Files are decoded as in a refresh,
+    those above ``large_file_bytes`` by many tasks.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, settings: Settings = DEFAULTS, large_file_bytes: int = LARGE_FILE_BYTES
+    ) -> None:
         super().__init__(spark, root, settings)
+        self.large_file_bytes = large_file_bytes
         self.staged = Table(
             spark, f"{root}/staged", f"{schemas.STAGED}, batch_id bigint", [PERIOD, "batch_id"], rebalance=False
         )
         self.manifest = Table(spark, f"{root}/manifest", f"{schemas.MANIFEST}, batch_id bigint", ["batch_id"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return without_large_contents(stream, self.settings, self.large_file_bytes)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        chunks = materialize(decode_files(batch, self.settings))
+        with scratch_folder(self.spark, "ingest") as scratch:
+            chunks = materialize(decode_files_of_any_size(batch, scratch, self.settings, self.large_file_bytes))
         manifest = file_manifest(chunks).selectExpr("*", f"{literal(utc_now())} AS loaded_at")
         concurrently(
             self.spark,

@@ -1,10 +1,12 @@
 """The per-file decoders. The broken files here are damaged on purpose."""
 
+import csv
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyward.sources.csv_file import csv_records
+from tallyward.sources.csv_file import csv_table
 from tallyward.sources.workbook import workbook_records
 from tests.builders import csv_bytes, workbook_bytes, workbook_from_xml
 
@@ -13,6 +15,36 @@ ROWS = st.lists(st.lists(CELLS, min_size=3, max_size=3), max_size=6)
 HEADER = ["a", " b", "c,d"]
 
 
+def csv_records(content):
+    header, records = csv_table(content)
+    return [header, *records.to_pylist()]
+
+
+def read_record_by_record(text):
+    """The same grammar by way of the standard library, with lone CRs hidden from it. None if unreadable."""
+    shielded = (text.removeprefix("\N{BOM}") + "\n").replace("\r", "§").replace("§\n", "\r\n")
+    *records, last = filter(None, csv.reader(f"{line}\n" for line in f"{shielded}END".split("\n")))
+    if last != ["END"] or not records or max(map(len, records)) > len(records[0]):
+        return None
+    header, *rows = ([cell.replace("§", "\r") for cell in cells] for cells in records)
+    return [header, *([cell or None for cell in row] + [None] * (len(header) - len(row)) for row in rows)]
+
+
+@settings(database=None, deadline=None, max_examples=1_000)
+@given(st.sampled_from(["", "a,b,c\n"]), st.text('aé,,""\r\n\n\N{BOM}', max_size=25))
+def test_any_text_decodes_as_it_does_record_by_record(start, rest):
+    try:
+        found = csv_records((start + rest).encode())
+    except ValueError:
+        found = None
+    assert found == read_record_by_record(start + rest)
+
+
+def test_a_lone_carriage_return_is_text():
+    content = b'a,b\n1,Suite 4\rMain St\n\r"x,y\r\r\n'
+    assert csv_records(content) == [["a", "b"], ["1", "Suite 4\rMain St"], ['\r"x', "y\r"]]
+
+
 @settings(database=None, deadline=None)
 @given(ROWS, st.sampled_from(["\n", "\r\n"]))
 def test_csv_reads_back_what_was_written(rows, line_end):

@@ -3,10 +3,13 @@
 import random
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
 from tallyward.sources import large_csv
 from tallyward.sources.drops import read_drop_folders
 from tallyward.sources.feed_files import decode_files, file_cells, file_manifest
+from tallyward.streaming.files import FileIngest
 from tests.builders import csv_bytes, session_settings, values, workbook_bytes
 from tests.comparison import assert_same_rows
 
@@ -34,10 +37,45 @@ def drops(tmp_path):
     return str(tmp_path / "drops")
 
 
-def test_splitting_changes_nothing_and_reads_no_large_file_whole(spark, drops, tmp_path, monkeypatch):
-    def manifest_and_cells(chunks):
-        return file_manifest(chunks).drop("problem").toArrow(), file_cells(chunks).toArrow()
+def manifest_and_cells(chunks):
+    return file_manifest(chunks).drop("problem").toArrow(), file_cells(chunks).toArrow()
+
+
+@settings(database=None, deadline=None, max_examples=2, phases=[Phase.generate])
+@given(st.randoms(use_true_random=True))
+def test_any_bytes_give_the_same_rows_and_states_at_every_threshold(spark, tmp_path_factory, chance):
+    root = tmp_path_factory.mktemp("any")
+    (root / "2025-01").mkdir()
+    parts = [b"a", b"a", b",", b'"', b'""', b"\r", b"\n", b"\n", b"\r\n", "\N{BOM}".encode()]
+    for number in range(60):
+        start = b"".join(chance.choices(parts[5:], k=chance.randrange(4))) + chance.choice([b"", b"a,b,c,d,e,f"])
+        content = start + b"".join(chance.choices(parts, k=chance.randrange(1, 2 + number)))
+        (root / "2025-01" / f"provider_roster_{number}.csv").write_bytes(content)
+    files = read_drop_folders(spark, str(root))
+    expected = manifest_and_cells(decode_files(files))
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(large_csv, "RECORDS_PER_PIECE", chance.randint(1, 3))
+        patched.setattr(large_csv, "_BUNDLE_BYTES", chance.randint(1, 12))
+        for threshold in (0, chance.randrange(1, 60)):
+            chunks = large_csv.decode_files_of_any_size(files, f"{root}/{threshold}", large_file_bytes=threshold)
+            for actual, wanted in zip(manifest_and_cells(chunks), expected):
+                assert_same_rows(actual, wanted)
 
+
+def test_the_stream_and_the_counting_pass_read_no_large_file_whole(spark, drops, tmp_path):
+    files, columns = read_drop_folders(spark, drops), ("source_file_name", "file_state", "row_count")
+    expected = values(file_manifest(decode_files(files)), *columns)
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "2999"}):
+        job = FileIngest(spark, str(tmp_path / "job"), large_file_bytes=100)
+        job.start(read_drop_folders(spark, drops, streaming=True)).awaitTermination()
+        counted = large_csv.decode_files_of_any_size(files, str(tmp_path), large_file_bytes=100, with_records=False)
+        assert values(job.manifest.read(), *columns) == values(file_manifest(counted), *columns) == expected
+        assert file_cells(counted).isEmpty()
+    assert job.staged.read().count() == sum(row_count or 0 for *_, row_count in expected)
+
+
+def test_splitting_changes_nothing_and_reads_no_large_file_whole(spark, drops, tmp_path, monkeypatch):
     whole = decode_files(read_drop_folders(spark, drops))
     assert values(file_manifest(whole), "file_state") == ["ignored"] + ["loaded"] * 5 + ["unreadable"] * 4
     expected = manifest_and_cells(whole)
