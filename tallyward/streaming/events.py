@@ -8,9 +8,9 @@ from tallyward.functions.sql import is_in
 from tallyward.keys import ITEM, PERIOD, periods_of
 from tallyward.operators.dimensions import keyed_snapshots
 from tallyward.operators.events import best_candidates, candidates, merge_winners, with_flags
-from tallyward.operators.joins import join_on
 from tallyward.operators.kpis import kpi_snapshots
 from tallyward.operators.series import with_variance
+from tallyward.runtime import cached
 from tallyward.store import schemas
 from tallyward.store.table import KeyedTable, Table
 from tallyward.streaming.job import StreamJob, in_batch
@@ -21,10 +21,13 @@ _KEY = (*ITEM, PERIOD)
 class EventUpsert(StreamJob):
     """Reads a stream of staged rows and rewrites only the events that a batch touches.
 
-    The winner among earlier winners and new rows is the winner among all rows. Keeping each batch's
-    winners, also for items not on the roster yet, thus makes the order of arrival irrelevant.
+    The winner among earlier winners and new rows is the winner among all rows. Spark's state store keeps
+    each item's winners, also for items not on the roster yet, so the order of arrival is irrelevant and
+    a batch looks up its own items only. No stored table is read.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, root, settings)
         self._events = KeyedTable(
@@ -35,21 +38,10 @@ class EventUpsert(StreamJob):
         return self._events.current(without=["batch_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return candidates(stream)
+        return best_candidates(candidates(stream))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert_events(batch, batch_id)
-
-    def upsert_events(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """Update the touched events and return their periods."""
-        arrived = in_batch(best_candidates(batch), batch_id)
-        winners = Table(self.spark, f"{self.root}/winners", arrived.schema.toNullable().toDDL(), [PERIOD, "batch_id"])
-        winners.replace_partitions(arrived)
-        touched = winners.read(batch_id=[batch_id]).select(*_KEY)
-        periods = periods_of(touched)
-        rivals = join_on(winners.read(reporting_period=periods), touched, _KEY, "left_semi", match_nulls=True)
-        self._events.upsert(in_batch(with_flags(merge_winners(best_candidates(rivals)), self.settings), batch_id))
-        return periods
+        self._events.upsert(in_batch(with_flags(merge_winners(batch), self.settings), batch_id))
 
 
 class KpiMaintenance(EventUpsert):
@@ -67,7 +59,10 @@ class KpiMaintenance(EventUpsert):
         return _newest_versions(self._snapshots.read())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not (periods := self.upsert_events(batch, batch_id)):
+        with cached(batch) as winners:
+            super().process(winners, batch_id)
+            periods = periods_of(winners.where("roster IS NOT NULL"))
+        if not periods:
             return
         events = self._events.current(without=["provider_name", "specialty_name"], reporting_period=periods)
         restated = kpi_snapshots(events)

@@ -6,71 +6,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
-from tallyward.keys import PERIOD, periods_of
+from tallyward.keys import PERIOD
 from tallyward.operators import validation
 from tallyward.operators.joins import join_on
 from tallyward.operators.validation import DUPLICATE_KEY
 from tallyward.rules import ReferenceData
-from tallyward.runtime import cached, concurrently, materialize
+from tallyward.runtime import cached, materialize
 from tallyward.store import schemas
 from tallyward.store.table import Table
 from tallyward.streaming.job import StreamJob, in_batch
 
 _GROUP = (*DUPLICATE_KEY, PERIOD)
-_GROUP_SCHEMA = f"""{", ".join(f"{name} string" for name in _GROUP)}, members bigint,
-    first_member struct<source_file_name: string, source_row_num: bigint>, batch_id bigint"""
 _UNCHECKED_FIELDS = ("effective_date", "audit_date", "audit_result", "audit_issue_type", "phone_number", "address_line")
 
 
 class RowValidation(StreamJob):
     """Reads a stream of staged rows. Cross-feed and backlog rules need a whole month and are left to the refresh.
 
-    To find duplicates it remembers two things per group and batch: how many members came, and one of
-    them. That is enough to log a lone first member once a second arrives, however large a group gets.
+    To find duplicates, Spark's state store keeps two things per group: how many members came, and the
+    first of them. That is enough to log a lone first member once a second arrives, however large a
+    group gets, and a batch looks up its own groups only.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, reference: ReferenceData, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, root, settings)
         self.reference = reference
         self.issues = Table(spark, f"{root}/issues", f"{schemas.ROW_ISSUE}, batch_id bigint", [PERIOD, "batch_id"])
-        self._groups = Table(spark, f"{root}/duplicate_groups", _GROUP_SCHEMA, [PERIOD, "batch_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop(*_UNCHECKED_FIELDS)
+        """The new rows, and beside them the state of each group that they belong to."""
+        rows = stream.drop(*_UNCHECKED_FIELDS)
+        groups = (
+            rows.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*_GROUP)
+            .agg(
+                F.expr("count(*) AS group_size"),
+                F.expr("min(struct(batch_time, source_file_name, source_row_num)) AS first_member"),
+            )
+        )
+        return rows.unionByName(groups, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            arrived = rows.groupBy(*_GROUP).agg(
-                F.expr("count(*) AS members"), F.expr("min(struct(source_file_name, source_row_num)) AS first_member")
-            )
-            earlier = self._groups.read(reporting_period=periods_of(rows)).where(f"batch_id < {batch_id}")
-            concurrently(
-                self.spark,
-                lambda: self._groups.replace_partitions(in_batch(arrived, batch_id)),
-                lambda: self.issues.replace_partitions(in_batch(self._issues(rows, earlier), batch_id)),
-            )
+        with cached(batch) as both:
+            rows = both.where("group_size IS NULL").drop("group_size", "first_member")
+            groups = both.where("group_size > 1").select(*_GROUP, "group_size", "first_member")
+            self.issues.replace_partitions(in_batch(self._issues(rows, groups), batch_id))
 
-    def _issues(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _issues(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         found = [
             validation.single_row_issues(rows, self.reference.markets, self.reference.teams, self.settings),
             validation.provider_conflict_issues(rows, self.reference.providers),
-            _new_duplicates(rows, earlier).drop("group_size"),
+            _new_duplicates(rows, groups).drop("group_size"),
         ]
         return reduce(DataFrame.unionByName, found)
 
 
-def _new_duplicates(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+def _new_duplicates(rows: DataFrame, groups: DataFrame) -> DataFrame:
     arrived = rows.groupBy(*_GROUP).agg(F.expr("count(*) AS arrived"))
-    known = (
-        join_on(earlier, arrived, _GROUP, "left_semi", match_nulls=True)
-        .groupBy(*_GROUP)
-        .agg(F.expr("sum(members) AS known"), F.expr("min(first_member) AS first_member"))
-    )
-    sizes = materialize(
-        join_on(arrived, known, _GROUP, "left", match_nulls=True)
-        .selectExpr("*", "arrived + coalesce(known, 0) AS group_size")
-        .where("group_size > 1")
-    )
-    no_longer_alone = sizes.where("known = 1").select(*_GROUP, "first_member.*")
+    sizes = materialize(join_on(groups, arrived, _GROUP, "inner", match_nulls=True))
+    no_longer_alone = sizes.where("group_size - arrived = 1").select(*_GROUP, "first_member.*").drop("batch_time")
     members = rows.select(*no_longer_alone.columns).union(no_longer_alone)
     return validation.flag_duplicates(members, sizes.select(*_GROUP, "group_size"))

@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from tallyward.operators.staging import stage_feeds
 from tallyward.sources.drops import read_drop_folders
+from tallyward.store.table import Table
 from tallyward.streaming.arrivals import ArrivalMonitor
-from tallyward.streaming.events import KpiMaintenance
+from tallyward.streaming.events import EventUpsert, KpiMaintenance
 from tallyward.streaming.files import FileIngest
 from tallyward.streaming.validation import RowValidation
 from tests.builders import feed_tables, onboarding, reference_data, roster, values
@@ -89,6 +90,21 @@ def test_events_and_kpis_follow_the_merge_rules_not_the_order_of_arrival(spark,
     assert team_totals() == [("2025-01", "T2", None), ("2025-02", "T1", None)]
 
 
+def test_a_late_row_reads_nothing_stored_and_writes_only_its_own_results(spark, tmp_path, deliver, monkeypatch):
+    jobs = {
+        "events": EventUpsert(spark, str(tmp_path / "job")),
+        "issues": RowValidation(spark, str(tmp_path / "job"), reference_data(spark)),
+    }
+    monkeypatch.setattr(Table, "read", None)
+    month = [roster(market_name=f"M{number}") for number in range(100)]
+    for name, rows in (("a", month), ("late", month[:1])):
+        deliver(jobs["events"], name, *rows)
+        deliver(jobs["issues"], name)
+    # Every row has an unknown market, and the late one also makes two duplicates.
+    written = {table: spark.read.parquet(str(tmp_path / "job" / table)).count() for table in jobs}
+    assert written == {"events": 101, "issues": 103}
+
+
 def test_arrivals_out_of_order_still_count(spark, tmp_path, deliver):
     job = ArrivalMonitor(spark, str(tmp_path / "job"))
     in_time, late = datetime(2025, 2, 5, 23, 59), datetime(2025, 2, 6)
