@@ -85,13 +85,22 @@ def assess_trust(runs: DataFrame, exported: DataFrame) -> DataFrame:
     )
 
 
-def tie_out_stages(runs: DataFrame, parity: DataFrame) -> DataFrame:
-    """Trace each run in ``parity`` through the six control stages from source receipt to export."""
+def tie_out_stages(runs: DataFrame, parity: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Trace each run in ``parity`` through the six control stages from source receipt to export.
+
+    Given a selection of the runs' source ``files``, the first stage counts only those, and says so.
+    """
+    if files is None:
+        runs = runs.selectExpr("*", "source_file_count AS selected_files", "staged_row_count AS selected_rows")
+    else:
+        totals = F.expr("count(*) AS selected_files"), F.expr("sum(row_count) AS selected_rows")
+        runs = runs.join(files.groupBy("run_id").agg(*totals), "run_id", "left")
+        runs = runs.fillna(0, ["selected_files", "selected_rows"])
     stages = {
         "Source receipt": (
-            _counted("{count} file(s)", "source_file_count"),
-            "'Passed'",
-            _counted("{count} source row(s) received", "staged_row_count"),
+            _counted("{count} file(s)", "selected_files"),
+            "IF(selected_files = source_file_count, 'Passed', 'Filtered')",
+            _counted("{count} source row(s) received", "selected_rows"),
         ),
         "Staging": (_counted("{count} rows", "staged_row_count"), "'Passed'", "'Persisted refresh staging count'"),
         "Canonical events": (

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyward.keys import PERIOD, periods_of
 from tallyward.operators import controls, issue_reports, queues, scorecards, series
 from tallyward.operators.commentary import for_display
+from tallyward.operators.kpis import SNAPSHOT_NOTES
 from tallyward.operators.reconciliation import reconcile_sources
+from tallyward.operators.runs import with_row_counts
 from tallyward.operators.staging import rows_of_feed
 from tallyward.plans.publish import current_facts, read_exported_summary
 from tallyward.store import marts
@@ -18,6 +20,7 @@ PAGES = (
     "filters",
     "headlines",
     "scorecard",
+    "definitions",
     "briefing",
     "trend",
     "segments",
@@ -69,6 +72,12 @@ class OperatingReview:
     def scorecard(self) -> DataFrame:
         return scorecards.scorecard(self._in_cut(self._facts.snapshots)).select(*scorecards.SCORECARD)
 
+    def definitions(self) -> DataFrame:
+        """Every KPI's stored definition, beside the figures behind it in the selected cut."""
+        figures = ["numerator_value", "denominator_value", "actual_value", f"{SNAPSHOT_NOTES} AS notes"]
+        in_cut = self._in_cut(self._facts.snapshots).selectExpr("kpi_code", *figures)
+        return self._warehouse.kpis.read().drop("kpi_id").join(in_cut, "kpi_code", "left").orderBy("kpi_order")
+
     def briefing(self) -> DataFrame:
         return scorecards.operating_briefings(self._in_cut(self._facts.snapshots), self.trust())
 
@@ -83,8 +92,18 @@ class OperatingReview:
         return series.beside_last_actuals(self._in_cut(self._facts.forecasts), known_by_then)
 
     def tie_out(self) -> DataFrame:
+        """The control stages for the selection. Staging and the export are always those of the whole run."""
+        market, team = self._market or queues.NO_FILTER, self._team or queues.NO_FILTER
+        selected = {
+            "event_row_count": queues.filter_events(self._facts.events, market, team),
+            "kpi_snapshot_count": self._in_cut(self._facts.snapshots),
+            "validation_issue_count": self.issues(),
+        }
+        runs = with_row_counts(self._facts.runs.drop(*selected), selected)
         parity = controls.check_export_parity(self._facts.runs, self._facts.snapshots, self._exported)
-        return controls.tie_out_stages(self._facts.runs, parity)
+        if self._market is not None or self._team is not None:
+            parity = parity.withColumn("overall_kpi_count", F.lit(0))
+        return controls.tie_out_stages(runs, parity, self.source_files())
 
     def reconciliation(self) -> DataFrame:
         staged = self._warehouse.staged.read(reporting_period=[self._period]).where(F.col("run_id") == self.run_id)

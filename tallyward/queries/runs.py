@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.keys import PERIOD, SERIES, periods_of
 from tallyward.operators import controls, runs, scorecards
+from tallyward.operators.selections import selection_tie_outs
 from tallyward.operators.series import VARIANCE, with_definitions
 from tallyward.plans import publish
 from tallyward.plans.load import RunLoader
@@ -64,6 +65,15 @@ def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
     return choices.select(PERIOD, "run_id", "filter_name", "filter_value", "sort_order")
 
 
+def filtered_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current run's files, events, KPIs and issues, tied out under every choice of market, team and feed."""
+    inputs = RunInputs(spark, folder, save_events=True)
+    current, snapshots = inputs.current_runs, inputs.saved_snapshots
+    forecasts = runs.forecasts_as_published(snapshots, runs.of_runs(runs.run_history(inputs.successful_runs), current))
+    files = runs.source_files(inputs.staged)
+    return selection_tie_outs(current, files, inputs.lean_events, snapshots, forecasts, inputs.issues_of(current))
+
+
 def run_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Each period's current run in six readable lines."""
     inputs = CurrentRunInputs(spark, folder)
@@ -90,7 +100,8 @@ def export_parity(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_trust(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each run's reporting is ready to use, why, and what to do next."""
-    trust = _trust(RunInputs(spark, folder, save_events=True))
+    inputs = RunInputs(spark, folder, save_events=True)
+    trust = _trust(inputs, inputs.logged_runs)
     return trust.select("run_id", PERIOD, "trust_label", "tone", "detail", "next_action")
 
 
@@ -111,7 +122,8 @@ def tie_out_chain(spark: SparkSession, folder: str) -> DataFrame:
 def operating_briefing(spark: SparkSession, folder: str) -> DataFrame:
     """For each month and cut: what got worse, and what to do next."""
     inputs = RunInputs(spark, folder, save_events=True)
-    return scorecards.operating_briefings(_current_variance(inputs, inputs.saved_snapshots), _trust(inputs))
+    trust = _trust(inputs, inputs.current_runs.drop("is_current"))
+    return scorecards.operating_briefings(_current_variance(inputs, inputs.saved_snapshots), trust)
 
 
 def _loader(inputs: RunInputs) -> RunLoader:
@@ -123,19 +135,22 @@ def _current_variance(inputs: RunInputs, snapshots: DataFrame) -> DataFrame:
     return runs.variance_as_published(snapshots, history)
 
 
-def _trust(inputs: RunInputs) -> DataFrame:
+def _trust(inputs: RunInputs, assessed: DataFrame) -> DataFrame:
     counted = {
         "source_file_count": runs.source_files(inputs.staged),
-        "validation_issue_count": inputs.issues,
+        "validation_issue_count": inputs.issues_of(runs.successful_runs(assessed)),
         "kpi_snapshot_count": inputs.saved_snapshots,
     }
-    exported = publish.summary_section(runs.of_runs(inputs.saved_snapshots, inputs.current_runs))
-    return controls.assess_trust(runs.with_row_counts(inputs.logged_runs, counted), exported)
+    return controls.assess_trust(runs.with_row_counts(assessed, counted), _exported(inputs))
 
 
 def _export_and_compare(inputs: RunInputs) -> DataFrame:
+    return controls.check_export_parity(inputs.logged_runs, inputs.saved_snapshots, _exported(inputs))
+
+
+def _exported(inputs: RunInputs) -> DataFrame:
+    """Export the summary of each current run, and read back what the files hold."""
     output_dir = scratch_path(inputs.spark, "published")
     summary = publish.summary_section(runs.of_runs(inputs.saved_snapshots, inputs.current_runs))
     write_periods(summary, publish.section_path(output_dir, "summary"), periods_of(summary))
-    exported = publish.read_exported_summary(inputs.spark, output_dir)
-    return controls.check_export_parity(inputs.logged_runs, inputs.saved_snapshots, exported)
+    return publish.read_exported_summary(inputs.spark, output_dir)
