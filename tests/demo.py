@@ -1,4 +1,4 @@
-"""Three months of a small provider network, as dropped files. Everything in them is made up for the tests."""
+"""Three months of a small provider network, as dropped files: the fictional demo rows of FIXTURES.md."""
 
 from pathlib import Path
 
@@ -9,27 +9,37 @@ from tests.builders import csv_bytes, table, workbook_bytes
 PERIODS = ("2026-02", "2026-03", "2026-04")
 
 # A tuple holds a cell's February, March and April values. A number is that day of the period.
+PROVIDERS = [
+    ["Allied Cardiology Group", "1234567893", "Cardiology", "Nashville", "TEAM_A"],
+    ["Children's Primary Partners", "1234567802", "Pediatrics", "Nashville", "TEAM_A"],
+    ["Volunteer Orthopedics", "12345", "Orthopedics", "Knoxville", "TEAM_B"],
+    ["Memphis Oncology Center", None, "Oncology", "Memphis", "TEAM_B"],
+    ["Chattanooga Family Care", "1234567890", "Family Medicine", "Chattanooga", "TEAM_C"],
+]
 ROSTER = [
-    ["Provider Name", "NPI", "Market", "Team", "Roster Status", "Effective Date"],
-    ["Heart Group", "1234567893", "Nashville", "TEAM_A", ("in_review", *["ready_for_directory"] * 2), 5],
-    ["Children's Partners", "1234567802", "Nashville", "TEAM_A", ("pending", "in_review", "in_review"), 8],
-    ["Children's Partners", "1234567802", "Nashville", "TEAM_A", ("pending", "in_review", "in_review"), 8],
-    ["Bone Clinic", "12345", "Knoxville", "TEAM_B", "pending", 12],
-    ["Cancer Center", None, "Memphis", "TEAM_B", "onboarding", 15],
-    ["Family Care", "1234567890", "Chattanooga", "TEAM_C", ("pending", "ready_for_directory", "mystery_status"), 18],
+    ["Provider Name", "NPI", "Specialty", "Market", "Team", "Roster Status", "Effective Date", "Phone", "Address"],
+    [*PROVIDERS[0], ("in_review", "ready_for_directory", "ready_for_directory"), 5, "615-555-0101", "100 Market St"],
+    [*PROVIDERS[1], ("pending", "in_review", "in_review"), 8, "615-555-0102", "200 Oak St"],
+    [*PROVIDERS[1], ("pending", "in_review", "in_review"), 8, "615-555-0102", "200 Oak St"],
+    [*PROVIDERS[2], "pending", 12, "865-555-0110", "10 Summit Rd"],
+    [*PROVIDERS[3], "onboarding", 15, "901-555-0111", "50 River Ave"],
+    [*PROVIDERS[4], ("pending", "ready_for_directory", "mystery_status"), 18, "423-555-0112", "75 Walnut St"],
 ]
 ONBOARDING = [
-    ["NPI", "Market", "Owner", "Intake Date", "Completion Date", "Onboarding Stage"],
-    ["1234567893", "Nashville", "Al", 1, (None, 7, 6), ("in_review", "completed", "completed")],
-    ["1234567802", "Nashville", "Al", ("1/3/2026", "2/5/2026", "3/1/2026"), None, ("pending", *["in_review"] * 2)],
-    ["12345", "Knoxville", "Jo", 10, 8, "pending"],
-    ["1234567890", "Chattanooga", ("Ri", "Ri", None), 16, (None, 20, None), ("pending", "completed", "mystery_status")],
+    ["NPI", "Market", "Team", "Owner", "Intake Date", "Completion Date", "Onboarding Stage"],
+    ["1234567893", "Nashville", "TEAM_A", "Alex Carter", 1, (None, 7, 6), ("in_review", "completed", "completed")],
+    ["1234567802", "Nashville", "TEAM_A", "Alex Carter", ("2026-01-03", "2026-02-05", "2026-03-01"), None]
+    + [("pending", "in_review", "in_review")],
+    ["12345", "Knoxville", "TEAM_B", "Jordan Lee", 10, 8, "pending"],
+    ["1234567890", "Chattanooga", "TEAM_C", ("Riley Morgan", "Riley Morgan", None), 16, (None, 20, None)]
+    + [("pending", "completed", "mystery_status")],
 ]
 AUDIT = [
-    ["NPI", "Market", "Audit Result", "Issue Type", "Directory Status"],
-    ["1234567893", "Nashville", ("fail", "pass", "pass"), None, "published"],
-    ["1234567802", "Nashville", "fail", "missing_phone", "in_review"],
-    ["1234567890", "Chattanooga", ("fail", "pass", "pass"), ("address", None, None), ("in_review", *["published"] * 2)],
+    ["NPI", "Market", "Audit Date", "Audit Result", "Issue Type", "Directory Status"],
+    ["1234567893", "Nashville", 20, ("fail", "pass", "pass"), None, "published"],
+    ["1234567802", "Nashville", 20, "fail", "missing_phone", "in_review"],
+    ["1234567890", "Chattanooga", 21, ("fail", "pass", "pass"), ("bad_address", None, None)]
+    + [("in_review", "published", "published")],
 ]
 TEAM_BY_MARKET = {"Nashville": "TEAM_A", "Knoxville": "TEAM_B", "Memphis": "TEAM_B", "Chattanooga": "TEAM_C"}
 
@@ -44,10 +54,11 @@ def drop_files(root: Path) -> None:
 
 
 def write_reference_tables(spark: SparkSession, folder: Path) -> None:
+    fields = ("provider_name", "provider_npi", "specialty_name", "market_name", "team_code")
     tables = {
         "ref_markets": [{"market_name": market, "allowed_teams": [team]} for market, team in TEAM_BY_MARKET.items()],
         "ref_teams": [{"team_code": team} for team in set(TEAM_BY_MARKET.values())],
-        "ref_providers": [{"provider_npi": "1234567893", "provider_name": "Heart Group", "market_name": "Nashville"}],
+        "ref_providers": [dict(zip(fields, PROVIDERS[number])) for number in (0, 1, 4)],
     }
     for name, rows in tables.items():
         table(spark, name, rows).write.parquet(str(folder / f"{name}.parquet"))

@@ -13,6 +13,38 @@ from tests import demo
 from tests.builders import values, written_files
 
 EVIDENCE = ("evidence_kpi_snapshot", "evidence_forecast", "evidence_validation_issue")
+# April's published values by cut, with KPIs in the order of their codes. A rate is given as numerator and denominator.
+APRIL_KPIS = {
+    "All": [5, 1, 1, (1, 5), 4, (1, 5), (4, 5), 5, (4, 5)],
+    "Chattanooga": [0, 0, 0, (0, 1), 1, (0, 1), (1, 1), 1, (1, 1)],
+    "Knoxville": [0, 0, 0, (0, 1), 1, (0, 1), (1, 1), 1, (1, 1)],
+    "Memphis": [0, 0, 0, (0, 1), 1, (0, 1), (0, 1), 1, (0, 1)],
+    "Nashville": [5, 1, 1, (1, 2), 1, (1, 2), (2, 2), 2, (2, 2)],
+    "TEAM_A": [5, 1, 1, (1, 2), 1, (1, 2), (2, 2), 2, (2, 2)],
+    "TEAM_B": [0, 0, 0, (0, 2), 2, (0, 2), (1, 2), 2, (1, 2)],
+    "TEAM_C": [0, 0, 0, (0, 1), 1, (0, 1), (1, 1), 1, (1, 1)],
+}
+APRIL_PRIORS = {
+    "All": [5, 1, 2, 0.4, 3, 0.2, 0.8, 5, 0.8],
+    "Chattanooga": [4, 0, 1, 1, 0, 0, 1, 1, 1],
+    "Knoxville": [0, 0, 0, 0, 1, 0, 1, 1, 1],
+    "Memphis": [0, 0, 0, 0, 1, 0, 0, 1, 0],
+    "Nashville": [6, 1, 1, 0.5, 1, 0.5, 1, 2, 1],
+    "TEAM_A": [6, 1, 1, 0.5, 1, 0.5, 1, 2, 1],
+    "TEAM_B": [0, 0, 0, 0, 2, 0, 0.5, 2, 0.5],
+    "TEAM_C": [4, 0, 1, 1, 0, 0, 1, 1, 1],
+}
+# Each forecast with its lower and upper bound.
+APRIL_FORECASTS = {
+    "All": [(1, 1, 1), (1, 0, 2), (4, 3, 5), (5, 5, 5)],
+    "Chattanooga": [(0, 0, 0), (1 / 3, 0, 1), (2 / 3, 0, 1), (1, 1, 1)],
+    "Knoxville": [(0, 0, 0), (0, 0, 0), (1, 1, 1), (1, 1, 1)],
+    "Memphis": [(0, 0, 0), (0, 0, 0), (1, 1, 1), (1, 1, 1)],
+    "Nashville": [(1, 1, 1), (2 / 3, 0, 1), (4 / 3, 1, 2), (2, 2, 2)],
+    "TEAM_A": [(1, 1, 1), (2 / 3, 0, 1), (4 / 3, 1, 2), (2, 2, 2)],
+    "TEAM_B": [(0, 0, 0), (0, 0, 0), (2, 2, 2), (2, 2, 2)],
+    "TEAM_C": [(0, 0, 0), (1 / 3, 0, 1), (2 / 3, 0, 1), (1, 1, 1)],
+}
 
 
 def run(site, command, *options):
@@ -80,6 +112,23 @@ def test_kpi_evidence(site):
     assert records[9][-1] == "Computed for 2026-04 cut `market::Chattanooga`."
 
 
+def test_every_april_kpi_and_forecast(site):
+    def text(*numbers):
+        return ["" if number is None else f"{number:.12g}" for number in numbers]
+
+    expected = []
+    for cut, figures in APRIL_KPIS.items():
+        for figure, prior in zip(figures, APRIL_PRIORS[cut], strict=True):
+            numerator, denominator = figure if isinstance(figure, tuple) else (figure, None)
+            actual = numerator / (denominator or 1)
+            share = (actual - prior) / prior if prior else None
+            expected.append([cut, *text(actual, None, prior, actual - prior, share, numerator, denominator)])
+    kpis, forecasts = ([line.split(",") for line in april_lines(site, name)[1:]] for name in EVIDENCE[:2])
+    assert [[record[2], *record[5:12]] for record in kpis] == expected
+    expected = [[cut, *text(*forecast)] for cut, own in APRIL_FORECASTS.items() for forecast in own]
+    assert [[record[3], *record[7:]] for record in forecasts] == expected
+
+
 def test_forecast_evidence(site):
     header, *records = april_lines(site, "evidence_forecast")
     assert [record.split(",", 7)[-1] for record in records[:4]] == ["1,1,1", "1,0,2", "4,3,5", "5,5,5"]
@@ -108,7 +157,7 @@ def test_validation_evidence(site):
 
 def test_a_second_refresh_adds_a_version_and_publishes_the_same_evidence(spark, site, warehouse):
     def evidence():
-        return [written_files(site / "published" / name, period) for name in EVIDENCE for period in demo.PERIODS]
+        return {path: path.read_bytes() for name in EVIDENCE for path in site.glob(f"published/{name}/*/part-*")}
 
     before, march_files = evidence(), sorted(site.glob("published/**/period=2026-03/part-*"))
     assert run(site, "refresh", "--periods", "2026-04") == 0
@@ -136,7 +185,7 @@ def test_the_operating_review(site, warehouse):
         ("3 file(s)", "Passed"),
         ("13 rows", "Passed"),
         ("5 events", "Passed"),
-        ("72 rows", "Passed"),
+        ("9 rows", "Passed"),
         ("14 logged", "Passed with exceptions"),
         ("Exported", "Passed"),
     ]
@@ -151,6 +200,20 @@ def test_the_review_can_be_narrowed(site, warehouse):
     review = OperatingReview(warehouse, str(site / "published"), "2026-04", market="Nashville", feed="directory_audit")
     assert values(review.scorecard().where("kpi_code = 'qa_issue_rate'"), "current_text") == ["50%"]
     assert [page.count() for page in (review.work_items(), review.issues(), review.source_files())] == [2, 3, 1]
+    assert values(review.tie_out(), "stage_num", "stage_value", "status", "detail") == [
+        (1, "1 file(s)", "Filtered", "3 source row(s) received"),
+        (2, "13 rows", "Passed", "Persisted refresh staging count"),
+        (3, "2 events", "Passed", "Selected market and team context"),
+        (4, "9 rows", "Passed", "0 overall KPI row(s) available"),
+        (5, "3 logged", "Passed with exceptions", "Reviewable exceptions remain visible"),
+        (6, "Exported", "Passed", "Summary values match persisted overall KPIs"),
+    ]
+    definitions = review.definitions().collect()
+    assert len(definitions) == 9
+    assert definitions[2] == (
+        *("completion_rate", 3, "Completion Rate", "percent", "higher_is_better", "provider_operations_manager"),
+        *("Completed work items divided by all work items", 1, 2, 0.5, "Computed for 2026-04 cut `market::Nashville`."),
+    )
     with pytest.raises(LookupError, match="no successful run"):
         OperatingReview(warehouse, str(site / "published"), "2026-05")
 
