@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyward.llm.arrays import bounds_of
+from tallyward.llm.extraction.layouts import FURNITURE_NAMES
 from tallyward.llm.extraction.leaves import Leaf
 from tallyward.llm.words import Words
 
@@ -63,7 +64,9 @@ def _frame(page: list[Leaf]) -> frozenset[str]:
 
 
 def _path_slots(tag: str, path: frozenset[str], frame: frozenset[str]) -> list[int]:
-    return sorted(zlib.crc32(step.encode()) % SLOTS for step in [f"leaf {tag}", *(path - frame)])
+    """Names of furniture also share a slot, so that what is learnt of the common ones carries over to the rare."""
+    steps = [f"leaf {tag}", *(path - frame), *(["[furniture]"] if (path - frame) & FURNITURE_NAMES else [])]
+    return sorted(zlib.crc32(step.encode()) % SLOTS for step in steps)
 
 
 def _measures(page: list[Leaf]) -> list[tuple[float, ...]]:

@@ -32,6 +32,11 @@ PARTS = {
     "comment": ("article div", "comment comment-body comment-content reply user-comment response review"),
     "footer": ("footer", "footer site-footer page-footer bottom colophon copyright legal contentinfo foot ft"),
 }
+_AROUND_MAIN_TEXT = ("frame", "main", "article", "heading", "body")
+# The names that only furniture has.
+FURNITURE_NAMES = frozenset(name for _, names in PARTS.values() for name in names.split() if name.isalpha()).difference(
+    *(PARTS[part][1].replace("-", " ").split() for part in _AROUND_MAIN_TEXT)
+)
 # Stock phrases of web pages in English, German, French and Spanish.
 PHRASES = {
     "menu": "Home|About|Contact|News|Log in|Privacy|Terms|Next|Previous|Skip to content|Impressum|Accueil|Inicio",
@@ -82,11 +87,11 @@ class _Layout:
         return self._maybe(0.2, "frame", self._maybe(0.4, "frame", body))
 
     def _article(self) -> str:
-        title = self._main(self._chance.choice(["h1"] * 7 + ["h2"]), self._words(2, 12)) if self._is(0.9) else ""
+        title = self._main(self._chance.choice(["h1"] * 4 + ["h2"]), self._words(2, 12)) if self._is(0.9) else ""
         head = self._maybe(0.25, "heading", title + self._some(0.2 * self._named, self._byline))
         blocks = [self._main_block() for _ in range(self._chance.choice([1, 1, 2, 3, 4, 6, 8, 12]))]
         for interruption in (self._advert, self._advert, self._related, self._share, self._form, self._hidden):
-            if self._is(0.15 * self._named + 0.02):
+            if self._is(0.2 * self._named + 0.02):
                 blocks.insert(self._chance.randint(1, len(blocks)), interruption())
         if self._is(0.05):
             blocks = ["<br><br>".join(self._sentences() for _ in self._few(2, 6)) + MAIN_TEXT_MARK + "<hr>"]
@@ -198,6 +203,8 @@ class _Layout:
         if self._is(0.3):
             meaningless = "".join(self._chance.choices(string.ascii_lowercase, k=5))
             classes.append(self._chance.choice([meaningless, *"box block item content text inner left right".split()]))
+        if part in ("frame", "main", "article") and self._is(0.02):
+            classes.append(self._chance.choice(sorted(FURNITURE_NAMES)))
         if self._is_tabular and self._is(0.6):
             return f'<table><tr><td class="{" ".join(classes)}">{content}</td></tr></table>'
         return f'<{tag} class="{" ".join(classes)}">{content}</{tag}>'
