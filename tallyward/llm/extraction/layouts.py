@@ -149,12 +149,12 @@ class _Layout:
         return self._part("byline", f"{self._link(self._words(2, 2))} {self._words(1, 4)}")
 
     def _notice(self) -> str:
-        text = " ".join(self._phrase("notice", 6, 20) for _ in self._few(1, 2))
+        text = " ".join(self._phrase("notice", 6, 40) for _ in self._few(1, 2))
         button = _element(self._chance.choice(["button", "a"]), self._phrase("notice", 1, 2)) if self._is(0.6) else ""
         return self._part("notice", (_element("p", text) if self._is(0.5) else text) + button)
 
     def _advert(self) -> str:
-        pitch = self._sentences(25)
+        pitch = self._sentences(80)
         shapes = [pitch, self._link(pitch), _element("p", pitch), f"{pitch} {self._link(self._phrase('advert', 1, 3))}"]
         return self._part("advert", self._some(0.3, lambda: self._title("advert")) + self._chance.choice(shapes))
 
@@ -162,18 +162,18 @@ class _Layout:
         return f"<{self._paragraph} hidden>{self._sentences()}</{self._paragraph}>"
 
     def _sidebar(self) -> str:
-        about = self._some(0.6, lambda: self._title("related")) + _element(self._paragraph, self._sentences(70))
+        about = self._some(0.6, lambda: self._title("related")) + _element(self._paragraph, self._sentences())
         boxes = self._some(0.4, self._related, self._advert, self._form, lambda: self._maybe(0.5, "sidebar", about))
         return self._part("sidebar", boxes or self._title("related") + self._links("menu", 6))
 
     def _related(self) -> str:
-        teasers = (_element("h3", self._link(self._words(3, 9))) + self._line(8, 35) for _ in self._few(1, 3))
+        teasers = (_element("h3", self._link(self._words(3, 9))) + self._line(8, 60) for _ in self._few(1, 3))
         items = "".join(self._maybe(0.7, "article", teaser) for teaser in teasers)
         return self._part("related", self._title("related") + (items if self._is(0.4) else self._links("related", 9)))
 
     def _form(self) -> str:
         controls = f"<label>{self._phrase('form', 1, 4)}</label><input><button>{self._phrase('form', 1, 2)}</button>"
-        pitch = self._some(0.4, lambda: self._title("form"), lambda: self._line(5, 25))
+        pitch = self._some(0.4, lambda: self._title("form"), lambda: self._line(5, 50))
         return self._part("form", pitch + (controls if self._is(0.5) else _element("form", controls)))
 
     def _comments(self) -> str:
@@ -191,7 +191,7 @@ class _Layout:
         return self._part("comments", title + (_element("ol", comments) if listed else comments))
 
     def _footer(self) -> str:
-        legal = f"{self._phrase('footer', 1, 3)} {self._sentences(20) if self._is(0.6) else self._words(1, 3)}"
+        legal = f"{self._phrase('footer', 1, 3)} {self._sentences(80) if self._is(0.6) else self._words(1, 3)}"
         extras = self._some(0.35, lambda: self._links("menu", 2), lambda: _element("p", self._sentences(50)))
         return self._part("footer", extras + (legal if self._is(0.5) else _element("p", legal)))
 
