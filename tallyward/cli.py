@@ -18,6 +18,8 @@ from tallyward.operators.drafts import VERDICTS
 from tallyward.operators.runs import FAILED, successful_runs
 from tallyward.operators.staging import stage_feeds
 from tallyward.plans import drafting, intake, publish, refresh
+from tallyward.plans.catch_up import catch_up
+from tallyward.plans.handover import hand_over
 from tallyward.plans.review import PAGES, OperatingReview
 from tallyward.queries.directory import all_reports
 from tallyward.rules import RULES
@@ -94,6 +96,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     _emit(runs, args)
 
 
+def catch_up_store(spark: SparkSession, args: Namespace) -> None:
+    """Refresh just the periods that late rows have made outdated."""
+    staged = stage_feeds(read_feeds(spark, args.tables), args.settings)
+    _emit(catch_up(Warehouse(spark, args.store), staged, read_reference_data(spark, args.tables), args.settings), args)
+
+
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the store from the log of past runs."""
     staged = stage_feeds(read_feeds(spark, args.tables), args.settings)
@@ -128,11 +136,16 @@ def publish_files(spark: SparkSession, args: Namespace) -> None:
     print(*publish.publish(facts, args.published), sep="\n")
 
 
+def hand_over_months(spark: SparkSession, args: Namespace) -> None:
+    """Publish current runs into one folder per month, and list every file with its hash."""
+    _emit(hand_over(publish.current_facts(Warehouse(spark, args.store), args.periods), args.published), args)
+
+
 def publish_sql(spark: SparkSession, args: Namespace) -> None:
-    """Send the KPI snapshots of successful runs to an SQL database."""
-    snapshots = marts.kpi_snapshots(Warehouse(spark, args.store))
-    chosen = snapshots if args.periods is None else snapshots.where(is_in(PERIOD, args.periods))
-    Database.from_session(spark).publish_runs(chosen, "mart_kpi_snapshots")
+    """Send the events, issues, snapshots and forecasts of successful runs to an SQL database."""
+    for table, rows in marts.sql_tables(Warehouse(spark, args.store)).items():
+        chosen = rows if args.periods is None else rows.where(is_in(PERIOD, args.periods))
+        Database.from_session(spark).publish_runs(chosen, table)
 
 
 def draft(spark: SparkSession, args: Namespace) -> None:
@@ -221,11 +234,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str]
         "--drops --tables --store --published --periods --allow-missing --operator --model --settings",
     ),
     "backfill": (backfill, "--tables --store --first --last --operator --settings"),
+    "catch-up": (catch_up_store, "--tables --store --settings"),
     "replay": (replay, "--tables --store --settings"),
     "ingest": (ingest, "--drops --root --every --settings"),
     "stream": (stream, "job --tables --root --every --settings"),
     "stream-reviews": (stream_reviews, "--tables --store --every"),
     "publish": (publish_files, "--store --published --periods"),
+    "hand-over": (hand_over_months, "--store --published --periods"),
     "publish-sql": (publish_sql, "--store --periods"),
     "draft": (draft, "--store --published --periods --run-id --model"),
     "review-draft": (review_draft, "--store --published --draft-id --by --status --notes"),

@@ -85,20 +85,27 @@ def publish(facts: PeriodFacts, output_dir: str) -> list[str]:
         return paths
 
 
+def period_folder(dataset: str, period: str) -> str:
+    return f"{dataset}/period={period}"
+
+
 @contextmanager
-def publication(facts: PeriodFacts, output_dir: str) -> Iterator[list[str]]:
-    """Publish all ``DATASETS``, and take that back if the block fails.
+def publication(
+    facts: PeriodFacts, output_dir: str, place: Callable[[str, str], str] = period_folder
+) -> Iterator[list[str]]:
+    """Publish each period of all ``DATASETS`` at its ``place``, and take that back if the block fails.
 
     Everything is written aside first and only then moved into place, so a failure leaves the earlier files whole.
     Files that were replaced are kept under ``_superseded``.
     """
     spark, groups = facts.runs.sparkSession, (_evidence_writes, _export_writes, _report_pack_writes)
-    folders = [f"{dataset}/period={period}" for period in facts.periods for dataset in DATASETS]
+    outputs = [(dataset, period) for period in facts.periods for dataset in DATASETS]
     archive = scratch_path(spark, f"{utc_now():%Y%m%dT%H%M%S}", f"{output_dir}/_superseded")
     with scratch_folder(spark, "unpublished", output_dir) as staging:
         concurrently(spark, *(write for group in groups for write in group(facts, staging)))
-        with swapped_in(spark, folders, staging, output_dir, archive):
-            yield [f"{output_dir}/{folder}" for folder in folders]
+        folders = {f"{staging}/{period_folder(*output)}": place(*output) for output in outputs}
+        with swapped_in(spark, folders, output_dir, archive):
+            yield [f"{output_dir}/{folder}" for folder in folders.values()]
     logger.info("Published %s to %s", ", ".join(facts.periods), output_dir)
 
 

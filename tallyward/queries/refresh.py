@@ -4,9 +4,11 @@ from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.keys import PERIOD
 from tallyward.operators.runs import FAILED, RUN_COUNTS, with_row_counts
+from tallyward.plans.catch_up import catch_up
 from tallyward.plans.load import RunLoader
 from tallyward.plans.refresh import backfill, refresh_files, replay_runs
 from tallyward.queries.inputs import Inputs, empty_warehouse
@@ -42,6 +44,21 @@ def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return runs.select("run_id", PERIOD, "run_status", "is_current", *RUN_COUNTS)
 
 
+def catch_up_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each month of the replayed store was outdated, if it was, and its current run once the store caught up."""
+    inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)
+    replay_runs(warehouse, inputs.table("refresh_runs"), inputs.staged, inputs.reference)
+    caught_up = catch_up(warehouse, inputs.staged, inputs.reference)
+    runs = warehouse.ledger.current().select(PERIOD, "run_id", *RUN_COUNTS).drop("source_file_count")
+    totals = {
+        "sum(prior_period_value) AS prior_total": warehouse.snapshots,
+        "sum(forecast_value) AS forecast_total": warehouse.forecasts,
+    }
+    for total, facts in totals.items():
+        runs = runs.join(facts.read().groupBy("run_id").agg(F.expr(total)), "run_id", "left")
+    return caught_up.join(runs.fillna(0), PERIOD)
+
+
 def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: what readers see after the newest month's refresh stops halfway, restarts and repeats."""
     inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)

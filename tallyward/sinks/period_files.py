@@ -4,7 +4,7 @@ A period's files are numbered ``part-00000000``, ``part-00000001`` and so on, so
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import Any
@@ -80,17 +80,18 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
 
 
 @contextmanager
-def swapped_in(spark: SparkSession, folders: Sequence[str], staging: str, live: str, archive: str) -> Iterator[None]:
-    """Move ``folders`` from ``staging`` to ``live``. Those that they replace are kept under ``archive``.
+def swapped_in(spark: SparkSession, folders: Mapping[str, str], live: str, archive: str) -> Iterator[None]:
+    """Move each of ``folders`` to its place under ``live``. Those that they replace are kept under ``archive``.
 
     If a move or the block fails, every folder goes back to where it was.
     """
     with ExitStack() as undo:
-        for folder in folders:
-            file_system, location = locate(spark, f"{live}/{folder}")
-            for source, target in [(live, archive)] * file_system.exists(location) + [(staging, live)]:
-                move(spark, f"{source}/{folder}", f"{target}/{folder}")
-                undo.callback(move, spark, f"{target}/{folder}", f"{source}/{folder}")
+        for folder, place in folders.items():
+            file_system, location = locate(spark, f"{live}/{place}")
+            earlier = [(f"{live}/{place}", f"{archive}/{place}")] if file_system.exists(location) else []
+            for source, target in [*earlier, (folder, f"{live}/{place}")]:
+                move(spark, source, target)
+                undo.callback(move, spark, target, source)
         yield
         undo.pop_all()
 

@@ -1,6 +1,8 @@
 """What the store and the published files hold after corrections, failures and tampering. The damage is made up."""
 
 import shutil
+from datetime import datetime
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,14 +11,17 @@ import pytest
 from tallyward.operators import controls
 from tallyward.operators.events import build_events
 from tallyward.plans import intake, publish
-from tallyward.plans.refresh import refresh_files
+from tallyward.plans.catch_up import catch_up
+from tallyward.plans.handover import hand_over
+from tallyward.plans.refresh import refresh_files, replay_runs
 from tallyward.plans.review import OperatingReview
+from tallyward.sinks.database import Database
 from tallyward.sinks.period_files import swapped_in
 from tallyward.sources.drops import read_drop_folders
-from tallyward.store.marts import run_extracts
+from tallyward.store.marts import run_extracts, sql_tables
 from tallyward.store.spells import SpellHistory
 from tallyward.store.warehouse import Warehouse
-from tests.builders import files_table, reference_data, roster, stage, values, workbook_bytes
+from tests.builders import files_table, reference_data, roster, stage, table, values, workbook_bytes
 
 
 def refresh(spark, root, content):
@@ -65,13 +70,56 @@ def test_files_already_in_place_are_taken_back_if_the_run_cannot_be_recorded(spa
     for folder in ("live/a", "staging/a", "staging/b"):
         (tmp_path / folder).mkdir(parents=True)
         (tmp_path / folder / "part").write_text(folder)
-    before, places = contents(tmp_path), [str(tmp_path / name) for name in ("staging", "live", "archive")]
-    with pytest.raises(OSError, match="no ledger"), swapped_in(spark, ["a", "b"], *places):
+    before, staged = contents(tmp_path), {f"{tmp_path}/staging/{name}": name for name in "ab"}
+    with pytest.raises(OSError, match="no ledger"), swapped_in(spark, staged, f"{tmp_path}/live", f"{tmp_path}/old"):
         assert contents(tmp_path / "live") == {"a/part": b"staging/a", "b/part": b"staging/b"}
         raise OSError("no ledger")
     assert contents(tmp_path) == before
 
 
+def test_a_handover_lists_its_files_and_a_repeat_has_the_same_names_and_evidence(tmp_path, warehouse):
+    facts, folder = publish.current_facts(warehouse), tmp_path / "handover"
+    first, second = (sorted(hand_over(facts, str(folder)).collect()) for _ in range(2))
+    assert [(output.path.removeprefix("2025-01/"), output.record_count) for output in second] == [
+        ("commentary_preview.txt", 1),
+        *[("evidence_forecast.csv", 0), ("evidence_kpi_snapshot.csv", 18), ("evidence_validation_issue.csv", 2)],
+        *[("fact_forecast.csv", 0), ("fact_kpi_snapshot.csv", 18)],
+        *[("fact_provider_ops_event.csv", 1), ("fact_validation_issue.csv", 2)],
+        ("report_pack", 9 + 18 + 18 + 0 + 8 + 2),
+    ]
+    hashes = {name: sha256(data).hexdigest() for name, data in contents(folder).items() if "/part-" in name}
+    listed = {name: digest for output in second for name, digest in zip(output.files, output.file_hashes)}
+    assert listed == {name: digest for name, digest in hashes.items() if name.startswith("2025-01/")}
+    assert first[:4] == second[:4] and [output.files for output in first] == [output.files for output in second]
+
+
+def test_catching_up_refreshes_only_outdated_months_and_only_once(spark, tmp_path):
+    on_time = [roster("2024-12"), roster("2025-01"), roster("2025-02")]
+    everything = stage(spark, *on_time, roster(market_name="South", landed_at=datetime(2025, 6, 1)), roster("2025-03"))
+    started = {"run_status": "success", "run_started_at": datetime(2025, 3, 5)}
+    log = table(spark, "refresh_runs", [row | started | {"run_id": number} for number, row in enumerate(on_time, 1)])
+    warehouse = Warehouse(spark, str(tmp_path))
+    replay_runs(warehouse, log, everything, reference_data(spark))
+
+    assessed = catch_up(warehouse, everything, reference_data(spark))
+    assert values(assessed, "reporting_period", "old_run_id", "unseen_rows", "reason") == [
+        ("2024-12", 1, 0, "up_to_date"),
+        ("2025-01", 2, 1, "late_rows"),
+        ("2025-02", 3, 0, "stale_history"),
+        ("2025-03", None, 1, "never_refreshed"),
+    ]
+    assert values(catch_up(warehouse, everything, reference_data(spark)), "reason") == ["up_to_date"] * 4
+    assert values(warehouse.ledger.current(), "run_id") == [1, 4, 5, 6]
+
+
+def test_all_facts_reach_the_database(spark, warehouse):
+    database = Database.in_memory(spark)
+    for name, rows in sql_tables(warehouse).items():
+        database.publish_runs(rows, name)
+        columns = rows.drop("created_at").columns
+        assert values(database.read(spark, name), *columns) == values(rows, *columns)
+
+
 def test_a_foreign_file_makes_an_extract_inconsistent(site, warehouse):
     warehouse.events.append(warehouse.events.read().drop("run_id").selectExpr("*", "2 AS run_id"))
     period = site / "store" / "fact_provider_ops_event" / "reporting_period=2025-01"
