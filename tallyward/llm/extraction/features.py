@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyward.llm.arrays import bounds_of
+from tallyward.llm.arrays import bounds_of, distinct_each
 from tallyward.llm.extraction.layouts import FURNITURE_NAMES
 from tallyward.llm.extraction.leaves import Leaf
 from tallyward.llm.words import Words
@@ -20,7 +20,7 @@ MEASURES = 17
 
 @dataclass(frozen=True)
 class Bags:
-    """A bag of hash ``slots`` for each leaf, laid end to end."""
+    """A bag of distinct hash ``slots`` for each leaf, laid end to end."""
 
     slots: np.ndarray
     bounds: np.ndarray
@@ -45,7 +45,7 @@ class Features:
         words = Words.of(pc.ascii_lower(pa.array([leaf.text for leaf in leaves], pa.string())))
         return cls(
             Bags(np.fromiter(chain.from_iterable(paths), np.int32), bounds_of([len(path) for path in paths])),
-            Bags((words.hashes() % np.uint64(SLOTS)).astype(np.int32), words.bounds),
+            Bags(*distinct_each((words.hashes() % np.uint64(SLOTS)).astype(np.int32), words.bounds)),
             np.array([row for page in pages for row in _measures(page)], np.float32).reshape(-1, MEASURES),
             bounds_of([len(page) for page in pages]),
         )

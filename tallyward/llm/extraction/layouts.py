@@ -70,8 +70,8 @@ class _Layout:
         self._paragraph = chance.choice(["p", "p", "p", "p", "div"])
 
     def page(self) -> str:
-        if self._is(0.05):
-            return self._article()
+        if self._is(0.06):
+            return self._article() if self._is(0.8) else self._main_block()
         after = self._some(0.2, self._related, self._share, self._advert, self._form, self._pager)
         core = self._some(0.15, self._menu, self._advert) + self._some(0.97, self._article)
         core += after + self._some(0.55, self._comments)
@@ -93,7 +93,7 @@ class _Layout:
         for interruption in (self._advert, self._advert, self._related, self._share, self._form, self._hidden):
             if self._is(0.2 * self._named + 0.02):
                 blocks.insert(self._chance.randint(1, len(blocks)), interruption())
-        if self._is(0.05):
+        if self._is(0.08):
             blocks = ["<br><br>".join(self._sentences() for _ in self._few(2, 6)) + MAIN_TEXT_MARK + "<hr>"]
         if len(blocks) > 3 and self._is(0.15):
             blocks = [self._part("body", "".join(blocks[at : at + 3])) for at in range(0, len(blocks), 3)]
@@ -120,7 +120,7 @@ class _Layout:
         return self._main_paragraph()
 
     def _main_paragraph(self) -> str:
-        text = self._sentences()
+        text = self._phrase(self._chance.choice(["notice", "footer"]), 1, 4) if self._is(0.05) else self._sentences()
         if self._is(0.25):
             text = f"{text} {self._link(self._words(1, 5))} {self._sentences()}"
         if self._is(0.1):

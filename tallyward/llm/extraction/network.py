@@ -10,6 +10,7 @@ from tallyward.llm.extraction.features import MEASURES, Bags, Features
 
 _VECTOR_SIZES = {"paths": 12, "words": 4}
 _DENSE, _STATE = 32, 16
+_POOLED_ZEROS = 4
 
 type Arrays = dict[str, np.ndarray]
 
@@ -121,11 +122,11 @@ class _Pass:
 
 
 class _Pooling:
-    """Sums the vectors of each bag and divides by the square root of its size."""
+    """Averages the vectors of each bag with a few zeros, so that neither one word nor thousands dominate a leaf."""
 
     def __init__(self, bags: Bags, vocabulary: np.ndarray) -> None:
         self._columns, self._starts, self._sizes = vocabulary[bags.slots], bags.bounds[:-1], np.diff(bags.bounds)
-        self._scales = 1 / np.sqrt(self._sizes, dtype=np.float32)[:, None]
+        self._scales = (_POOLED_ZEROS / (self._sizes + _POOLED_ZEROS)).astype(np.float32)[:, None]
 
     def pool(self, vectors: np.ndarray) -> np.ndarray:
         totals = [np.add.reduceat(row.take(self._columns), self._starts) for row in vectors]

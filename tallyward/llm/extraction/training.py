@@ -22,6 +22,8 @@ _LANDMARKS = frozenset(["<nav>", "<aside>", "<footer>", HIDDEN])
 _PAGES_PER_STEP = 32
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 0.02
+# Word vectors fade fast, so that only words which keep telling the same thing have a say.
+_WORD_DECAY = 3.0
 # A name or word needs this many pages to get a vector, since rarer ones could only be learnt by heart.
 _LEAST_PAGES = {"paths": 4, "words": 24}
 _LEAST_PROSE_WORDS = 20_000
@@ -43,7 +45,7 @@ def fit_block_labeller(
     return train([*composed, *map(_labelled_by_markup, sample)], seed=seed)
 
 
-def train(pages: list[LabelledPage], epochs: int = 6, seed: int = 0) -> BlockLabeller:
+def train(pages: list[LabelledPage], epochs: int = 9, seed: int = 0) -> BlockLabeller:
     """Fit a labeller with AdamW. Pages of like length share a step, and longer leaves count for more."""
     steps = []
     for group in batched(sorted((page for page in pages if page[0]), key=lambda page: len(page[0])), _PAGES_PER_STEP):
@@ -63,7 +65,8 @@ def train(pages: list[LabelledPage], epochs: int = 6, seed: int = 0) -> BlockLab
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
             direction = means[name] / (1 - 0.9**done) / (np.sqrt(squares[name] / (1 - 0.99**done)) + 1e-8)
-            labeller.weights[name] -= rate * (direction + _WEIGHT_DECAY * labeller.weights[name])
+            decay = _WORD_DECAY if name == "words" else _WEIGHT_DECAY
+            labeller.weights[name] -= rate * (direction + decay * labeller.weights[name])
     return labeller
 
 

@@ -130,9 +130,10 @@ def test_odd_rows(spark, labeller):
     page, article = filled(LAYOUTS[0], 1)
     long, long_article = filled("<nav><a href=/>{t}</a></nav><article><h1>{T}</h1>" + "<p>{M}" * 12_000, 2)
     rows = [(None, ""), ("", ""), ("<p> </p>", ""), ("<div>" * 50_000, ""), (page, article), (page, article)]
+    rows.append((page.replace("</ul>", f"</ul><p>{' Reply' * 900}</p>"), article + " Reply" * 900))
     pages = table(spark, [*rows, (long, long_article)], "html string, expected string")
     found = extract_main_text(with_clashes(pages, "TEXT", "n_blocks"), labeller).collect()
-    assert len(found) == 7 and all(row.text == row.expected for row in found)
+    assert len(found) == 8 and all(row.text == row.expected for row in found)
     assert_clashes_survive(found)
 
 
