@@ -112,9 +112,9 @@ class _Reader:
             yield features, counts[features], int(np.count_nonzero(kinds == _LETTER))
 
     def vectors(self, texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Like ``counts``, with the weights of a unit TF-IDF vector. Counts are damped by their logarithm."""
+        """Like ``counts``, as unit TF-IDF vectors. Counts are not damped, so a text outweighs what it quotes."""
         for features, counts, letters in self.counts(texts):
-            weights = (1 + np.log(counts.astype(np.float32))) * idf[features]
+            weights = counts.astype(np.float32) * idf[features]
             yield features, weights / np.sqrt(weights @ weights), letters
 
 
