@@ -8,11 +8,15 @@ HIGHER = "higher_is_better"
 LOWER = "lower_is_better"
 MANAGER = "provider_operations_manager"
 ANALYST = "provider_data_analyst"
+_COMPLETED_TURNAROUND = "IF(completion_flag, turnaround_days, NULL)"
 
 
 @dataclass(frozen=True)
 class Kpi:
-    """``measure`` aggregates the events of one cut. A percent KPI divides it by the number of events."""
+    """``measure`` aggregates the events of one cut. A percent KPI divides it by the number of events.
+
+    Measures add up over events of different NPIs, except for a mean, which therefore names what is ``averaged``.
+    """
 
     code: str
     name: str
@@ -21,6 +25,7 @@ class Kpi:
     owner_role: str
     formula_text: str
     measure: Sql
+    averaged: Sql | None = None
 
     @property
     def is_rate(self) -> bool:
@@ -62,7 +67,8 @@ KPIS = (
         target_direction=LOWER,
         owner_role=ANALYST,
         formula_text="Mean days from receipt to completion of completed work items, 0 without any",
-        measure="coalesce(avg(IF(completion_flag, turnaround_days, NULL)), 0)",
+        measure=f"coalesce(avg({_COMPLETED_TURNAROUND}), 0)",
+        averaged=_COMPLETED_TURNAROUND,
     ),
     Kpi(
         code="open_backlog_count",

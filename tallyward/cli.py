@@ -119,7 +119,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     jobs = {
         "issues": lambda: RowValidation(spark, args.root, read_reference_data(spark, args.tables), args.settings),
         "events": lambda: EventUpsert(spark, args.root, args.settings),
-        "kpis": lambda: KpiMaintenance(spark, args.root, args.settings),
+        "kpis": lambda: KpiMaintenance(spark, args.root, args.settings, args.buckets),
         "arrivals": lambda: ArrivalMonitor(spark, args.root),
     }
     _follow(jobs[args.job](), stage_feeds(read_feeds(spark, args.tables, streaming=True), args.settings), args)
@@ -208,6 +208,7 @@ _OPTIONS = {
     "--published": {"required": True, "help": "folder of published files"},
     "--root": {"required": True, "help": "folder for this streaming job's tables and progress"},
     "--every": {"help": "keep running at an interval such as '10 minutes' (default: catch up and stop)"},
+    "--buckets": {"type": int, "default": 8, "help": "parts of a month that the KPI job restates separately"},
     "--settings": {"type": Settings.from_file, "default": DEFAULTS, "help": "YAML file of settings"},
     "--period": {"type": checked_period, "required": True},
     "--periods": {"type": checked_period, "nargs": "+", "help": "default: all"},
@@ -237,7 +238,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str]
     "catch-up": (catch_up_store, "--tables --store --settings"),
     "replay": (replay, "--tables --store --settings"),
     "ingest": (ingest, "--drops --root --every --settings"),
-    "stream": (stream, "job --tables --root --every --settings"),
+    "stream": (stream, "job --tables --root --every --buckets --settings"),
     "stream-reviews": (stream_reviews, "--tables --store --every"),
     "publish": (publish_files, "--store --published --periods"),
     "hand-over": (hand_over_months, "--store --published --periods"),

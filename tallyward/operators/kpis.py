@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.catalog import KPIS, Kpi
+from tallyward.catalog import KPIS, Kpi, kpi_attribute
 from tallyward.functions.dates import period_end
 from tallyward.functions.sql import Sql, record, rows_of
 from tallyward.functions.text import sentence
-from tallyward.keys import CUT, PERIOD, scope
+from tallyward.keys import CUT, PERIOD, SERIES, scope
 
 SNAPSHOT_NOTES = sentence(
     "Computed for {reporting_period} cut `{cut}`.",
@@ -43,3 +43,29 @@ def _snapshot(kpi: Kpi) -> Sql:
         numerator_value=kpi.code,
         denominator_value="events" if kpi.is_rate else "CAST(NULL AS DOUBLE)",
     )
+
+
+def kpi_shares(events: DataFrame, part: str) -> DataFrame:
+    """What each ``part`` of a period's events adds to the ``amount`` and ``weight`` of each KPI. Parts share no NPI."""
+
+    def share(kpi: Kpi) -> Sql:
+        amount, weight = kpi.measure, "count(*)" if kpi.is_rate else "NULL"
+        if kpi.averaged:
+            amount, weight = f"sum({kpi.averaged})", f"count({kpi.averaged})"
+        return record(kpi_code=f"'{kpi.code}'", amount=f"double({amount})", weight=f"double({weight})")
+
+    return by_cut(events).groupBy(PERIOD, part, *CUT).agg(F.expr(rows_of(map(share, KPIS))))
+
+
+def snapshots_from_shares(shares: DataFrame) -> DataFrame:
+    """The ``kpi_snapshots`` that all ``kpi_shares`` of a period add up to."""
+    totals = shares.groupBy(PERIOD, *SERIES).agg(F.expr("sum(amount) AS amount"), F.expr("sum(weight) AS weight"))
+    actual, is_rate = "IF(weight IS NULL, amount, coalesce(try_divide(amount, weight), 0))", kpi_attribute("is_rate")
+    return totals.selectExpr(
+        PERIOD,
+        *SERIES,
+        f"{period_end(PERIOD)} AS snapshot_date",
+        f"{actual} AS actual_value",
+        f"IF({is_rate}, amount, {actual}) AS numerator_value",
+        f"IF({is_rate}, weight, NULL) AS denominator_value",
+    )

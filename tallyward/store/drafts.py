@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.sql import literal
 from tallyward.keys import PERIOD
 from tallyward.operators.drafts import REVIEW_STATE, assess_responses, review_states, with_refusals
 from tallyward.runtime import concurrently, local_table, materialize, spread, utc_now
@@ -56,17 +57,21 @@ class DraftStore:
         """Log review requests and update the drafts that they name. Refused requests are kept with the reason.
 
         A draft's state is derived from its whole review log, so repeated and late requests, and a
-        job that stopped between the two writes, all come out right.
+        job that stopped between the two writes, all come out right. Every scan is limited to the span
+        of draft ids that the requests name. Ids rise with time, so Parquet skips the rest of the history.
         """
-        checked = materialize(with_refusals(requests, self.drafts.read()))
+        lowest, highest = map(literal, requests.agg(F.min("draft_id"), F.max("draft_id")).first())
+        named = f"draft_id BETWEEN {lowest} AND {highest} OR draft_id IS NULL"
+        stored = self.drafts.read().where(named)
+        checked = materialize(with_refusals(requests, stored))
         valid = checked.where("reason IS NULL")
         concurrently(
             self.spark,
-            lambda: self.reviews.append_unseen(valid, "review_id"),
-            lambda: self.refused_reviews.append_unseen(checked.where("reason IS NOT NULL"), "review_id"),
+            lambda: self.reviews.append_unseen(valid, "review_id", named),
+            lambda: self.refused_reviews.append_unseen(checked.where("reason IS NOT NULL"), "review_id", named),
         )
-        states = review_states(self.reviews.read()).join(valid.select("draft_id").distinct(), "draft_id", "left_semi")
-        stored = self.drafts.read()
+        touched = valid.select("draft_id").distinct()
+        states = review_states(self.reviews.read().where(named)).join(touched, "draft_id", "left_semi")
         changed = states.join(stored.select("draft_id", "review_count"), ["draft_id", "review_count"], "left_anti")
         as_drafted = stored.where("review_count = 0").drop(*REVIEW_STATE, "review_count")
         self.drafts.upsert(as_drafted.join(changed, "draft_id"))

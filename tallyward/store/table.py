@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyward.functions.sql import is_in
+from tallyward.functions.sql import Sql, is_in
 from tallyward.keys import checked_period
 from tallyward.runtime import local_table, path_exists
 
@@ -55,9 +55,12 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
-    def append_unseen(self, rows: DataFrame, key: str) -> None:
-        """Append the rows whose ``key`` is not stored yet. Stored rows never change, and a repeat adds nothing."""
-        self.append(rows.join(self.read().select(key), key, "left_anti") if self.exists() else rows)
+    def append_unseen(self, rows: DataFrame, key: str, among: Sql = "true") -> None:
+        """Append the rows whose ``key`` is not stored yet. Stored rows never change, and a repeat adds nothing.
+
+        A condition that all ``rows`` meet can be given as ``among``, so that other stored rows are not read.
+        """
+        self.append(rows.join(self.read().where(among).select(key), key, "left_anti") if self.exists() else rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and keep all others, so that a repeat doubles nothing."""

@@ -1,14 +1,16 @@
 """Keep events and KPIs current while the rows of the three feeds arrive in any order."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.sql import is_in
-from tallyward.keys import ITEM, PERIOD, periods_of
+from tallyward.keys import ITEM, PERIOD
 from tallyward.operators.dimensions import keyed_snapshots
 from tallyward.operators.events import best_candidates, candidates, merge_winners, with_flags
-from tallyward.operators.kpis import kpi_snapshots
+from tallyward.operators.kpis import kpi_shares, snapshots_from_shares
 from tallyward.operators.series import with_variance
 from tallyward.runtime import cached
 from tallyward.store import schemas
@@ -16,6 +18,7 @@ from tallyward.store.table import KeyedTable, Table
 from tallyward.streaming.job import StreamJob, in_batch
 
 _KEY = (*ITEM, PERIOD)
+_SHARES = f"{PERIOD} string, cut_type string, cut_name string, kpi_code string, amount double, weight double"
 
 
 class EventUpsert(StreamJob):
@@ -35,7 +38,7 @@ class EventUpsert(StreamJob):
         )
 
     def events(self) -> DataFrame:
-        return self._events.current(without=["batch_id"])
+        return self._events.current(without=["batch_id", "bucket"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return best_candidates(candidates(stream))
@@ -47,25 +50,30 @@ class EventUpsert(StreamJob):
 class KpiMaintenance(EventUpsert):
     """Also restates the KPIs of the periods that a batch touches, and the variances of the periods after them.
 
-    A touched period is aggregated again from its events. Distinct counts thus stay exact, and a cut
-    that loses its last event disappears. Other periods' events are not read.
+    A month's events lie in ``buckets`` by NPI, and each bucket's share of every KPI is kept. A batch
+    aggregates only its own buckets again and adds up the shares. Distinct counts thus stay exact, and a
+    cut that loses its last event disappears. The number of buckets must stay the same under one ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS, buckets: int = 8) -> None:
         super().__init__(spark, root, settings)
+        self._bucket = F.expr(f"int(pmod(xxhash64(provider_npi), {buckets}))")
+        self._events = replace(self._events, ddl=f"{self._events.ddl}, bucket int", partition_by=[PERIOD, "bucket"])
+        self._shares = Table(spark, f"{root}/kpi_shares", f"{_SHARES}, bucket int", [PERIOD, "bucket"])
         self._snapshots = Table(spark, f"{root}/snapshots", f"{schemas.SNAPSHOT}, batch_id bigint", ["batch_id"])
 
     def snapshots(self) -> DataFrame:
         return _newest_versions(self._snapshots.read())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as winners:
-            super().process(winners, batch_id)
-            periods = periods_of(winners.where("roster IS NOT NULL"))
+        with cached(with_flags(merge_winners(batch), self.settings).withColumn("bucket", self._bucket)) as touched:
+            self._events.upsert(in_batch(touched, batch_id))
+            periods, buckets = touched.agg(F.sort_array(F.collect_set(PERIOD)), F.collect_set("bucket")).first()
         if not periods:
             return
-        events = self._events.current(without=["provider_name", "specialty_name"], reporting_period=periods)
-        restated = kpi_snapshots(events)
+        events = self._events.current(["provider_name", "specialty_name"], reporting_period=periods, bucket=buckets)
+        self._shares.replace_partitions(kpi_shares(events, "bucket"))
+        restated = snapshots_from_shares(self._shares.read(reporting_period=periods))
         kept = _newest_versions(self._snapshots.read().where(f"batch_id < {batch_id} AND NOT {is_in(PERIOD, periods)}"))
         affected = with_variance(restated.union(kept.select(*restated.columns))).where(F.col(PERIOD) >= periods[0])
         self._snapshots.replace_partitions(in_batch(keyed_snapshots(affected), batch_id))

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyward.operators.kpis import kpi_shares
 from tallyward.operators.staging import stage_feeds
 from tallyward.sources.drops import read_drop_folders
 from tallyward.store.table import Table
@@ -105,6 +106,20 @@ def test_a_late_row_reads_nothing_stored_and_writes_only_its_own_results(spark,
     assert written == {"events": 101, "issues": 103}
 
 
+def test_a_late_row_restates_kpis_from_its_own_bucket_alone(spark, tmp_path, deliver, monkeypatch):
+    def counted_shares(events, part):
+        aggregated.append(events.count())
+        return kpi_shares(events, part)
+
+    job, aggregated = KpiMaintenance(spark, str(tmp_path / "job"), buckets=10), []
+    monkeypatch.setattr("tallyward.streaming.events.kpi_shares", counted_shares)
+    deliver(job, "a", *(roster(provider_npi=str(number)) for number in range(199)))
+    deliver(job, "late", roster(provider_npi="7", market_name="South"))
+    assert aggregated[0] == 199 and aggregated[1] < 40
+    unique_npis = job.snapshots().where("cut_type = 'overall' AND kpi_code = 'unique_npi_rate'")
+    assert values(unique_npis, "numerator_value", "denominator_value") == [(199, 200)]
+
+
 def test_arrivals_out_of_order_still_count(spark, tmp_path, deliver):
     job = ArrivalMonitor(spark, str(tmp_path / "job"))
     in_time, late = datetime(2025, 2, 5, 23, 59), datetime(2025, 2, 6)
