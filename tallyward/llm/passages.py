@@ -4,13 +4,15 @@
    neighbouring windows mostly share theirs, so counting anchors rules out unrepeated text at a twentieth of the cost.
 2. The remaining windows are confirmed by their whole fingerprints, which also names the first document of each.
 3. Each block of documents claims enough of those windows to cover all that it repeats.
-4. The first document quotes each claimed passage once, however many blocks claim it.
+4. The first document quotes each claimed passage once per *band* of blocks. There are as many bands as blocks in a
+   band, so a passage that every block claims overloads neither its first document nor the join that delivers it.
 5. A block's passages are its shard. They are compiled into automata, and all its documents stream through them.
 
 Only the last step removes words, and it matches the first document's own text. A collision of fingerprints can
 therefore never remove a word that is not repeated.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -32,8 +34,7 @@ from tallyward.llm.words import Words, scrambled, window_hashes, window_starts
 AUTOMATON_BYTES = 2**20
 
 _ANCHOR_WORDS = 12
-_CLAIMS = "fingerprint bigint not null, first_doc bigint not null, shard int"
-_PASSAGES = "fingerprint bigint not null, first_doc bigint not null, passage binary"
+_CLAIM_KEY = "fingerprint bigint not null, first_doc bigint not null, band int not null"
 _REMOVAL = "n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -70,12 +71,12 @@ def _shards(blocks: Blocks, window: int) -> DataFrame:
     ask_windows = partial(_ask_windows, window=window, holders=holders, first_holder=first_holder)
     confirmed = blocks.answers(first_holder, blocks.each_with(anchors, ask_windows, PARCELS))
 
-    claim = partial(_claim, window=window, first_holder=first_holder)
-    key = ["fingerprint", "first_doc"]
+    claim = partial(_claim, window=window, first_holder=first_holder, bands=math.isqrt(blocks.count))
+    key = ["fingerprint", "first_doc", "band"]
     # Both readers of the claims use all their columns, so one shuffle serves both and the claims are made once.
-    claims = blocks.each_with(confirmed, claim, _CLAIMS).repartition(*key)
+    claims = blocks.each_with(confirmed, claim, f"{_CLAIM_KEY}, shard int").repartition(*key)
     wanted = claims.groupBy(*key).agg(F.count("shard").alias("shards")).select("*", blocks.block_of("first_doc"))
-    passages = blocks.each_with(wanted, partial(_quote, window=window), _PASSAGES)
+    passages = blocks.each_with(wanted, partial(_quote, window=window), f"{_CLAIM_KEY}, passage binary")
     return claims.join(passages.hint("merge"), key).select(F.col("shard").alias("block"), "first_doc", "passage")
 
 
@@ -111,7 +112,7 @@ def _ask_windows(docs: pa.Table, answers: pa.Table, window: int, holders: Tally,
     return first_holder.ask(docs, window_hashes(hashes, window)[starts[may_recur]], ids[may_recur])
 
 
-def _claim(docs: pa.Table, answers: pa.Table, window: int, first_holder: Tally) -> pa.Table:
+def _claim(docs: pa.Table, answers: pa.Table, window: int, first_holder: Tally, bands: int) -> pa.Table:
     """Of each run of repeated windows, claim those that follow end to end, and the last."""
     words = Words.of(docs["text"])
     starts, bounds = window_starts(words.bounds, window)
@@ -124,8 +125,9 @@ def _claim(docs: pa.Table, answers: pa.Table, window: int, first_holder: Tally)
     into_run = at - np.maximum.accumulate(np.where(opens, at, 0))
     tiles = repeated[(into_run % window == 0) | closes]
     claimed, firsts = np.unique(fingerprints[tiles], return_index=True)
-    shard = pa.repeat(docs["block"][0], len(claimed))
-    return pa.table({"fingerprint": claimed.view(np.int64), "first_doc": first_docs[tiles[firsts]], "shard": shard})
+    shard = np.full(len(claimed), docs["block"][0].as_py(), np.int32)
+    key = {"fingerprint": claimed.view(np.int64), "first_doc": first_docs[tiles[firsts]], "band": shard % bands}
+    return pa.table(key | {"shard": shard})
 
 
 def _quote(docs: pa.Table, wanted: pa.Table, window: int) -> pa.Table:
@@ -136,8 +138,8 @@ def _quote(docs: pa.Table, wanted: pa.Table, window: int) -> pa.Table:
     found = positions_in(wanted["fingerprint"].to_numpy(), fingerprints)
     spans = zip(words.starts[starts[found]], words.ends[starts[found] + window - 1])
     passages = pa.array([_delimited(words.data[start:end].tobytes()) for start, end in spans], pa.binary())
-    first_docs = _ids(docs)[owners_of(bounds)[found]]
-    return pa.table({"fingerprint": fingerprints[found], "first_doc": first_docs, "passage": passages})
+    quoted = {"fingerprint": fingerprints[found], "first_doc": _ids(docs)[owners_of(bounds)[found]]}
+    return pa.table(quoted | {"band": wanted["band"], "passage": passages})
 
 
 def _delimited(text: bytes) -> bytes:
