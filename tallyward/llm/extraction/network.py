@@ -12,7 +12,7 @@ _VECTOR_SIZES = {"paths": 12, "words": 4}
 _DENSE, _STATE = 32, 16
 _POOLED_ZEROS = 4
 
-type Arrays = dict[str, np.ndarray]
+Arrays = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from tallyward.llm.extraction.network import BlockLabeller
 from tallyward.llm.sampling import bounded_sample
 
 # A page's leaves and their labels: 1 for main text, 0 for furniture and NaN where it is not known.
-type LabelledPage = tuple[list[Leaf], list[float]]
+LabelledPage = tuple[list[Leaf], list[float]]
 
 _LANDMARKS = frozenset(["<nav>", "<aside>", "<footer>", HIDDEN])
 _PAGES_PER_STEP = 32

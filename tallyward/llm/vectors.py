@@ -21,7 +21,7 @@ from tallyward.runtime import ship_code
 SHARD_BYTES = 16 * 2**20
 
 # From a query and how many neighbours it needs, to the ascending positions of its candidates in the shard.
-type Search = Callable[[np.ndarray, int], np.ndarray]
+Search = Callable[[np.ndarray, int], np.ndarray]
 
 
 @dataclass(frozen=True)
