@@ -118,11 +118,15 @@ def merge_winners(winners: DataFrame) -> DataFrame:
     )
 
 
+def fails_audit(settings: Settings = DEFAULTS) -> Sql:
+    """Whether a row has a failing audit result or names a problem; never null."""
+    return f"({is_one_of('lower(audit_result)', settings.failing_audit_results)} OR audit_issue_type IS NOT NULL)"
+
+
 def with_flags(merged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add completion, turnaround, backlog, SLA and quality to merged items. Flags are never null."""
     complete = f"""{is_one_of("event_status", settings.complete_statuses)}
         OR (completed_date IS NOT NULL AND NOT {is_one_of("event_status", settings.open_statuses)})"""
-    failed_audit = is_one_of("lower(audit_result)", settings.failing_audit_results)
     identified = " AND ".join(f"{name} IS NOT NULL" for name in ("provider_name", *ITEM, "event_status"))
     backlog_age = f"IF(completion_flag, NULL, datediff({period_end(PERIOD)}, received_date))"
     return merged.selectExpr("*", f"{complete} AS completion_flag").selectExpr(
@@ -132,7 +136,7 @@ def with_flags(merged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "NOT completion_flag AS backlog_flag",
         f"{backlog_age} AS backlog_age_days",
         f"coalesce({backlog_age} > {settings.sla_days}, false) AS backlog_over_sla_flag",
-        f"{failed_audit} OR audit_issue_type IS NOT NULL AS qa_issue_flag",
+        f"{fails_audit(settings)} AS qa_issue_flag",
         f"{identified} AS required_field_complete_flag",
         "'provider_work_item' AS event_type",
         "'provider_ops_v1' AS source_system",

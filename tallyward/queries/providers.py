@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.functions.sql import is_in
 from tallyward.keys import PERIOD
 from tallyward.operators import history, providers
+from tallyward.operators.findings import audit_findings
 from tallyward.operators.outlook import project_backlog
 from tallyward.queries.inputs import Inputs
 from tallyward.runtime import scratch_path
@@ -38,6 +39,11 @@ def backlog_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return project_backlog(inputs.lean_events, inputs.newest_period)
 
 
+def audit_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Each failed directory audit until the listing next passes: how long the error stayed, and if it is overdue."""
+    return audit_findings(Inputs(spark, folder).staged)
+
+
 def provider_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Each provider's sites, with standardised phone numbers and addresses."""
     return providers.provider_sites(Inputs(spark, folder).roster)
