@@ -2,15 +2,18 @@
 
 import base64
 import hashlib
+import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,19 +24,25 @@ from tallyward.runtime import locate, map_batches, scratch_folder, utc_now, writ
 
 GAP = "quarantined"
 MAX_MEMBER_BYTES = 2**28
+STREAM_ABOVE = 2**27
 ENTRIES = """archive string, offset bigint, length bigint, record_type string, problem string, record_id string,
     url string, page_id bigint, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"""
 
 _MEMBER_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_BYTES = len(b"WARC/1.1\r\n")
 _RESTART = re.compile(re.escape(_MEMBER_START) + b"|" + _VERSION_LINE.pattern)
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER_END = re.compile(_BLANK_LINE)
 _GZIP_FORMAT = 31
 _MANDATORY_FIELDS = ("warc-record-id", "warc-type", "warc-date", "content-length")
 _MAX_HEADER_BYTES = 2**22
 _READ_BYTES = 2**13
+_BUFFER_BYTES = 2**22
 _BATCH_BYTES = 2**22
 _URL_CHARACTERS = "%:/?#[]@!$&'()*+,;="
+# Hadoop's names of the file systems that Arrow can open too, with Arrow's names for them.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
 
 
 class _Damage(Exception):
@@ -79,7 +88,12 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, path: str, *, payloads: bool = True, max_member_bytes: int = MAX_MEMBER_BYTES
+    spark: SparkSession,
+    path: str,
+    *,
+    payloads: bool = True,
+    max_member_bytes: int = MAX_MEMBER_BYTES,
+    stream_above: int | None = STREAM_ABOVE,
 ) -> DataFrame:
     """A row of ``ENTRIES`` for every sound record in the ``.warc`` and ``.warc.gz`` files, and for every gap.
 
@@ -89,17 +103,26 @@ def read_archives(
     Records and gaps inside a member have that member's offset and length.
 
     ``payload_digest`` is base32 SHA-1. For a revisit it and ``payload_bytes`` describe the payload revisited. Without
-    ``payloads``, these are checked but not returned. A file is read by one task and must be under 2 GB. A member that
-    unpacks to more than ``max_member_bytes`` is quarantined.
+    ``payloads``, these are checked but not returned. A member that unpacks to more than ``max_member_bytes`` is
+    quarantined.
+
+    Spark hands a task files of up to ``stream_above`` bytes whole. The task opens larger ones itself, with Arrow's
+    credentials, and holds one record at a time. The results are the same. With ``None``, or on a file system that only
+    Spark can open, all files come whole and must be under 2 GB.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    files = reader.load(path)
+    if stream_above is not None and locate(spark, path)[0].getUri().getScheme() in _ARROW_SCHEMES:
+        is_large = F.col("length") > stream_above
+        unread = files.where(is_large).withColumn("content", F.lit(None).cast("binary"))
+        files = files if unread.isEmpty() else unread.union(files.where(~is_large))
     schema = to_arrow_schema(StructType.fromDDL(ENTRIES))
 
     def salvage_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for entry in salvage(content.as_py(), max_member_bytes):
+                for entry in _salvage_file(name, content, max_member_bytes):
                     payload = entry.get("payload") if payloads else None
                     held.append(entry | {"archive": name, "payload": payload})
                     held_bytes += 512 + len(payload or b"")
@@ -108,24 +131,24 @@ def read_archives(
                         held, held_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    return map_batches(reader.load(path).select("path", "content"), salvage_batches, ENTRIES)
+    return map_batches(files.select("path", "content"), salvage_batches, ENTRIES)
 
 
-def salvage(data: bytes, max_member_bytes: int | None = MAX_MEMBER_BYTES) -> Iterator[dict]:
+def salvage(archive: bytes | BinaryIO, max_member_bytes: int | None = MAX_MEMBER_BYTES) -> Iterator[dict]:
     """The records and gaps of one archive, which together cover all its bytes. ``None`` allows no gzip members."""
-    at, gap = 0, None
-    while at < len(data):
+    file = io.BytesIO(archive) if isinstance(archive, bytes) else archive
+    at, gap, file_size = 0, None, file.seek(0, io.SEEK_END)
+    while at < file_size:
         try:
-            if max_member_bytes and data.startswith(_MEMBER_START, at):
-                content, end = _inflate(data, at, max_member_bytes)
+            if max_member_bytes and _bytes_at(file, at, len(_MEMBER_START)) == _MEMBER_START:
+                content, end = _inflate(file, at, max_member_bytes)
                 entries = salvage(content, None)
             else:
-                record, end = _read_record(data, at)
+                record, end = _read_record(file, at, file_size)
                 entries = [record]
         except _Damage as damage:
             gap = gap or {"record_type": GAP, "offset": at, "problem": str(damage)}
-            restart = _RESTART.search(data, at + 1)
-            at = restart.start() if restart else len(data)
+            at = _search(file, _RESTART, at + 1, file_size) or file_size
             continue
         if gap:
             yield gap | {"length": at - gap["offset"]}
@@ -135,6 +158,18 @@ def salvage(data: bytes, max_member_bytes: int | None = MAX_MEMBER_BYTES) -> Ite
         yield gap | {"length": at - gap["offset"]}
 
 
+def _salvage_file(name: str, content: pa.BinaryScalar, max_member_bytes: int) -> Iterator[dict]:
+    """``salvage`` the ``content`` that Spark delivered, or without any the file of this Hadoop name."""
+    if content.is_valid:
+        source = pa.BufferReader(content.as_buffer())
+    else:
+        scheme, authority, place = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", name, re.DOTALL).groups("")
+        file_system, location = FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}://{authority}{quote(place)}")
+        source = file_system.open_input_file(location)
+    with io.BufferedReader(source, _BUFFER_BYTES) as file:
+        yield from salvage(file, max_member_bytes)
+
+
 def _pack_batches(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterator[pa.RecordBatch]:
     """Members without their last byte, a zero, which the writer puts back as its line end.
 
@@ -189,11 +224,24 @@ def _sha1(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def _inflate(data: bytes, at: int, limit: int) -> tuple[bytes, int]:
+def _bytes_at(file: BinaryIO, at: int, size: int) -> bytes:
+    file.seek(at)
+    return file.read(size)
+
+
+def _search(file: BinaryIO, pattern: re.Pattern, start: int, end: int) -> int | None:
+    """Where a ``pattern`` that is no longer than a version line next begins. Reads overlap, so none is missed."""
+    for at in range(start, end, _READ_BYTES):
+        if found := pattern.search(_bytes_at(file, at, _READ_BYTES + _VERSION_BYTES)):
+            return at + found.start()
+    return None
+
+
+def _inflate(file: BinaryIO, at: int, limit: int) -> tuple[bytes, int]:
     """The content of the gzip member that begins ``at``, and where the member ends."""
     inflater, parts, size = zlib.decompressobj(_GZIP_FORMAT), [], 0
     while not inflater.eof:
-        chunk = data[at : at + _READ_BYTES]
+        chunk = _bytes_at(file, at, _READ_BYTES)
         if not chunk:
             raise _Damage("gzip member is cut off")
         try:
@@ -206,22 +254,29 @@ def _inflate(data: bytes, at: int, limit: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(inflater.unused_data)
 
 
-def _read_record(data: bytes, at: int) -> tuple[dict, int]:
-    """The checked record that begins ``at``, and where it ends."""
-    version = _VERSION_LINE.match(data, at)
-    if not version:
+def _read_header(file: BinaryIO, at: int, file_size: int) -> tuple[dict[str, str], int]:
+    """The fields of the record that begins ``at``, and where its block begins."""
+    if not _VERSION_LINE.match(_bytes_at(file, at, _VERSION_BYTES)):
         raise _Damage("no version line")
-    header_end = data.find(_BLANK_LINE, at, at + _MAX_HEADER_BYTES)
-    if header_end < 0 or _VERSION_LINE.search(data, version.end(), header_end):
+    end = _search(file, _HEADER_END, at, min(at + _MAX_HEADER_BYTES, file_size))
+    if end is None:
+        raise _Damage("header is cut off")
+    header = _bytes_at(file, at, end - at)[_VERSION_BYTES:]
+    # A URL may end like a version line, so another record begins there only if a whole header follows.
+    if (inner := _VERSION_LINE.search(header)) and _is_complete(_named_fields(header[inner.end() :])):
         raise _Damage("header is cut off")
-    fields = _named_fields(data[version.end() : header_end])
+    return _named_fields(header), end + len(_BLANK_LINE)
+
+
+def _read_record(file: BinaryIO, at: int, file_size: int) -> tuple[dict, int]:
+    """The checked record that begins ``at``, and where it ends."""
+    fields, start = _read_header(file, at, file_size)
     length = _number(fields.get("content-length"))
-    if length is None or length < 0 or not all(map(fields.get, _MANDATORY_FIELDS)):
+    if length is None or length < 0 or not _is_complete(fields):
         raise _Damage("mandatory field is missing")
-    start = header_end + len(_BLANK_LINE)
-    if start + length > len(data) or not data.startswith(_BLANK_LINE, start + length):
+    if start + length > file_size or _bytes_at(file, start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damage("block has the wrong length")
-    payload = block = data[start : start + length]
+    payload = block = _bytes_at(file, start, length)
     if not _matches(fields.get("warc-block-digest"), block):
         raise _Damage("block digest differs")
 
@@ -255,6 +310,10 @@ def _named_fields(header: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in lines}
 
 
+def _is_complete(fields: dict[str, str]) -> bool:
+    return all(map(fields.get, _MANDATORY_FIELDS))
+
+
 def _number(text: str | None) -> int | None:
     """The value of a field, if it is a whole number that fits a bigint."""
     return int(text) if text and re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
