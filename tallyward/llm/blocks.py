@@ -32,6 +32,7 @@ class Blocks:
     """Rows with ``doc_id`` and ``text``, dealt by id into ``count`` blocks.
 
     All passes of one query read the same shuffle, so the texts move once however many passes there are.
+    Rows without an id are dealt by their text, so that they do not pile up in one block.
     """
 
     rows: DataFrame
@@ -47,8 +48,9 @@ class Blocks:
         partitions = max(shuffle_partitions(docs.sparkSession), math.ceil(needed / _MOST_BLOCKS_PER_TASK))
         return cls(docs, math.ceil(needed / partitions) * partitions, partitions)
 
-    def block_of(self, doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(self.count)).cast("int").alias("block")
+    def block_of(self, doc_id: str, *more: Column) -> Column:
+        """The block of an id. ``more`` values move a row elsewhere unless they are null."""
+        return F.pmod(F.xxhash64(F.col(doc_id).cast("long"), *more), F.lit(self.count)).cast("int").alias("block")
 
     def each(self, function: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
         """Apply ``function`` to the rows of every block, which have its number in the column ``block``."""
@@ -66,8 +68,9 @@ class Blocks:
         return self._grouped(questions, "cell").applyInArrow(lambda parcels: tally.answer(parcels), PARCELS)
 
     def _documents(self) -> GroupedData:
+        block = self.block_of("doc_id", F.expr("IF(doc_id IS NULL, text, NULL)"))
         # Fresh column ids keep Spark from taking two passes over the same rows for an ambiguous self-join.
-        return self._grouped(self.rows.toDF(*self.rows.columns).select("*", self.block_of("doc_id")), "block")
+        return self._grouped(self.rows.toDF(*self.rows.columns).select("*", block), "block")
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
         return rows.repartitionById(self.partitions, F.col(number)).groupBy(number)

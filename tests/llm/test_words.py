@@ -49,6 +49,13 @@ def test_a_word_that_every_document_holds_travels_once_per_block(spark):
     assert [row.holders for row in counts] == [3000] * 3000
 
 
+def test_rows_without_an_id_are_spread_over_the_blocks(spark):
+    rows = [(number if number % 3 else None, f"text {number}") for number in range(3000)]
+    blocks = Blocks.deal(table(spark, rows), block_bytes=5000)
+    sizes = [row.size for row in blocks.each(lambda docs: pa.table({"size": [len(docs)]}), "size bigint").collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 1.5 * 3000 / blocks.count
+
+
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     samples = [bounded_sample(spark.range(5000).repartition(parts), 40).collect() for parts in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 40
