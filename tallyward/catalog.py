@@ -20,6 +20,7 @@ class Kpi:
 
     code: str
     name: str
+    description: str
     display_format: str
     target_direction: str
     owner_role: str
@@ -36,6 +37,7 @@ KPIS = (
     Kpi(
         code="total_records_received",
         name="Total Records Received",
+        description="How much provider work the month brought.",
         display_format="integer",
         target_direction=HIGHER,
         owner_role=MANAGER,
@@ -45,6 +47,7 @@ KPIS = (
     Kpi(
         code="completed_records",
         name="Completed Records",
+        description="How much of the month's work is finished.",
         display_format="integer",
         target_direction=HIGHER,
         owner_role=MANAGER,
@@ -54,6 +57,7 @@ KPIS = (
     Kpi(
         code="completion_rate",
         name="Completion Rate",
+        description="Whether finished work keeps pace with the volume.",
         display_format="percent",
         target_direction=HIGHER,
         owner_role=MANAGER,
@@ -63,6 +67,7 @@ KPIS = (
     Kpi(
         code="avg_turnaround_days",
         name="Average Turnaround Days",
+        description="How long a provider waits for onboarding to finish.",
         display_format="days",
         target_direction=LOWER,
         owner_role=ANALYST,
@@ -73,6 +78,7 @@ KPIS = (
     Kpi(
         code="open_backlog_count",
         name="Open Backlog Count",
+        description="How much work carries over into the next month.",
         display_format="integer",
         target_direction=LOWER,
         owner_role=MANAGER,
@@ -82,6 +88,7 @@ KPIS = (
     Kpi(
         code="backlog_over_sla_count",
         name="Backlog Over SLA Count",
+        description="How much open work has waited longer than promised.",
         display_format="integer",
         target_direction=LOWER,
         owner_role=MANAGER,
@@ -91,6 +98,7 @@ KPIS = (
     Kpi(
         code="qa_issue_rate",
         name="QA Issue Rate",
+        description="How often audits find the directory to be wrong.",
         display_format="percent",
         target_direction=LOWER,
         owner_role=ANALYST,
@@ -100,6 +108,7 @@ KPIS = (
     Kpi(
         code="required_field_completeness_rate",
         name="Required Field Completeness Rate",
+        description="How much work arrives with the details needed to act on it.",
         display_format="percent",
         target_direction=HIGHER,
         owner_role=ANALYST,
@@ -109,6 +118,7 @@ KPIS = (
     Kpi(
         code="unique_npi_rate",
         name="Unique NPI Rate",
+        description="How far work items stand for different providers.",
         display_format="percent",
         target_direction=HIGHER,
         owner_role=ANALYST,

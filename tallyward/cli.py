@@ -21,13 +21,13 @@ from tallyward.plans import drafting, intake, publish, refresh
 from tallyward.plans.catch_up import catch_up
 from tallyward.plans.handover import hand_over
 from tallyward.plans.review import PAGES, OperatingReview
+from tallyward.plans.sql_model import publish_model
 from tallyward.queries.directory import all_reports
 from tallyward.rules import RULES
 from tallyward.runtime import build_session
 from tallyward.sinks.database import Database
 from tallyward.sources.drops import plan_refresh, read_drop_folders
 from tallyward.sources.tables import read_feeds, read_reference_data, read_table
-from tallyward.store import marts
 from tallyward.store.warehouse import Warehouse
 from tallyward.streaming.arrivals import ArrivalMonitor
 from tallyward.streaming.events import EventUpsert, KpiMaintenance
@@ -142,10 +142,11 @@ def hand_over_months(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish_sql(spark: SparkSession, args: Namespace) -> None:
-    """Send the events, issues, snapshots and forecasts of successful runs to an SQL database."""
-    for table, rows in marts.sql_tables(Warehouse(spark, args.store)).items():
-        chosen = rows if args.periods is None else rows.where(is_in(PERIOD, args.periods))
-        Database.from_session(spark).publish_runs(chosen, table)
+    """Send successful runs to an SQL database, with their facts, dimensions and marts."""
+    warehouse = Warehouse(spark, args.store)
+    runs = periods_by_run(warehouse.ledger.successful())
+    run_ids = [run_id for run_id, period in runs.items() if args.periods is None or period in args.periods]
+    publish_model(warehouse, Database.from_session(spark), run_ids)
 
 
 def draft(spark: SparkSession, args: Namespace) -> None:

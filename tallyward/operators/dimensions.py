@@ -14,7 +14,7 @@ from tallyward.keys import PERIOD
 from tallyward.runtime import local_table
 
 _KPI_SCHEMA = """kpi_code string, kpi_order int, kpi_name string, display_format string, target_direction string,
-    owner_role string, formula_text string"""
+    owner_role string, formula_text string, kpi_description string"""
 
 
 def member_id(business_key: Sql) -> Sql:
@@ -65,7 +65,7 @@ def date_members(events: DataFrame) -> DataFrame:
 def kpi_members(spark: SparkSession) -> DataFrame:
     """The KPI catalog as a table."""
     definitions = [
-        {**vars(kpi), "kpi_code": kpi.code, "kpi_name": kpi.name, "kpi_order": order}
+        dict(vars(kpi), kpi_code=kpi.code, kpi_name=kpi.name, kpi_description=kpi.description, kpi_order=order)
         for order, kpi in enumerate(KPIS, 1)
     ]
     return local_table(spark, definitions, _KPI_SCHEMA).selectExpr(f"{member_id('kpi_code')} AS kpi_id", "*")

@@ -39,7 +39,7 @@ def kpi_catalog(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.add_kpis()
     newest = inputs.snapshots.where(f"cut_type = 'overall' AND {is_in(PERIOD, inputs.periods[-1:])}")
     values = newest.select("kpi_code", "actual_value", "numerator_value", "denominator_value")
-    return warehouse.kpis.read().drop("kpi_id").join(values, "kpi_code", "left")
+    return warehouse.kpis.read().drop("kpi_id", "kpi_description").join(values, "kpi_code", "left")
 
 
 def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:

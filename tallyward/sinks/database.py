@@ -1,24 +1,40 @@
-"""Publish runs to an SQL database over JDBC."""
+"""Publish tables to an SQL database over JDBC."""
 
 import os
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
-from typing import Any, Self
+from functools import partial
+from typing import Any, NamedTuple, Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from tallyward.keys import PERIOD
-from tallyward.runtime import is_local, materialize
+from tallyward.runtime import concurrently, is_local, scratch_folder, written
 
 SETTINGS_PREFIX = "spark.tallyward.jdbc"
 URL_SETTING = f"{SETTINGS_PREFIX}.url"
 
 # Short codes that this library makes. Some databases cannot compare unbounded text, and these are filtered on.
-_CODE_TYPES = dict.fromkeys((PERIOD, "cut_type", "kpi_code"), "VARCHAR(255)")
+# None is ever null, which matters because Spark cannot write a null into such a column of Derby's.
+_CODE_TYPES = dict.fromkeys((PERIOD, "cut_type", "kpi_code", "issue_type", "severity"), "VARCHAR(255)")
 _TRANSFER_ATTEMPTS = 3
+# The SQL state with which Derby confirms that a database was dropped.
+_DROPPED = "08006"
+
+
+class Delivery(NamedTuple):
+    """New ``rows`` for one table. They replace the stored rows that have the same values of ``key``.
+
+    With ``keys_from``, those values come from the delivery to that table, so rows can also be replaced by none.
+    """
+
+    rows: DataFrame
+    key: str
+    keys_from: str | None = None
 
 
 @dataclass(frozen=True)
@@ -42,53 +58,78 @@ class Database:
         if not is_local(spark):
             raise RuntimeError(f"Executors cannot share an in-memory database. Set {URL_SETTING}.")
         spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a published table over several connections, split by ``run_id``."""
+        url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+        spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+        return cls(url)
+
+    def read(self, spark: SparkSession, table: str, split_by: str | None = "run_id") -> DataFrame:
+        """Read a table or view, over several connections if it has a whole-number column to ``split_by``."""
+        if split_by is None:
+            return spark.read.jdbc(self.url, table, properties=dict(self.properties))
         with self._connect(spark) as connection:
-            run_id = _quoted(connection, "run_id")
-            bounds = connection.createStatement().executeQuery(f"SELECT MIN({run_id}), MAX({run_id}) FROM {table}")
+            bounds = _run(connection, f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}')
             bounds.next()
             lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        return spark.read.jdbc(
-            self.url, table, "run_id", lowest, highest, self.max_connections, properties=dict(self.properties)
+        return spark.read.option("fetchsize", 10_000).jdbc(
+            self.url, table, split_by, lowest, highest, self.max_connections, properties=dict(self.properties)
         )
 
+    def publish(self, spark: SparkSession, deliveries: Mapping[str, Delivery]) -> None:
+        """Deliver rows to the named tables, which are created if they are absent. Equal rows are all kept.
+
+        Executors load one transfer table per delivery, in parallel. A single transaction in the database then
+        moves them all into place, so readers see every table change or none, and a repeat doubles nothing.
+        """
+        with scratch_folder(spark, "transfer") as scratch, ExitStack() as transfer_tables:
+            saves = [partial(written, delivery.rows, f"{scratch}/{table}") for table, delivery in deliveries.items()]
+            transfers = {}
+            for table, rows in zip(deliveries, concurrently(spark, *saves), strict=True):
+                self._append(rows.limit(0), table)
+                transfers[table] = transfer_tables.enter_context(self._transferred(rows, table))
+            with self._connect(spark) as connection:
+                for table, (rows, key, keys_from) in deliveries.items():
+                    columns = ", ".join(f'"{name}"' for name in rows.columns)
+                    replaced = f'SELECT DISTINCT "{key}" FROM {transfers[keys_from or table]}'
+                    _run(connection, f'DELETE FROM {table} WHERE "{key}" IN ({replaced})')
+                    _run(connection, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {transfers[table]}")
+
     def publish_runs(self, rows: DataFrame, table: str) -> None:
-        """Add the runs in ``rows``, which must be distinct, to ``table``. It is created if it is absent.
+        """Make the distinct ``rows`` the only copy of their runs in ``table``."""
+        self.publish(rows.sparkSession, {table: Delivery(rows.distinct(), "run_id")})
+
+    def create_views(self, spark: SparkSession, views: Mapping[str, str]) -> None:
+        """Create those of the named views that are absent. Their statements put column names in double quotes."""
+        with self._connect(spark) as connection:
+            found = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
+            present = set()
+            while found.next():
+                if found.getString("TABLE_TYPE") == "VIEW":
+                    present.add(found.getString("TABLE_NAME").lower())
+            for name, statement in views.items():
+                if name not in present:
+                    _run(connection, f"CREATE VIEW {name} AS {statement}")
+
+    @contextmanager
+    def _transferred(self, rows: DataFrame, table: str) -> Iterator[str]:
+        """A new table that holds exactly ``rows`` during the block.
 
-        Executors load a transfer table in parallel. One transaction in the database then replaces
-        any earlier copy of those runs, so readers see a run whole or not at all, and only once.
+        A task that is retried after its commit loads its rows twice. The count shows that, and the load starts over.
         """
-        rows = materialize(rows.distinct())
-        self._append(rows.limit(0), table)
-        if not any(self._transfer(rows, table) for _ in range(_TRANSFER_ATTEMPTS)):
-            raise RuntimeError(f"Every transfer to {table} held repeated rows. Is speculative execution on?")
-
-    def _transfer(self, rows: DataFrame, table: str) -> bool:
-        """Whether the rows were published. They are not if a task was retried after its commit and loaded twice."""
-        transfer = f"{table}_{uuid.uuid4().hex[:12]}"
-        self._append(rows.limit(0), transfer)
-        try:
-            self._append(rows, transfer)
-            with self._connect(rows.sparkSession) as connection:
-                loaded = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {transfer}")
-                is_exact = loaded.next() and loaded.getLong(1) == rows.count()
-            if is_exact:
-                self._replace_runs(rows, transfer, table)
-            return is_exact
-        finally:
-            with self._connect(rows.sparkSession) as connection:
-                connection.createStatement().executeUpdate(f"DROP TABLE {transfer}")
-
-    def _replace_runs(self, rows: DataFrame, transfer: str, table: str) -> None:
-        with self._connect(rows.sparkSession) as connection:
-            run_id = _quoted(connection, "run_id")
-            columns = ", ".join(_quoted(connection, name) for name in rows.columns)
-            statement = connection.createStatement()
-            statement.executeUpdate(f"DELETE FROM {table} WHERE {run_id} IN (SELECT DISTINCT {run_id} FROM {transfer})")
-            statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {transfer}")
+        for _ in range(_TRANSFER_ATTEMPTS):
+            transfer = f"{table}_{uuid.uuid4().hex[:12]}"
+            self._append(rows.limit(0), transfer)
+            try:
+                self._append(rows, transfer)
+                with self._connect(rows.sparkSession) as connection:
+                    loaded = _run(connection, f"SELECT COUNT(*) FROM {transfer}")
+                    is_exact = loaded.next() and loaded.getLong(1) == rows.count()
+                if is_exact:
+                    yield transfer
+                    return
+            finally:
+                with self._connect(rows.sparkSession) as connection:
+                    _run(connection, f"DROP TABLE {transfer}")
+        raise RuntimeError(f"Every transfer to {table} held repeated rows. Is speculative execution on?")
 
     def _append(self, rows: DataFrame, table: str) -> None:
         names = [column.name for column in rows.schema if column.dataType == StringType()]
@@ -113,6 +154,25 @@ class Database:
             connection.commit()
 
 
-def _quoted(connection: Any, name: str) -> str:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return f"{quote}{name}{quote}"
+@contextmanager
+def given_or_trial(spark: SparkSession, database: Database | None) -> Iterator[Database]:
+    """``database``, else the one that the session names, else one in memory that is freed after the block."""
+    if database or spark.conf.get(URL_SETTING, None):
+        yield database or Database.from_session(spark)
+        return
+    trial = Database.in_memory(spark)
+    try:
+        yield trial
+    finally:
+        try:
+            spark._jvm.java.sql.DriverManager.getConnection(f"{trial.url};drop=true")
+        except Py4JJavaError as answer:
+            if answer.java_exception.getSQLState() != _DROPPED:
+                raise
+
+
+def _run(connection: Any, text: str) -> Any:
+    """Run a statement with the database's own quotes in place of double quotes, and return its rows if it has any."""
+    statement = connection.createStatement()
+    statement.execute(text.replace('"', connection.getMetaData().getIdentifierQuoteString()))
+    return statement.getResultSet()

@@ -11,7 +11,6 @@ from tallyward.operators.drafts import review_overview
 from tallyward.operators.events import EVENT_STATE
 from tallyward.operators.issue_reports import summarize_across_runs
 from tallyward.operators.joins import lookup
-from tallyward.operators.kpis import SNAPSHOT_NOTES
 from tallyward.operators.series import VARIANCE, with_definitions
 from tallyward.store.warehouse import RUN_STAMP, IntegrityError, Warehouse
 
@@ -99,18 +98,6 @@ def draft_reviews(warehouse: Warehouse) -> DataFrame:
     return review_overview(warehouse.drafts.current(with_texts=False), warehouse.ledger.successful())
 
 
-def sql_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """What an SQL database gets: the four facts of all successful runs, and the snapshots under business names."""
-    annotations = ["CAST(NULL AS DOUBLE) AS target_value", f"{SNAPSHOT_NOTES} AS notes"]
-    return {
-        "fact_provider_ops_event": warehouse.published(warehouse.events),
-        "fact_validation_issue": warehouse.published(warehouse.issues),
-        "fact_kpi_snapshot": warehouse.published(warehouse.snapshots).selectExpr("*", *annotations),
-        "fact_forecast": warehouse.published(warehouse.forecasts),
-        "mart_kpi_snapshots": kpi_snapshots(warehouse),
-    }
-
-
 VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "mart_provider_ops_base": provider_ops_base,
     "mart_validation_summary": validation_summary,

@@ -57,7 +57,7 @@ DIM_DATE = """date_key int, calendar_date date, year_num int, quarter_num int, m
     week_num int, is_month_end boolean"""
 
 DIM_KPI = """kpi_id bigint, kpi_code string, kpi_order int, kpi_name string, display_format string,
-    target_direction string, owner_role string, formula_text string"""
+    target_direction string, owner_role string, formula_text string, kpi_description string"""
 
 _RESPONSE = """draft_id bigint, run_id bigint, reporting_period string, model_provider string, model_name string,
     prompt_payload_json string, response_json string, created_at timestamp_ntz"""

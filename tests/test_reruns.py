@@ -15,10 +15,11 @@ from tallyward.plans.catch_up import catch_up
 from tallyward.plans.handover import hand_over
 from tallyward.plans.refresh import refresh_files, replay_runs
 from tallyward.plans.review import OperatingReview
+from tallyward.plans.sql_model import publish_model
 from tallyward.sinks.database import Database
 from tallyward.sinks.period_files import swapped_in
 from tallyward.sources.drops import read_drop_folders
-from tallyward.store.marts import run_extracts, sql_tables
+from tallyward.store.marts import run_extracts
 from tallyward.store.spells import SpellHistory
 from tallyward.store.warehouse import Warehouse
 from tests.builders import files_table, reference_data, roster, stage, table, values, workbook_bytes
@@ -114,8 +115,9 @@ def test_catching_up_refreshes_only_outdated_months_and_only_once(spark, tmp_pat
 
 def test_all_facts_reach_the_database(spark, warehouse):
     database = Database.in_memory(spark)
-    for name, rows in sql_tables(warehouse).items():
-        database.publish_runs(rows, name)
+    publish_model(warehouse, database)
+    for facts in (warehouse.events, warehouse.issues, warehouse.snapshots, warehouse.forecasts):
+        name, rows = facts.path.rpartition("/")[2], warehouse.published(facts)
         columns = rows.drop("created_at").columns
         assert values(database.read(spark, name), *columns) == values(rows, *columns)
 
