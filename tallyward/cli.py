@@ -144,7 +144,7 @@ def hand_over_months(spark: SparkSession, args: Namespace) -> None:
 def publish_sql(spark: SparkSession, args: Namespace) -> None:
     """Send successful runs to an SQL database, with their facts, dimensions and marts."""
     warehouse = Warehouse(spark, args.store)
-    runs = periods_by_run(warehouse.ledger.successful())
+    runs = refresh.periods_by_run(warehouse.ledger.successful())
     run_ids = [run_id for run_id, period in runs.items() if args.periods is None or period in args.periods]
     publish_model(warehouse, Database.from_session(spark), run_ids)
 

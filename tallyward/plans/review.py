@@ -76,7 +76,8 @@ class OperatingReview:
         """Every KPI's stored definition, beside the figures behind it in the selected cut."""
         figures = ["numerator_value", "denominator_value", "actual_value", f"{SNAPSHOT_NOTES} AS notes"]
         in_cut = self._in_cut(self._facts.snapshots).selectExpr("kpi_code", *figures)
-        return self._warehouse.kpis.read().drop("kpi_id").join(in_cut, "kpi_code", "left").orderBy("kpi_order")
+        kpis = self._warehouse.kpis.read().drop("kpi_id", "kpi_description")
+        return kpis.join(in_cut, "kpi_code", "left").orderBy("kpi_order")
 
     def briefing(self) -> DataFrame:
         return scorecards.operating_briefings(self._in_cut(self._facts.snapshots), self.trust())
