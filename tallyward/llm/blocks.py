@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,10 +29,10 @@ _HALF = np.uint64(32)
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with ``doc_id`` and ``text``, dealt by id into ``count`` blocks.
+    """Rows with ``doc_id`` and ``text``, dealt by a hash of both into ``count`` blocks.
 
     All passes of one query read the same shuffle, so the texts move once however many passes there are.
-    Rows without an id are dealt by their text, so that they do not pile up in one block.
+    Neither the copies of one text nor the texts under one id, such as null or a placeholder, pile up in one block.
     """
 
     rows: DataFrame
@@ -48,10 +48,6 @@ class Blocks:
         partitions = max(shuffle_partitions(docs.sparkSession), math.ceil(needed / _MOST_BLOCKS_PER_TASK))
         return cls(docs, math.ceil(needed / partitions) * partitions, partitions)
 
-    def block_of(self, doc_id: str, *more: Column) -> Column:
-        """The block of an id. ``more`` values move a row elsewhere unless they are null."""
-        return F.pmod(F.xxhash64(F.col(doc_id).cast("long"), *more), F.lit(self.count)).cast("int").alias("block")
-
     def each(self, function: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
         """Apply ``function`` to the rows of every block, which have its number in the column ``block``."""
         return self._documents().applyInArrow(lambda docs: function(docs), schema)
@@ -65,10 +61,11 @@ class Blocks:
 
     def answers(self, tally: "Tally", questions: DataFrame) -> DataFrame:
         """Have the cells answer the parcels that blocks made with ``tally.ask``."""
-        return self._grouped(questions, "cell").applyInArrow(lambda parcels: tally.answer(parcels), PARCELS)
+        schema = f"{PARCELS}, origins binary" if tally.with_origins else PARCELS
+        return self._grouped(questions, "cell").applyInArrow(lambda parcels: tally.answer(parcels), schema)
 
     def _documents(self) -> GroupedData:
-        block = self.block_of("doc_id", F.expr("IF(doc_id IS NULL, text, NULL)"))
+        block = F.expr(f"int(pmod(xxhash64(doc_id, text), {self.count})) AS block")
         # Fresh column ids keep Spark from taking two passes over the same rows for an ambiguous self-join.
         return self._grouped(self.rows.toDF(*self.rows.columns).select("*", block), "block")
 
@@ -82,6 +79,7 @@ class Tally:
 
     A fingerprint whose combined value is ``usual`` is left out of the answers. With 32-bit keys, fingerprints of one
     cell that agree in their lower half are taken for one; cells are of bounded size, so this stays rare at any scale.
+    Answers ``with_origins`` also name a block that sent the least value.
     """
 
     cells: int
@@ -89,6 +87,7 @@ class Tally:
     combine: np.ufunc
     neutral: int
     usual: int
+    with_origins: bool = False
 
     @classmethod
     def holders(cls, blocks: Blocks) -> "Tally":
@@ -97,8 +96,8 @@ class Tally:
 
     @classmethod
     def first_holder(cls, blocks: Blocks) -> "Tally":
-        """The smallest id among the documents that hold a fingerprint."""
-        return cls(blocks.count, np.uint64, np.minimum, neutral=NO_DOCUMENT, usual=NO_DOCUMENT)
+        """The smallest id among the documents that hold a fingerprint, and the block of such a document."""
+        return cls(blocks.count, np.uint64, np.minimum, neutral=NO_DOCUMENT, usual=NO_DOCUMENT, with_origins=True)
 
     def ask(self, docs: pa.Table, fingerprints: np.ndarray, values: np.ndarray | None = None) -> pa.Table:
         """The parcels of the block ``docs``. Without ``values``, every entry of ``fingerprints`` counts as one."""
@@ -110,22 +109,26 @@ class Tally:
         cells = keys >> _HALF if self.key_type is np.uint32 else self._cells(keys)
         starts = run_starts(cells, np.array([0]))
         sender, receivers = pa.repeat(docs["block"][0], len(starts)), pa.array(cells[starts], pa.int32())
-        return self._parcels(sender, receivers, keys, combined, np.append(starts, len(keys)))
+        return self._parcels(sender, receivers, keys, np.append(starts, len(keys)), values=combined)
 
     def answer(self, parcels: pa.Table) -> pa.Table:
         """Give every parcel of one cell back, with the values combined over all parcels."""
         keys, values, bounds = self._opened(parcels)
         encoded = pa.array(keys).dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        combined = self._combined(codes, values, len(encoded.dictionary))[codes]
+        codes, distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
+        combined = self._combined(codes, values, distinct)[codes]
         told = np.flatnonzero(combined != self.usual)
+        numbers = {"values": combined[told]}
+        if self.with_origins:
+            senders, is_least = np.repeat(parcels["block"].to_numpy(), np.diff(bounds)), values == combined
+            numbers["origins"] = self._combined(codes[is_least], np.int64(senders[is_least]), distinct)[codes[told]]
         bounds = np.searchsorted(told, bounds)
-        answers = self._parcels(parcels["block"], parcels["cell"], keys[told], combined[told], bounds)
+        answers = self._parcels(parcels["block"], parcels["cell"], keys[told], bounds, **numbers)
         return answers.filter(np.diff(bounds) > 0)
 
-    def read(self, answers: pa.Table, fingerprints: np.ndarray) -> np.ndarray:
-        """The corpus-wide value of each fingerprint, from a block's answers."""
-        keys, values, bounds = self._opened(answers)
+    def read(self, answers: pa.Table, fingerprints: np.ndarray, column: str = "values") -> np.ndarray:
+        """The corpus-wide ``values`` of the fingerprints, or their ``origins``, from a block's answers."""
+        keys, values, bounds = self._opened(answers, column)
         if self.key_type is np.uint32:
             keys = np.repeat(answers["cell"].to_numpy().astype(np.uint64) << _HALF, np.diff(bounds)) | keys
         return np.append(values, self.usual)[positions_in(self._keys(fingerprints), keys)]
@@ -144,21 +147,24 @@ class Tally:
         return combined
 
     def _parcels(
-        self, blocks: pa.Array, cells: pa.Array, keys: np.ndarray, values: np.ndarray, bounds: np.ndarray
+        self, blocks: pa.Array, cells: pa.Array, keys: np.ndarray, bounds: np.ndarray, **numbers: np.ndarray
     ) -> pa.Table:
-        """Values travel in the narrowest signed type that holds them all."""
-        narrow = np.min_scalar_type(min(int(values.min(initial=-1)), ~int(values.max(initial=0))))
-        contents = {"keys": keys.astype(self.key_type), "values": values.astype(narrow)}
+        contents = {"keys": keys.astype(self.key_type)} | {name: _narrowed(each) for name, each in numbers.items()}
         packed = {name: binaries_of(content, bounds) for name, content in contents.items()}
         return pa.table({"block": blocks, "cell": cells, **packed})
 
-    def _opened(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _opened(self, parcels: pa.Table, column: str = "values") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, byte_bounds = bytes_of(parcels["keys"])
         keys = data.view(self.key_type)
         lengths = np.diff(byte_bounds) // keys.itemsize
-        widths = pc.binary_length(parcels["values"]).to_numpy() // lengths
+        widths = pc.binary_length(parcels[column]).to_numpy() // lengths
         values = np.empty(len(keys), np.int64)
         for width in np.unique(widths):
-            data, _ = bytes_of(parcels["values"].filter(widths == width))
+            data, _ = bytes_of(parcels[column].filter(widths == width))
             values[np.repeat(widths == width, lengths)] = data.view(f"i{width}")
         return keys, values, byte_bounds // keys.itemsize
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """``values`` in the narrowest signed type that holds them all."""
+    return values.astype(np.min_scalar_type(min(int(values.min(initial=-1)), ~int(values.max(initial=0)))))

@@ -2,7 +2,7 @@
 
 1. Every window of words has an *anchor*, the least hash among its short phrases. Equal windows have equal anchors and
    neighbouring windows mostly share theirs, so counting anchors rules out unrepeated text at a twentieth of the cost.
-2. The remaining windows are confirmed by their whole fingerprints, which also names the first document of each.
+2. The remaining windows are confirmed by whole fingerprints, which also names each one's first document and block.
 3. Each block of documents claims enough of those windows to cover all that it repeats.
 4. The first document quotes each claimed passage once per *band* of blocks. There are as many bands as blocks in a
    band, so a passage that every block claims overloads neither its first document nor the join that delivers it.
@@ -34,7 +34,7 @@ from tallyward.llm.words import Words, scrambled, window_hashes, window_starts
 AUTOMATON_BYTES = 2**20
 
 _ANCHOR_WORDS = 12
-_CLAIM_KEY = "fingerprint bigint not null, first_doc bigint not null, band int not null"
+_CLAIM_KEY = "fingerprint bigint not null, first_doc bigint not null, origin int not null, band int not null"
 _REMOVAL = "n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -72,10 +72,10 @@ def _shards(blocks: Blocks, window: int) -> DataFrame:
     confirmed = blocks.answers(first_holder, blocks.each_with(anchors, ask_windows, PARCELS))
 
     claim = partial(_claim, window=window, first_holder=first_holder, bands=math.isqrt(blocks.count))
-    key = ["fingerprint", "first_doc", "band"]
+    key = ["fingerprint", "first_doc", "origin", "band"]
     # Both readers of the claims use all their columns, so one shuffle serves both and the claims are made once.
     claims = blocks.each_with(confirmed, claim, f"{_CLAIM_KEY}, shard int").repartition(*key)
-    wanted = claims.groupBy(*key).agg(F.count("shard").alias("shards")).select("*", blocks.block_of("first_doc"))
+    wanted = claims.groupBy(*key).agg(F.count("shard").alias("shards")).selectExpr("*", "origin AS block")
     passages = blocks.each_with(wanted, partial(_quote, window=window), f"{_CLAIM_KEY}, passage binary")
     return claims.join(passages.hint("merge"), key).select(F.col("shard").alias("block"), "first_doc", "passage")
 
@@ -126,8 +126,9 @@ def _claim(docs: pa.Table, answers: pa.Table, window: int, first_holder: Tally,
     tiles = repeated[(into_run % window == 0) | closes]
     claimed, firsts = np.unique(fingerprints[tiles], return_index=True)
     shard = np.full(len(claimed), docs["block"][0].as_py(), np.int32)
-    key = {"fingerprint": claimed.view(np.int64), "first_doc": first_docs[tiles[firsts]], "band": shard % bands}
-    return pa.table(key | {"shard": shard})
+    origins = first_holder.read(answers, claimed, "origins").astype(np.int32)
+    passages = {"fingerprint": claimed.view(np.int64), "first_doc": first_docs[tiles[firsts]], "origin": origins}
+    return pa.table(passages | {"band": shard % bands, "shard": shard})
 
 
 def _quote(docs: pa.Table, wanted: pa.Table, window: int) -> pa.Table:
@@ -139,7 +140,7 @@ def _quote(docs: pa.Table, wanted: pa.Table, window: int) -> pa.Table:
     spans = zip(words.starts[starts[found]], words.ends[starts[found] + window - 1])
     passages = pa.array([_delimited(words.data[start:end].tobytes()) for start, end in spans], pa.binary())
     quoted = {"fingerprint": fingerprints[found], "first_doc": _ids(docs)[owners_of(bounds)[found]]}
-    return pa.table(quoted | {"band": wanted["band"], "passage": passages})
+    return pa.table(quoted | {"origin": wanted["origin"], "band": wanted["band"], "passage": passages})
 
 
 def _delimited(text: bytes) -> bytes:

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -49,8 +50,9 @@ def test_a_word_that_every_document_holds_travels_once_per_block(spark):
     assert [row.holders for row in counts] == [3000] * 3000
 
 
-def test_rows_without_an_id_are_spread_over_the_blocks(spark):
-    rows = [(number if number % 3 else None, f"text {number}") for number in range(3000)]
+@pytest.mark.parametrize("common_id", [None, 0])
+def test_rows_that_share_an_id_or_a_text_are_spread_over_the_blocks(spark, common_id):
+    rows = [(at if at % 3 else common_id, "same text" if at % 3 == 1 else f"text {at}") for at in range(3000)]
     blocks = Blocks.deal(table(spark, rows), block_bytes=5000)
     sizes = [row.size for row in blocks.each(lambda docs: pa.table({"size": [len(docs)]}), "size bigint").collect()]
     assert sum(sizes) == 3000 and max(sizes) < 1.5 * 3000 / blocks.count
