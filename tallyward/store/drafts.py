@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.sql import literal
+from tallyward.functions.sql import Sql
 from tallyward.keys import PERIOD
 from tallyward.operators.drafts import REVIEW_STATE, assess_responses, review_states, with_refusals
 from tallyward.runtime import concurrently, local_table, materialize, spread, utc_now
@@ -12,6 +12,7 @@ from tallyward.store.table import KeyedTable, Table
 
 REVIEW_SUMMARY = ("draft_id", "run_id", PERIOD, *REVIEW_STATE, "review_count")
 _TEXTS = ("prompt_payload_json", "response_json", "draft_text")
+_ID_SLICES = 64
 
 
 class DraftStore:
@@ -57,11 +58,10 @@ class DraftStore:
         """Log review requests and update the drafts that they name. Refused requests are kept with the reason.
 
         A draft's state is derived from its whole review log, so repeated and late requests, and a
-        job that stopped between the two writes, all come out right. Every scan is limited to the span
+        job that stopped between the two writes, all come out right. Every scan is limited to the spans
         of draft ids that the requests name. Ids rise with time, so Parquet skips the rest of the history.
         """
-        lowest, highest = map(literal, requests.agg(F.min("draft_id"), F.max("draft_id")).first())
-        named = f"draft_id BETWEEN {lowest} AND {highest} OR draft_id IS NULL"
+        named = _named_spans(requests)
         stored = self.drafts.read().where(named)
         checked = materialize(with_refusals(requests, stored))
         valid = checked.where("reason IS NULL")
@@ -91,3 +91,14 @@ class DraftStore:
         if reason := with_refusals(requests, self.drafts.read()).first().reason:
             raise ValueError(f"Cannot set draft {draft_id} to {review_status!r}: {reason.replace('_', ' ')}.")
         self.apply_reviews(requests)
+
+
+def _named_spans(requests: DataFrame) -> Sql:
+    """A condition on ``draft_id`` that all ``requests`` meet: one span for each slice of their range that has any.
+
+    A late review of an old draft thus brings in that draft, and not all that were written since.
+    """
+    lowest, highest = requests.agg(F.min("draft_id"), F.max("draft_id")).first()
+    width = 1 if lowest is None else (highest - lowest) // _ID_SLICES + 1
+    spans = requests.groupBy(F.expr(f"draft_id div {width}")).agg(F.min("draft_id"), F.max("draft_id")).collect()
+    return " OR ".join(["draft_id IS NULL", *(f"draft_id BETWEEN {low} AND {high}" for _, low, high in sorted(spans))])

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tallyward.operators.drafts import assess_responses
+from tallyward.operators.drafts import assess_responses, with_refusals
 from tallyward.plans.drafting import TextModel, draft_commentary
 from tallyward.plans.publish import current_facts
 from tallyward.plans.refresh import backfill
@@ -91,6 +91,21 @@ def test_a_review_that_stopped_halfway_is_completed_by_a_repeat(spark, store, mo
     assert values(store.current(), "review_status", "review_count") == [("approved", 1), ("pending_review", 0)]
 
 
+def test_reviewing_an_old_and_a_new_draft_skips_those_between(spark, store, monkeypatch):
+    def watched_refusals(asked, drafts):
+        scanned.append((values(drafts, "draft_id"), drafts._jdf.queryExecution().executedPlan().toString()))
+        return with_refusals(asked, drafts)
+
+    scanned = []
+    store.add_responses(responses(spark, [SOUND] * 500), runs(spark))
+    monkeypatch.setattr("tallyward.store.drafts.with_refusals", watched_refusals)
+    store.apply_reviews(requests(spark, (1, 1, "approved", 9), (2, 499, "rejected", 9), (3, 500, "approved", 9)))
+    store.apply_reviews(requests(spark))
+    assert [ids for ids, _ in scanned] == [[1, 499, 500], []]
+    assert "PushedFilters: [Or(" in scanned[0][1]
+    assert values(store.current().where("review_count = 1"), "draft_id") == [1, 499, 500]
+
+
 def test_a_single_review_must_be_valid(store):
     with pytest.raises(ValueError, match="bad status"):
         store.review(1, "Kim", "maybe")
