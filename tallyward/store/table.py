@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyward.functions.sql import Sql, is_in
-from tallyward.keys import checked_period
-from tallyward.runtime import local_table, path_exists
+from tallyward.functions.sql import Sql, is_in, switch
+from tallyward.keys import PERIOD, checked_period
+from tallyward.runtime import local_table, locate, path_exists
+
+_COMPACTED = "_compacted-"
+# Opening a file costs a reader about as much as reading this many bytes.
+_FILE_COST = 2**18
 
 
 @dataclass(frozen=True)
@@ -117,3 +121,62 @@ class KeyedTable(Table):
             .agg(F.expr(f"max_by(struct({values}), {self.version}) AS newest"))
             .selectExpr(*(name if name in self.key else f"newest.{name}" for name in columns))
         )
+
+
+@dataclass(frozen=True, kw_only=True)
+class CompactedTable(KeyedTable):
+    """A keyed table that sheds outdated versions. Its partitions begin with the month and its ``generation``.
+
+    Once a month costs twice as much to read as after its last compaction, and more than ``least_cost`` bytes, its
+    newest versions are copied into the next generation. All copying so stays in proportion to what was written.
+    A generation counts only when it is marked complete, and earlier ones stay for the readers that still use them.
+    """
+
+    least_cost: int = 64 * 2**20
+
+    def read(self, **partitions: Iterable[str | int]) -> DataFrame:
+        compacted = self._compactions()
+        in_use = {0, *(generation for generation, _ in compacted.values())}
+        return super().read(generation=in_use, **partitions).where(f"generation = {_generation(compacted)}")
+
+    def upsert(self, rows: DataFrame) -> None:
+        compacted, filled = self._compactions(), Observation()
+        placed = rows.withColumn("generation", F.expr(_generation(compacted)))
+        self._writer(placed, filled).mode("append").parquet(self.path)
+        due = {}
+        for period in filled.get["partitions"]:
+            generation, cost = compacted.get(period, (0, 0))
+            if self._cost(period, generation) > max(2 * cost, self.least_cost):
+                due[period] = generation + 1
+        if due:
+            self.append(self.current(reporting_period=due).withColumn("generation", F.expr("generation + 1")))
+        for period, generation in due.items():
+            self._mark_complete(period, generation)
+
+    def _compactions(self) -> dict[str, tuple[int, int]]:
+        """For each month that was compacted, its last complete generation and what that cost to read when new."""
+        file_system, pattern = locate(self.spark, f"{self._folder('*', '*')}/{_COMPACTED}*")
+        marks = []
+        for status in file_system.globStatus(pattern) or ():
+            month, generation, mark = (name.rpartition("=")[2] for name in status.getPath().toString().split("/")[-3:])
+            marks.append((month, (int(generation), int(mark.removeprefix(_COMPACTED)))))
+        return dict(sorted(marks))
+
+    def _mark_complete(self, period: str, generation: int) -> None:
+        """The mark is an empty folder, so that it adds nothing to the cost."""
+        mark = f"{self._folder(period, generation)}/{_COMPACTED}{self._cost(period, generation)}"
+        file_system, location = locate(self.spark, mark)
+        file_system.mkdirs(location)
+
+    def _cost(self, period: str, generation: int) -> int:
+        file_system, location = locate(self.spark, self._folder(period, generation))
+        summary = file_system.getContentSummary(location)
+        return summary.getLength() + summary.getFileCount() * _FILE_COST
+
+    def _folder(self, period: str, generation: int | str) -> str:
+        return f"{self.path}/{PERIOD}={period}/generation={generation}"
+
+
+def _generation(compacted: Mapping[str, tuple[int, int]]) -> Sql:
+    """The generation in use for a row's month."""
+    return f"coalesce({switch(PERIOD, {period: str(number) for period, (number, _) in compacted.items()})}, 0)"

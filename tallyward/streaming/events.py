@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
-from tallyward.functions.sql import is_in
 from tallyward.keys import ITEM, PERIOD
 from tallyward.operators.dimensions import keyed_snapshots
 from tallyward.operators.events import best_candidates, candidates, merge_winners, with_flags
@@ -14,11 +13,14 @@ from tallyward.operators.kpis import kpi_shares, snapshots_from_shares
 from tallyward.operators.series import with_variance
 from tallyward.runtime import cached
 from tallyward.store import schemas
-from tallyward.store.table import KeyedTable, Table
+from tallyward.store.table import CompactedTable, Table
 from tallyward.streaming.job import StreamJob, in_batch
 
 _KEY = (*ITEM, PERIOD)
-_SHARES = f"{PERIOD} string, cut_type string, cut_name string, kpi_code string, amount double, weight double"
+_EVENTS = f"{schemas.EVENT_STATE}, batch_id bigint, generation int"
+_SERIES = f"{PERIOD} string, cut_type string, cut_name string, kpi_code string"
+_SHARES = f"{_SERIES}, amount double, weight double, bucket int"
+_TOTALS = f"{_SERIES}, snapshot_date date, actual_value double, numerator_value double, denominator_value double"
 
 
 class EventUpsert(StreamJob):
@@ -33,12 +35,12 @@ class EventUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, root, settings)
-        self._events = KeyedTable(
-            spark, f"{root}/events", f"{schemas.EVENT_STATE}, batch_id bigint", [PERIOD], key=_KEY, version="batch_id"
+        self._events = CompactedTable(
+            spark, f"{root}/events", _EVENTS, [PERIOD, "generation"], key=_KEY, version="batch_id"
         )
 
     def events(self) -> DataFrame:
-        return self._events.current(without=["batch_id", "bucket"])
+        return self._events.current(without=["batch_id", "generation", "bucket"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return best_candidates(candidates(stream))
@@ -53,17 +55,20 @@ class KpiMaintenance(EventUpsert):
     A month's events lie in ``buckets`` by NPI, and each bucket's share of every KPI is kept. A batch
     aggregates only its own buckets again and adds up the shares. Distinct counts thus stay exact, and a
     cut that loses its last event disappears. The number of buckets must stay the same under one ``root``.
+    Shares, totals and snapshots hold one version of each month, so a batch costs no more for those before it.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS, buckets: int = 8) -> None:
         super().__init__(spark, root, settings)
         self._bucket = F.expr(f"int(pmod(xxhash64(provider_npi), {buckets}))")
-        self._events = replace(self._events, ddl=f"{self._events.ddl}, bucket int", partition_by=[PERIOD, "bucket"])
-        self._shares = Table(spark, f"{root}/kpi_shares", f"{_SHARES}, bucket int", [PERIOD, "bucket"])
-        self._snapshots = Table(spark, f"{root}/snapshots", f"{schemas.SNAPSHOT}, batch_id bigint", ["batch_id"])
+        by_bucket = [*self._events.partition_by, "bucket"]
+        self._events = replace(self._events, ddl=f"{_EVENTS}, bucket int", partition_by=by_bucket)
+        self._shares = Table(spark, f"{root}/kpi_shares", _SHARES, [PERIOD, "bucket"])
+        self._totals = Table(spark, f"{root}/kpi_totals", _TOTALS, [PERIOD])
+        self._snapshots = Table(spark, f"{root}/snapshots", schemas.SNAPSHOT, [PERIOD])
 
     def snapshots(self) -> DataFrame:
-        return _newest_versions(self._snapshots.read())
+        return self._snapshots.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(with_flags(merge_winners(batch), self.settings).withColumn("bucket", self._bucket)) as touched:
@@ -73,12 +78,6 @@ class KpiMaintenance(EventUpsert):
             return
         events = self._events.current(["provider_name", "specialty_name"], reporting_period=periods, bucket=buckets)
         self._shares.replace_partitions(kpi_shares(events, "bucket"))
-        restated = snapshots_from_shares(self._shares.read(reporting_period=periods))
-        kept = _newest_versions(self._snapshots.read().where(f"batch_id < {batch_id} AND NOT {is_in(PERIOD, periods)}"))
-        affected = with_variance(restated.union(kept.select(*restated.columns))).where(F.col(PERIOD) >= periods[0])
-        self._snapshots.replace_partitions(in_batch(keyed_snapshots(affected), batch_id))
-
-
-def _newest_versions(snapshots: DataFrame) -> DataFrame:
-    newest = snapshots.groupBy(PERIOD).agg(F.expr("max(batch_id) AS batch_id"))
-    return snapshots.join(newest, [PERIOD, "batch_id"], "left_semi").drop("batch_id")
+        self._totals.replace_partitions(snapshots_from_shares(self._shares.read(reporting_period=periods)))
+        affected = with_variance(self._totals.read()).where(F.col(PERIOD) >= periods[0])
+        self._snapshots.replace_partitions(keyed_snapshots(affected))

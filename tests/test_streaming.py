@@ -1,5 +1,6 @@
 """Streaming jobs under awkward orders of arrival, restarts and batches that are delivered twice."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyward.operators.kpis import kpi_shares
 from tallyward.operators.staging import stage_feeds
 from tallyward.sources.drops import read_drop_folders
-from tallyward.store.table import Table
+from tallyward.store.table import CompactedTable, Table
 from tallyward.streaming.arrivals import ArrivalMonitor
 from tallyward.streaming.events import EventUpsert, KpiMaintenance
 from tallyward.streaming.files import FileIngest
@@ -72,12 +73,15 @@ def test_a_lone_row_is_logged_once_when_its_duplicates_arrive(spark, tmp_path, d
     assert issues.where("issue_type = 'missing_required_field'").count() == 4
 
 
-def test_events_and_kpis_follow_the_merge_rules_not_the_order_of_arrival(spark, tmp_path, deliver):
+@pytest.mark.parametrize("compacting", [False, True])
+def test_events_and_kpis_follow_the_merge_rules_not_the_order_of_arrival(spark, tmp_path, deliver, compacting):
     def team_totals():
         totals = job.snapshots().where("cut_type = 'team' AND kpi_code = 'total_records_received'")
         return values(totals, "reporting_period", "cut_name", "prior_period_value")
 
     job = KpiMaintenance(spark, str(tmp_path / "job"))
+    if compacting:
+        job._events = replace(job._events, least_cost=0)
     deliver(job, "m", onboarding(workflow_status="pending"))
     assert job.events().isEmpty()
     deliver(job, "m", roster(), roster("2025-02"))
@@ -120,6 +124,44 @@ def test_a_late_row_restates_kpis_from_its_own_bucket_alone(spark, tmp_path, del
     assert values(unique_npis, "numerator_value", "denominator_value") == [(199, 200)]
 
 
+@pytest.fixture
+def versions(spark, tmp_path):
+    ddl, partitions = "reporting_period string, id int, version int, generation int", ["reporting_period", "generation"]
+    return CompactedTable(
+        spark, str(tmp_path / "table"), ddl, partitions, key=["reporting_period", "id"], version="version", least_cost=0
+    )
+
+
+def restate(table, period, items, version):
+    table.upsert(table.spark.range(items).selectExpr("id", f"'{period}' AS reporting_period", f"{version} AS version"))
+
+
+def test_reading_a_month_costs_no_more_after_many_updates(versions, tmp_path):
+    restate(versions, "2025-01", 5, 0)
+    restate(versions, "2025-02", 20, 0)
+    settled, early_reader = sorted(tmp_path.glob("table/*=2025-01/*/*")), versions.current()
+    for version in range(1, 10):
+        restate(versions, "2025-02", 10, version)
+        assert versions.read(reporting_period=["2025-02"]).count() <= 40
+    assert values(versions.current().groupBy("version").count(), "version", "count") == [(0, 15), (9, 10)]
+    # The first write is compacted, and then it takes two more files to exceed twice the cost of one.
+    assert set(values(versions.read(reporting_period=["2025-02"]), "generation")) == {1 + 9 // 2}
+    assert sorted(tmp_path.glob("table/*=2025-01/*/*")) == settled
+    assert values(early_reader, "version") == [0] * 25
+
+
+def test_a_compaction_that_stopped_halfway_is_ignored_and_done_again(versions, monkeypatch):
+    def fail(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(CompactedTable, "_mark_complete", fail)
+        restate(versions, "2025-01", 2, 0)
+    assert values(versions.read(), "id", "generation") == [(0, 0), (1, 0)]
+    restate(versions, "2025-01", 1, 1)
+    assert values(versions.current(), "id", "version", "generation") == [(0, 1, 1), (1, 0, 1)]
+
+
 def test_arrivals_out_of_order_still_count(spark, tmp_path, deliver):
     job = ArrivalMonitor(spark, str(tmp_path / "job"))
     in_time, late = datetime(2025, 2, 5, 23, 59), datetime(2025, 2, 6)
