@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.llm.arrays import binaries_of, bytes_of, positions_in, run_starts
+from tallyward.llm.memory import release_freed_memory
 from tallyward.runtime import ship_code, shuffle_partitions
 
 BLOCK_BYTES = 4 * 2**20
@@ -50,19 +51,19 @@ class Blocks:
 
     def each(self, function: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
         """Apply ``function`` to the rows of every block, which have its number in the column ``block``."""
-        return self._documents().applyInArrow(lambda docs: function(docs), schema)
+        return self._documents().applyInArrow(lambda docs: _finished(function(docs)), schema)
 
     def each_with(
         self, mail: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Like ``each``, but ``function`` also gets the rows of ``mail`` that are addressed to the block."""
         pairs = self._documents().cogroup(self._grouped(mail, "block"))
-        return pairs.applyInArrow(lambda docs, received: function(docs, received), schema)
+        return pairs.applyInArrow(lambda docs, received: _finished(function(docs, received)), schema)
 
     def answers(self, tally: "Tally", questions: DataFrame) -> DataFrame:
         """Have the cells answer the parcels that blocks made with ``tally.ask``."""
         schema = f"{PARCELS}, origins binary" if tally.with_origins else PARCELS
-        return self._grouped(questions, "cell").applyInArrow(lambda parcels: tally.answer(parcels), schema)
+        return self._grouped(questions, "cell").applyInArrow(lambda parcels: _finished(tally.answer(parcels)), schema)
 
     def _documents(self) -> GroupedData:
         block = F.expr(f"int(pmod(xxhash64(doc_id, text), {self.count})) AS block")
@@ -165,6 +166,11 @@ class Tally:
         return keys, values, byte_bounds // keys.itemsize
 
 
+def _finished(result: pa.Table) -> pa.Table:
+    release_freed_memory()
+    return result
+
+
 def _narrowed(values: np.ndarray) -> np.ndarray:
     """``values`` in the narrowest signed type that holds them all."""
     return values.astype(np.min_scalar_type(min(int(values.min(initial=-1)), ~int(values.max(initial=0)))))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyward.llm.memory import limit_batches, release_freed_memory
 from tallyward.runtime import ship_code
 
 _ROW_OVERHEAD = 64
@@ -57,8 +58,10 @@ def with_computed(
             function = function or prepare()
             for values in _slices(batch, slice_size):
                 yield pa.StructArray.from_arrays(function(values), fields.names)
+            release_freed_memory()
 
     ship_code()
+    limit_batches(rows.sparkSession)
     holder = spare_name(rows.columns)
     return flattened(rows.withColumn(holder, F.arrow_udf(compute, fields)(source)), holder)
 
