@@ -1,6 +1,6 @@
 """Each operator of this package applied to a whole table, with the settings that are used in production.
 
-``folder`` holds ``documents.parquet``, ``pages.parquet`` and ``embeddings.parquet``.
+``folder`` holds ``documents.parquet``, ``labels.parquet``, ``pages.parquet`` and ``embeddings.parquet``.
 """
 
 import os
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from tallyward.llm.extraction.main_text import extract_main_text
 from tallyward.llm.extraction.training import fit_block_labeller
 from tallyward.llm.impacts import exact_top_k
+from tallyward.llm.infilling import fill_in_middle, restored
 from tallyward.llm.jaccard import near_duplicate_groups
 from tallyward.llm.language import fit_language_model, identify_languages
 from tallyward.llm.mixing import cyclic_weights, plan_mix
 from tallyward.llm.multiprobe import approximate_neighbours
 from tallyward.llm.passages import remove_repeated_passages
+from tallyward.llm.periodic import find_periodic_runs, longest_run
 from tallyward.llm.pieces import Vocabulary, encode
 from tallyward.llm.sharding import write_shards
+from tallyward.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallyward.llm.warc import read_archives, write_archives
 from tallyward.llm.words import single_spaced
 from tallyward.runtime import scratch_path, spread
@@ -109,3 +112,40 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the runs of 50 words that an earlier document has."""
     cut = remove_repeated_passages(read_corpus_table(spark, folder, "documents").select("doc_id", "text"), window=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256"))
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Every document's runs of 12 words or more: their number, the longest, and digests of them and of what is left."""
+    found = find_periodic_runs(on_all_cores(docs.select("doc_id", "text"), "doc_id"), min_length=12)
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return found.selectExpr("*", f"{longest_run()} AS longest").selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model from which a fifth of them were held out."""
+    held_out = F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, false)")
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = read_corpus_table(spark, folder, "labels").select("doc_id", "toxic")
+    model = fit_toxicity_model(docs.where("NOT held_out").join(labels, "doc_id"))
+    scored = score_toxicity(on_all_cores(docs, "doc_id"), model)
+    return scored.select("doc_id", "held_out", "score", "predicted", "n_windows", "n_hits")
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as an example for filling in the middle: its form, its cuts, its digest and its reversal's."""
+    examples = fill_in_middle(on_all_cores(read_corpus_table(spark, folder, "documents"), "doc_id"), seed=1)
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        *(F.length(part).cast("long").alias(f"{part}_chars") for part in ("prefix", "middle")),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
