@@ -20,7 +20,7 @@ from tallyward.llm.passages import remove_repeated_passages
 from tallyward.llm.periodic import find_periodic_runs, longest_run
 from tallyward.llm.pieces import Vocabulary, encode
 from tallyward.llm.sharding import write_shards
-from tallyward.llm.toxicity import fit_toxicity_model, score_toxicity
+from tallyward.llm.toxicity import fit_toxicity_model, score_toxicity, with_labels
 from tallyward.llm.warc import read_archives, write_archives
 from tallyward.llm.words import single_spaced
 from tallyward.runtime import scratch_path, spread
@@ -132,8 +132,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model from which a fifth of them were held out."""
     held_out = F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, false)")
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labels = read_corpus_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.where("NOT held_out").join(labels, "doc_id"))
+    model = fit_toxicity_model(with_labels(docs.where("NOT held_out"), read_corpus_table(spark, folder, "labels")))
     scored = score_toxicity(on_all_cores(docs, "doc_id"), model)
     return scored.select("doc_id", "held_out", "score", "predicted", "n_windows", "n_hits")
 

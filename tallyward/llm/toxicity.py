@@ -32,6 +32,7 @@ _LEVEL = 19
 # A window is telling if its odds of standing in a toxic text are surely this many times those of any window.
 _TELLING_ODDS = 3.5
 _WINDOWS_IN_MEMORY = 2**19
+_FILTER_BITS = 2**26
 # Log-likelihoods that lie closer than this do not differ significantly.
 _EQUAL_LOSS = 2
 _RIDGE = 0.1
@@ -49,6 +50,23 @@ class ToxicityModel:
     weights: tuple[float, ...] = ()
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``doc_id``, ``text`` and ``toxic`` of every pair of a document and its label. A null id matches nothing.
+
+    Few documents have a label, but often too many to broadcast. A bitmap of the labelled ids, which has at most 8 MB,
+    therefore keeps nearly all other texts out of the shuffle. The join that follows is exact.
+    """
+    spot = f"pmod(xxhash64(string(doc_id)), {_FILTER_BITS}) + 1"
+    placed = (f"bitmap_bucket_number({spot}) AS bucket", f"int(bitmap_bit_position({spot})) AS bit")
+    bitmaps = labels.selectExpr(*placed).groupBy("bucket").agg(F.expr("bitmap_construct_agg(bit) AS bitmap"))
+    likely = (
+        docs.selectExpr("doc_id", "text", *placed)
+        .join(F.broadcast(bitmaps), "bucket")
+        .where("getbit(int(conv(hex(substr(bitmap, int(bit DIV 8) + 1, 1)), 16, 10)), bit % 8) = 1")
+    )
+    return likely.select("doc_id", "text").join(labels.select("doc_id", "toxic").hint("merge"), "doc_id")
+
+
 def fit_toxicity_model(
     labelled: DataFrame, window_words: int = 1, toxic_windows: int = 4_000, ordinary_windows: int = 16_000
 ) -> ToxicityModel:

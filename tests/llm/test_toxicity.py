@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyward.llm.queries import document_toxicity
-from tallyward.llm.toxicity import compressor, fit_toxicity_model, framed, score_toxicity
+from tallyward.llm.toxicity import compressor, fit_toxicity_model, framed, score_toxicity, with_labels
 from tests.llm.corpora import assert_clashes_survive, sample_rows, table, with_clashes, words
 
 LABELLED = "doc_id bigint, text string, toxic int"
@@ -80,6 +80,15 @@ def test_one_class_or_none_still_gives_a_model(spark, rows, predicted):
     assert {row.predicted for row in scored.collect()} == {predicted}
 
 
+@pytest.mark.parametrize("filter_bits", [64, 2**26])
+def test_labels_are_joined_exactly_however_full_the_bitmap_is(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr("tallyward.llm.toxicity._FILTER_BITS", filter_bits)
+    docs = with_clashes(table(spark, [(doc_id, str(doc_id)) for doc_id in [None, 3, *range(-300, 300)]]), "bit")
+    labels = table(spark, [(doc_id, 1) for doc_id in [None, *range(-300, 900, 3)]], "doc_id int, toxic int")
+    expected = [(doc_id, str(doc_id), 1) for doc_id in [3, *range(-300, 300, 3)]]
+    assert sorted(with_labels(docs, labels).collect()) == sorted(expected)
+
+
 def test_the_query_finds_held_out_toxic_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows(folder, "labels")}
