@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 PERIOD = "reporting_period"
 PERIOD_PATTERN = "[0-9]{4}-(0[1-9]|1[0-2])"
+PERIOD_FOLDERS = "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
 SOURCE_FILE = ("source_file_type", "source_file_name")
 SOURCE_ROW = (*SOURCE_FILE, "source_row_num")
 ITEM = ("provider_npi", "market_name")

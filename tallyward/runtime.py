@@ -137,6 +137,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are estimated to be within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A few control records as a DataFrame of known size. Columns that a record omits are null."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

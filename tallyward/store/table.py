@@ -86,10 +86,13 @@ class Table:
         depth = max((self.partition_by.index(name) + 1 for name in partitions), default=0)
         return "/".join([self.path, *(f"{name}={choices.get(name, '*')}" for name in self.partition_by[:depth])])
 
-    def _writer(self, rows: DataFrame, filled: Observation | None = None) -> DataFrameWriter:
-        typed = rows.selectExpr(
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        ).withColumns({copy: F.col(name) for name, copy in self.stamps})
+        )
+
+    def _writer(self, rows: DataFrame, filled: Observation | None = None) -> DataFrameWriter:
+        typed = self._typed(rows).withColumns({copy: F.col(name) for name, copy in self.stamps})
         if not self.partition_by:
             return typed.write
         grouped = typed.hint("rebalance", *self.partition_by) if self.rebalance else typed

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import json
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -84,9 +86,17 @@ def files_table(spark: SparkSession, contents: Mapping[str, bytes], period: str
     return table(spark, "feed_files", files)
 
 
-def written_files(dataset: Path, period: str) -> list[bytes]:
-    """The contents of a period's published files, in name order."""
-    return [path.read_bytes() for path in sorted((dataset / f"period={period}").glob("part-*"))]
+def written_files(root: Path, period: str, output: str) -> list[bytes]:
+    """The contents of an output's files, in name order, in the version that the period's last manifest names."""
+    folders = [json.loads(path.read_text())["folder"] for path in sorted(root.glob(f"_manifests/{period}/*.json"))]
+    return [path.read_bytes() for folder in folders[-1:] for path in sorted((root / folder / output).glob("part-*"))]
+
+
+def mounted(spark: SparkSession, folder: Path) -> str:
+    """A path to ``folder`` that only Hadoop's file systems can open."""
+    table = f"mount{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", folder.as_uri())
+    return f"viewfs://{table}/data"
 
 
 def csv_bytes(rows: Iterable[Sequence[str | None]], line_end: str = "\n") -> bytes:
