@@ -78,13 +78,15 @@ def pick_winners(staged: DataFrame) -> DataFrame:
 
 def candidates(staged: DataFrame) -> DataFrame:
     """Staged rows in the layout of ``pick_winners``, each as if it had no rivals."""
-    entries = [
-        f"IF(source_file_type = '{feed}', {_CANDIDATES[feed]}, NULL) AS {column}"
-        for feed, column in WINNER_COLUMNS.items()
-    ]
+    entries = [f"{candidate(feed)} AS {column}" for feed, column in WINNER_COLUMNS.items()]
     return staged.selectExpr(*scope(staged), *ITEM, *entries)
 
 
+def candidate(feed: str) -> Sql:
+    """A row as a candidate for the winner of ``feed``, which is the greatest; null for a row of another feed."""
+    return f"IF(source_file_type = '{feed}', {_CANDIDATES[feed]}, NULL)"
+
+
 def best_candidates(entries: DataFrame) -> DataFrame:
     """Reduce candidates to winners. Earlier winners may be among them, which is how streams stay current."""
     # The aggregate sorts by its keys, and the NPI settles most comparisons when it comes first.
@@ -94,15 +96,18 @@ def best_candidates(entries: DataFrame) -> DataFrame:
 
 
 def merge_winners(winners: DataFrame) -> DataFrame:
-    """Flatten the winners of items on the roster. Onboarding overrides the roster, which overrides the audit."""
+    """Flatten the winners of items on the roster."""
+    return winners.where("roster IS NOT NULL").selectExpr(*scope(winners), *ITEM, *merged_fields())
+
+
+def merged_fields() -> list[Sql]:
+    """An item's fields from its winners. Onboarding overrides the roster, which overrides the audit."""
     lineage = [
         f"{column}.{field} AS {column}_{suffix}"
         for column in WINNER_COLUMNS.values()
         for field, suffix in (("source_file_name", "file"), ("source_row_num", "row"))
     ]
-    return winners.where("roster IS NOT NULL").selectExpr(
-        *scope(winners),
-        *ITEM,
+    return [
         "roster.provider_name",
         "roster.specialty_name",
         "coalesce(onboarding.team_code, roster.team_code) AS team_code",
@@ -115,7 +120,7 @@ def merge_winners(winners: DataFrame) -> DataFrame:
         "audit.audit_result",
         "audit.audit_issue_type",
         *lineage,
-    )
+    ]
 
 
 def fails_audit(settings: Settings = DEFAULTS) -> Sql:

@@ -5,11 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.runtime import broadcast_limit, estimated_bytes, shuffle_partitions
-
-ROWS_PER_PIECE = 2_000
-# Bounds the broadcast list of hot keys. Any other key holds under a thousandth of the rows and is joined unsplit.
-MAX_HOT_KEYS = 1_000
+from tallyward.operators.hot_keys import ROWS_PER_PIECE, KeySummary, summarize_keys
+from tallyward.runtime import fits_broadcast
 
 
 def lookup(
@@ -21,26 +18,25 @@ def lookup(
     how: str = "left",
     match_nulls: bool = False,
     rows_per_piece: int = ROWS_PER_PIECE,
-    counted: DataFrame | None = None,
+    summary: KeySummary | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has few rows per key. ``how`` is ``left`` or ``inner``.
 
     A table within the session's broadcast threshold is broadcast. Otherwise both sides are shuffled:
-    the commonest keys of ``rows`` are split into pieces by a hash of the ``spread_by`` columns, and
-    only their table rows are copied, once per piece. The hash makes a retried task split alike.
-    Finding those keys takes a pass over ``rows``, unless groups of them are ``counted`` in a ``row_count``.
+    the hot keys of ``rows`` are split into pieces by a hash of the ``spread_by`` columns, and only
+    their table rows are copied, once per piece. Finding those keys takes a pass over ``rows``, which
+    runs at once, unless the caller has a ``summary`` of them.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}.")
-    if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, match_nulls)
-
-    counted = rows.select(*keys, F.lit(1).alias("row_count")) if counted is None else counted
-    hot = F.broadcast(_hot_keys(counted, keys, rows_per_piece))
-    piece = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_pieces, 1))")
-    every_piece = F.expr("explode(sequence(0L, coalesce(_pieces, 1) - 1))")
-    split = join_on(rows, hot, keys, "left", match_nulls=True).withColumn("_piece", piece).drop("_pieces")
-    copied = join_on(table, hot, keys, "left", match_nulls=True).withColumn("_piece", every_piece).drop("_pieces")
+    if summary is None or tuple(keys) not in summary.hot:
+        summary = summarize_keys(rows, [keys], rows_per_piece)
+    hot = summary.hot[tuple(keys)]
+    if not hot.pieces:
+        return join_on(rows, table, keys, how, match_nulls)
+    split, copied = hot.split(rows, spread_by), hot.copied(table, like=rows)
     return join_on(split, copied, [*keys, "_piece"], how, match_nulls).drop("_piece")
 
 
@@ -51,15 +47,3 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, ma
     renamed = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
-    most_pieces = 4 * shuffle_partitions(rows.sparkSession)
-    return (
-        rows.groupBy(*keys)
-        .agg(F.expr("sum(row_count) AS _rows"))
-        .where(f"_rows > {rows_per_piece}")
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(_rows / {rows_per_piece}), {most_pieces}) AS _pieces")
-    )

@@ -6,7 +6,6 @@ Every function returns one row per violation with the scope columns and ``ISSUE_
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +15,19 @@ from tallyward.functions.identifiers import has_valid_check_digit, npi_number
 from tallyward.functions.sql import Sql, is_in, is_one_of, record, rows_of
 from tallyward.functions.text import is_blank, sentence, stripped
 from tallyward.keys import ITEM, SOURCE_ROW, scope
+from tallyward.operators.events import WINNER_COLUMNS, candidate, merged_fields, with_flags
+from tallyward.operators.hot_keys import HotKeys, KeySummary, summarize_keys, with_repeats
 from tallyward.operators.joins import lookup
 from tallyward.operators.staging import rows_of_feed
 from tallyward.rules import ERROR, REQUIRED_FIELDS, RULE_BY_TYPE, RULES, ReferenceData
-from tallyward.runtime import local_table, materialize
+from tallyward.runtime import fits_broadcast, local_table
 
 FINDING = ("issue_type", "severity", "issue_message")
 ISSUE_COLUMNS = (*SOURCE_ROW, *ITEM, *FINDING)
 DUPLICATE_KEY = (*ITEM, "workflow_status", "source_file_type")
 _PROVIDER_FIELDS = ("provider_name", "market_name", "team_code", "specialty_name")
+_STALE_BACKLOG = "stale_backlog_record"
+_NO_SAY_IN_BACKLOG = ("provider_name", "specialty_name", "team_code", "owner_name", "audit_issue_type")
 
 
 def rule_catalog(spark: SparkSession) -> DataFrame:
@@ -34,7 +37,7 @@ def rule_catalog(spark: SparkSession) -> DataFrame:
 
 def issue_log(
     staged: DataFrame,
-    events: DataFrame,
+    events: DataFrame | None,
     reference: ReferenceData | None,
     settings: Settings = DEFAULTS,
     per_run: Callable[[DataFrame], DataFrame] = lambda rows: rows,
@@ -44,25 +47,35 @@ def issue_log(
     Without ``reference`` data, the market, team, provider, owner and cross-feed rules are left out. Where several
     runs saw the same rows, ``per_run`` copies rows for each, after the rules on single rows have been applied.
 
-    The rows are read twice. The first pass, which runs at once, reduces them to groups. These give the duplicates,
-    the cross-feed rules and the hot keys of all lookups. The second pass applies every other rule.
+    Nothing is stored. A first pass, which runs at once and shuffles no row, finds the hot keys and the months that have
+    onboarding rows. One shuffle then serves all rules on rows, and another all rules on items. Give the ``events`` only
+    if they are at hand; otherwise that second shuffle finds the stale ones too.
     """
-    groups = materialize(_row_groups(per_run(staged)))
+    seen = per_run(staged)
+    month, duplicate_key = scope(seen)[0], (*DUPLICATE_KEY, *scope(seen))
+    with_onboarding = f"IF(source_file_type = '{ONBOARDING}', {month}, NULL)"
+    # Rows whose keys would all fit a broadcast cannot overload a task, however many of them are duplicates.
+    counted = [] if fits_broadcast(seen.select(*duplicate_key)) else [duplicate_key]
+    summary = summarize_keys(seen, [*counted, *_shuffled_lookups(reference)], note=with_onboarding)
+
     rows, findings = _with_npi_number(staged), _required_field_findings() + _npi_findings() + _status_findings(settings)
+    on_items = [_stale_backlog(settings)] if events is None else []
     if reference is not None:
-        rows = _with_market_and_team(rows, reference.markets, reference.teams, groups)
-        rows = _with_conflicts(rows, reference.providers, "left", groups)
+        rows = _with_market_and_team(rows, reference.markets, reference.teams, summary)
+        rows = _with_conflicts(rows, reference.providers, "left", summary)
         findings = [*_single_row_findings(settings), _CONFLICT]
+        on_items += _cross_feed_findings(settings, is_in(month, summary.noted))
 
     flags = " + ".join(f"IF({finding.condition}, {1 << bit}, 0)" for bit, finding in enumerate(findings))
     judged = per_run(rows.selectExpr("*", f"{flags} AS broken_rules"))
-    sizes = groups.groupBy(*DUPLICATE_KEY, *scope(groups)).agg(F.expr("sum(row_count) AS group_size"))
     flagged = [replace(finding, condition=f"getbit(broken_rules, {bit}) = 1") for bit, finding in enumerate(findings)]
-    parts = [
-        _issues(_with_group_size(judged, sizes, "left", groups), [*flagged, _DUPLICATE]),
-        stale_backlog_issues(events, settings).drop("backlog_age_days"),
-        *([] if reference is None else [cross_feed_issues(groups, settings)]),
-    ]
+    duplicate = replace(_DUPLICATE, condition="repeats")
+    hot_duplicates = summary.hot.get(duplicate_key, HotKeys(duplicate_key, {}))
+    parts = [_issues(with_repeats(judged, hot_duplicates, SOURCE_ROW, "repeats"), [*flagged, duplicate])]
+    if on_items:
+        parts.append(_item_issues(seen, settings, on_items))
+    if events is not None:
+        parts.append(stale_backlog_issues(events, settings).drop("backlog_age_days"))
     return reduce(DataFrame.unionByName, parts).selectExpr(
         "*",
         f"coalesce({sentence('{source_file_name}:{source_row_num}')}, provider_npi) AS row_identifier",
@@ -128,7 +141,9 @@ def flag_duplicates(staged: DataFrame, sizes: DataFrame) -> DataFrame:
 
     Sizes are looked up, not counted in a window, which would put a whole group into one task.
     """
-    return _issues(_with_group_size(staged, sizes, "inner"), [_DUPLICATE], keep=["group_size"])
+    repeated, keys = sizes.where("group_size > 1"), [*DUPLICATE_KEY, *scope(staged)]
+    members = lookup(staged, repeated, keys, spread_by=SOURCE_ROW, how="inner", match_nulls=True)
+    return _issues(members, [_DUPLICATE], keep=["group_size"])
 
 
 def cross_feed_issues(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -137,47 +152,21 @@ def cross_feed_issues(staged: DataFrame, settings: Settings = DEFAULTS) -> DataF
     "Last" means file order alone here, unlike the choice of an event's winners. A month without any
     onboarding rows is not checked, since every published listing would look premature.
     """
-    findings = [
-        _Finding(
-            "audit_onboarding_mismatch",
-            "published AND onboarded IS NOT TRUE",
-            sentence("Directory audit shows `published` before onboarding is completed."),
-        ),
-        _Finding(
-            "audit_onboarding_mismatch",
-            "passed AND onboarded IS FALSE",
-            sentence("Passing audit result found while onboarding is still incomplete."),
-        ),
-        _Finding(
-            "unexpected_status_transition",
-            f"published AND {is_in('roster_status', settings.open_statuses)}",
-            sentence("Audit status `published` conflicts with upstream open roster status `{roster_status}`."),
-        ),
-    ]
     within = scope(staged)
     # One row per month or run, however many rows the feeds have.
     checkable = F.broadcast(rows_of_feed(staged, ONBOARDING).select(*within).distinct())
-    return _issues(_last_audits(staged, settings), findings).join(checkable, within)
+    return _item_issues(staged, settings, _cross_feed_findings(settings)).join(checkable, within)
 
 
 def stale_backlog_issues(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """A warning, with ``backlog_age_days``, for each open event older than the SLA. It names no source row."""
-    stale = _Finding(
-        "stale_backlog_record",
-        f"backlog_age_days > {settings.sla_days}",
-        sentence(
-            "Provider `{npi}` backlog age is {backlog_age_days} days, which exceeds the SLA threshold of {sla}.",
-            npi="coalesce(provider_npi, 'None')",
-            sla=str(settings.sla_days),
-        ),
-    )
     unplaced = events.selectExpr(
         "*",
         "CAST(NULL AS STRING) AS source_file_type",
         "CAST(NULL AS STRING) AS source_file_name",
         "CAST(NULL AS BIGINT) AS source_row_num",
     )
-    return _issues(unplaced, [stale], keep=["backlog_age_days"])
+    return _issues(unplaced, [_stale_backlog(settings)], keep=["backlog_age_days"])
 
 
 @dataclass(frozen=True)
@@ -205,20 +194,15 @@ _DUPLICATE = _Finding(
 )
 
 
-def _row_groups(staged: DataFrame) -> DataFrame:
-    """Rows alike in ``DUPLICATE_KEY`` and team: their ``row_count``, and what cross-feed rules read of the last."""
-    last = "max(struct(source_file_name, source_row_num, completed_date, audit_result)) AS last_row"
-    keys = [*DUPLICATE_KEY, "team_code", *scope(staged)]
-    groups = staged.groupBy(*keys).agg(F.expr("count(*) AS row_count"), F.expr(last))
-    return groups.select(*keys, "row_count", "last_row.*")
+def _shuffled_lookups(reference: ReferenceData | None) -> list[tuple[str]]:
+    """The keys of the reference tables that are too large to broadcast."""
+    if reference is None:
+        return []
+    tables = {"market_name": reference.markets, "team_code": reference.teams, "provider_npi": reference.providers}
+    return [(key,) for key, table in tables.items() if not fits_broadcast(table)]
 
 
-def _with_group_size(staged: DataFrame, sizes: DataFrame, how: str, counted: DataFrame | None = None) -> DataFrame:
-    repeated, keys = sizes.where("group_size > 1"), [*DUPLICATE_KEY, *scope(staged)]
-    return lookup(staged, repeated, keys, spread_by=SOURCE_ROW, how=how, match_nulls=True, counted=counted)
-
-
-def _with_conflicts(staged: DataFrame, providers: DataFrame, how: str, counted: DataFrame | None = None) -> DataFrame:
+def _with_conflicts(staged: DataFrame, providers: DataFrame, how: str, summary: KeySummary | None = None) -> DataFrame:
     expected = providers.where("provider_npi != ''").selectExpr(
         "provider_npi", *(f"{stripped(field)} AS known_{field}" for field in _PROVIDER_FIELDS)
     )
@@ -227,7 +211,7 @@ def _with_conflicts(staged: DataFrame, providers: DataFrame, how: str, counted:
             {sentence(field + ": `{sent}` != `{known}`", sent=field, known=f"known_{field}")}, NULL)"""
         for field in _PROVIDER_FIELDS
     ]
-    compared = lookup(staged, expected, ["provider_npi"], spread_by=SOURCE_ROW, how=how, counted=counted)
+    compared = lookup(staged, expected, ["provider_npi"], spread_by=SOURCE_ROW, how=how, summary=summary)
     return compared.selectExpr("*", f"concat_ws('; ', {', '.join(details)}) AS conflicts")
 
 
@@ -299,12 +283,12 @@ def _workflow_findings(settings: Settings) -> list[_Finding]:
 
 
 def _with_market_and_team(
-    staged: DataFrame, markets: DataFrame, teams: DataFrame, counted: DataFrame | None = None
+    staged: DataFrame, markets: DataFrame, teams: DataFrame, summary: KeySummary | None = None
 ) -> DataFrame:
     known_markets = markets.selectExpr("market_name", "allowed_teams", "true AS market_known")
     known_teams = teams.selectExpr("team_code", "true AS team_known")
-    with_market = lookup(staged, known_markets, ["market_name"], spread_by=SOURCE_ROW, counted=counted)
-    return lookup(with_market, known_teams, ["team_code"], spread_by=SOURCE_ROW, counted=counted)
+    with_market = lookup(staged, known_markets, ["market_name"], spread_by=SOURCE_ROW, summary=summary)
+    return lookup(with_market, known_teams, ["team_code"], spread_by=SOURCE_ROW, summary=summary)
 
 
 def _market_team_findings() -> list[_Finding]:
@@ -327,34 +311,77 @@ def _market_team_findings() -> list[_Finding]:
     ]
 
 
-def _last_audits(staged: DataFrame, settings: Settings) -> DataFrame:
-    """Each item's last audit row, beside the state of the last onboarding and roster rows that it looks up.
+def _stale_backlog(settings: Settings) -> _Finding:
+    return _Finding(
+        _STALE_BACKLOG,
+        f"backlog_age_days > {settings.sla_days}",
+        sentence(
+            "Provider `{npi}` backlog age is {backlog_age_days} days, which exceeds the SLA threshold of {sla}.",
+            npi="coalesce(provider_npi, 'None')",
+            sla=str(settings.sla_days),
+        ),
+    )
+
 
-    An audit row reads a null in its key as empty text, and other rows with a null key are never found.
-    Grouping by the key as it is read therefore needs no join; a group then holds up to four audited
-    items, one for each way its two key fields can be null.
+def _cross_feed_findings(settings: Settings, is_checked: Sql = "true") -> list[_Finding]:
+    return [
+        _Finding(
+            "audit_onboarding_mismatch",
+            f"last_audit.published AND onboarded IS NOT TRUE AND {is_checked}",
+            sentence("Directory audit shows `published` before onboarding is completed."),
+        ),
+        _Finding(
+            "audit_onboarding_mismatch",
+            "last_audit.passed AND onboarded IS FALSE",
+            sentence("Passing audit result found while onboarding is still incomplete."),
+        ),
+        _Finding(
+            "unexpected_status_transition",
+            f"last_audit.published AND {is_in('roster_status', settings.open_statuses)} AND {is_checked}",
+            sentence("Audit status `published` conflicts with upstream open roster status `{roster_status}`."),
+        ),
+    ]
+
+
+def _item_issues(staged: DataFrame, settings: Settings, findings: Sequence[_Finding]) -> DataFrame:
+    """Apply cross-feed and backlog rules after one shuffle. What the ``findings`` do not read is never aggregated."""
+    items = with_flags(_items(staged, settings).selectExpr("*", *merged_fields()), settings)
+    described = {
+        "backlog_age_days": "IF(roster IS NULL, NULL, backlog_age_days)",
+        "source_file_type": f"'{AUDIT}'",
+        "source_file_name": "last_audit.source_file_name",
+        "source_row_num": "last_audit.source_row_num",
+    }
+    issues = _issues(items.withColumns({name: F.expr(value) for name, value in described.items()}), findings)
+    has_row = F.col("issue_type") != _STALE_BACKLOG
+    return issues.withColumns({name: F.when(has_row, F.col(name)) for name in SOURCE_ROW})
+
+
+def _items(staged: DataFrame, settings: Settings) -> DataFrame:
+    """Each item's winners and last audit row, and the state of the last onboarding and roster rows that this looks up.
+
+    An audit row reads a null in its key as empty text, and other rows with a null key are never found. The few rows
+    with an empty key field are therefore also lent to the item that has null there, which spares a join.
     """
 
-    def last(feed: str, nulls: tuple[bool, bool], **state: Sql) -> Sql:
-        key = " AND ".join(f"{name} IS {'NULL' if null else 'NOT NULL'}" for name, null in zip(ITEM, nulls))
+    def last(feed: str, condition: Sql, **state: Sql) -> Sql:
         row = record(source_file_name="source_file_name", source_row_num="source_row_num", **state)
-        return f"max(IF(source_file_type = '{feed}' AND {key}, {row}, NULL))"
+        return f"max(IF(source_file_type = '{feed}' AND {condition}, {row}, NULL))"
 
+    rows = staged.withColumns({name: F.expr("string(NULL)") for name in _NO_SAY_IN_BACKLOG})
+    for name in ITEM:
+        rows = rows.selectExpr("*", f"explode(IF({name} = '', array(false, true), array(false))) AS {name}_lent")
+    is_own = " AND ".join(f"NOT {name}_lent" for name in ITEM)
+    is_found = " AND ".join(f"{name} IS NOT NULL" for name in ITEM)
     onboarded = f"completed_date IS NOT NULL OR {is_one_of('workflow_status', settings.complete_statuses)}"
-    audit_state = {
-        "published": "workflow_status = 'published'",
-        "passed": "lower(audit_result) = 'pass'",
-        **{f"has_{name}": f"{name} IS NOT NULL" for name in ITEM},
-    }
-    audits = [last(AUDIT, nulls, **audit_state) for nulls in product((False, True), repeat=2)]
+    audit_state = {"published": "workflow_status = 'published'", "passed": "lower(audit_result) = 'pass'"}
     return (
-        staged.groupBy(*(F.expr(f"coalesce({name}, '') AS read_{name}") for name in ITEM), *scope(staged))
+        rows.groupBy(*(F.expr(f"IF({name}_lent, NULL, {name}) AS item_{name}") for name in ITEM), *scope(staged))
         .agg(
-            F.expr(f"{last(ROSTER, (False, False), status='workflow_status')}.status AS roster_status"),
-            F.expr(f"{last(ONBOARDING, (False, False), onboarded=onboarded)}.onboarded AS onboarded"),
-            F.expr(f"array({', '.join(audits)}) AS audits"),
+            F.expr(f"{last(ROSTER, is_found, status='workflow_status')}.status AS roster_status"),
+            F.expr(f"{last(ONBOARDING, is_found, onboarded=onboarded)}.onboarded AS onboarded"),
+            F.expr(f"{last(AUDIT, is_own, **audit_state)} AS last_audit"),
+            *(F.expr(f"max(IF({is_own}, {candidate(feed)}, NULL)) AS {name}") for feed, name in WINNER_COLUMNS.items()),
         )
-        .selectExpr("*", f"'{AUDIT}' AS source_file_type", "inline(audits)")
-        .where("source_file_name IS NOT NULL")
-        .selectExpr("*", *(f"IF(has_{name}, read_{name}, NULL) AS {name}" for name in ITEM))
+        .withColumnsRenamed({f"item_{name}": name for name in ITEM})
     )

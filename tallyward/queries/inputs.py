@@ -66,7 +66,7 @@ class Inputs:
 
     @cached_property
     def issues(self) -> DataFrame:
-        return issue_log(self.staged, self.lean_events, self.reference)
+        return issue_log(self.staged, self.lean_events if self.save_events else None, self.reference)
 
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -102,7 +102,7 @@ class RunInputs(Inputs):
 
     def issues_of(self, chosen_runs: DataFrame) -> DataFrame:
         """The issue log of just these runs."""
-        events = runs.of_runs(self.lean_events, chosen_runs)
+        events = runs.of_runs(self.lean_events, chosen_runs) if self.save_events else None
         return issue_log(self._all_rows, events, self.reference, per_run=partial(runs.rows_seen_by, chosen_runs))
 
     @cached_property
