@@ -1,54 +1,71 @@
 """Dropped files: where they are, which feed each belongs to and whether a month has all that it needs.
 
-A table of files has ``file_id``, ``reporting_period``, ``source_file_name``, ``landed_at`` and ``content``.
+A table of files has ``file_id``, ``reporting_period``, ``source_file_name``, ``landed_at`` and either the
+``content`` or the ``uri`` and ``byte_count`` of each.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.sql import is_in, literal, record, rows_of, switch
-from tallyward.keys import PERIOD, PERIOD_PATTERN
-from tallyward.runtime import local_table, locate
+from tallyward.keys import PERIOD, PERIOD_FOLDERS, PERIOD_PATTERN, checked_period
+from tallyward.runtime import local_table, locate, map_batches, scratch_path, written
+from tallyward.storage import TaskFiles, names_in, qualified, tasks_reach
 
 # What a file source knows of a file without opening it. Filters on such columns prune the listing.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 LANDED_AT = "convert_timezone('UTC', CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ))"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PERIOD_FOLDERS = "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED = f"{PERIOD} string, source_file_name string, landed_millis bigint, byte_count bigint"
+_FILES_PER_BATCH = 10_000
 
 
-def read_drop_folders(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
-    """The files in ``root/YYYY-MM/`` as a table of files, or as a stream of them.
+def read_drop_folders(
+    spark: SparkSession, root: str, periods: Sequence[str] | None = None, streaming: bool = False
+) -> DataFrame:
+    """The files in ``root/YYYY-MM/``, for the given periods or all, as a table of files or as a stream of them.
 
-    Content is read only by queries that use it, and only for the periods, names and sizes that they
-    ask for. Spark refuses to read more than 2 GB as one value; ``large_csv`` reads such files from their
-    ``uri`` instead. Empty files and those named with a leading dot or underscore are in the table,
-    without content, but not in the stream.
+    The table is a stored ``list_drops``, so all steps of a job see the same files, and each is opened only by the task
+    that decodes it. The stream, and any file system that tasks cannot list, go through Spark's file source instead,
+    which lists in the driver and passes over empty files and those named with a leading dot or underscore.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    if not streaming and tasks_reach(spark, root):
+        return written(list_drops(spark, root, periods), scratch_path(spark, "listing"))
+    root = qualified(spark, root)
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    present = [period for period in names_in(spark, root, PERIOD_FOLDERS) if periods is None or period in periods]
     # A stream over a glob pattern delivers files twice when a name beside them holds glob characters.
-    listed = reader.load(root, recursiveFileLookup=True) if streaming else reader.load(f"{root}/{_PERIOD_FOLDERS}")
-    files = listed.selectExpr(
+    listed = reader.load(root if streaming else [f"{root}/{period}" for period in present], recursiveFileLookup=True)
+    below_root = f"^[^/]*(//[^/]*)?+(/[^/]+){{{locate(spark, root)[1].depth()}}}"
+    files = listed.where(F.col("_metadata.file_path").rlike(f"{below_root}/{PERIOD_PATTERN}/[^/]+$")).selectExpr(
         f"split_part(_metadata.file_path, '/', -2) AS {PERIOD}",
         f"{FILE_NAME} AS source_file_name",
         f"{LANDED_AT} AS landed_at",
         "_metadata.file_size AS byte_count",
-        "_metadata.file_path AS uri",
         "content",
     )
-    if streaming:
-        file_system, location = locate(spark, root)
-        below_root = f"^[^/]*(//[^/]*)?+(/[^/]+){{{file_system.makeQualified(location).depth()}}}"
-        files = files.where(F.col("uri").rlike(f"{below_root}/{PERIOD_PATTERN}/[^/]+$"))
-    elif overlooked := list(_overlooked_files(spark, root)):
-        files = files.union(local_table(spark, overlooked, files.schema.toNullable().toDDL()))
-    return files.selectExpr("xxhash64(uri) AS file_id", "*")
+    return _identified(files if periods is None else files.where(is_in(PERIOD, periods)), root)
+
+
+def list_drops(spark: SparkSession, root: str, periods: Sequence[str] | None = None) -> DataFrame:
+    """Every file of the given periods, or of all, empty and hidden ones too. Each folder is listed by a task.
+
+    The driver sees the names of the folders at most, and other periods' folders are never opened.
+    """
+    root = qualified(spark, root)
+    periods = names_in(spark, root, PERIOD_FOLDERS) if periods is None else sorted(set(map(checked_period, periods)))
+    one_per_task = spark.range(len(periods), numPartitions=max(len(periods), 1))
+    listed = map_batches(one_per_task, partial(_list_folders, root, periods), _LISTED)
+    landed_at = "TIMESTAMP_NTZ'1970-01-01' + landed_millis * INTERVAL '0.001' SECOND AS landed_at"
+    return _identified(listed.selectExpr(PERIOD, "source_file_name", landed_at, "byte_count"), root)
 
 
 def classify_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,20 +104,22 @@ def plan_refresh(files: DataFrame, periods: Sequence[str] | None = None, setting
     return found.groupBy(PERIOD).agg(F.expr(rows_of(summaries)))
 
 
-def _overlooked_files(spark: SparkSession, root: str) -> Iterator[dict]:
-    """The files that Spark's file sources pass over. Folders are listed one at a time, and only these are kept."""
-    file_system, folders = locate(spark, f"{root}/{_PERIOD_FOLDERS}")
-    for folder in file_system.globStatus(folders):
-        for file in file_system.listStatus(folder.getPath()):
-            name = file.getPath().getName()
-            if (name.startswith((".", "_")) or not file.getLen()) and file.isFile():
-                yield {
-                    PERIOD: folder.getPath().getName(),
-                    "source_file_name": name,
-                    "landed_at": datetime.fromtimestamp(file.getModificationTime() / 1000, UTC).replace(tzinfo=None),
-                    "byte_count": file.getLen(),
-                    "uri": file.getPath().toUri().toString(),
+def _identified(files: DataFrame, root: str) -> DataFrame:
+    uri = f"concat_ws('/', {literal(root)}, {PERIOD}, source_file_name)"
+    return files.selectExpr(f"xxhash64({uri}) AS file_id", "*", f"{uri} AS uri")
+
+
+def _list_folders(root: str, periods: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for period in (periods[number] for batch in batches for number in batch["id"].to_pylist()):
+        for files in batched(TaskFiles().listing(f"{root}/{period}"), _FILES_PER_BATCH):
+            yield pa.record_batch(
+                {
+                    PERIOD: [period] * len(files),
+                    "source_file_name": [file.base_name for file in files],
+                    "landed_millis": [file.mtime_ns // 10**6 for file in files],
+                    "byte_count": [file.size for file in files],
                 }
+            )
 
 
 def _whole_name(pattern: str) -> str:

@@ -4,6 +4,7 @@ Only decoding runs in Python: ``decode_files`` turns each file into chunks of te
 manifest, the cell scan, the header mapping and the staged rows are plain Spark over those chunks.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -21,10 +22,12 @@ from tallyward.runtime import map_batches, spread
 from tallyward.sources.csv_file import csv_table
 from tallyward.sources.drops import classify_files
 from tallyward.sources.workbook import workbook_records
+from tallyward.storage import TaskFiles
 
 # Spark reads thousands of chunks at a time, so each has to be small.
 RECORDS_PER_CHUNK = 128
 _RECORDS_PER_BATCH = 10_000
+_BYTES_PER_TASK = 64 * 2**20
 _FILE_COLUMNS = ("file_id", PERIOD, *SOURCE_FILE, "landed_at", "byte_count")
 _CHUNK_SCHEMA = """file_id bigint, reporting_period string, source_file_type string, source_file_name string,
     landed_at timestamp_ntz, byte_count bigint, file_state string, problem string, row_count bigint,
@@ -37,11 +40,13 @@ def decode_files(files: DataFrame, settings: Settings = DEFAULTS, with_records:
 
     A file is ``loaded``, ``ignored`` (no feed file) or ``unreadable``. An unreadable file gives no
     records at all, names its ``problem`` and does not disturb the others. Without ``with_records``
-    files are only checked and counted, and each gives one empty chunk.
+    files are only checked and counted, and each gives one empty chunk. If the table has no ``content``,
+    the decoding task reads each feed file from its ``uri``.
     """
     formats = switch("source_file_type", {feed.name: literal(feed.file_format) for feed in settings.feeds})
-    to_decode = classify_files(spread(files, "file_id"), settings).selectExpr(
-        *_FILE_COLUMNS, f"{formats} AS file_format", "IF(source_file_type IS NULL, NULL, content) AS content"
+    source, dealt = ("content", spread(files, "file_id")) if "content" in files.columns else ("uri", _by_size(files))
+    to_decode = classify_files(dealt, settings).selectExpr(
+        *_FILE_COLUMNS, f"{formats} AS file_format", f"IF(source_file_type IS NULL, NULL, {source}) AS {source}"
     )
     schema = StructType.fromDDL(_CHUNK_SCHEMA)
     return map_batches(to_decode, partial(_decode_batches, to_arrow_schema(schema), with_records), schema)
@@ -102,6 +107,13 @@ def stage_files(chunks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return clean_fields(raw, settings, keep=["raw_payload_json"])
 
 
+def _by_size(listed: DataFrame) -> DataFrame:
+    """A listing is tiny beside its files, so their bytes decide how many tasks share it."""
+    total = listed.selectExpr("coalesce(sum(byte_count), 0)").first()[0]
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    return listed.repartition(max(cores, math.ceil(total / _BYTES_PER_TASK)), "file_id")
+
+
 def _records(chunks: DataFrame) -> DataFrame:
     return chunks.selectExpr("*", "posexplode(records) AS (position, cells)").selectExpr(
         "*", "rows_before + position + 1 AS source_row_num"
@@ -120,10 +132,11 @@ def _decode_batches(
     schema: pa.Schema, with_records: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Gather the chunks of small files, so that a batch on its way back to Spark is worth its overhead."""
-    described, chunked, pending_rows = [], [], 0
+    described, chunked, pending_rows, files = [], [], 0, TaskFiles()
     for batch in batches:
         for file in batch.to_pylist():
-            outcome, records = _decode(file.pop("file_format"), file.pop("content"))
+            content = files.read(uri) if (uri := file.pop("uri", None)) else file.pop("content", None)
+            outcome, records = _decode(file.pop("file_format"), content)
             sent = len(records) if with_records else 0
             for starts in batched(range(0, sent or 1, RECORDS_PER_CHUNK), _RECORDS_PER_BATCH // RECORDS_PER_CHUNK):
                 end = min(starts[-1] + RECORDS_PER_CHUNK, sent)

@@ -9,10 +9,9 @@ ends are found by the code that decodes small files, so the size of a file canno
 import codecs
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +65,7 @@ def without_large_contents(
     files: DataFrame, settings: Settings = DEFAULTS, large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
     """The same table or stream of files, but those that are read from their ``uri`` are never opened as one value."""
-    if "uri" not in files.columns:
+    if not {"uri", "content"} <= set(files.columns):
         return files
     classified, is_too_large = classify_files(files, settings), _is_too_large(settings, large_file_bytes)
     unopened = classified.where(is_too_large).withColumn("content", F.lit(None).cast("binary"))
@@ -84,17 +83,21 @@ def _lines(large: DataFrame, settings: Settings, large_file_bytes: int) -> DataF
     earliest = dict(large.groupBy(folder).agg(F.min("landed_at")).collect())
     if not earliest:
         return None
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in earliest]
-    lines = large.sparkSession.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split",
-        f"{FILE_NAME} AS source_file_name",
-        "_metadata.file_size AS byte_count",
-        f"{LANDED_AT} AS landed_at",
-        "CAST(value AS BINARY) AS line",
-    )
-    # These filters read file metadata alone, so they prune the listing.
-    is_new_feed_file = f"source_file_type IS NOT NULL AND landed_at >= {literal(min(earliest.values()))}"
+
+    def read(path: str) -> DataFrame:
+        return large.sparkSession.read.text(re.sub(r"([\\*?\[\]{}])", r"\\\1", path), lineSep="\n").selectExpr(
+            f"concat({literal(path)}, '/', {FILE_NAME}) AS uri",
+            "_metadata.file_block_start AS split",
+            f"{FILE_NAME} AS source_file_name",
+            "_metadata.file_size AS byte_count",
+            f"{LANDED_AT} AS landed_at",
+            "CAST(value AS BINARY) AS line",
+        )
+
+    lines = reduce(DataFrame.union, map(read, earliest))
+    # These filters read file metadata alone, so they prune the listing. Two listings may round a time differently.
+    since = f"{literal(min(earliest.values()))} - INTERVAL 1 HOUR"
+    is_new_feed_file = f"source_file_type IS NOT NULL AND landed_at >= {since}"
     chosen = classify_files(lines, settings).where(_is_too_large(settings, large_file_bytes)).where(is_new_feed_file)
     return chosen.select("uri", "split", "line")
 

@@ -1,11 +1,14 @@
 """Stage feed files as they are dropped, each exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.config import DEFAULTS, Settings
-from tallyward.functions.sql import literal
+from tallyward.functions.sql import is_in, literal
 from tallyward.keys import PERIOD
-from tallyward.runtime import concurrently, materialize, scratch_folder, utc_now
+from tallyward.runtime import concurrently, materialize, scratch_folder, utc_now, written
+from tallyward.sources.drops import list_drops
 from tallyward.sources.feed_files import file_manifest, stage_files
 from tallyward.sources.large_csv import LARGE_FILE_BYTES, decode_files_of_any_size, without_large_contents
 from tallyward.store import schemas
@@ -42,3 +45,38 @@ class FileIngest(StreamJob):
             lambda: self.staged.replace_partitions(in_batch(stage_files(chunks, self.settings), batch_id)),
             lambda: self.manifest.replace_partitions(in_batch(manifest, batch_id)),
         )
+
+
+class DropIngest(FileIngest):
+    """Watches the folders under ``drops``, of the given ``periods`` or of all. Start it on its own ``ticks``.
+
+    On each tick, tasks list the folders and the files that the manifest lacks make the batch. Unlike in Spark's file
+    source, the driver holds no list of files, and empty and hidden ones are accounted for. A file that was first seen
+    empty is taken once more when it has content.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        drops: str,
+        periods: Sequence[str] | None = None,
+        settings: Settings = DEFAULTS,
+        large_file_bytes: int = LARGE_FILE_BYTES,
+    ) -> None:
+        super().__init__(spark, root, settings, large_file_bytes)
+        self.drops = drops
+        self.periods = periods
+
+    def ticks(self) -> DataFrame:
+        return self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        identity = (PERIOD, "source_file_name", "byte_count > 0 AS is_filled")
+        watched = "true" if self.periods is None else is_in(PERIOD, self.periods)
+        known = self.manifest.read().where(f"batch_id != {batch_id} AND {watched}").selectExpr(*identity)
+        listed = list_drops(self.spark, self.drops, self.periods).selectExpr("*", identity[-1])
+        with scratch_folder(self.spark, "listing") as scratch:
+            new = written(listed.join(known, known.columns, "left_anti").drop("is_filled"), f"{scratch}/new")
+            if not new.isEmpty():
+                super().process(new, batch_id)

@@ -6,11 +6,12 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
+from tallyward.runtime import scratch_path
 from tallyward.sources import large_csv
 from tallyward.sources.drops import read_drop_folders
 from tallyward.sources.feed_files import decode_files, file_cells, file_manifest
 from tallyward.streaming.files import FileIngest
-from tests.builders import csv_bytes, session_settings, values, workbook_bytes
+from tests.builders import csv_bytes, mounted, session_settings, values, workbook_bytes
 from tests.comparison import assert_same_rows
 
 
@@ -87,3 +88,12 @@ def test_splitting_changes_nothing_and_reads_no_large_file_whole(spark, drops, t
         found = manifest_and_cells(large_csv.decode_files_of_any_size(files, str(tmp_path), large_file_bytes=100))
     for actual, wanted in zip(found, expected):
         assert_same_rows(actual, wanted)
+
+
+def test_a_store_that_only_spark_reaches_gives_the_same_files(spark, drops, tmp_path):
+    def decoded(root):
+        files = read_drop_folders(spark, root, ["2025-01"])
+        chunks = large_csv.decode_files_of_any_size(files, scratch_path(spark, "pieces"), large_file_bytes=100)
+        return file_cells(chunks).toArrow()
+
+    assert_same_rows(decoded(f"{mounted(spark, tmp_path)}/drops"), decoded(drops))

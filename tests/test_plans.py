@@ -8,6 +8,7 @@ from tallyward import runtime
 from tallyward.queries import events, kpis, providers, runs, validation
 from tallyward.queries.inputs import Inputs, RunInputs
 from tallyward.sources.drops import read_drop_folders
+from tallyward.sources.feed_files import decode_files
 
 
 @pytest.fixture
@@ -48,14 +49,21 @@ def test_no_python_no_nested_loops_and_no_window_over_everything(spark, small_ta
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("inputs", [Inputs, RunInputs])
 def test_the_issue_log_scans_each_feed_three_times(spark, small_tables, plan_of, monkeypatch, inputs):
-    def explained_and_materialized(rows):
+    def explained_and_collected(rows):
         plans.append(plan_of(rows))
-        return runtime.materialize(rows)
+        return collect(rows)
 
-    plans = []
-    monkeypatch.setattr("tallyward.operators.validation.materialize", explained_and_materialized)
+    plans, frames = [], type(spark.range(0))
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", explained_and_collected)
+    monkeypatch.setattr(frames, "checkpoint", None)
+    monkeypatch.setattr(frames, "write", None)
     plans.append(plan_of(inputs(spark, small_tables).issues))
-    assert len(re.findall(r"FileScan parquet \[reporting_period#", "".join(plans))) == 9
+    assert [len(re.findall(r"FileScan parquet \[reporting_period#", plan)) for plan in plans] == [3, 6]
+
+
+def test_the_issue_log_shuffles_once_for_rows_and_once_for_items(spark, small_tables, plan_of):
+    assert len(re.findall(r"\bExchange ", plan_of(Inputs(spark, small_tables).issues))) == 2
 
 
 def test_kpis_read_no_descriptive_columns(spark, small_tables, plan_of):
@@ -75,10 +83,27 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, small_tables, plan_of):
 def test_other_months_drops_are_never_opened(spark, tmp_path):
     for period in ("2025-01", "2025-02"):
         (tmp_path / period).mkdir()
-        (tmp_path / period / "file.csv").write_text(period)
+        (tmp_path / period / "provider_roster_a.csv").write_text(f"NPI\n{period}")
     files = read_drop_folders(spark, str(tmp_path))
-    (tmp_path / "2025-01" / "file.csv").unlink()
-    assert [file.content for file in files.where("reporting_period = '2025-02'").collect()] == [b"2025-02"]
+    (tmp_path / "2025-01" / "provider_roster_a.csv").unlink()
+    assert decode_files(files.where("reporting_period = '2025-02'")).select("records").collect() == [([["2025-02"]],)]
+
+
+def test_listing_takes_no_gateway_call_per_file_and_opens_only_the_months_asked_for(spark, tmp_path, monkeypatch):
+    def counted(command, *arguments, **options):
+        calls.append(command)
+        return send(command, *arguments, **options)
+
+    (tmp_path / "2025-01").mkdir()
+    for number in range(3_000):
+        (tmp_path / "2025-01" / f"_{number}").touch()
+    # A folder that cannot be listed, made up for the test.
+    (tmp_path / "2025-02").symlink_to("2025-02")
+    calls, gateway = [], spark.sparkContext._gateway._gateway_client
+    send = gateway.send_command
+    monkeypatch.setattr(gateway, "send_command", counted)
+    assert read_drop_folders(spark, str(tmp_path), ["2025-01", "2025-03"]).count() == 3_000
+    assert sum(command.startswith("c") for command in calls) < 500
 
 
 def test_a_scratch_folder_goes_away_and_its_neighbours_stay(spark):
