@@ -2,7 +2,7 @@
 
 Parquet has no transaction across tables. A run therefore writes all its rows under a fresh id and
 appends its success record last. Readers follow the ledger, so they see all of a run or none of it.
-Only one job may write to a store at a time.
+Ids are claimed in a journal, so any number of jobs may refresh one store at the same time.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ from tallyward.operators.runs import (
     with_row_counts,
 )
 from tallyward.runtime import local_table, utc_now
-from tallyward.store.table import Table
+from tallyward.storage import Record
+from tallyward.store.journal import Journal, SharedTable
 
 MAX_NOTE_LENGTH = 500
 
@@ -43,8 +45,9 @@ class Failure(NamedTuple):
 class RunLedger:
     """Append-only records: one when a run starts and one when it ends."""
 
-    def __init__(self, table: Table) -> None:
+    def __init__(self, table: SharedTable) -> None:
         self.table = table
+        self._claims = Journal(table.spark, f"{table.path}/_run_ids")
 
     def runs(self) -> DataFrame:
         """The last known state of every run, with ``is_current``."""
@@ -62,24 +65,37 @@ class RunLedger:
         return self.successful().where(F.col(PERIOD) == period).agg(F.max("run_id")).first()[0]
 
     def record(self, runs: DataFrame) -> None:
-        self.table.append(runs.withColumn("notes", F.expr(f"left(notes, {MAX_NOTE_LENGTH})")).hint("rebalance"))
+        self.table.append(runs.withColumn("notes", F.expr(f"left(notes, {MAX_NOTE_LENGTH})")).coalesce(1))
 
     def adopt(self, runs: DataFrame) -> None:
         """Record runs that were logged elsewhere. What that log does not tell stays null."""
         self.record(self.table.padded(runs))
 
+    def claim(self, count: int) -> range:
+        """The next ``count`` run ids. No other writer gets them, even if this one never records them."""
+        logged = self.table.read().agg(F.max("run_id")).first()[0] if self.table.exists() else None
+
+        def following(last: Record | None) -> Record:
+            return {"last_run_id": max(last["last_run_id"] if last else 0, logged or 0) + count}
+
+        last_id = self._claims.append(following)["last_run_id"]
+        return range(last_id - count + 1, last_id + 1)
+
+    def reserve_up_to(self, run_id: int) -> None:
+        """Keep later claims above ``run_id``, for runs that bring their ids along."""
+        self._claims.append(lambda last: None if last and last["last_run_id"] >= run_id else {"last_run_id": run_id})
+
     @contextmanager
     def attempt(self, periods: Sequence[str], operator_name: str | None = None) -> Iterator[Attempt]:
         """Start one run per period, oldest first. If the block raises, runs still open are recorded as failed."""
-        last_id = self.table.read().agg(F.max("run_id")).first()[0] if self.table.exists() else None
         in_order = sorted(set(map(checked_period, periods)))
-        attempt = Attempt(self, dict(enumerate(in_order, (last_id or 0) + 1)), operator_name)
+        attempt = Attempt(self, dict(zip(self.claim(len(in_order)), in_order)), operator_name)
         self.record(attempt.records(RUNNING))
         logger.info("Started runs %s", attempt.open_runs)
         try:
             yield attempt
         except BaseException as error:
-            attempt.fail(dict.fromkeys(attempt.periods, Failure("error", f"{type(error).__name__}: {error}")))
+            attempt.fail(dict.fromkeys(attempt.periods, Failure("error", _described(error))))
             raise
 
 
@@ -122,7 +138,8 @@ class Attempt:
 
     def results(self, stored: Mapping[str, DataFrame]) -> DataFrame:
         """The success records that the open runs would get, with the row counts of what they ``stored``."""
-        return with_row_counts(self.records(SUCCESS).drop(*stored), stored)
+        counted = with_row_counts(self.records(SUCCESS).drop(*stored), stored).collect()
+        return local_table(self._ledger.table.spark, (run.asDict() for run in counted), self._ledger.table.schema)
 
     def succeed(self, stored: Mapping[str, DataFrame]) -> None:
         """End all open runs with the row counts of what they ``stored``. This makes them visible."""
@@ -137,3 +154,10 @@ class Attempt:
     def outcome(self) -> DataFrame:
         """What the ledger says about all runs of this attempt."""
         return self._ledger.table.read().where(f"run_status != '{RUNNING}' AND {is_in('run_id', self._run_ids)}")
+
+
+def _described(error: BaseException) -> str:
+    """The error of a Python task comes as a traceback, whose last line would not fit a note."""
+    if isinstance(error, PythonException):
+        return str(error).strip().rpartition("\n")[2]
+    return f"{type(error).__name__}: {error}"

@@ -54,7 +54,7 @@ def run_extracts(warehouse: Warehouse, run_id: int | None = None) -> dict[str, D
     ``extract_run_id`` names the run from whose folder a row was fetched, and ``run_id`` is what the row itself says.
     """
     warehouse = Warehouse(warehouse.spark, warehouse.root, with_stamps=True)
-    runs = warehouse.ledger.successful().selectExpr("run_id AS extract_run_id")
+    runs = warehouse.usable(warehouse.ledger.successful()).selectExpr("run_id AS extract_run_id")
     if run_id is not None:
         runs = runs.where(F.col("extract_run_id") == run_id)
     datasets = {
@@ -77,7 +77,7 @@ def provider_ops_base(warehouse: Warehouse) -> DataFrame:
 
 def validation_summary(warehouse: Warehouse) -> DataFrame:
     """Issue counts by period, file and rule."""
-    return summarize_across_runs(warehouse.issues.read(), warehouse.ledger.successful())
+    return summarize_across_runs(warehouse.issues.read(), warehouse.usable(warehouse.ledger.successful()))
 
 
 def kpi_snapshots(warehouse: Warehouse) -> DataFrame:

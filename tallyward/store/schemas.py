@@ -11,6 +11,12 @@ RUN_LEDGER = """run_id bigint, reporting_period string, run_status string, run_s
     staged_row_count bigint, event_row_count bigint, validation_issue_count bigint, kpi_snapshot_count bigint,
     forecast_count bigint"""
 
+VERIFICATION = """run_id bigint, reporting_period string, table_name string, expected_rows bigint, stored_rows bigint,
+    missing_rows bigint, extra_rows bigint, trust_status string, verification_id string, verified_at timestamp_ntz"""
+
+UNMATCHED_ROW = """run_id bigint, reporting_period string, side string, copies bigint, row_json string,
+    verification_id string, table_name string"""
+
 MANIFEST = """file_id bigint, reporting_period string, source_file_name string, source_file_type string,
     file_state string, byte_count bigint, row_count bigint, problem string, landed_at timestamp_ntz,
     loaded_at timestamp_ntz"""

@@ -1,24 +1,28 @@
 """The star schema under one root folder."""
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.sql import record, rows_of
+from tallyward.functions.sql import is_in, record, rows_of
 from tallyward.keys import PERIOD
 from tallyward.operators import dimensions
 from tallyward.operators.runs import of_runs
 from tallyward.store import schemas
 from tallyward.store.drafts import DraftStore
+from tallyward.store.journal import SharedTable
 from tallyward.store.ledger import RunLedger
 from tallyward.store.table import Table
 
 RUN_STAMP = "written_by_run"
+VERIFIED = "Verified"
+BLOCKED = "Blocked: Reconciliation Failure"
 
 
 class IntegrityError(RuntimeError):
-    """A dimension key is not unique, or a fact refers to one that does not exist."""
+    """A dimension key is not unique, a fact refers to one that does not exist, or a run failed verification."""
 
 
 class Warehouse:
@@ -28,8 +32,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, with_stamps: bool = False) -> None:
-        def table(name: str, ddl: str) -> Table:
-            return Table(spark, f"{root}/{name}", ddl)
+        def table(name: str, ddl: str) -> SharedTable:
+            return SharedTable(spark, f"{root}/{name}", ddl)
 
         def by_run(name: str, ddl: str, rebalance: bool = True) -> Table:
             ddl = f"run_id bigint, {ddl}" + f", {RUN_STAMP} bigint" * with_stamps
@@ -49,14 +53,36 @@ class Warehouse:
         self.dates = table("dim_date", schemas.DIM_DATE)
         self.kpis = table("dim_kpi", schemas.DIM_KPI)
         self.drafts = DraftStore(spark, root)
+        self.verifications = table("run_verification", schemas.VERIFICATION)
+        self.unmatched = Table(
+            spark, f"{root}/unmatched_row", schemas.UNMATCHED_ROW, ("verification_id", "table_name"), rebalance=False
+        )
 
     def published(self, facts: Table) -> DataFrame:
-        """The rows of all successful runs."""
-        return of_runs(facts.read(), self.ledger.successful())
+        """The rows of all successful runs that are not blocked."""
+        return of_runs(facts.read(), self.usable(self.ledger.successful()))
 
     def current(self, facts: Table) -> DataFrame:
-        """The rows of each period's newest successful run."""
-        return of_runs(facts.read(), self.ledger.current())
+        """The rows of each period's newest successful run. If that is blocked, no older one takes its place."""
+        return of_runs(facts.read(), self.usable(self.ledger.current()))
+
+    def trust(self) -> DataFrame:
+        """The newest ``trust_status`` of each run that was verified, and when it was."""
+        newest = F.expr("max_by(struct(trust_status, verified_at, verification_id), verified_at) AS newest")
+        return self.verifications.read().groupBy("run_id", PERIOD).agg(newest).select("run_id", PERIOD, "newest.*")
+
+    def blocked_run_ids(self) -> list[int]:
+        if not self.verifications.exists():
+            return []
+        return sorted(run.run_id for run in self.trust().where(F.col("trust_status") == BLOCKED).collect())
+
+    def usable(self, runs: DataFrame) -> DataFrame:
+        """The ``runs`` that reporting may draw on. One that was never verified is among them."""
+        return runs.where(f"NOT {is_in('run_id', self.blocked_run_ids())}")
+
+    def refuse_blocked(self, run_ids: Iterable[int]) -> None:
+        if blocked := sorted(set(run_ids).intersection(self.blocked_run_ids())):
+            raise IntegrityError(f"The stored facts of runs {blocked} failed verification; refresh their periods.")
 
     def add_markets(self, events: DataFrame, markets: DataFrame | None) -> None:
         self.markets.append_unseen(dimensions.market_members(events, markets), "market_name")
