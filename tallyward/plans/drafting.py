@@ -18,7 +18,9 @@ from tallyward.operators.issue_reports import issue_type_counts
 from tallyward.operators.ranking import first_rows
 from tallyward.plans.publish import PeriodFacts
 from tallyward.runtime import map_batches, utc_now
-from tallyward.sinks.period_files import write_periods, write_text
+from tallyward.sinks.formats import json_format, text_format
+from tallyward.sinks.parts import Output, even_slots, period_sizes
+from tallyward.sinks.published import PublishedFolder
 from tallyward.store.drafts import REVIEW_SUMMARY, DraftStore
 
 INSTRUCTIONS = """Write commentary for a monthly provider-operations review from the JSON document you are given.
@@ -29,19 +31,9 @@ actions and review_cautions."""
 
 def draft_commentary(facts: PeriodFacts, model: TextModel, store: DraftStore) -> DataFrame:
     """Ask ``model`` once per run, store its answers for review and return what became of them."""
-    payloads = commentary_payloads(facts.snapshots, facts.forecasts, issue_type_counts(facts.issues))
     last_draft_id = store.last_draft_id()
-    prompts = (
-        payloads.selectExpr(
-            PERIOD,
-            f"{last_draft_id} + array_position({text_array(facts.periods)}, {PERIOD}) AS draft_id",
-            "to_json(struct(*), map('ignoreNullFields', 'false')) AS prompt_payload_json",
-        )
-        .join(facts.runs.select("run_id", PERIOD), PERIOD)
-        .select("draft_id", "run_id", "prompt_payload_json")
-    )
     answers = map_batches(
-        prompts.repartition(store.spark.sparkContext.defaultParallelism, "draft_id"),
+        _prompts(facts, last_draft_id).repartition(store.spark.sparkContext.defaultParallelism, "draft_id"),
         partial(_ask, model.complete),
         "draft_id bigint, run_id bigint, prompt_payload_json string, response_json string, error_message string",
     )
@@ -55,11 +47,23 @@ def draft_commentary(facts: PeriodFacts, model: TextModel, store: DraftStore) ->
     return store.outcomes().where(f"draft_id > {last_draft_id}")
 
 
+def draft_from_recording(facts: PeriodFacts, replies: DataFrame, store: DraftStore) -> DataFrame:
+    """Like ``draft_commentary``, with the ``replies`` by run that a batch service or an earlier session returned.
+
+    A call that ended with an error has failed even if it brought a response, and a run without a reply is unanswered.
+    """
+    last_draft_id = store.last_draft_id()
+    answers = replies.withColumnsRenamed({"call_error": "error_message", "replied_at": "created_at"})
+    store.add_responses(_prompts(facts, last_draft_id).join(answers, "run_id", "left"), facts.runs)
+    return store.outcomes().where(f"draft_id > {last_draft_id}")
+
+
 def write_review_states(store: DraftStore, output_dir: str) -> DataFrame:
     """Write the review state of all drafts as JSON, by period, and return it."""
     states = store.current(with_texts=False).select(*REVIEW_SUMMARY)
-    periods = periods_of(store.drafts.read())
-    write_periods(states, f"{output_dir}/commentary_review", periods, "json", ignoreNullFields=False)
+    sizes = period_sizes(store.drafts.read().where("review_count = 0"))
+    output = Output("commentary_review.json", states, json_format(REVIEW_SUMMARY), even_slots(sizes))
+    PublishedFolder(store.spark, f"{output_dir}/reviews").publish([output], list(sizes))
     return states
 
 
@@ -67,10 +71,23 @@ def write_newest_drafts(store: DraftStore, output_dir: str) -> None:
     """Write each period's newest draft as text, and as JSON with its payload and response."""
     drafts = store.drafts.read().where("review_count = 0")
     newest = first_rows(drafts, [PERIOD], "draft_id DESC", 1, "recency")
-    periods = periods_of(drafts)
-    write_text(newest, "draft_text", f"{output_dir}/commentary_draft", periods)
-    exchange = newest.select("draft_id", "run_id", PERIOD, "prompt_payload_json", "response_json")
-    write_periods(exchange, f"{output_dir}/commentary_exchange", periods, "json")
+    exchange = json_format(["draft_id", "run_id", PERIOD, "prompt_payload_json", "response_json"])
+    formats = {"commentary_draft.txt": text_format("draft_text"), "commentary_exchange.json": exchange}
+    outputs = [Output(name, newest, file_format) for name, file_format in formats.items()]
+    PublishedFolder(store.spark, f"{output_dir}/drafts").publish(outputs, periods_of(drafts))
+
+
+def _prompts(facts: PeriodFacts, last_draft_id: int) -> DataFrame:
+    payloads = commentary_payloads(facts.snapshots, facts.forecasts, issue_type_counts(facts.issues))
+    return (
+        payloads.selectExpr(
+            PERIOD,
+            f"{last_draft_id} + array_position({text_array(facts.periods)}, {PERIOD}) AS draft_id",
+            "to_json(struct(*), map('ignoreNullFields', 'false')) AS prompt_payload_json",
+        )
+        .join(facts.runs.select("run_id", PERIOD), PERIOD)
+        .select("draft_id", "run_id", "prompt_payload_json")
+    )
 
 
 def _ask(complete: Callable[[str, str], str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,59 +1,66 @@
-"""Hand over months: all outputs of a period in one folder, with a list by which two handovers can be compared."""
+"""Hand over months: all outputs of a period under paths that never change, with a list by which to compare them."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.keys import PERIOD, PERIOD_PATTERN
-from tallyward.plans.publish import PeriodFacts, publication
-from tallyward.runtime import local_table, materialize, path_exists
-from tallyward.sinks.period_files import CSV_OPTIONS
+from tallyward.keys import PERIOD
+from tallyward.plans.publish import PeriodFacts, publish, section_path
+from tallyward.runtime import materialize, move, path_exists, scratch_path
+from tallyward.sinks.published import FILE_LIST, Edition, PublishedFolder, Version
+from tallyward.storage import Record
+
+
+class HandoverFolder(PublishedFolder):
+    """Also moves each period's current version to ``root/YYYY-MM``, for recipients that know nothing of manifests.
+
+    That takes two folder moves, between which the path is absent, but it never holds a mixture. Readers that follow the
+    manifests find the current version wherever a stop has left it. The moves allow only one job at a time per period.
+    """
+
+    def settle(self, period: str) -> None:
+        """Bring the current version to its stable path, if it is not there yet. What it replaces is set aside."""
+        stable = f"{self.root}/{period}"
+        if (folder := self.current([period]).folders.get(period, stable)) != stable:
+            if path_exists(self.spark, stable):
+                move(self.spark, stable, scratch_path(self.spark, period, f"{self.root}/_superseded"))
+            move(self.spark, folder, stable)
 
-_LISTING = f"""{PERIOD} string, output_name string, path string, record_count bigint, files array<string>,
-    file_hashes array<string>"""
-_RELATIVE_PATH = f"regexp_extract(_metadata.file_path, '.*/({PERIOD_PATTERN}/.*)') AS file"
+    def _commit(self, version: Version, period: str) -> None:
+        super()._commit(version, period)
+        self.settle(period)
 
+    def _folder(self, period: str, manifest: Record) -> str:
+        as_written = super()._folder(period, manifest)
+        return as_written if path_exists(self.spark, f"{as_written}/{FILE_LIST}") else f"{self.root}/{period}"
 
-def hand_over(facts: PeriodFacts, folder: str) -> DataFrame:
-    """Publish each period into ``folder/YYYY-MM``, in place of what was there, and list what the folder holds."""
-    with publication(facts, folder, _place):
-        return materialize(list_outputs(facts.runs.sparkSession, folder))
 
+def hand_over(facts: PeriodFacts, root: str) -> DataFrame:
+    """Publish each period into ``root/YYYY-MM``, in place of what was there, and list its outputs.
 
-def list_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each period's outputs with their relative ``path``, ``record_count``, ``files`` and SHA-256 ``file_hashes``."""
-    periods = f"{folder}/[0-9]*"
-    if not path_exists(spark, periods):
-        return local_table(spark, [], _LISTING)
+    Moves that a stopped handover left undone are completed first. No other period's files are read.
+    """
+    folder = HandoverFolder(facts.runs.sparkSession, root)
+    for period in {period for version in folder.pending() for period in version.run_ids}:
+        folder.settle(period)
+    return materialize(list_outputs(publish(facts, folder)))
 
-    def parts(file_format: str, outputs: str, **options: object) -> DataFrame:
-        reader = spark.read.format(file_format).options(recursiveFileLookup=True, **options)
-        return (reader if file_format == "binaryFile" else reader.schema("first string")).load(f"{periods}/{outputs}")
 
-    one_record = [_RELATIVE_PATH, "NULL AS hash", "1 AS records"]
-    # A commentary is one record, however many lines it has.
-    whole_file = [_RELATIVE_PATH, "sha2(content, 256) AS hash", "int(path LIKE '%.txt') AS records"]
-    findings = [
-        parts("binaryFile", "*").selectExpr(*whole_file),
-        parts("csv", "*.csv", multiLine=True, **CSV_OPTIONS).selectExpr(*one_record),
-        parts("parquet", "report_pack").selectExpr(*one_record).where("file NOT LIKE '%/summary_commentary/%'"),
-    ]
+def list_outputs(edition: Edition) -> DataFrame:
+    """Each period's outputs with their relative ``path``, ``record_count``, ``files`` and SHA-256 ``file_hashes``.
+
+    The report pack is one output, and the commentary lines in it are no records.
+    """
     return (
-        reduce(DataFrame.union, findings)
-        .groupBy("file")
-        .agg(F.max("hash").alias("hash"), F.sum("records").alias("records"))
-        .groupBy(F.expr("substring_index(file, '/', 2) AS path"))
-        .agg(F.sum("records").alias("record_count"), F.expr("sort_array(collect_list(struct(file, hash))) AS parts"))
+        edition.files()
+        .groupBy(PERIOD, F.expr("substring_index(output, '/', 1) AS name"))
+        .agg(
+            F.expr(f"sum(IF(output = '{section_path('summary_commentary')}', 0, record_count)) AS record_count"),
+            F.expr("sort_array(collect_list(struct(file, sha256))) AS parts"),
+        )
         .selectExpr(
-            f"left(path, 7) AS {PERIOD}",
-            "substring_index(substr(path, 9), '.', 1) AS output_name",
-            *("path", "record_count", "parts.file AS files", "parts.hash AS file_hashes"),
+            PERIOD,
+            "substring_index(name, '.', 1) AS output_name",
+            f"concat({PERIOD}, '/', name) AS path",
+            *("record_count", "parts.file AS files", "parts.sha256 AS file_hashes"),
         )
     )
-
-
-def _place(dataset: str, period: str) -> str:
-    if dataset == "commentary":
-        return f"{period}/commentary_preview.txt"
-    return f"{period}/{dataset}" if dataset.startswith("report_pack/") else f"{period}/{dataset}.csv"

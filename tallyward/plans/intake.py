@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.sql import is_in, literal
 from tallyward.keys import PERIOD, periods_of
-from tallyward.operators.events import build_events, without_descriptions
 from tallyward.operators.validation import issue_log
 from tallyward.rules import ReferenceData
 from tallyward.runtime import scratch_folder, scratch_path, utc_now, written
-from tallyward.sinks.period_files import write_periods
+from tallyward.sinks.formats import json_format
+from tallyward.sinks.parts import Output
+from tallyward.sinks.published import PublishedFolder
 from tallyward.sources.feed_files import file_cells, file_manifest, stage_files, unreadable_files
 from tallyward.sources.large_csv import decode_files_of_any_size
 from tallyward.store import schemas
@@ -42,8 +43,8 @@ def write_manifest(files: DataFrame, path: str, settings: Settings = DEFAULTS) -
         return _replace_periods(timed, periods_of(files), path, schemas.MANIFEST)
 
 
-def write_issue_log(issues: DataFrame, path: str, periods: Sequence[str]) -> DataFrame:
-    """Keep the issues of the checked ``periods`` with the time of logging. A period that is now clean is emptied."""
+def write_issue_log(issues: DataFrame, path: str, periods: Sequence[str] | None = None) -> DataFrame:
+    """Keep issues with the time of logging. Given the checked ``periods``, one that is now clean is emptied."""
     return _replace_periods(issues.withColumn("created_at", F.expr(literal(utc_now()))), periods, path, schemas.ISSUE)
 
 
@@ -62,13 +63,19 @@ def precheck_files(
     with scratch_folder(files.sparkSession, "precheck") as scratch:
         delivered = files.where(is_in(PERIOD, periods))
         chunks = written(decode_files_of_any_size(delivered, scratch, settings), f"{scratch}/decoded")
-        write_periods(unreadable_files(chunks), f"{report_dir}/unreadable_files", periods, "json")
+        unreadable = unreadable_files(chunks)
+        report = Output("unreadable_files.json", unreadable, json_format(unreadable.columns), order="source_file_name")
+        PublishedFolder(files.sparkSession, f"{report_dir}/unreadable_files").publish([report], periods)
         staged = written(stage_files(chunks, settings).drop("raw_payload_json"), f"{scratch}/staged")
-        issues = issue_log(staged, build_events(without_descriptions(staged), settings), reference, settings)
-        return write_issue_log(issues, f"{report_dir}/issues", periods)
+        return write_issue_log(issue_log(staged, None, reference, settings), f"{report_dir}/issues", periods)
 
 
-def _replace_periods(rows: DataFrame, periods: Sequence[str], path: str, ddl: str, rebalance: bool = True) -> DataFrame:
+def _replace_periods(
+    rows: DataFrame, periods: Sequence[str] | None, path: str, ddl: str, rebalance: bool = True
+) -> DataFrame:
     table = Table(rows.sparkSession, path, ddl, [PERIOD], rebalance)
-    table.replace_periods(rows, periods)
+    if periods is None:
+        table.replace_partitions(rows)
+    else:
+        table.replace_periods(rows, periods)
     return table.read()

@@ -1,53 +1,59 @@
 """Publish periods as files: fact exports, evidence, commentary and the report pack.
 
-Publishing only reads stored facts and replaces only its own periods' files, so it can be repeated
-at any time, for instance after a job stopped halfway through it.
+Publishing only reads stored facts and replaces only its own periods, each as a whole, so it is safe to repeat.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyward.catalog import kpi_attribute
 from tallyward.functions.sql import is_in, record, rows_of
 from tallyward.keys import PERIOD, SERIES, SOURCE_FILE
 from tallyward.operators.commentary import monthly_commentary
 from tallyward.operators.issue_reports import issue_type_counts
+from tallyward.operators.kpis import SNAPSHOT_NOTES
 from tallyward.operators.runs import RUN_COUNTS
 from tallyward.operators.series import FORECAST, VARIANCE
 from tallyward.operators.validation import FINDING
-from tallyward.runtime import concurrently, materialize, scratch_folder, scratch_path, utc_now
+from tallyward.runtime import concurrently, materialize
 from tallyward.sinks import evidence
-from tallyward.sinks.period_files import CSV_OPTIONS, swapped_in, write_periods, write_text
-from tallyward.store.table import Table
+from tallyward.sinks.formats import csv_format, parquet_format, text_format
+from tallyward.sinks.parts import Output, even_slots
+from tallyward.sinks.published import Edition, PublishedFolder
 from tallyward.store.warehouse import Warehouse
 
-# CSV with quoted line breaks cannot be split, so files are kept small enough for one task each.
-ROWS_PER_EXPORT_FILE = 1_000_000
-_SECTIONS = ("summary", "kpi_detail", "variance", "forecast", "audit_tie_out", "validation_exceptions")
-DATASETS = (
-    "commentary",
-    *(f"evidence_{name}" for name in ("forecast", "kpi_snapshot", "validation_issue")),
-    *(f"fact_{name}" for name in ("forecast", "kpi_snapshot", "provider_ops_event", "validation_issue")),
-    *(f"report_pack/{name}" for name in (*_SECTIONS, "summary_commentary")),
-)
-_KPI_NAME = f"{kpi_attribute('name')} AS kpi_name"
+COMMENTARY = "commentary_preview.txt"
+KPI_NAME = f"{kpi_attribute('name')} AS kpi_name"
+NOTES = f"{SNAPSHOT_NOTES} AS notes"
+# Goals are kept apart from runs, so reports leave this column for their readers to fill.
+TARGET = "double(NULL) AS target_value"
+TIE_OUT_METRICS = ("run_id", PERIOD, *(count for count in RUN_COUNTS if count != "source_file_count"))
 _KPI_VALUES = ("actual_value", "numerator_value", "denominator_value")
-_TIE_OUT_METRICS = ("run_id", PERIOD, *(count for count in RUN_COUNTS if count != "source_file_count"))
+SUMMARY_COLUMNS = (KPI_NAME, *_KPI_VALUES, NOTES)
+EXCEPTION_COLUMNS = (PERIOD, *SOURCE_FILE, "row_identifier", *FINDING, "status")
+# The count in the ledger that tells the size of each export or section that can be long.
+_COUNTED_BY = {
+    "fact_provider_ops_event": "event_row_count",
+    "audit_tie_out": "source_file_count",
+    **dict.fromkeys(("fact_validation_issue", "validation_exceptions"), "validation_issue_count"),
+    **dict.fromkeys(("fact_kpi_snapshot", "kpi_detail", "variance"), "kpi_snapshot_count"),
+    **dict.fromkeys(("fact_forecast", "forecast"), "forecast_count"),
+}
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class PeriodFacts:
-    """One run of each of ``periods``: its ledger row with the counts, and its tables."""
+    """One run of each period in ``ledger_rows``: its ledger row with the counts, and its tables."""
 
-    periods: Sequence[str]
+    store_id: str | None
+    ledger_rows: Mapping[str, Row]
     runs: DataFrame
     source_files: DataFrame
     events: DataFrame
@@ -55,10 +61,23 @@ class PeriodFacts:
     snapshots: DataFrame
     forecasts: DataFrame
 
+    @property
+    def periods(self) -> list[str]:
+        return sorted(self.ledger_rows)
+
+    @property
+    def run_ids(self) -> dict[str, int]:
+        return {period: run.run_id for period, run in self.ledger_rows.items()}
+
+    def sizes(self, count: str) -> dict[str, int]:
+        """One of the ledger's counts by period, which spares counting the rows again."""
+        return {period: run[count] or 0 for period, run in self.ledger_rows.items()}
+
     def only(self, periods: Sequence[str]) -> Self:
         """The same facts, to be published for just these periods."""
-        tables = (self.runs, self.source_files, self.events, self.issues, self.snapshots, self.forecasts)
-        return type(self)(periods, *(rows.where(is_in(PERIOD, periods)) for rows in tables))
+        tables = ("runs", "source_files", "events", "issues", "snapshots", "forecasts")
+        narrowed = {name: getattr(self, name).where(is_in(PERIOD, periods)) for name in tables}
+        return replace(self, ledger_rows={period: self.ledger_rows[period] for period in periods}, **narrowed)
 
     @cached_property
     def commentary(self) -> DataFrame:
@@ -66,47 +85,51 @@ class PeriodFacts:
 
 
 def current_facts(warehouse: Warehouse, periods: Sequence[str] | None = None) -> PeriodFacts:
-    """The facts of the current runs of the given periods, or of all."""
+    """The facts of the current runs of the given periods, or of all. Runs that failed verification are refused."""
     runs = warehouse.ledger.current()
-    return facts_of(warehouse, runs if periods is None else runs.where(is_in(PERIOD, periods)))
+    facts = facts_of(warehouse, runs if periods is None else runs.where(is_in(PERIOD, periods)))
+    warehouse.refuse_blocked(facts.run_ids.values())
+    return facts
 
 
 def facts_of(warehouse: Warehouse, runs: DataFrame) -> PeriodFacts:
     """The facts of the given ledger rows, of which there is at most one per period."""
-    run_ids = dict(runs.select(PERIOD, "run_id").collect())
+    ledger_rows = {run[PERIOD]: run for run in runs.collect()}
+    run_ids = [run.run_id for run in ledger_rows.values()]
     tables = (warehouse.source_files, warehouse.events, warehouse.issues, warehouse.snapshots, warehouse.forecasts)
-    facts = (table.read(reporting_period=run_ids, run_id=run_ids.values()) for table in tables)
-    return PeriodFacts(sorted(run_ids), runs, *facts)
+    facts = (table.read(reporting_period=ledger_rows, run_id=run_ids) for table in tables)
+    return PeriodFacts(warehouse.ledger.table.table_id(), ledger_rows, runs, *facts)
 
 
-def publish(facts: PeriodFacts, output_dir: str) -> list[str]:
-    """Write everything that a refresh publishes, and return the folders written."""
-    with publication(facts, output_dir) as paths:
-        return paths
+def publish(facts: PeriodFacts, folder: PublishedFolder, outputs: Sequence[Output] | None = None) -> Edition:
+    """Publish runs that have succeeded, by default with ``all_outputs``, and return what is then current."""
+    with folder.publishing(all_outputs(facts) if outputs is None else outputs, facts.run_ids, facts.store_id):
+        logger.info("Publishing %s to %s", ", ".join(facts.periods), folder.root)
+    return folder.current(facts.periods)
 
 
-def period_folder(dataset: str, period: str) -> str:
-    return f"{dataset}/period={period}"
+def complete_publications(warehouse: Warehouse, folder: PublishedFolder) -> None:
+    """Finish for the refreshes that were stopped between their success and their manifests. No output is rewritten."""
+    store_id = warehouse.ledger.table.table_id()
+    if versions := [version for version in folder.pending() if version.store_id == store_id]:
+        current_run_ids = {run.run_id for run in warehouse.ledger.current().select("run_id").collect()}
+        for version in versions:
+            folder.complete(version, current_run_ids)
 
 
-@contextmanager
-def publication(
-    facts: PeriodFacts, output_dir: str, place: Callable[[str, str], str] = period_folder
-) -> Iterator[list[str]]:
-    """Publish each period of all ``DATASETS`` at its ``place``, and take that back if the block fails.
+def all_outputs(facts: PeriodFacts) -> list[Output]:
+    """Everything that a refresh publishes."""
+    sorting, wording = partial(evidence_outputs, facts), partial(export_outputs, facts)
+    evidence_files, exports = concurrently(facts.runs.sparkSession, sorting, wording)
+    return [*exports, *evidence_files, *report_pack_outputs(facts)]
 
-    Everything is written aside first and only then moved into place, so a failure leaves the earlier files whole.
-    Files that were replaced are kept under ``_superseded``.
-    """
-    spark, groups = facts.runs.sparkSession, (_evidence_writes, _export_writes, _report_pack_writes)
-    outputs = [(dataset, period) for period in facts.periods for dataset in DATASETS]
-    archive = scratch_path(spark, f"{utc_now():%Y%m%dT%H%M%S}", f"{output_dir}/_superseded")
-    with scratch_folder(spark, "unpublished", output_dir) as staging:
-        concurrently(spark, *(write for group in groups for write in group(facts, staging)))
-        folders = {f"{staging}/{period_folder(*output)}": place(*output) for output in outputs}
-        with swapped_in(spark, folders, output_dir, archive):
-            yield [f"{output_dir}/{folder}" for folder in folders.values()]
-    logger.info("Published %s to %s", ", ".join(facts.periods), output_dir)
+
+def evidence_outputs(facts: PeriodFacts) -> list[Output]:
+    return [
+        evidence.kpi_evidence(facts.snapshots),
+        evidence.forecast_evidence(facts.forecasts),
+        evidence.validation_evidence(facts.issues, facts.sizes("validation_issue_count")),
+    ]
 
 
 def fact_exports(facts: PeriodFacts) -> dict[str, DataFrame]:
@@ -119,74 +142,66 @@ def fact_exports(facts: PeriodFacts) -> dict[str, DataFrame]:
     }
 
 
-def write_fact_exports(facts: PeriodFacts, output_dir: str) -> None:
-    """Write the ``fact_exports`` and each period's commentary as text."""
-    concurrently(facts.runs.sparkSession, *_export_writes(facts, output_dir))
+def export_outputs(facts: PeriodFacts) -> list[Output]:
+    """The ``fact_exports``, and each period's commentary as text."""
+    exports = fact_exports(facts).items()
+    return [
+        *(Output(f"{name}.csv", rows, csv_format(rows.schema), _slots(facts, name)) for name, rows in exports),
+        commentary_output(facts.commentary),
+    ]
+
+
+def commentary_output(texts: DataFrame) -> Output:
+    return Output(COMMENTARY, texts, text_format("commentary"))
+
+
+def commentary_lines(facts: PeriodFacts) -> DataFrame:
+    lines = facts.commentary.selectExpr(PERIOD, "posexplode(split(commentary, '\\n'))")
+    return lines.selectExpr(PERIOD, "pos + 1 AS line_num", "col AS line")
 
 
 def summary_section(snapshots: DataFrame) -> DataFrame:
     """The overall KPIs by name: the part of the report pack that parity checks compare with the store."""
-    return snapshots.where("cut_type = 'overall'").selectExpr(PERIOD, _KPI_NAME, *_KPI_VALUES)
+    return snapshots.where("cut_type = 'overall'").selectExpr(PERIOD, *SUMMARY_COLUMNS)
 
 
 def report_sections(facts: PeriodFacts) -> dict[str, DataFrame]:
     """The six sections of the audit report."""
-    metrics = [record(metric=f"'{name}'", value=f"CAST({name} AS STRING)") for name in _TIE_OUT_METRICS]
+    metrics = [record(metric=f"'{name}'", value=f"CAST({name} AS STRING)") for name in TIE_OUT_METRICS]
     tie_out = facts.runs.selectExpr(PERIOD, rows_of(metrics)).unionByName(
         facts.source_files.select(PERIOD, *SOURCE_FILE, "row_count"), allowMissingColumns=True
     )
     return {
         "summary": summary_section(facts.snapshots),
-        "kpi_detail": facts.snapshots.selectExpr(PERIOD, *SERIES, _KPI_NAME, "snapshot_date", *_KPI_VALUES),
+        "kpi_detail": facts.snapshots.selectExpr(PERIOD, *SERIES, KPI_NAME, "snapshot_date", *_KPI_VALUES),
         "variance": facts.snapshots.selectExpr(
-            PERIOD, *SERIES, _KPI_NAME, "actual_value", "prior_period", *VARIANCE, "variance_state"
+            PERIOD, *SERIES, KPI_NAME, "actual_value", TARGET, "prior_period", *VARIANCE, "variance_state"
         ),
-        "forecast": facts.forecasts.selectExpr(PERIOD, *SERIES, _KPI_NAME, *FORECAST),
+        "forecast": facts.forecasts.selectExpr(PERIOD, *SERIES, KPI_NAME, *FORECAST),
         "audit_tie_out": tie_out,
-        "validation_exceptions": facts.issues.select(PERIOD, *SOURCE_FILE, "row_identifier", *FINDING, "status"),
+        "validation_exceptions": facts.issues.select(*EXCEPTION_COLUMNS),
     }
 
 
-def write_report_pack(facts: PeriodFacts, output_dir: str) -> None:
-    """Write the ``report_sections`` as Parquet, with the commentary lines beside the summary."""
-    concurrently(facts.runs.sparkSession, *_report_pack_writes(facts, output_dir))
+def report_pack_outputs(facts: PeriodFacts) -> list[Output]:
+    """The ``report_sections`` as Parquet, with the commentary lines beside the summary."""
+    sections = report_sections(facts) | {"summary_commentary": commentary_lines(facts)}
+    return [replace(section_output(name, rows), slot=_slots(facts, name)) for name, rows in sections.items()]
 
 
-def section_path(output_dir: str, section: str) -> str:
-    return f"{output_dir}/report_pack/{section}"
+def section_output(section: str, rows: DataFrame) -> Output:
+    return Output(section_path(section), rows, parquet_format(rows.columns))
 
 
-def read_exported_summary(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The summaries as they are in the published files; empty if there are none."""
-    columns = f"{PERIOD} string, kpi_name string, actual_value double"
-    return Table(spark, section_path(output_dir, "summary"), columns).read()
-
-
-def _evidence_writes(facts: PeriodFacts, output_dir: str) -> list[Callable[[], None]]:
-    datasets = {
-        "evidence_validation_issue": (evidence.write_validation_evidence, facts.issues),
-        "evidence_kpi_snapshot": (evidence.write_kpi_evidence, facts.snapshots),
-        "evidence_forecast": (evidence.write_forecast_evidence, facts.forecasts),
-    }
-    return [partial(write, rows, f"{output_dir}/{name}", facts.periods) for name, (write, rows) in datasets.items()]
-
+def section_path(section: str) -> str:
+    return f"report_pack/{section}"
 
-def _export_writes(facts: PeriodFacts, output_dir: str) -> list[Callable[[], None]]:
-    as_csv = partial(write_periods, file_format="csv", maxRecordsPerFile=ROWS_PER_EXPORT_FILE, **CSV_OPTIONS)
-    return [
-        *(partial(as_csv, rows, f"{output_dir}/{name}", facts.periods) for name, rows in fact_exports(facts).items()),
-        lambda: write_text(facts.commentary, "commentary", f"{output_dir}/commentary", facts.periods),
-    ]
 
+def read_exported_summary(spark: SparkSession, output_dir: str, periods: Sequence[str] | None = None) -> DataFrame:
+    """The summaries as they are in the published files; empty if there are none."""
+    columns = f"{PERIOD} string, kpi_name string, actual_value double"
+    return PublishedFolder(spark, output_dir).current(periods).read(section_path("summary"), "parquet", columns)
 
-def _report_pack_writes(facts: PeriodFacts, output_dir: str) -> list[Callable[[], None]]:
-    def write_commentary_lines() -> None:
-        lines = facts.commentary.selectExpr(PERIOD, "posexplode(split(commentary, '\\n'))")
-        numbered = lines.selectExpr(PERIOD, "pos + 1 AS line_num", "col AS line")
-        write_periods(numbered, section_path(output_dir, "summary_commentary"), facts.periods)
 
-    sections = report_sections(facts).items()
-    return [
-        *(partial(write_periods, rows, section_path(output_dir, name), facts.periods) for name, rows in sections),
-        write_commentary_lines,
-    ]
+def _slots(facts: PeriodFacts, name: str) -> str:
+    return even_slots(facts.sizes(_COUNTED_BY[name]) if name in _COUNTED_BY else {})

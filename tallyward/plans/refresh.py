@@ -2,28 +2,32 @@
 
 The period is a column, so one month and ten years are the same few Spark jobs, with the results of
 refreshing the months one by one, oldest first. Each function returns the ledger rows of its runs.
+Refreshes may overlap, also in different processes: they share only the store and the published folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, ROSTER, Settings
-from tallyward.functions.sql import is_in, text_array
+from tallyward.functions.sql import is_in, switch, text_array
 from tallyward.keys import PERIOD
 from tallyward.operators.runs import RUNNING, rows_seen_by, successful_runs, with_row_counts
 from tallyward.operators.staging import event_periods
 from tallyward.plans.load import RunLoader
-from tallyward.plans.publish import facts_of, publication
+from tallyward.plans.publish import all_outputs, complete_publications, facts_of
 from tallyward.rules import ReferenceData
-from tallyward.runtime import materialize, scratch_folder, written
+from tallyward.runtime import scratch_folder, written
+from tallyward.sinks.published import PublishedFolder
 from tallyward.sources.drops import plan_refresh
 from tallyward.sources.feed_files import file_manifest, stage_files
 from tallyward.sources.large_csv import decode_files_of_any_size
-from tallyward.store.ledger import Failure
+from tallyward.store.ledger import Attempt, Failure
 from tallyward.store.warehouse import Warehouse
 
+_NO_EVENTS = Failure("no_events", "The roster has no rows.")
+
 
 def refresh_files(
     warehouse: Warehouse,
@@ -39,10 +43,12 @@ def refresh_files(
     """Refresh the given periods, or all that have files, and publish those that succeed to ``output_dir``.
 
     A period fails, without holding up the others, if it lacks a required feed, has an unreadable
-    file or has no roster rows. Validation issues never fail it. Runs succeed only once their files are
-    published, and the result lists the folders of those in ``output_paths``.
+    file or has no roster rows. Validation issues never fail it. Runs succeed only once all their outputs
+    are written, and the result lists the folders of those in ``output_paths``.
     """
-    plan, paths = plan_refresh(files, periods, settings).collect(), []
+    folder = PublishedFolder(warehouse.spark, output_dir)
+    complete_publications(warehouse, folder)
+    plan, paths = plan_refresh(files, periods, settings).collect(), {}
     with (
         scratch_folder(warehouse.spark, "refresh") as scratch,
         warehouse.ledger.attempt([line[PERIOD] for line in plan], operator_name) as attempt,
@@ -57,11 +63,30 @@ def refresh_files(
             loader = RunLoader(warehouse, attempt.open_runs, settings)
             loaded = attempt.assign(manifest.where("file_state = 'loaded'"))
             stored = loader.load(attempt.assign(stage_files(chunks, settings)), reference, loaded)
-            results = materialize(attempt.results(stored))
-            with publication(facts_of(warehouse, results), output_dir) as paths:
-                attempt.finish(results)
-    own_paths = f"filter({text_array(paths)}, path -> endswith(path, {PERIOD})) AS output_paths"
-    return attempt.outcome().selectExpr("*", own_paths)
+            paths = _publish_and_succeed(warehouse, attempt, stored, folder)
+    return _with_paths(attempt.outcome(), paths)
+
+
+def refresh_rows(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    reference: ReferenceData,
+    output_dir: str,
+    periods: Sequence[str],
+    *,
+    settings: Settings = DEFAULTS,
+    operator_name: str | None = None,
+) -> DataFrame:
+    """Like ``refresh_files``, from staged rows. A period fails if it has no roster rows; other feeds may be missing."""
+    folder, paths = PublishedFolder(warehouse.spark, output_dir), {}
+    complete_publications(warehouse, folder)
+    with warehouse.ledger.attempt(periods, operator_name) as attempt:
+        on_the_roster = event_periods(attempt.assign(staged))
+        attempt.fail({period: _NO_EVENTS for period in attempt.periods if period not in on_the_roster})
+        if attempt.periods:
+            stored = RunLoader(warehouse, attempt.open_runs, settings).load(attempt.assign(staged), reference)
+            paths = _publish_and_succeed(warehouse, attempt, stored, folder)
+    return _with_paths(attempt.outcome(), paths)
 
 
 def backfill(
@@ -92,6 +117,7 @@ def replay_runs(
 
     Runs that the ledger already shows as ended are left as they are.
     """
+    warehouse.ledger.reserve_up_to(runs.agg(F.max("run_id")).first()[0] or 0)
     ended = warehouse.ledger.table.read().where(f"run_status != '{RUNNING}'")
     pending = runs.join(ended.select("run_id"), "run_id", "left_anti")
     loader = RunLoader(warehouse, periods_by_run(successful_runs(pending)), settings)
@@ -105,6 +131,21 @@ def periods_by_run(runs: DataFrame) -> dict[int, str]:
     return dict(runs.select("run_id", PERIOD).collect())
 
 
+def _publish_and_succeed(
+    warehouse: Warehouse, attempt: Attempt, stored: Mapping[str, DataFrame], folder: PublishedFolder
+) -> dict[str, list[str]]:
+    """Outputs are written first, then the runs succeed, and only then do readers get the outputs."""
+    facts = facts_of(warehouse, attempt.results(stored))
+    with folder.publishing(all_outputs(facts), facts.run_ids, facts.store_id) as paths:
+        attempt.finish(facts.runs)
+    return paths
+
+
+def _with_paths(runs: DataFrame, paths: Mapping[str, Sequence[str]]) -> DataFrame:
+    own_paths = switch(PERIOD, {period: text_array(folders) for period, folders in paths.items()})
+    return runs.selectExpr("*", f"coalesce({own_paths}, {text_array([])}) AS output_paths")
+
+
 def _missing_feeds(plan: Sequence[Row], settings: Settings) -> dict[str, Failure]:
     required = {feed.name for feed in settings.feeds if feed.required}
     missing: dict[str, list[str]] = {}
@@ -115,7 +156,7 @@ def _missing_feeds(plan: Sequence[Row], settings: Settings) -> dict[str, Failure
 
 
 def _unusable_deliveries(manifest: DataFrame, periods: Sequence[str]) -> dict[str, Failure]:
-    failures = dict.fromkeys(periods, Failure("no_events", "The roster has no rows."))
+    failures = dict.fromkeys(periods, _NO_EVENTS)
     deliveries = manifest.groupBy(PERIOD).agg(
         F.expr("count_if(file_state = 'unreadable') AS unreadable"),
         F.expr("min(concat(source_file_name, ': ', problem)) AS first_problem"),

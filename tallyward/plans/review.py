@@ -10,9 +10,9 @@ from tallyward.operators.kpis import SNAPSHOT_NOTES
 from tallyward.operators.reconciliation import reconcile_sources
 from tallyward.operators.runs import with_row_counts
 from tallyward.operators.staging import rows_of_feed
-from tallyward.plans.publish import current_facts, read_exported_summary
+from tallyward.plans.publish import PeriodFacts, facts_of, read_exported_summary
 from tallyward.store import marts
-from tallyward.store.warehouse import Warehouse
+from tallyward.store.warehouse import BLOCKED, Warehouse
 
 PAGES = (
     "trust",
@@ -34,10 +34,19 @@ PAGES = (
     "commentary",
     "draft",
 )
+_BLOCKED = {
+    "trust_label": BLOCKED,
+    "tone": "not-ready",
+    "detail": "The stored facts no longer follow from the stored rows.",
+    "next_action": "Restore the run and verify it again, or refresh the period.",
+}
 
 
 class OperatingReview:
-    """The current run of one period, optionally narrowed to a market, a team or a feed. Each method is one page."""
+    """The current run of one period, optionally narrowed to a market, a team or a feed. Each method is one page.
+
+    A run that failed verification shows only its trust page.
+    """
 
     def __init__(
         self,
@@ -52,12 +61,14 @@ class OperatingReview:
         if self.run_id is None:
             raise LookupError(f"Period {period} has no successful run.")
         self._warehouse = warehouse
-        self._facts = current_facts(warehouse, [period])
-        self._exported = read_exported_summary(warehouse.spark, output_dir)
+        self._stored = facts_of(warehouse, warehouse.ledger.successful().where(F.col("run_id") == self.run_id))
+        self._is_blocked = self.run_id in warehouse.blocked_run_ids()
+        self._exported = read_exported_summary(warehouse.spark, output_dir, [period])
         self._period, self._market, self._team, self._feed = period, market, team, feed
 
     def trust(self) -> DataFrame:
-        return controls.assess_trust(self._facts.runs, self._exported)
+        trust = controls.assess_trust(self._stored.runs, self._exported)
+        return trust.withColumns({name: F.lit(text) for name, text in _BLOCKED.items()}) if self._is_blocked else trust
 
     def metadata(self) -> DataFrame:
         return controls.describe_current_runs(self._facts.runs)
@@ -130,6 +141,12 @@ class OperatingReview:
         drafts = self._warehouse.drafts.current().where(F.col("run_id") == self.run_id)
         return drafts.orderBy(F.desc("draft_id")).limit(1)
 
+    @property
+    def _facts(self) -> PeriodFacts:
+        if self._is_blocked:
+            self._warehouse.refuse_blocked([self.run_id])
+        return self._stored
+
     def _in_cut(self, rows: DataFrame) -> DataFrame:
         return scorecards.select_cut(rows, self._market, self._team)
 

@@ -12,14 +12,20 @@ from tallyward.runtime import scratch_path
 from tallyward.store.marts import create_view
 from tallyward.store.warehouse import Warehouse
 
+_OUTCOME = ("draft_id", "run_id", PERIOD, "model_name", "outcome", "review_status", "draft_text", "error_message")
+
 
 def commentary_drafting(spark: SparkSession, folder: str, model: drafting.TextModel = TEMPLATE_MODEL) -> DataFrame:
     """A draft for each current run, stored for review, or the model's failure where there is none."""
-    inputs, warehouse = Inputs(spark, folder), empty_warehouse(spark)
-    replay_runs(warehouse, inputs.table("refresh_runs"), inputs.staged, inputs.reference)
-    return drafting.draft_commentary(current_facts(warehouse), model, warehouse.drafts).select(
-        "draft_id", "run_id", PERIOD, "model_name", "outcome", "review_status", "draft_text", "error_message"
-    )
+    warehouse = _replayed(Inputs(spark, folder))
+    return drafting.draft_commentary(current_facts(warehouse), model, warehouse.drafts).select(*_OUTCOME)
+
+
+def recorded_drafting(spark: SparkSession, folder: str) -> DataFrame:
+    """What the recorded model replies give for each current run: a draft, a refusal, a failure or no answer."""
+    inputs = Inputs(spark, folder)
+    warehouse, replies = _replayed(inputs), inputs.table("model_replies")
+    return drafting.draft_from_recording(current_facts(warehouse), replies, warehouse.drafts).select(*_OUTCOME)
 
 
 def draft_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +59,12 @@ def mart_draft_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return create_view(warehouse, "mart_draft_reviews")
 
 
+def _replayed(inputs: Inputs) -> Warehouse:
+    warehouse = empty_warehouse(inputs.spark)
+    replay_runs(warehouse, inputs.table("refresh_runs"), inputs.staged, inputs.reference)
+    return warehouse
+
+
 def _with_drafts(inputs: Inputs) -> Warehouse:
     warehouse = empty_warehouse(inputs.spark)
     warehouse.drafts.add_responses(inputs.table("draft_responses"), inputs.table("refresh_runs"))

@@ -1,20 +1,25 @@
 """Whole refresh jobs, each run into an empty store."""
 
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
+from threading import Barrier
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.dates import period_end
 from tallyward.keys import PERIOD
 from tallyward.operators.runs import FAILED, RUN_COUNTS, with_row_counts
 from tallyward.plans.catch_up import catch_up
 from tallyward.plans.load import RunLoader
-from tallyward.plans.refresh import backfill, refresh_files, replay_runs
+from tallyward.plans.refresh import backfill, refresh_files, refresh_rows, replay_runs
 from tallyward.queries.inputs import Inputs, empty_warehouse
-from tallyward.runtime import materialize, scratch_path
+from tallyward.runtime import concurrently, materialize, scratch_path
 from tallyward.store.warehouse import Warehouse
 
+# Rows are on time until the end of this day of the following month.
+GRACE_DAYS = 5
+
 
 class DrillStop(Exception):
     """Ends a refresh halfway in a recovery drill."""
@@ -77,6 +82,31 @@ def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, phases)
 
 
+def overlapping_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    """A drill for a busy month end: every run in a backfilled store after three refreshes that started together.
+
+    One repeats the month before the newest. The others refresh the newest, from its on-time rows and from all of them.
+    """
+    inputs, warehouse, output_dir = Inputs(spark, folder), empty_warehouse(spark), scratch_path(spark, "published")
+    staged, reference = inputs.staged, inputs.reference
+    if earlier := inputs.periods[:-1]:
+        backfill(warehouse, staged, reference, last_period=earlier[-1], operator_name="backfill")
+    on_time = staged.where(f"datediff(date(landed_at), {period_end(PERIOD)}) <= {GRACE_DAYS}")
+    refreshes = [("repeat", staged, period) for period in earlier[-1:]]
+    for period in inputs.periods[-1:]:
+        refreshes += [("on_time", on_time, period), ("complete", staged, period)]
+
+    def refresh(label: str, rows: DataFrame, period: str) -> None:
+        start.wait()
+        refresh_rows(Warehouse(spark, warehouse.root), rows, reference, output_dir, [period], operator_name=label)
+
+    start = Barrier(len(refreshes) or 1)
+    concurrently(spark, *(partial(refresh, *arguments) for arguments in refreshes))
+    totals = warehouse.snapshots.read().groupBy("run_id").agg(F.expr("sum(actual_value) AS actual_total"))
+    runs = warehouse.ledger.runs().withColumnRenamed("operator_name", "run_label").join(totals, "run_id", "left")
+    return runs.select(PERIOD, "run_label", "run_id", "run_status", "is_current", *RUN_COUNTS, "actual_total").fillna(0)
+
+
 def _as_readers_see_it(warehouse: Warehouse, phase: str) -> DataFrame:
     records = warehouse.ledger.table.read()
     counted = {

@@ -11,7 +11,7 @@ from tallyward.plans.load import RunLoader
 from tallyward.plans.refresh import periods_by_run, replay_runs
 from tallyward.queries.inputs import CurrentRunInputs, Inputs, RunInputs, empty_warehouse
 from tallyward.runtime import concurrently, scratch_path
-from tallyward.sinks.period_files import write_periods
+from tallyward.sinks.published import PublishedFolder
 from tallyward.store.marts import create_view, run_extracts
 
 
@@ -152,5 +152,5 @@ def _exported(inputs: RunInputs) -> DataFrame:
     """Export the summary of each current run, and read back what the files hold."""
     output_dir = scratch_path(inputs.spark, "published")
     summary = publish.summary_section(runs.of_runs(inputs.saved_snapshots, inputs.current_runs))
-    write_periods(summary, publish.section_path(output_dir, "summary"), periods_of(summary))
+    PublishedFolder(inputs.spark, output_dir).publish([publish.section_output("summary", summary)], periods_of(summary))
     return publish.read_exported_summary(inputs.spark, output_dir)

@@ -26,6 +26,8 @@ SCHEMAS = {
         response_json string, created_at timestamp_ntz""",
     "draft_reviews": """review_id bigint, draft_id bigint, reviewer_name string, review_status string,
         review_notes string, reviewed_at timestamp_ntz""",
+    "model_replies": """run_id bigint, model_provider string, model_name string, response_json string,
+        call_error string, replied_at timestamp_ntz""",
 }
 
 

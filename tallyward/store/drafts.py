@@ -41,13 +41,13 @@ class DraftStore:
         """Store the usable responses as drafts that await review, and set the others aside.
 
         Responses may bring the ``prompt_payload_json`` that they answer, and an ``error_message``
-        where the model failed to answer.
+        where the model failed to answer. One without a ``model_name`` stands for a call that nobody answered.
         """
+        outcome = "CASE WHEN model_name IS NULL THEN 'unanswered' ELSE nvl2(error_message, 'model_failed', outcome) END"
         assessed = self.refused_responses.padded(materialize(assess_responses(spread(responses, "draft_id"), runs)))
+        assessed = assessed.withColumn("outcome", F.expr(outcome))
+        refused = assessed.where("outcome != 'stored'")
         drafts = self.drafts.padded(assessed.where("outcome = 'stored'").selectExpr("*", "0 AS review_count"))
-        refused = assessed.where("outcome != 'stored'").withColumn(
-            "outcome", F.expr("IF(error_message IS NULL, outcome, 'model_failed')")
-        )
         concurrently(
             self.spark,
             lambda: self.drafts.append_unseen(drafts, "draft_id"),

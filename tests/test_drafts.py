@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from tallyward.operators.drafts import assess_responses, with_refusals
-from tallyward.plans.drafting import TextModel, draft_commentary
+from tallyward.plans.drafting import TextModel, draft_commentary, draft_from_recording
 from tallyward.plans.publish import current_facts
 from tallyward.plans.refresh import backfill
 from tallyward.store.drafts import DraftStore
@@ -128,3 +128,22 @@ def test_a_failing_model_costs_only_its_own_draft(spark, tmp_path):
         ("2025-02", "model_failed", "TimeoutError: no answer"),
         ("2025-03", "invalid_response", None),
     ]
+
+
+def test_recorded_replies_are_stored_refused_failed_or_unanswered(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    backfill(warehouse, stage(spark, *(roster(f"2025-0{month}") for month in range(1, 7))), reference_data(spark))
+    recorded = {1: (SOUND, None), 2: ("Sorry.", None), 3: (None, None), 4: (None, "timed\nout"), 5: (SOUND, "")}
+    replies = [
+        {"run_id": run_id, "model_provider": "acme", "model_name": "scribe", "response_json": text, "call_error": error}
+        for run_id, (text, error) in (recorded | {99: (SOUND, None)}).items()
+    ]
+    outcomes = draft_from_recording(current_facts(warehouse), table(spark, "model_replies", replies), warehouse.drafts)
+    assert values(outcomes, "run_id", "outcome", "draft_text", "error_message") == [
+        (1, "stored", "Fine.", None),
+        (2, "invalid_response", None, None),
+        (3, "invalid_response", None, None),
+        (4, "model_failed", None, "timed\nout"),
+        (5, "model_failed", None, ""),
+        (6, "unanswered", None, None),
+    ]

@@ -8,7 +8,9 @@ from pyspark.errors import SparkRuntimeException
 
 from tallyward.sinks import evidence
 from tallyward.sinks.database import Database
-from tallyward.sinks.period_files import CSV_OPTIONS, read_csv, write_periods
+from tallyward.sinks.formats import csv_format, parquet_format
+from tallyward.sinks.parts import PART_BYTES, ROWS_PER_SLOT, Output, period_sizes
+from tallyward.sinks.published import PublishedFolder
 from tests.builders import frame, values, written_files
 
 ISSUE = """reporting_period string, row_identifier string, issue_type string, severity string, issue_message string,
@@ -21,53 +23,62 @@ def issues(spark, period, identifiers, message="m"):
     return frame(spark, ISSUE, [(period, identifier, "rule", "error", message, "open") for identifier in identifiers])
 
 
+def write_evidence(logged, root, rows_per_file=ROWS_PER_SLOT, part_bytes=PART_BYTES):
+    """The files of January's issue evidence, and its records as they read back."""
+    output = evidence.validation_evidence(logged, period_sizes(logged), rows_per_file)
+    edition = PublishedFolder(logged.sparkSession, str(root), part_bytes).publish([output], ["2025-01"])
+    return written_files(root, "2025-01", output.name), evidence.read_evidence(edition, output.name, rows_per_file)
+
+
 def test_awkward_text_reads_back_from_csv(spark, tmp_path):
     notes = ["a,b", 'say "hi"', '"', "two\nlines", "cr\rand\r\ncrlf", " padded ", 'back\\"slash\\', "#1", "Łódź 診"]
     rows = frame(spark, NOTE, [("2025-01", note) for note in notes * 2])
-    write_periods(rows, str(tmp_path), ["2025-01"], "csv", **CSV_OPTIONS)
-    assert values(read_csv(spark, str(tmp_path), rows.columns), "note") == sorted(notes * 2)
+    output = Output("notes", rows, csv_format(rows.schema))
+    edition = PublishedFolder(spark, str(tmp_path)).publish([output], ["2025-01"])
+    assert values(edition.read_csv("notes", rows.columns), "note") == sorted(notes * 2)
 
 
 def test_only_the_named_periods_are_replaced_even_by_nothing(spark, tmp_path):
-    periods = ["2025-01", "2025-02", "2025-03"]
-    write_periods(frame(spark, NOTE, [(period, "old") for period in periods]), str(tmp_path), periods)
-    write_periods(frame(spark, NOTE, [(period, "new") for period in periods[:2]]), str(tmp_path), periods[1:])
-    remaining = values(spark.read.parquet(str(tmp_path)), "reporting_period", "note")
+    def notes(text, filled):
+        rows = frame(spark, NOTE, [(period, text) for period in filled])
+        return [Output("notes", rows, parquet_format(rows.columns))]
+
+    periods, folder = ["2025-01", "2025-02", "2025-03"], PublishedFolder(spark, str(tmp_path))
+    folder.publish(notes("old", periods), periods)
+    folder.publish(notes("new", periods[:2]), periods[1:])
+    remaining = values(folder.current().read("notes", "parquet", NOTE), "reporting_period", "note")
     assert remaining == [("2025-01", "old"), ("2025-02", "new")]
-    assert spark.read.parquet(str(tmp_path / "period=2025-03")).columns == ["reporting_period", "note"]
+    assert spark.read.parquet(f"{folder.current().folders['2025-03']}/notes").columns == ["reporting_period", "note"]
 
 
 def test_evidence_is_sorted_as_text_and_quoted_only_where_needed(spark, tmp_path):
     logged = issues(spark, "2025-01", ["f:2", None, "f:10", "", "f:2"], 'a "b",\nc')
-    evidence.write_validation_evidence(logged, str(tmp_path), ["2025-01"])
+    files, read_back = write_evidence(logged, tmp_path)
     records = [f'2025-01,{identifier},rule,error,"a ""b"",\nc",open' for identifier in ("", "f:10", "f:2", "f:2", "")]
-    assert written_files(tmp_path, "2025-01") == [HEADER + "".join(f"{record}\n" for record in records).encode()]
-    read_back = evidence.read_evidence(spark, str(tmp_path))
+    assert files == [HEADER + "".join(f"{record}\n" for record in records).encode()]
     assert values(read_back, "record_num", "record_text") == list(enumerate(records, 1))
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_log_is_cut_into_the_same_files_every_time(spark, tmp_path):
-    def write(logged):
-        evidence.write_validation_evidence(logged, str(tmp_path), ["2025-01"], rows_per_file=100)
-        return written_files(tmp_path, "2025-01")
-
     identifiers = [f"f:{number}" for number in range(1_250)]
     records = [f"2025-01,{identifier},rule,error,m,open" for identifier in sorted(identifiers)]
     expected = [HEADER + "".join(f"{record}\n" for record in part).encode() for part in batched(records, 100)]
-    assert write(issues(spark, "2025-01", identifiers)) == expected
-    assert write(issues(spark, "2025-01", reversed(identifiers)).repartition(5)) == expected
-    read_back = evidence.read_evidence(spark, str(tmp_path), rows_per_file=100)
+    assert write_evidence(issues(spark, "2025-01", identifiers), tmp_path, 100)[0] == expected
+    files, read_back = write_evidence(issues(spark, "2025-01", reversed(identifiers)).repartition(5), tmp_path, 100)
+    assert files == expected
+    assert values(read_back, "record_num", "record_text") == list(enumerate(records, 1))
+    files, read_back = write_evidence(issues(spark, "2025-01", identifiers), tmp_path, 100, part_bytes=1_000)
+    assert [line for file in files for line in file.decode().splitlines()[1:]] == records and len(files) > 40
     assert values(read_back, "record_num", "record_text") == list(enumerate(records, 1))
-    assert write(issues(spark, "2025-01", [])) == [HEADER]
+    assert write_evidence(issues(spark, "2025-01", []), tmp_path, 100)[0] == [HEADER]
 
 
 def test_over_a_thousand_files_of_one_period_keep_their_order(spark, tmp_path):
     identifiers = [f"f:{number:04}" for number in range(1_010)]
-    evidence.write_validation_evidence(issues(spark, "2025-01", identifiers), str(tmp_path), ["2025-01"], 1)
-    names = sorted(path.name for path in tmp_path.glob("*/part-*"))
+    _, read_back = write_evidence(issues(spark, "2025-01", identifiers), tmp_path, 1)
+    names = sorted(path.name for path in tmp_path.glob("versions/*/*/*.csv/*"))
     assert names == [f"part-{number:08}.csv" for number in range(1_010)]
-    read_back = evidence.read_evidence(spark, str(tmp_path), rows_per_file=1)
     assert values(read_back, "record_num", "split(record_text, ',')[1]") == list(enumerate(identifiers, 1))
 
 
