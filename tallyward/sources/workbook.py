@@ -1,23 +1,35 @@
-"""Decode the first sheet of one XLSX workbook inside a task. Spark has no source for the format."""
+"""Decode XLSX workbooks, each inside one task. Spark has no source for the format."""
 
 import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import batched
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallyward.keys import PERIOD
+from tallyward.runtime import map_batches
 from tallyward.sources.csv_file import Record
 
 # The ids of the number formats that ECMA-376 predefines as dates or times.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2}|FFF[EF])_")
 _LAST_SHEET_ROW, _LAST_SHEET_COLUMN = 1_048_576, 16_384
 _DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ArithmeticError, RuntimeError, OSError)
+_SHEET_ROW = pa.schema(
+    {PERIOD: pa.string(), "path": pa.string(), "sheet": pa.string(), "block": pa.int32(), "row_num": pa.int32()}
+    | {"texts": pa.list_(pa.string()), "numbers": pa.list_(pa.float64())}
+)
+_ROWS_PER_BATCH = 4_096
 
 
 def workbook_records(content: bytes) -> Iterator[Record]:
@@ -26,7 +38,8 @@ def workbook_records(content: bytes) -> Iterator[Record]:
     Raises ``ValueError`` if the content is no intact workbook.
     """
     try:
-        rows = _Workbook(content).filled_rows()
+        book = _Workbook(content)
+        rows = book.filled_rows(book.tabs[0], book.filled_text)
         previous, header = next(rows, (0, {}))
         if previous != 1:
             return
@@ -42,35 +55,71 @@ def workbook_records(content: bytes) -> Iterator[Record]:
         raise ValueError(f"not an intact workbook: {error}") from error
 
 
+def read_sheet_rows(workbooks: DataFrame) -> DataFrame:
+    """The filled rows of all sheets of ``workbooks``, which have a period, a ``path`` and their ``content``.
+
+    Empty rows divide a sheet into blocks, and blocks and their rows count from 0. A cell's value is in ``numbers``
+    if it is numeric and else in ``texts``, at the index of its column.
+    """
+    return map_batches(workbooks.select(PERIOD, "path", "content"), _read_sheets, from_arrow_schema(_SHEET_ROW))
+
+
+def _read_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        for rows in batched(_Workbook(file.pop("content")).typed_rows(), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([file | row for row in rows], _SHEET_ROW)
+
+
 class _Workbook:
     def __init__(self, content: bytes) -> None:
         self.archive = ZipFile(io.BytesIO(content))
         book = self._xml("xl/workbook.xml")
         self.namespace = book.tag.removesuffix("workbook")
-        parts = {}
+        self.parts = parts = {}
         for link in self._xml("xl/_rels/workbook.xml.rels"):
             path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
             parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = path
-        first_tab = book.findall("{*}sheets/{*}sheet")[0]
-        self.sheet = [parts[value] for name, value in first_tab.items() if name.endswith("}id")][0]
+        self.tabs = book.findall("{*}sheets/{*}sheet")
         shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
         self.strings = [self._rich_text(entry) for entry in shared]
         self.date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
         counts_from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.findall("{*}workbookPr"))
         self.epoch = datetime(1904, 1, 1) if counts_from_1904 else datetime(1899, 12, 30)
 
-    def filled_rows(self) -> Iterator[tuple[int, dict[int, str]]]:
-        """The number of each row that holds a value, with its texts by column index."""
-        number = 0
-        for row in self._elements(self.sheet, "row"):
+    def filled_rows(self, tab: Element, read: Callable[[Element], object]) -> Iterator[tuple[int, dict]]:
+        """The number of each row of a sheet in which ``read`` finds a value, with its values by column index."""
+        number, sheet = 0, [self.parts[value] for name, value in tab.items() if name.endswith("}id")][0]
+        for row in self._elements(sheet, "row"):
             number, column, cells = int(row.get("r", number + 1)), -1, {}
             for cell in row:
                 column = _column_index(address) if (address := cell.get("r")) else column + 1
-                if text := self._cell_text(cell):
-                    cells[column] = text
+                if (value := read(cell)) is not None:
+                    cells[column] = value
             if cells:
                 yield number, cells
 
+    def typed_rows(self) -> Iterator[dict]:
+        for tab in self.tabs:
+            block, first, previous = -1, 0, -1
+            for number, cells in self.filled_rows(tab, self._typed_value):
+                if number > previous + 1:
+                    block, first = block + 1, number
+                previous, values = number, [cells.get(column) for column in range(max(cells) + 1)]
+                yield {
+                    "sheet": tab.get("name"),
+                    "block": block,
+                    "row_num": number - first,
+                    "texts": [value if isinstance(value, str) else None for value in values],
+                    "numbers": [value if isinstance(value, float) else None for value in values],
+                }
+
+    def filled_text(self, cell: Element) -> str | None:
+        return self._cell_text(cell) or None
+
+    def _typed_value(self, cell: Element) -> str | float | None:
+        number = cell.findtext(self.namespace + "v") if cell.get("t", "n") == "n" else None
+        return float(number) if number else self._cell_text(cell)
+
     def _cell_text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
