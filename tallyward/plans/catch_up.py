@@ -32,20 +32,27 @@ def assess_periods(warehouse: Warehouse, staged: DataFrame, settings: Settings =
     """For each period with roster rows: its ``old_run_id``, the ``unseen_rows`` that landed since, and a ``reason``.
 
     A month can be outdated without late rows of its own, since its prior values and forecasts are frozen with its run.
+    Events are built only for months with unseen rows or a blocked run. For all others the stored values still hold.
     """
     periods = event_periods(staged)
     # One row per period.
     current = F.broadcast(warehouse.ledger.current().selectExpr(PERIOD, "run_id AS old_run_id", "run_started_at"))
-    arrivals = (
+    arrivals = materialize(
         staged.where(is_in(PERIOD, periods))
         .join(current, PERIOD, "left")
         .groupBy(PERIOD, "old_run_id")
         .agg(F.expr("count_if(old_run_id IS NULL OR landed_at > run_started_at) AS unseen_rows"))
     )
-    snapshots = materialize(kpi_snapshots(build_events(without_descriptions(staged), settings)))
+    is_blocked = is_in("old_run_id", warehouse.blocked_run_ids())
+    changed = periods_of(arrivals.where(f"unseen_rows > 0 OR {is_blocked}"))
+    stored = warehouse.current(warehouse.snapshots)
+    snapshots = stored.where(is_in(PERIOD, set(periods) - set(changed))).select(PERIOD, *SERIES, "actual_value")
+    if changed:
+        events = build_events(without_descriptions(staged.where(is_in(PERIOD, changed))), settings)
+        snapshots = materialize(snapshots.union(kpi_snapshots(events).select(*snapshots.columns)))
     fresh = _frozen_figures(with_variance(snapshots), rolling_forecasts(snapshots, periods, settings))
     stale = (
-        fresh.union(_frozen_figures(warehouse.current(warehouse.snapshots), warehouse.current(warehouse.forecasts)))
+        fresh.union(_frozen_figures(stored, warehouse.current(warehouse.forecasts)))
         .groupBy(PERIOD, *SERIES, "figure")
         .agg(F.expr(f"count(value) = 1 OR max(value) - min(value) > {TOLERANCE} AS differs"))
         .groupBy(PERIOD)
@@ -54,6 +61,7 @@ def assess_periods(warehouse: Warehouse, staged: DataFrame, settings: Settings =
     reason = f"""CASE
         WHEN old_run_id IS NULL THEN 'never_refreshed'
         WHEN unseen_rows > 0 THEN 'late_rows'
+        WHEN {is_blocked} THEN 'blocked'
         WHEN is_stale THEN 'stale_history'
         ELSE '{UP_TO_DATE}'
     END"""

@@ -7,6 +7,7 @@ from hashlib import sha256
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from tallyward.operators import controls
 from tallyward.operators.events import build_events
@@ -17,7 +18,7 @@ from tallyward.plans.refresh import refresh_files, replay_runs
 from tallyward.plans.review import OperatingReview
 from tallyward.plans.sql_model import publish_model
 from tallyward.sinks.database import Database
-from tallyward.sinks.period_files import swapped_in
+from tallyward.sinks.formats import Format
 from tallyward.sources.drops import read_drop_folders
 from tallyward.store.marts import run_extracts
 from tallyward.store.spells import SpellHistory
@@ -38,7 +39,8 @@ def contents(folder):
 def refreshed(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("refreshed")
     run = refresh(spark, root, b"NPI,Market\n1,North\n")
-    assert sorted(run.output_paths) == sorted(map(str, root.glob("published/**/period=*")))
+    filled = {f"file:{path.parent}" for path in root.glob("published/**/part-*") if path.suffix != ".json"}
+    assert sorted(run.output_paths) == sorted(filled) and len(filled) == 15
     return root
 
 
@@ -57,25 +59,15 @@ def test_a_failed_publication_fails_the_run_and_leaves_the_earlier_files_whole(s
         raise OSError("disk full")
 
     before = contents(site / "published")
-    monkeypatch.setattr(publish, "write_text", fail)
-    with pytest.raises(OSError, match="disk full"):
+    monkeypatch.setattr(publish, "text_format", lambda column: Format("txt", column, fail))
+    with pytest.raises(PythonException, match="disk full"):
         refresh(spark, site, b"NPI,Market\n2,South\n")
     assert values(warehouse.ledger.runs(), "run_id", "run_status", "is_current", "notes") == [
         (1, "success", True, None),
         (2, "failed", False, "OSError: disk full"),
     ]
-    assert contents(site / "published") == before
-
-
-def test_files_already_in_place_are_taken_back_if_the_run_cannot_be_recorded(spark, tmp_path):
-    for folder in ("live/a", "staging/a", "staging/b"):
-        (tmp_path / folder).mkdir(parents=True)
-        (tmp_path / folder / "part").write_text(folder)
-    before, staged = contents(tmp_path), {f"{tmp_path}/staging/{name}": name for name in "ab"}
-    with pytest.raises(OSError, match="no ledger"), swapped_in(spark, staged, f"{tmp_path}/live", f"{tmp_path}/old"):
-        assert contents(tmp_path / "live") == {"a/part": b"staging/a", "b/part": b"staging/b"}
-        raise OSError("no ledger")
-    assert contents(tmp_path) == before
+    after = contents(site / "published")
+    assert before.items() <= after.items() and all(name.startswith("versions/") for name in after.keys() - before)
 
 
 def test_a_handover_lists_its_files_and_a_repeat_has_the_same_names_and_evidence(tmp_path, warehouse):
@@ -88,13 +80,13 @@ def test_a_handover_lists_its_files_and_a_repeat_has_the_same_names_and_evidence
         *[("fact_provider_ops_event.csv", 1), ("fact_validation_issue.csv", 2)],
         ("report_pack", 9 + 18 + 18 + 0 + 8 + 2),
     ]
-    hashes = {name: sha256(data).hexdigest() for name, data in contents(folder).items() if "/part-" in name}
+    hashes = {name: sha256(data).hexdigest() for name, data in contents(folder).items() if ".json" not in name}
     listed = {name: digest for output in second for name, digest in zip(output.files, output.file_hashes)}
     assert listed == {name: digest for name, digest in hashes.items() if name.startswith("2025-01/")}
     assert first[:4] == second[:4] and [output.files for output in first] == [output.files for output in second]
 
 
-def test_catching_up_refreshes_only_outdated_months_and_only_once(spark, tmp_path):
+def test_catching_up_refreshes_only_outdated_months_and_only_once(spark, tmp_path, monkeypatch):
     on_time = [roster("2024-12"), roster("2025-01"), roster("2025-02")]
     everything = stage(spark, *on_time, roster(market_name="South", landed_at=datetime(2025, 6, 1)), roster("2025-03"))
     started = {"run_status": "success", "run_started_at": datetime(2025, 3, 5)}
@@ -109,6 +101,7 @@ def test_catching_up_refreshes_only_outdated_months_and_only_once(spark, tmp_pat
         ("2025-02", 3, 0, "stale_history"),
         ("2025-03", None, 1, "never_refreshed"),
     ]
+    monkeypatch.setattr("tallyward.plans.catch_up.build_events", None)
     assert values(catch_up(warehouse, everything, reference_data(spark)), "reason") == ["up_to_date"] * 4
     assert values(warehouse.ledger.current(), "run_id") == [1, 4, 5, 6]
 
