@@ -15,6 +15,9 @@ SNAPSHOT_NOTES = sentence(
     "Computed for {reporting_period} cut `{cut}`.",
     cut="IF(cut_type = 'overall', 'overall', concat(cut_type, '::', cut_name))",
 )
+NPI_HOLDER = ("provider_npi", PERIOD, *CUT)
+
+_DISTINCT_NPIS = "unique_npi_rate"
 
 
 def by_cut(events: DataFrame) -> DataFrame:
@@ -45,21 +48,39 @@ def _snapshot(kpi: Kpi) -> Sql:
     )
 
 
-def kpi_shares(events: DataFrame, part: str) -> DataFrame:
-    """What each ``part`` of a period's events adds to the ``amount`` and ``weight`` of each KPI. Parts share no NPI."""
+def npi_references(events: DataFrame) -> DataFrame:
+    """Events under the cuts in which an NPI can have several. A market has one event per NPI, so it is left out."""
+    return by_cut(events).where("cut_type != 'market' AND provider_npi IS NOT NULL")
+
 
-    def share(kpi: Kpi) -> Sql:
+def kpi_changes(changes: DataFrame, reference_counts: DataFrame) -> DataFrame:
+    """What events that come (``sign`` 1) or go (-1) add to the ``amount`` and ``weight`` behind each KPI.
+
+    ``reference_counts`` has the number of ``npi_references`` that each touched ``NPI_HOLDER`` has afterwards.
+    A distinct count moves only where that number leaves or reaches zero.
+    """
+
+    def change(kpi: Kpi) -> Sql:
         amount, weight = kpi.measure, "count(*)" if kpi.is_rate else "NULL"
         if kpi.averaged:
             amount, weight = f"sum({kpi.averaged})", f"count({kpi.averaged})"
-        return record(kpi_code=f"'{kpi.code}'", amount=f"double({amount})", weight=f"double({weight})")
-
-    return by_cut(events).groupBy(PERIOD, part, *CUT).agg(F.expr(rows_of(map(share, KPIS))))
+        if kpi.code == _DISTINCT_NPIS:
+            amount = "count(IF(cut_type = 'market', provider_npi, NULL))"
+        return record(kpi_code=f"'{kpi.code}'", amount=f"double(sign * {amount})", weight=f"double(sign * {weight})")
+
+    summed = by_cut(changes).groupBy(PERIOD, *CUT, "sign").agg(F.expr(rows_of(map(change, KPIS)))).drop("sign")
+    crossings = (
+        npi_references(changes)
+        .selectExpr(*NPI_HOLDER, "bigint(sign) AS moved", "0L AS after")
+        .union(reference_counts.selectExpr(*NPI_HOLDER, "0L", "reference_count"))
+        .groupBy(*NPI_HOLDER)
+        .agg(F.expr("double(int(sum(after) > 0) - int(sum(after - moved) > 0)) AS amount"))
+    )
+    return summed.union(crossings.selectExpr(PERIOD, *CUT, f"'{_DISTINCT_NPIS}'", "amount", "0D"))
 
 
-def snapshots_from_shares(shares: DataFrame) -> DataFrame:
-    """The ``kpi_snapshots`` that all ``kpi_shares`` of a period add up to."""
-    totals = shares.groupBy(PERIOD, *SERIES).agg(F.expr("sum(amount) AS amount"), F.expr("sum(weight) AS weight"))
+def snapshots_from_sums(totals: DataFrame) -> DataFrame:
+    """The ``kpi_snapshots`` that follow from the total of all ``kpi_changes`` of each period and series."""
     actual, is_rate = "IF(weight IS NULL, amount, coalesce(try_divide(amount, weight), 0))", kpi_attribute("is_rate")
     return totals.selectExpr(
         PERIOD,

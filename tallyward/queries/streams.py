@@ -9,9 +9,10 @@ from tallyward.runtime import scratch_path
 from tallyward.sources.tables import read_feeds, read_reference_data, read_table
 from tallyward.store.drafts import REVIEW_SUMMARY
 from tallyward.streaming.arrivals import ArrivalMonitor
-from tallyward.streaming.events import EventUpsert, KpiMaintenance
+from tallyward.streaming.events import EventUpsert
 from tallyward.streaming.files import FileIngest
 from tallyward.streaming.job import StreamJob
+from tallyward.streaming.kpis import KpiMaintenance
 from tallyward.streaming.replay import replay
 from tallyward.streaming.reviews import ReviewStream
 from tallyward.streaming.validation import RowValidation

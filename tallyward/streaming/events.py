@@ -1,26 +1,16 @@
-"""Keep events and KPIs current while the rows of the three feeds arrive in any order."""
-
-from dataclasses import replace
+"""Keep events current while the rows of the three feeds arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
 from tallyward.keys import ITEM, PERIOD
-from tallyward.operators.dimensions import keyed_snapshots
 from tallyward.operators.events import best_candidates, candidates, merge_winners, with_flags
-from tallyward.operators.kpis import kpi_shares, snapshots_from_shares
-from tallyward.operators.series import with_variance
-from tallyward.runtime import cached
 from tallyward.store import schemas
-from tallyward.store.table import CompactedTable, Table
+from tallyward.store.table import CompactedTable
 from tallyward.streaming.job import StreamJob, in_batch
 
 _KEY = (*ITEM, PERIOD)
 _EVENTS = f"{schemas.EVENT_STATE}, batch_id bigint, generation int"
-_SERIES = f"{PERIOD} string, cut_type string, cut_name string, kpi_code string"
-_SHARES = f"{_SERIES}, amount double, weight double, bucket int"
-_TOTALS = f"{_SERIES}, snapshot_date date, actual_value double, numerator_value double, denominator_value double"
 
 
 class EventUpsert(StreamJob):
@@ -40,44 +30,13 @@ class EventUpsert(StreamJob):
         )
 
     def events(self) -> DataFrame:
-        return self._events.current(without=["batch_id", "generation", "bucket"])
+        return self._events.current(without=["batch_id", "generation"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return best_candidates(candidates(stream))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.upsert(in_batch(with_flags(merge_winners(batch), self.settings), batch_id))
-
-
-class KpiMaintenance(EventUpsert):
-    """Also restates the KPIs of the periods that a batch touches, and the variances of the periods after them.
-
-    A month's events lie in ``buckets`` by NPI, and each bucket's share of every KPI is kept. A batch
-    aggregates only its own buckets again and adds up the shares. Distinct counts thus stay exact, and a
-    cut that loses its last event disappears. The number of buckets must stay the same under one ``root``.
-    Shares, totals and snapshots hold one version of each month, so a batch costs no more for those before it.
-    """
+        self._keep(in_batch(with_flags(merge_winners(batch), self.settings), batch_id), batch_id)
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS, buckets: int = 8) -> None:
-        super().__init__(spark, root, settings)
-        self._bucket = F.expr(f"int(pmod(xxhash64(provider_npi), {buckets}))")
-        by_bucket = [*self._events.partition_by, "bucket"]
-        self._events = replace(self._events, ddl=f"{_EVENTS}, bucket int", partition_by=by_bucket)
-        self._shares = Table(spark, f"{root}/kpi_shares", _SHARES, [PERIOD, "bucket"])
-        self._totals = Table(spark, f"{root}/kpi_totals", _TOTALS, [PERIOD])
-        self._snapshots = Table(spark, f"{root}/snapshots", schemas.SNAPSHOT, [PERIOD])
-
-    def snapshots(self) -> DataFrame:
-        return self._snapshots.read()
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(with_flags(merge_winners(batch), self.settings).withColumn("bucket", self._bucket)) as touched:
-            self._events.upsert(in_batch(touched, batch_id))
-            periods, buckets = touched.agg(F.sort_array(F.collect_set(PERIOD)), F.collect_set("bucket")).first()
-        if not periods:
-            return
-        events = self._events.current(["provider_name", "specialty_name"], reporting_period=periods, bucket=buckets)
-        self._shares.replace_partitions(kpi_shares(events, "bucket"))
-        self._totals.replace_partitions(snapshots_from_shares(self._shares.read(reporting_period=periods)))
-        affected = with_variance(self._totals.read()).where(F.col(PERIOD) >= periods[0])
-        self._snapshots.replace_partitions(keyed_snapshots(affected))
+    def _keep(self, events: DataFrame, batch_id: int) -> None:
+        self._events.upsert(events)

@@ -1,12 +1,16 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.config import DEFAULTS, Settings
+from tallyward.runtime import locate, move, path_exists, scratch_folder
+from tallyward.store.table import Table
 
 
 class StreamJob(ABC):
@@ -43,6 +47,64 @@ class StreamJob(ABC):
         )
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """The rows that one streaming job hands to the next. A batch appears whole, and once however often it is added."""
+
+    spark: SparkSession
+    path: str
+    ddl: str
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """A repeated batch is still computed, because that is what saves the state behind it."""
+        with scratch_folder(self.spark, "_unlogged", self.path) as scratch:
+            Table(self.spark, f"{scratch}/rows", self.ddl).append(rows)
+            if not path_exists(self.spark, logged := f"{self.path}/batch-{batch_id:012}"):
+                move(self.spark, f"{scratch}/rows", logged)
+
+    def stream(self) -> DataFrame:
+        file_system, location = locate(self.spark, self.path)
+        file_system.mkdirs(location)
+        return self.spark.readStream.schema(self.ddl).parquet(self.path, recursiveFileLookup=True)
+
+
+class QueryChain:
+    """A streaming query and the ``later`` jobs, each of which reads the log that the one before it writes.
+
+    With a ``trigger`` they all keep running. Without one, each catches up before the next starts.
+    """
+
+    def __init__(
+        self, first: StreamingQuery, later: Sequence[tuple[StreamJob, BatchLog]], trigger: Mapping[str, Any]
+    ) -> None:
+        self.queries = [first]
+        try:
+            for job, log in later:
+                if "processingTime" not in trigger:
+                    self.queries[-1].awaitTermination()
+                self.queries.append(job.start(log.stream(), **trigger))
+        except BaseException:
+            self.stop()
+            raise
+
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait for the last query to end. If any fails, the others are stopped and its error is raised."""
+        try:
+            while not self.queries[-1].awaitTermination(1):
+                for failure in filter(None, (query.exception() for query in self.queries)):
+                    raise failure
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     """``rows`` marked with the batch that wrote them."""
     return rows.selectExpr("*", f"{batch_id}L AS batch_id")

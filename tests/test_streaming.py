@@ -6,15 +6,19 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyward.operators.kpis import kpi_shares
+from tallyward.operators.events import build_events
+from tallyward.operators.kpis import kpi_snapshots
+from tallyward.operators.series import with_variance
 from tallyward.operators.staging import stage_feeds
 from tallyward.sources.drops import read_drop_folders
 from tallyward.store.table import CompactedTable, Table
 from tallyward.streaming.arrivals import ArrivalMonitor
-from tallyward.streaming.events import EventUpsert, KpiMaintenance
-from tallyward.streaming.files import FileIngest
+from tallyward.streaming.events import EventUpsert
+from tallyward.streaming.files import DropIngest, FileIngest
+from tallyward.streaming.kpis import KpiMaintenance
 from tallyward.streaming.validation import RowValidation
 from tests.builders import feed_tables, onboarding, reference_data, roster, values
+from tests.comparison import assert_same_rows
 
 
 def catch_up(job, stream, crash=False):
@@ -62,6 +66,28 @@ def test_dropped_files_are_staged_once(spark, tmp_path):
     assert values(job.manifest.read(), "file_state") == ["loaded", "loaded", "unreadable"]
 
 
+def test_a_watched_folder_accounts_for_empty_and_hidden_files_too(spark, tmp_path):
+    def drop(period, name, content):
+        (tmp_path / "drops" / period).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "drops" / period / name).write_bytes(content)
+
+    job = DropIngest(spark, str(tmp_path / "job"), str(tmp_path / "drops"), ["2025-01", "2025-02"])
+    drop("2025-01", "provider_roster_a.csv", b"")
+    drop("2025-01", ".lock", b"x")
+    drop("2024-12", "provider_roster_unwatched.csv", b"NPI\n9\n")
+    catch_up(job, job.ticks(), crash=True)
+    drop("2025-01", "provider_roster_a.csv", b"NPI\n1\n")
+    drop("2025-02", "provider_roster_a.csv", b"NPI\n2\n")
+    catch_up(job, job.ticks(), crash=True)
+    catch_up(job, job.ticks())
+    assert values(job.staged.read(), "provider_npi") == ["1", "2"]
+    assert values(job.manifest.read(), "source_file_name", "file_state") == [
+        (".lock", "ignored"),
+        ("provider_roster_a.csv", "ignored"),
+        *[("provider_roster_a.csv", "loaded")] * 2,
+    ]
+
+
 def test_a_lone_row_is_logged_once_when_its_duplicates_arrive(spark, tmp_path, deliver):
     job = RowValidation(spark, str(tmp_path / "job"), reference_data(spark))
     deliver(job, "b", roster(market_name=None), roster())
@@ -110,18 +136,52 @@ def test_a_late_row_reads_nothing_stored_and_writes_only_its_own_results(spark,
     assert written == {"events": 101, "issues": 103}
 
 
-def test_a_late_row_restates_kpis_from_its_own_bucket_alone(spark, tmp_path, deliver, monkeypatch):
-    def counted_shares(events, part):
-        aggregated.append(events.count())
-        return kpi_shares(events, part)
+def test_a_thousand_late_rows_touch_only_their_own_items(spark, tmp_path, monkeypatch):
+    def land(name, rows):
+        roster_rows = feed_tables(spark, [row | {"source_file_name": name} for row in rows])["provider_roster"]
+        roster_rows.coalesce(1).write.mode("append").parquet(landing)
+
+    def item(number, **cells):
+        return roster(f"2025-0{1 + number % 2}", provider_npi=str(number // 6), market_name=f"M{number % 3}", **cells)
+
+    job, landing = KpiMaintenance(spark, str(tmp_path / "job")), str(tmp_path / "landing")
+    land("a", [item(number) for number in range(20_000)])
+    monkeypatch.setattr(CompactedTable, "read", None)
+    stream = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
+    chain = job.start(stage_feeds({"provider_roster": stream}), processingTime="0 seconds")
+    try:
+        chain.processAllAvailable()
+        moved = [item(number, team_code="T2", workflow_status="pending") for number in range(0, 1_600, 2)]
+        land("b", moved + [item(number) for number in range(19_900, 20_100)])
+        chain.processAllAvailable()
+    finally:
+        chain.stop()
+
+    batches = [[batch for batch in query.recentProgress if batch.numInputRows][-1] for query in chain.queries]
+    # 800 items change, which takes two signed rows each, 100 are new and 100 count as before.
+    # The last query reads those rows once for the sums and once for the reference counts.
+    assert [batch.numInputRows for batch in batches] == [1_000, 1_000, 2 * 1_700]
+    assert all(batch.stateOperators[0].numRowsUpdated <= 1_000 for batch in batches)
+    expected = with_variance(kpi_snapshots(build_events(stage_feeds({"provider_roster": spark.read.parquet(landing)}))))
+    assert_same_rows(job.snapshots().select(*expected.columns).toArrow(), expected.toArrow())
+
+
+@pytest.mark.parametrize("step", ["retractions", "totals"])
+def test_an_npi_counts_until_its_last_event_leaves_although_batches_repeat(spark, tmp_path, deliver, monkeypatch, step):
+    def process_then_fail(batch, batch_id):
+        process(batch, batch_id)
+        raise OSError("lost the cluster")
 
-    job, aggregated = KpiMaintenance(spark, str(tmp_path / "job"), buckets=10), []
-    monkeypatch.setattr("tallyward.streaming.events.kpi_shares", counted_shares)
-    deliver(job, "a", *(roster(provider_npi=str(number)) for number in range(199)))
-    deliver(job, "late", roster(provider_npi="7", market_name="South"))
-    assert aggregated[0] == 199 and aggregated[1] < 40
-    unique_npis = job.snapshots().where("cut_type = 'overall' AND kpi_code = 'unique_npi_rate'")
-    assert values(unique_npis, "numerator_value", "denominator_value") == [(199, 200)]
+    job = KpiMaintenance(spark, str(tmp_path / "job"))
+    deliver(job, "a", roster(), roster(market_name="South"), roster(provider_npi="2"), roster(provider_npi=None))
+    process = getattr(job, step).process
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost the cluster"):
+        patched.setattr(getattr(job, step), "process", process_then_fail)
+        deliver(job, "b", roster(team_code="T2"), roster(provider_npi="2", team_code="T2"))
+    deliver(job, "nothing")
+    unique = job.snapshots().where("cut_type != 'market' AND kpi_code = 'unique_npi_rate'")
+    counted = values(unique, "cut_name", "numerator_value", "denominator_value")
+    assert counted == [("All", 2, 4), ("T1", 1, 2), ("T2", 2, 2)]
 
 
 @pytest.fixture
