@@ -18,27 +18,32 @@ from tallyward.operators.drafts import VERDICTS
 from tallyward.operators.runs import FAILED, successful_runs
 from tallyward.operators.staging import stage_feeds
 from tallyward.plans import drafting, intake, publish, refresh
+from tallyward.plans.audit_workbook import publish_workbooks
 from tallyward.plans.catch_up import catch_up
-from tallyward.plans.handover import hand_over
+from tallyward.plans.handover import HandoverFolder, hand_over
 from tallyward.plans.review import PAGES, OperatingReview
 from tallyward.plans.sql_model import publish_model
+from tallyward.plans.verification import verify_store
 from tallyward.queries.directory import all_reports
 from tallyward.rules import RULES
-from tallyward.runtime import build_session
+from tallyward.runtime import build_session, materialize
 from tallyward.sinks.database import Database
+from tallyward.sinks.published import PublishedFolder
 from tallyward.sources.drops import plan_refresh, read_drop_folders
 from tallyward.sources.tables import read_feeds, read_reference_data, read_table
-from tallyward.store.warehouse import Warehouse
+from tallyward.storage import tasks_reach
+from tallyward.store.warehouse import BLOCKED, Warehouse
 from tallyward.streaming.arrivals import ArrivalMonitor
-from tallyward.streaming.events import EventUpsert, KpiMaintenance
-from tallyward.streaming.files import FileIngest
+from tallyward.streaming.events import EventUpsert
+from tallyward.streaming.files import DropIngest, FileIngest
 from tallyward.streaming.job import StreamJob
+from tallyward.streaming.kpis import KpiMaintenance
 from tallyward.streaming.reviews import ReviewStream
 from tallyward.streaming.validation import RowValidation
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a refresh recorded a failed run."""
+    """Run one command. The exit status is 1 if a refresh recorded a failed run or a verification found damage."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -53,13 +58,13 @@ def show_config(spark: SparkSession, args: Namespace) -> None:
 
 def plan(spark: SparkSession, args: Namespace) -> None:
     """List the files found for each period and feed, and what is missing."""
-    _emit(plan_refresh(read_drop_folders(spark, args.drops), args.periods, args.settings), args)
+    _emit(plan_refresh(read_drop_folders(spark, args.drops, args.periods), args.periods, args.settings), args)
 
 
 def precheck(spark: SparkSession, args: Namespace) -> None:
     """Log the issues of dropped files without refreshing. Reference data is optional."""
     reference = read_reference_data(spark, args.reference) if args.reference else None
-    files = read_drop_folders(spark, args.drops)
+    files = read_drop_folders(spark, args.drops, args.periods)
     _emit(intake.precheck_files(files, args.report, args.periods, reference, args.settings), args)
 
 
@@ -68,7 +73,7 @@ def refresh_drops(spark: SparkSession, args: Namespace) -> int:
     warehouse = Warehouse(spark, args.store)
     runs = refresh.refresh_files(
         warehouse,
-        read_drop_folders(spark, args.drops),
+        read_drop_folders(spark, args.drops, args.periods),
         read_reference_data(spark, args.tables),
         args.published,
         args.periods,
@@ -111,7 +116,12 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stage the files that were dropped since the last call."""
-    _follow(FileIngest(spark, args.root, args.settings), read_drop_folders(spark, args.drops, streaming=True), args)
+    if tasks_reach(spark, args.drops):
+        job = DropIngest(spark, args.root, args.drops, args.periods, args.settings)
+        _follow(job, job.ticks(), args)
+    else:
+        files = read_drop_folders(spark, args.drops, args.periods, streaming=True)
+        _follow(FileIngest(spark, args.root, args.settings), files, args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +129,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     jobs = {
         "issues": lambda: RowValidation(spark, args.root, read_reference_data(spark, args.tables), args.settings),
         "events": lambda: EventUpsert(spark, args.root, args.settings),
-        "kpis": lambda: KpiMaintenance(spark, args.root, args.settings, args.buckets),
+        "kpis": lambda: KpiMaintenance(spark, args.root, args.settings),
         "arrivals": lambda: ArrivalMonitor(spark, args.root),
     }
     _follow(jobs[args.job](), stage_feeds(read_feeds(spark, args.tables, streaming=True), args.settings), args)
@@ -133,7 +143,33 @@ def stream_reviews(spark: SparkSession, args: Namespace) -> None:
 def publish_files(spark: SparkSession, args: Namespace) -> None:
     """Write the exports, evidence, commentary and report pack of current runs again."""
     facts = publish.current_facts(Warehouse(spark, args.store), args.periods)
-    print(*publish.publish(facts, args.published), sep="\n")
+    print(*publish.publish(facts, PublishedFolder(spark, args.published)).folders.values(), sep="\n")
+
+
+def workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Write the audit report of current runs as XLSX workbooks, and list them."""
+    facts = publish.current_facts(Warehouse(spark, args.store), args.periods)
+    _emit(publish_workbooks(facts, PublishedFolder(spark, f"{args.published}/workbooks")).select(PERIOD, "path"), args)
+
+
+def list_files(spark: SparkSession, args: Namespace) -> None:
+    """List the current files of a published folder with their record counts and hashes."""
+    _emit(HandoverFolder(spark, args.published).current(args.periods).files(), args)
+
+
+def verify_files(spark: SparkSession, args: Namespace) -> int:
+    """List the current files of a published folder that were lost or altered since they were written."""
+    damaged = materialize(HandoverFolder(spark, args.published).current(args.periods).damaged_files())
+    _emit(damaged, args)
+    return int(not damaged.isEmpty())
+
+
+def verify(spark: SparkSession, args: Namespace) -> int:
+    """Check that the stored facts of one run or all still follow from their rows, and block those that do not."""
+    run_ids, reference = None if args.run_id is None else [args.run_id], read_reference_data(spark, args.tables)
+    verdicts = verify_store(Warehouse(spark, args.store), reference, run_ids, args.settings)
+    _emit(verdicts, args)
+    return int(not verdicts.where(is_in("trust_status", [BLOCKED])).isEmpty())
 
 
 def hand_over_months(spark: SparkSession, args: Namespace) -> None:
@@ -179,7 +215,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _draft(warehouse: Warehouse, runs: DataFrame, args: Namespace) -> DataFrame:
-    facts = publish.facts_of(warehouse, runs)
+    facts = publish.facts_of(warehouse, warehouse.usable(runs))
     outcomes = drafting.draft_commentary(facts, args.model or TEMPLATE_MODEL, warehouse.drafts)
     drafting.write_newest_drafts(warehouse.drafts, args.published)
     return outcomes
@@ -209,7 +245,6 @@ _OPTIONS = {
     "--published": {"required": True, "help": "folder of published files"},
     "--root": {"required": True, "help": "folder for this streaming job's tables and progress"},
     "--every": {"help": "keep running at an interval such as '10 minutes' (default: catch up and stop)"},
-    "--buckets": {"type": int, "default": 8, "help": "parts of a month that the KPI job restates separately"},
     "--settings": {"type": Settings.from_file, "default": DEFAULTS, "help": "YAML file of settings"},
     "--period": {"type": checked_period, "required": True},
     "--periods": {"type": checked_period, "nargs": "+", "help": "default: all"},
@@ -238,10 +273,14 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str]
     "backfill": (backfill, "--tables --store --first --last --operator --settings"),
     "catch-up": (catch_up_store, "--tables --store --settings"),
     "replay": (replay, "--tables --store --settings"),
-    "ingest": (ingest, "--drops --root --every --settings"),
-    "stream": (stream, "job --tables --root --every --buckets --settings"),
+    "ingest": (ingest, "--drops --root --periods --every --settings"),
+    "stream": (stream, "job --tables --root --every --settings"),
     "stream-reviews": (stream_reviews, "--tables --store --every"),
     "publish": (publish_files, "--store --published --periods"),
+    "workbooks": (workbooks, "--store --published --periods"),
+    "files": (list_files, "--published --periods"),
+    "verify-files": (verify_files, "--published --periods"),
+    "verify": (verify, "--tables --store --run-id --settings"),
     "hand-over": (hand_over_months, "--store --published --periods"),
     "publish-sql": (publish_sql, "--store --periods"),
     "draft": (draft, "--store --published --periods --run-id --model"),

@@ -49,7 +49,8 @@ def test_a_backfilled_range_is_published_as_files_and_to_a_database(spark, odd_t
     assert values(warehouse.ledger.current(), "reporting_period") == ["2024-11", "2024-12"]
 
     run("publish", "--store", store, "--published", tmp_path, "--periods", "2024-12")
-    assert [len(written_files(tmp_path / "commentary", period)) for period in ("2024-11", "2024-12")] == [0, 1]
+    commentaries = [written_files(tmp_path, period, "commentary_preview.txt") for period in ("2024-11", "2024-12")]
+    assert list(map(len, commentaries)) == [0, 1]
 
     spark.conf.set(URL_SETTING, Database.in_memory(spark).url)
     try:

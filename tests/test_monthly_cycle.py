@@ -12,7 +12,7 @@ from tallyward.store.warehouse import Warehouse
 from tests import demo
 from tests.builders import values, written_files
 
-EVIDENCE = ("evidence_kpi_snapshot", "evidence_forecast", "evidence_validation_issue")
+EVIDENCE = ("evidence_kpi_snapshot.csv", "evidence_forecast.csv", "evidence_validation_issue.csv")
 # April's published values by cut, with KPIs in the order of their codes. A rate is given as numerator and denominator.
 APRIL_KPIS = {
     "All": [5, 1, 1, (1, 5), 4, (1, 5), (4, 5), 5, (4, 5)],
@@ -68,8 +68,8 @@ def warehouse(spark, site):
     return Warehouse(spark, str(site / "store"))
 
 
-def april_lines(site, dataset):
-    (content,) = written_files(site / "published" / dataset, "2026-04")
+def april_lines(site, output, folder=""):
+    (content,) = written_files(site / "published" / folder, "2026-04", output)
     return content.decode().splitlines()
 
 
@@ -83,7 +83,7 @@ def test_the_ledger_counts_what_each_month_stored(warehouse):
 
 
 def test_commentary(site):
-    assert april_lines(site, "commentary") == [
+    assert april_lines(site, "commentary_preview.txt") == [
         "2026-04 operations summary:",
         "Processed 5 records with a 20% completion rate.",
         "Completion rate changed by -20% versus the prior period.",
@@ -95,7 +95,7 @@ def test_commentary(site):
 
 
 def test_kpi_evidence(site):
-    header, *records = (line.split(",") for line in april_lines(site, "evidence_kpi_snapshot"))
+    header, *records = (line.split(",") for line in april_lines(site, "evidence_kpi_snapshot.csv"))
     assert header[5:8] == ["actual_value", "target_value", "prior_period_value"]
     assert {record[3]: record[5:12] for record in records[:9]} == {
         "total_records_received": ["5", "", "5", "0", "0", "5", ""],
@@ -130,13 +130,13 @@ def test_every_april_kpi_and_forecast(site):
 
 
 def test_forecast_evidence(site):
-    header, *records = april_lines(site, "evidence_forecast")
+    header, *records = april_lines(site, "evidence_forecast.csv")
     assert [record.split(",", 7)[-1] for record in records[:4]] == ["1,1,1", "1,0,2", "4,3,5", "5,5,5"]
-    assert written_files(site / "published" / "evidence_forecast", "2026-03") == [f"{header}\n".encode()]
+    assert written_files(site / "published", "2026-03", "evidence_forecast.csv") == [f"{header}\n".encode()]
 
 
 def test_validation_evidence(site):
-    records = [line.split(",")[1:3] for line in april_lines(site, "evidence_validation_issue")[1:]]
+    records = [line.split(",")[1:3] for line in april_lines(site, "evidence_validation_issue.csv")[1:]]
     assert [(place.replace("_2026_04", ""), issue_type) for place, issue_type in records] == [
         ("onboarding_tracker.xlsx:3", "invalid_date_sequence"),
         ("onboarding_tracker.xlsx:3", "invalid_npi_format"),
@@ -157,12 +157,15 @@ def test_validation_evidence(site):
 
 def test_a_second_refresh_adds_a_version_and_publishes_the_same_evidence(spark, site, warehouse):
     def evidence():
-        return {path: path.read_bytes() for name in EVIDENCE for path in site.glob(f"published/{name}/*/part-*")}
+        return [written_files(site / "published", "2026-04", name) for name in EVIDENCE]
 
-    before, march_files = evidence(), sorted(site.glob("published/**/period=2026-03/part-*"))
+    before, march_files = evidence(), sorted(site.glob("published/**/2026-03/*"))
     assert run(site, "refresh", "--periods", "2026-04") == 0
-    assert evidence() == before
-    assert sorted(site.glob("published/**/period=2026-03/part-*")) == march_files
+    assert evidence() == before and len(list(site.glob("published/_manifests/2026-04/*"))) == 2
+    assert sorted(site.glob("published/**/2026-03/*")) == march_files
+    for command in ("files", "verify-files"):
+        assert main([command, "--published", str(site / "published")]) == 0
+    assert main(["verify", "--store", str(site / "store"), "--tables", str(site / "tables"), "--run-id", "4"]) == 0
     assert warehouse.current(warehouse.events).count() == 15
     marts.create_view(warehouse, "mart_validation_summary")
     april = spark.sql("SELECT * FROM mart_validation_summary WHERE reporting_period = '2026-04'")
@@ -227,9 +230,9 @@ def test_drafting_and_approving_commentary(site, warehouse):
     run(site, "draft", "--periods", "2026-04")
     (draft,) = warehouse.drafts.current().collect()
     assert json.loads(draft.prompt_payload_json)["validation_counts"][0]["issue_type"] == "invalid_npi_checksum"
-    assert "- Open Backlog Count went from 3 to 4." in april_lines(site, "commentary_draft")
+    assert "- Open Backlog Count went from 3 to 4." in april_lines(site, "commentary_draft.txt", "drafts")
     run(site, "review-draft", "--draft-id", str(draft.draft_id), "--by", "Kim", "--status", "approved")
-    (state,) = map(json.loads, april_lines(site, "commentary_review"))
+    (state,) = map(json.loads, april_lines(site, "commentary_review.json", "reviews"))
     assert (state["review_status"], state["reviewer_name"], state["review_count"]) == ("approved", "Kim", 1)
 
 
