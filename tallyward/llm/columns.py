@@ -6,7 +6,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,7 +56,7 @@ def with_computed(
         function = None
         for batch in batches:
             function = function or prepare()
-            for values in _slices(batch, slice_size):
+            for values in slices(batch, slice_size):
                 yield pa.StructArray.from_arrays(function(values), fields.names)
             release_freed_memory()
 
@@ -66,7 +66,20 @@ def with_computed(
     return flattened(rows.withColumn(holder, F.arrow_udf(compute, fields)(source)), holder)
 
 
-def _slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
+def once_per_worker[Made](spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
+    """Like ``make``, but the tasks that a Python worker runs in a row share one result, as they share a broadcast."""
+    shelf = spark.sparkContext.broadcast([])
+
+    def shared() -> Made:
+        if not shelf.value:
+            shelf.value.append(make())
+        return shelf.value[0]
+
+    return shared
+
+
+def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes or elements."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
     filled = np.cumsum(lengths.fill_null(0).to_numpy() + _ROW_OVERHEAD, dtype=np.int64)
     start = 0

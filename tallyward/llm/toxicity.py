@@ -6,25 +6,28 @@ A few insults make a long text toxic, so windows are short: in a long one their
 """
 
 import math
-import re
-from collections import Counter
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.arrays import lists_of
-from tallyward.llm.columns import with_computed
+from tallyward.llm.arrays import binaries_of, bounds_of, distinct_each, lists_of, owners_of, ranges, sums
+from tallyward.llm.columns import once_per_worker, slices, with_computed
+from tallyward.llm.memory import limit_batches, release_freed_memory
 from tallyward.runtime import map_batches, scratch_folder, spread, written
 
-# A word of more than 24 characters counts as several, so that scripts without spaces have short windows too.
-_WORD = re.compile(r"\w{1,24}")
+# A longer word counts as several, so that scripts without spaces have short windows too.
+_WORD_CHARACTERS = 24
+_WIDE = "utf-32-le"
+_SLICE_BYTES = 2**20
 # Savings are measured in twentieths of the ordinary length.
 _STEPS = 20
 # From this level on Zstandard looks for the cheapest parse, so lengths depend on content and not on hash collisions.
@@ -99,27 +102,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Repeated rows get equal results, and an empty table gives no rows. Other columns pass through; those named like a
     result are replaced.
     """
-
-    def judge(savings: _Savings, texts: pa.Array) -> list[pa.Array]:
-        sizes, hits, worst = [], [], []
-        for windows, saved in savings.of_texts(texts):
-            sizes.append(len(windows))
-            hits.append(np.count_nonzero(saved >= model.least_saving))
-            worst.append(windows[saved.argmax()] if hits[-1] else None)
+    savings = once_per_worker(docs.sparkSession, partial(_Savings, model))
+
+    def judge(texts: pa.Array) -> list[pa.Array]:
+        windows, saved, bounds = savings().of_texts(texts)
+        sizes, hits = np.diff(bounds), sums(saved > 0, bounds)
+        worst = [
+            windows[start + saved[start:end].argmax()].as_py().decode(_WIDE) if found else None
+            for (start, end), found in zip(pairwise(bounds), hits)
+        ]
         scores = _logistic(_features(np.log1p(hits), np.log1p(sizes)) @ model.weights)
-        counts = [pa.array(numbers, pa.int64()) for numbers in (sizes, hits)]
-        return [pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), *counts, pa.array(worst, pa.string())]
+        return [*map(pa.array, (scores, (scores >= 0.5).astype(np.int32), sizes, hits)), pa.array(worst, pa.string())]
 
     schema = "score double, predicted int, n_windows bigint, n_hits bigint, worst_window string"
-    return with_computed(docs, F.col("text").cast("string"), lambda: partial(judge, _Savings(model)), schema)
+    return with_computed(docs, F.col("text").cast("string"), lambda: judge, schema, _SLICE_BYTES)
 
 
-def windows_of(text: str, width: int) -> list[str]:
-    """Every run of ``width`` lower-cased words; a text with fewer is one window, and one without words has none."""
-    words = _WORD.findall(text.lower())
-    if width == 1 or not words:
-        return words
-    return [" ".join(words[start : start + width]) for start in range(max(1, len(words) - width + 1))]
+def windows_of(texts: pa.Array, width: int) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Every run of ``width`` words, in UTF-32 and with their bounds by text. A text with fewer words is one window."""
+    words, bounds = _words(texts)
+    if width > 1:
+        sizes = np.diff(bounds)
+        counts = np.maximum(sizes - width + 1, sizes > 0)
+        firsts, ends = ranges(bounds[:-1], counts), np.repeat(bounds[1:], counts)
+        members = [words.take(pa.array(firsts + step, mask=firsts + step >= ends)) for step in range(width)]
+        words = pc.binary_join_element_wise(*members, " ".encode(_WIDE), null_handling="skip")
+        bounds = bounds_of(counts)
+    return words.dictionary_encode(), bounds
 
 
 def framed(window: str) -> bytes:
@@ -143,52 +152,63 @@ def compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
 
 
 class _Savings(dict):
-    """What the toxic dictionary saves on each window. Most windows recur, so a bounded number are remembered."""
+    """What the toxic dictionary saves on each hit, and 0 for other windows. A bounded number are remembered."""
 
     def __init__(self, model: ToxicityModel) -> None:
         self._toxic, self._ordinary = compressor(model.toxic_dictionary), compressor(model.ordinary_dictionary)
-        self._width = model.window_words
+        self._width, self._least = model.window_words, model.least_saving
 
-    def __missing__(self, window: str) -> int:
+    def __missing__(self, window: bytes) -> int:
+        """A window never needs more bytes than it has. If even that leaves too little to save, one frame is enough."""
         if len(self) >= _WINDOWS_IN_MEMORY:
             self.clear()
-        content = framed(window)
-        toxic, ordinary = len(self._toxic(content)), len(self._ordinary(content))
-        saving = self[window] = max(0, _STEPS * (ordinary - toxic) // ordinary)
+        content = framed(window.decode(_WIDE))
+        toxic, ordinary = len(self._toxic(content)), len(content)
+        if _STEPS * (ordinary - toxic) >= self._least * ordinary:
+            ordinary = min(ordinary, len(self._ordinary(content)))
+        saving = _STEPS * (ordinary - toxic) // ordinary
+        self[window] = saving = saving if saving >= self._least else 0
         return saving
 
-    def of_texts(self, texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray]]:
-        for text in _decoded(texts):
-            windows = windows_of(text, self._width)
-            yield windows, np.frombuffer(bytes(map(self.__getitem__, windows)), np.uint8)
+    def of_texts(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+        """All windows, the saving on each, and their bounds by text."""
+        windows, bounds = windows_of(texts, self._width)
+        distinct = windows.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return windows, np.frombuffer(bytes(map(self.__getitem__, distinct)), np.uint8)[windows.indices], bounds
 
 
-def _decoded(texts: pa.Array) -> Iterator[str]:
-    return (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased runs of letters, marks and digits, with their bounds by text."""
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    lowered = [f"{text.decode(errors='replace').lower()} " for text in raw]
+    points = np.frombuffer("".join(lowered).encode(_WIDE), "<u4")
+    spells = np.bincount(points) > 0
+    spells[spells] = [unicodedata.category(chr(point))[0] in "LMN" for point in np.flatnonzero(spells)]
+    in_word = spells.take(points)
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    pieces = (ends - starts - 1) // _WORD_CHARACTERS + 1
+    starts = np.repeat(starts, pieces) + _WORD_CHARACTERS * ranges(np.zeros_like(pieces), pieces)
+    lengths = np.minimum(np.repeat(ends, pieces) - starts, _WORD_CHARACTERS)
+    return binaries_of(points[in_word], bounds_of(lengths)), np.searchsorted(starts, bounds_of([*map(len, lowered)]))
 
 
 def _holders(texts: DataFrame, width: int) -> DataFrame:
     """For every ``window``, the number of ``toxic`` and of ``ordinary`` texts that hold it."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def drained() -> Iterator[pa.RecordBatch]:
-            for label, tally in enumerate(tallies):
-                windows, counts = pa.array(list(tally), pa.string()), pa.array(list(tally.values()), pa.int64())
-                yield pa.record_batch({"window": windows, "label": np.full(len(tally), label), "texts": counts})
-                tally.clear()
-
-        tallies = (Counter(), Counter())
         for batch in batches:
-            for text, label in zip(_decoded(batch["text"]), batch["toxic"].to_pylist()):
-                tallies[label].update(set(windows_of(text, width)))
-                if len(tallies[label]) >= _WINDOWS_IN_MEMORY:
-                    yield from drained()
-        yield from drained()
-
-    counted = map_batches(texts, count_in_task, "window string, label bigint, texts bigint")
-    return counted.groupBy("window").agg(
-        F.expr("sum(label * texts) AS toxic"), F.expr("sum((1 - label) * texts) AS ordinary")
-    )
+            for label in (0, 1):
+                for values in slices(batch["text"].filter(pc.equal(batch["toxic"], label)), _SLICE_BYTES):
+                    windows, bounds = windows_of(values, width)
+                    counts = np.bincount(distinct_each(np.array(windows.indices), bounds)[0])
+                    lines = "\n".encode(_WIDE).join(windows.dictionary.to_numpy(zero_copy_only=False)).decode(_WIDE)
+                    spelt = pa.array(lines.splitlines(), pa.string())
+                    yield pa.record_batch({"window": spelt, "toxic": counts * label, "ordinary": counts * (1 - label)})
+            release_freed_memory()
+
+    limit_batches(texts.sparkSession)
+    counted = map_batches(texts, count_in_task, "window string, toxic bigint, ordinary bigint")
+    return counted.groupBy("window").agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(ordinary) AS ordinary"))
 
 
 def _training_windows(holders: DataFrame, toxic_windows: int, ordinary_windows: int) -> list[list[str]]:
@@ -222,13 +242,15 @@ def _calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
     Of savings that do equally well the strictest is taken, since new texts bring windows that neither dictionary knows.
     Hits and lengths are banded by their logarithms, so the table that is collected is small for any number of texts.
     """
+    savings = once_per_worker(texts.sparkSession, partial(_Savings, model))
 
-    def hits_by_saving(savings: _Savings, values: pa.Array) -> list[pa.Array]:
-        tallies = np.array([np.bincount(saved, minlength=_STEPS) for _, saved in savings.of_texts(values)])
+    def hits_by_saving(values: pa.Array) -> list[pa.Array]:
+        _, saved, bounds = savings().of_texts(values)
+        tallies = np.bincount(owners_of(bounds) * _STEPS + saved, minlength=len(values) * _STEPS).reshape(-1, _STEPS)
         at_least = np.cumsum(tallies[:, ::-1], axis=1)[:, ::-1]
         return [lists_of(at_least.ravel(), np.arange(len(tallies) + 1) * _STEPS)]
 
-    counted = with_computed(texts, F.col("text"), lambda: partial(hits_by_saving, _Savings(model)), "hits array<long>")
+    counted = with_computed(texts, F.col("text"), lambda: hits_by_saving, "hits array<bigint>", _SLICE_BYTES)
     bands = (
         counted.selectExpr("toxic", "round(2 * log1p(hits[0])) / 2 AS log_size", "posexplode(hits) AS (saving, n)")
         .groupBy("saving", F.expr("round(16 * log1p(n)) / 16"), "log_size", "toxic")

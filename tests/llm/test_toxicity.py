@@ -44,7 +44,8 @@ def test_unseen_texts_are_told_apart(spark, model):
 def test_hits_are_the_windows_that_the_toxic_dictionary_compresses_better(spark, model):
     toxic, ordinary = compressor(model.toxic_dictionary), compressor(model.ordinary_dictionary)
     for row in score_toxicity(table(spark, corpus(3, 30), LABELLED), model).collect():
-        lengths = [(len(toxic(framed(word))), len(ordinary(framed(word)))) for word in row.text.split()]
+        windows = list(map(framed, row.text.split()))
+        lengths = [(len(toxic(window)), min(len(ordinary(window)), len(window))) for window in windows]
         assert row.n_windows == len(lengths)
         assert row.n_hits == sum(20 * (usual - short) >= model.least_saving * usual for short, usual in lengths)
 
