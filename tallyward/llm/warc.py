@@ -6,10 +6,13 @@ import io
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
-from typing import BinaryIO
+from itertools import takewhile
+from operator import itemgetter
+from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,7 +26,6 @@ from tallyward.operators.joins import lookup
 from tallyward.runtime import locate, map_batches, scratch_folder, utc_now, written
 
 GAP = "quarantined"
-MAX_MEMBER_BYTES = 2**28
 STREAM_ABOVE = 2**27
 ENTRIES = """archive string, offset bigint, length bigint, record_type string, problem string, record_id string,
     url string, page_id bigint, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"""
@@ -33,11 +35,14 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _VERSION_BYTES = len(b"WARC/1.1\r\n")
 _RESTART = re.compile(re.escape(_MEMBER_START) + b"|" + _VERSION_LINE.pattern)
 _BLANK_LINE = b"\r\n\r\n"
-_HEADER_END = re.compile(_BLANK_LINE)
+# A header ends at its blank line, or is cut off by a zero, a member or another record.
+_HEADER_END = re.compile(rb"\r\n(?:\r\n|" + _VERSION_LINE.pattern + rb")|\0|" + re.escape(_MEMBER_START))
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_DIGEST_FIELDS = ("warc-block-digest", "warc-payload-digest")
 _GZIP_FORMAT = 31
 _MANDATORY_FIELDS = ("warc-record-id", "warc-type", "warc-date", "content-length")
-_MAX_HEADER_BYTES = 2**22
 _READ_BYTES = 2**13
+_STRETCH_BYTES = 2**23
 _BUFFER_BYTES = 2**22
 _BATCH_BYTES = 2**22
 _URL_CHARACTERS = "%:/?#[]@!$&'()*+,;="
@@ -88,23 +93,18 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession,
-    path: str,
-    *,
-    payloads: bool = True,
-    max_member_bytes: int = MAX_MEMBER_BYTES,
-    stream_above: int | None = STREAM_ABOVE,
+    spark: SparkSession, path: str, *, payloads: bool = True, stream_above: int | None = STREAM_ABOVE
 ) -> DataFrame:
     """A row of ``ENTRIES`` for every sound record in the ``.warc`` and ``.warc.gz`` files, and for every gap.
 
     A record is sound if its gzip checksum, version line, fields, length, closing line and digests hold. After a failed
     check the reader searches for the next gzip member or version line from which a sound record can be read. The bytes
     in between are logged as a row of type ``GAP``, with their ``offset`` and ``length`` and the first ``problem``.
-    Records and gaps inside a member have that member's offset and length.
+    Records and gaps inside a member have that member's offset and length. Of a member that is cut off or corrupt, the
+    leading records whose own digests hold are kept, and only the rest is a gap.
 
     ``payload_digest`` is base32 SHA-1. For a revisit it and ``payload_bytes`` describe the payload revisited. Without
-    ``payloads``, these are checked but not returned. A member that unpacks to more than ``max_member_bytes`` is
-    quarantined.
+    ``payloads``, these are checked but not returned. Members, headers and records may have any size.
 
     Spark hands a task files of up to ``stream_above`` bytes whole. The task opens larger ones itself, with Arrow's
     credentials, and holds one record at a time. The results are the same. With ``None``, or on a file system that only
@@ -122,7 +122,7 @@ def read_archives(
         held, held_bytes = [], 0
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for entry in _salvage_file(name, content, max_member_bytes):
+                for entry in _salvage_file(name, content):
                     payload = entry.get("payload") if payloads else None
                     held.append(entry | {"archive": name, "payload": payload})
                     held_bytes += 512 + len(payload or b"")
@@ -134,15 +134,14 @@ def read_archives(
     return map_batches(files.select("path", "content"), salvage_batches, ENTRIES)
 
 
-def salvage(archive: bytes | BinaryIO, max_member_bytes: int | None = MAX_MEMBER_BYTES) -> Iterator[dict]:
-    """The records and gaps of one archive, which together cover all its bytes. ``None`` allows no gzip members."""
+def salvage(archive: bytes | BinaryIO, members: bool = True) -> Iterator[dict]:
+    """The records and gaps of one archive, which together cover all its bytes. It may have gzip ``members``."""
     file = io.BytesIO(archive) if isinstance(archive, bytes) else archive
     at, gap, file_size = 0, None, file.seek(0, io.SEEK_END)
     while at < file_size:
         try:
-            if max_member_bytes and _bytes_at(file, at, len(_MEMBER_START)) == _MEMBER_START:
-                content, end = _inflate(file, at, max_member_bytes)
-                entries = salvage(content, None)
+            if members and _bytes_at(file, at, len(_MEMBER_START)) == _MEMBER_START:
+                entries, end = _Member(file, at).entries()
             else:
                 record, end = _read_record(file, at, file_size)
                 entries = [record]
@@ -158,7 +157,7 @@ def salvage(archive: bytes | BinaryIO, max_member_bytes: int | None = MAX_MEMBER
         yield gap | {"length": at - gap["offset"]}
 
 
-def _salvage_file(name: str, content: pa.BinaryScalar, max_member_bytes: int) -> Iterator[dict]:
+def _salvage_file(name: str, content: pa.BinaryScalar) -> Iterator[dict]:
     """``salvage`` the ``content`` that Spark delivered, or without any the file of this Hadoop name."""
     if content.is_valid:
         source = pa.BufferReader(content.as_buffer())
@@ -167,7 +166,7 @@ def _salvage_file(name: str, content: pa.BinaryScalar, max_member_bytes: int) ->
         file_system, location = FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}://{authority}{quote(place)}")
         source = file_system.open_input_file(location)
     with io.BufferedReader(source, _BUFFER_BYTES) as file:
-        yield from salvage(file, max_member_bytes)
+        yield from salvage(file)
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterator[pa.RecordBatch]:
@@ -230,36 +229,89 @@ def _bytes_at(file: BinaryIO, at: int, size: int) -> bytes:
 
 
 def _search(file: BinaryIO, pattern: re.Pattern, start: int, end: int) -> int | None:
-    """Where a ``pattern`` that is no longer than a version line next begins. Reads overlap, so none is missed."""
+    """Where a ``pattern`` that is no longer than two version lines next begins. Reads overlap, so none is missed."""
     for at in range(start, end, _READ_BYTES):
-        if found := pattern.search(_bytes_at(file, at, _READ_BYTES + _VERSION_BYTES)):
+        if found := pattern.search(_bytes_at(file, at, _READ_BYTES + 2 * _VERSION_BYTES)):
             return at + found.start()
     return None
 
 
-def _inflate(file: BinaryIO, at: int, limit: int) -> tuple[bytes, int]:
-    """The content of the gzip member that begins ``at``, and where the member ends."""
-    inflater, parts, size = zlib.decompressobj(_GZIP_FORMAT), [], 0
-    while not inflater.eof:
-        chunk = _bytes_at(file, at, _READ_BYTES)
-        if not chunk:
-            raise _Damage("gzip member is cut off")
-        try:
-            parts.append(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise _Damage("gzip member is corrupt") from error
-        at, size = at + len(chunk), size + len(parts[-1])
-        if size > limit:
-            raise _Damage("gzip member is too large")
-    return b"".join(parts), at - len(inflater.unused_data)
+class _Member:
+    """The content of the gzip member that begins ``at``, as a file that is never held whole.
+
+    A first pass finds its ``size``, its ``end`` and any ``problem``, and keeps the inflater's state before each stretch
+    of a few megabytes. Reading inflates a stretch again from there, unless it is one of the last two.
+    """
+
+    def __init__(self, file: BinaryIO, at: int) -> None:
+        self._file, self._at, self._position, self._marks, self._held = file, at, 0, [], {}
+        self.size, self.end, self.problem, inflater = 0, at, None, zlib.decompressobj(_GZIP_FORMAT)
+        while not (inflater.eof or self.problem):
+            self._marks.append((self.size, self.end, inflater))
+            content, self.end, inflater, self.problem = self._inflate(self.end, inflater)
+            self._held = {self.size: content}
+            self.size += len(content)
+
+    def entries(self) -> tuple[Iterator[dict], int]:
+        """What the member holds, and where that ends in the file. Damage leaves the records that prove themselves."""
+        if not self.problem:
+            return salvage(self, members=False), self.end
+        proven = takewhile(lambda entry: entry.get("is_proven"), salvage(self, members=False))
+        self.size = sum(entry["length"] for entry in proven)
+        if not self.size:
+            raise _Damage(self.problem)
+        return salvage(self, members=False), max(self._at + 1, self._packed_position(self.size - 1) - _VERSION_BYTES)
+
+    def seek(self, position: int, whence: int = io.SEEK_SET) -> int:
+        self._position = position + self.size * (whence == io.SEEK_END)
+        return self._position
+
+    def read(self, size: int) -> bytes:
+        parts, end = [], min(self._position + size, self.size)
+        while self._position < end:
+            start, at, inflater = self._mark_before(self._position)
+            if start not in self._held:
+                self._held = dict([self._held.popitem(), (start, self._inflate(at, inflater)[0])])
+            parts.append(self._held[start][self._position - start : end - start])
+            self._position += len(parts[-1])
+        return b"".join(parts)
+
+    def _mark_before(self, position: int) -> tuple[int, int, Any]:
+        return self._marks[bisect_right(self._marks, position, key=itemgetter(0)) - 1]
+
+    def _inflate(self, start: int, mark: Any, careful_from: int | None = None) -> tuple[bytes, int, Any, str | None]:
+        """A stretch, where it ends, the inflater there, and any problem. A read that fails is retried byte by byte."""
+        inflater, parts, size, at = mark.copy(), [], 0, start
+        while not inflater.eof and size < _STRETCH_BYTES:
+            chunk = _bytes_at(self._file, at, _READ_BYTES if careful_from is None or at < careful_from else 1)
+            if not chunk:
+                return b"".join(parts), at, inflater, "gzip member is cut off"
+            try:
+                parts.append(inflater.decompress(chunk))
+            except zlib.error:
+                if careful_from is None:
+                    return self._inflate(start, mark, at)
+                return b"".join(parts), at, inflater, "gzip member is corrupt"
+            at, size = at + len(chunk), size + len(parts[-1])
+        return b"".join(parts), at - len(inflater.unused_data), inflater, None
+
+    def _packed_position(self, position: int) -> int:
+        """How far the file has been read when the content reaches ``position``."""
+        reached, at, mark = self._mark_before(position)
+        inflater = mark.copy()
+        while reached < position:
+            chunk = _bytes_at(self._file, at, _READ_BYTES)
+            reached += len(inflater.decompress(chunk, position - reached))
+            at += len(chunk) - len(inflater.unconsumed_tail)
+        return at
 
 
 def _read_header(file: BinaryIO, at: int, file_size: int) -> tuple[dict[str, str], int]:
     """The fields of the record that begins ``at``, and where its block begins."""
     if not _VERSION_LINE.match(_bytes_at(file, at, _VERSION_BYTES)):
         raise _Damage("no version line")
-    end = _search(file, _HEADER_END, at, min(at + _MAX_HEADER_BYTES, file_size))
-    if end is None:
+    end = _search(file, _HEADER_END, at, file_size)
+    if end is None or _bytes_at(file, end, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damage("header is cut off")
     header = _bytes_at(file, at, end - at)[_VERSION_BYTES:]
     # A URL may end like a version line, so another record begins there only if a whole header follows.
@@ -300,6 +352,7 @@ def _read_record(file: BinaryIO, at: int, file_size: int) -> tuple[dict, int]:
         "payload_bytes": size,
         "payload_digest": digest,
         "payload": payload,
+        "is_proven": any(fields.get(name, "").lower().startswith(_DIGESTS) for name in _DIGEST_FIELDS),
     }
     return record, start + length + len(_BLANK_LINE)
 
@@ -322,7 +375,7 @@ def _number(text: str | None) -> int | None:
 def _matches(stated: str | None, content: bytes) -> bool:
     """Whether a labelled digest, in base32 or hex, fits. One that is absent or of an unknown kind cannot fail."""
     algorithm, _, value = (stated or "").lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, content).digest()
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
