@@ -6,12 +6,14 @@ What is still unread bounds every score, and reading stops only when those bound
 of the running. These possible members are then scored exactly.
 """
 
+import math
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyward.llm.vectors import SHARD_BYTES, Vectors, finite_vectors, one_per_id, search_shards
+from tallyward.llm.vectors import SHARD_BYTES, Search, Vectors, finite_vectors, one_per_id, search_shards
 
 # After these shares of a query's postings, the proof is tried. Earlier, too much is unread for it to hold.
 _PROOF_POINTS = (0.4, 0.65, 0.8, 0.9, 1.0)
@@ -19,7 +21,7 @@ _PROOF_POINTS = (0.4, 0.65, 0.8, 0.9, 1.0)
 _RESCORED_SHARE = 0.04
 # Far above the rounding error of sums in double precision.
 _SAFETY = 1e-9
-_LARGEST_SCORE = 9.2e18
+_LARGEST_SCORE = 2**63 - 1
 
 
 def exact_top_k(
@@ -36,15 +38,15 @@ def exact_top_k(
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A component ``x`` counts as
     ``floor(scale * x)``, and a score is the inner product of these integers. ``levels`` changes only the speed.
 
-    Rows without an id, and vectors that are null or hold a null or non-finite component, take no part; nor do those so
-    large that their score with themselves would overflow a bigint. Zero and empty vectors score 0, and a shorter vector
-    counts as filled up with zeros. A query never finds its own id, and gets all other rows if there are fewer than
-    ``k``. Repeated corpus rows are found repeatedly; a repeated query id is answered once, for its greatest vector. An
-    empty input gives no rows.
+    Rows without an id, and vectors that are null or hold a null or non-finite component, take no part. All others do,
+    however long; a score beyond the range of a bigint counts as the nearest end of it. Zero and empty vectors score 0,
+    and a shorter vector counts as filled up with zeros. A query never finds its own id, and gets all other rows if
+    there are fewer than ``k``. Repeated corpus rows are found repeatedly; a repeated query id is answered once, for its
+    greatest vector. An empty input gives no rows.
     """
-    rows = Vectors.measured(_in_integers(corpus, scale))
-    asked = Vectors.measured(one_per_id(_in_integers(queries, scale)))
-    return search_shards(rows, asked, k, partial(ImpactIndex, levels=levels), shard_bytes)
+    rows, asked = Vectors.measured(finite_vectors(corpus)), Vectors.measured(one_per_id(finite_vectors(queries)))
+    index, score = partial(_index_shard, scale=scale, levels=levels), partial(_exact_scores, scale=scale)
+    return search_shards(rows, asked, k, index, shard_bytes, score, "bigint")
 
 
 class ImpactIndex:
@@ -99,7 +101,34 @@ class ImpactIndex:
                 np.add.at(scores, rows[start:end], impacts[start:end] * weight)
 
 
-def _in_integers(rows: DataFrame, scale: int) -> DataFrame:
-    squares = f"aggregate(vector, 0D, (total, component) -> total + pow(abs(component * {scale}) + 1, 2))"
-    floored = f"transform(vector, component -> floor(component * {scale})) AS vector"
-    return finite_vectors(rows).where(f"{squares} < {_LARGEST_SCORE}").selectExpr("vec_id", floored)
+def _index_shard(shard: np.ndarray, scale: int, levels: int) -> Search:
+    """Outsized rows would coarsen the impacts of all others, so they stay out of the index and are always rescored."""
+    is_outsized = _is_outsized(shard, scale)
+    indexed, outsized = np.flatnonzero(~is_outsized), np.flatnonzero(is_outsized)
+    index = ImpactIndex(_in_steps(shard[indexed], scale), levels) if len(indexed) else None
+
+    def search(query: np.ndarray, wanted: int) -> np.ndarray:
+        if index is None or _is_outsized(query, scale):
+            return np.arange(len(shard))
+        return np.sort(np.concatenate([indexed[index(_in_steps(query, scale), wanted)], outsized]))
+
+    return search
+
+
+def _exact_scores(rows: np.ndarray, query: np.ndarray, scale: int) -> np.ndarray:
+    """In machine integers where they cannot overflow, and else in unbounded ones."""
+    scores, may_overflow = np.zeros(len(rows), np.int64), _is_outsized(rows, scale) | _is_outsized(query, scale)
+    if not may_overflow.all():
+        scores[~may_overflow] = _in_steps(rows[~may_overflow], scale) @ _in_steps(query, scale)
+    for place in np.flatnonzero(may_overflow):
+        steps = ([math.floor(Fraction(component) * scale) for component in vector] for vector in (rows[place], query))
+        scores[place] = max(-_LARGEST_SCORE - 1, min(math.sumprod(*steps), _LARGEST_SCORE))
+    return scores
+
+
+def _is_outsized(vectors: np.ndarray, scale: int) -> np.ndarray:
+    return np.abs(vectors).max(axis=-1) > math.sqrt(_LARGEST_SCORE / vectors.shape[-1]) / scale / 2
+
+
+def _in_steps(vectors: np.ndarray, scale: int) -> np.ndarray:
+    return np.floor(vectors * scale).astype(np.int64)

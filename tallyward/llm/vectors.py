@@ -65,8 +65,19 @@ def scan_all(shard: np.ndarray) -> Search:
     return lambda query, wanted: np.arange(len(shard))
 
 
+def inner_products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this sums every row alike, so equal vectors tie exactly."""
+    return np.einsum("ij,j->i", rows, query)
+
+
 def search_shards(
-    corpus: Vectors, queries: Vectors, k: int, index: Callable[[np.ndarray], Search], shard_bytes: int = SHARD_BYTES
+    corpus: Vectors,
+    queries: Vectors,
+    k: int,
+    index: Callable[[np.ndarray], Search],
+    shard_bytes: int = SHARD_BYTES,
+    score: Callable[[np.ndarray, np.ndarray], np.ndarray] = inner_products,
+    score_type: str = "double",
 ) -> DataFrame:
     """Each query's ``k`` candidates of largest inner product: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -88,21 +99,19 @@ def search_shards(
     def search_cell(shard: pa.Table, asked: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
         ids, matrix = shard["id"].to_numpy(), matrix_of(shard["components"], dimensions)
-        found = [(ids[:0], ids[:0], matrix[:0, 0])]
+        found = [(ids[:0], ids[:0], score(matrix[:0], np.zeros(dimensions)))]
         if len(shard) and len(asked):
             search = index(matrix)
             for query_id, query in zip(asked["id"].to_numpy(), matrix_of(asked["components"], dimensions)):
                 own_rows = np.searchsorted(ids, query_id, "right") - np.searchsorted(ids, query_id)
                 candidates = search(query, k + own_rows)
                 candidates = candidates[ids[candidates] != query_id]
-                # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-                scores = np.einsum("ij,j->i", matrix.take(candidates, axis=0), query)
+                scores = score(matrix.take(candidates, axis=0), query)
                 best = _highest(scores, k)
                 found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
     ship_code()
-    score_type = corpus.rows.schema["vector"].dataType.elementType.simpleString()
     shortlists = (
         cells(corpus.rows, shards, blocks, f"int(copy * {shards} + part)")
         .cogroup(cells(queries.rows, blocks, shards, f"int(part * {shards} + copy)"))

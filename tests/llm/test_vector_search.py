@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tallyward.llm.impacts import ImpactIndex, exact_top_k
 from tallyward.llm.multiprobe import HashFamily, approximate_neighbours
-from tallyward.llm.queries import nearest_embeddings
+from tallyward.llm.queries import nearest_embeddings, top_scoring_embeddings
 from tests.llm.corpora import sample_rows, table, with_clashes
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -69,6 +69,21 @@ def test_exact_search_matches_brute_force_across_shards(spark):
     assert sorted(map(tuple, found)) == brute_force(np.floor(256 * clustered_vectors()).astype(np.int64), 20, 5)
 
 
+def test_sample_embeddings_get_their_exact_top_scores(spark, medium_tables):
+    rows = sorted(sample_rows(medium_tables, "embeddings"), key=lambda row: row["vec_id"])
+    steps = np.floor(256 * np.array([row["embedding"] for row in rows])).astype(np.int64)
+    assert sorted(map(tuple, top_scoring_embeddings(spark, medium_tables).collect())) == brute_force(steps, 50, 5)
+
+
+def test_very_long_vectors_take_part_and_only_a_true_overflow_is_clamped(spark):
+    corpus = table(spark, enumerate([[1.0, 0], [2e7, 0], [0.5, 0], [-1e308, 1], [1.0, 1e308]]), VECTORS)
+    found = sorted(exact_top_k(corpus, corpus.where("vec_id < 2"), 4).collect())
+    assert [(row.vec_id, row.score) for row in found] == [
+        *[(1, 1_310_720_000_000), (4, 65_536), (2, 32_768), (3, -(2**63))],
+        *[(0, 1_310_720_000_000), (4, 1_310_720_000_000), (2, 655_360_000_000), (3, -(2**63))],
+    ]
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.integers(0, 10**6), st.sampled_from([1, 3, 200, 10**8]), st.sampled_from([1, 4, 64]), st.integers(1, 6))
 def test_the_proof_never_rules_out_a_true_member(seed, largest, levels, wanted):
