@@ -5,9 +5,11 @@ by spherical k-means, and a text gets the language of the centroid with the grea
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +17,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.arrays import lists_of
+from tallyward.llm.arrays import bounds_of, lists_of
 from tallyward.llm.columns import with_computed
 from tallyward.llm.memory import limit_batches
 from tallyward.llm.sampling import draw, draw_ceiling
+from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import first_rows
 from tallyward.runtime import local_table, map_batches
 
 UNDETERMINED = "und"
-# Bounds the model, which every task holds: 64 kB for each centroid.
-MAX_LANGUAGES = 500
 
 _FEATURE_BITS = 14
 _FEATURES = 2**_FEATURE_BITS
@@ -37,17 +38,21 @@ _LEAST_CLUSTER_SHARE = 0.2
 # Band b holds the texts with 2**(b - 1) to 2**b - 1 letters.
 _LENGTH_BANDS = 33
 _OTHER, _MARK, _LETTER = range(3)
+_CENTROIDS_AT_ONCE = 128
+
+# The features that a vector has, and their weights.
+Sparse = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids`` has a column per centroid and ``languages`` the language of each.
+    """Sparse ``centroids``, so that a rare label costs only its own n-grams, and the language of each.
 
     ``typical`` gives each language's mean cosine per length band, since a short text is far from any centroid.
     """
 
     idf: np.ndarray
-    centroids: np.ndarray
+    centroids: list[Sparse]
     languages: list[str]
     typical: dict[str, np.ndarray]
 
@@ -56,14 +61,16 @@ def fit_language_model(docs: DataFrame, centroids_per_language: int = 4, sample_
     """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter.
 
     Document frequencies and typical cosines cover all these rows. Centroids are clustered from at most ``sample_size``
-    whole texts per language, drawn by ``doc_id``. Without any such row the model knows no language.
+    whole texts per language, drawn by ``doc_id``. Labels may name any number of languages. Without any such row the
+    model knows none.
     """
     labelled = docs.selectExpr("doc_id", "string(lang) AS lang", "string(text) AS text")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = _sample(labelled, sample_size)
     idf = _inverse_frequencies(labelled)
     cluster = partial(_cluster_language, idf=idf, clusters=centroids_per_language)
-    found = sample.groupBy("lang").applyInArrow(lambda texts: cluster(texts), "lang string, total array<float>")
+    schema = "lang string, features array<smallint>, total array<float>"
+    found = sample.groupBy("lang").applyInArrow(lambda texts: cluster(texts), schema)
     model = _without_strays(found.toArrow().sort_by("lang"), idf)
     return replace(model, typical=_typical_cosines(labelled, model))
 
@@ -74,7 +81,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, reject_below: floa
     A text is rejected when its cosine is under ``reject_below`` times what is typical of its language at its length.
     It still gets the nearest language; a tie goes to the first by name. A null text or one without a letter is ``und``,
     scores 0 and is rejected. A model that knows no language calls all other texts ``und`` too, but rejects none.
-    Repeated rows get equal results. Other columns pass through; those named like a result are replaced.
+    Repeated rows get equal results, and an empty table gives no rows. Other columns pass through; those named like a
+    result are replaced.
     """
 
     def judge(reader: _Reader, texts: pa.Array) -> list[pa.Array]:
@@ -122,11 +130,9 @@ class _Reader:
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     drawn = labelled.withColumn("draw", draw("doc_id", "text"))
     by_language = drawn.groupBy("lang").agg(draw_ceiling(size, F.col("draw")).alias("ceiling"))
-    ceilings = by_language.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(ceilings) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-    table = local_table(labelled.sparkSession, (row.asDict() for row in ceilings), "lang string, ceiling bigint")
-    thinned = drawn.join(F.broadcast(table), "lang").where("draw <= ceiling")
+    # The model has centroids for each label, so a number for each is far smaller than the model.
+    ceilings = local_table(labelled.sparkSession, by_language.toArrow().to_pylist(), "lang string, ceiling bigint")
+    thinned = lookup(drawn, ceilings, ["lang"], spread_by=["draw"], how="inner").where("draw <= ceiling")
     return first_rows(thinned.groupBy("lang", "text").agg(F.min("draw").alias("draw")), ["lang"], "draw", size, "place")
 
 
@@ -156,20 +162,23 @@ def _cluster_language(sample: pa.Table, idf: np.ndarray, clusters: int) -> pa.Ta
     for _ in range(_CLUSTERING_PASSES):
         membership = np.eye(len(totals), dtype=np.float32)[(vectors @ _unit(totals).T).argmax(axis=1)].T
         totals = membership[membership.sum(axis=1) >= _LEAST_CLUSTER_SHARE * len(vectors) / clusters] @ vectors
-    packed_totals = lists_of(totals.ravel(), np.arange(len(totals) + 1) * _FEATURES)
-    return pa.table({"lang": pa.repeat(sample["lang"][0], len(totals)), "total": packed_totals})
+    owners, features = np.nonzero(totals)
+    columns = {"features": features.astype(np.int16), "total": totals[owners, features]}
+    lists = {name: lists_of(values, bounds_of(np.bincount(owners))) for name, values in columns.items()}
+    return pa.table({"lang": pa.repeat(sample["lang"][0], len(totals)), **lists})
 
 
 def _without_strays(clusters: pa.Table, idf: np.ndarray) -> LanguageModel:
     """Drop clusters that lie nearer to another language's mean than to their own, since they hold mislabelled texts."""
-    totals = clusters["total"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    if not len(totals):
-        return LanguageModel(idf, totals.T, [], {})
-    names, owners = np.unique(np.array(clusters["lang"].to_pylist(), object), return_inverse=True)
-    centroids, means = _unit(totals), _unit(np.eye(len(names), dtype=np.float32)[owners].T @ totals)
-    at_home = (centroids @ means.T).argmax(axis=1) == owners
-    kept = at_home | ~np.isin(owners, owners[at_home])
-    return LanguageModel(idf, np.ascontiguousarray(centroids[kept].T), names[owners[kept]].tolist(), {})
+    languages = clusters["lang"].to_pylist()
+    totals = list(zip(clusters["features"].to_numpy(), clusters["total"].to_numpy()))
+    by_language = groupby(zip(languages, totals), itemgetter(0))
+    means = {language: _unit_sum([total for _, total in own]) for language, own in by_language}
+    centroids, names = [_unit_sum([total]) for total in totals], list(means)
+    at_home = [names[nearest] == own for nearest, own in zip(_closest(centroids, [*means.values()])[0], languages)]
+    settled = {language for language, is_home in zip(languages, at_home) if is_home}
+    kept = [number for number, language in enumerate(languages) if at_home[number] or language not in settled]
+    return LanguageModel(idf, [centroids[number] for number in kept], [languages[number] for number in kept], {})
 
 
 def _typical_cosines(labelled: DataFrame, model: LanguageModel) -> dict[str, np.ndarray]:
@@ -186,16 +195,33 @@ def _typical_cosines(labelled: DataFrame, model: LanguageModel) -> dict[str, np.
 
 def _nearest(model: LanguageModel, reader: _Reader, texts: pa.Array) -> list[pa.Array]:
     """Each text's nearest language, the cosine to its centroid and the text's length band."""
-    found = []
-    for features, weights, letters in reader.vectors(texts, model.idf):
-        language, score = UNDETERMINED, 0.0
-        if letters and model.languages:
-            cosines = weights @ model.centroids.take(features, axis=0)
-            best = cosines.argmax()
-            language, score = model.languages[best], min(float(cosines[best]), 1.0)
-        found.append((language, score, letters.bit_length()))
+    vectors, found = list(reader.vectors(texts, model.idf)), []
+    for (*_, letters), best, cosine in zip(vectors, *_closest([vector[:2] for vector in vectors], model.centroids)):
+        named = (model.languages[best], min(cosine, 1.0)) if letters and model.languages else (UNDETERMINED, 0.0)
+        found.append((*named, letters.bit_length()))
     return [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.string(), pa.float64(), pa.int32()))]
 
 
+def _closest(vectors: Sequence[Sparse], centroids: Sequence[Sparse]) -> tuple[list[int], list[float]]:
+    """For each vector, the first centroid of greatest cosine and that cosine. Centroids are unpacked in shards."""
+    closest, greatest = [0] * len(vectors), [-1.0] * len(vectors)
+    for first in range(0, len(centroids), _CENTROIDS_AT_ONCE):
+        shard = centroids[first : first + _CENTROIDS_AT_ONCE]
+        matrix = np.zeros((_FEATURES, len(shard)), np.float32)
+        for column, (features, weights) in zip(matrix.T, shard):
+            column[features] = weights
+        for number, (features, weights) in enumerate(vectors):
+            cosines = weights @ matrix.take(features, axis=0)
+            if cosines[best := cosines.argmax()] > greatest[number]:
+                closest[number], greatest[number] = first + best, float(cosines[best])
+    return closest, greatest
+
+
+def _unit_sum(vectors: Sequence[Sparse]) -> Sparse:
+    features, weights = map(np.concatenate, zip(*vectors))
+    distinct, places = np.unique(features, return_inverse=True)
+    return distinct, _unit(np.bincount(places, weights)[None])[0].astype(np.float32)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -1,4 +1,6 @@
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -59,10 +61,38 @@ def test_distant_texts_are_rejected_but_still_get_a_language(spark, model):
 
 def test_the_model_does_not_depend_on_partitioning(labelled, model):
     again = fit_language_model(labelled.repartition(7), sample_size=100)
-    assert again.languages == model.languages and np.array_equal(again.centroids, model.centroids)
+    assert again.languages == model.languages and all(map(np.array_equal, again.centroids, model.centroids))
     assert all(np.array_equal(again.typical[name], model.typical[name]) for name in model.languages)
 
 
+def test_scores_are_the_cosines_of_plain_tf_idf_vectors(spark):
+    def grams(text):
+        padded = f" {text} "
+        return Counter(padded[at : at + size] for size in (1, 2, 3) for at in range(len(padded) - size + 1))
+
+    def unit(weights):
+        return Counter({gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()})
+
+    def vector(text):
+        return unit({gram: n * (math.log(13 / (1 + holders[gram])) + 1) for gram, n in grams(text).items()})
+
+    rows = [(seed, prose(seed, 12, letters), letters) for seed, letters in enumerate(["abc", "bcd"] * 6)]
+    holders = Counter(gram for _, text, _ in rows for gram in grams(text))
+    means = {name: unit(sum((vector(row[1]) for row in rows if row[2] == name), Counter())) for name in ("abc", "bcd")}
+    model = fit_language_model(table(spark, rows, LABELLED), centroids_per_language=1)
+    asked = enumerate(prose(seed, 20, letters) for seed, letters in enumerate(["aabc", "bcdd"] * 3, 50))
+    for row in identify_languages(table(spark, asked), model).collect():
+        cosines = {name: sum(w * mean[gram] for gram, w in vector(row.text).items()) for name, mean in means.items()}
+        assert row.lang_pred == max(cosines, key=cosines.get)
+        assert row.score == pytest.approx(max(cosines.values()), abs=0.01)
+
+
+def test_nine_hundred_labels_are_all_learnt(spark):
+    rows = [(n, prose(n, 12, [chr(0x4E00 + 5 * n + step) for step in range(5)]), f"lang{n}") for n in range(900)]
+    docs = table(spark, rows, LABELLED)
+    assert identify_languages(docs, fit_language_model(docs)).where("lang_pred = lang").count() == 900
+
+
 def test_odd_rows(spark, model):
     north = prose(1, 30, ALPHABETS[0][1])
     late_turn = f"{north} {prose(2, 200_000, ALPHABETS[1][1])}"
