@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyward.llm.columns import packed, unpacked
 from tallyward.llm.words import word_count
 from tallyward.operators.joins import lookup
-from tallyward.operators.ranking import number_rows
+from tallyward.operators.ranking import first_rows, number_rows
 from tallyward.runtime import scratch_folder, scratch_path, written
 
+_FILLERS_PER_SIZE = 3
+
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     """A ``weight`` for each ``source``: the values of ``cycle`` in turn, by code point of the name and null last."""
@@ -34,7 +36,8 @@ def plan_mix(
     Sources share the budget by their ``weight`` in ``weights``, but none gets more than ``max_epochs`` times its own
     size; what it cannot take goes to the others by weight. If all are capped, the mix stays below the budget. All
     documents of a source appear once per whole epoch. For the last, partial epoch they are taken in an order drawn
-    from ``seed``, ``doc_id`` and ``text``, so that the source misses its target by at most half a document.
+    from ``seed``, ``doc_id`` and ``text``. The document that would cross the target gives way to later, smaller
+    ones if these come closer, so a source misses its target by at most half a document and mostly by far less.
 
     Every row is returned with ``size`` (by default its words), ``source_size``, ``target``, ``repeats`` and ``taken``.
     A null text has size 0, and a null source is a source like any other. A source without a positive weight gets
@@ -51,10 +54,11 @@ def plan_mix(
     with scratch_folder(spark, "mix") as scratch:
         sized = written(rows.drop("row"), f"{scratch}/sizes")
         sources = written(_weighed_sources(sized, weights), f"{scratch}/sources")
+        targets = _water_filled(sources, budget_share, max_epochs)
         # The result is read after this call has returned, so this table of one row per source has to stay.
-        quotas = written(_quotas(sized, _water_filled(sources, budget_share, max_epochs)), scratch_path(spark, "mix"))
+        quotas = written(_quotas(sized, targets, scratch), scratch_path(spark, "mix"))
 
-    once_more = "coalesce(draw < last_draw OR (draw = last_draw AND takes_last), false)"
+    once_more = "coalesce(draw < last_draw OR array_contains(closing_draws, draw), false)"
     planned = lookup(rows, quotas, ["source"], spread_by=["draw"], match_nulls=True)
     planned = planned.selectExpr("*", f"epochs + int({once_more}) AS repeats")
     planned = planned.selectExpr("*", "size * repeats AS taken")
@@ -97,7 +101,7 @@ def _water_filled(sources: DataFrame, budget_share: float, max_epochs: float) ->
         level, capped_before = max(level, left_over / open_weight), capped
 
 
-def _quotas(sized: DataFrame, sources: DataFrame) -> DataFrame:
+def _quotas(sized: DataFrame, sources: DataFrame, scratch: str) -> DataFrame:
     """Each source's whole ``epochs`` and the draw at which its partial epoch ends.
 
     No source is sorted as a whole. Its draws are summed in strata, and only the stratum where the epoch ends is
@@ -109,9 +113,35 @@ def _quotas(sized: DataFrame, sources: DataFrame) -> DataFrame:
     wanted = sources.selectExpr("source", "target - epochs * source_size AS wanted")
     last_stratum = _where_filled(stratified, wanted, ["source"], "stratum").drop("size")
     last = _where_filled(stratified, last_stratum, ["source", "stratum"], "draw")
-    ends = last.selectExpr("source AS ended", "draw AS last_draw", "2 * wanted >= size AS takes_last")
+    ends = _closed(sized, written(last, f"{scratch}/crossings")).withColumnRenamed("source", "ended")
     joined = sources.join(ends, F.expr("source <=> ended"), "left")
-    return joined.select("source", "source_size", "target", "epochs", "last_draw", "takes_last")
+    return joined.select("source", "source_size", "target", "epochs", "last_draw", "closing_draws")
+
+
+def _closed(sized: DataFrame, crossings: DataFrame) -> DataFrame:
+    """Each source's ``last_draw``, which crosses its target, and the ``closing_draws`` that come nearest to it.
+
+    These are that draw alone, or later ones, largest first, from the earliest few draws of each class of size. A
+    source has at most 252 such classes, so its choice is small however many documents it has.
+    """
+    ends = crossings.selectExpr("source", "draw AS last_draw", "size - wanted AS excess", "wanted")
+    later = lookup(sized, ends, ["source"], spread_by=["draw"], how="inner", match_nulls=True)
+    fitting = (
+        later.where("draw >= last_draw")
+        .groupBy(*ends.columns, "draw")
+        .agg(F.sum("size").alias("size"))
+        .where("size BETWEEN 1 AND wanted OR draw = last_draw")
+        .selectExpr("*", "floor(4 * log2(size)) AS size_class")
+    )
+    fill = """aggregate(
+        sort_array(collect_list(struct(size, draw)), false),
+        struct(wanted AS missing, CAST(array() AS ARRAY<BIGINT>) AS draws),
+        (rest, next) -> IF(next.size > rest.missing, rest,
+            struct(rest.missing - next.size AS missing, array_append(rest.draws, next.draw) AS draws))
+    ) AS filled"""
+    fillers = first_rows(fitting, ["source", "size_class"], "draw", _FILLERS_PER_SIZE, "turn")
+    closing = "IF(excess < filled.missing, array(last_draw), filled.draws) AS closing_draws"
+    return fillers.groupBy(*ends.columns).agg(F.expr(fill)).selectExpr("source", "last_draw", closing)
 
 
 def _where_filled(rows: DataFrame, wanted: DataFrame, within: list[str], order: str) -> DataFrame:

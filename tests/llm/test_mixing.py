@@ -48,6 +48,14 @@ def test_sample_mix_matches_plain_water_filling(spark, medium_tables):
     assert not re.search("Python|Arrow|Pandas|hashpartitioning", executed_plan(mix))
 
 
+def test_small_documents_close_the_gap_that_a_large_one_would_overshoot(spark):
+    sizes = [1000] * 4 + [2**power for power in range(9)] * 2
+    rows = [(number, "w " * size, source) for source in "abcdefgh" for number, size in enumerate(sizes, ord(source))]
+    docs = table(spark, rows, DOCS)
+    planned = plan_mix(docs, cyclic_weights(docs, (1,)), budget_share=1.09).groupBy("source", "target").sum("taken")
+    assert all(abs(taken - target) < 0.005 * target for _, target, taken in planned.collect())
+
+
 def test_excess_cascades_and_only_the_seed_changes_the_draw(spark, as_if_large):
     chance = random.Random(0)
     counts = {"tiny": 10, "small": 300, "hot": 9000, None: 700}
