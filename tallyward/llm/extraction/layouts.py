@@ -37,6 +37,11 @@ _AROUND_MAIN_TEXT = ("frame", "main", "article", "heading", "body")
 FURNITURE_NAMES = frozenset(name for _, names in PARTS.values() for name in names.split() if name.isalpha()).difference(
     *(PARTS[part][1].replace("-", " ").split() for part in _AROUND_MAIN_TEXT)
 )
+ADVERT_NAMES = frozenset(PARTS["advert"][1].split())
+_PLAIN_NAMES = "box block item content text inner left right section".split()
+# Every word and element that sites use to tell their parts.
+STOCK_NAMES = frozenset(_PLAIN_NAMES).union(*(names.replace("-", " ").lower().split() for _, names in PARTS.values()))
+STOCK_TAGS = frozenset(f"<{tag}>" for tags, _ in PARTS.values() for tag in tags.split())
 # Stock phrases of web pages in English, German, French and Spanish.
 PHRASES = {
     "menu": "Home|About|Contact|News|Log in|Privacy|Terms|Next|Previous|Skip to content|Impressum|Accueil|Inicio",
@@ -68,6 +73,7 @@ class _Layout:
         self._tagged, self._named = chance.choice(_HABITS)
         self._is_tabular = not self._tagged and self._is(0.25)
         self._paragraph = chance.choice(["p", "p", "p", "p", "div"])
+        self._in_article = False
 
     def page(self) -> str:
         if self._is(0.06):
@@ -90,21 +96,35 @@ class _Layout:
         title = self._main(self._chance.choice(["h1"] * 4 + ["h2"]), self._words(2, 12)) if self._is(0.9) else ""
         head = self._maybe(0.25, "heading", title + self._some(0.2 * self._named, self._byline))
         blocks = [self._main_block() for _ in range(self._chance.choice([1, 1, 2, 3, 4, 6, 8, 12]))]
+        if self._is(0.3):
+            blocks += [self._chapter() for _ in self._few(1, 3)]
+        self._in_article = True
         for interruption in (self._advert, self._advert, self._related, self._share, self._form, self._hidden):
-            if self._is(0.2 * self._named + 0.02):
+            if self._is(0.2 * self._named + 0.04):
                 blocks.insert(self._chance.randint(1, len(blocks)), interruption())
-        if self._is(0.08):
+        if self._is(0.14):
             blocks = ["<br><br>".join(self._sentences() for _ in self._few(2, 6)) + MAIN_TEXT_MARK + "<hr>"]
         if len(blocks) > 3 and self._is(0.15):
             blocks = [self._part("body", "".join(blocks[at : at + 3])) for at in range(0, len(blocks), 3)]
         body = self._maybe(0.4, "body", "".join(blocks)) + self._some(0.12, self._share, self._pager, self._related)
         body += self._some(0.05 + 0.15 * self._named, self._comments)
+        self._in_article = False
         return head + self._part("article", body) if self._is(0.08) else self._maybe(0.92, "article", head + body)
 
+    def _chapter(self) -> str:
+        """Main text in an element of its own, which may hold further ones."""
+        content = self._some(0.8, self._subheading) + "".join(self._main_block() for _ in self._few(1, 2))
+        tag = self._chance.choice(["section", "section", "div"] if self._tagged or self._named else ["section"])
+        return _element(tag, content + self._some(0.2, self._chapter)) + self._some(0.2, self._main_block)
+
+    def _subheading(self) -> str:
+        text = self._words(1, 8)
+        return self._main(self._chance.choice(["h2", "h3", "h4"]), self._link(text) if self._is(0.1) else text)
+
     def _main_block(self) -> str:
         match self._chance.randrange(22):
             case 0 | 1:
-                return self._main(self._chance.choice(["h2", "h3", "h4"]), self._words(1, 8)) + self._main_paragraph()
+                return self._subheading() + self._some(0.9, self._main_paragraph)
             case 2:
                 items = "".join(self._main("li", self._words(1, 20)) for _ in self._few(2, 5))
                 return self._main_paragraph() + _element(self._chance.choice(["ul", "ol"]), items)
@@ -126,6 +146,10 @@ class _Layout:
         if self._is(0.1):
             opening = self._chance.choice(["b", "em", "strong", "i", "span", "font", "a href=/"])
             text = f"<{opening}>{self._words(1, 4)}</{opening.split()[0]}> {text}"
+        if self._is(0.04):
+            mark = self._chance.choice(["hidden", f"class={self._chance.choice(sorted(ADVERT_NAMES))}"])
+            aside = f"{MAIN_TEXT_MARK}<span {mark}>{self._sentences(40)}</span>"
+            return _element(self._paragraph, text + aside + (self._sentences() + MAIN_TEXT_MARK) * self._is(0.7))
         return self._main(self._paragraph, text)
 
     def _main(self, tag: str, text: str) -> str:
@@ -198,11 +222,13 @@ class _Layout:
     def _part(self, part: str, content: str) -> str:
         tags, names = (choices.split() for choices in PARTS[part])
         tag = self._chance.choice(tags) if self._is(self._tagged) else self._chance.choice(["div"] * 6 + ["section"])
-        is_named = self._is(self._named) or (tag == "div" and self._is(self._tagged))
+        # Inside an article, a section or division without a name is one of its chapters.
+        stands_out = self._in_article and part not in _AROUND_MAIN_TEXT and tag in ("div", "section")
+        is_named = stands_out or self._is(self._named) or (tag == "div" and self._is(self._tagged))
         classes = [self._chance.choice(names)] if is_named else []
         if self._is(0.3):
             meaningless = "".join(self._chance.choices(string.ascii_lowercase, k=5))
-            classes.append(self._chance.choice([meaningless, *"box block item content text inner left right".split()]))
+            classes.append(self._chance.choice([meaningless, *_PLAIN_NAMES]))
         if part in ("frame", "main", "article") and self._is(0.02):
             classes.append(self._chance.choice(sorted(FURNITURE_NAMES)))
         if self._is_tabular and self._is(0.6):

@@ -2,8 +2,12 @@
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from tallyward.llm.extraction.layouts import ADVERT_NAMES, STOCK_NAMES, STOCK_TAGS
+
 # Element classes of the HTML standard.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp
@@ -24,8 +28,9 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(["p", *_HEADINGS], _HEADINGS),
 }
-# As in browsers, deeper elements become siblings.
-_MAX_DEPTH = 512
+_EMPTY_INLINE = frozenset(["img", "source", "wbr"])
+# A path with this many steps takes on only stock names, or endless nesting would cost the square of its depth.
+_CROWDED_PATH = 256
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -41,8 +46,11 @@ _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"]
 _MODIFIER = re.compile(r"\b(?:has|with|without|no)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ANCHOR = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 
 HIDDEN = "[hidden]"
+_TELLING = STOCK_NAMES | STOCK_TAGS | {HIDDEN}
+_SET_APART = ADVERT_NAMES | {HIDDEN}
 
 
 @dataclass(slots=True, eq=False)
@@ -55,11 +63,16 @@ class Element:
     path: frozenset[str]
     characters: int = 0
     linked: int = 0
+    open_namesakes: int = 0
 
 
 @dataclass(slots=True)
 class Leaf:
-    """``joins_previous`` and ``joins_headline`` are the depths of the deepest element shared with those leaves."""
+    """``joins_previous`` and ``joins_headline`` are the depths of the deepest element shared with those leaves.
+
+    An inline element that is hidden or named as an advert is a leaf of its own. ``spacing`` therefore tells whether a
+    block boundary or white space parts a leaf from the one before, and whether its text began and ended with a space.
+    """
 
     text: str
     linked: int
@@ -68,6 +81,7 @@ class Leaf:
     joins_previous: int
     joins_headline: int
     headline_depth: int
+    spacing: tuple[bool, bool, bool]
 
 
 def leaves_of(page: str) -> list[Leaf]:
@@ -85,10 +99,23 @@ def leaves_of(page: str) -> list[Leaf]:
     return tree.finished()
 
 
+def text_of(leaves: list[Leaf], kept: Iterable[bool]) -> str:
+    """The ``kept`` leaves in order, with one space wherever the page has a boundary or a space between them."""
+    parts, is_apart = [], False
+    for leaf, is_kept in zip(leaves, kept):
+        parted, leading, trailing = leaf.spacing
+        is_apart |= parted
+        if is_kept:
+            parts += [" ", leaf.text] if parts and (is_apart or leading) else [leaf.text]
+            is_apart = trailing
+    return "".join(parts)
+
+
 class _Tree:
     def __init__(self) -> None:
         self._leaves: list[Leaf] = []
         self._open = Element("body", None, 0, frozenset())
+        self._blocks, self._open_tags, self._parted = ["body"], Counter(), True
         self._texts: list[str] = []
         self._wrappers: set[str] = set()
         self._in_link, self._linked = False, 0
@@ -98,37 +125,39 @@ class _Tree:
         if self._texts or text.strip():
             self._texts.append(html.unescape(text) if "&" in text else text)
             self._linked += len(text.strip()) if self._in_link else 0
+        else:
+            self._parted = True
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _INLINE:
-            self._in_link = self._in_link or (tag == "a" and "href" in attributes.lower())
-            if not self._texts and tag != "img":
-                self._wrappers |= {f"<{tag}>", *_names(attributes)}
+            self._start_inline(tag, attributes)
         elif tag == "br":
             self.add_text(" ")
         else:
             self._close_leaf()
+            self._parted = True
             if tag not in _VOID and tag not in _FRAME:
                 ended = _IMPLIED_ENDS.get(tag, ())
-                while self._open.tag in ended or (self._open.tag == "p" and tag not in _CONTROLS):
-                    self._close_element()
-                if self._open.depth == _MAX_DEPTH:
+                while self._blocks[-1] in ended or (self._blocks[-1] == "p" and tag not in _CONTROLS):
                     self._close_element()
-                own = [f"<{tag}>", *_names(attributes), *(tag.split("-") if "-" in tag else ())]
-                self._open = Element(tag, self._open, self._open.depth + 1, self._open.path.union(own))
+                self._open_element(tag, [*_names(tag, attributes), *(tag.split("-") if "-" in tag else ())])
 
     def end(self, tag: str) -> None:
         if tag in _INLINE:
             self._in_link = self._in_link and tag != "a"
             if not self._texts:
                 self._wrappers.clear()
+            if tag == self._open.tag and self._open.open_namesakes:
+                self._open.open_namesakes -= 1
+            elif tag == self._open.tag:
+                self._close_leaf()
+                self._close_element()
             return
         self._close_leaf()
-        element, tags = self._open, _HEADINGS if tag in _HEADINGS else (tag,)
-        while element.parent and element.tag not in tags:
-            element = element.parent
-        while element.parent and self._open is not element.parent:
-            self._close_element()
+        self._parted, tags = True, _HEADINGS if tag in _HEADINGS else (tag,)
+        if any(map(self._open_tags.get, tags)):
+            while self._close_element().tag not in tags:
+                pass
 
     def finished(self) -> list[Leaf]:
         self._close_leaf()
@@ -136,37 +165,72 @@ class _Tree:
             self._close_element()
         return self._leaves
 
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        if tag in _EMPTY_INLINE:
+            return
+        names = _names(tag, attributes)
+        if _SET_APART.isdisjoint(names):
+            self._open.open_namesakes += tag == self._open.tag
+            if not self._texts:
+                self._wrappers |= {f"<{tag}>", *names}
+        else:
+            self._close_leaf()
+            self._open_element(tag, names)
+        if tag == "a" and "href" in attributes.lower():
+            # A heading's link to its own place leads nowhere else.
+            self._in_link |= not (self._blocks[-1] in _HEADINGS and _ANCHOR.search(attributes))
+
+    def _open_element(self, tag: str, names: list[str]) -> None:
+        path, own = self._open.path, {f"<{tag}>", *names}
+        own = own if len(path) < _CROWDED_PATH else own & _TELLING
+        self._open = Element(tag, self._open, self._open.depth + 1, path if own <= path else path | own)
+        self._open_tags[tag] += 1
+        if tag not in _INLINE:
+            self._blocks.append(tag)
+
     def _close_leaf(self) -> None:
         if not self._texts:
             return
-        if text := " ".join("".join(self._texts).split()):
+        raw = "".join(self._texts)
+        if text := " ".join(raw.split()):
             element, linked = self._open, min(self._linked, len(text))
             if element.tag == "h1":
                 self._joins_headline = self._headline_depth = element.depth
             path = element.path | self._wrappers if self._wrappers else element.path
             place = self._joins_previous, self._joins_headline, self._headline_depth
-            self._leaves.append(Leaf(text, linked, element, path, *place))
+            spacing = self._parted, raw[0].isspace(), raw[-1].isspace()
+            self._leaves.append(Leaf(text, linked, element, path, *place, spacing))
             element.characters += len(text)
             element.linked += linked
             self._joins_previous = element.depth
-        self._texts, self._wrappers, self._linked = [], set(), 0
+        self._texts, self._wrappers, self._linked, self._parted = [], set(), 0, not text
 
-    def _close_element(self) -> None:
+    def _close_element(self) -> Element:
         closed, self._open = self._open, self._open.parent
+        self._open_tags[closed.tag] -= 1
+        if closed.tag not in _INLINE:
+            self._blocks.pop()
         self._open.characters += closed.characters
         self._open.linked += closed.linked
         self._in_link = False
         self._joins_previous = min(self._joins_previous, self._open.depth)
         self._joins_headline = min(self._joins_headline, self._open.depth)
+        return closed
+
 
+def _names(tag: str, attributes: str) -> list[str]:
+    """The words in an element's classes, id and role, and a mark if it is hidden.
 
-def _names(attributes: str) -> list[str]:
-    """The words in an element's classes, id and role, and a mark if it is hidden."""
+    The id of a section or heading mostly spells its topic, such as "legal-background", so it counts only if all its
+    words are stock names.
+    """
     names = []
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name = name.lower()
         if name in _NAMING_ATTRIBUTES:
-            names += [part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", value))]
+            parts = [part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", value))]
+            is_topic = name == "id" and (tag == "section" or tag in _HEADINGS) and not STOCK_NAMES.issuperset(parts)
+            names += [] if is_topic else parts
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             names.append(HIDDEN)
     return names

@@ -1,7 +1,5 @@
 """Apply a block labeller to a table of pages."""
 
-from itertools import compress
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.llm.columns import with_computed
 from tallyward.llm.extraction.features import Features
-from tallyward.llm.extraction.leaves import leaves_of
+from tallyward.llm.extraction.leaves import leaves_of, text_of
 from tallyward.llm.extraction.network import BlockLabeller
 
 
@@ -29,9 +27,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
         parsed = [leaves_of(page.decode(errors="replace")) for page in markup.fill_null(b"").to_pylist()]
         features = Features.of(parsed)
         verdicts = np.split(labeller.scores(features) > 0, features.bounds[1:-1])
-        kept = [[leaf.text for leaf in compress(leaves, is_main)] for leaves, is_main in zip(parsed, verdicts)]
-        counts = [pa.array(map(len, blocks), pa.int32()) for blocks in (parsed, kept)]
-        return [pa.array(map(" ".join, kept), pa.string()), *counts]
+        counts = [pa.array(map(count, verdicts), pa.int32()) for count in (len, np.count_nonzero)]
+        return [pa.array(map(text_of, parsed, verdicts), pa.string()), *counts]
 
     source = F.col("html").cast("string").cast("binary")
     return with_computed(pages, source, lambda: extract, "text string, n_blocks int, n_main_blocks int")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyward.llm.extraction.features import SLOTS, Features
-from tallyward.llm.extraction.leaves import leaves_of
+from tallyward.llm.extraction.leaves import leaves_of, text_of
 from tallyward.llm.extraction.main_text import extract_main_text
 from tallyward.llm.extraction.network import BlockLabeller
 from tallyward.llm.extraction.training import fit_block_labeller, train
@@ -40,6 +40,18 @@ LAYOUTS = [
     "{M}",
     "<nav><a href=/>{t}</a></nav><div class=ad>{x}</div><footer>{x}</footer>",
 ]
+# What an article may end with.
+ENDINGS = [
+    "<h2>{T}</h2><p>{M}</p>",
+    "<section><h2>{T}</h2><p>{M}</p></section>",
+    '<section id="legal-background"><h2>{T}</h2><p>{M}</p></section>',
+    '<h2><a href="#s">{T}</a></h2>',
+    '<p>{M} <span class="ad">{x}</span> {M}</p>',
+    "<p>{M} <span hidden>{t}</span></p>",
+    "<section><h2>{T}</h2><section><h3>{T}</h3><p>{M}</p></section></section>",
+    "<div><div><p>{M}</p><p>{M}</p></div></div>",
+    "<form><label>{t}</label><input><button>{t}</button></form><p>{M}</p>",
+]
 
 
 def filled(layout: str, seed: int) -> tuple[str, str]:
@@ -72,6 +84,34 @@ def test_sample_pages_give_exactly_their_articles(spark, medium_tables):
     assert {row[0]: row[1:4] for row in page_main_text(spark, medium_tables).collect()} == expected
 
 
+def test_sample_articles_keep_their_sections_and_lose_inline_adverts(spark, small_tables, tmp_path):
+    rows, expected = [], []
+    for number, page in enumerate(sample_rows(small_tables, "pages")[:50] * len(ENDINGS)):
+        ending, kept = filled(ENDINGS[number // 50], number)
+        article = re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        rows.append((number, page["url"], page["html"].replace("</article>", f"{ending}</article>")))
+        expected.append(" ".join(f"{html.unescape(article)} {kept}".split()))
+    table(spark, rows, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = page_main_text(spark, str(tmp_path)).collect()
+    wrong = [row.page_id // 50 for row in found if row.text != expected[row.page_id]]
+    assert len(found) == 450 and all(wrong.count(number) <= 1 for number in wrong), wrong
+
+
+def test_depth_changes_nothing(labeller):
+    for seed in range(10):
+        page, article = filled("<article><h1>{T}</h1><p>{M}</p><p>{M}</p><aside><p>{x}</p></aside></article>", seed)
+        for depth in (4, 600, 20_000):
+            leaves = leaves_of("".join(f"<div id=q{name}>" for name in words(seed, depth)) + "</ul>" * depth + page)
+            assert text_of(leaves, labeller.scores(Features.of([leaves])) > 0) == article
+
+
+def test_an_inline_leaf_adds_no_space_and_ends_with_its_paragraph():
+    leaves = leaves_of("<p>un<span class=ad> x <span>y</span> z</span>cut <b hidden>h</b>, on<i class=ad>open<p>next")
+    assert [leaf.text for leaf in leaves] == ["un", "x y z", "cut", "h", ", on", "open", "next"]
+    assert text_of(leaves, [True] * 7) == "un x y zcut h, onopen next"
+    assert text_of(leaves, [leaf.element.tag == "p" for leaf in leaves]) == "uncut , on next"
+
+
 def test_hand_written_layouts(spark, labeller):
     rows = [(number, *filled(layout, seed)) for number, layout in enumerate(LAYOUTS) for seed in range(20)]
     found = extract_main_text(table(spark, rows, "layout int, html string, expected string"), labeller).collect()
