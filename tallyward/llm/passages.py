@@ -50,6 +50,7 @@ def remove_repeated_passages(
     A null, empty or shorter text is left alone, as is a repeat within one document. Rows that share an id do not cut
     each other, so repeated rows get equal results. A row without an id neither loses words nor makes others lose
     them. Texts of any length are read whole. Other columns pass through; those named like a result are replaced.
+    No rows give no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

@@ -88,7 +88,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Characters without a piece become byte ids, or the unknown id if the model has none. So does a literal U+2581, which
     therefore survives decoding, unless the model normalises it away. A null text has null ids and an empty text none;
     both count 0 and round-trip. Equal scores go to the longer last piece, so repeated rows get equal ids. Other
-    columns pass through; those named like a result are replaced. Nothing is shuffled.
+    columns pass through; those named like a result are replaced. Nothing is shuffled, and no rows give no rows.
     """
 
     def prepare():
@@ -109,7 +109,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add, or replace, the ``text`` that ``token_ids`` spell.
 
     Null gives null and no ids give empty text. Control ids spell nothing. A null id or one outside the vocabulary reads
-    like the unknown id, and byte ids that are no valid UTF-8 give U+FFFD. Other columns pass through.
+    like the unknown id, and byte ids that are no valid UTF-8 give U+FFFD. Other columns pass through, and no rows give
+    no rows.
     """
 
     def prepare():

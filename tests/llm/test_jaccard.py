@@ -6,7 +6,8 @@ import pytest
 
 from tallyward.llm import jaccard
 from tallyward.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from tests.llm.corpora import assert_clashes_survive, split_words, table, with_clashes, words
+from tallyward.llm.queries import near_duplicate_components
+from tests.llm.corpora import assert_clashes_survive, sample_rows, split_words, table, with_clashes, words
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -51,6 +52,11 @@ def test_groups_match_brute_force(spark, as_if_large, width, percent, fragments)
     assert Counter(map(tuple, found.collect())) == brute_force(rows, width, percent)
 
 
+def test_sample_documents_match_brute_force(spark, small_tables):
+    rows = [(doc["doc_id"], doc["text"]) for doc in sample_rows(small_tables, "documents")]
+    assert Counter(map(tuple, near_duplicate_components(spark, small_tables).collect())) == brute_force(rows, 3, 90)
+
+
 def test_pairs_match_brute_force(spark):
     rows = sorted(drifting_texts(1))
     first, expected = {}, set()
