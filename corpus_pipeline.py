@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.llm.columns import packed, unpacked
 from tallyward.llm.jaccard import drop_near_duplicates
-from tallyward.llm.language import fit_language_model, identify_languages
+from tallyward.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from tallyward.llm.mixing import cyclic_weights, mix_sources
 from tallyward.llm.passages import remove_repeated_passages
 from tallyward.llm.pieces import encode
@@ -21,11 +21,12 @@ from tallyward.runtime import scratch_folder, scratch_path, written
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or lie far from every language that the ``lang`` labels teach.
 
-    A document needs no label of its own to stay. If none has a label, only texts without a letter go.
+    A document without a label gets the language found. If none has a label, only texts without a letter go.
     """
     docs = on_all_cores(docs, "doc_id")
     judged = identify_languages(packed(docs, text=F.col("text")), fit_language_model(docs))
-    return judged.where("NOT rejected").select("row.*")
+    named = judged.withColumn("lang", F.expr(f"coalesce(row.lang, nullif(lang_pred, '{UNDETERMINED}'))"))
+    return unpacked(named.where("NOT rejected"), "lang")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
