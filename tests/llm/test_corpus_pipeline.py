@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tallyward.runtime import written
 from tests.llm.corpora import assert_clashes_survive, table, with_clashes, words
@@ -39,6 +41,7 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
 
     ids = {name: Counter(row.doc_id for row in found) for name, found in kept.items()}
     assert Counter(row[0] for row in rows) - ids["language_id"] == Counter([40, 41, 42])
+    assert {row.lang for row in kept["language_id"]} == {"xx"}
     assert ids["language_id"] - ids["near_duplicates"] == Counter([3, 43, 44])
     assert ids["near_duplicates"] - ids["substring_dedup"] == Counter([47])
     changed = set(kept["substring_dedup"]) - set(kept["near_duplicates"])
@@ -47,6 +50,14 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
     assert ids["sentencepiece"] == ids["source_mix"] and all(row.round_trips for row in kept["sentencepiece"])
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_later_stages_take_null_and_empty_texts_too(spark, tmp_path, name, stage):
+    rows = [(1, None, None, "a", None), (2, "", "", "a", 0), (3, " ", "xx", "a", 1), (None, prose(1), None, "a", None)]
+    found = stage(spark, with_clashes(table(spark, rows, DOCUMENTS)), str(tmp_path)).collect()
+    assert {row.doc_id for row in found} == {1, 2, 3, None}
+    assert name == "sentencepiece" or {row[:5] for row in found} == set(rows)
+
+
 def test_sample_documents_become_tokens(spark, small_tables):
     rows = corpus_pipeline.run(spark, small_tables).collect()
     assert len({row.doc_id for row in rows}) > 150 and all(row.round_trips and row.n_tokens for row in rows)
