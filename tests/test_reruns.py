@@ -124,7 +124,7 @@ def test_a_foreign_file_makes_an_extract_inconsistent(site, warehouse):
 
 
 def test_an_altered_export_fails_parity_and_a_missing_one_blocks_trust(spark, site, warehouse):
-    (summary,) = site.glob("published/report_pack/summary/*/part-*")
+    (summary,) = site.glob("published/versions/*/*/report_pack/summary/part-*")
     exported = pq.ParquetFile(summary).read()
     rows = exported.to_pylist()
     rows[0]["actual_value"] += 1e-6
