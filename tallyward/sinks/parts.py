@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StringType, StructType
 
-from tallyward.functions.sql import Sql, is_in, switch
+from tallyward.functions.sql import Sql, is_in, switch, text_array
 from tallyward.keys import PERIOD, checked_period
-from tallyward.runtime import local_table, map_batches
+from tallyward.runtime import map_batches
 from tallyward.sinks.formats import Format
 from tallyward.storage import TaskFiles
 
@@ -31,6 +31,7 @@ ROWS_PER_SLOT = 500_000
 RECEIPT = f"{PERIOD} string, output string, file string, record_count bigint, byte_count bigint, sha256 string"
 
 _SLOT = ("output", PERIOD, "slot")
+_ONE_SLOT = "0"
 _BY_CONTENT = "xxhash64(_record)"
 
 
@@ -41,14 +42,14 @@ class Output:
     name: str
     rows: DataFrame
     format: Format
-    slot: Sql = "0"
+    slot: Sql = _ONE_SLOT
     order: Sql = _BY_CONTENT
 
 
 def even_slots(sizes: Mapping[str, int], rows_per_slot: int = ROWS_PER_SLOT, by: Sql = _BY_CONTENT) -> Sql:
     """Deal rows by a hash into as many slots as their period's row count in ``sizes`` asks for."""
     counts = {period: str(math.ceil(size / rows_per_slot)) for period, size in sizes.items() if size > rows_per_slot}
-    return f"pmod({by}, coalesce({switch(PERIOD, counts)}, 1))" if counts else "0"
+    return f"pmod({by}, coalesce({switch(PERIOD, counts)}, 1))" if counts else _ONE_SLOT
 
 
 def period_sizes(rows: DataFrame) -> dict[str, int]:
@@ -61,17 +62,20 @@ def write_parts(
     """A ``RECEIPT`` for each file. Computing them writes the files to ``folder/PERIOD/NAME``, a qualified path.
 
     Each output gets at least one file per period, be it without records. A file holds at most ``part_bytes`` of
-    uncompressed records, or a single longer one. Outputs whose records and order have the same types share a shuffle.
+    uncompressed records, or a single longer one. Outputs of one kind, whose records and order have the same types,
+    share a shuffle. So do all that fit one slot, since their few rows can afford empty columns for the other kinds.
     """
-    periods, alike = list(map(checked_period, periods)), {}
+    kinds, shuffles, targets = {}, {}, []
     for number, output in enumerate(outputs):
-        rendered = output.rows.where(is_in(PERIOD, periods)).selectExpr("*", f"{output.format.record} AS _record")
-        placed = rendered.selectExpr(
-            f"{number} AS output", PERIOD, f"bigint({output.slot}) AS slot", f"{output.order} AS place", "_record"
+        placed = output.rows.selectExpr("*", f"{output.format.record} AS _record").selectExpr(
+            str(number), PERIOD, f"bigint({output.slot})", output.order, "_record"
         )
-        alike.setdefault(placed.schema.simpleString(), {})[number] = placed
-    write = partial(_write_slots, folder, [(output.name, output.format) for output in outputs], part_bytes)
-    return reduce(DataFrame.union, (map_batches(_by_slot(group, periods), write, RECEIPT) for group in alike.values()))
+        kind = kinds.setdefault(tuple(name for _, name in placed.dtypes), len(kinds))
+        sharing = shuffles.setdefault(None if output.slot == _ONE_SLOT else kind, {})
+        sharing[number] = placed.toDF(*_SLOT, f"place_{kind}", f"record_{kind}")
+        targets.append((output.name, output.format, f"record_{kind}"))
+    write, periods = partial(_write_slots, folder, targets, part_bytes), list(map(checked_period, periods))
+    return reduce(DataFrame.union, (map_batches(_by_slot(own, periods), write, RECEIPT) for own in shuffles.values()))
 
 
 def records_before(file: Sql, rows_per_slot: int) -> Sql:
@@ -82,14 +86,18 @@ def records_before(file: Sql, rows_per_slot: int) -> Sql:
 
 def _by_slot(outputs: Mapping[int, DataFrame], periods: Sequence[str]) -> DataFrame:
     """The records of all ``outputs``, sorted, with their ``size``. A row without one stands for each first slot."""
-    rows = reduce(DataFrame.union, outputs.values())
-    firsts = [{"output": number, PERIOD: period, "slot": 0} for number in outputs for period in periods]
-    placeholders = local_table(rows.sparkSession, firsts, f"output int, {PERIOD} string, slot bigint").coalesce(1)
+    placeholders = next(iter(outputs.values())).sparkSession.sql(
+        f"""SELECT *, explode({text_array(periods)}) AS {PERIOD}, 0L AS slot
+        FROM explode(array({", ".join(map(str, outputs))})) AS outputs(output)"""
+    )
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs.values(), placeholders)
+    records = [field for field in rows.schema if field.name.startswith("record_")]
+    sizes = [f"nvl2({field.name}, {_size(field.name, field.dataType)}, NULL)" for field in records]
     return (
-        rows.unionByName(placeholders, allowMissingColumns=True)
+        rows.where(is_in(PERIOD, periods))
         .repartition(*_SLOT)
-        .sortWithinPartitions(*_SLOT, "place", "_record")
-        .selectExpr(*_SLOT, "_record", f"{_size('_record', rows.schema['_record'].dataType)} AS size")
+        .sortWithinPartitions(*rows.columns)
+        .selectExpr(*_SLOT, *(field.name for field in records), f"coalesce({', '.join(sizes)}) AS size")
     )
 
 
@@ -100,12 +108,12 @@ def _size(value: Sql, kind: DataType) -> Sql:
 
 
 def _write_slots(
-    folder: str, outputs: Sequence[tuple[str, Format]], part_bytes: int, batches: Iterator[pa.RecordBatch]
+    folder: str, targets: Sequence[tuple[str, Format, str]], part_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files = TaskFiles()
     for (number, period, slot), pieces in groupby(_slot_pieces(batches), itemgetter(0)):
-        (name, file_format), before = outputs[number], 0
-        for records in _filled_parts(map(itemgetter(1), pieces), part_bytes, file_format.max_records):
+        (name, file_format, column), before = targets[number], 0
+        for records in _filled_parts(map(itemgetter(1), pieces), column, part_bytes, file_format.max_records):
             content = file_format.encode(records)
             file = f"{period}/{name}/part-{slot:08}{f'_{before:010}' if before else ''}.{file_format.extension}"
             files.put(f"{folder}/{file}", content)
@@ -121,17 +129,19 @@ def _slot_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.
         ends = {end for name in _SLOT for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
         for start, end in pairwise([0, *sorted(ends)]):
             piece = batch.slice(start, end - start)
-            yield tuple(piece[name][0].as_py() for name in _SLOT), piece.filter(piece["_record"].is_valid())
+            yield tuple(piece[name][0].as_py() for name in _SLOT), piece.filter(piece["size"].is_valid())
 
 
-def _filled_parts(pieces: Iterable[pa.RecordBatch], part_bytes: int, max_records: int) -> Iterator[pa.Array]:
+def _filled_parts(
+    pieces: Iterable[pa.RecordBatch], column: str, part_bytes: int, max_records: int
+) -> Iterator[pa.Array]:
     """A slot's records, file by file. Where a file ends does not depend on where the pieces do."""
     held, count, size = [], 0, 0
     for piece in pieces:
         while True:
             sizes = size + np.cumsum(piece["size"].to_numpy())
             fitting = min(max(int(np.searchsorted(sizes, part_bytes, "right")), 1 - count), max_records - count)
-            held.append(piece["_record"][:fitting])
+            held.append(piece[column][:fitting])
             if fitting >= len(piece):
                 break
             yield pa.concat_arrays(held)

@@ -46,7 +46,7 @@ class Version:
 
 @dataclass(frozen=True)
 class Edition:
-    """The ``folders`` of some periods at one moment. Later publications do not change what it reads."""
+    """The ``folders`` of some periods at one moment. Later versions are written beside them, never into them."""
 
     spark: SparkSession
     folders: Mapping[str, str]
