@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyward.config import AUDIT, DEFAULTS, ONBOARDING, ROSTER, Settings
 from tallyward.functions.identifiers import has_valid_check_digit, npi_number
@@ -47,16 +48,15 @@ def issue_log(
     Without ``reference`` data, the market, team, provider, owner and cross-feed rules are left out. Where several
     runs saw the same rows, ``per_run`` copies rows for each, after the rules on single rows have been applied.
 
-    Nothing is stored. A first pass, which runs at once and shuffles no row, finds the hot keys and the months that have
-    onboarding rows. One shuffle then serves all rules on rows, and another all rules on items. Give the ``events`` only
-    if they are at hand; otherwise that second shuffle finds the stale ones too.
+    Nothing is stored. One shuffle serves all rules on rows, and another all rules on items. Give the ``events`` only if
+    they are at hand; otherwise that second shuffle finds the stale ones too. A large input first gets a pass, which
+    runs at once and shuffles no row, for its hot keys.
     """
     seen = per_run(staged)
-    month, duplicate_key = scope(seen)[0], (*DUPLICATE_KEY, *scope(seen))
-    with_onboarding = f"IF(source_file_type = '{ONBOARDING}', {month}, NULL)"
+    duplicate_key = (*DUPLICATE_KEY, *scope(seen))
     # Rows whose keys would all fit a broadcast cannot overload a task, however many of them are duplicates.
-    counted = [] if fits_broadcast(seen.select(*duplicate_key)) else [duplicate_key]
-    summary = summarize_keys(seen, [*counted, *_shuffled_lookups(reference)], note=with_onboarding)
+    key_sets = _shuffled_lookups(reference) + ([] if fits_broadcast(seen.select(*duplicate_key)) else [duplicate_key])
+    summary, checked_months = _first_pass(seen, key_sets)
 
     rows, findings = _with_npi_number(staged), _required_field_findings() + _npi_findings() + _status_findings(settings)
     on_items = [_stale_backlog(settings)] if events is None else []
@@ -64,7 +64,7 @@ def issue_log(
         rows = _with_market_and_team(rows, reference.markets, reference.teams, summary)
         rows = _with_conflicts(rows, reference.providers, "left", summary)
         findings = [*_single_row_findings(settings), _CONFLICT]
-        on_items += _cross_feed_findings(settings, is_in(month, summary.noted))
+        on_items += _cross_feed_findings(settings)
 
     flags = " + ".join(f"IF({finding.condition}, {1 << bit}, 0)" for bit, finding in enumerate(findings))
     judged = per_run(rows.selectExpr("*", f"{flags} AS broken_rules"))
@@ -73,7 +73,7 @@ def issue_log(
     hot_duplicates = summary.hot.get(duplicate_key, HotKeys(duplicate_key, {}))
     parts = [_issues(with_repeats(judged, hot_duplicates, SOURCE_ROW, "repeats"), [*flagged, duplicate])]
     if on_items:
-        parts.append(_item_issues(seen, settings, on_items))
+        parts.append(_item_issues(seen, checked_months, on_items, settings))
     if events is not None:
         parts.append(stale_backlog_issues(events, settings).drop("backlog_age_days"))
     return reduce(DataFrame.unionByName, parts).selectExpr(
@@ -152,10 +152,7 @@ def cross_feed_issues(staged: DataFrame, settings: Settings = DEFAULTS) -> DataF
     "Last" means file order alone here, unlike the choice of an event's winners. A month without any
     onboarding rows is not checked, since every published listing would look premature.
     """
-    within = scope(staged)
-    # One row per month or run, however many rows the feeds have.
-    checkable = F.broadcast(rows_of_feed(staged, ONBOARDING).select(*within).distinct())
-    return _item_issues(staged, settings, _cross_feed_findings(settings)).join(checkable, within)
+    return _item_issues(staged, _months_with_onboarding(staged), _cross_feed_findings(settings), settings)
 
 
 def stale_backlog_issues(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -194,6 +191,21 @@ _DUPLICATE = _Finding(
 )
 
 
+def _first_pass(staged: DataFrame, key_sets: Sequence[Sequence[str]]) -> tuple[KeySummary, DataFrame]:
+    """The hot keys, and the ``_months_with_onboarding``, which need no scan of their own if keys are counted anyway."""
+    if not key_sets:
+        return KeySummary({}, []), _months_with_onboarding(staged)
+    month = staged.schema[scope(staged)[0]]
+    summary = summarize_keys(staged, key_sets, note=f"IF(source_file_type = '{ONBOARDING}', {month.name}, NULL)")
+    months = ({month.name: value} for value in summary.noted)
+    return summary, local_table(staged.sparkSession, months, StructType([month]))
+
+
+def _months_with_onboarding(staged: DataFrame) -> DataFrame:
+    """One row per month or run, however many rows the feeds have."""
+    return rows_of_feed(staged, ONBOARDING).select(scope(staged)[0]).distinct()
+
+
 def _shuffled_lookups(reference: ReferenceData | None) -> list[tuple[str]]:
     """The keys of the reference tables that are too large to broadcast."""
     if reference is None:
@@ -323,11 +335,11 @@ def _stale_backlog(settings: Settings) -> _Finding:
     )
 
 
-def _cross_feed_findings(settings: Settings, is_checked: Sql = "true") -> list[_Finding]:
+def _cross_feed_findings(settings: Settings) -> list[_Finding]:
     return [
         _Finding(
             "audit_onboarding_mismatch",
-            f"last_audit.published AND onboarded IS NOT TRUE AND {is_checked}",
+            "last_audit.published AND onboarded IS NOT TRUE AND is_checked",
             sentence("Directory audit shows `published` before onboarding is completed."),
         ),
         _Finding(
@@ -337,15 +349,16 @@ def _cross_feed_findings(settings: Settings, is_checked: Sql = "true") -> list[_
         ),
         _Finding(
             "unexpected_status_transition",
-            f"last_audit.published AND {is_in('roster_status', settings.open_statuses)} AND {is_checked}",
+            f"last_audit.published AND {is_in('roster_status', settings.open_statuses)} AND is_checked",
             sentence("Audit status `published` conflicts with upstream open roster status `{roster_status}`."),
         ),
     ]
 
 
-def _item_issues(staged: DataFrame, settings: Settings, findings: Sequence[_Finding]) -> DataFrame:
+def _item_issues(staged: DataFrame, checked: DataFrame, findings: Sequence[_Finding], settings: Settings) -> DataFrame:
     """Apply cross-feed and backlog rules after one shuffle. What the ``findings`` do not read is never aggregated."""
     items = with_flags(_items(staged, settings).selectExpr("*", *merged_fields()), settings)
+    items = items.join(F.broadcast(checked.selectExpr("*", "true AS is_checked")), checked.columns, "left")
     described = {
         "backlog_age_days": "IF(roster IS NULL, NULL, backlog_age_days)",
         "source_file_type": f"'{AUDIT}'",
