@@ -2,8 +2,9 @@
 
 A hash cuts a Gaussian projection into slots (Datar et al., 2004), and a table's bucket is a tuple of slots. A query
 also visits buckets that are one slot off in some hashes, in the order of their estimated success (Lv et al., 2007).
-One more coordinate puts all rows on a sphere, where the nearest row is that with the largest inner product (Neyshabur
-and Srebro, 2015).
+One more coordinate puts rows on a sphere, where the nearest row is that with the largest inner product (Neyshabur and
+Srebro, 2015). Each band of lengths has a sphere of its own (Yan et al., 2018), or one long row would squeeze all others
+into one bucket.
 """
 
 import logging
@@ -31,6 +32,9 @@ from tallyward.runtime import materialize
 _LOG = logging.getLogger(__name__)
 # Slot widths to try, from narrow to one at which the whole unit sphere shares a slot.
 _WIDTHS = [*(0.25 * 1.15**step for step in range(24)), 12.0, 30.0, 1e6]
+_BAND_RATIO = 1.05
+# A query that finds too few rows visits this many times as many buckets, and in the end all.
+_PROBE_FACTORS = (1, 4, 16)
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,9 @@ class HashFamily:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Each row's bucket in each table, as numbers that differ between tables."""
-        scaled = vectors / self.radius
+        lengths = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0)
+        below_top = np.nan_to_num(np.maximum(np.log(self.radius) - np.log(lengths), 0))
+        scaled = vectors / lengths / np.exp(below_top % math.log(_BAND_RATIO))
         lifted = np.column_stack([scaled, np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))])
         tables = zip(self.projections, self.offsets, self.multipliers)
         return np.stack([_bucket(lifted @ axes.T / self.width + offsets, factors) for axes, offsets, factors in tables])
@@ -87,14 +93,15 @@ class HashFamily:
         members = (order % len(shard)).astype(np.int32)
 
         def search(query: np.ndarray, wanted: int) -> np.ndarray:
-            visited = self.probe_sequence(query)
-            at = np.minimum(np.searchsorted(buckets, visited), len(buckets) - 1)
-            filled = at[buckets[at] == visited]
-            is_candidate = np.zeros(len(shard), bool)
-            is_candidate[members[ranges(starts[filled], sizes[filled])]] = True
-            # A query in an empty region still gets as many answers as it asked for.
-            is_candidate[:wanted] = True
-            return np.flatnonzero(is_candidate)
+            for factor in _PROBE_FACTORS:
+                visited = replace(self, probes=factor * self.probes).probe_sequence(query)
+                at = np.minimum(np.searchsorted(buckets, visited), len(buckets) - 1)
+                filled = at[buckets[at] == visited]
+                is_candidate = np.zeros(len(shard), bool)
+                is_candidate[members[ranges(starts[filled], sizes[filled])]] = True
+                if np.count_nonzero(is_candidate) >= wanted:
+                    return np.flatnonzero(is_candidate)
+            return np.arange(len(shard))
 
         return search
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyward.llm.impacts import ImpactIndex, exact_top_k
-from tallyward.llm.multiprobe import HashFamily, approximate_neighbours
+from tallyward.llm.multiprobe import HashFamily, _tuned, approximate_neighbours
 from tallyward.llm.queries import nearest_embeddings, top_scoring_embeddings
 from tests.llm.corpora import sample_rows, table, with_clashes
 
@@ -51,6 +51,19 @@ def test_unnormalised_vectors_reach_the_recall_across_shards(spark):
     assert_good_neighbours(found.collect(), clustered_vectors(), 7, 10)
 
 
+def test_one_long_vector_leaves_the_buckets_selective():
+    random = np.random.default_rng(1)
+    matrix = random.normal(size=(256, 64))[random.integers(256, size=16_384)] + random.normal(size=(16_384, 64)) / 4
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[-1] *= 100
+    nearest = np.argsort(-matrix[:200] @ matrix.T)[:, :20]
+    truth = [(matrix[query], matrix[nearest[query]]) for query in range(100)]
+    search = _tuned(HashFamily.drawn(32, 10, 64, 100.0, 512, seed=0), truth, 0.96).index(matrix)
+    found = {query: search(matrix[query], 20) for query in range(100, 200)}
+    assert np.mean([len(rows) for rows in found.values()]) < 0.05 * len(matrix)
+    assert np.mean([np.isin(nearest[query], rows).mean() for query, rows in found.items()]) >= 0.9
+
+
 def test_buckets_are_probed_in_order_of_distance_to_the_slot_edges():
     family = HashFamily(**vars(HashFamily.drawn(3, 4, 5, 1.0, 40, seed=1)) | {"width": 1.5})
     query = np.array([3.0, 0, 0, -4, 0])
