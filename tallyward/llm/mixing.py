@@ -36,8 +36,9 @@ def plan_mix(
     Sources share the budget by their ``weight`` in ``weights``, but none gets more than ``max_epochs`` times its own
     size; what it cannot take goes to the others by weight. If all are capped, the mix stays below the budget. All
     documents of a source appear once per whole epoch. For the last, partial epoch they are taken in an order drawn
-    from ``seed``, ``doc_id`` and ``text``. The document that would cross the target gives way to later, smaller
-    ones if these come closer, so a source misses its target by at most half a document and mostly by far less.
+    from ``seed``, ``doc_id`` and ``text``. The document that would cross the target gives way to later ones, or
+    earlier ones to it, whichever comes closer. A source so misses its target by at most half a document, mostly by far
+    less.
 
     Every row is returned with ``size`` (by default its words), ``source_size``, ``target``, ``repeats`` and ``taken``.
     A null text has size 0, and a null source is a source like any other. A source without a positive weight gets
@@ -58,7 +59,7 @@ def plan_mix(
         # The result is read after this call has returned, so this table of one row per source has to stay.
         quotas = written(_quotas(sized, targets, scratch), scratch_path(spark, "mix"))
 
-    once_more = "coalesce(draw < last_draw OR array_contains(closing_draws, draw), false)"
+    once_more = "coalesce((draw < last_draw) != array_contains(exceptions, draw), false)"
     planned = lookup(rows, quotas, ["source"], spread_by=["draw"], match_nulls=True)
     planned = planned.selectExpr("*", f"epochs + int({once_more}) AS repeats")
     planned = planned.selectExpr("*", "size * repeats AS taken")
@@ -115,33 +116,41 @@ def _quotas(sized: DataFrame, sources: DataFrame, scratch: str) -> DataFrame:
     last = _where_filled(stratified, last_stratum, ["source", "stratum"], "draw")
     ends = _closed(sized, written(last, f"{scratch}/crossings")).withColumnRenamed("source", "ended")
     joined = sources.join(ends, F.expr("source <=> ended"), "left")
-    return joined.select("source", "source_size", "target", "epochs", "last_draw", "closing_draws")
+    return joined.select("source", "source_size", "target", "epochs", "last_draw", "exceptions")
 
 
 def _closed(sized: DataFrame, crossings: DataFrame) -> DataFrame:
-    """Each source's ``last_draw``, which crosses its target, and the ``closing_draws`` that come nearest to it.
+    """Each source's ``last_draw``, which crosses its target, and the ``exceptions`` to taking just those before it.
 
-    These are that draw alone, or later ones, largest first, from the earliest few draws of each class of size. A
-    source has at most 252 such classes, so its choice is small however many documents it has.
+    Either later draws fill what is wanted, or that draw is taken and earlier ones make room for its excess. Both are
+    chosen largest first, from a few draws of each of at most 252 classes of size, however many documents there are.
     """
+
+    def largest_first(gap: str, among: str) -> str:
+        return f"""aggregate(
+            sort_array(collect_list(struct(size, draw)) FILTER (WHERE {among}), false),
+            struct({gap} AS missing, CAST(array() AS ARRAY<BIGINT>) AS draws),
+            (rest, next) -> IF(next.size > rest.missing, rest,
+                struct(rest.missing - next.size AS missing, array_append(rest.draws, next.draw) AS draws)))"""
+
     ends = crossings.selectExpr("source", "draw AS last_draw", "size - wanted AS excess", "wanted")
-    later = lookup(sized, ends, ["source"], spread_by=["draw"], how="inner", match_nulls=True)
     fitting = (
-        later.where("draw >= last_draw")
+        lookup(sized, ends, ["source"], spread_by=["draw"], how="inner", match_nulls=True)
         .groupBy(*ends.columns, "draw")
         .agg(F.sum("size").alias("size"))
-        .where("size BETWEEN 1 AND wanted OR draw = last_draw")
-        .selectExpr("*", "floor(4 * log2(size)) AS size_class")
+        .where("size BETWEEN 1 AND IF(draw < last_draw, excess, wanted) OR draw = last_draw")
+        .selectExpr("*", "draw < last_draw AS is_early", "floor(4 * log2(size)) AS size_class")
+    )
+    closer = "IF(trimmed.missing < filled.missing, array_append(trimmed.draws, last_draw), filled.draws) AS exceptions"
+    return (
+        first_rows(fitting, ["source", "is_early", "size_class"], "draw", _FILLERS_PER_SIZE, "turn")
+        .groupBy(*ends.columns)
+        .agg(
+            F.expr(f"{largest_first('wanted', 'NOT is_early')} AS filled"),
+            F.expr(f"{largest_first('excess', 'is_early')} AS trimmed"),
+        )
+        .selectExpr("source", "last_draw", closer)
     )
-    fill = """aggregate(
-        sort_array(collect_list(struct(size, draw)), false),
-        struct(wanted AS missing, CAST(array() AS ARRAY<BIGINT>) AS draws),
-        (rest, next) -> IF(next.size > rest.missing, rest,
-            struct(rest.missing - next.size AS missing, array_append(rest.draws, next.draw) AS draws))
-    ) AS filled"""
-    fillers = first_rows(fitting, ["source", "size_class"], "draw", _FILLERS_PER_SIZE, "turn")
-    closing = "IF(excess < filled.missing, array(last_draw), filled.draws) AS closing_draws"
-    return fillers.groupBy(*ends.columns).agg(F.expr(fill)).selectExpr("source", "last_draw", closing)
 
 
 def _where_filled(rows: DataFrame, wanted: DataFrame, within: list[str], order: str) -> DataFrame:
