@@ -41,9 +41,13 @@ class DraftStore:
         """Store the usable responses as drafts that await review, and set the others aside.
 
         Responses may bring the ``prompt_payload_json`` that they answer, and an ``error_message``
-        where the model failed to answer. One without a ``model_name`` stands for a call that nobody answered.
+        where the model failed to answer. One without model and response stands for a call that nobody answered.
         """
-        outcome = "CASE WHEN model_name IS NULL THEN 'unanswered' ELSE nvl2(error_message, 'model_failed', outcome) END"
+        outcome = """CASE
+            WHEN error_message IS NOT NULL THEN 'model_failed'
+            WHEN model_name IS NULL AND response_json IS NULL THEN 'unanswered'
+            ELSE outcome
+        END"""
         assessed = self.refused_responses.padded(materialize(assess_responses(spread(responses, "draft_id"), runs)))
         assessed = assessed.withColumn("outcome", F.expr(outcome))
         refused = assessed.where("outcome != 'stored'")

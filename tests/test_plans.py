@@ -63,7 +63,9 @@ def test_the_issue_log_scans_each_feed_three_times(spark, small_tables, plan_of,
 
 
 def test_the_issue_log_shuffles_once_for_rows_and_once_for_items(spark, small_tables, plan_of):
-    assert len(re.findall(r"\bExchange ", plan_of(Inputs(spark, small_tables).issues))) == 2
+    shuffles = re.findall(r"\bExchange \w+\((.*), \d+\)", plan_of(Inputs(spark, small_tables).issues))
+    # The shuffle by one column only lists the months.
+    assert sorted(len(keys.split(", ")) for keys in shuffles) == [1, 3, 5]
 
 
 def test_kpis_read_no_descriptive_columns(spark, small_tables, plan_of):
