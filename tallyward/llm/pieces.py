@@ -8,7 +8,7 @@ obeys that throughout, and it is the one that merging would find. Both kinds thu
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from pathlib import Path
 
@@ -81,6 +81,10 @@ class Vocabulary:
             normalizing_model=model if normalizes else None,
         )
 
+    def by_scores(self) -> "Vocabulary":
+        """The same pieces, where the path of highest total score wins even if merging would not have found it."""
+        return replace(self, is_merged=False)
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, ``n_tokens``, and whether decoding them ``round_trips`` exactly.

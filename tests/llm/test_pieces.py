@@ -1,5 +1,6 @@
 import os
 import struct
+from itertools import compress, pairwise, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -67,6 +68,17 @@ def test_unigram_models_agree_with_the_library(texts):
     assert found.to_pylist() == [expected.encode(text) for text in texts]
 
 
+@pytest.mark.parametrize("text", ["a", "unbearable", "in the end", "aaaaaaaaa", "x==1; y"])
+def test_the_path_by_scores_is_the_best_of_all_segmentations(vocabulary, library, text):
+    spaced, totals = f" {text}", []
+    for is_cut in product((False, True), repeat=len(text)):
+        parts = [spaced[start:end] for start, end in pairwise([0, *compress(range(1, 99), is_cut), len(spaced)])]
+        if all(part in vocabulary.pieces for part in parts):
+            totals.append(sum(vocabulary.pieces[part][1] for part in parts))
+    (ids,) = _Encoder(vocabulary.by_scores()).encode(pa.array([text])).to_pylist()
+    assert sum(map(library.get_score, ids)) == max(totals) and library.decode(ids) == text
+
+
 def test_odd_rows_survive_a_round_trip(spark, vocabulary):
     texts = [None, "", " ", "  lead and trail  ", "▁mark", "<s> <0x41> <unk>", "\0\r\n", "twice", "twice"]
     texts += ["long text. " * 300_000, "ab" * 100_000]
