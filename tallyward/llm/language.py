@@ -5,7 +5,7 @@ by spherical k-means, and a text gets the language of the centroid with the grea
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
@@ -175,7 +175,8 @@ def _without_strays(clusters: pa.Table, idf: np.ndarray) -> LanguageModel:
     by_language = groupby(zip(languages, totals), itemgetter(0))
     means = {language: _unit_sum([total for _, total in own]) for language, own in by_language}
     centroids, names = [_unit_sum([total]) for total in totals], list(means)
-    at_home = [names[nearest] == own for nearest, own in zip(_closest(centroids, [*means.values()])[0], languages)]
+    nearest_means = _closest(lambda: centroids, list(means.values()))
+    at_home = [names[nearest] == own for (_, nearest), own in zip(nearest_means, languages)]
     settled = {language for language, is_home in zip(languages, at_home) if is_home}
     kept = [number for number, language in enumerate(languages) if at_home[number] or language not in settled]
     return LanguageModel(idf, [centroids[number] for number in kept], [languages[number] for number in kept], {})
@@ -195,26 +196,30 @@ def _typical_cosines(labelled: DataFrame, model: LanguageModel) -> dict[str, np.
 
 def _nearest(model: LanguageModel, reader: _Reader, texts: pa.Array) -> list[pa.Array]:
     """Each text's nearest language, the cosine to its centroid and the text's length band."""
-    vectors, found = list(reader.vectors(texts, model.idf)), []
-    for (*_, letters), best, cosine in zip(vectors, *_closest([vector[:2] for vector in vectors], model.centroids)):
+    found = []
+    for cosine, best, letters in _closest(partial(reader.vectors, texts, model.idf), model.centroids):
         named = (model.languages[best], min(cosine, 1.0)) if letters and model.languages else (UNDETERMINED, 0.0)
         found.append((*named, letters.bit_length()))
     return [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.string(), pa.float64(), pa.int32()))]
 
 
-def _closest(vectors: Sequence[Sparse], centroids: Sequence[Sparse]) -> tuple[list[int], list[float]]:
-    """For each vector, the first centroid of greatest cosine and that cosine. Centroids are unpacked in shards."""
-    closest, greatest = [0] * len(vectors), [-1.0] * len(vectors)
-    for first in range(0, len(centroids), _CENTROIDS_AT_ONCE):
+def _closest(vectors: Callable[[], Iterable[tuple]], centroids: Sequence[Sparse]) -> list[tuple]:
+    """For each sparse vector: its greatest cosine, the first centroid that has it, and what else came with the vector.
+
+    Centroids are unpacked in shards, past each of which the ``vectors`` stream anew, so neither side is held whole.
+    """
+    found: dict[int, tuple] = {}
+    for first in range(0, len(centroids) or 1, _CENTROIDS_AT_ONCE):
         shard = centroids[first : first + _CENTROIDS_AT_ONCE]
-        matrix = np.zeros((_FEATURES, len(shard)), np.float32)
+        matrix = np.zeros((_FEATURES, len(shard) or 1), np.float32)
         for column, (features, weights) in zip(matrix.T, shard):
             column[features] = weights
-        for number, (features, weights) in enumerate(vectors):
+        for number, (features, weights, *rest) in enumerate(vectors()):
             cosines = weights @ matrix.take(features, axis=0)
-            if cosines[best := cosines.argmax()] > greatest[number]:
-                closest[number], greatest[number] = first + best, float(cosines[best])
-    return closest, greatest
+            best = cosines.argmax()
+            if not first or cosines[best] > found[number][0]:
+                found[number] = (float(cosines[best]), first + best, *rest)
+    return list(found.values())
 
 
 def _unit_sum(vectors: Sequence[Sparse]) -> Sparse:
