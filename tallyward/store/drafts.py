@@ -3,27 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.sql import Sql
 from tallyward.keys import PERIOD
 from tallyward.operators.drafts import REVIEW_STATE, assess_responses, review_states, with_refusals
 from tallyward.runtime import concurrently, local_table, materialize, spread, utc_now
 from tallyward.store import schemas
-from tallyward.store.table import KeyedTable, Table
+from tallyward.store.sorted_table import SortedKeyedTable, SortedTable
 
 REVIEW_SUMMARY = ("draft_id", "run_id", PERIOD, *REVIEW_STATE, "review_count")
 _TEXTS = ("prompt_payload_json", "response_json", "draft_text")
-_ID_SLICES = 64
+_BY_DRAFT, _BY_REVIEW = ("draft_id",), ("draft_id", "review_id")
 
 
 class DraftStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.drafts = KeyedTable(
-            spark, f"{root}/fact_commentary_draft", schemas.DRAFT, key=["draft_id"], version="review_count"
+        self.drafts = SortedKeyedTable(
+            spark,
+            f"{root}/fact_commentary_draft",
+            schemas.DRAFT,
+            key=_BY_DRAFT,
+            order=_BY_DRAFT,
+            version="review_count",
+        )
+        self.refused_responses = SortedTable(
+            spark, f"{root}/refused_response", schemas.REFUSED_RESPONSE, order=_BY_DRAFT
+        )
+        self.reviews = SortedTable(spark, f"{root}/draft_review", schemas.REVIEW_REQUEST, order=_BY_REVIEW)
+        self.refused_reviews = SortedTable(
+            spark, f"{root}/refused_review", f"{schemas.REVIEW_REQUEST}, reason string", order=_BY_REVIEW
         )
-        self.refused_responses = Table(spark, f"{root}/refused_response", schemas.REFUSED_RESPONSE)
-        self.reviews = Table(spark, f"{root}/draft_review", schemas.REVIEW_REQUEST)
-        self.refused_reviews = Table(spark, f"{root}/refused_review", f"{schemas.REVIEW_REQUEST}, reason string")
 
     def current(self, with_texts: bool = True) -> DataFrame:
         """Every draft in its present review state. Leaving out the long texts saves shuffling them."""
@@ -35,7 +43,7 @@ class DraftStore:
         return stored.unionByName(self.refused_responses.read(), allowMissingColumns=True)
 
     def last_draft_id(self) -> int:
-        return self.outcomes().agg(F.max("draft_id")).first()[0] or 0
+        return max(table.highest_id() or 0 for table in (self.drafts, self.refused_responses))
 
     def add_responses(self, responses: DataFrame, runs: DataFrame) -> None:
         """Store the usable responses as drafts that await review, and set the others aside.
@@ -63,10 +71,10 @@ class DraftStore:
 
         A draft's state is derived from its whole review log, so repeated and late requests, and a
         job that stopped between the two writes, all come out right. Every scan is limited to the spans
-        of draft ids that the requests name. Ids rise with time, so Parquet skips the rest of the history.
+        of draft ids that the requests name, so Parquet skips the rest of the history however they are spread.
         """
-        named = _named_spans(requests)
-        stored = self.drafts.read().where(named)
+        named = self.drafts.spans_of(requests)
+        stored = self.drafts.read(named)
         checked = materialize(with_refusals(requests, stored))
         valid = checked.where("reason IS NULL")
         concurrently(
@@ -75,7 +83,7 @@ class DraftStore:
             lambda: self.refused_reviews.append_unseen(checked.where("reason IS NOT NULL"), "review_id", named),
         )
         touched = valid.select("draft_id").distinct()
-        states = review_states(self.reviews.read().where(named)).join(touched, "draft_id", "left_semi")
+        states = review_states(self.reviews.read(named)).join(touched, "draft_id", "left_semi")
         changed = states.join(stored.select("draft_id", "review_count"), ["draft_id", "review_count"], "left_anti")
         as_drafted = stored.where("review_count = 0").drop(*REVIEW_STATE, "review_count")
         self.drafts.upsert(as_drafted.join(changed, "draft_id"))
@@ -95,14 +103,3 @@ class DraftStore:
         if reason := with_refusals(requests, self.drafts.read()).first().reason:
             raise ValueError(f"Cannot set draft {draft_id} to {review_status!r}: {reason.replace('_', ' ')}.")
         self.apply_reviews(requests)
-
-
-def _named_spans(requests: DataFrame) -> Sql:
-    """A condition on ``draft_id`` that all ``requests`` meet: one span for each slice of their range that has any.
-
-    A late review of an old draft thus brings in that draft, and not all that were written since.
-    """
-    lowest, highest = requests.agg(F.min("draft_id"), F.max("draft_id")).first()
-    width = 1 if lowest is None else (highest - lowest) // _ID_SLICES + 1
-    spans = requests.groupBy(F.expr(f"draft_id div {width}")).agg(F.min("draft_id"), F.max("draft_id")).collect()
-    return " OR ".join(["draft_id IS NULL", *(f"draft_id BETWEEN {low} AND {high}" for _, low, high in sorted(spans))])
