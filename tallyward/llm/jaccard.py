@@ -7,6 +7,7 @@ is its part in one fragment. The overlap of a pair is counted in each fragment s
 Pairs are only formed where two sets share an n-gram near the start of the order, which loses no link. Equal sets are
 joined as one. To find groups, each set is first compared with the most typical holder of each such n-gram, and after
 that only with holders that are still in another group. A million near copies so cost a million comparisons.
+Where an n-gram still has many such holders, ``crowds`` gives them longer keys.
 """
 
 import math
@@ -26,6 +27,7 @@ from tallyward.functions.sql import Sql
 from tallyward.llm.arrays import binaries_of, bounds_of, distinct_each, lists_of, owners_of, sort_each, sums
 from tallyward.llm.blocks import BLOCK_BYTES, PARCELS, Blocks, Tally
 from tallyward.llm.columns import packed
+from tallyward.llm.crowds import KEYED_SETS, longer_keys, suffices
 from tallyward.llm.words import Words, scrambled, window_hashes, window_starts
 from tallyward.operators.components import component_roots
 from tallyward.operators.joins import lookup
@@ -39,6 +41,8 @@ _HASH_BITS = 56
 _EXACT_CLASSES = 32
 _SKETCH_WORDS = 8
 _PAIRS_PER_PIECE = 50
+# An n-gram is crowded if more holders than this lie outside the component of its centre.
+_CROWD = 32
 _LINKS_PER_TASK = 1_000_000
 _PROFILES = """doc_id bigint, text_hash bigint, size bigint, digest binary, lone bigint,
     ranks array<bigint>, sketch array<bigint>"""
@@ -175,8 +179,7 @@ class _Join:
 
     def open_pairs(self, components: DataFrame) -> DataFrame:
         """All pairs from different components that may link. Pairs within the centre's component are never formed."""
-        held = self._contested_prefixes(components).selectExpr("*", "component != centre.component AS is_outside")
-        held = self._stored(held.drop("centre").join(self.sets.select("set_id", "lone", "sketch"), "set_id"))
+        held = self.keyed_sets(components)
         outsiders = held.where("is_outside").select("rank", F.struct("*").alias("other"))
         # Every bit in which two sketches differ stands for an n-gram that only one of the sets has.
         differing = " + ".join(f"bit_count(sketch[{at}] ^ other.sketch[{at}])" for at in range(_SKETCH_WORDS))
@@ -190,6 +193,28 @@ class _Join:
             .distinct()
         )
 
+    def keyed_sets(self, components: DataFrame) -> DataFrame:
+        """Each set under every key at which it may meet a partner: an n-gram, or a longer key where that is crowded.
+
+        Making longer keys shuffles all n-grams of the sets concerned, so it must spare more pairs than that.
+        """
+        held = self._contested_prefixes(components).selectExpr("*", "component != centre.component AS is_outside")
+        held = self._with_sketches(held)
+        loads = held.groupBy("rank").agg(F.expr("count(*) AS holders"), F.expr("count_if(is_outside) AS outsiders"))
+        crowded = self._stored(loads.where(f"outsiders > {_CROWD}"))
+        if not (pairs := crowded.agg(F.expr("sum(double(holders) * outsiders)")).first()[0]):
+            return held
+        marked = lookup(held, crowded, ["rank"], spread_by=["set_id"])
+        members = marked.where("holders IS NOT NULL").select("set_id", "component").distinct()
+        crowd = self.sets.join(self._stored(members), "set_id")
+        if pairs <= crowd.agg(F.sum("size")).first()[0]:
+            return held
+        lengthened = self._with_sketches(longer_keys(crowd, self._share, self._stored))
+        return marked.where("holders IS NULL").select(*held.columns).unionByName(lengthened)
+
+    def _with_sketches(self, keyed: DataFrame) -> DataFrame:
+        return self._stored(keyed.select(*KEYED_SETS).join(self.sets.select("set_id", "lone", "sketch"), "set_id"))
+
     def _central_pairs(self, components: DataFrame) -> DataFrame:
         return (
             self._contested_prefixes(components)
@@ -259,9 +284,7 @@ class _Join:
         return cut.where("size(segment) > 0")
 
     def _suffices(self, overlap: Sql, sizes: Sql) -> Sql:
-        """Whether two sets whose sizes add up to ``sizes`` link if they share ``overlap`` n-grams."""
-        above, below = self._share.numerator, self._share.denominator
-        return f"({overlap}) * {above + below}L >= ({sizes}) * {above}L"
+        return suffices(overlap, sizes, self._share)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return written(rows, next(self._paths))

@@ -2,9 +2,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyward.llm import jaccard
+from tallyward.llm import crowds, jaccard
 from tallyward.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallyward.llm.queries import near_duplicate_components
 from tests.llm.corpora import assert_clashes_survive, sample_rows, split_words, table, with_clashes, words
@@ -83,6 +85,51 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 5 * 1500
 
 
+def form_letters(fillings: np.ndarray) -> list[tuple]:
+    """One template of 300 words, with a row of ``fillings`` in its twelve slots."""
+    template, letters = words(2, 300), []
+    for filling in fillings:
+        template[12::25] = [f"slot{slot}value{value}" for slot, value in enumerate(filling)]
+        letters.append(" ".join(template))
+    return list(enumerate(letters))
+
+
+def test_form_letters_lose_no_link_and_their_pairs_grow_in_proportion(spark, monkeypatch):
+    formed, keyed_sets = [], jaccard._Join.keyed_sets
+
+    def counted_keys(join, components):
+        keyed = keyed_sets(join, components)
+        by_key = keyed.groupBy("rank").agg(F.expr("count(*) * count_if(is_outside) AS pairs"))
+        formed.append(by_key.agg(F.sum("pairs")).first()[0])
+        return keyed
+
+    monkeypatch.setattr(jaccard._Join, "keyed_sets", counted_keys)
+    for letters in (2000, 4000):
+        fillings = np.random.default_rng(0).integers(10, size=(letters, 12))
+        # A slot lies in 3 of the 298 shingles, so letters link if at most five slots differ.
+        differing = sum(np.not_equal.outer(slot, slot).astype(np.int8) for slot in fillings.T)
+        found = similar_pairs(table(spark, form_letters(fillings)), 3, 0.9).collect()
+        assert sorted(list(row[:2]) for row in found) == np.argwhere(np.triu(differing <= 5, 1)).tolist()
+    assert formed[0] < 1_000_000 and formed[1] <= 2.5 * formed[0]
+
+
+def test_longer_keys_lose_no_link_between_sets_of_unequal_size(spark, monkeypatch):
+    def noted_keys(*arguments):
+        calls.append(arguments)
+        return crowds.longer_keys(*arguments)
+
+    calls = []
+    monkeypatch.setattr(jaccard, "longer_keys", noted_keys)
+    monkeypatch.setattr(jaccard, "_CROWD", 3)
+    monkeypatch.setattr(crowds, "_FEW_OUTSIDERS", 1)
+    chance, phrases = random.Random(3), [" ".join(words(at, 1 + at % 3)) for at in range(16)]
+    texts = sorted({" ".join(sorted(chance.sample(phrases, chance.randint(1, 6)))) for _ in range(900)})
+    sets = [shingles(text, 1) for text in texts]
+    expected = [pair for pair in combinations(range(len(sets)), 2) if are_linked(sets[pair[0]], sets[pair[1]], 70)]
+    found = similar_pairs(table(spark, enumerate(texts)), 1, 0.7).collect()
+    assert calls and sorted(row[:2] for row in found) == expected
+
+
 def odd_rows() -> list[tuple]:
     long, tie = words(5, 100_000), words(6, 12)
     texts = [None, "", " \t", "", "Solo", "SOLO\n", "É b", "é b", " ".join(long), " ".join(long[:-5000])]
