@@ -1,22 +1,23 @@
-"""What the vector searches share: usable rows, the grid of shards and query blocks, and exact ranking.
+"""What the vector searches share: usable rows, shards that queries stream past, and exact ranking.
 
-Rows are dealt into *shards* of bounded size by a hash, so even a third of all rows in one spot spreads evenly. Every
-shard meets every block of queries in a task, which indexes the shard, searches it, scores the candidates exactly and
-passes on only the best ``k`` per query. Pairs of a query and a row never become shuffle rows.
+Rows are dealt into *shards* of bounded size by a hash, so even a third of all rows in one spot spreads evenly. A task
+indexes its shard once and then takes the queries batch by batch: it scores their candidates exactly and passes on only
+the best ``k`` of each. However many queries there are, no row moves or is indexed again for them, and pairs of a query
+and a row never become shuffle rows. Only a corpus with fewer shards than there are cores is copied, to fill these.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.ranking import first_rows
-from tallyward.runtime import ship_code
+from tallyward.runtime import map_batches
 
 SHARD_BYTES = 16 * 2**20
 
@@ -52,7 +53,7 @@ def one_per_id(queries: DataFrame) -> DataFrame:
     return queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def matrix_of(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
+def matrix_of(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """The vectors as rows of a matrix. A shorter one is filled up with zeros."""
     components = pc.list_flatten(vectors).to_numpy()
     matrix = np.zeros((len(vectors), dimensions), components.dtype)
@@ -89,34 +90,47 @@ def search_shards(
     rows_per_part = max(1, shard_bytes // (8 * max(dimensions, 64)))
     shards = max(1, math.ceil(corpus.count / rows_per_part))
     cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(queries.count / rows_per_part), math.ceil(cores / shards))
+    replicas = math.ceil(cores / shards)
 
-    def cells(rows: DataFrame, parts: int, copies: int, cell: str) -> GroupedData:
+    def placed(rows: DataFrame, parts: int, copies: int, cell: str, is_query: bool) -> DataFrame:
         part, copy = f"pmod(xxhash64(vec_id, vector), {parts}) AS part", f"explode(sequence(0, {copies - 1})) AS copy"
-        placed = rows.selectExpr("vec_id AS id", "vector AS components", part, copy).withColumn("cell", F.expr(cell))
-        return placed.drop("part", "copy").repartitionById(shards * blocks, F.col("cell")).groupBy("cell")
-
-    def search_cell(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        ids, matrix = shard["id"].to_numpy(), matrix_of(shard["components"], dimensions)
-        found = [(ids[:0], ids[:0], score(matrix[:0], np.zeros(dimensions)))]
-        if len(shard) and len(asked):
-            search = index(matrix)
-            for query_id, query in zip(asked["id"].to_numpy(), matrix_of(asked["components"], dimensions)):
+        copied = rows.selectExpr("vec_id", "vector", part, copy)
+        return copied.selectExpr("vec_id", "vector", f"int({cell}) AS cell", f"{is_query} AS is_query")
+
+    def indexed(shard: pa.Table) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+        ids, matrix = shard["vec_id"].to_numpy(), matrix_of(shard["vector"], dimensions)
+        search = index(matrix)
+
+        def answer(asked: pa.RecordBatch) -> pa.RecordBatch:
+            found = []
+            for query_id, query in zip(asked["vec_id"].to_numpy(), matrix_of(asked["vector"], dimensions)):
                 own_rows = np.searchsorted(ids, query_id, "right") - np.searchsorted(ids, query_id)
                 candidates = search(query, k + own_rows)
                 candidates = candidates[ids[candidates] != query_id]
                 scores = score(matrix.take(candidates, axis=0), query)
                 best = _highest(scores, k)
                 found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    ship_code()
-    shortlists = (
-        cells(corpus.rows, shards, blocks, f"int(copy * {shards} + part)")
-        .cogroup(cells(queries.rows, blocks, shards, f"int(part * {shards} + copy)"))
-        .applyInArrow(search_cell, f"query_id bigint, vec_id bigint, score {score_type}")
+            return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+        return answer
+
+    def search_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, answer = [], None
+        for batch in batches:
+            rows = batch["is_query"].false_count
+            if rows:
+                shard.append(batch.slice(0, rows))
+            for start in range(rows, len(batch), rows_per_part) if shard else ():
+                answer = answer or indexed(pa.Table.from_batches(shard).sort_by("vec_id"))
+                yield answer(batch.slice(start, rows_per_part))
+
+    cells = (
+        placed(corpus.rows, shards, replicas, f"copy * {shards} + part", False)
+        .union(placed(queries.rows, replicas, shards, f"part * {shards} + copy", True))
+        .repartitionById(shards * replicas, F.col("cell"))
+        .sortWithinPartitions("is_query")
     )
+    shortlists = map_batches(cells, search_cell, f"query_id bigint, vec_id bigint, score {score_type}")
     ranked = first_rows(shortlists, ["query_id"], "score DESC, vec_id", k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tallyward.llm.impacts import ImpactIndex, exact_top_k
 from tallyward.llm.multiprobe import HashFamily, _tuned, approximate_neighbours
 from tallyward.llm.queries import nearest_embeddings, top_scoring_embeddings
+from tallyward.llm.vectors import Vectors, finite_vectors, scan_all, search_shards
 from tests.llm.corpora import sample_rows, table, with_clashes
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -82,6 +83,19 @@ def test_exact_search_matches_brute_force_across_shards(spark):
     assert sorted(map(tuple, found)) == brute_force(np.floor(256 * clustered_vectors()).astype(np.int64), 20, 5)
 
 
+def test_each_row_is_indexed_once_however_many_queries_there_are(spark):
+    def counted_index(shard):
+        indexed.add(len(shard))
+        return scan_all(shard)
+
+    indexed, shard_rows = spark.sparkContext.accumulator(0), 50
+    matrix = np.random.default_rng(2).integers(-9, 9, (shard_rows * spark.sparkContext.defaultParallelism, 4)) / 1
+    vectors = Vectors.measured(finite_vectors(table(spark, enumerate(matrix.tolist()), VECTORS)))
+    found = search_shards(vectors, vectors, 3, counted_index, shard_bytes=shard_rows * 512).collect()
+    assert sorted(map(tuple, found)) == brute_force(matrix, 1, 3)
+    assert indexed.value == len(matrix)
+
+
 def test_sample_embeddings_get_their_exact_top_scores(spark, medium_tables):
     rows = sorted(sample_rows(medium_tables, "embeddings"), key=lambda row: row["vec_id"])
     steps = np.floor(256 * np.array([row["embedding"] for row in rows])).astype(np.int64)
