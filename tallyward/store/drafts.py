@@ -100,6 +100,6 @@ class DraftStore:
             "reviewed_at": utc_now(),
         }
         requests = local_table(self.spark, [request], schemas.REVIEW_REQUEST)
-        if reason := with_refusals(requests, self.drafts.read()).first().reason:
+        if reason := with_refusals(requests, self.drafts.read([(draft_id, draft_id)])).first().reason:
             raise ValueError(f"Cannot set draft {draft_id} to {review_status!r}: {reason.replace('_', ' ')}.")
         self.apply_reviews(requests)
