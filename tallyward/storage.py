@@ -4,6 +4,7 @@ import json
 import os
 import re
 import uuid
+from collections.abc import Iterable
 from pathlib import Path
 from typing import Any
 
@@ -54,6 +55,15 @@ class TaskFiles:
         if first_name != location:
             store.move(first_name, location)
 
+    def put_all(self, path: str, chunks: Iterable[bytes]) -> None:
+        """Like ``put``, for content of any size in a folder that exists. If ``chunks`` fail, ``path`` is untouched."""
+        store, location = self.resolve(path)
+        first_name = f"{location.rpartition('/')[0]}/.attempt-{uuid.uuid4().hex}"
+        with store.open_output_stream(first_name, compression=None) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+        store.move(first_name, location)
+
     def resolve(self, path: str) -> tuple[fs.FileSystem, str]:
         scheme, authority, below = _QUALIFIED.fullmatch(path).groups("")
         root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
