@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+BATCH_BYTES = 4 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_CONCURRENT_ACTIONS = 8
 _SPLIT_BYTES = 32 * 2**20
@@ -29,6 +30,8 @@ def build_session(master: str | None = None, conf: Mapping[str, Any] | None = No
         # A refresh has more generated classes than the default cache holds, and would compile them again and again.
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A Python step holds several copies of its batch outside the heap, where Spark cannot spill them.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
     }
     builder = SparkSession.builder.appName("tallyward").config(map={**recommended, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -95,7 +98,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Within the block, each query frees its shuffle files when it ends, not whenever garbage is next collected."""
+    """Within the block, each query frees its shuffle files when it ends, not whenever garbage is next collected.
+
+    All threads of the session are affected, so this is for jobs that have it to themselves, not for operators.
+    """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
