@@ -10,13 +10,14 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
-from itertools import takewhile
+from itertools import chain, takewhile
 from operator import itemgetter
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from tallyward.operators.joins import lookup
 from tallyward.runtime import locate, map_batches, scratch_folder, utc_now, written
+from tallyward.storage import TaskFiles, qualified, tasks_reach
 
 GAP = "quarantined"
 STREAM_ABOVE = 2**27
@@ -81,9 +83,33 @@ def write_archives(
         linked = lookup(rows, written(repeated, f"{scratch}/repeated"), ["content"], spread_by=["page_id"])
         pack = partial(_pack_batches, date=f"{date or utc_now():%Y-%m-%dT%H:%M:%SZ}", level=level)
         members = map_batches(linked.select("page_id", "url", "payload", "original"), pack, "member binary")
-        # The text writer passes bytes through untouched, on any file system and under Spark's commit protocol.
-        members.select(F.col("member").cast("string")).write.text(path, compression="none", lineSep="\0")
+        (_write_in_tasks if tasks_reach(spark, path) else _write_through_spark)(members, path)
 
+
+def _write_in_tasks(members: DataFrame, path: str) -> None:
+    """Each task streams its members into one archive, which appears whole. A retried task replaces its own."""
+    spark = members.sparkSession
+    folder, (file_system, location) = qualified(spark, path), locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists already.")
+
+    def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (b"".join(batch["member"].to_pylist()) for batch in batches if len(batch))
+        if first := next(chunks, None):
+            name = f"part-{TaskContext.get().partitionId():05}.warc.gz"
+            TaskFiles().put_all(f"{folder}/{name}", chain([first], chunks))
+            yield pa.record_batch({"name": [name]})
+
+    file_system.mkdirs(location)
+    whole = members.select(F.concat("member", F.lit(b"\0")).alias("member"))
+    map_batches(whole, write_archive, "name string").write.format("noop").mode("append").save()
+    file_system.create(location.suffix("/_SUCCESS")).close()
+
+
+def _write_through_spark(members: DataFrame, path: str) -> None:
+    """For file systems that Arrow cannot open. The text writer passes bytes through, but its files must be renamed."""
+    spark = members.sparkSession
+    members.select(F.col("member").cast("string")).write.text(path, compression="none", lineSep="\0")
     file_system, folder = locate(spark, path)
     for status in file_system.globStatus(folder.suffix("/part-*.txt")):
         part = status.getPath()
