@@ -4,9 +4,11 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from tallyward.llm.arrays import bounds_of, owners_of, ranges
 from tallyward.llm.extraction.features import MEASURES, Bags, Features
+from tallyward.storage import create_record, read_record
 
 _VECTOR_SIZES = {"paths": 12, "words": 4}
 _DENSE, _STATE = 32, 16
@@ -40,6 +42,22 @@ class BlockLabeller:
         }
         return cls(vocabularies, {name: values.astype(np.float32) for name, values in weights.items()})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BlockLabeller":
+        """The labeller that was saved at ``path``, so that later crawls need no training."""
+        if (record := read_record(spark, path)) is None:
+            raise FileNotFoundError(path)
+        return cls(**{part: {name: np.array(*saved) for name, saved in record[part].items()} for part in record})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the labeller exactly, as JSON at a new ``path`` on any file system that Spark reaches."""
+        record = {
+            part: {name: [values.tolist(), values.dtype.name] for name, values in arrays.items()}
+            for part, arrays in vars(self).items()
+        }
+        if not create_record(spark, path, record):
+            raise FileExistsError(path)
+
     def scores(self, features: Features) -> np.ndarray:
         """The log odds that each leaf is main text."""
         return _Pass(self, features).scores

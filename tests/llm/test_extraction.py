@@ -179,3 +179,12 @@ def test_odd_rows(spark, labeller):
 
 def test_no_rows(spark, labeller):
     assert extract_main_text(table(spark, [], "html string"), labeller).collect() == []
+
+
+def test_a_saved_labeller_scores_exactly_alike(spark, tmp_path):
+    leaves, path = leaves_of(filled(LAYOUTS[0], 0)[0]), str(tmp_path / "labeller.json")
+    trained, features = train([(leaves, [at % 2 for at in range(len(leaves))])] * 30), Features.of([leaves])
+    trained.save(spark, path)
+    assert np.array_equal(BlockLabeller.load(spark, path).scores(features), trained.scores(features))
+    with pytest.raises(FileExistsError):
+        trained.save(spark, path)
