@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tallyward.llm.columns import packed, unpacked
 from tallyward.llm.jaccard import drop_near_duplicates
 from tallyward.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from tallyward.llm.memory import limit_batches
 from tallyward.llm.mixing import cyclic_weights, mix_sources
 from tallyward.llm.passages import remove_repeated_passages
 from tallyward.llm.pieces import encode
 from tallyward.llm.queries import MIX_LIMITS, WEIGHT_CYCLE, on_all_cores, read_corpus_table, standard_vocabulary
-from tallyward.runtime import scratch_folder, scratch_path, written
+from tallyward.runtime import scratch_folder, scratch_path, shuffles_released, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document without a label gets the language found. If none has a label, only texts without a letter go.
     """
+    limit_batches(spark)
     docs = on_all_cores(docs, "doc_id")
     judged = identify_languages(packed(docs, text=F.col("text")), fit_language_model(docs))
     named = judged.withColumn("lang", F.expr(f"coalesce(row.lang, nullif(lang_pred, '{UNDETERMINED}'))"))
@@ -31,7 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are 0.8 alike. Wordless texts all stay."""
-    return drop_near_duplicates(docs, width=5, threshold=0.8)
+    # Dropping rows may shuffle the texts again, so the join's own shuffles must not linger.
+    with shuffles_released(spark):
+        return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,6 +53,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row of the mix, and whether they decode to its text. A null text has null ids."""
+    limit_batches(spark)
     encoded = encode(on_all_cores(docs, "doc_id"), standard_vocabulary())
     return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trips")
 

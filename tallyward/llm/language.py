@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import bounds_of, lists_of
 from tallyward.llm.columns import with_computed
-from tallyward.llm.memory import limit_batches
 from tallyward.llm.sampling import draw, draw_ceiling
 from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import first_rows
@@ -144,7 +143,6 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
                 holders[features] += 1
         yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    limit_batches(labelled.sparkSession)
     counted = map_batches(labelled.select("text"), count_holders, "feature bigint, holders bigint")
     totals = counted.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(_FEATURES)

@@ -1,6 +1,7 @@
 """Each operator of this package applied to a whole table, with the settings that are used in production.
 
 ``folder`` holds ``documents.parquet``, ``labels.parquet``, ``pages.parquet`` and ``embeddings.parquet``.
+Jobs that send whole texts to Python first lower the session's limit on an Arrow batch.
 """
 
 import os
@@ -14,6 +15,7 @@ from tallyward.llm.impacts import exact_top_k
 from tallyward.llm.infilling import fill_in_middle, restored
 from tallyward.llm.jaccard import near_duplicate_groups
 from tallyward.llm.language import fit_language_model, identify_languages
+from tallyward.llm.memory import limit_batches
 from tallyward.llm.mixing import cyclic_weights, plan_mix
 from tallyward.llm.multiprobe import approximate_neighbours
 from tallyward.llm.passages import remove_repeated_passages
@@ -47,6 +49,7 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without the furniture around it."""
+    limit_batches(spark)
     pages = read_corpus_table(spark, folder, "pages")
     extracted = extract_main_text(on_all_cores(pages, "page_id"), fit_block_labeller(pages))
     return extracted.selectExpr(
@@ -56,6 +59,7 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its exact text."""
+    limit_batches(spark)
     docs = on_all_cores(read_corpus_table(spark, folder, "documents"), "doc_id")
     encoded = encode(docs, standard_vocabulary(tokenizer_dir))
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")
@@ -101,6 +105,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by a model from which a third of them were held out."""
+    limit_batches(spark)
     held_out = F.expr("coalesce(crc32(string(doc_id)) % 3 = 1, false)")
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     docs = on_all_cores(docs, "doc_id")
@@ -116,6 +121,7 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def periodic_run_summary(docs: DataFrame) -> DataFrame:
     """Every document's runs of 12 words or more: their number, the longest, and digests of them and of what is left."""
+    limit_batches(docs.sparkSession)
     found = find_periodic_runs(on_all_cores(docs.select("doc_id", "text"), "doc_id"), min_length=12)
     lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
     return found.selectExpr("*", f"{longest_run()} AS longest").selectExpr(
@@ -130,6 +136,7 @@ def periodic_run_summary(docs: DataFrame) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model from which a fifth of them were held out."""
+    limit_batches(spark)
     held_out = F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, false)")
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
     model = fit_toxicity_model(with_labels(docs.where("NOT held_out"), read_corpus_table(spark, folder, "labels")))

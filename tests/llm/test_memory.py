@@ -3,7 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.llm.columns import with_computed
-from tallyward.llm.memory import BATCH_BYTES
+from tallyward.llm.jaccard import drop_near_duplicates
+from tallyward.llm.memory import BATCH_BYTES, limit_batches
+from tallyward.llm.periodic import find_periodic_runs
+from tests.builders import session_settings
+from tests.llm.corpora import table
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -15,8 +19,16 @@ def test_texts_reach_python_whole_and_in_small_batches(spark, request, session_l
 
     request.addfinalizer(lambda: spark.conf.unset(BATCH_LIMIT))
     spark.conf.set(BATCH_LIMIT, session_limit)
+    limit_batches(spark)
     texts = spark.range(0, 2000, 1, 1).selectExpr("rpad(string(id), 10000, 'x') AS text")
     found = with_computed(texts, F.col("text"), lambda: measure, "size bigint, batch bigint", slice_size=2**30)
     total, largest = found.agg(F.sum("size"), F.max("batch")).first()
     assert total == 2000 * 10000
     assert largest < 1.1 * min(session_limit, BATCH_BYTES)
+
+
+def test_operators_leave_the_settings_of_the_session_alone(spark, monkeypatch):
+    with session_settings(spark, {BATCH_LIMIT: "64m"}), monkeypatch.context() as patched:
+        patched.setattr(type(spark.conf), "set", lambda _, name, value: pytest.fail(f"{name} was set to {value}."))
+        docs = table(spark, [(1, "said twice"), (2, "said twice")])
+        assert [row.doc_id for row in find_periodic_runs(drop_near_duplicates(docs)).collect()] == [1]
