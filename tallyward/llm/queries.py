@@ -58,11 +58,19 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The SentencePiece ids of every document, and whether they decode to its exact text."""
+    """The SentencePiece ids of every document, and whether they decode to its exact text.
+
+    ``token_ids`` are those that the model's own tokenizer gives. ``best_ids`` are the path of highest total score,
+    which can differ from them where the model merges pairs.
+    """
     limit_batches(spark)
     docs = on_all_cores(read_corpus_table(spark, folder, "documents"), "doc_id")
-    encoded = encode(docs, standard_vocabulary(tokenizer_dir))
-    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")
+    vocabulary = standard_vocabulary(tokenizer_dir)
+    best = encode(docs, vocabulary.by_scores()).selectExpr(
+        "doc_id", "text", "token_ids AS best_ids", "round_trips AS best_round_trips"
+    )
+    encoded = encode(best, vocabulary)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips", "best_ids", "best_round_trips")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
