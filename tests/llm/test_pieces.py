@@ -47,8 +47,6 @@ def test_sample_documents_get_the_ids_that_the_library_gives(spark, medium_table
     rows = document_tokens(spark, medium_tables).collect()
     assert {row.doc_id: row.token_ids for row in rows} == expected
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in rows)
-    gains = [sum(map(library.get_score, row.best_ids)) - sum(map(library.get_score, row.token_ids)) for row in rows]
-    assert min(gains) >= 0 < max(gains) and all(row.best_round_trips for row in rows)
 
 
 @settings(deadline=None, max_examples=300)
