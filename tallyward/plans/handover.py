@@ -1,5 +1,7 @@
 """Hand over months: all outputs of a period under paths that never change, with a list by which to compare them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ class HandoverFolder(PublishedFolder):
                 move(self.spark, stable, scratch_path(self.spark, period, f"{self.root}/_superseded"))
             move(self.spark, folder, stable)
 
-    def _commit(self, version: Version, period: str) -> None:
-        super()._commit(version, period)
-        self.settle(period)
+    def _commit(self, version: Version, periods: Collection[str]) -> None:
+        super()._commit(version, periods)
+        for period in sorted(version.run_ids):
+            self.settle(period)
 
     def _folder(self, period: str, manifest: Record) -> str:
         as_written = super()._folder(period, manifest)

@@ -109,7 +109,7 @@ def publish(facts: PeriodFacts, folder: PublishedFolder, outputs: Sequence[Outpu
 
 
 def complete_publications(warehouse: Warehouse, folder: PublishedFolder) -> None:
-    """Finish for the refreshes that were stopped between their success and their manifests. No output is rewritten."""
+    """Finish for the refreshes that were stopped between their success and their manifest. No output is rewritten."""
     store_id = warehouse.ledger.table.table_id()
     if versions := [version for version in folder.pending() if version.store_id == store_id]:
         current_run_ids = {run.run_id for run in warehouse.ledger.current().select("run_id").collect()}

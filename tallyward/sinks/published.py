@@ -1,13 +1,14 @@
-"""A folder of published outputs in which each period changes all at once.
+"""A folder of published outputs in which all periods of a publication change at once.
 
 ```text
 versions/VERSION/PERIOD/OUTPUT/part-*    written once and never changed
-_manifests/PERIOD/00000002.json          the last of these names the period's current version
+_manifests/00000002.json                 the last of these names the current version of every period
 _pending/VERSION.json                    a complete version that waits for its runs to be recorded as successful
 ```
 
 Readers see nothing of a version until one manifest is created for it. Wherever a job is stopped, they therefore get all
-old or all new files of a period, and there is nothing to undo.
+old or all new files of all its periods, so that no month compares itself with a prior month that is not out yet. There
+is nothing to undo.
 """
 
 import hashlib
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyward.functions.sql import literal, switch
-from tallyward.keys import PERIOD, PERIOD_FOLDERS, PERIOD_PATTERN, checked_period
+from tallyward.keys import PERIOD, PERIOD_PATTERN, checked_period
 from tallyward.runtime import local_table, locate, map_batches, path_exists, shuffle_partitions, utc_now
 from tallyward.sinks.formats import CSV_OPTIONS, json_format
 from tallyward.sinks.parts import PART_BYTES, RECEIPT, Output, write_parts
@@ -43,6 +44,24 @@ class Version:
     run_ids: Mapping[str, int | None]
     store_id: str | None
 
+    def entry(self, period: str) -> Record:
+        """What a manifest says of a period while this version is its current one."""
+        return {
+            "version": self.name,
+            "folder": f"versions/{self.name}/{period}",
+            "outputs": self.outputs,
+            "run_id": self.run_ids[period],
+            "store_id": self.store_id,
+            "published_at": utc_now().isoformat(),
+        }
+
+    def replaces(self, entry: Record | None, period: str) -> bool:
+        """A version replaces anything but itself and a later run of the same store."""
+        if entry is None:
+            return True
+        is_comparable = entry["store_id"] == self.store_id and None not in (entry["run_id"], self.run_ids[period])
+        return entry["version"] != self.name and not (is_comparable and entry["run_id"] > self.run_ids[period])
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -86,22 +105,24 @@ class PublishedFolder:
         self.spark = spark
         self.root = qualified(spark, root)
         self.part_bytes = part_bytes
+        self._manifests = Journal(spark, f"{self.root}/_manifests")
 
     def manifest(self, period: str) -> Record | None:
         """What is current for a period: its ``version`` and ``folder``, its ``outputs`` and their ``run_id``."""
-        return self._manifests(period).last()
+        return self._entries().get(checked_period(period))
 
     def current(self, periods: Sequence[str] | None = None) -> Edition:
         """The current versions of those of the ``periods`` that are published, or of all."""
-        manifests = {period: self.manifest(period) for period in (self.periods() if periods is None else periods)}
-        return Edition(self.spark, {period: self._folder(period, last) for period, last in manifests.items() if last})
+        entries = self._entries()
+        chosen = entries if periods is None else filter(entries.get, map(checked_period, periods))
+        return Edition(self.spark, {period: self._folder(period, entries[period]) for period in chosen})
 
     def periods(self) -> list[str]:
-        return names_in(self.spark, f"{self.root}/_manifests", PERIOD_FOLDERS)
+        return list(self._entries())
 
     def publish(self, outputs: Sequence[Output], periods: Sequence[str]) -> Edition:
         """Replace everything that these ``periods`` hold by the ``outputs``, which belong to no run."""
-        self._make_current(self._write(outputs, dict.fromkeys(periods), None))
+        self._commit(self._write(outputs, dict.fromkeys(periods), None), periods)
         return self.current(periods)
 
     @contextmanager
@@ -118,7 +139,7 @@ class PublishedFolder:
         create_record(self.spark, notice, asdict(version))
         home = f"{self.root}/versions/{version.name}"
         yield {period: [f"{home}/{period}/{output}" for output in version.outputs] for period in run_ids}
-        self._make_current(version)
+        self._commit(version, run_ids)
         self._remove_own(notice)
 
     def pending(self) -> list[Version]:
@@ -129,14 +150,13 @@ class PublishedFolder:
 
     def complete(self, version: Version, current_run_ids: Collection[int]) -> None:
         """Make a pending ``version`` current for the periods whose current run it shows, unless that run is out."""
-
-        def is_due(period: str, run_id: int) -> bool:
-            last = self.manifest(period) or {}
-            return (last.get("store_id"), last.get("run_id")) != (version.store_id, run_id)
-
-        runs = version.run_ids.items()
-        for period in [period for period, run_id in runs if run_id in current_run_ids and is_due(period, run_id)]:
-            self._commit(version, period)
+        shown = {period: (entry["store_id"], entry["run_id"]) for period, entry in self._entries().items()}
+        due = [
+            period
+            for period, run_id in version.run_ids.items()
+            if run_id in current_run_ids and shown.get(period) != (version.store_id, run_id)
+        ]
+        self._commit(version, due)
 
     def _write(self, outputs: Sequence[Output], run_ids: Mapping[str, int | None], store_id: str | None) -> Version:
         """Write all outputs and the list of their files, in one query, to a new folder that no manifest names."""
@@ -153,30 +173,19 @@ class PublishedFolder:
             raise
         return Version(name, [output.name for output in outputs], dict(run_ids), store_id)
 
-    def _make_current(self, version: Version) -> None:
-        for period in sorted(version.run_ids):
-            self._commit(version, period)
-
-    def _commit(self, version: Version, period: str) -> None:
-        run_id = version.run_ids[period]
-
-        def unless_superseded(last: Record | None) -> Record | None:
-            is_comparable = last and last["store_id"] == version.store_id and None not in (last["run_id"], run_id)
-            if is_comparable and (last["run_id"] > run_id or last["version"] == version.name):
-                return None
-            return {
-                "version": version.name,
-                "folder": f"versions/{version.name}/{period}",
-                "outputs": version.outputs,
-                "run_id": run_id,
-                "store_id": version.store_id,
-                "published_at": utc_now().isoformat(),
-            }
-
-        self._manifests(period).append(unless_superseded)
-
-    def _manifests(self, period: str) -> Journal:
-        return Journal(self.spark, f"{self.root}/_manifests/{checked_period(period)}")
+    def _commit(self, version: Version, periods: Collection[str]) -> None:
+        """Switch these ``periods`` to the ``version`` by one new manifest, which repeats the entries of all others."""
+
+        def switched(last: Record | None) -> Record | None:
+            entries = last or {}
+            won = {period: version.entry(period) for period in periods if version.replaces(entries.get(period), period)}
+            return dict(sorted((entries | won).items())) if won else None
+
+        self._manifests.append(switched)
+
+    def _entries(self) -> dict[str, Record]:
+        """The last manifest: one entry per published period, oldest first, however many files these have."""
+        return self._manifests.last() or {}
 
     def _folder(self, period: str, manifest: Record) -> str:
         return f"{self.root}/{manifest['folder']}"

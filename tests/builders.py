@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import groupby
 from pathlib import Path
 from xml.sax.saxutils import escape
 from zipfile import ZipFile
@@ -86,9 +87,15 @@ def files_table(spark: SparkSession, contents: Mapping[str, bytes], period: str
     return table(spark, "feed_files", files)
 
 
+def published_folders(root: Path, period: str) -> list[str]:
+    """The folders that the manifests have named for a period, in turn."""
+    manifests = (json.loads(path.read_text()) for path in sorted(root.glob("_manifests/*.json")))
+    return [folder for folder, _ in groupby(entries[period]["folder"] for entries in manifests if period in entries)]
+
+
 def written_files(root: Path, period: str, output: str) -> list[bytes]:
-    """The contents of an output's files, in name order, in the version that the period's last manifest names."""
-    folders = [json.loads(path.read_text())["folder"] for path in sorted(root.glob(f"_manifests/{period}/*.json"))]
+    """The contents of an output's files, in name order, in the version that the last manifest names."""
+    folders = published_folders(root, period)
     return [path.read_bytes() for folder in folders[-1:] for path in sorted((root / folder / output).glob("part-*"))]
 
 

@@ -10,7 +10,7 @@ from tallyward.plans.review import PAGES, OperatingReview
 from tallyward.store import marts
 from tallyward.store.warehouse import Warehouse
 from tests import demo
-from tests.builders import values, written_files
+from tests.builders import published_folders, values, written_files
 
 EVIDENCE = ("evidence_kpi_snapshot.csv", "evidence_forecast.csv", "evidence_validation_issue.csv")
 # April's published values by cut, with KPIs in the order of their codes. A rate is given as numerator and denominator.
@@ -161,7 +161,7 @@ def test_a_second_refresh_adds_a_version_and_publishes_the_same_evidence(spark,
 
     before, march_files = evidence(), sorted(site.glob("published/**/2026-03/*"))
     assert run(site, "refresh", "--periods", "2026-04") == 0
-    assert evidence() == before and len(list(site.glob("published/_manifests/2026-04/*"))) == 2
+    assert evidence() == before and len(published_folders(site / "published", "2026-04")) == 2
     assert sorted(site.glob("published/**/2026-03/*")) == march_files
     for command in ("files", "verify-files"):
         assert main([command, "--published", str(site / "published")]) == 0

@@ -3,8 +3,10 @@
 import json
 import os
 import shutil
+import signal
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from pathlib import Path
 
@@ -45,6 +47,20 @@ output = replace(output, format=replace(output.format, encode=flaky(output.forma
 PublishedFolder(spark, sys.argv[1], part_bytes=2_000).publish([output], ["2025-01"])
 """
 
+# Ends itself without any clean-up, just before its manifest would appear.
+DYING_WRITER = """
+import os
+import signal
+import sys
+from tallyward.runtime import build_session
+from tallyward.sinks.published import PublishedFolder
+from tests.test_publication import PERIODS, notes
+
+spark = build_session("local[2]", {"spark.sql.shuffle.partitions": 2})
+with PublishedFolder(spark, sys.argv[1]).publishing(notes(spark, "new"), dict(zip(PERIODS, (3, 4))), "store"):
+    os.link = lambda *_: signal.raise_signal(signal.SIGKILL)
+"""
+
 
 def notes(spark, text, periods=PERIODS):
     rows = frame(spark, NOTE, [(period, text) for period in periods])
@@ -81,20 +97,42 @@ def test_a_hard_stop_at_any_step_shows_all_old_or_all_new_and_can_be_completed(s
         pass
     monkeypatch.undo()
 
-    assert len(stops) == (7 if kind is HandoverFolder else 3) and folder.pending() == []
+    assert len(stops) == (6 if kind is HandoverFolder else 2) and folder.pending() == []
     for number, stop in enumerate(stops):
         left = kind(spark, str(stop))
-        assert all(seen(left, period) in (["old"] * 2, ["new"] * 2) for period in PERIODS)
+        assert [text for period in PERIODS for text in seen(left, period)] in (["old"] * 4, ["new"] * 4)
         for _ in range(2):
             for version in left.pending():
                 left.complete(version, [3, 4])
         assert [seen(left, period) for period in PERIODS] == [["new" if number else "old"] * 2] * 2
-        assert len(list(stop.glob("_manifests/*/*.json"))) == (4 if number else 2)
+        assert len(list(stop.glob("_manifests/*.json"))) == (2 if number else 1)
         for period in PERIODS if kind is HandoverFolder else ():
-            left.settle(period)
             assert [path.read_text().strip() for path in stop.glob(f"{period}/*.txt/part-*")] == seen(left, period)
 
 
+def test_a_killed_process_leaves_all_months_old_and_the_next_one_completes_them_together(spark, tmp_path):
+    folder = PublishedFolder(spark, str(tmp_path / "out"))
+    with folder.publishing(notes(spark, "old"), dict(zip(PERIODS, (1, 2))), "store"):
+        pass
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    command = [sys.executable, "-c", DYING_WRITER, tmp_path / "out"]
+    assert subprocess.run(command, cwd=tmp_path, env=environment, timeout=300).returncode == -signal.SIGKILL
+    assert [seen(folder, period) for period in PERIODS] == [["old"] * 2] * 2
+    folder.complete(*folder.pending(), current_run_ids=[3, 4])
+    assert [seen(folder, period) for period in PERIODS] == [["new"] * 2] * 2
+    assert len(list(tmp_path.glob("out/_manifests/*.json"))) == 2 and folder.current().damaged_files().isEmpty()
+
+
+def test_publications_of_different_months_do_not_lose_each_other(spark, tmp_path):
+    def publish(period):
+        PublishedFolder(spark, str(tmp_path)).publish(notes(spark, period, [period]), [period])
+
+    periods, folder = [f"2025-0{month}" for month in range(1, 7)], PublishedFolder(spark, str(tmp_path))
+    with ThreadPoolExecutor(len(periods)) as pool:
+        list(pool.map(publish, periods))
+    assert [seen(folder, period) for period in folder.periods()] == [[period] * 2 for period in periods]
+
+
 def test_the_later_run_stays_current_whichever_ends_last_and_readers_keep_their_edition(spark, tmp_path):
     folder, period = PublishedFolder(spark, str(tmp_path)), PERIODS[0]
     with folder.publishing(notes(spark, "slow"), {period: 1}, "store"):
@@ -165,6 +203,6 @@ def test_any_tool_can_follow_a_manifest_and_no_periods_publish_nothing(spark, tm
     assert folder.publish(notes(spark, "a"), []).files().isEmpty()
     assert folder.current().contents("first.txt").isEmpty()
     assert values(folder.publish(notes(spark, "a", ["2025-01"]), PERIODS).files(), "record_count") == [0, 0, 1, 1]
-    manifest = json.loads((root / "_manifests/2025-01/00000001.json").read_text())
-    assert manifest["outputs"] == ["first.txt", "second.txt"]
+    manifest = json.loads((root / "_manifests/00000001.json").read_text())
+    assert list(manifest) == PERIODS and manifest["2025-01"]["outputs"] == ["first.txt", "second.txt"]
     assert [written_files(root, period, "first.txt") for period in PERIODS] == [[b"a\n"], [b""]]
