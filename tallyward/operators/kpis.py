@@ -9,7 +9,7 @@ from tallyward.catalog import KPIS, Kpi, kpi_attribute
 from tallyward.functions.dates import period_end
 from tallyward.functions.sql import Sql, record, rows_of
 from tallyward.functions.text import sentence
-from tallyward.keys import CUT, PERIOD, SERIES, scope
+from tallyward.keys import CUT, PERIOD, scope
 
 SNAPSHOT_NOTES = sentence(
     "Computed for {reporting_period} cut `{cut}`.",
@@ -80,11 +80,10 @@ def kpi_changes(changes: DataFrame, reference_counts: DataFrame) -> DataFrame:
 
 
 def snapshots_from_sums(totals: DataFrame) -> DataFrame:
-    """The ``kpi_snapshots`` that follow from the total of all ``kpi_changes`` of each period and series."""
+    """Add the values of ``kpi_snapshots`` to the total of all ``kpi_changes`` of each period and series."""
     actual, is_rate = "IF(weight IS NULL, amount, coalesce(try_divide(amount, weight), 0))", kpi_attribute("is_rate")
     return totals.selectExpr(
-        PERIOD,
-        *SERIES,
+        "*",
         f"{period_end(PERIOD)} AS snapshot_date",
         f"{actual} AS actual_value",
         f"IF({is_rate}, amount, {actual}) AS numerator_value",

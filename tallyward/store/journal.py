@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.sql import literal
+from tallyward.keys import PERIOD
 from tallyward.runtime import local_table, locate, path_exists
 from tallyward.storage import Record, create_record, read_record
 from tallyward.store.table import Table
@@ -106,5 +108,49 @@ class SharedTable(Table):
         return self.spark.read.schema(self.ddl).parquet(*(f"{self.path}/{segment}" for segment in segments))
 
 
+@dataclass(frozen=True)
+class RestatedTable:
+    """A series of months that one writer restates in numbered steps, each from some month onwards.
+
+    A step's rows are a new segment, which counts once a journal record lists it. Readers therefore get all or nothing
+    of a step, and keep what they have begun to read. A segment leaves the list when all its months have been restated,
+    so that never holds more segments than there are months.
+    """
+
+    spark: SparkSession
+    path: str
+    ddl: str
+
+    def read(self) -> DataFrame:
+        segments = (self._journal.last() or {}).get("segments")
+        if not segments:
+            return local_table(self.spark, [], self.ddl)
+        newest_first = (f"WHEN {PERIOD} >= {literal(part['since'])} THEN {part['step']}" for part in reversed(segments))
+        stored = self.spark.read.schema(self._stored).parquet(*(f"{self.path}/{part['name']}" for part in segments))
+        return stored.where(f"step = CASE {' '.join(newest_first)} END").drop("step")
+
+    def restate(self, rows: DataFrame, since: str, step: int) -> None:
+        """Replace all months from ``since`` by those of ``rows``. If that ``step`` has been made, nothing happens."""
+
+        def extended(last: Record | None) -> Record | None:
+            segments, name = last["segments"] if last else [], f"segment-{uuid.uuid4().hex}"
+            if segments and segments[-1]["step"] >= step:
+                return None
+            own = rows.where(F.col(PERIOD) >= since).withColumn("step", F.lit(step))
+            Table(self.spark, f"{self.path}/{name}", self._stored).append(own)
+            earlier = [part for part in segments if part["since"] < since]
+            return {"segments": [*earlier, {"name": name, "since": since, "step": step}]}
+
+        self._journal.append(extended)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/_journal")
+
+    @property
+    def _stored(self) -> str:
+        return f"{self.ddl}, step bigint"
+
+
 def _name(number: int) -> str:
     return f"/{number:08}.json"

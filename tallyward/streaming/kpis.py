@@ -18,7 +18,7 @@ from tallyward.operators.kpis import NPI_HOLDER, kpi_changes, npi_references, sn
 from tallyward.operators.series import with_variance
 from tallyward.runtime import cached
 from tallyward.store import schemas
-from tallyward.store.table import Table
+from tallyward.store.journal import RestatedTable
 from tallyward.streaming.events import EventUpsert
 from tallyward.streaming.job import BatchLog, QueryChain, StreamJob
 
@@ -27,7 +27,7 @@ _KEY_TYPES = f"provider_npi string, market_name string, {PERIOD} string"
 # What the KPIs read of an event besides its key.
 _COUNTED = """team_code string, completion_flag boolean, turnaround_days int, backlog_flag boolean,
     backlog_over_sla_flag boolean, qa_issue_flag boolean, required_field_complete_flag boolean"""
-_SUMS = f"{PERIOD} string, cut_type string, cut_name string, kpi_code string, amount double, weight double, turn int"
+_SUMS = ("amount", "weight")
 
 
 class KpiMaintenance(EventUpsert):
@@ -40,7 +40,8 @@ class KpiMaintenance(EventUpsert):
         self.totals = KpiTotals(spark, root)
 
     def snapshots(self) -> DataFrame:
-        return self.totals.snapshots.read()
+        """The KPIs after the last complete batch. Later batches do not disturb the result."""
+        return self.totals.snapshots.read().drop(*_SUMS)
 
     def start(self, stream: DataFrame, **trigger: object) -> QueryChain:
         later = [(self.retractions, self._versions), (self.totals, self.retractions.changes)]
@@ -88,16 +89,15 @@ class Retractions(StreamJob):
 class KpiTotals(StreamJob):
     """Adds signed events to the sums of each period, cut and KPI, and restates the ``snapshots`` that they move.
 
-    A batch reads the sums that the batch before it left and writes over those from before that, so a repeat adds
-    nothing twice. A cut whose sums are all zero has lost its last event and disappears.
+    Snapshots are stored with their sums, and one record makes all of a batch count, so a repeat adds nothing twice.
+    A cut whose sums are all zero has lost its last event and disappears.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.snapshots = Table(spark, f"{root}/snapshots", schemas.SNAPSHOT, [PERIOD])
-        self._sums = Table(spark, f"{root}/kpi_sums", _SUMS, ["turn"], rebalance=False)
+        self.snapshots = RestatedTable(spark, f"{root}/snapshots", f"{schemas.SNAPSHOT}, amount double, weight double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The signed events, and beside them the new reference count of each NPI and cut that they touch."""
@@ -106,15 +106,14 @@ class KpiTotals(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as both:
-            earliest = both.agg(F.min(PERIOD)).collect()[0][0]
+            if (earliest := both.agg(F.min(PERIOD)).collect()[0][0]) is None:
+                return
             changes = kpi_changes(both.where("sign IS NOT NULL").drop(*CUT), both.where("sign IS NULL"))
             sums = (
-                changes.unionByName(self._sums.read(turn=[(batch_id + 1) % 2]).drop("turn"))
+                changes.unionByName(self.snapshots.read().select(PERIOD, *SERIES, *_SUMS))
                 .groupBy(PERIOD, *SERIES)
-                .agg(F.expr("sum(amount) AS amount"), F.expr("sum(weight) AS weight"))
+                .agg(*(F.sum(name).alias(name) for name in _SUMS))
                 .selectExpr("*", f"max(abs(amount)) OVER (PARTITION BY {PERIOD}, cut_type, cut_name) AS greatest")
             )
-            self._sums.replace_partitions(sums.where("greatest > 0").selectExpr("*", f"{batch_id % 2} AS turn"))
-        if earliest is not None:
-            restated = with_variance(snapshots_from_sums(self._sums.read(turn=[batch_id % 2])))
-            self.snapshots.replace_partitions(keyed_snapshots(restated.where(F.col(PERIOD) >= earliest)))
+            restated = with_variance(snapshots_from_sums(sums.where("greatest > 0").drop("greatest")))
+            self.snapshots.restate(keyed_snapshots(restated), earliest, batch_id)

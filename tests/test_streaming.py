@@ -11,13 +11,14 @@ from tallyward.operators.kpis import kpi_snapshots
 from tallyward.operators.series import with_variance
 from tallyward.operators.staging import stage_feeds
 from tallyward.sources.drops import read_drop_folders
+from tallyward.store.journal import RestatedTable
 from tallyward.store.table import CompactedTable, Table
 from tallyward.streaming.arrivals import ArrivalMonitor
 from tallyward.streaming.events import EventUpsert
 from tallyward.streaming.files import DropIngest, FileIngest
 from tallyward.streaming.kpis import KpiMaintenance
 from tallyward.streaming.validation import RowValidation
-from tests.builders import feed_tables, onboarding, reference_data, roster, values
+from tests.builders import feed_tables, frame, onboarding, reference_data, roster, values
 from tests.comparison import assert_same_rows
 
 
@@ -174,7 +175,7 @@ def test_an_npi_counts_until_its_last_event_leaves_although_batches_repeat(spark
 
     job = KpiMaintenance(spark, str(tmp_path / "job"))
     deliver(job, "a", roster(), roster(market_name="South"), roster(provider_npi="2"), roster(provider_npi=None))
-    process = getattr(job, step).process
+    process, early_reader = getattr(job, step).process, job.snapshots()
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost the cluster"):
         patched.setattr(getattr(job, step), "process", process_then_fail)
         deliver(job, "b", roster(team_code="T2"), roster(provider_npi="2", team_code="T2"))
@@ -182,6 +183,34 @@ def test_an_npi_counts_until_its_last_event_leaves_although_batches_repeat(spark
     unique = job.snapshots().where("cut_type != 'market' AND kpi_code = 'unique_npi_rate'")
     counted = values(unique, "cut_name", "numerator_value", "denominator_value")
     assert counted == [("All", 2, 4), ("T1", 1, 2), ("T2", 2, 2)]
+    assert set(values(early_reader.where("cut_type = 'team'"), "cut_name")) == {"T1"}
+
+
+def test_months_are_restated_together_and_once_while_earlier_ones_stay_untouched(spark, tmp_path, monkeypatch):
+    def restate_from(month, step, amount, last_month=3):
+        rows = [(f"2025-0{number}", amount) for number in range(1, last_month + 1)]
+        table.restate(frame(spark, table.ddl, rows), f"2025-0{month}", step)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    def amounts(rows):
+        return [amount for _, amount in values(rows, "reporting_period", "amount")]
+
+    table = RestatedTable(spark, str(tmp_path), "reporting_period string, amount int")
+    assert table.read().isEmpty()
+    restate_from(1, step=0, amount=10)
+    early_reader = table.read()
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr("tallyward.store.journal.create_record", stop)
+        restate_from(2, step=1, amount=-1)
+    assert amounts(table.read()) == [10, 10, 10]
+    restate_from(3, step=1, amount=20)
+    restate_from(1, step=1, amount=-1)
+    assert amounts(table.read()) == [10, 10, 20]
+    restate_from(2, step=4, amount=30, last_month=2)
+    assert amounts(table.read()) == [10, 30] and amounts(early_reader) == [10, 10, 10]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
 @pytest.fixture
