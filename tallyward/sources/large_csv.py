@@ -1,6 +1,6 @@
 """Decode dropped CSV files of any size in parallel, by cutting them into pieces of whole records.
 
-Spark's text source splits a file at line ends, but a line end may lie inside a quoted cell. Lines are
+Tasks read the lines that begin in their range of bytes, but a line end may lie inside a quoted cell. Lines are
 therefore kept in bundles, each summed up twice: as if it began outside and inside quotes. Chaining those
 summaries tells how each bundle really begins, and it is then cut at its record ends. Quotes and record
 ends are found by the code that decodes small files, so the size of a file cannot change its rows.
@@ -23,16 +23,18 @@ from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.sql import Sql, is_one_of, literal
 from tallyward.keys import PERIOD
 from tallyward.operators.joins import lookup
-from tallyward.runtime import map_batches, written
+from tallyward.runtime import map_batches, shuffle_partitions, written
 from tallyward.sources.csv_file import quoted_bytes, record_ends
 from tallyward.sources.drops import FILE_NAME, LANDED_AT, classify_files
 from tallyward.sources.feed_files import decode_files
+from tallyward.storage import TaskFiles
 
 LARGE_FILE_BYTES = 32 * 2**20
 RECORDS_PER_PIECE = 2_048
 _BUNDLE_BYTES = 2**20
 _BUNDLE = ["uri", "split", "bundle"]
 _BUNDLE_SCHEMA = "uri string, split bigint, bundle bigint"
+_SUMMED_BUNDLE = f"{_BUNDLE_SCHEMA}, content binary, ends_quoted array<boolean>, record_count array<bigint>"
 
 
 def decode_files_of_any_size(
@@ -52,10 +54,12 @@ def decode_files_of_any_size(
     whole = classify_files(without_large_contents(files, settings, large_file_bytes), settings).where(f"NOT ({is_cut})")
     chunks = decode_files(whole, settings, with_records)
     large = classify_files(files, settings).drop("content").where(is_cut)
-    if (lines := _lines(large, settings, large_file_bytes)) is None:
+    if "content" in files.columns:
+        bundles = _bundles_from_text_source(large, settings, large_file_bytes)
+    else:
+        bundles = _bundles_from_ranges(large, max(large_file_bytes, 1))
+    if bundles is None:
         return chunks
-    summaries = "ends_quoted array<boolean>, record_count array<bigint>"
-    bundles = map_batches(lines, _bundle_lines, f"{_BUNDLE_SCHEMA}, content binary, {summaries}")
     pieces = _as_files(written(_cut(written(bundles, f"{scratch}/bundles")), f"{scratch}/pieces"), large)
     parts = written(decode_files(pieces, settings, with_records), f"{scratch}/parts")
     return chunks.unionByName(_rejoined(parts, large))
@@ -77,8 +81,17 @@ def _is_too_large(settings: Settings, large_file_bytes: int) -> Sql:
     return f"byte_count > {large_file_bytes} AND NOT {workbooks}"
 
 
-def _lines(large: DataFrame, settings: Settings, large_file_bytes: int) -> DataFrame | None:
-    """The lines of the ``large`` files, if there are any. Only their folders, one per period, are collected."""
+def _bundles_from_ranges(large: DataFrame, split_bytes: int) -> DataFrame | None:
+    """The bundles of the ``large`` files, if there are any. Their sizes give the ranges, so no folder is listed."""
+    if large.isEmpty():
+        return None
+    splits = large.selectExpr("uri", f"explode(sequence(0, byte_count - 1, {split_bytes})) AS split")
+    shared_out = splits.repartition(shuffle_partitions(large.sparkSession), "uri", "split")
+    return map_batches(shared_out, partial(_bundle_ranges, split_bytes), _SUMMED_BUNDLE)
+
+
+def _bundles_from_text_source(large: DataFrame, settings: Settings, large_file_bytes: int) -> DataFrame | None:
+    """The same for files that tasks may not reach by themselves. Only their folders, one per period, are collected."""
     folder = F.expr("regexp_replace(uri, '/[^/]*$', '') AS folder")
     earliest = dict(large.groupBy(folder).agg(F.min("landed_at")).collect())
     if not earliest:
@@ -99,7 +112,7 @@ def _lines(large: DataFrame, settings: Settings, large_file_bytes: int) -> DataF
     since = f"{literal(min(earliest.values()))} - INTERVAL 1 HOUR"
     is_new_feed_file = f"source_file_type IS NOT NULL AND landed_at >= {since}"
     chosen = classify_files(lines, settings).where(_is_too_large(settings, large_file_bytes)).where(is_new_feed_file)
-    return chosen.select("uri", "split", "line")
+    return map_batches(chosen.select("uri", "split", "line"), _bundle_lines, _SUMMED_BUNDLE)
 
 
 def _cut(bundles: DataFrame) -> DataFrame:
@@ -122,7 +135,7 @@ def _cut(bundles: DataFrame) -> DataFrame:
 
 def _as_files(pieces: DataFrame, files: DataFrame) -> DataFrame:
     """Make each piece a CSV file of its own, with its number as ``file_id``."""
-    # The text source has dropped the file's byte-order mark. With a new one, decoding will not drop a second.
+    # Reading has dropped the file's byte-order mark. With a new one, decoding will not drop a second.
     header = F.concat(F.lit(codecs.BOM_UTF8), "content").alias("header")
     headers = pieces.where("piece = -1").select("uri", header).join(files, "uri", "right")
     bodies = lookup(pieces.where("piece >= 0"), headers, ["uri"], spread_by=["piece"], how="inner")
@@ -167,16 +180,37 @@ def _record_ends(lines: bytes, quoted: bool) -> tuple[np.ndarray, bool]:
     return record_ends(np.frombuffer(opened, np.uint8), is_quoted) + 1 - quoted, bool(is_quoted[-1])
 
 
+def _summed_bundle(uri: str, split: int, number: int, lines: bytes) -> pa.RecordBatch:
+    ends, ends_quoted = zip(_record_ends(lines, False), _record_ends(lines, True))
+    bundle = {"uri": uri, "split": split, "bundle": number, "content": lines}
+    return pa.RecordBatch.from_pylist([bundle | {"ends_quoted": ends_quoted, "record_count": [*map(len, ends)]}])
+
+
+def _bundle_ranges(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like the text source, this drops a file's byte-order mark and ends its last line."""
+    files = TaskFiles()
+    for uri, split in (row.values() for batch in batches for row in batch.to_pylist()):
+        with files.open_seekable(uri) as stream:
+            if split:
+                stream.seek(split - 1)
+                stream.readline(split_bytes + 1)
+            number = 0
+            while (start := stream.tell()) < split + split_bytes:
+                lines = stream.read(min(_BUNDLE_BYTES, split + split_bytes - start - 1)) + stream.readline()
+                if not (lines := lines if start else lines.removeprefix(codecs.BOM_UTF8)):
+                    break
+                yield _summed_bundle(uri, split, number, lines.removesuffix(b"\n") + b"\n")
+                number += 1
+
+
 def _bundle_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = 0
     for batch in batches:
         stretches = np.cumsum(pc.binary_length(batch["line"]).to_numpy(), dtype=np.int64) // _BUNDLE_BYTES
         rows = zip(stretches.tolist(), *(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
         for (_, uri, split), lines in groupby(rows, itemgetter(0, 1, 2)):
-            content, number = b"\n".join([*map(itemgetter(3), lines), b""]), number + 1
-            ends, ends_quoted = zip(_record_ends(content, False), _record_ends(content, True))
-            bundle = {"uri": uri, "split": split, "bundle": number, "content": content}
-            yield pa.RecordBatch.from_pylist([bundle | {"ends_quoted": ends_quoted, "record_count": [*map(len, ends)]}])
+            yield _summed_bundle(uri, split, number, b"\n".join([*map(itemgetter(3), lines), b""]))
+            number += 1
 
 
 def _chain_summaries(bundles: pa.Table) -> pa.Table:

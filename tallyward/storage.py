@@ -1,5 +1,6 @@
 """Files that Spark's readers and writers cannot handle: those that tasks name or list, and small control records."""
 
+import io
 import json
 import os
 import re
@@ -39,6 +40,10 @@ class TaskFiles:
         store, location = self.resolve(path)
         return store.open_input_stream(location, compression=None)
 
+    def open_seekable(self, path: str) -> io.BufferedReader:
+        store, location = self.resolve(path)
+        return io.BufferedReader(store.open_input_file(location))
+
     def read(self, path: str) -> bytes:
         with self.open(path) as stream:
             return stream.read()

@@ -90,6 +90,15 @@ def test_splitting_changes_nothing_and_reads_no_large_file_whole(spark, drops, t
         assert_same_rows(actual, wanted)
 
 
+def test_a_listed_file_is_cut_without_listing_its_folder_again(spark, drops, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.read), "text", None)
+    files = read_drop_folders(spark, drops).where("source_file_name = 'provider_roster_long_cell.csv'")
+    chunks = large_csv.decode_files_of_any_size(files, str(tmp_path), large_file_bytes=1_000)
+    assert values(file_manifest(chunks), "file_state", "row_count") == [("loaded", 2)]
+    bundles = spark.read.parquet(str(tmp_path / "bundles"))
+    assert values(bundles, "split", "length(content) <= 1005") == [(split, True) for split in range(0, 5_000, 1_000)]
+
+
 def test_a_store_that_only_spark_reaches_gives_the_same_files(spark, drops, tmp_path):
     def decoded(root):
         files = read_drop_folders(spark, root, ["2025-01"])
