@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyward.llm.arrays import binaries_of, bounds_of, bytes_of, lists_of
-from tallyward.llm.columns import with_computed
+from tallyward.llm.columns import once_per_worker, with_computed
 
 SPACE_MARK = "▁"
 
@@ -86,27 +86,34 @@ class Vocabulary:
         return replace(self, is_merged=False)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, with_best_path: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, ``n_tokens``, and whether decoding them ``round_trips`` exactly.
 
     Characters without a piece become byte ids, or the unknown id if the model has none. So does a literal U+2581, which
     therefore survives decoding, unless the model normalises it away. A null text has null ids and an empty text none;
     both count 0 and round-trip. Equal scores go to the longer last piece, so repeated rows get equal ids. Other
     columns pass through; those named like a result are replaced. Nothing is shuffled, and no rows give no rows.
+
+    ``with_best_path`` adds the same three for the path of highest total score, each named with ``best_`` in front.
+    Only for a BPE model can that differ from the model's own path. A text is sent and cut into units once for both.
     """
+    searched = {"": vocabulary} | ({"best_": vocabulary.by_scores()} if with_best_path else {})
 
     def prepare():
-        encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+        encoders, decoder = list(map(_Encoder, searched.values())), _Decoder(vocabulary)
 
         def encode_slice(texts: pa.Array) -> list[pa.Array]:
-            ids = encoder.encode(texts)
-            same = pc.equal(decoder.to_bytes(ids), texts.cast(pa.binary())).fill_null(True)
-            return [ids, pc.list_value_length(ids).fill_null(0).cast(pa.int64()), same]
+            units, results = encoders[0].cut(texts), []
+            for ids in (encoder.ids_of(units) for encoder in encoders):
+                same = pc.equal(decoder.to_bytes(ids), texts.cast(pa.binary())).fill_null(True)
+                results += [ids, pc.list_value_length(ids).fill_null(0).cast(pa.int64()), same]
+            return results
 
         return encode_slice
 
-    schema = "token_ids array<int>, n_tokens bigint, round_trips boolean"
-    return with_computed(docs, F.col("text").cast("string"), prepare, schema, slice_size=2 * 2**20)
+    schema = ", ".join(f"{to}token_ids array<int>, {to}n_tokens bigint, {to}round_trips boolean" for to in searched)
+    prepared = once_per_worker(docs.sparkSession, prepare)
+    return with_computed(docs, F.col("text").cast("string"), prepared, schema, slice_size=2 * 2**20)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -124,6 +131,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, F.col("token_ids").cast("array<bigint>"), prepare, "text string")
 
 
+@dataclass(frozen=True)
+class _Units:
+    """Texts as a sequence of ``places`` among their ``distinct`` units. ``bounds`` says where each text begins."""
+
+    distinct: list[bytes]
+    places: pa.Array
+    bounds: np.ndarray
+    is_null: np.ndarray
+
+
 class _Encoder:
     """Texts are cut into *units* wherever no piece spans two bytes, and each distinct unit is searched only once."""
 
@@ -151,22 +168,28 @@ class _Encoder:
         self._is_gap = is_gap.ravel()
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        return self.ids_of(self.cut(texts))
+
+    def cut(self, texts: pa.Array) -> _Units:
         data, text_bounds = bytes_of(self._normalized(texts))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._is_gap.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         units = binaries_of(data, cuts).dictionary_encode()
+        distinct, bounds = units.dictionary.to_numpy(False).tolist(), np.searchsorted(cuts, text_bounds)
+        return _Units(distinct, units.indices, bounds, texts.is_null().to_numpy(False))
 
+    def ids_of(self, units: _Units) -> pa.Array:
         if len(self._units) > _CACHED_UNITS:
             self._forget()
         known = self._units.get
-        distinct = [known(unit) or self._encode_unit(unit) for unit in units.dictionary.to_numpy(False).tolist()]
-        packed, unit_bounds = bytes_of(pa.array(distinct, pa.large_binary()).take(units.indices))
-        ids, bounds = packed.view(np.int32), unit_bounds[np.searchsorted(cuts, text_bounds)] // 4
+        distinct = [known(unit) or self._encode_unit(unit) for unit in units.distinct]
+        packed, unit_bounds = bytes_of(pa.array(distinct, pa.large_binary()).take(units.places))
+        ids, bounds = packed.view(np.int32), unit_bounds[units.bounds] // 4
         if not self._vocabulary.byte_ids:
             ids, bounds = _with_unknown_runs_joined(ids, bounds, self._vocabulary.unknown_id)
-        return lists_of(ids, bounds, texts.is_null().to_numpy(False))
+        return lists_of(ids, bounds, units.is_null)
 
     def _forget(self) -> None:
         self._units.clear()

@@ -58,11 +58,13 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The SentencePiece ids of every document, and whether they decode to its exact text."""
+    """The SentencePiece ids of every document, and whether they decode to its exact text.
+
+    ``token_ids`` are those that the model's own tokenizer gives, and ``best_token_ids`` the path of highest score.
+    """
     limit_batches(spark)
     docs = on_all_cores(read_corpus_table(spark, folder, "documents"), "doc_id")
-    encoded = encode(docs, standard_vocabulary(tokenizer_dir))
-    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")
+    return encode(docs.select("doc_id", "text"), standard_vocabulary(tokenizer_dir), with_best_path=True).drop("text")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

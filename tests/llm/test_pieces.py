@@ -47,6 +47,10 @@ def test_sample_documents_get_the_ids_that_the_library_gives(spark, medium_table
     rows = document_tokens(spark, medium_tables).collect()
     assert {row.doc_id: row.token_ids for row in rows} == expected
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in rows)
+    score = [library.get_score(number) for number in range(library.get_piece_size())].__getitem__
+    gains = [sum(map(score, row.best_token_ids)) - sum(map(score, row.token_ids)) for row in rows]
+    assert min(gains) >= 0 < max(gains)
+    assert all(row.best_round_trips and row.best_n_tokens == len(row.best_token_ids) for row in rows)
 
 
 @settings(deadline=None, max_examples=300)
@@ -83,10 +87,11 @@ def test_odd_rows_survive_a_round_trip(spark, vocabulary):
     texts = [None, "", " ", "  lead and trail  ", "▁mark", "<s> <0x41> <unk>", "\0\r\n", "twice", "twice"]
     texts += ["long text. " * 300_000, "ab" * 100_000]
     docs = with_clashes(table(spark, [(None, text, text) for text in texts], "doc_id int, text string, kept string"))
-    encoded = encode(with_clashes(docs, "N_Tokens"), vocabulary)
+    encoded = encode(with_clashes(docs, "N_Tokens", "best_token_ids"), vocabulary, with_best_path=True)
     rows = decode(with_clashes(encoded, "text"), vocabulary).collect()
     assert len(rows) == len(texts) and all(row.text == row.kept and row.round_trips for row in rows)
     assert {row.kept: (row.token_ids, row.n_tokens) for row in rows if not row.kept} == {None: (None, 0), "": ([], 0)}
+    assert all(row.best_round_trips and (row.kept or row.best_token_ids == row.token_ids) for row in rows)
     assert_clashes_survive(rows)
 
 
