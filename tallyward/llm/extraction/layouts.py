@@ -73,6 +73,7 @@ class _Layout:
         self._tagged, self._named = chance.choice(_HABITS)
         self._is_tabular = not self._tagged and self._is(0.25)
         self._paragraph = chance.choice(["p", "p", "p", "p", "div"])
+        self._block_wrapper = self._own_name() if self._is(0.2) else None
         self._in_article = False
 
     def page(self) -> str:
@@ -96,6 +97,9 @@ class _Layout:
         title = self._main(self._chance.choice(["h1"] * 4 + ["h2"]), self._words(2, 12)) if self._is(0.9) else ""
         head = self._maybe(0.25, "heading", title + self._some(0.2 * self._named, self._byline))
         blocks = [self._main_block() for _ in range(self._chance.choice([1, 1, 2, 3, 4, 6, 8, 12]))]
+        if self._block_wrapper:
+            head = self._wrapped(head, self._own_name()) if self._is(0.5) else head
+            blocks = [self._wrapped(block, self._block_wrapper) for block in blocks]
         if self._is(0.3):
             blocks += [self._chapter() for _ in self._few(1, 3)]
         self._in_article = True
@@ -125,9 +129,8 @@ class _Layout:
         match self._chance.randrange(22):
             case 0 | 1:
                 return self._subheading() + self._some(0.9, self._main_paragraph)
-            case 2:
-                items = "".join(self._main("li", self._words(1, 20)) for _ in self._few(2, 5))
-                return self._main_paragraph() + _element(self._chance.choice(["ul", "ol"]), items)
+            case 2 | 5:
+                return self._chance.choice([self._main_paragraph, self._subheading])() + self._main_list()
             case 3:
                 set_off = [self._main(tag, self._sentences()) for tag in ("blockquote", "pre")]
                 return self._chance.choice([*set_off, _element("blockquote", self._main_paragraph())])
@@ -139,6 +142,15 @@ class _Layout:
                 return self._main_paragraph() + self._chance.choice([table, figure, terms])
         return self._main_paragraph()
 
+    def _main_list(self) -> str:
+        """Short items, or items that hold paragraphs."""
+        longest, has_paragraphs = self._chance.choice([4, 20]), self._is(0.35)
+        items = "".join(
+            _element("li", self._main_paragraph()) if has_paragraphs else self._main("li", self._words(1, longest))
+            for _ in self._few(2, 5)
+        )
+        return self._wrapped(items, self._own_name() * self._is(0.3), self._chance.choice(["ul", "ol"]))
+
     def _main_paragraph(self) -> str:
         text = self._phrase(self._chance.choice(["notice", "footer"]), 1, 4) if self._is(0.05) else self._sentences()
         if self._is(0.25):
@@ -186,7 +198,8 @@ class _Layout:
         return f"<{self._paragraph} hidden>{self._sentences()}</{self._paragraph}>"
 
     def _sidebar(self) -> str:
-        about = self._some(0.6, lambda: self._title("related")) + _element(self._paragraph, self._sentences())
+        about = "".join(_element(self._paragraph, self._sentences()) for _ in self._few(1, 1 + 2 * self._is(0.4)))
+        about = self._some(0.6, lambda: self._title("related")) + about
         boxes = self._some(0.4, self._related, self._advert, self._form, lambda: self._maybe(0.5, "sidebar", about))
         return self._part("sidebar", boxes or self._title("related") + self._links("menu", 6))
 
@@ -227,14 +240,22 @@ class _Layout:
         is_named = stands_out or self._is(self._named) or (tag == "div" and self._is(self._tagged))
         classes = [self._chance.choice(names)] if is_named else []
         if self._is(0.3):
-            meaningless = "".join(self._chance.choices(string.ascii_lowercase, k=5))
-            classes.append(self._chance.choice([meaningless, *_PLAIN_NAMES]))
+            classes.append(self._chance.choice([self._own_name(), *_PLAIN_NAMES]))
+        if part in ("main", "article", "sidebar") and self._is(0.2):
+            classes.append(self._chance.choice(PARTS["frame"][1].split()))
         if part in ("frame", "main", "article") and self._is(0.02):
             classes.append(self._chance.choice(sorted(FURNITURE_NAMES)))
         if self._is_tabular and self._is(0.6):
             return f'<table><tr><td class="{" ".join(classes)}">{content}</td></tr></table>'
         return f'<{tag} class="{" ".join(classes)}">{content}</{tag}>'
 
+    def _wrapped(self, content: str, name: str, tag: str = "div") -> str:
+        return f'<{tag} class="{name}">{content}</{tag}>'
+
+    def _own_name(self) -> str:
+        """A class name that means nothing outside its site."""
+        return "".join(self._chance.choices(string.ascii_lowercase, k=5))
+
     def _maybe(self, probability: float, part: str, content: str) -> str:
         return self._part(part, content) if self._is(probability) else content
 
