@@ -3,13 +3,14 @@
 The automaton reads a text once. At each position its output links list the pieces that end there, and each relaxes the
 best score of that position. A unigram model scores pieces by their log probabilities. A BPE model has merge ranks
 instead, so there a piece may only follow another if merging their joint text gives those two again. Just one path
-obeys that throughout, and it is the one that merging would find. Both kinds thus get the ids they were trained with.
+obeys that throughout, and it is the one that merging would find. Both kinds thus get the ids they were trained with,
+and the same pass gives a BPE model's path of highest score as well.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -29,7 +30,9 @@ SPACE_MARK = "▁"
 _FOREIGN = SPACE_MARK
 _UNKNOWN_PENALTY = 10.0
 _CACHED_UNITS = 2**19
+_CACHED_PAIRS = 2**19
 _LONGEST_CACHED_UNIT = 64
+_PATH_END = np.int32(-1).tobytes()
 # Field numbers and values of the model file's protocol buffer.
 _TRAINER, _MODEL_TYPE, _UNIGRAM, _BPE, _SPACE_AS_SUFFIX, _USER_SYMBOLS = 2, 3, 1, 2, 24, 31
 _NORMALIZER, _CHARACTER_MAP, _ADDS_SPACE, _SQUEEZES_SPACES = 3, 2, 3, 4
@@ -95,23 +98,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, with_best_path: bool = Fa
     columns pass through; those named like a result are replaced. Nothing is shuffled, and no rows give no rows.
 
     ``with_best_path`` adds the same three for the path of highest total score, each named with ``best_`` in front.
-    Only for a BPE model can that differ from the model's own path. A text is sent and cut into units once for both.
+    Only for a BPE model can that differ from the model's own path.
     """
-    searched = {"": vocabulary} | ({"best_": vocabulary.by_scores()} if with_best_path else {})
 
     def prepare():
-        encoders, decoder = list(map(_Encoder, searched.values())), _Decoder(vocabulary)
+        encoder, decoder = _Encoder(vocabulary, with_best_path), _Decoder(vocabulary)
 
         def encode_slice(texts: pa.Array) -> list[pa.Array]:
-            units, results = encoders[0].cut(texts), []
-            for ids in (encoder.ids_of(units) for encoder in encoders):
+            results = []
+            for ids in encoder.paths(texts):
                 same = pc.equal(decoder.to_bytes(ids), texts.cast(pa.binary())).fill_null(True)
                 results += [ids, pc.list_value_length(ids).fill_null(0).cast(pa.int64()), same]
             return results
 
         return encode_slice
 
-    schema = ", ".join(f"{to}token_ids array<int>, {to}n_tokens bigint, {to}round_trips boolean" for to in searched)
+    fields = ["token_ids array<int>", "n_tokens bigint", "round_trips boolean"]
+    schema = ", ".join(fields + [f"best_{field}" for field in fields if with_best_path])
     prepared = once_per_worker(docs.sparkSession, prepare)
     return with_computed(docs, F.col("text").cast("string"), prepared, schema, slice_size=2 * 2**20)
 
@@ -131,34 +134,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, F.col("token_ids").cast("array<bigint>"), prepare, "text string")
 
 
-@dataclass(frozen=True)
-class _Units:
-    """Texts as a sequence of ``places`` among their ``distinct`` units. ``bounds`` says where each text begins."""
-
-    distinct: list[bytes]
-    places: pa.Array
-    bounds: np.ndarray
-    is_null: np.ndarray
-
-
 class _Encoder:
     """Texts are cut into *units* wherever no piece spans two bytes, and each distinct unit is searched only once."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
+    def __init__(self, vocabulary: Vocabulary, with_best_path: bool = False) -> None:
+        self._vocabulary, self._path_count = vocabulary, 1 + with_best_path
         self._scores = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
         self._packed_ids = {piece: _packed([number]) for piece, (number, _) in vocabulary.pieces.items()}
         self._alphabet = set("".join(self._scores))
         self._units: dict[bytes, bytes] = {}
+        self._judged_pairs = 0
         model = vocabulary.normalizing_model
         self._normalizer = SentencePieceProcessor(model_proto=model) if model else None
 
         unknown = dict.fromkeys([*self._alphabet, _FOREIGN], min(self._scores.values()) - _UNKNOWN_PENALTY)
         self._automaton = ahocorasick.Automaton()
         for piece, score in (unknown | self._scores).items():
-            # A merged model's piece costs nothing where it is allowed, and remembers which pieces it may follow.
-            entry = (0.0, {}) if vocabulary.is_merged else (score, None)
-            self._automaton.add_word(piece, (piece, len(piece), *entry))
+            # A merged model's piece remembers which pieces it may follow.
+            self._automaton.add_word(piece, (piece, len(piece), score, {} if vocabulary.is_merged else None))
         self._automaton.make_automaton()
 
         # No UTF-8 text has the byte 0xFF, and the bytes from 0x80 to 0xBF continue a character.
@@ -168,33 +161,39 @@ class _Encoder:
         self._is_gap = is_gap.ravel()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self.ids_of(self.cut(texts))
+        return self.paths(texts)[0]
 
-    def cut(self, texts: pa.Array) -> _Units:
+    def paths(self, texts: pa.Array) -> list[pa.Array]:
+        """The ids of the model's own path through each text and then, if asked for, those of the best path."""
         data, text_bounds = bytes_of(self._normalized(texts))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._is_gap.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         units = binaries_of(data, cuts).dictionary_encode()
-        distinct, bounds = units.dictionary.to_numpy(False).tolist(), np.searchsorted(cuts, text_bounds)
-        return _Units(distinct, units.indices, bounds, texts.is_null().to_numpy(False))
 
-    def ids_of(self, units: _Units) -> pa.Array:
-        if len(self._units) > _CACHED_UNITS:
-            self._forget()
+        self._forget_surplus()
         known = self._units.get
-        distinct = [known(unit) or self._encode_unit(unit) for unit in units.distinct]
-        packed, unit_bounds = bytes_of(pa.array(distinct, pa.large_binary()).take(units.places))
-        ids, bounds = packed.view(np.int32), unit_bounds[units.bounds] // 4
-        if not self._vocabulary.byte_ids:
-            ids, bounds = _with_unknown_runs_joined(ids, bounds, self._vocabulary.unknown_id)
-        return lists_of(ids, bounds, units.is_null)
-
-    def _forget(self) -> None:
-        self._units.clear()
-        for *_, follows in self._automaton.values():
-            if follows:
+        distinct = [known(unit) or self._encode_unit(unit) for unit in units.dictionary.to_numpy(False).tolist()]
+        ended = np.frombuffer(b"".join(distinct), np.int32)
+        ends = np.flatnonzero(ended < 0)
+        unit_paths = binaries_of(ended[ended >= 0], np.append(0, ends - np.arange(len(ends)))).cast(pa.large_binary())
+        first_paths, found = units.indices.to_numpy() * self._path_count, []
+        for number in range(self._path_count):
+            packed, unit_bounds = bytes_of(unit_paths.take(first_paths + number))
+            ids, bounds = packed.view(np.int32), unit_bounds[np.searchsorted(cuts, text_bounds)] // 4
+            if not self._vocabulary.byte_ids:
+                ids, bounds = _with_unknown_runs_joined(ids, bounds, self._vocabulary.unknown_id)
+            found.append(lists_of(ids, bounds, texts.is_null().to_numpy(False)))
+        return found
+
+    def _forget_surplus(self) -> None:
+        """Common units are among the first to be met, so the older half of a full cache is the one to keep."""
+        if len(self._units) > _CACHED_UNITS:
+            self._units = dict(islice(self._units.items(), _CACHED_UNITS // 2))
+        if self._judged_pairs > _CACHED_PAIRS:
+            self._judged_pairs = 0
+            for *_, follows in self._automaton.values():
                 follows.clear()
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
@@ -206,35 +205,38 @@ class _Encoder:
         return pc.if_else(pc.equal(texts, b""), texts, spaced)
 
     def _encode_unit(self, unit: bytes) -> bytes:
-        pieces = self._viterbi(unit.decode(errors="replace"))
-        ids = b"".join([self._packed_ids.get(piece) or self._fallback(piece) for piece in pieces])
+        """The packed ids of each path through ``unit``, with ``_PATH_END`` after each."""
+        text, parts, ids_of = unit.decode(errors="replace"), [], self._packed_ids.get
+        for last in reversed(self._viterbi(text)[: self._path_count]):
+            parts.append(_PATH_END)
+            end = len(text)
+            while end:
+                piece = last[end - 1]
+                end -= len(piece)
+                parts.append(ids_of(piece) or self._fallback(text[end]))
+        ids = b"".join(reversed(parts))
         if len(unit) <= _LONGEST_CACHED_UNIT:
             self._units[unit] = ids
         return ids
 
-    def _viterbi(self, text: str) -> list[str]:
-        readable = text
+    def _viterbi(self, text: str) -> tuple[list, list]:
+        """For the model's own paths and for the best ones: the last piece of that which ends with each character."""
         if not self._alphabet.issuperset(text):
-            readable = "".join(character if character in self._alphabet else _FOREIGN for character in text)
-        # Entry i describes the best path through character i, and the extra entry at -1 the empty path.
-        best, last = [-math.inf] * len(text) + [0.0], [""] * (len(text) + 1)
-        for end, (piece, length, score, follows) in self._automaton.iter(readable):
-            total = best[end - length] + score
-            if total <= best[end]:
-                continue
-            if follows is not None:
-                before = last[end - length]
+            text = "".join(character if character in self._alphabet else _FOREIGN for character in text)
+        # The extra entry at -1 stands for the empty path.
+        best, by_score = [-math.inf] * len(text) + [0.0], [None] * len(text) + [""]
+        by_merging = by_score.copy()
+        for end, (piece, length, score, follows) in self._automaton.iter(text):
+            start = end - length
+            if (total := best[start] + score) > best[end]:
+                best[end], by_score[end] = total, piece
+            if by_merging[end] is None and follows is not None and (before := by_merging[start]) is not None:
                 if (is_allowed := follows.get(before)) is None:
                     is_allowed = follows[before] = self._survive_merging(before, piece)
-                if not is_allowed:
-                    continue
-            best[end], last[end] = total, piece
-        path, end = [], len(text)
-        while end:
-            start = end - len(last[end - 1])
-            path.append(text[start:end])
-            end = start
-        return path[::-1]
+                    self._judged_pairs += 1
+                if is_allowed:
+                    by_merging[end] = piece
+        return by_merging if self._vocabulary.is_merged else by_score, by_score
 
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the best pair again and again, the leftmost among equals, ends in just these pieces."""

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyward.llm.pieces import Vocabulary, _Encoder, decode, encode
 from tallyward.llm.queries import PIECE_MODEL, document_tokens, standard_vocabulary
-from tests.llm.corpora import assert_clashes_survive, sample_rows, table, with_clashes
+from tests.llm.corpora import assert_clashes_survive, sample_rows, table, with_clashes, words
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +81,16 @@ def test_the_path_by_scores_is_the_best_of_all_segmentations(vocabulary, library
             totals.append(sum(vocabulary.pieces[part][1] for part in parts))
     (ids,) = _Encoder(vocabulary.by_scores()).encode(pa.array([text])).to_pylist()
     assert sum(map(library.get_score, ids)) == max(totals) and library.decode(ids) == text
+    both = _Encoder(vocabulary, with_best_path=True).paths(pa.array([text]))
+    assert [path.to_pylist() for path in both] == [[library.encode(text)], [ids]]
+
+
+def test_full_caches_change_no_id(vocabulary, library, monkeypatch):
+    monkeypatch.setattr("tallyward.llm.pieces._CACHED_UNITS", 20)
+    monkeypatch.setattr("tallyward.llm.pieces._CACHED_PAIRS", 20)
+    encoder = _Encoder(vocabulary)
+    for text in (" ".join(words(seed % 3, 30)) for seed in range(6)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text)]
 
 
 def test_odd_rows_survive_a_round_trip(spark, vocabulary):
