@@ -17,6 +17,7 @@ from tallyward.llm.extraction.training import fit_block_labeller, train
 from tallyward.llm.queries import page_main_text
 from tests.llm.corpora import assert_clashes_survive, sample_rows, table, with_clashes, words
 from tests.llm.site_layouts import SITE_LAYOUTS
+from tests.llm.unseen_layouts import UNSEEN_LAYOUTS
 
 # {M} stands for a paragraph of the article and {T} for a heading of it; {x} and {t} are their likes outside it.
 LAYOUTS = [
@@ -121,12 +122,13 @@ def test_hand_written_layouts(spark, labeller):
     assert min(exact) >= 18, exact
 
 
-@pytest.mark.parametrize("layouts", [SITE_LAYOUTS], ids=["known"])
-def test_common_kinds_of_site(spark, labeller, layouts):
+@pytest.mark.parametrize(("layouts", "share"), [(SITE_LAYOUTS, 0.9), (UNSEEN_LAYOUTS, 0.75)], ids=["known", "unseen"])
+def test_common_kinds_of_site(spark, labeller, layouts, share):
+    """Of the unseen layouts, the book chapter and the questions and answers are known to come out wrong."""
     rows = [(name, *filled(layout, seed)) for name, layout in layouts.items() for seed in range(20)]
     found = extract_main_text(table(spark, rows, "layout string, html string, expected string"), labeller).collect()
     exact = Counter(row.layout for row in found if row.text == row.expected)
-    assert exact.total() >= 0.9 * len(rows), exact
+    assert exact.total() >= share * len(rows), exact
 
 
 @pytest.mark.parametrize(
