@@ -26,6 +26,8 @@ def build_session(master: str | None = None, conf: Mapping[str, Any] | None = No
     """Start a session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
     recommended = {
         "spark.ui.enabled": "false",
+        # Adaptive execution describes the plan for the web page after every stage, and the long form holds up the next.
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
         # A refresh has more generated classes than the default cache holds, and would compile them again and again.
         "spark.sql.codegen.cache.maxEntries": "4000",

@@ -14,7 +14,6 @@ TEST_SESSION = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": 8,
     "spark.sql.leafNodeDefaultParallelism": 2,
-    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": False,
 }
 
