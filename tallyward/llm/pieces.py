@@ -89,7 +89,9 @@ class Vocabulary:
         return replace(self, is_merged=False)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, with_best_path: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, *, with_best_path: bool = False, keep_cache: bool = False
+) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, ``n_tokens``, and whether decoding them ``round_trips`` exactly.
 
     Characters without a piece become byte ids, or the unknown id if the model has none. So does a literal U+2581, which
@@ -99,6 +101,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, with_best_path: bool = Fa
 
     ``with_best_path`` adds the same three for the path of highest total score, each named with ``best_`` in front.
     Only for a BPE model can that differ from the model's own path.
+
+    With ``keep_cache``, what a task has searched stays with its worker for the next. That saves time, but holds on to
+    memory after the job, so leave it off where other steps share the executors.
     """
 
     def prepare():
@@ -115,7 +120,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, with_best_path: bool = Fa
 
     fields = ["token_ids array<int>", "n_tokens bigint", "round_trips boolean"]
     schema = ", ".join(fields + [f"best_{field}" for field in fields if with_best_path])
-    prepared = once_per_worker(docs.sparkSession, prepare)
+    prepared = once_per_worker(docs.sparkSession, prepare) if keep_cache else prepare
     return with_computed(docs, F.col("text").cast("string"), prepared, schema, slice_size=2 * 2**20)
 
 

@@ -64,7 +64,8 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """
     limit_batches(spark)
     docs = on_all_cores(read_corpus_table(spark, folder, "documents"), "doc_id")
-    return encode(docs.select("doc_id", "text"), standard_vocabulary(tokenizer_dir), with_best_path=True).drop("text")
+    vocabulary = standard_vocabulary(tokenizer_dir)
+    return encode(docs.select("doc_id", "text"), vocabulary, with_best_path=True, keep_cache=True).drop("text")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
