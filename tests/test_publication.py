@@ -15,6 +15,7 @@ import pytest
 
 from tallyward import runtime, storage
 from tallyward.plans.handover import HandoverFolder, list_outputs
+from tallyward.sinks.evidence import ISSUE_FIELDS, read_evidence, validation_evidence
 from tallyward.sinks.formats import csv_format, parquet_format, text_format
 from tallyward.sinks.parts import Output, even_slots
 from tallyward.sinks.published import PublishedFolder
@@ -197,6 +198,26 @@ def test_a_handover_reads_no_other_month_and_damage_is_found_later(spark, tmp_pa
     ]
 
 
+@pytest.mark.parametrize("kind", [PublishedFolder, HandoverFolder])
+def test_an_unchanged_file_takes_no_more_space_and_a_changed_one_leaves_it_alone(spark, tmp_path, kind):
+    folder = kind(spark, str(tmp_path))
+    for text in ("old", "old", "new"):
+        folder.publish(notes(spark, text), ["2025-01"])
+    paths = list(tmp_path.glob("**/first.txt/*"))
+    assert sorted(path.read_text() for path in paths) == ["new\n", "old\n", "old\n"]
+    assert len({path.stat().st_ino for path in paths}) == 2
+    assert seen(folder, "2025-01") == ["new"] * 2 and folder.current().damaged_files().isEmpty()
+
+
+def test_a_long_issue_log_is_put_in_order_without_an_uncompressed_copy(spark, tmp_path, monkeypatch):
+    fields = [f"string(99 - id) AS {name}" for name in ISSUE_FIELDS[1:]]
+    issues = spark.range(90).selectExpr("'2025-01' AS reporting_period", *fields)
+    monkeypatch.setattr(type(issues), "checkpoint", None)
+    output = validation_evidence(issues, {"2025-01": 90}, rows_per_file=20)
+    records = read_evidence(PublishedFolder(spark, str(tmp_path)).publish([output], ["2025-01"]), output.name, 20)
+    assert values(records, "record_num", "right(record_text, 2)") == [(n, str(n + 9)) for n in range(1, 91)]
+
+
 def test_any_tool_can_follow_a_manifest_and_no_periods_publish_nothing(spark, tmp_path):
     root = tmp_path / "a b%20#"
     folder = PublishedFolder(spark, str(root))
