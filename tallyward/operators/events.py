@@ -12,6 +12,7 @@ from tallyward.config import AUDIT, DEFAULTS, ONBOARDING, ROSTER, Settings
 from tallyward.functions.dates import period_end
 from tallyward.functions.sql import Sql, is_one_of, record, switch
 from tallyward.keys import ITEM, PERIOD, SOURCE_ROW, scope
+from tallyward.operators.gathering import Gathering, greatest_by_item
 from tallyward.operators.joins import lookup
 
 # The column of an item that holds each feed's winning row.
@@ -52,9 +53,12 @@ _CANDIDATES = {
 }
 
 
-def build_events(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One event per item on the roster, with its merged fields, their lineage and its flags."""
-    return with_flags(merge_winners(pick_winners(staged)), settings)
+def build_events(staged: DataFrame, settings: Settings = DEFAULTS, gathering: Gathering | None = None) -> DataFrame:
+    """One event per item on the roster, with its merged fields, their lineage and its flags.
+
+    Give the rows' ``gathering`` for events that are to be stored by month, or where several runs saw the same rows.
+    """
+    return with_flags(merge_winners(pick_winners(staged, gathering)), settings)
 
 
 def without_descriptions(staged: DataFrame) -> DataFrame:
@@ -67,19 +71,21 @@ def without_descriptions(staged: DataFrame) -> DataFrame:
     return staged.withColumns(presence_only | unused)
 
 
-def pick_winners(staged: DataFrame) -> DataFrame:
+def pick_winners(staged: DataFrame, gathering: Gathering | None = None) -> DataFrame:
     """One row per item with each feed's winning row, null where the feed has none. Null keys match each other.
 
     The last roster row in file order wins. Onboarding rows rank by received and then completed date,
     audit rows by audit date; a missing date beats any date, and ties go to the last row in file order.
     """
-    return best_candidates(candidates(staged))
+    if gathering is None:
+        return best_candidates(candidates(staged))
+    return gathering.greatest(candidates(staged, "landed_at"), WINNER_COLUMNS.values())
 
 
-def candidates(staged: DataFrame) -> DataFrame:
+def candidates(staged: DataFrame, *keep: str) -> DataFrame:
     """Staged rows in the layout of ``pick_winners``, each as if it had no rivals."""
     entries = [f"{candidate(feed)} AS {column}" for feed, column in WINNER_COLUMNS.items()]
-    return staged.selectExpr(*scope(staged), *ITEM, *entries)
+    return staged.selectExpr(*scope(staged), *ITEM, *entries, *keep)
 
 
 def candidate(feed: str) -> Sql:
@@ -89,10 +95,7 @@ def candidate(feed: str) -> Sql:
 
 def best_candidates(entries: DataFrame) -> DataFrame:
     """Reduce candidates to winners. Earlier winners may be among them, which is how streams stay current."""
-    # The aggregate sorts by its keys, and the NPI settles most comparisons when it comes first.
-    return entries.groupBy(*ITEM, *scope(entries)).agg(
-        *(F.expr(f"max({column}) AS {column}") for column in WINNER_COLUMNS.values())
-    )
+    return greatest_by_item(entries, WINNER_COLUMNS.values())
 
 
 def merge_winners(winners: DataFrame) -> DataFrame:

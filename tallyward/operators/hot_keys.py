@@ -50,10 +50,11 @@ class HotKeys:
 
 @dataclass(frozen=True)
 class KeySummary:
-    """What one pass found: the ``hot`` values of each set of key columns, and the distinct values ``noted``."""
+    """What one pass found: the ``hot`` values of each set of key columns, the values ``noted``, and the ``rows``."""
 
     hot: Mapping[tuple[str, ...], HotKeys]
     noted: Sequence
+    rows: int = 0
 
 
 def summarize_keys(
@@ -74,6 +75,7 @@ def summarize_keys(
         )
         for keys in key_sets
     ]
+    steps.append(("true", "count({})", "sum({})"))
     if note is not None:
         steps.append((note, "collect_set({})", "sort_array(array_distinct(flatten(collect_list({}))))"))
     found, most_pieces = _in_two_levels(rows, steps), 4 * shuffle_partitions(spark)
@@ -81,7 +83,7 @@ def summarize_keys(
         keys: HotKeys(keys, {key: min(math.ceil(count / rows_per_piece), most_pieces) for key, count in estimates})
         for keys, estimates in zip(key_sets, found)
     }
-    return KeySummary(hot, [] if note is None else found[-1])
+    return KeySummary(hot, [] if note is None else found[-1], found[len(key_sets)] or 0)
 
 
 def with_repeats(rows: DataFrame, hot: HotKeys, spread_by: Sequence[str], name: str) -> DataFrame:
@@ -95,8 +97,6 @@ def with_repeats(rows: DataFrame, hot: HotKeys, spread_by: Sequence[str], name:
 
 def _in_two_levels(rows: DataFrame, steps: Sequence[tuple[Sql, str, str]]) -> Sequence[list]:
     """Aggregate each value in groups of tasks and then over the groups, so that no task merges very many summaries."""
-    if not steps:
-        return []
     named = {f"value_{number}": step for number, step in enumerate(steps)}
     values = [f"{value} AS {name}" for name, (value, _, _) in named.items()]
     merged = (

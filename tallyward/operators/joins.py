@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.hot_keys import ROWS_PER_PIECE, KeySummary, summarize_keys
-from tallyward.runtime import fits_broadcast
+from tallyward.runtime import dealt, fits_broadcast
 
 
 def lookup(
@@ -19,13 +19,17 @@ def lookup(
     match_nulls: bool = False,
     rows_per_piece: int = ROWS_PER_PIECE,
     summary: KeySummary | None = None,
+    keep_piece: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has few rows per key. ``how`` is ``left`` or ``inner``.
 
     A table within the session's broadcast threshold is broadcast. Otherwise both sides are shuffled:
     the hot keys of ``rows`` are split into pieces by a hash of the ``spread_by`` columns, and only
     their table rows are copied, once per piece. Finding those keys takes a pass over ``rows``, which
-    runs at once, unless the caller has a ``summary`` of them.
+    runs at once, unless the caller has a ``summary`` of them. With ``keep_piece``, rows that were split
+    keep their ``_piece``, so that a later step which groups by it and the keys needs no shuffle of its own.
+    If that step multiplies the rows, give the number of ``partitions`` that it needs.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}.")
@@ -34,10 +38,12 @@ def lookup(
     if summary is None or tuple(keys) not in summary.hot:
         summary = summarize_keys(rows, [keys], rows_per_piece)
     hot = summary.hot[tuple(keys)]
-    if not hot.pieces:
-        return join_on(rows, table, keys, how, match_nulls)
-    split, copied = hot.split(rows, spread_by), hot.copied(table, like=rows)
-    return join_on(split, copied, [*keys, "_piece"], how, match_nulls).drop("_piece")
+    if hot.pieces:
+        rows, table, keys = hot.split(rows, spread_by), hot.copied(table, like=rows), [*keys, "_piece"]
+    if partitions:
+        rows, table = dealt(rows, keys, partitions), dealt(table, keys, partitions)
+    joined = join_on(rows, table, keys, how, match_nulls)
+    return joined.drop("_piece") if hot.pieces and not keep_piece else joined
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:

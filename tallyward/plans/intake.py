@@ -45,7 +45,8 @@ def write_manifest(files: DataFrame, path: str, settings: Settings = DEFAULTS) -
 
 def write_issue_log(issues: DataFrame, path: str, periods: Sequence[str] | None = None) -> DataFrame:
     """Keep issues with the time of logging. Given the checked ``periods``, one that is now clean is emptied."""
-    return _replace_periods(issues.withColumn("created_at", F.expr(literal(utc_now()))), periods, path, schemas.ISSUE)
+    timed = issues.withColumn("created_at", F.expr(literal(utc_now())))
+    return _replace_periods(timed, periods, path, schemas.ISSUE, rebalance=False)
 
 
 def precheck_files(

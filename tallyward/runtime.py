@@ -136,6 +136,11 @@ def spread(rows: DataFrame, *by: str, split_bytes: int = _SPLIT_BYTES) -> DataFr
     return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * split_bytes else rows
 
 
+def dealt(rows: DataFrame, by: Iterable[str], partitions: int | None) -> DataFrame:
+    """``rows`` shuffled ``by`` these columns, into that many ``partitions`` or else as many as Spark sees fit."""
+    return rows.repartition(partitions, *by) if partitions else rows.repartition(*by)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

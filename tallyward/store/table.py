@@ -95,7 +95,7 @@ class Table:
         grouped = typed.hint("rebalance", *self.partition_by) if self.rebalance else typed
         if filled is not None:
             grouped = grouped.observe(filled, F.collect_set(self.partition_by[0]).alias("partitions"))
-        return grouped.write.partitionBy(*self.partition_by)
+        return grouped.write.option("compression", "zstd").partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True, kw_only=True)
