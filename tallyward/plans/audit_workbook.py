@@ -61,7 +61,8 @@ def section_totals(edition: Edition) -> DataFrame:
     numbers = "aggregate(numbers, 0D, (total, number) -> total + coalesce(abs(number), 0))"
     characters = "aggregate(texts, 0L, (total, text) -> total + coalesce(length(text), 0))"
     return rows.groupBy(PERIOD, F.expr("sheet AS section")).agg(
-        F.expr("max(IF(row_num = 0, texts, NULL)) AS header"),
+        # A plain maximum of arrays would make every task sort all the rows that it reads.
+        F.expr("array_max(collect_set(IF(row_num = 0, texts, NULL))) AS header"),
         F.expr("count_if(row_num > 0) AS row_count"),
         F.expr(f"sum({numbers}) AS number_total"),
         F.expr(f"sum(IF(row_num > 0, {characters}, 0)) AS text_length"),

@@ -34,7 +34,8 @@ _STYLES = f"""<styleSheet xmlns="{_MAIN}">
 <borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs><cellXfs><xf/><xf fontId="1" applyFont="1"/></cellXfs>
 </styleSheet>"""
 # What XML cannot carry is written as _xHHHH_, and so is an underscore that would start such an escape.
-_TO_ESCAPE = re.compile(r"[^\t\n -\ufffd\U00010000-\U0010ffff]|_(?=x[0-9A-Fa-f]{4})")
+_NOT_FOR_XML = [chr(code) for code in (*range(32), 0xFFFE, 0xFFFF) if chr(code) not in "\t\n"]
+_ESCAPE_START = re.compile(rb"_x(?=[0-9A-Fa-f]{4})")
 
 
 @dataclass(frozen=True)
@@ -85,27 +86,33 @@ def _cell(value: Sql, kind: DataType) -> Sql:
 
 
 def _workbook(layout: Sequence[tuple[str, Sequence[str]]], records: pa.StructArray) -> bytes:
-    sheets: dict[str, list[str]] = {}
+    sheets: dict[str, list[bytes]] = {}
     for number, (sheet, names) in enumerate(layout):
         header = "".join(f'<c t="inlineStr" s="1"><is><t>{name}</t></is></c>' for name in names)
-        rows = joined(records.field("xml").filter(pc.equal(records.field("block"), number))).decode(errors="replace")
-        escaped = _TO_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", rows)
-        sheets.setdefault(sheet, []).append(f"<row>{header}</row>{escaped}")
+        rows = joined(records.field("xml").filter(pc.equal(records.field("block"), number)))
+        sheets.setdefault(sheet, []).append(f"<row>{header}</row>".encode() + _escaped(rows))
 
-    parts = _package_parts(list(sheets))
+    parts = {path: xml.encode() for path, xml in _package_parts(list(sheets)).items()}
+    start = f'<worksheet xmlns="{_MAIN}"><cols><col min="1" max="16" width="24" customWidth="1"/></cols><sheetData>'
     for number, tables in enumerate(sheets.values(), 1):
-        parts[f"xl/worksheets/sheet{number}.xml"] = (
-            f'<worksheet xmlns="{_MAIN}"><cols><col min="1" max="16" width="24" customWidth="1"/></cols>'
-            f"<sheetData>{'<row/>'.join(tables)}</sheetData></worksheet>"
-        )
+        sheet_parts = (start.encode(), b"<row/>".join(tables), b"</sheetData></worksheet>")
+        parts[f"xl/worksheets/sheet{number}.xml"] = b"".join(sheet_parts)
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         for path, xml in parts.items():
             # A bare entry has a fixed date, so a retried task writes the same bytes.
-            archive.writestr(ZipInfo(path), f'<?xml version="1.0" encoding="UTF-8"?>\n{xml}', ZIP_DEFLATED)
+            archive.writestr(ZipInfo(path), b'<?xml version="1.0" encoding="UTF-8"?>\n' + xml, ZIP_DEFLATED)
     return content.getvalue()
 
 
+def _escaped(xml: bytes) -> bytes:
+    xml = _ESCAPE_START.sub(b"_x005F_x", xml.decode(errors="replace").encode())
+    for character in _NOT_FOR_XML:
+        if character.encode() in xml:
+            xml = xml.replace(character.encode(), b"_x%04X_" % ord(character))
+    return xml
+
+
 def _package_parts(sheets: Sequence[str]) -> dict[str, str]:
     def links(targets: Mapping[str, str]) -> str:
         entries = [
