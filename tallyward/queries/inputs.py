@@ -8,6 +8,7 @@ from tallyward.config import ROSTER
 from tallyward.keys import scope
 from tallyward.operators import runs
 from tallyward.operators.events import EVENT_STATE, build_events, without_descriptions
+from tallyward.operators.gathering import Gathering
 from tallyward.operators.kpis import kpi_snapshots
 from tallyward.operators.series import with_variance
 from tallyward.operators.staging import event_periods, stage_feeds
@@ -59,7 +60,7 @@ class Inputs:
     @cached_property
     def lean_events(self) -> DataFrame:
         """Events whose names, specialties, owners and findings must not be used."""
-        events = build_events(without_descriptions(self.staged))
+        events = self._build_lean_events()
         if self.save_events:
             return written(events.select(*scope(events), *EVENT_STATE), scratch_path(self.spark, "events"))
         return events
@@ -76,6 +77,9 @@ class Inputs:
     def variance(self) -> DataFrame:
         return with_variance(self.snapshots)
 
+    def _build_lean_events(self) -> DataFrame:
+        return build_events(without_descriptions(self.staged))
+
 
 class RunInputs(Inputs):
     """The same, but once per successful run in ``refresh_runs``, from the rows that had landed when it started."""
@@ -122,6 +126,10 @@ class RunInputs(Inputs):
     def variance(self) -> DataFrame:
         return runs.variance_as_published(self.snapshots, runs.run_history(self.successful_runs))
 
+    def _build_lean_events(self) -> DataFrame:
+        rows = without_descriptions(self._all_rows)
+        return build_events(rows, gathering=Gathering.of(rows, partial(runs.rows_seen_by, self.replayed_runs)))
+
 
 class CurrentRunInputs(RunInputs):
     """Only each period's current run, for reports that need no history."""
