@@ -4,19 +4,10 @@ import ctypes
 import sys
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
-from tallyward.runtime import BATCH_BYTES
+from tallyward.runtime import BATCH_BYTES, limit_batches
 
-
-def limit_batches(spark: SparkSession) -> None:
-    """Lower the session's limit on an Arrow batch to ``BATCH_BYTES``. A lower one stays, and no result changes.
-
-    A task holds several copies of the batch that it sends. Spark reads the limit when a plan runs, so it must last.
-    Operators therefore never call this; whole jobs do. A session from ``build_session`` has the limit already.
-    """
-    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+__all__ = ["BATCH_BYTES", "limit_batches", "release_freed_memory"]
 
 
 def release_freed_memory() -> None:

@@ -7,7 +7,7 @@ from tallyward.functions.sql import is_in
 from tallyward.keys import PERIOD, SOURCE_FILE
 from tallyward.operators.validation import FINDING
 from tallyward.plans import intake
-from tallyward.runtime import scratch_path
+from tallyward.runtime import limit_batches, scratch_path
 from tallyward.sources.drops import classify_files, plan_refresh
 from tallyward.sources.feed_files import decode_files, header_mapping
 from tallyward.sources.tables import read_table
@@ -35,6 +35,7 @@ def header_alias_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_file_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table written from all readable files, with lineage and each row as it was sent."""
+    limit_batches(spark)
     return intake.write_staging_table(read_table(spark, folder, "feed_files"), scratch_path(spark, "staging"))
 
 

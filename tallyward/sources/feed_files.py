@@ -134,7 +134,8 @@ def _decode_batches(
     """Gather the chunks of small files, so that a batch on its way back to Spark is worth its overhead."""
     described, chunked, pending_rows, files = [], [], 0, TaskFiles()
     for batch in batches:
-        for file in batch.to_pylist():
+        for position in range(len(batch)):
+            (file,) = batch.slice(position, 1).to_pylist()
             content = files.read(uri) if (uri := file.pop("uri", None)) else file.pop("content", None)
             outcome, records = _decode(file.pop("file_format"), content)
             sent = len(records) if with_records else 0

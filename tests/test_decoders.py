@@ -1,6 +1,7 @@
 """The per-file decoders. The broken files here are damaged on purpose."""
 
 import csv
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -136,3 +137,30 @@ def test_workbook_keeps_gaps_but_not_trailing_empty_rows():
 def test_broken_workbooks_are_refused(content):
     with pytest.raises(ValueError):
         list(workbook_records(content))
+
+
+@settings(max_examples=1_000, deadline=None)
+@given(st.text(alphabet='aé,"\r\n\N{BOM}', max_size=40), st.sampled_from([b"", b"\n", b"\xc3"]), st.integers(1, 9))
+def test_a_csv_file_reads_the_same_in_pieces_of_any_size(text, tail, piece_bytes):
+    def outcome():
+        try:
+            return csv_records(text.encode() + tail)
+        except ValueError as error:
+            return str(error)
+
+    whole = outcome()
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr("tallyward.sources.csv_file._PIECE_BYTES", piece_bytes)
+        assert outcome() == whole
+
+
+def test_the_working_arrays_of_a_long_csv_file_stay_smaller_than_the_file():
+    content = b"name,address\n" + b'Ada Quill,"12 Long Road, Suite 3"\n' * 1_000_000
+    tracemalloc.start()
+    try:
+        _, records = csv_table(content)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(records) == 1_000_000 and records[-1].as_py() == ["Ada Quill", "12 Long Road, Suite 3"]
+    assert peak - records.nbytes < len(content)
