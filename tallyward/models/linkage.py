@@ -16,9 +16,9 @@ from tallyward.functions.names import bare_key, folded, full_key
 from tallyward.functions.sql import Sql, literal, record, rows_of
 from tallyward.functions.text import stripped, without_character
 from tallyward.keys import PERIOD, SOURCE_ROW
-from tallyward.operators.joins import lookup
+from tallyward.operators.joins import generated_lookup, lookup
 from tallyward.operators.staging import rows_of_feed
-from tallyward.runtime import concurrently, materialize, scratch_folder, spread, written
+from tallyward.runtime import concurrently, materialize, spread
 
 _ATTRIBUTES = ("market_name", "team_code", "specialty_name")
 _PROFILE = ("provider_name", *_ATTRIBUTES)
@@ -49,16 +49,13 @@ def find_candidates(rows: DataFrame, providers: DataFrame) -> DataFrame:
         lambda: materialize(_name_keys(profiles, "profile_id")),
         lambda: materialize(_name_keys(spread(_named_providers(providers), "provider_npi"), "provider_npi")),
     )
-    index = (
-        _with_signatures(offered)
-        .groupBy("signature")
-        .agg(F.expr("min(provider_npi) AS candidate_npi"), F.expr("count(*) > 1 AS ambiguous"))
-    )
+    indexed = F.expr("min(provider_npi) AS candidate_npi"), F.expr("count(*) > 1 AS ambiguous")
     respelt = lookup(wanted, _respellings(wanted, offered), ["name_id"], spread_by=["profile_id"]).withColumns(
         {"name_id": F.expr("coalesce(known_name_id, name_id)"), "misspelt": F.expr("known_name_id IS NOT NULL")}
     )
+    sought, known = _with_signatures(respelt), _with_signatures(offered)
     return (
-        lookup(_with_signatures(respelt), index, ["signature"], spread_by=["profile_id"], how="inner")
+        generated_lookup(sought, known, "signature", *indexed, spread_by=["profile_id"])
         .groupBy("profile_id", "candidate_npi")
         .agg(
             F.expr("bit_or(shiftleft(1, key_form) + shiftleft(attribute_bits, 2)) AS agreements"),
@@ -142,14 +139,15 @@ def _respellings(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     def variants(keys: DataFrame, *shortenings: Sql) -> DataFrame:
         positions = keys.selectExpr("*", "explode(sequence(0, length(name_key))) AS position")
         shortened = positions.selectExpr("name_id", f"explode(array({', '.join(shortenings)})) AS variant")
-        return shortened.where("variant != ''").selectExpr("name_id", "xxhash64(variant) AS variant").distinct()
+        return shortened.where("variant != ''").selectExpr("name_id", "xxhash64(variant) AS variant")
 
-    without_slip = without_character("name_key", "position")
+    # Within a stretch of equal characters it is all one which is left out, so no variant comes up twice.
+    is_new = "position < 2 OR substr(name_key, position, 1) != substr(name_key, position - 1, 1)"
+    without_slip = f"IF({is_new}, {without_character('name_key', 'position')}, NULL)"
     known = offered.select("name_id", "name_key").distinct()
     unknown = wanted.select("name_id", "name_key").distinct().join(known, "name_id", "left_anti")
-    sent_variants = variants(unknown, without_slip, "left(name_key, position)")
-    with scratch_folder(wanted.sparkSession, "variants") as scratch:
-        # Spark's size estimate ignores the explosion, but that of a written table is true.
-        known_variants = written(variants(known, without_slip).toDF("known_name_id", "variant"), f"{scratch}/known")
-        close = lookup(sent_variants, known_variants, ["variant"], spread_by=["name_id"], how="inner")
-        return materialize(close.select("name_id", "known_name_id").distinct())
+    without_remark = "IF(position + 1 < length(name_key), left(name_key, position), NULL)"
+    sent_variants = variants(unknown, without_slip, without_remark)
+    known_variants = variants(known, without_slip).toDF("known_name_id", "variant")
+    close = generated_lookup(sent_variants, known_variants, "variant", spread_by=["name_id"])
+    return materialize(close.select("name_id", "known_name_id").distinct())

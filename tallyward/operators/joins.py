@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.hot_keys import ROWS_PER_PIECE, KeySummary, summarize_keys
@@ -46,6 +46,21 @@ def lookup(
     return joined.drop("_piece") if hot.pieces and not keep_piece else joined
 
 
+def generated_lookup(
+    rows: DataFrame, table: DataFrame, key: str, *aggregates: Column, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner ``lookup`` for exploded rows. Spark's size estimate ignores an explosion, so neither side is broadcast.
+
+    ``aggregates`` reduce the table to one row per key, in the same shuffle that brings it to the join.
+    """
+    hot, keys = summarize_keys(rows, [[key]]).hot[key,], [key]
+    if hot.pieces:
+        rows, table, keys = hot.split(rows, spread_by), hot.copied(table, like=rows), [key, "_piece"]
+    if aggregates:
+        table = table.groupBy(*keys).agg(*aggregates)
+    return rows.join(table.hint("merge"), keys).drop("_piece")
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     """An equi-join that keeps the left side's key columns and can let null match null."""
     if not match_nulls:
