@@ -39,6 +39,11 @@ def may_be_crowded(rows: DataFrame) -> bool:
     return not fits_broadcast(rows.select(*MONTHLY_ITEM))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Enough partitions to keep all cores busy, and for each task to hold its share of these ``rows`` in memory."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
+
+
 def greatest_by_item(entries: DataFrame, columns: Iterable[str], *also_by: str) -> DataFrame:
     """Each item's greatest value in each of the ``columns``."""
     # The aggregate sorts by its keys, and the NPI settles most comparisons when it comes first.
@@ -72,7 +77,7 @@ class Gathering:
             return cls(HotKeys(MONTHLY_ITEM, {}), 1, None, per_run)
         least = min(_CROWDED_PIECES, shuffle_partitions(spark))
         crowded = {key: pieces for key, pieces in summary.hot[MONTHLY_ITEM].pieces.items() if pieces >= least}
-        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(summary.rows / _ROWS_PER_TASK))
+        partitions = partitions_for(spark, summary.rows)
         buckets = math.ceil(_BUCKETS_PER_PARTITION * partitions / (len(summary.noted) or 1))
         return cls(HotKeys(MONTHLY_ITEM, crowded), buckets, partitions, per_run)
 

@@ -1,6 +1,6 @@
 """Monthly KPIs for the whole portfolio, each market and each team."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from tallyward.functions.dates import period_end
 from tallyward.functions.sql import Sql, record, rows_of
 from tallyward.functions.text import sentence
 from tallyward.keys import CUT, PERIOD, scope
+from tallyward.operators.gathering import may_be_crowded, partitions_for
+from tallyward.runtime import dealt
 
 SNAPSHOT_NOTES = sentence(
     "Computed for {reporting_period} cut `{cut}`.",
@@ -18,6 +20,7 @@ SNAPSHOT_NOTES = sentence(
 NPI_HOLDER = ("provider_npi", PERIOD, *CUT)
 
 _DISTINCT_NPIS = "unique_npi_rate"
+_NPIS_IN_MARKET = "count(IF(cut_type = 'market', provider_npi, NULL))"
 
 
 def by_cut(events: DataFrame) -> DataFrame:
@@ -26,16 +29,34 @@ def by_cut(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", cuts).where("cut_name != ''")
 
 
-def kpi_snapshots(events: DataFrame, kpis: Sequence[Kpi] = KPIS) -> DataFrame:
+def kpi_snapshots(events: DataFrame, kpis: Sequence[Kpi] = KPIS, stored: bool = False) -> DataFrame:
     """One row per period, cut and KPI, from a single aggregate over the events.
 
     Tasks add up their own events before the shuffle, and distinct NPIs are shuffled by NPI, so no
     task sees the whole of a large cut. Asking only for the ``kpis`` needed can save that second shuffle.
+    Many ``stored`` events are read twice instead, so that their NPIs cross it once and without the other sums.
     """
-    within = scope(events)
-    measures = [F.expr(f"CAST({kpi.measure} AS DOUBLE) AS {kpi.code}") for kpi in kpis]
-    totals = by_cut(events).groupBy(*within, *CUT).agg(F.expr("CAST(count(*) AS DOUBLE) AS events"), *measures)
-    return totals.selectExpr(*within, *CUT, rows_of(map(_snapshot, kpis)))
+    measures = {"events": "count(*)", **{kpi.code: kpi.measure for kpi in kpis}}
+    if stored and _DISTINCT_NPIS in measures and may_be_crowded(events):
+        sums = _totals(by_cut(events), measures | {_DISTINCT_NPIS: _NPIS_IN_MARKET})
+        parts = sums.unionByName(_distinct_npis(events), allowMissingColumns=True)
+        totals = _totals(parts, {name: f"sum({name})" for name in measures})
+    else:
+        totals = _totals(by_cut(events), measures)
+    return totals.selectExpr(*scope(events), *CUT, rows_of(map(_snapshot, kpis)))
+
+
+def _totals(rows: DataFrame, measures: Mapping[str, Sql]) -> DataFrame:
+    aggregates = [F.expr(f"CAST({measure} AS DOUBLE) AS {name}") for name, measure in measures.items()]
+    return rows.groupBy(*scope(rows), *CUT).agg(*aggregates)
+
+
+def _distinct_npis(events: DataFrame) -> DataFrame:
+    """The distinct NPIs of each cut of ``npi_references``. An NPI has one event per market, so none crowds a task."""
+    npis = events.where("provider_npi IS NOT NULL").select(*scope(events), "provider_npi", "team_code")
+    met = dealt(npis, ["provider_npi", PERIOD], partitions_for(events.sparkSession, events.count()))
+    references = npi_references(met.withColumn("market_name", F.expr("string(NULL)")))
+    return _totals(references.select(*scope(events), *CUT, "provider_npi").distinct(), {_DISTINCT_NPIS: "count(*)"})
 
 
 def _snapshot(kpi: Kpi) -> Sql:
@@ -65,7 +86,7 @@ def kpi_changes(changes: DataFrame, reference_counts: DataFrame) -> DataFrame:
         if kpi.averaged:
             amount, weight = f"sum({kpi.averaged})", f"count({kpi.averaged})"
         if kpi.code == _DISTINCT_NPIS:
-            amount = "count(IF(cut_type = 'market', provider_npi, NULL))"
+            amount = _NPIS_IN_MARKET
         return record(kpi_code=f"'{kpi.code}'", amount=f"double(sign * {amount})", weight=f"double(sign * {weight})")
 
     summed = by_cut(changes).groupBy(PERIOD, *CUT, "sign").agg(F.expr(rows_of(map(change, KPIS)))).drop("sign")

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.sql import is_in
 from tallyward.keys import PERIOD, SERIES, periods_of
-from tallyward.operators.events import build_events, without_descriptions
+from tallyward.operators.events import EVENT_STATE, build_events, without_descriptions
+from tallyward.operators.gathering import Gathering
 from tallyward.operators.kpis import kpi_snapshots
 from tallyward.operators.series import TOLERANCE, rolling_forecasts, with_variance
 from tallyward.operators.staging import event_periods
 from tallyward.plans.refresh import backfill
 from tallyward.rules import ReferenceData
-from tallyward.runtime import materialize
+from tallyward.runtime import materialize, scratch_folder, written
 from tallyward.store.warehouse import Warehouse
 
 UP_TO_DATE = "up_to_date"
@@ -32,7 +33,8 @@ def assess_periods(warehouse: Warehouse, staged: DataFrame, settings: Settings =
     """For each period with roster rows: its ``old_run_id``, the ``unseen_rows`` that landed since, and a ``reason``.
 
     A month can be outdated without late rows of its own, since its prior values and forecasts are frozen with its run.
-    Events are built only for months with unseen rows or a blocked run. For all others the stored values still hold.
+    Its own stored values still hold. Events are built only for the months with unseen rows or a blocked run that come
+    before such a month, since those after it are outdated whatever their values are.
     """
     periods = event_periods(staged)
     # One row per period.
@@ -45,11 +47,14 @@ def assess_periods(warehouse: Warehouse, staged: DataFrame, settings: Settings =
     )
     is_blocked = is_in("old_run_id", warehouse.blocked_run_ids())
     changed = periods_of(arrivals.where(f"unseen_rows > 0 OR {is_blocked}"))
-    stored = warehouse.current(warehouse.snapshots)
-    snapshots = stored.where(is_in(PERIOD, set(periods) - set(changed))).select(PERIOD, *SERIES, "actual_value")
-    if changed:
-        events = build_events(without_descriptions(staged.where(is_in(PERIOD, changed))), settings)
-        snapshots = materialize(snapshots.union(kpi_snapshots(events).select(*snapshots.columns)))
+    stored, unchanged = warehouse.current(warehouse.snapshots), set(periods) - set(changed)
+    snapshots = stored.where(is_in(PERIOD, unchanged)).select(PERIOD, *SERIES, "actual_value")
+    if looked_back_on := [period for period in changed if period < max(unchanged, default="")]:
+        rows = without_descriptions(staged.where(is_in(PERIOD, looked_back_on)))
+        events = build_events(rows, settings, Gathering.of(rows)).select(PERIOD, *EVENT_STATE)
+        with scratch_folder(warehouse.spark, "assessment") as scratch:
+            restated = kpi_snapshots(written(events, f"{scratch}/events"), stored=True)
+            snapshots = materialize(snapshots.union(restated.select(*snapshots.columns)))
     fresh = _frozen_figures(with_variance(snapshots), rolling_forecasts(snapshots, periods, settings))
     stale = (
         fresh.union(_frozen_figures(stored, warehouse.current(warehouse.forecasts)))
