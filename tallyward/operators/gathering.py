@@ -88,6 +88,12 @@ class Gathering:
         marked = self.crowded.split(rows, ITEM)
         return marked.where("_piece = 0").drop("_piece"), marked.where("_piece > 0").drop("_piece")
 
+    def crowded_or(self, rows: DataFrame, condition: Sql) -> DataFrame:
+        """The rows of crowded items, and all others that meet the ``condition``."""
+        if not self.crowded.pieces:
+            return rows.where(condition)
+        return self.crowded.split(rows, ITEM).where(f"_piece > 0 OR {condition}").drop("_piece")
+
     def greatest(self, entries: DataFrame, columns: Iterable[str]) -> DataFrame:
         """``greatest_by_item`` over the entries that each run saw."""
         ordinary, crowded = self.divided(entries)
