@@ -99,7 +99,7 @@ class RunLoader:
 
     def store_kpis(self, events: DataFrame, history: DataFrame) -> list[DataFrame]:
         """Store snapshots and forecasts. Earlier months come from their stored snapshots, not from their events."""
-        fresh = kpi_snapshots(events)
+        fresh = kpi_snapshots(events, stored=True)
         earlier = self.warehouse.snapshots.read().where(f"NOT {is_in('run_id', self.runs)}")
         known = materialize(fresh.union(earlier.select(*fresh.columns)))
         return concurrently(
