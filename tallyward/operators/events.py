@@ -79,13 +79,16 @@ def pick_winners(staged: DataFrame, gathering: Gathering | None = None) -> DataF
     """
     if gathering is None:
         return best_candidates(candidates(staged))
-    return gathering.greatest(candidates(staged, "landed_at"), WINNER_COLUMNS.values())
+    return gathering.greatest(staged, WINNER_COLUMNS.values(), lambda rows: rows.selectExpr("*", *_entries()))
 
 
-def candidates(staged: DataFrame, *keep: str) -> DataFrame:
+def candidates(staged: DataFrame) -> DataFrame:
     """Staged rows in the layout of ``pick_winners``, each as if it had no rivals."""
-    entries = [f"{candidate(feed)} AS {column}" for feed, column in WINNER_COLUMNS.items()]
-    return staged.selectExpr(*scope(staged), *ITEM, *entries, *keep)
+    return staged.selectExpr(*scope(staged), *ITEM, *_entries())
+
+
+def _entries() -> list[Sql]:
+    return [f"{candidate(feed)} AS {column}" for feed, column in WINNER_COLUMNS.items()]
 
 
 def candidate(feed: str) -> Sql:

@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.sql import Sql
 from tallyward.keys import ITEM, PERIOD, scope
 from tallyward.operators.hot_keys import HotKeys, KeySummary, summarize_keys
 from tallyward.runtime import dealt, fits_broadcast, shuffle_partitions
@@ -94,10 +95,17 @@ class Gathering:
             return rows.where(condition)
         return self.crowded.split(rows, ITEM).where(f"_piece > 0 OR {condition}").drop("_piece")
 
-    def greatest(self, entries: DataFrame, columns: Iterable[str]) -> DataFrame:
-        """``greatest_by_item`` over the entries that each run saw."""
-        ordinary, crowded = self.divided(entries)
+    def greatest(
+        self, rows: DataFrame, columns: Iterable[str], as_entries: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """``greatest_by_item`` over the rows that each run saw.
+
+        Structs take more bytes than their fields, so ``as_entries`` can build the ``columns`` after the shuffle.
+        """
+        ordinary, crowded = self.divided(rows)
         bucketed = ordinary.selectExpr("*", f"pmod(xxhash64({', '.join(ITEM)}), {self.buckets}) AS _bucket")
-        seen = self.per_run(dealt(bucketed, [*scope(entries), "_bucket"], self.partitions))
-        found = greatest_by_item(seen, columns, "_bucket").drop("_bucket")
-        return found if crowded is None else found.unionByName(greatest_by_item(self.per_run(crowded), columns))
+        seen = self.per_run(dealt(bucketed, [*scope(rows), "_bucket"], self.partitions))
+        found = greatest_by_item(as_entries(seen), columns, "_bucket").drop("_bucket")
+        if crowded is None:
+            return found
+        return found.unionByName(greatest_by_item(as_entries(self.per_run(crowded)), columns))

@@ -7,7 +7,7 @@ import pytest
 from tallyward.operators.events import build_events
 from tallyward.operators.gathering import Gathering
 from tallyward.operators.runs import rows_seen_by
-from tallyward.queries.inputs import empty_warehouse
+from tallyward.queries.inputs import Inputs, empty_warehouse
 from tallyward.queries.refresh import run_ledger
 from tests.builders import session_settings
 from tests.comparison import assert_same_rows
@@ -36,3 +36,12 @@ def test_a_load_job_writes_without_sorting_unless_the_session_has_its_own_limit(
     with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": given}):
         empty_warehouse(spark)
         assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == in_force
+
+
+def test_rows_become_candidates_only_after_their_shuffle(spark, odd_tables):
+    staged = Inputs(spark, odd_tables).staged
+    node = build_events(staged, gathering=Gathering.of(staged))._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "RepartitionByExpression":
+        node = node.children().head()
+    shuffled = node.schema().toDDL()
+    assert "provider_name" in shuffled and "STRUCT" not in shuffled and "address_line" not in shuffled
