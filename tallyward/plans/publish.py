@@ -146,7 +146,7 @@ def export_outputs(facts: PeriodFacts) -> list[Output]:
     """The ``fact_exports``, and each period's commentary as text."""
     exports = fact_exports(facts).items()
     return [
-        *(Output(f"{name}.csv", rows, csv_format(rows.schema), _slots(facts, name)) for name, rows in exports),
+        *(_sized(Output(f"{name}.csv", rows, csv_format(rows.schema)), facts, name) for name, rows in exports),
         commentary_output(facts.commentary),
     ]
 
@@ -186,7 +186,7 @@ def report_sections(facts: PeriodFacts) -> dict[str, DataFrame]:
 def report_pack_outputs(facts: PeriodFacts) -> list[Output]:
     """The ``report_sections`` as Parquet, with the commentary lines beside the summary."""
     sections = report_sections(facts) | {"summary_commentary": commentary_lines(facts)}
-    return [replace(section_output(name, rows), slot=_slots(facts, name)) for name, rows in sections.items()]
+    return [_sized(section_output(name, rows), facts, name) for name, rows in sections.items()]
 
 
 def section_output(section: str, rows: DataFrame) -> Output:
@@ -203,5 +203,6 @@ def read_exported_summary(spark: SparkSession, output_dir: str, periods: Sequenc
     return PublishedFolder(spark, output_dir).current(periods).read(section_path("summary"), "parquet", columns)
 
 
-def _slots(facts: PeriodFacts, name: str) -> str:
-    return even_slots(facts.sizes(_COUNTED_BY[name]) if name in _COUNTED_BY else {})
+def _sized(output: Output, facts: PeriodFacts, name: str) -> Output:
+    sizes = facts.sizes(_COUNTED_BY[name]) if name in _COUNTED_BY else {}
+    return replace(output, slot=even_slots(sizes), sizes=sizes)

@@ -11,13 +11,14 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tallyward.functions.sql import Sql, is_in, switch, text_array
@@ -37,13 +38,17 @@ _BY_CONTENT = "xxhash64(_record)"
 
 @dataclass(frozen=True)
 class Output:
-    """``rows`` for the folder ``name`` of each period. Each ``slot`` is sorted by ``order``, then by content."""
+    """``rows`` for the folder ``name`` of each period. Each ``slot`` is sorted by ``order``, then by content.
+
+    Give the ``sizes`` of the periods if they are known, so that the number of writing tasks can grow with them.
+    """
 
     name: str
     rows: DataFrame
     format: Format
     slot: Sql = _ONE_SLOT
     order: Sql = _BY_CONTENT
+    sizes: Mapping[str, int] | None = None
 
 
 def even_slots(sizes: Mapping[str, int], rows_per_slot: int = ROWS_PER_SLOT, by: Sql = _BY_CONTENT) -> Sql:
@@ -81,7 +86,9 @@ def write_parts(
         targets.append((output.name, output.format, f"record_{kind}"))
     write = partial(_write_slots, folder, dict(earlier or {}), targets, part_bytes)
     periods = list(map(checked_period, periods))
-    return reduce(DataFrame.union, (map_batches(_by_slot(own, periods), write, RECEIPT) for own in shuffles.values()))
+    sizes = [output.sizes or {} for output in outputs]
+    sorted_slots = (_by_slot(own, periods, {number: sizes[number] for number in own}) for own in shuffles.values())
+    return reduce(DataFrame.union, (map_batches(rows, write, RECEIPT) for rows in sorted_slots))
 
 
 def records_before(file: Sql, rows_per_slot: int) -> Sql:
@@ -90,7 +97,9 @@ def records_before(file: Sql, rows_per_slot: int) -> Sql:
     return f"({slot} * {rows_per_slot} + coalesce({before}, 0))"
 
 
-def _by_slot(outputs: Mapping[int, DataFrame], periods: Sequence[str]) -> DataFrame:
+def _by_slot(
+    outputs: Mapping[int, DataFrame], periods: Sequence[str], counts: Mapping[int, Mapping[str, int]]
+) -> DataFrame:
     """The records of all ``outputs``, sorted, with their ``size``. A row without one stands for each first slot."""
     placeholders = next(iter(outputs.values())).sparkSession.sql(
         f"""SELECT *, explode({text_array(periods)}) AS {PERIOD}, 0L AS slot
@@ -100,13 +109,28 @@ def _by_slot(outputs: Mapping[int, DataFrame], periods: Sequence[str]) -> DataFr
     records = [field for field in rows.schema if field.name.startswith("record_")]
     sizes = [f"nvl2({field.name}, {_size(field.name, field.dataType)}, NULL)" for field in records]
     return (
-        rows.where(is_in(PERIOD, periods))
-        .repartition(*_SLOT)
+        _dealt_by_slot(rows.where(is_in(PERIOD, periods)), periods, counts)
         .sortWithinPartitions(*rows.columns)
         .selectExpr(*_SLOT, *(field.name for field in records), f"coalesce({', '.join(sizes)}) AS size")
     )
 
 
+def _dealt_by_slot(rows: DataFrame, periods: Sequence[str], counts: Mapping[int, Mapping[str, int]]) -> DataFrame:
+    """Bring each slot's rows together, given the row ``counts`` of each output and period that are known.
+
+    The slots of many rows go to the tasks in turn. A hash would give some tasks several full slots, which spill.
+    """
+    total = sum(sizes.get(period, 0) for sizes in counts.values() for period in periods)
+    if total <= ROWS_PER_SLOT:
+        return rows.repartition(*_SLOT)
+    slots = [math.ceil(sizes.get(period, 0) / ROWS_PER_SLOT) or 1 for sizes in counts.values() for period in periods]
+    outputs, before = (f"array({', '.join(map(str, numbers))})" for numbers in (counts, accumulate(slots, initial=0)))
+    month = f"array_position({text_array(periods)}, {PERIOD})"
+    place = f"(array_position({outputs}, output) - 1) * {len(periods)} + {month}"
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(2 * total / ROWS_PER_SLOT))
+    return rows.repartitionById(min(tasks, sum(slots)), F.expr(f"int(element_at({before}, int({place})) + slot)"))
+
+
 def _size(value: Sql, kind: DataType) -> Sql:
     if isinstance(kind, StructType):
         return " + ".join(_size(f"{value}.{field.name}", field.dataType) for field in kind)
