@@ -57,6 +57,12 @@ def rows_seen_by(runs: DataFrame, staged: DataFrame) -> DataFrame:
     return with_runs.where("landed_at <= run_started_at").drop("run_started_at")
 
 
+def rows_seen_by_any(runs: DataFrame, staged: DataFrame) -> DataFrame:
+    """The staged rows that ``rows_seen_by`` gives to at least one of the runs, uncopied."""
+    starts = F.broadcast(runs.selectExpr(f"{PERIOD} AS run_period", "run_started_at"))
+    return staged.join(starts, F.expr(f"{PERIOD} = run_period AND landed_at <= run_started_at"), "left_semi")
+
+
 def source_files(staged: DataFrame) -> DataFrame:
     """The files that staged rows came from, with the ``row_count`` of each."""
     return staged.groupBy(*scope(staged), *SOURCE_FILE).agg(F.expr("count(*) AS row_count"))

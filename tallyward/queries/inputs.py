@@ -107,7 +107,8 @@ class RunInputs(Inputs):
     def issues_of(self, chosen_runs: DataFrame) -> DataFrame:
         """The issue log of just these runs."""
         events = runs.of_runs(self.lean_events, chosen_runs) if self.save_events else None
-        return issue_log(self._all_rows, events, self.reference, per_run=partial(runs.rows_seen_by, chosen_runs))
+        rows = runs.rows_seen_by_any(chosen_runs, self._all_rows)
+        return issue_log(rows, events, self.reference, per_run=partial(runs.rows_seen_by, chosen_runs))
 
     @cached_property
     def _all_rows(self) -> DataFrame:
