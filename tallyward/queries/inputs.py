@@ -71,7 +71,7 @@ class Inputs:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return kpi_snapshots(self.lean_events)
+        return kpi_snapshots(self.lean_events, stored=self.save_events)
 
     @cached_property
     def variance(self) -> DataFrame:

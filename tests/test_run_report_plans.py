@@ -13,3 +13,10 @@ def test_rows_are_copied_for_their_runs_only_after_the_shuffle(spark, odd_tables
     inputs = RunInputs(spark, odd_tables)
     assert not any("run_id" in keys for rows in (inputs.lean_events, inputs.issues) for keys in shuffle_keys(rows))
     assert_same_rows(inputs.lean_events.toArrow(), build_events(without_descriptions(inputs.staged)).toArrow())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_saved_events_shuffle_their_npis_once_for_all_cuts(spark, odd_tables):
+    snapshots = RunInputs(spark, odd_tables, save_events=True).snapshots
+    assert ["provider_npi", "reporting_period"] in shuffle_keys(snapshots)
+    assert_same_rows(snapshots.toArrow(), RunInputs(spark, odd_tables).snapshots.toArrow())
