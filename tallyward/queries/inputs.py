@@ -128,7 +128,7 @@ class RunInputs(Inputs):
         return runs.variance_as_published(self.snapshots, runs.run_history(self.successful_runs))
 
     def _build_lean_events(self) -> DataFrame:
-        rows = without_descriptions(self._all_rows)
+        rows = without_descriptions(runs.rows_seen_by_any(self.replayed_runs, self._all_rows))
         return build_events(rows, gathering=Gathering.of(rows, partial(runs.rows_seen_by, self.replayed_runs)))
 
 
