@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
 from tallyward.functions.dates import month_number
+from tallyward.functions.sql import literal, switch
 from tallyward.keys import CUT, PERIOD, SERIES, SOURCE_FILE, scope
 from tallyward.operators.ranking import first_rows
 from tallyward.operators.series import FORECAST, IS_FORECAST_KPI, TOLERANCE, with_forecast_labels, with_variance
@@ -58,9 +59,13 @@ def rows_seen_by(runs: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def rows_seen_by_any(runs: DataFrame, staged: DataFrame) -> DataFrame:
-    """The staged rows that ``rows_seen_by`` gives to at least one of the runs, uncopied."""
-    starts = F.broadcast(runs.selectExpr(f"{PERIOD} AS run_period", "run_started_at"))
-    return staged.join(starts, F.expr(f"{PERIOD} = run_period AND landed_at <= run_started_at"), "left_semi")
+    """The staged rows that ``rows_seen_by`` gives to at least one of the runs, uncopied.
+
+    Each month's last start is read at once and becomes a filter, since a join would be repeated for every feed scan.
+    """
+    starts = runs.groupBy(PERIOD).agg(F.expr("max(run_started_at) AS started")).toArrow().to_pylist()
+    last_start = switch(PERIOD, {month[PERIOD]: literal(month["started"]) for month in starts})
+    return staged.where(f"landed_at <= {last_start}")
 
 
 def source_files(staged: DataFrame) -> DataFrame:
