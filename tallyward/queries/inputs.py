@@ -14,7 +14,7 @@ from tallyward.operators.series import with_variance
 from tallyward.operators.staging import event_periods, stage_feeds
 from tallyward.operators.validation import issue_log
 from tallyward.rules import ReferenceData
-from tallyward.runtime import materialize, scratch_path, write_without_sorting, written
+from tallyward.runtime import limit_splits, materialize, scratch_path, write_without_sorting, written
 from tallyward.sources.tables import read_feeds, read_reference_data, read_table
 from tallyward.store.warehouse import Warehouse
 
@@ -142,5 +142,6 @@ class CurrentRunInputs(RunInputs):
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new store in the shared scratch folder, with the session set up for loading it."""
+    limit_splits(spark)
     write_without_sorting(spark)
     return Warehouse(spark, scratch_path(spark, "warehouse"))

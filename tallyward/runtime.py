@@ -19,6 +19,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BATCH_BYTES = 4 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_SPLIT_LIMIT = "spark.sql.files.maxPartitionBytes"
 _MAX_OPEN_FILES = 48
 _MAX_CONCURRENT_ACTIONS = 8
 _SPLIT_BYTES = 32 * 2**20
@@ -37,6 +38,7 @@ def build_session(master: str | None = None, conf: Mapping[str, Any] | None = No
         # A Python step holds several copies of its batch outside the heap, where Spark cannot spill them.
         "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
         _OPEN_FILES: str(_MAX_OPEN_FILES),
+        _SPLIT_LIMIT: str(_SPLIT_BYTES),
     }
     builder = SparkSession.builder.appName("tallyward").config(map={**recommended, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -52,6 +54,17 @@ def write_without_sorting(spark: SparkSession) -> None:
         spark.conf.set(_OPEN_FILES, _MAX_OPEN_FILES)
 
 
+def limit_splits(spark: SparkSession) -> None:
+    """Lower the session's limit on the file bytes that one task reads. A lower one stays, and no result changes.
+
+    Feed rows take over ten times as much memory as Parquet. A task holds all that it sends to a shuffle of many
+    partitions, so with Spark's default split it would spill them first. Like ``write_without_sorting``, this is for
+    whole jobs. A session from ``build_session`` has the limit already.
+    """
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > _SPLIT_BYTES:
+        spark.conf.set(_SPLIT_LIMIT, _SPLIT_BYTES)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
