@@ -80,9 +80,11 @@ def write_parts(
         placed = output.rows.selectExpr("*", f"{output.format.record} AS _record").selectExpr(
             str(number), PERIOD, f"bigint({output.slot})", output.order, "_record"
         )
-        kind = kinds.setdefault(tuple(name for _, name in placed.dtypes), len(kinds))
+        by_content = output.order == _BY_CONTENT
+        kind = kinds.setdefault((by_content, *(name for _, name in placed.dtypes)), len(kinds))
         sharing = shuffles.setdefault(None if output.slot == _ONE_SLOT else kind, {})
-        sharing[number] = placed.toDF(*_SLOT, f"place_{kind}", f"record_{kind}")
+        named = placed.toDF(*_SLOT, f"place_{kind}", f"record_{kind}")
+        sharing[number] = named.drop(f"place_{kind}") if by_content else named
         targets.append((output.name, output.format, f"record_{kind}"))
     write = partial(_write_slots, folder, dict(earlier or {}), targets, part_bytes)
     periods = list(map(checked_period, periods))
@@ -100,7 +102,10 @@ def records_before(file: Sql, rows_per_slot: int) -> Sql:
 def _by_slot(
     outputs: Mapping[int, DataFrame], periods: Sequence[str], counts: Mapping[int, Mapping[str, int]]
 ) -> DataFrame:
-    """The records of all ``outputs``, sorted, with their ``size``. A row without one stands for each first slot."""
+    """The records of all ``outputs``, sorted, with their ``size``. A row without one stands for each first slot.
+
+    Records that come without a place are placed by their hash. It does not compress, so it is taken after the shuffle.
+    """
     placeholders = next(iter(outputs.values())).sparkSession.sql(
         f"""SELECT *, explode({text_array(periods)}) AS {PERIOD}, 0L AS slot
         FROM explode(array({", ".join(map(str, outputs))})) AS outputs(output)"""
@@ -108,9 +113,11 @@ def _by_slot(
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs.values(), placeholders)
     records = [field for field in rows.schema if field.name.startswith("record_")]
     sizes = [f"nvl2({field.name}, {_size(field.name, field.dataType)}, NULL)" for field in records]
+    places = {field.name.replace("record_", "place_"): field.name for field in records}
     return (
         _dealt_by_slot(rows.where(is_in(PERIOD, periods)), periods, counts)
-        .sortWithinPartitions(*rows.columns)
+        .withColumns({place: F.xxhash64(record) for place, record in places.items() if place not in rows.columns})
+        .sortWithinPartitions(*_SLOT, *places, *places.values())
         .selectExpr(*_SLOT, *(field.name for field in records), f"coalesce({', '.join(sizes)}) AS size")
     )
 
