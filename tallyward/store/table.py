@@ -15,6 +15,8 @@ from tallyward.runtime import local_table, locate, path_exists
 _COMPACTED = "_compacted-"
 # Opening a file costs a reader about as much as reading this many bytes.
 _FILE_COST = 2**18
+# One task reads a whole row group, however small the splits are, and a writer holds one for each open file.
+_ROW_GROUP_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,8 @@ class Table:
         grouped = typed.hint("rebalance", *self.partition_by) if self.rebalance else typed
         if filled is not None:
             grouped = grouped.observe(filled, F.collect_set(self.partition_by[0]).alias("partitions"))
-        return grouped.write.option("compression", "zstd").partitionBy(*self.partition_by)
+        writer = grouped.write.option("compression", "zstd").option("parquet.block.size", _ROW_GROUP_BYTES)
+        return writer.partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True, kw_only=True)
