@@ -39,7 +39,7 @@ class Inputs:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return stage_feeds(read_feeds(self.spark, self.folder))
+        return self._all_rows
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -77,6 +77,12 @@ class Inputs:
     def variance(self) -> DataFrame:
         return with_variance(self.snapshots)
 
+    @cached_property
+    def _all_rows(self) -> DataFrame:
+        """The rows of all feeds, with the session set up for shuffling them."""
+        limit_splits(self.spark)
+        return stage_feeds(read_feeds(self.spark, self.folder))
+
     def _build_lean_events(self) -> DataFrame:
         return build_events(without_descriptions(self.staged))
 
@@ -110,10 +116,6 @@ class RunInputs(Inputs):
         rows = runs.rows_seen_by_any(chosen_runs, self._all_rows)
         return issue_log(rows, events, self.reference, per_run=partial(runs.rows_seen_by, chosen_runs))
 
-    @cached_property
-    def _all_rows(self) -> DataFrame:
-        return stage_feeds(read_feeds(self.spark, self.folder))
-
     @property
     def replayed_runs(self) -> DataFrame:
         return self.successful_runs

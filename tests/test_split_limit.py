@@ -1,8 +1,8 @@
-"""A task of a load reads no more rows than it can hold for a shuffle."""
+"""A task of a load or a report reads no more rows than it can hold for a shuffle."""
 
 import pytest
 
-from tallyward.queries.inputs import empty_warehouse
+from tallyward.queries.inputs import Inputs, RunInputs, empty_warehouse
 from tests.builders import session_settings
 
 SPLIT_LIMIT = "spark.sql.files.maxPartitionBytes"
@@ -13,3 +13,11 @@ def test_a_load_job_reads_small_splits_unless_the_session_has_smaller_ones(spark
     with session_settings(spark, {SPLIT_LIMIT: given}):
         empty_warehouse(spark)
         assert spark.conf.get(SPLIT_LIMIT) == in_force
+
+
+@pytest.mark.parametrize("inputs", [Inputs, RunInputs])
+@pytest.mark.parametrize("rows", ["lean_events", "issues"])
+def test_a_report_without_a_store_reads_the_feeds_in_small_splits(spark, odd_tables, inputs, rows):
+    with session_settings(spark, {SPLIT_LIMIT: "128m"}):
+        getattr(inputs(spark, odd_tables), rows)
+        assert spark.conf.get(SPLIT_LIMIT) == str(32 * 2**20)
