@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.keys import PERIOD, SERIES
 from tallyward.operators.series import VARIANCE
 from tallyward.operators.staging import stage_feeds
-from tallyward.runtime import scratch_path
+from tallyward.runtime import limit_splits, scratch_path, write_without_sorting
 from tallyward.sources.tables import read_feeds, read_reference_data, read_table
 from tallyward.store.drafts import REVIEW_SUMMARY
 from tallyward.streaming.arrivals import ArrivalMonitor
@@ -62,4 +62,6 @@ def stream_draft_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replay_feeds(job: StreamJob, folder: str) -> None:
+    limit_splits(job.spark)
+    write_without_sorting(job.spark)
     replay(job, read_feeds(job.spark, folder), "landed_at", stage_feeds)

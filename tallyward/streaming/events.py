@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.config import DEFAULTS, Settings
 from tallyward.keys import ITEM, PERIOD
-from tallyward.operators.events import best_candidates, candidates, merge_winners, with_flags
+from tallyward.operators.events import (
+    EVENT_STATE,
+    best_candidates,
+    candidates,
+    merge_winners,
+    with_flags,
+    without_remarks,
+)
 from tallyward.store import schemas
 from tallyward.store.table import CompactedTable
 from tallyward.streaming.job import StreamJob, in_batch
@@ -33,10 +40,11 @@ class EventUpsert(StreamJob):
         return self._events.current(without=["batch_id", "generation"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return best_candidates(candidates(stream))
+        return best_candidates(candidates(without_remarks(stream)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._keep(in_batch(with_flags(merge_winners(batch), self.settings), batch_id), batch_id)
+        events = with_flags(merge_winners(batch), self.settings).select(PERIOD, *EVENT_STATE)
+        self._keep(in_batch(events, batch_id), batch_id)
 
     def _keep(self, events: DataFrame, batch_id: int) -> None:
         self._events.upsert(events)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.config import DEFAULTS, Settings
-from tallyward.keys import CUT, ITEM, PERIOD, SERIES
+from tallyward.keys import CUT, ITEM, PERIOD, SERIES, periods_of
 from tallyward.operators.dimensions import keyed_snapshots
 from tallyward.operators.kpis import NPI_HOLDER, kpi_changes, npi_references, snapshots_from_sums
 from tallyward.operators.series import with_variance
@@ -70,14 +70,15 @@ class Retractions(StreamJob):
         # All rows of a batch get one time, also when it is repeated.
         now = F.current_timestamp().alias("batch_time")
         before = "array_max(filter(versions, version -> version.batch_time != batch_time)).event AS before"
+        # A filter of its own would make Spark search the versions once for the filter and again for the result.
+        signed = "stack(2, -1, nullif(before, after), 1, nullif(after, before)) AS (sign, event)"
         return (
             stream.select(*_KEY, F.struct("batch_id", now, event).alias("version"))
             .groupBy(*_KEY)
             .agg(F.expr("collect_list(version) AS versions"))
             .select("*", now)
             .selectExpr(*_KEY, before, "array_max(versions).event AS after")
-            .where("before IS DISTINCT FROM after")
-            .selectExpr(*_KEY, "stack(2, -1, before, 1, after) AS (sign, event)")
+            .selectExpr(*_KEY, signed)
             .where("event IS NOT NULL")
             .select(*_KEY, "sign", "event.*")
         )
@@ -106,7 +107,7 @@ class KpiTotals(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as both:
-            if (earliest := both.agg(F.min(PERIOD)).collect()[0][0]) is None:
+            if (earliest := min(periods_of(both), default=None)) is None:
                 return
             changes = kpi_changes(both.where("sign IS NOT NULL").drop(*CUT), both.where("sign IS NULL"))
             sums = (
